@@ -1,0 +1,131 @@
+"""A stored model table and the JSON metadata that names its target and features."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowcast.columns import (
+    LOGGED_FEATURES,
+    LOGGED_TARGET_TYPE,
+    PROXY_FEATURES,
+    PROXY_TARGET_TYPE,
+    SITE_DAY,
+    TARGET,
+)
+from furrowcast.functions.dates import iso_text
+from furrowcast.operators.cleaning import numeric_columns, select_present
+from furrowcast.sources.files import exists, join_path, read_json, write_json
+from furrowcast.sources.keyed_table import ROWS_FOLDER
+from furrowcast.sources.scratch import materialize
+from furrowcast.sources.tables import (
+    is_csv,
+    publish,
+    read_input,
+    require_columns,
+    table_path,
+    write_parquet,
+)
+
+TABLE_NAME = "model_dataset"
+METADATA_FILE = "model_metadata.json"
+
+# Columns that identify a row, by kind of table: logged, built from site files, proxy, one site.
+_ROW_IDS = (["log_id"], ["site_id", "position"], SITE_DAY, ["date"])
+
+
+def row_ids(table: DataFrame) -> list[str]:
+    """The columns that identify a row of a model table."""
+    present = set(table.columns)
+    for ids in _ROW_IDS:
+        if present.issuperset(ids):
+            return list(ids)
+    raise ValueError("The model table has neither a log_id nor a date to identify its rows")
+
+
+@dataclass(frozen=True)
+class ModelDataset:
+    """Rows that are complete in a target and its features, and the columns that identify them."""
+
+    rows: DataFrame
+    ids: list[str]
+    features: list[str]
+    target: str = TARGET
+
+    @classmethod
+    def of(
+        cls, table: DataFrame, features: Sequence[str], target: str = TARGET, keep: Sequence[str] = ()
+    ) -> "ModelDataset":
+        """Narrow a model table to what a model of `features` can use, plus the `keep` columns."""
+        if not features:
+            raise ValueError("A model needs at least one feature")
+        ids, numbers = row_ids(table), [target, *features]
+        require_columns(table, numbers, "model table")
+        rows = select_present(table, [*ids, *keep, *numbers]).dropna(subset=numbers)
+        return cls(rows, ids, list(features), target)
+
+    def with_rows(self, rows: DataFrame) -> "ModelDataset":
+        """The same dataset with other rows, such as these with a split added."""
+        return replace(self, rows=rows)
+
+    def stored(self) -> "ModelDataset":
+        """The same dataset computed once, for steps that pass over it several times."""
+        return self.with_rows(materialize(self.rows, "complete-rows"))
+
+
+def write_metadata(table: DataFrame, folder: str, using_proxy_target: bool) -> dict[str, Any]:
+    """Describe a stored model table in the folder's metadata file, and return the description."""
+    extent = table.agg(F.count("*"), iso_text(F.min("date")), iso_text(F.max("date"))).first()
+    metadata = {
+        "target_col": TARGET,
+        "target_type": PROXY_TARGET_TYPE if using_proxy_target else LOGGED_TARGET_TYPE,
+        "feature_cols": PROXY_FEATURES if using_proxy_target else LOGGED_FEATURES,
+        "using_proxy_target": using_proxy_target,
+        **dict(zip(("rows", "date_min", "date_max"), extent)),
+        "notes": "A proxy target is estimated as max(et0_in - precip_in, 0); nobody logged it.",
+        "column_types": dict(table.dtypes),
+    }
+    write_json(table.sparkSession, metadata, join_path(folder, METADATA_FILE))
+    return metadata
+
+
+def write_model_dataset(
+    table: DataFrame, folder: str, using_proxy_target: bool, csv: bool = True
+) -> DataFrame:
+    """Store a model table as Parquet and, with `csv`, as headed CSV; add its metadata.
+
+    Returns a scan of the stored table.
+    """
+    if csv:
+        stored = publish(table, folder, TABLE_NAME)
+    else:
+        stored = write_parquet(table, table_path(folder, TABLE_NAME))
+    write_metadata(stored, folder, using_proxy_target)
+    return stored
+
+
+def read_model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Any]]:
+    """The model table of a folder, and its metadata.
+
+    The table is one that is kept up to date by merges, or else Parquet, or else CSV. CSV columns
+    take the types that the metadata lists; without such a list they are inferred.
+    """
+    metadata = read_json(spark, join_path(folder, METADATA_FILE), "model table metadata")
+    parquet_paths = [join_path(folder, ROWS_FOLDER), table_path(folder, TABLE_NAME)]
+    csv_path = join_path(folder, f"{TABLE_NAME}.csv")
+    path = next((path for path in parquet_paths if exists(spark, path)), csv_path)
+    types = metadata.get("column_types", {})
+    table = read_input(spark, path, "model table", [metadata["target_col"]], inferSchema=not types)
+    if is_csv(path):
+        casts = {name: F.col(name).cast(types[name]) for name in table.columns if name in types}
+        table = table.withColumns(casts)
+    return table, metadata
+
+
+def read_model_dataset(spark: SparkSession, folder: str) -> ModelDataset:
+    """The complete rows of a stored table, with its listed features that exist and are numeric."""
+    table, metadata = read_model_table(spark, folder)
+    features = numeric_columns(table, metadata["feature_cols"])
+    return ModelDataset.of(table, features, metadata["target_col"])
