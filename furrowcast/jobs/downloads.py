@@ -67,7 +67,7 @@ def download_images(
         files.write.parquet(join_path(output, "files"), "append")
         refusals.append(answers.where(~succeeded()).drop("content"))
 
-    report = _line_statuses(lines, read_store(spark, output), run_id)
+    report = materialize(_line_statuses(lines, read_store(spark, output), run_id), "line-statuses")
     causes = reduce(DataFrame.unionByName, refusals).dropDuplicates(["image_url"])
     failures = report.where("status = 'failed'").select(*lines.columns).join(causes, "image_url")
     failures_path = join_path(output, "failures", f"run={run_name or run_id}")

@@ -14,7 +14,8 @@ from furrowcast.learning.learners import ReluRegressor
 from furrowcast.learning.linear import LINEAR_MODEL, fit_linear
 from furrowcast.learning.model import Model, save_models
 from furrowcast.learning.neural import EPOCHS, learning_curve, train_networks
-from furrowcast.learning.scoring import predict, predict_with_each, residuals
+from furrowcast.learning.scoring import PREDICTED, predict, predict_with_each, residuals
+from furrowcast.operators.scenarios import scenario_rows
 from furrowcast.operators.splits import VALIDATION_FRACTION, chronological_split, holdout_split
 from furrowcast.sources.files import join_path, write_json
 from furrowcast.sources.model_dataset import ModelDataset, row_ids
@@ -100,6 +101,16 @@ def _test_and_save(
     return Training(model, errors, metrics, curve)
 
 
+def predict_scenarios(table: DataFrame, scenarios: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Each model's irrigation for every site's latest day under every scenario.
+
+    `uses_noise` flags the models that were trained on random control columns.
+    """
+    return predict_with_each(scenario_rows(table, scenarios), models).select(
+        "model_name", "site_id", "base_date", *scenarios.columns, PREDICTED, "uses_noise"
+    )
+
+
 def compare_feature_sets(
     table: DataFrame, feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
 ) -> DataFrame:

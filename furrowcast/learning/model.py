@@ -93,7 +93,7 @@ def linear_terms(catalogue: DataFrame) -> DataFrame:
 def _loaded(chosen: DataFrame, limit: int, description: str) -> list[Model]:
     rows = collect_bounded(chosen, limit, f"saved model(s) {description}")
     if not rows:
-        raise LookupError(f"There is no saved model {description}")
+        raise ValueError(f"There is no saved model {description}")
     models = [
         Model(
             name=row.model_name,

@@ -144,7 +144,11 @@ def mixed_model_table(
     order = ["date", "weather_row", "log_row"]
     table = _with_features(rows, order, rain_threshold_in, sample_cuts(rows, ["site_id", *order]))
     described = [*_TARGET_COLUMNS, ESTIMATED_NEED, *_LOG_DETAILS]
-    return table.select("site_id", "position", "date", *described, *LOGGED_FEATURES)
+    features = [
+        name if name in PROXY_FEATURES else F.when(has_log, F.col(name)).alias(name)
+        for name in LOGGED_FEATURES
+    ]
+    return table.select("site_id", "position", "date", *described, *features)
 
 
 def field_history(logs: DataFrame) -> DataFrame:

@@ -13,7 +13,13 @@ from furrowcast.functions.literals import array_constant
 from furrowcast.operators.ranking import latest_rows
 from furrowcast.sources.tables import local_frame, task_count
 
-# The inputs that a scenario sets, with their lowest, usual and highest values.
+# The inputs that a scenario sets: on a usual summer day, and across their whole range.
+USUAL_SCENARIO = {
+    "max_temp_f": 85.0,
+    "mean_humidity_pct": 40.0,
+    "avg_wind_mph": 8.0,
+    "precip_in": 0.0,
+}
 SCENARIO_GRID = {
     "max_temp_f": (50.0, 85.0, 110.0),
     "mean_humidity_pct": (10.0, 40.0, 100.0),
@@ -50,7 +56,8 @@ def scenario_rows(table: DataFrame, scenarios: DataFrame) -> DataFrame:
     The row's date becomes `base_date`. Nothing is recomputed except the three-day temperature,
     which follows the maximum if the scenarios set one.
     """
-    latest = latest_rows(table.drop(*scenarios.columns), ["site_id"], ["date"])
+    order = [name for name in ("date", "log_id", "position") if name in table.columns]
+    latest = latest_rows(table.drop(*scenarios.columns), ["site_id"], order)
     packed = _with_scenario_packs(latest.withColumnRenamed("date", "base_date"), scenarios)
     rows = packed.select("*", F.inline("_pack")).drop("_pack")
     return with_assumed_recent_heat(rows) if "max_temp_f" in scenarios.columns else rows

@@ -10,10 +10,9 @@ from furrowcast.learning.evaluation import accuracy_grid, compare_with_logs, err
 from furrowcast.learning.linear import fit_linear
 from furrowcast.learning.model import IRRIGATION, load_model, load_models, read_catalogue
 from furrowcast.learning.neural import NEURAL_MODEL
-from furrowcast.learning.scoring import PREDICTED, predict, predict_with_each, residuals
+from furrowcast.learning.scoring import predict, predict_with_each, residuals
 from furrowcast.operators import scenarios
 from furrowcast.operators.model_table import with_noise_features
-from furrowcast.operators.scenarios import SCENARIO_INPUTS
 from furrowcast.operators.weather import response_days
 from furrowcast.plans.model_tables import proxy_table
 from furrowcast.sources.model_dataset import ModelDataset
@@ -117,6 +116,5 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's irrigation for every site and scenario, flagging models that use noise."""
     models = load_models(saved_models(spark, data_dir), IRRIGATION)
-    return predict_with_each(scenario_rows(spark, data_dir), models).select(
-        "model_name", "site_id", "base_date", *SCENARIO_INPUTS, PREDICTED, "uses_noise"
-    )
+    grid = scenarios.scenario_grid(spark)
+    return jobs.predict_scenarios(proxy_table(spark, data_dir), grid, models)

@@ -1,10 +1,10 @@
-"""Weather, irrigation logs and observation lists from Parquet tables or headed CSV files.
+"""Sites, weather, irrigation logs and observation lists from Parquet tables or headed CSV files.
 
 Files from a single farm need no `site_id`: their rows all belong to site 0. Entries and lines
 without an id are numbered in the order of the file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,19 @@ from furrowcast.sources.tables import read_input
 SINGLE_SITE = 0
 
 
+def read_sites(spark: SparkSession, path: str) -> DataFrame:
+    """Sites with their coordinates, the range of dates wanted and perhaps a `timezone`."""
+    types = {"latitude": "double", "longitude": "double", "start_date": "date", "end_date": "date"}
+    sites = _typed(read_input(spark, path, "site table", list(types)), types)
+    if "timezone" in sites.columns:
+        return sites
+    return sites.withColumn("timezone", F.lit(None).cast("string"))
+
+
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """Daily weather with a `date` and any of the measures."""
     weather = read_input(spark, path, "weather table", ["date"], multiLine=False)
-    return _dated_site_rows(weather, MEASURES)
+    return _typed(weather, dict.fromkeys(MEASURES, "double"))
 
 
 def read_irrigation_log(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -31,7 +40,7 @@ def read_irrigation_log(spark: SparkSession, path: str | None) -> DataFrame | No
     if path is None or not exists(spark, path):
         return None
     logs = read_input(spark, path, "irrigation log", ["date", TARGET])
-    return _numbered(_dated_site_rows(logs, [TARGET, *LOG_NUMBERS]), "log_id")
+    return _numbered(_typed(logs, dict.fromkeys([TARGET, *LOG_NUMBERS], "double")), "log_id")
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -43,19 +52,27 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _dated_site_rows(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
+def with_site(df: DataFrame) -> DataFrame:
+    """The table with a `site_id`, which is SINGLE_SITE if it has none."""
+    if "site_id" in df.columns:
+        return df
+    return df.select(F.lit(SINGLE_SITE).cast("long").alias("site_id"), "*")
+
+
+def _typed(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Type the known columns by name. A cell that is neither missing nor valid fails the job."""
-    texts = {field.name for field in df.schema if isinstance(field.dataType, StringType)}
-    types = {"site_id": "long", "log_id": "long", "date": "date", **dict.fromkeys(numbers, "double")}
-    columns = {"site_id": F.lit(SINGLE_SITE).cast("long")}
-    for name in types.keys() & set(df.columns):
+    wanted = {"site_id": "bigint", "log_id": "bigint", "date": "date", **types}
+    casts = {}
+    for name, found in df.dtypes:
+        if wanted.get(name, found) == found:
+            continue
         cell = F.col(name)
-        if name in texts:
+        if found == "string":
             cell = F.when(~cell.isin(MISSING_CELLS), cell)
-        columns[name] = cell.cast(types[name])
-    if "date" in texts:
-        columns["date"] = F.coalesce(parse_date(F.col("date")), columns["date"])
-    return df.withColumns(columns)
+        casts[name] = cell.cast(wanted[name])
+        if (found, wanted[name]) == ("string", "date"):
+            casts[name] = F.coalesce(parse_date(cell), casts[name])
+    return with_site(df.withColumns(casts))
 
 
 def _numbered(df: DataFrame, name: str) -> DataFrame:

@@ -18,6 +18,7 @@ from furrowcast.columns import (
 from furrowcast.functions.dates import iso_text
 from furrowcast.operators.cleaning import numeric_columns, select_present
 from furrowcast.sources.files import exists, join_path, read_json, write_json
+from furrowcast.sources.inputs import with_site
 from furrowcast.sources.keyed_table import ROWS_FOLDER
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import (
@@ -32,8 +33,8 @@ from furrowcast.sources.tables import (
 TABLE_NAME = "model_dataset"
 METADATA_FILE = "model_metadata.json"
 
-# Columns that identify a row, by kind of table: logged, built from site files, proxy, one site.
-_ROW_IDS = (["log_id"], ["site_id", "position"], SITE_DAY, ["date"])
+# Columns that identify a row, by kind of table: logged, built from site files, proxy.
+_ROW_IDS = (["log_id"], ["site_id", "position"], SITE_DAY)
 
 
 def row_ids(table: DataFrame) -> list[str]:
@@ -42,7 +43,7 @@ def row_ids(table: DataFrame) -> list[str]:
     for ids in _ROW_IDS:
         if present.issuperset(ids):
             return list(ids)
-    raise ValueError("The model table has neither a log_id nor a date to identify its rows")
+    raise ValueError("The model table has no log_id, or site_id and date, to identify its rows")
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ def read_model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[
     if is_csv(path):
         casts = {name: F.col(name).cast(types[name]) for name in table.columns if name in types}
         table = table.withColumns(casts)
-    return table, metadata
+    return with_site(table), metadata
 
 
 def read_model_dataset(spark: SparkSession, folder: str) -> ModelDataset:
