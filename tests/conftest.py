@@ -5,11 +5,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from furrowcast.operators.skew import BLOCK_ROWS_SETTING
+from furrowcast.plans.model_tables import proxy_table
 from furrowcast.session import build_session
+from tests.support import random_weather, to_pandas, weather_frame
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +50,27 @@ def tiny_blocks(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(BLOCK_ROWS_SETTING, "7")
     yield
     spark.conf.unset(BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def farm_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder. Site 2 never has rain, and site 9 has too few days for a model."""
+    folder = tmp_path_factory.mktemp("farms")
+    days = [{**d, "precip_in": 0.0} if d["site_id"] == 2 else d for d in random_weather(3, 250)]
+    days += [{**d, "site_id": 9} for d in random_weather(1, 12)]
+    weather = weather_frame(spark, days)
+    weather.write.parquet(str(folder / "daily_weather.parquet"))
+    logs = weather.distinct().selectExpr(
+        "site_id * 1000 + dayofyear(date) AS log_id",
+        "site_id",
+        "date",
+        "2 * et0_in + sin(max_temp_f * 1000) / 10 AS irrigation_amount",
+    )
+    logs.write.parquet(str(folder / "irrigation_logs.parquet"))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def farm_table(spark: SparkSession, farm_dir: str) -> pd.DataFrame:
+    """The proxy model table of that folder."""
+    return to_pandas(proxy_table(spark, farm_dir), "site_id", "date")

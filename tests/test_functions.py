@@ -40,7 +40,7 @@ def test_local_times_ignore_daylight_saving(spark):
 
 
 def test_names_are_stripped_before_separators_become_spaces(spark):
-    cases = {" Garbanzo-Beans\t": "garbanzo beans", "_alfalfa": " alfalfa", " A_B": "a b"}
+    cases = {" Garbanzo-Beans\t": "garbanzo beans", "_alfalfa": " alfalfa", "\u00a0A_B": "a b"}
     check(spark, "string", names.normalize_name(F.col("x")), cases)
 
 

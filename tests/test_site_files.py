@@ -39,7 +39,7 @@ def test_each_file_gets_the_first_status_that_applies(spark):
         "date,et0_in\n2022-03-01,1d\n": ("bad_number", None),
         "date,et0_in\n2022-03-01,Infinity\n": ("bad_number", None),
         "date": ("ok", 0),
-        '﻿\r\n"date",other,et0_in\r\n\r\n3/1/2022,text,N/A\r\n2022-03-02\r\n': ("ok", 2),
+        '\ufeff\r\n"date",other,et0_in\r\n\r\n3/1/2022,text,N/A\r\n2022-03-02\r\n': ("ok", 2),
     }
     audit = audit_files(parse(spark, WEATHER_FILE, cases))
     assert [row[1:] for row in rows_of(audit, "site_id", "status", "n_rows")] == [*cases.values()]
