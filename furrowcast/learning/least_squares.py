@@ -6,9 +6,12 @@ import numpy as np
 
 from furrowcast.learning.moments import Moments
 
-# An eigenvalue of a correlation matrix below this is taken for an exact linear dependence.
-_SINGULAR = 1e-12
-_SAFELY_REGULAR = 1e-8
+# The quick normal equations are used only if the other features leave each one at least this
+# share of its variance.
+_MIN_OWN_VARIANCE = 1e-5
+# Relative to the largest, a singular value below this stands for an exact dependence.
+_RANK_TOLERANCE = 1e-10
+_PIVOT_FLOOR = 1e-12
 
 
 def training_moments(folds: Sequence[Moments]) -> list[Moments]:
@@ -16,39 +19,36 @@ def training_moments(folds: Sequence[Moments]) -> list[Moments]:
     return [Moments.pooled([*folds[:held], *folds[held + 1 :]]) for held in range(len(folds))]
 
 
+def _well_conditioned(correlations: np.ndarray) -> np.ndarray:
+    factors = np.linalg.cholesky(correlations + _PIVOT_FLOOR * np.eye(correlations.shape[-1]))
+    return np.linalg.diagonal(factors).min(axis=-1) ** 2 > _MIN_OWN_VARIANCE
+
+
 def slopes(train: Moments, subsets: np.ndarray, standardised: bool = False) -> np.ndarray:
     """The slopes of a fit with intercept for each row of `subsets`, which lists feature indices.
 
     They apply to the raw or the `standardised` features. Where the fit is not unique they are
     the smallest on that scale, so a constant feature gets exactly 0.
     """
-    scale = train.scale[:-1]
-    correlation = train.scatter[:-1, :-1] / np.outer(scale, scale) / train.count
+    root = train.root / np.sqrt(train.count)
+    scale, target = train.scale[:-1], root[:, -1]
+    scaled = root[:, :-1] / scale
+    units = np.ones_like(scale) if standardised else scale
+    correlation = scaled.T @ scaled
     np.fill_diagonal(correlation, 1.0)
     systems = correlation[subsets[:, :, None], subsets[:, None, :]]
-    targets = (train.scatter[:-1, -1] / scale / train.count)[subsets][:, :, None]
-    units = np.ones(subsets.shape) if standardised else scale[subsets]
+    sides = (target @ scaled)[subsets][:, :, None]
+    if _well_conditioned(correlation):
+        return np.linalg.solve(systems, sides)[:, :, 0] / units[subsets]
 
-    # No subset's smallest eigenvalue is below the whole matrix's, or below its determinant over e.
-    if np.linalg.eigvalsh(correlation)[0] > _SAFELY_REGULAR:
-        return np.linalg.solve(systems, targets)[:, :, 0] / units
-    regular = np.linalg.det(systems) > _SAFELY_REGULAR
+    quick = _well_conditioned(systems)
     result = np.empty(subsets.shape)
-    result[regular] = np.linalg.solve(systems[regular], targets[regular])[:, :, 0] / units[regular]
-    result[~regular] = _smallest_solutions(systems[~regular], targets[~regular], units[~regular])
+    result[quick] = np.linalg.solve(systems[quick], sides[quick])[:, :, 0] / units[subsets[quick]]
+    designs = (scaled * units).T[subsets[~quick]].mT
+    result[~quick] = np.linalg.pinv(designs, rtol=_RANK_TOLERANCE) @ target
     return np.where(train.constant[subsets], 0.0, result)
 
 
-def _smallest_solutions(systems: np.ndarray, targets: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """Solve symmetric systems that may be singular, minimising the norm of solution / units."""
-    values, vectors = np.linalg.eigh(systems)
-    free = values < _SINGULAR
-    along = (vectors.mT @ targets) / np.where(free, np.inf, values)[:, :, None]
-    solution = vectors @ along / units[:, :, None]
-    directions = vectors * free[:, None, :] / units[:, :, None]
-    return (solution - directions @ (np.linalg.pinv(directions) @ solution))[:, :, 0]
-
-
 def held_out_scores(
     train: Moments, held_out: Moments, subsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -56,23 +56,24 @@ def held_out_scores(
     residual = np.zeros((len(subsets), len(train.mean)))
     np.put_along_axis(residual, subsets, -slopes(train, subsets), axis=1)
     residual[:, -1] = 1.0
-    spread = np.einsum("ij,ij->i", residual @ held_out.scatter, residual)
-    bias = residual @ (held_out.mean - train.mean)
-    squared_error = np.maximum(spread, 0.0) + held_out.count * bias**2
-    if held_out.constant[-1]:
-        r2 = (squared_error == 0).astype(float)
-    else:
-        r2 = 1 - squared_error / held_out.scatter[-1, -1]
-    return r2, np.sqrt(squared_error / held_out.count)
-
-
-def cross_validate(folds: Sequence[Moments], subsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Each subset's plain mean and population deviation of R2 and RMSE over the folds."""
-    pairs = zip(training_moments(folds), folds)
-    r2, rmse = np.stack([held_out_scores(train, fold, subsets) for train, fold in pairs], axis=1)
-    return {
-        "cv_r2_mean": r2.mean(axis=0),
-        "cv_r2_std": r2.std(axis=0),
-        "cv_rmse_mean": rmse.mean(axis=0),
-        "cv_rmse_std": rmse.std(axis=0),
-    }
+    variance = np.square(residual @ held_out.root.T).sum(axis=1) / held_out.count
+    mse = variance + np.square(residual @ (held_out.mean - train.mean))
+    r2 = (mse == 0).astype(float) if held_out.constant[-1] else 1 - mse / held_out.scale[-1] ** 2
+    return r2, np.sqrt(mse)
+
+
+class CrossValidation:
+    """Scores subsets on the moments of some folds, holding each fold out in turn."""
+
+    def __init__(self, folds: Sequence[Moments]):
+        self._turns = list(zip(training_moments(folds), folds))
+
+    def scores(self, subsets: np.ndarray) -> dict[str, np.ndarray]:
+        """Each subset's plain mean and population deviation of R2 and RMSE over the folds."""
+        r2, rmse = np.stack([held_out_scores(*turn, subsets) for turn in self._turns], axis=1)
+        return {
+            "cv_r2_mean": r2.mean(axis=0),
+            "cv_r2_std": r2.std(axis=0),
+            "cv_rmse_mean": rmse.mean(axis=0),
+            "cv_rmse_std": rmse.std(axis=0),
+        }

@@ -1,7 +1,7 @@
-"""Means and scatter matrices: all that least squares needs to know about any number of rows."""
+"""Small summaries that hold all that least squares needs to know about any number of rows."""
 
 from collections.abc import Hashable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,38 +12,46 @@ from furrowcast.functions.literals import quoted
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means, centred cross products and extremes of some numeric columns."""
+    """Row count, means, extremes and spread of some numeric columns.
+
+    `root` is the triangular QR factor of the centred rows: a few rows with the same cross
+    products as all of them. Unlike the cross products themselves, it stays precise when columns
+    are nearly dependent (Demmel et al., 2012, on tall and skinny QR).
+    """
 
     count: int
     mean: np.ndarray
-    scatter: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    root: np.ndarray
 
     @classmethod
     def of(cls, rows: np.ndarray) -> "Moments":
         """The moments of the rows of a matrix."""
         mean = rows.mean(axis=0)
-        centred = rows - mean
-        moments = cls(len(rows), mean, centred.T @ centred, rows.min(axis=0), rows.max(axis=0))
-        return moments._with_exact_constants()
+        return cls._reduced(len(rows), mean, rows.min(axis=0), rows.max(axis=0), rows - mean)
 
     @classmethod
     def pooled(cls, parts: Iterable["Moments"]) -> "Moments":
-        """The moments of the union of disjoint sets of rows (Chan, Golub and LeVeque, 1983)."""
+        """The moments of the union of disjoint sets of rows."""
         parts = list(parts)
         counts = np.array([part.count for part in parts])
         means = np.array([part.mean for part in parts])
         mean = counts @ means / counts.sum()
-        between = ((means - mean).T * counts) @ (means - mean)
-        moments = cls(
-            count=int(counts.sum()),
-            mean=mean,
-            scatter=sum(part.scatter for part in parts) + between,
-            low=np.min([part.low for part in parts], axis=0),
-            high=np.max([part.high for part in parts], axis=0),
-        )
-        return moments._with_exact_constants()
+        between = np.sqrt(counts)[:, None] * (means - mean)
+        low = np.min([part.low for part in parts], axis=0)
+        high = np.max([part.high for part in parts], axis=0)
+        centred = np.vstack([between, *[part.root for part in parts]])
+        return cls._reduced(int(counts.sum()), mean, low, high, centred)
+
+    @classmethod
+    def _reduced(
+        cls, count: int, mean: np.ndarray, low: np.ndarray, high: np.ndarray, centred: np.ndarray
+    ) -> "Moments":
+        # Numerical noise in a mean must not make a constant column look as if it varied.
+        varies = low < high
+        root = np.linalg.qr(centred * varies, mode="r")
+        return cls(count, np.where(varies, mean, low), low, high, root)
 
     @property
     def constant(self) -> np.ndarray:
@@ -53,37 +61,31 @@ class Moments:
     @property
     def scale(self) -> np.ndarray:
         """Each column's population standard deviation, or 1 if it is constant."""
-        return np.where(self.constant, 1.0, np.sqrt(np.diag(self.scatter) / self.count))
+        deviation = np.linalg.norm(self.root, axis=0) / np.sqrt(self.count)
+        return np.where(self.constant, 1.0, deviation)
 
     def select(self, columns: Sequence[int]) -> "Moments":
         """The moments of some of the columns."""
         at = list(columns)
-        scatter = self.scatter[np.ix_(at, at)]
-        return Moments(self.count, self.mean[at], scatter, self.low[at], self.high[at])
-
-    def _with_exact_constants(self) -> "Moments":
-        """Clear the numerical noise that would make a constant column look as if it varied."""
-        varies = ~self.constant
-        mean = np.where(varies, self.mean, self.low)
-        return replace(self, mean=mean, scatter=self.scatter * np.outer(varies, varies))
+        return Moments(self.count, self.mean[at], self.low[at], self.high[at], self.root[:, at])
 
 
 def _to_batch(label: pa.Scalar, moments: Moments) -> pa.RecordBatch:
-    values = np.vstack([moments.mean, moments.low, moments.high, moments.scatter]).ravel()
+    values = np.vstack([moments.mean, moments.low, moments.high, moments.root]).ravel()
     columns = {"label": pa.array([label]), "count": [moments.count], "values": [values]}
     return pa.RecordBatch.from_pydict(columns)
 
 
 def _from_values(count: int, values: Sequence[float], width: int) -> Moments:
-    mean, low, high, *scatter = np.reshape(values, (-1, width))
-    return Moments(count, mean, np.array(scatter), low, high)
+    mean, low, high, *root = np.reshape(values, (-1, width))
+    return Moments(count, mean, low, high, np.array(root))
 
 
 def moments_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[Hashable, Moments]:
     """The moments of columns without nulls, for each of a few groups such as splits or folds.
 
-    Every task reduces its rows to one small summary per group with matrix products, which is
-    several times faster than a SQL aggregate per pair of columns. Only summaries are shuffled.
+    Every task reduces its rows to one small summary per group, which for wide tables is several
+    times faster than a SQL aggregate per pair of columns. Only summaries are shuffled.
     """
     width = len(columns)
 

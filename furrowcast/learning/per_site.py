@@ -17,7 +17,7 @@ from furrowcast.columns import DEFAULT_SEED, SITE_DAY
 from furrowcast.functions.draws import shuffle_key
 from furrowcast.functions.names import FEATURE_SEPARATOR
 from furrowcast.learning.learners import ReluRegressor, initial_state, run_epochs
-from furrowcast.learning.least_squares import cross_validate, slopes
+from furrowcast.learning.least_squares import CrossValidation, slopes
 from furrowcast.learning.moments import Moments
 from furrowcast.learning.neural import EPOCHS
 from furrowcast.learning.scoring import ACTUAL, PREDICTED
@@ -108,8 +108,8 @@ def site_best_subsets(
     tie_break = np.argsort(np.lexsort([names, sizes]))
 
     def fit(rows: np.ndarray, _: pa.ChunkedArray) -> dict[str, object]:
-        moments = [Moments.of(rows[fold::folds]) for fold in range(folds)]
-        scores = [cross_validate(moments, group) for group in by_size]
+        validation = CrossValidation([Moments.of(rows[fold::folds]) for fold in range(folds)])
+        scores = [validation.scores(group) for group in by_size]
         r2 = np.concatenate([score["cv_r2_mean"] for score in scores])
         rmse = np.concatenate([score["cv_rmse_mean"] for score in scores])
         best = np.lexsort([tie_break, rmse.round(SCORE_DECIMALS), -r2.round(SCORE_DECIMALS)])[0]

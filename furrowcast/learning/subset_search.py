@@ -1,7 +1,7 @@
 """Cross-validating a linear model on every subset of the features.
 
-The rows are read once, into one scatter matrix per fold. Every subset's fits and held-out errors
-follow exactly from those matrices, so the cost of a subset does not depend on the row count.
+The rows are read once, into the moments of each fold. Every subset's fits and held-out errors
+follow exactly from those, so the cost of a subset does not depend on the row count.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from furrowcast.columns import TARGET
 from furrowcast.functions.names import feature_list_text
 from furrowcast.functions.numbers import round_half_even
-from furrowcast.learning.least_squares import cross_validate
+from furrowcast.learning.least_squares import CrossValidation
 from furrowcast.learning.linear import fold_moments
 from furrowcast.operators.ranking import Ranking, earliest_rows, top_ranked
 from furrowcast.sources.scratch import materialize
@@ -74,6 +74,7 @@ def score_subsets(
     folds = fold_moments(folded, features, target)
     if len(folds) < 2 or min(fold.count for fold in folds) < MIN_ROWS_PER_FOLD:
         raise ValueError(f"The search needs at least {MIN_ROWS_PER_FOLD} complete rows per fold")
+    validation = CrossValidation(folds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +83,7 @@ def score_subsets(
             size = members.sum(axis=1)
             for k in np.unique(size):
                 subsets = np.nonzero(members[size == k])[1].reshape(-1, k)
-                scores = cross_validate(folds, subsets)
+                scores = validation.scores(subsets)
                 yield pa.RecordBatch.from_pydict({"mask": mask[size == k], **scores})
 
     scored = masks.mapInArrow(score, "mask long, " + ", ".join(f"{s} double" for s in SCORES))

@@ -23,28 +23,32 @@ def split_off_quarter(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return rows[:n_test], rows[n_test:]
 
 
+def _fit(x: np.ndarray, y: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    centred = (x - x.mean(axis=0)) * (np.ptp(x, axis=0) > 0)
+    slopes = np.linalg.lstsq(centred, y - y.mean(), rcond=1e-10)[0]
+    return lambda new: (new - x.mean(axis=0)) @ slopes + y.mean()
+
+
 def least_squares(
     train: pd.DataFrame, features: Sequence[str]
 ) -> Callable[[pd.DataFrame], np.ndarray]:
     """The unclipped predictor with the smallest slopes."""
-    x, y = train[list(features)].to_numpy(float), train[TARGET].to_numpy()
-    centred = (x - x.mean(axis=0)) * (np.ptp(x, axis=0) > 0)
-    slopes = np.linalg.lstsq(centred, y - y.mean(), rcond=1e-10)[0]
-    return lambda rows: (rows[list(features)].to_numpy(float) - x.mean(axis=0)) @ slopes + y.mean()
+    predict = _fit(train[list(features)].to_numpy(float), train[TARGET].to_numpy())
+    return lambda rows: predict(rows[list(features)].to_numpy(float))
 
 
-def r2(actual: pd.Series, predicted: np.ndarray) -> float:
-    return 1 - np.mean((predicted - actual) ** 2) / np.var(actual.to_numpy())
+def r2(actual: pd.Series | np.ndarray, predicted: np.ndarray) -> float:
+    return 1 - np.mean((predicted - actual) ** 2) / np.var(np.asarray(actual))
 
 
 def subset_scores(rows: pd.DataFrame, folds: np.ndarray, features: Sequence[str]) -> list[float]:
     """Mean and deviation of R2, then of RMSE, refitting the model for every fold."""
+    x, y = rows[list(features)].to_numpy(float), rows[TARGET].to_numpy()
     fits, errors = [], []
-    for fold in np.unique(folds):
-        held_out = rows[folds == fold]
-        predicted = least_squares(rows[folds != fold], features)(held_out)
-        fits.append(r2(held_out[TARGET], predicted))
-        errors.append(math.sqrt(np.mean((predicted - held_out[TARGET]) ** 2)))
+    for held in np.unique(folds)[:, None] == np.asarray(folds):
+        predicted = _fit(x[~held], y[~held])(x[held])
+        fits.append(r2(y[held], predicted))
+        errors.append(math.sqrt(np.mean((predicted - y[held]) ** 2)))
     return [np.mean(fits), np.std(fits), np.mean(errors), np.std(errors)]
 
 

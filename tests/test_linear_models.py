@@ -1,4 +1,4 @@
-"""Models fitted from scatter matrices equal direct least-squares fits on the rows."""
+"""Models fitted from moments equal direct least-squares fits on the rows."""
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ def test_moments_stay_precise_far_from_zero(spark):
     found = moments_by(rows, "side", ["x", "c"])[1]
     assert found.count == 25_000
     assert found.scale == pytest.approx([np.sin(np.arange(1, 50_000, 2)).std(), 1], rel=1e-6)
-    assert found.mean[1] == 0.1 and not found.scatter[1].any()
+    assert found.mean[1] == 0.1 and not found.root[:, 1].any()
 
 
 def test_the_saved_model_is_the_fit_on_the_train_rows(spark, farm_dir, complete, tmp_path):

@@ -1,4 +1,4 @@
-"""The search on scatter matrices equals refitting every subset on the rows of every fold."""
+"""The search on moments equals refitting every subset on the rows of every fold."""
 
 import itertools
 
