@@ -8,12 +8,13 @@ from furrowcast.cli.command import Arguments, Commands, add_command
 from furrowcast.columns import WEATHER_FEATURES
 from furrowcast.jobs import feature_search, irrigation_models
 from furrowcast.jobs.feature_search import SearchSettings
+from furrowcast.learning.dataset import row_ids
 from furrowcast.learning.learners import ReluRegressor
 from furrowcast.learning.model import IRRIGATION, load_models, read_catalogue
 from furrowcast.learning.neural import EPOCHS
 from furrowcast.operators.model_table import with_noise_features
 from furrowcast.operators.scenarios import USUAL_SCENARIO, scenario_grid
-from furrowcast.sources.model_dataset import read_model_table, row_ids
+from furrowcast.sources.model_tables import read_model_table
 from furrowcast.sources.tables import publish, read_input
 
 
@@ -55,9 +56,8 @@ def what_if(spark: SparkSession, args: Arguments) -> None:
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    search, linear, network, predict = parsers = [
-        add_command(commands, run) for run in (search_features, train_linear, train_network, what_if)
-    ]
+    runs = (search_features, train_linear, train_network, what_if)
+    search, linear, network, predict = parsers = [add_command(commands, run) for run in runs]
     for parser in parsers:
         parser.add_argument("--dataset", required=True, help="output folder of model-dataset")
 

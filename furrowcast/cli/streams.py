@@ -25,7 +25,7 @@ def _run(spark: SparkSession, args: Arguments, writer: DataStreamWriter) -> None
 def stream_daily_rollup(spark: SparkSession, args: Arguments) -> None:
     """Keep daily humidity and wind per site from the sensor feed."""
     readings = _feed(spark, args, "hourly_readings")
-    _run(spark, args, weather.daily_rollup_writer(readings, args.output))
+    _run(spark, args, weather.daily_rollup_writer(readings, args.output, args.forget_after))
 
 
 def stream_weather_ingest(spark: SparkSession, args: Arguments) -> None:
@@ -84,6 +84,9 @@ def register(commands: Commands) -> None:
         parser.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
         parser.add_argument("--files-per-batch", type=int, help="bound on the size of a batch")
 
+    parsers[stream_daily_rollup].add_argument(
+        "--forget-after", help="how long reading ids are kept, such as '2 days' (default: all)"
+    )
     scores, uploads = parsers[stream_irrigation_scores], parsers[stream_photo_uploads]
     for parser in (scores, uploads):
         parser.add_argument("--models", required=True, help="catalogue of saved models")

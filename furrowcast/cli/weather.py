@@ -6,6 +6,7 @@ from furrowcast.cli.command import Arguments, Commands, add_command
 from furrowcast.jobs import model_dataset as dataset_jobs
 from furrowcast.jobs import weather as weather_jobs
 from furrowcast.jobs.site_files import build_from_site_files
+from furrowcast.operators.weather import backfill_sites
 from furrowcast.sources.inputs import read_sites, read_weather
 from furrowcast.sources.transport import HttpTransport
 from furrowcast.sources.weather_service import ARCHIVE_URL
@@ -14,6 +15,8 @@ from furrowcast.sources.weather_service import ARCHIVE_URL
 def fetch_weather(spark: SparkSession, args: Arguments) -> None:
     """Request the weather of every site that has no stored response yet."""
     sites = read_sites(spark, args.sites)
+    if args.missing_from:
+        sites = backfill_sites(sites, read_weather(spark, args.missing_from))
     weather_jobs.fetch_weather(sites, args.output, HttpTransport(args.tasks), args.endpoint)
 
 
@@ -46,6 +49,7 @@ def register(commands: Commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, fetch_weather)
     parser.add_argument("--sites", required=True, help="coordinates and dates, as CSV or Parquet")
+    parser.add_argument("--missing-from", help="stored weather; ask only for the days it lacks")
     parser.add_argument("--endpoint", default=ARCHIVE_URL, help="address of the weather service")
     parser.add_argument("--tasks", type=int, default=HttpTransport.tasks, help="fetching tasks")
 

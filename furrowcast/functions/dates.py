@@ -31,8 +31,3 @@ def iso_text(date: Column) -> Column:
 def calendar_features(date: str = "date") -> dict[str, Column]:
     """The season of a date: its day of the year and its month, both from 1."""
     return {"day_of_year": F.dayofyear(date), "month": F.month(date)}
-
-
-def year_month(date: str = "date") -> Column:
-    """The month of a date as a number such as 202407."""
-    return F.year(date) * 100 + F.month(date)

@@ -1,5 +1,7 @@
 """Missing values, rounding and flooring."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def nan_to_null(name: str) -> Column:
     return F.expr(f"nanvl({quoted(name)}, NULL)")
 
 
+def is_complete(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
+
+
 def round_half_even(name: str, places: int) -> Column:
     """Scale, round half to even and scale back, as pandas does.
 

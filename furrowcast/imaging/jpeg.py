@@ -15,10 +15,17 @@ _LUMINANCE_STEPS = [
     [49, 64, 78, 87, 103, 121, 120, 101],
     [72, 92, 95, 98, 112, 100, 103, 99],
 ]
-_CHROMINANCE_STEPS = np.full((8, 8), 99)
-_CHROMINANCE_STEPS[:4, :4] = [[17, 18, 24, 47], [18, 21, 26, 66], [24, 26, 56, 99], [47, 66, 99, 99]]
+_CHROMINANCE_STEPS = [
+    [17, 18, 24, 47, 99, 99, 99, 99],
+    [18, 21, 26, 66, 99, 99, 99, 99],
+    [24, 26, 56, 99, 99, 99, 99, 99],
+    [47, 66, 99, 99, 99, 99, 99, 99],
+    *[[99] * 8] * 4,
+]
 
-_TO_YCBCR = np.float32([[0.299, 0.587, 0.114], [-0.168736, -0.331264, 0.5], [0.5, -0.418688, -0.081312]])
+_TO_YCBCR = np.float32(
+    [[0.299, 0.587, 0.114], [-0.168736, -0.331264, 0.5], [0.5, -0.418688, -0.081312]]
+)
 _ROW, _COLUMN = np.divmod(np.arange(64), 8)
 _ZIGZAG = np.lexsort([np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN])
 _COSINES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
@@ -37,7 +44,7 @@ def encode_jpeg(pixels: np.ndarray, quality: int = 95) -> bytes:
     steps = ((tables * percent + 50) // 100).clip(1, 255).astype(np.uint8)
 
     padded = np.pad(pixels, ((0, -height % 8), (0, -width % 8), (0, 0)), "edge")
-    planes = padded.reshape(-1, 3).astype(np.float32) @ _TO_YCBCR.T - np.float32([128, 0, 0])
+    planes = np.rint(np.float32(padded).reshape(-1, 3) @ _TO_YCBCR.T) - np.float32([128, 0, 0])
     blocks = planes.reshape(len(padded) // 8, 8, -1, 8, 3).transpose(0, 2, 4, 1, 3).reshape(-1, 64)
     levels = np.rint((blocks @ _BLOCK_TO_ZIGZAG_DCT).reshape(-1, 3, 64) / steps[[0, 1, 1]])
     levels[:, :, 0] = np.diff(levels[:, :, 0], axis=0, prepend=0)

@@ -6,8 +6,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from furrowcast.columns import DEFAULT_SEED
 from furrowcast.jobs.image_dataset import (
     DatasetSettings,
     PreparedDataset,
@@ -24,6 +24,7 @@ from furrowcast.learning.classifier import (
     evaluate_units,
     learning_curve,
     metrics_by_split,
+    require_two_classes,
     train_units,
     with_verdict,
 )
@@ -52,8 +53,8 @@ class LabelledPhotos:
     def of_folders(cls, source: PhotoSource) -> "LabelledPhotos":
         """The photos of a tree of split and class folders, which must have a train folder."""
         class_names = list(train_classes(source.listing))
-        photos = source.read(sorted_images(source.listing))
-        return cls(photos.select("path", "split", "class_name", "content"), class_names, load_stretched)
+        photos = source.read(sorted_images(source.listing).drop("size_bytes"))
+        return cls(photos, class_names, load_stretched)
 
     @classmethod
     def of_dataset(cls, dataset: PreparedDataset) -> "LabelledPhotos":
@@ -82,11 +83,16 @@ class TrainedClassifier:
 
 
 def store_embeddings(
-    labelled: LabelledPhotos, backbone: Backbone, output: str, settings: TrainingSettings | None = None
+    labelled: LabelledPhotos,
+    backbone: Backbone,
+    output: str,
+    train_copies: int = 0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Store the readable photos' vectors, and those of the copies that `settings` ask for."""
-    copies = {"train_copies": settings.altered_copies, "seed": settings.unit.seed} if settings else {}
-    embedded = embed_photos(labelled.photos, backbone, labelled.load, **copies)
+    """Store and return the vectors of the readable photos and of altered train photos."""
+    embedded = embed_photos(
+        labelled.photos, backbone, labelled.load, train_copies=train_copies, seed=seed
+    )
     columns = ["path", "split", "class_name", "readable", "error", "copy_no", "embedding"]
     stored = write_parquet(embedded.select(*columns), table_path(output, "embeddings"))
     set_aside_unreadable(stored, output)
@@ -101,12 +107,13 @@ def train_crop_classifier(
 ) -> TrainedClassifier:
     """Train a head on the train photos; save it with its class names, curve and test metrics."""
     spark, class_names = labelled.photos.sparkSession, labelled.class_names
-    embedded = store_embeddings(labelled, backbone, output, settings)
-    seen = embedded.where("copy_no > 0") if settings.altered_copies else embedded
-    (history,) = train_units(seen, class_names, [settings.unit], settings.epochs)
+    unit, copies = settings.unit, settings.altered_copies
+    require_two_classes(class_names)
+    embedded = store_embeddings(labelled, backbone, output, copies, unit.seed)
+    seen = embedded.where("copy_no > 0") if copies else embedded
+    (history,) = train_units(seen, class_names, [unit], settings.epochs)
 
-    layers = settings.unit.layers(history[-1])
-    models = [Model(HEAD_MODEL, CLASSIFIER, layers, class_names=class_names)]
+    models = [Model(HEAD_MODEL, CLASSIFIER, unit.layers(history[-1]), class_names=class_names)]
     if isinstance(backbone, PatchBackbone):
         models.append(replace(backbone.model, name=BACKBONE_MODEL))
     models_path = table_path(output, "saved_models")
@@ -154,28 +161,26 @@ def sweep_classifier_settings(
     by side, and a shorter training is the start of the longest.
     """
     units = [SigmoidUnit(learning_rate=rate) for rate in learning_rates]
-    histories = dict(zip(learning_rates, train_units(embedded, class_names, units, max(epoch_counts))))
-    settings = [(epochs, rate) for epochs in sorted(epoch_counts) for rate in sorted(learning_rates)]
-    candidates = np.array([histories[rate][epochs - 1] for epochs, rate in settings])
-
-    def of_split(split: str, column: str):
-        return F.max(F.when(F.col("split") == split, F.col(column)))
-
-    results = (
-        evaluate_units(embedded.where("split != 'test'"), class_names, candidates)
-        .groupBy("candidate")
-        .agg(
-            of_split("train", "n_photos"),
-            F.zeroifnull(of_split("val", "n_photos")),
-            of_split("val", "accuracy"),
-            of_split("val", "log_loss").alias("loss"),
-        )
-        .collect()
-    )
-    best = min(results, key=lambda result: (result.loss or 0.0, result.candidate)).candidate
+    histories = train_units(embedded, class_names, units, max(epoch_counts))
+    candidates = {
+        (rate, epochs): history[epochs - 1]
+        for rate, history in zip(learning_rates, histories)
+        for epochs in epoch_counts
+    }
+    watched = embedded.where("split != 'test'")
+    metrics = evaluate_units(watched, class_names, np.array([*candidates.values()])).collect()
+    results = {(row.candidate, row.split): row for row in metrics}
+    if (0, "val") not in results:
+        raise ValueError("Settings cannot be compared without labelled validation photos")
+
+    lines = []
+    for place, (rate, epochs) in enumerate(candidates):
+        train, val = results[place, "train"], results[place, "val"]
+        lines.append((rate, epochs, train.n_photos, val.n_photos, val.accuracy, val.log_loss))
+    best = min(lines, key=lambda line: (line[-1], line[1], line[0]))
     return local_frame(
         embedded.sparkSession,
-        [(*settings[place][::-1], *scores, place == best) for place, *scores in sorted(results)],
+        [(*line, line is best) for line in lines],
         """learning_rate double, epochs int, n_train long, n_val long,
         val_accuracy double, val_log_loss double, best boolean""",
     )

@@ -1,8 +1,6 @@
 """Downloading the photos of an observation list into a store, in runs that can be resumed."""
 
-import math
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +8,21 @@ from pyspark.sql import functions as F
 from furrowcast.functions.names import url_file_name
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.ranking import earliest_rows, first_rows
+from furrowcast.operators.skew import salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import join_path
-from furrowcast.sources.scratch import materialize
+from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import read_if_present
-from furrowcast.sources.transport import HttpTransport, Transport, succeeded
+from furrowcast.sources.transport import REQUESTS_PER_COMMIT, HttpTransport, Transport, succeeded
 
 PHOTO_TIMEOUT_S = 30
-REQUESTS_PER_COMMIT = 100_000
 
 STORE_SCHEMA = """
     file_name string, id long, line_no long, image_url string,
     size_bytes long, sha256 string, content binary, run_id string
 """
+_LINK = ["image_url", "file_name"]
+_CAUSE_SCHEMA = "image_url string, file_name string, http_status int, error string"
 
 
 def wanted_downloads(observations: DataFrame) -> DataFrame:
@@ -55,21 +55,21 @@ def download_images(
     lines = wanted_downloads(observations)
     if limit is not None:
         lines = first_rows(lines, ["line_no"], limit)
-    links = earliest_rows(lines, ["file_name", "image_url"], ["line_no"])
-    pending = materialize(links.join(read_store(spark, output), "file_name", "left_anti"), "links")
-
-    n_slices = max(1, math.ceil(pending.count() / requests_per_commit))
-    refusals = []
-    for number in range(n_slices):
-        asked = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(n_slices)) == number)
-        answers = _fetch(asked, transport)
-        files = _first_successes(asked, answers).withColumn("run_id", F.lit(run_id))
-        files.write.parquet(join_path(output, "files"), "append")
-        refusals.append(answers.where(~succeeded()).drop("content"))
+    links = earliest_rows(lines, _LINK, ["line_no"])
+    pending = links.join(read_store(spark, output), "file_name", "left_anti")
+
+    causes_path = scratch_path(spark, "download-failures")
+    for asked in stored_slices(pending, "file_name", requests_per_commit):
+        with scratch_scope(spark):
+            answers = _fetch(asked, transport)
+            files = _first_successes(asked, answers).withColumn("run_id", F.lit(run_id))
+            files.write.parquet(join_path(output, "files"), "append")
+            refusals = answers.where(~succeeded()).drop("content")
+            asked.select(*_LINK).join(refusals, "image_url").write.parquet(causes_path, "append")
 
     report = materialize(_line_statuses(lines, read_store(spark, output), run_id), "line-statuses")
-    causes = reduce(DataFrame.unionByName, refusals).dropDuplicates(["image_url"])
-    failures = report.where("status = 'failed'").select(*lines.columns).join(causes, "image_url")
+    causes = read_if_present(spark, causes_path, _CAUSE_SCHEMA)
+    failures = report.where("status = 'failed'").select(*lines.columns).join(causes, _LINK)
     failures_path = join_path(output, "failures", f"run={run_name or run_id}")
     set_aside(failures, failures_path, "downloads failed")
     return report.drop("image_url")
@@ -78,7 +78,7 @@ def download_images(
 def _fetch(links: DataFrame, transport: Transport) -> DataFrame:
     """Ask for the first link of every name, then for the other links of the names that failed.
 
-    Each distinct link is requested once, however many names share it. Answers are stored before
+    A link is requested once, however many of these names share it. Answers are stored before
     anything uses them, so that no later step can cause a second request.
     """
 
@@ -95,8 +95,13 @@ def _fetch(links: DataFrame, transport: Transport) -> DataFrame:
 
 
 def _first_successes(links: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each name's first link that succeeded, with its bytes.
+
+    One placeholder picture may stand behind a large share of all names, so the join that copies
+    the bytes is salted.
+    """
     successes = answers.where(succeeded())
-    winners = earliest_rows(links.join(successes, "image_url", "left_semi"), ["file_name"], ["line_no"])
+    working = links.join(successes, "image_url", "left_semi")
     content = F.coalesce("content", F.lit(b""))
     files = successes.select(
         "image_url",
@@ -104,20 +109,25 @@ def _first_successes(links: DataFrame, answers: DataFrame) -> DataFrame:
         F.sha2(content, 256).alias("sha256"),
         content.alias("content"),
     )
-    return winners.join(files, "image_url")
+    winners = earliest_rows(working, ["file_name"], ["line_no"])
+    return salted_join(winners, files, ["image_url"], sample_cuts(links, _LINK))
 
 
 def _line_statuses(lines: DataFrame, store: DataFrame, run_id: str) -> DataFrame:
-    stored = store.select("file_name", "run_id", "size_bytes", "sha256", F.col("line_no").alias("by"))
+    line_no, saved_by = F.col("line_no"), F.col("saved_by")
+    stored = store.select("file_name", "run_id", "size_bytes", "sha256", line_no.alias("saved_by"))
     status = (
-        F.when((F.col("run_id") != run_id) | (F.col("by") < F.col("line_no")), "skipped")
-        .when(F.col("by") == F.col("line_no"), "saved")
+        F.when((F.col("run_id") != run_id) | (saved_by < line_no), "skipped")
+        .when(saved_by == line_no, "saved")
         .otherwise("failed")
     )
-    if_saved = [F.when(status == "saved", F.col(name)).alias(name) for name in ("size_bytes", "sha256")]
-    return lines.join(stored, "file_name", "left").select(*lines.columns, status.alias("status"), *if_saved)
+    return lines.join(stored, "file_name", "left").select(
+        *lines.columns,
+        status.alias("status"),
+        *[F.when(status == "saved", F.col(name)).alias(name) for name in ("size_bytes", "sha256")],
+    )
 
 
 def export_downloads(spark: SparkSession, output: str, folder: str) -> None:
-    """Write every stored download as a file of its own into `folder`, for review by hand."""
+    """Write every stored download as a file of its own into `folder`, for sorting by hand."""
     write_tree(read_store(spark, output).withColumnRenamed("file_name", "path"), folder)

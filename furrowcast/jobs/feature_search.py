@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED
 from furrowcast.functions.names import FEATURE_SEPARATOR
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.linear import WITH_INTERCEPT, Tuning, tune_linear
 from furrowcast.learning.model import save_models
 from furrowcast.learning.subset_search import rank_subsets, score_subsets
 from furrowcast.operators.splits import FOLDS, shuffled_folds
 from furrowcast.sources.files import join_path
-from furrowcast.sources.model_dataset import read_model_dataset
 from furrowcast.sources.tables import publish, table_path, write_csv
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def search_features(
     With `finalize`, a model on the winner is tuned, refitted on all rows and saved to
     `output`/saved_models.parquet, with its fold report in `output`/tuning_report.csv.
     """
-    dataset = read_model_dataset(spark, dataset_folder)
+    dataset = ModelDataset.read(spark, dataset_folder)
     folded = shuffled_folds(dataset.rows, dataset.ids, settings.folds, settings.seed)
     scored = score_subsets(
         folded, dataset.features, dataset.target, settings.min_features, settings.max_features

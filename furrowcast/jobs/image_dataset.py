@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED, SPLITS
+from furrowcast.imaging.geometry import block_means
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.photo_classes import (
     CLASS_ALIASES,
     Aliases,
     SplitFractions,
+    StratifiedSplit,
     class_images,
     sorted_images,
-    stratified_split,
-    with_split_of,
 )
 from furrowcast.operators.photos import (
     CHANNEL_MEANS,
@@ -32,12 +32,12 @@ from furrowcast.operators.photos import (
 from furrowcast.sources.file_tree import list_tree, write_tree
 from furrowcast.sources.files import exists, join_path
 from furrowcast.sources.photos import PhotoSource
-from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import (
     publish,
     read_input,
     spread,
     table_path,
+    task_count,
     write_csv,
     write_parquet,
 )
@@ -101,19 +101,17 @@ def build_image_dataset(
     Splits and numbers are fixed before any photo is opened, so an unreadable file uses up its
     place and leaves a gap. Everything is checked before an earlier dataset is replaced.
     """
-    images_path = table_path(output, IMAGES)
     if not overwrite and exists(source.listing.sparkSession, table_path(output, MANIFEST)):
-        raise FileExistsError(f"There already is a dataset in {output}; pass overwrite to replace it")
+        raise FileExistsError(f"There already is a dataset in {output}; ask to overwrite it")
     chosen = class_images(source.listing, settings.aliases)
-    places = stratified_split(chosen, settings.fractions, settings.seed, settings.max_per_class)
-    places = materialize(places, "photo-places")
+    split = StratifiedSplit(chosen, settings.fractions, settings.seed, settings.max_per_class)
 
-    photos = source.read(with_split_of(chosen, places, settings.seed))
-    prepared = crop_resize(photos.select("path", "split", "class_name", "content"), settings.image_size)
+    prepared = crop_resize(source.read(split.images()), settings.image_size)
     stored = prepared.select("path", "readable", "error", *_SIZES, "pixels", "split", "class_name")
-    files = write_parquet(stored, images_path, ["split", "class_name"])
+    files = write_parquet(stored, table_path(output, IMAGES), ["split", "class_name"])
 
-    manifest = files.where("readable").join(places.select("path", "output_path"), "path").selectExpr(
+    named = files.where("readable").join(split.places().select("path", "output_path"), "path")
+    manifest = named.selectExpr(
         "split",
         "class_name",
         "path AS source_path",
@@ -143,7 +141,8 @@ def export_jpeg_folders(dataset: PreparedDataset, folder: str, quality: int = JP
     """
     spark = dataset.manifest.sparkSession
     targets = dataset.manifest.selectExpr("source_path", "output_path AS path")
-    encoded = encode_prepared(spread(dataset.images), quality).withColumnRenamed("path", "source_path")
+    images = spread(dataset.images).withColumnRenamed("path", "source_path")
+    encoded = encode_prepared(images, quality)
     if any(exists(spark, join_path(folder, split)) for split in SPLITS):
         strangers = sorted_images(list_tree(spark, folder)).join(targets, "path", "left_anti")
         if not strangers.isEmpty():
@@ -156,17 +155,19 @@ def verify_export(dataset: PreparedDataset, folder: str) -> DataFrame:
     """The size and channel means of every exported file, as Spark's own image source decodes it."""
 
     def channel_means(image: Photo) -> Iterator[dict[str, Any]]:
-        blue_green_red = np.frombuffer(image["data"], np.uint8).reshape(image["height"], -1)
-        yield dict(zip(CHANNEL_MEANS, blue_green_red.mean(axis=0).reshape(-1, 3).mean(axis=0)[::-1]))
+        blue_green_red = np.frombuffer(image["data"], np.uint8).reshape(image["height"], -1, 3)
+        yield dict(zip(CHANNEL_MEANS, block_means(blue_green_red, 1)[::-1]))
 
-    reader = dataset.manifest.sparkSession.read.format("image")
-    decoded = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.jpg").select(
+    spark = dataset.manifest.sparkSession
+    files = spark.read.load(folder, "image", recursiveFileLookup=True, pathGlobFilter="*.jpg")
+    # Spark plans a task for every few dozen small files, which would mostly be start-up cost.
+    decoded = files.select(
         F.url_decode(F.substring_index("image.origin", "/", -3)).alias("output_path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         "image.width",
         "image.height",
         "image.data",
-    )
+    ).coalesce(task_count(spark))
     fields = ", ".join(f"{name} double" for name in CHANNEL_MEANS)
     measured = map_photos(decoded, channel_means, fields, ["data"])
     return measured.join(dataset.manifest, "output_path", "left").select(

@@ -3,23 +3,23 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED, NOISE_RANGES, TARGET, WEATHER_FEATURES
+from furrowcast.functions.numbers import is_complete
+from furrowcast.learning.dataset import ModelDataset, row_ids
 from furrowcast.learning.evaluation import error_summary
 from furrowcast.learning.learners import ReluRegressor
-from furrowcast.learning.linear import LINEAR_MODEL, fit_linear
+from furrowcast.learning.linear import LINEAR_MODEL, fit_linear, linear_model
 from furrowcast.learning.model import Model, save_models
+from furrowcast.learning.moments import moments_by
 from furrowcast.learning.neural import EPOCHS, learning_curve, train_networks
 from furrowcast.learning.scoring import PREDICTED, predict, predict_with_each, residuals
 from furrowcast.operators.scenarios import scenario_rows
 from furrowcast.operators.splits import VALIDATION_FRACTION, chronological_split, holdout_split
 from furrowcast.sources.files import join_path, write_json
-from furrowcast.sources.model_dataset import ModelDataset, row_ids
-from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import local_frame, table_path, write_parquet
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,13 @@ def split_dataset(
     Neighbouring days share rolling features, so a random split flatters a model a little. With
     `by_date`, the latest quarter is held out instead.
     """
-    dataset = ModelDataset.of(table, features, keep=["date"]).stored()
+    dataset = ModelDataset.of(table, features, keep=["date"])
     if by_date:
         order = ["date", *[name for name in dataset.ids if name != "date"]]
-        return dataset.with_rows(chronological_split(dataset.rows, order))
-    split = holdout_split(dataset.rows, dataset.ids, validation_fraction=validation_fraction, seed=seed)
-    return dataset.with_rows(split)
+        return dataset.with_rows(chronological_split(dataset.stored().rows, order))
+    return dataset.with_rows(
+        holdout_split(dataset.rows, dataset.ids, validation_fraction=validation_fraction, seed=seed)
+    )
 
 
 def train_linear_model(
@@ -83,9 +84,10 @@ def train_neural_model(
     epochs: int = EPOCHS,
 ) -> Training:
     """Train a network; save it, its learning curve and its test errors in `output`."""
-    dataset = split_dataset(table, features, VALIDATION_FRACTION, seed=learner.seed).stored()
+    dataset = split_dataset(table, features, VALIDATION_FRACTION, seed=learner.seed)
     (network,) = train_networks(dataset, [learner], epochs)
-    curve = write_parquet(learning_curve(dataset.rows, network), table_path(output, "learning_curve"))
+    curve_path = table_path(output, "learning_curve")
+    curve = write_parquet(learning_curve(dataset.rows, network), curve_path)
     return _test_and_save(dataset, network.model(), output, curve)
 
 
@@ -116,27 +118,33 @@ def compare_feature_sets(
 ) -> DataFrame:
     """The test MAE and R2 of a linear model for each named set of features.
 
-    Each set is fitted and tested on the rows that are complete in it.
+    Each set is fitted and tested on the rows that are complete in it. The sets share their
+    passes over the rows, so another set adds no Spark job.
     """
-    used = dict.fromkeys(name for features in feature_sets.values() for name in features)
-    stored = materialize(table.select(*row_ids(table), TARGET, *used), "candidate-features")
-    reports = []
-    for name, features in feature_sets.items():
-        dataset = ModelDataset.of(stored, features)
-        rows = holdout_split(dataset.rows, dataset.ids)
-        model = fit_linear(rows.where("split = 'train'"), features)
-        errors = residuals(predict(rows, model), ["split"])
-        reports.append(errors.withColumn("feature_set", F.lit(name)))
-
-    def of_split(split: str, column: str):
-        return F.max(F.when(F.col("split") == split, F.col(column)))
-
-    per_split = error_summary(reduce(DataFrame.unionByName, reports), ["feature_set", "split"])
-    return per_split.groupBy("feature_set").agg(
-        of_split("train", "n_rows").alias("n_train"),
-        of_split("test", "n_rows").alias("n_test"),
-        of_split("test", "mae").alias("mae"),
-        of_split("test", "r2").alias("r2"),
+    ids = row_ids(table)
+    numbers = [*dict.fromkeys(name for names in feature_sets.values() for name in names), TARGET]
+    memberships = [
+        F.when(is_complete([TARGET, *features]), name) for name, features in feature_sets.items()
+    ]
+    members = table.select(*ids, *numbers, F.explode(F.array(*memberships)).alias("feature_set"))
+    # What is missing now lies outside the row's set, where no model looks.
+    members = members.where("feature_set IS NOT NULL").fillna(0, numbers)
+    rows = holdout_split(members, ids, within=["feature_set"])
+
+    train = moments_by(rows.where("split = 'train'"), "feature_set", numbers)
+    if untrained := [name for name in feature_sets if name not in train]:
+        raise ValueError(f"There are too few complete rows for the feature set(s) {untrained}")
+    models = [
+        linear_model(train[name].select(map(numbers.index, [*features, TARGET])), features, name)
+        for name, features in feature_sets.items()
+    ]
+    predicted = predict_with_each(rows.where("split = 'test'"), models)
+    errors = residuals(predicted.where("model_name = feature_set"), ["feature_set"])
+    scores = error_summary(errors, ["feature_set"], ["mae", "r2"]).collect()
+    return local_frame(
+        table.sparkSession,
+        [(name, train[name].count, *score) for name, *score in scores],
+        "feature_set string, n_train long, n_test long, mae double, r2 double",
     )
 
 
@@ -150,7 +158,7 @@ def sweep_network_settings(
 
     All sizes train side by side, and a shorter training is the start of the longest.
     """
-    dataset = split_dataset(table, features, VALIDATION_FRACTION).stored()
+    dataset = split_dataset(table, features, VALIDATION_FRACTION)
     learners = [ReluRegressor(hidden) for hidden in hidden_sizes]
     models, settings = [fit_linear(dataset.rows.where("split != 'test'"), features)], []
     for network in train_networks(dataset, learners, max(epoch_counts)):

@@ -1,5 +1,7 @@
 """Building the model table from daily weather, and keeping a stored one up to date."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from furrowcast.operators.weather import distinct_days
 from furrowcast.sources.files import join_path
 from furrowcast.sources.inputs import read_irrigation_log, read_weather
 from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.model_dataset import write_metadata, write_model_dataset
+from furrowcast.sources.model_tables import write_metadata, write_model_table
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import require_columns, table_path
 
+log = logging.getLogger(__name__)
+
 
 def build_model_dataset(
     spark: SparkSession, weather_path: str, output: str, irrigation_path: str | None = None
@@ -25,8 +29,10 @@ def build_model_dataset(
     """
     weather = read_weather(spark, weather_path)
     logs = read_irrigation_log(spark, irrigation_path)
+    if irrigation_path and logs is None:
+        log.warning("There is no irrigation log at %s, so the target is the proxy", irrigation_path)
     table = proxy_model_table(weather) if logs is None else logged_model_table(weather, logs)
-    return write_model_dataset(table, output, using_proxy_target=logs is None)
+    return write_model_table(table, output, using_proxy_target=logs is None)
 
 
 def build_from_responses(
@@ -44,7 +50,7 @@ def refresh_model_dataset(delivery: DataFrame, folder: str) -> DataFrame:
     """Merge new, late or revised weather days into the proxy model table kept in `folder`.
 
     A late day can change a counter on any later row, so the sites of the delivery are derived
-    again from their stored weather. Only the months in which a row differs are rewritten.
+    again from their stored weather. Only the partitions in which a row differs are rewritten.
     Returns the stored table, with a `change` of 'inserted', 'updated' or 'unchanged' on each row.
     """
     spark = delivery.sparkSession
@@ -54,10 +60,11 @@ def refresh_model_dataset(delivery: DataFrame, folder: str) -> DataFrame:
     weather.upsert(days)
 
     rebuilt = proxy_model_table(weather.read().join(days, "site_id", "left_semi"))
-    table = KeyedTable.by_month(spark, folder, rebuilt.schema, SITE_DAY)
+    table = KeyedTable.by_date(spark, folder, rebuilt.schema, SITE_DAY)
     values = F.struct(*[name for name in rebuilt.columns if name not in SITE_DAY])
     stored = table.read().select(*SITE_DAY, values.alias("_stored"))
-    change = F.when(F.col("_stored").isNull(), "inserted").when(values != F.col("_stored"), "updated")
+    earlier = F.col("_stored")
+    change = F.when(earlier.isNull(), "inserted").when(values != earlier, "updated")
     compared = rebuilt.join(stored, SITE_DAY, "left").withColumn("change", change)
     changes = materialize(compared.where("change IS NOT NULL").drop("_stored"), "changed-rows")
     table.upsert(changes)

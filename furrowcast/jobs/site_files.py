@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.model_table import PROXY_INPUTS, mixed_model_table, site_profiles
 from furrowcast.sources.files import join_path
-from furrowcast.sources.model_dataset import TABLE_NAME
+from furrowcast.sources.model_tables import TABLE_NAME
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.site_files import (
     IRRIGATION_FILE,
@@ -46,10 +46,11 @@ def check_site_files(
     layouts: Sequence[FileLayout] = (WEATHER_FILE, IRRIGATION_FILE),
 ) -> CheckedFiles:
     """Parse each file once, and store the refused ones with their status in `output`."""
-    files = read_input(spark, files_path, "table of site files", ["site_id", "file_name", "content"])
+    columns = ["site_id", "file_name", "content"]
+    files = read_input(spark, files_path, "table of site files", columns)
     records = [parse_files(spread(files), layout) for layout in layouts]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), records)
-    parsed = materialize(together, "file-records")
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    parsed = materialize(reduce(union, records), "file-records")
     audit = materialize(audit_files(parsed), "file-audit")
 
     refused = audit.where(~is_accepted()).select("site_id", "file_name", "status")

@@ -1,10 +1,7 @@
 """From the site table through the weather service to stored daily weather."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from furrowcast.columns import MEASURES, SITE_DAY
 from furrowcast.jobs.reporting import set_aside
@@ -18,9 +15,16 @@ from furrowcast.operators.weather import (
 )
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.scratch import materialize
+from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
+from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import publish, read_if_present, read_input, spread
-from furrowcast.sources.transport import HttpTransport, RecordedTransport, Transport, succeeded
+from furrowcast.sources.transport import (
+    REQUESTS_PER_COMMIT,
+    HttpTransport,
+    RecordedTransport,
+    Transport,
+    succeeded,
+)
 from furrowcast.sources.weather_service import (
     ARCHIVE_URL,
     is_sound,
@@ -29,14 +33,8 @@ from furrowcast.sources.weather_service import (
 )
 
 WEATHER_TIMEOUT_S = 60
-REQUESTS_PER_COMMIT = 100_000
 WEATHER_TABLE = "weather"
 
-RESPONSE_SCHEMA = """
-    response_id long, site_id long, start_date date, end_date date,
-    fetched_at timestamp_ntz, http_status int, body string
-"""
-DAILY_WEATHER_SCHEMA = "site_id long, date date, " + ", ".join(f"{m} double" for m in MEASURES)
 _REQUEST = ["site_id", "start_date", "end_date"]
 
 
@@ -62,35 +60,34 @@ def fetch_weather(
     spark, store = sites.sparkSession, join_path(output, "responses")
     requests = weather_requests(sites, endpoint)
     stored = read_if_present(spark, store, RESPONSE_SCHEMA)
-    pending = materialize(
-        requests.where("url IS NOT NULL").join(stored, _REQUEST, "left_anti"), "weather-requests"
-    )
-    n_slices = max(1, math.ceil(pending.count() / requests_per_commit))
-    refusals = None
-    for number in range(n_slices):
-        asked = pending.where(F.pmod(F.xxhash64("site_id"), F.lit(n_slices)) == number)
-        answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
-        _as_responses(answers.where(succeeded())).write.parquet(store, "append")
-        failed = answers.where(~succeeded()).select(*_REQUEST, "http_status")
-        refusals = failed if refusals is None else refusals.unionByName(failed)
-
-    bodies = read_if_present(spark, store, RESPONSE_SCHEMA).select(
-        *_REQUEST, "http_status", F.zeroifnull(F.octet_length("body")).cast("long").alias("body_bytes")
-    )
+    pending = requests.where("url IS NOT NULL").join(stored, _REQUEST, "left_anti")
+    refusals_path = scratch_path(spark, "weather-refusals")
+    for asked in stored_slices(pending, "site_id", requests_per_commit):
+        with scratch_scope(spark):
+            answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
+            _as_responses(answers.where(succeeded())).write.parquet(store, "append")
+            refused = answers.where(~succeeded()).select(*_REQUEST, "http_status")
+            refused.write.parquet(refusals_path, "append")
+
+    answers = spark.read.schema(RESPONSE_SCHEMA).parquet(store, refusals_path)
+    report = materialize(_outcomes(requests, answers), "weather-report")
+    failed_sites = report.where("status != 'fetched'")
+    set_aside(failed_sites, join_path(output, "failed_sites"), "sites got no weather")
+    return report
+
+
+def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("url").isNull(), "invalid_site")
         .when(succeeded(), "fetched")
         .when(F.col("http_status").isNull(), "timeout")
         .otherwise("http_error")
     )
-    outcomes = bodies.unionByName(refusals, allowMissingColumns=True)
-    report = requests.join(outcomes, _REQUEST, "left").select(
+    body_bytes = F.when(succeeded(), F.zeroifnull(F.octet_length("body"))).cast("long")
+    sized = answers.select(*_REQUEST, "http_status", body_bytes.alias("body_bytes"))
+    return requests.join(sized, _REQUEST, "left").select(
         "site_id", "timezone", status.alias("status"), "http_status", "body_bytes"
     )
-    report = materialize(report, "weather-report")
-    failed_sites = report.where("status != 'fetched'")
-    set_aside(failed_sites, join_path(output, "failed_sites"), "sites got no weather")
-    return report
 
 
 def _as_responses(answers: DataFrame) -> DataFrame:
@@ -128,7 +125,7 @@ def build_weather_table(spark: SparkSession, responses_path: str, output: str) -
 
 def weather_store(spark: SparkSession, path: str) -> KeyedTable:
     """Stored daily weather with one row of measures per site and date."""
-    return KeyedTable.by_month(spark, path, StructType.fromDDL(DAILY_WEATHER_SCHEMA), SITE_DAY)
+    return KeyedTable.by_date(spark, path, DAILY_WEATHER_SCHEMA, SITE_DAY)
 
 
 def upsert_weather(spark: SparkSession, responses_path: str, store_path: str) -> DataFrame:
@@ -143,7 +140,7 @@ def upsert_weather(spark: SparkSession, responses_path: str, store_path: str) ->
 
     store = weather_store(spark, store_path)
     known = store.read_near(incoming).select(*SITE_DAY, F.lit("updated").alias("action"))
-    actions = incoming.select(*SITE_DAY).join(known, SITE_DAY, "left").fillna("inserted", ["action"])
-    actions = materialize(actions, "merge-actions")
+    actions = incoming.select(*SITE_DAY).join(known, SITE_DAY, "left")
+    actions = materialize(actions.fillna("inserted", ["action"]), "merge-actions")
     store.upsert(incoming)
     return store.read().join(actions, SITE_DAY, "left").fillna("kept", ["action"])

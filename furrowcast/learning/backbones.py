@@ -7,15 +7,13 @@ from typing import Protocol
 
 import numpy as np
 
-from furrowcast.learning.learners import sigmoid
+from furrowcast.learning.matrices import as_function
 from furrowcast.learning.model import Model
 from furrowcast.sources.file_tree import open_location
 
 # From a (size, size, 3) float32 picture with values from -1 to 1 to its vector.
 Embedder = Callable[[np.ndarray], np.ndarray]
 
-_ACTIVATIONS = {"linear": lambda x: x, "relu": lambda x: np.maximum(x, 0), "sigmoid": sigmoid}
-
 
 class Backbone(Protocol):
     """A picklable description of a network. Every task loads it once."""
@@ -33,18 +31,13 @@ class PatchBackbone:
     model: Model
 
     def load(self) -> Embedder:
-        layers = [
-            (np.float32(layer.weights).T.copy(), np.float32(layer.bias), layer.activation)
-            for layer in self.model.layers
-        ]
-        side = math.isqrt(len(layers[0][0]) // 3)
+        network = as_function(self.model.layers, np.float32)
+        side = math.isqrt(len(self.model.layers[0].weights[0]) // 3)
 
         def embed(picture: np.ndarray) -> np.ndarray:
             across = len(picture) // side
-            values = picture.reshape(across, side, across, -1).swapaxes(1, 2).reshape(across**2, -1)
-            for weights, bias, activation in layers:
-                values = _ACTIVATIONS[activation](values @ weights + bias)
-            return values.mean(axis=0)
+            patches = picture.reshape(across, side, across, -1).swapaxes(1, 2)
+            return network(patches.reshape(across * across, -1)).mean(axis=0)
 
         return embed
 

@@ -14,10 +14,11 @@ from furrowcast.functions.draws import random_bits
 from furrowcast.functions.metrics import binary_decision, classification_metrics, named
 from furrowcast.imaging.geometry import to_unit_range
 from furrowcast.learning.backbones import Backbone, Embedder, PatchBackbone
-from furrowcast.learning.learners import SigmoidUnit, sigmoid
+from furrowcast.learning.learners import SigmoidUnit
+from furrowcast.learning.matrices import lists_of, matrix_of, sigmoid
 from furrowcast.learning.model import Model, load_model
 from furrowcast.learning.scoring import apply_layers
-from furrowcast.learning.sharded_training import matrix_of, train_sharded
+from furrowcast.learning.sharded_training import train_sharded
 from furrowcast.operators.photo_classes import class_label
 from furrowcast.operators.photos import (
     IMAGE_SIZE,
@@ -36,6 +37,12 @@ VERDICT = ["readable", "predicted_label", "confidence", PROBABILITY]
 EPOCHS = 50
 
 
+def require_two_classes(class_names: Sequence[str]) -> None:
+    """Refuse any other number of classes than one sigmoid unit can tell apart."""
+    if len(class_names) != 2:
+        raise ValueError(f"The classifier needs exactly two classes, but there are {class_names}")
+
+
 def embed_photos(
     photos: DataFrame,
     backbone: Backbone,
@@ -92,8 +99,7 @@ class CropClassifier:
     def load(cls, catalogue: DataFrame, backbone: Backbone | None = None) -> "CropClassifier":
         """The classifier of a catalogue. Pass the `backbone` if it is not stored there."""
         head = load_model(catalogue, HEAD_MODEL)
-        if len(head.class_names) != 2:
-            raise ValueError(f"The model {HEAD_MODEL} needs two class names: {head.class_names}")
+        require_two_classes(head.class_names)
         return cls(backbone or PatchBackbone(load_model(catalogue, BACKBONE_MODEL)), head)
 
     def classify(self, photos: DataFrame) -> DataFrame:
@@ -106,8 +112,7 @@ class CropClassifier:
 
 
 def _labelled(embedded: DataFrame, class_names: Sequence[str]) -> DataFrame:
-    if len(class_names) != 2:
-        raise ValueError(f"The classifier tells two classes apart, but there are {class_names}")
+    require_two_classes(class_names)
     return embedded.withColumn("y", class_label(class_names)).where("y IS NOT NULL AND readable")
 
 
@@ -117,7 +122,8 @@ def train_units(
     """Each unit's parameters after every epoch on the vectors whose `split` is 'train'."""
     key = random_bits(units[0].seed, "shard", ["path", "copy_no"])
     train = _labelled(embedded, class_names).where("split = 'train'")
-    return train_sharded(train.select(key.alias("key"), F.col("embedding").alias("x"), "y"), units, epochs)
+    examples = train.select(key.alias("key"), F.col("embedding").alias("x"), "y")
+    return train_sharded(examples, units, epochs)
 
 
 def evaluate_units(
@@ -131,8 +137,7 @@ def evaluate_units(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             logits = matrix_of(batch["embedding"]) @ candidates[:, :-1].T + candidates[:, -1]
-            offsets = np.arange(0, logits.size + 1, len(candidates), dtype=np.int32)
-            probabilities = pa.ListArray.from_arrays(offsets, sigmoid(logits).ravel())
+            probabilities = lists_of(sigmoid(logits))
             yield batch.select(["split", "y"]).append_column("probabilities", probabilities)
 
     return (

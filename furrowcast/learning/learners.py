@@ -7,6 +7,7 @@ from typing import Protocol
 import numpy as np
 
 from furrowcast.columns import DEFAULT_SEED
+from furrowcast.learning.matrices import sigmoid
 from furrowcast.learning.model import Layer
 
 # Adam's decay rates and stabiliser (Kingma and Ba, 2015).
@@ -81,11 +82,6 @@ class ReluRegressor:
         return per_unit[:-2], per_unit[-2], per_unit[-1], parameters[-1]
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 * (1 + np.tanh(0.5 * logits))
-
-
 @dataclass(frozen=True)
 class SigmoidUnit:
     """One sigmoid unit behind dropout, minimising binary cross-entropy from zero weights."""

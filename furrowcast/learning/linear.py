@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED, TARGET
 from furrowcast.functions.metrics import named, regression_metrics
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.least_squares import slopes, training_moments
 from furrowcast.learning.model import IRRIGATION, Layer, Model
 from furrowcast.learning.moments import Moments, moments_by
 from furrowcast.learning.scoring import weighted_sum
-from furrowcast.operators.ranking import Ranking
+from furrowcast.operators.ranking import Ranking, with_shuffle_key
 from furrowcast.operators.splits import FOLDS, fold_starts
-from furrowcast.sources.model_dataset import ModelDataset
 from furrowcast.sources.tables import local_frame
 
 LINEAR_MODEL = "irrigation_linear"
@@ -102,9 +102,13 @@ def tune_linear(
     The higher mean R2 wins and a tie keeps the intercept. `dataset.rows` should be stored.
     """
     features, target = dataset.features, dataset.target
-    ranking = Ranking.shuffled(dataset.rows, dataset.ids, seed)
-    n_tuning = int(TUNING_FRACTION * ranking.total)
-    parts = ranking.with_part([*fold_starts(n_tuning, folds), n_tuning], "fold")
+
+    def folds_then_rest(total: int) -> list[int]:
+        n_tuning = int(TUNING_FRACTION * total)
+        return [*fold_starts(n_tuning, folds), n_tuning]
+
+    ranking = Ranking.shuffled(with_shuffle_key(dataset.rows, dataset.ids, seed))
+    parts = ranking.with_part(folds_then_rest, "fold")
     moments = fold_moments(parts, features, target)
 
     candidates = {

@@ -44,6 +44,11 @@ class Model:
     scales: list[float] = field(default_factory=list)
     class_names: list[str] = field(default_factory=list)
 
+    @property
+    def n_weights(self) -> int:
+        """How many weights all layers have together."""
+        return sum(len(unit) for layer in self.layers for unit in layer.weights)
+
 
 def save_models(spark: SparkSession, models: Sequence[Model], path: str) -> None:
     """Write models as a catalogue: a Parquet table with one row of MODEL_SCHEMA for each."""

@@ -64,7 +64,7 @@ class Moments:
         deviation = np.linalg.norm(self.root, axis=0) / np.sqrt(self.count)
         return np.where(self.constant, 1.0, deviation)
 
-    def select(self, columns: Sequence[int]) -> "Moments":
+    def select(self, columns: Iterable[int]) -> "Moments":
         """The moments of some of the columns."""
         at = list(columns)
         return Moments(self.count, self.mean[at], self.low[at], self.high[at], self.root[:, at])

@@ -6,15 +6,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.functions.draws import random_bits
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.learners import ReluRegressor
+from furrowcast.learning.matrices import matrix_of
 from furrowcast.learning.model import IRRIGATION, Model
 from furrowcast.learning.scaling import Scaling
-from furrowcast.learning.sharded_training import matrix_of, train_sharded
-from furrowcast.sources.model_dataset import ModelDataset
+from furrowcast.learning.sharded_training import train_sharded
 
 NEURAL_MODEL = "irrigation_neural"
 EPOCHS = 80
@@ -38,7 +39,7 @@ class TrainedNetwork:
         return Model(name, IRRIGATION, layers, features, means, scales)
 
 
-def _examples(rows: DataFrame, scaling: Scaling, *others: object) -> DataFrame:
+def _examples(rows: DataFrame, scaling: Scaling, *others: Column | str) -> DataFrame:
     *inputs, target = scaling.z_scores().values()
     return rows.select(*others, F.array(*inputs).alias("x"), target.alias("y"))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from furrowcast.columns import DEFAULT_SEED, SITE_DAY
 from furrowcast.functions.draws import shuffle_key
 from furrowcast.functions.names import FEATURE_SEPARATOR
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.learners import ReluRegressor, initial_state, run_epochs
 from furrowcast.learning.least_squares import CrossValidation, slopes
 from furrowcast.learning.moments import Moments
@@ -24,7 +25,6 @@ from furrowcast.learning.scoring import ACTUAL, PREDICTED
 from furrowcast.learning.subset_search import SCORE_DECIMALS, size_range
 from furrowcast.operators.ranking import SHUFFLE_KEY
 from furrowcast.operators.splits import FOLDS, VALIDATION_FRACTION, holdout_sizes
-from furrowcast.sources.model_dataset import ModelDataset
 from furrowcast.sources.tables import task_count
 
 # From a site's shuffled rows (features, then target) and their dates to its result columns.
@@ -48,10 +48,11 @@ def _for_each_site(
         result = pa.table(fit(matrix, shuffled["date"]))
         return result.add_column(0, "site_id", pa.repeat(key[0], len(result))).cast(arrow_schema)
 
-    # Fitting costs far more than the rows' size suggests, so Spark must not merge these tasks.
+    # Fitting costs far more than the rows' size suggests. A partition count of its own keeps
+    # Spark from merging these tasks along with those of an earlier shuffle by site.
     return (
         rows.withColumn(SHUFFLE_KEY, shuffle_key(seed, SITE_DAY))
-        .repartition(task_count(rows.sparkSession), "site_id")
+        .repartition(2 * task_count(rows.sparkSession), "site_id")
         .groupBy("site_id")
         .applyInArrow(fit_site, schema)
     )

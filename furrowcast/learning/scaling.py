@@ -24,7 +24,7 @@ class Scaling:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
         """Measure the columns in one aggregation."""
         statistics = [
-            f"if(min({c}) = max({c}), array(double(min({c})), 1D), array(avg({c}), stddev_pop({c})))"
+            f"if(min({c}) = max({c}), array(min({c}), 1D), array(avg({c}), stddev_pop({c})))"
             for c in map(quoted, columns)
         ]
         means, scales = zip(*rows.selectExpr(*statistics).first())

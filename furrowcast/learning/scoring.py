@@ -1,23 +1,26 @@
-"""Applying models as column expressions, so that scoring needs neither Python nor a shuffle."""
+"""Applying models to rows, without a shuffle and for small models without Python."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.columns import NOISE_RANGES, TARGET
 from furrowcast.functions.literals import array_constant, quoted, sql_double
-from furrowcast.functions.numbers import floor_at_zero
+from furrowcast.functions.numbers import floor_at_zero, is_complete
+from furrowcast.learning.matrices import as_function, lists_of, matrix_of
 from furrowcast.learning.model import Layer, Model
 
 ACTUAL = "actual_irrigation"
 PREDICTED = "predicted_irrigation"
 
-# Beyond this many weights, generated code gets too large to compile well.
-MAX_UNROLLED_WEIGHTS = 400
+# With more weights than this, the generated method grows too long for the JVM to compile.
+MAX_UNROLLED_WEIGHTS = 100
 
 _SQL_ACTIVATIONS = {"linear": "{}", "relu": "greatest({}, 0D)", "sigmoid": "1D / (1D + exp(-({})))"}
-_ACTIVATIONS = {
+_COLUMN_ACTIVATIONS = {
     "linear": lambda x: x,
     "relu": lambda x: F.greatest(x, F.lit(0.0)),
     "sigmoid": lambda x: 1 / (1 + F.exp(-x)),
@@ -25,7 +28,7 @@ _ACTIVATIONS = {
 
 
 def apply_layers(vector: Column, layers: Sequence[Layer]) -> Column:
-    """The output array of dense layers of any size for an input array."""
+    """The output array of dense layers for an input array."""
     for layer in layers:
         vector = _apply_layer(vector, layer)
     return vector
@@ -41,7 +44,7 @@ def _apply_layer(vector: Column, layer: Layer) -> Column:
         def output(unit: Column) -> Column:
             terms = F.zip_with(unit["weights"], inputs, lambda weight, x: weight * x)
             total = F.aggregate(terms, unit["bias"], lambda so_far, term: so_far + term)
-            return _ACTIVATIONS[layer.activation](total)
+            return _COLUMN_ACTIVATIONS[layer.activation](total)
 
         return F.transform(units, output)
 
@@ -49,11 +52,23 @@ def _apply_layer(vector: Column, layer: Layer) -> Column:
     return F.transform(F.array(vector), outputs)[0]
 
 
-def with_output(df: DataFrame, model: Model, name: str) -> DataFrame:
-    """Add the model's first output, unclipped; null where one of its features is null.
+def with_outputs(df: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's first output, unclipped, under its key; null where a feature is null.
 
-    A feature that the table lacks takes the model's stored mean.
+    A feature that the table lacks takes the model's stored mean. Small models become generated
+    code; larger ones run together as matrix products on Arrow batches.
     """
+    present = set(df.columns)
+    if sum(model.n_weights for model in models.values()) > MAX_UNROLLED_WEIGHTS:
+        df = _with_batched_outputs(df, models)
+    else:
+        for name, model in models.items():
+            df = _with_unrolled_output(df, model, name)
+    known = {name: is_complete(sorted(present & {*m.features})) for name, m in models.items()}
+    return df.withColumns({name: F.when(known[name], F.col(name)) for name in models})
+
+
+def _with_unrolled_output(df: DataFrame, model: Model, name: str) -> DataFrame:
     present = set(df.columns)
     values = [
         f"({quoted(feature)} - {sql_double(mean)}) / {sql_double(scale)}"
@@ -61,23 +76,37 @@ def with_output(df: DataFrame, model: Model, name: str) -> DataFrame:
         else "0D"
         for feature, mean, scale in zip(model.features, model.means, model.scales, strict=True)
     ]
-    known = [f"{quoted(feature)} IS NOT NULL" for feature in model.features if feature in present]
-    complete = F.expr(" AND ".join(known) or "true")
-
-    if sum(len(unit) for layer in model.layers for unit in layer.weights) > MAX_UNROLLED_WEIGHTS:
-        output = apply_layers(F.expr(f"array({', '.join(values)})"), model.layers)[0]
-        return df.withColumn(name, F.when(complete, output))
-
     temporaries = []
     for depth, layer in enumerate(model.layers):
         inputs = [f"_input_{depth}_{place}" for place in range(len(values))]
-        df = df.selectExpr("*", *[f"{value} AS {alias}" for value, alias in zip(values, inputs)])
+        # Inputs that cannot be null spare the generated code a test before every product.
+        defined = [f"coalesce({value}, 0D) AS {alias}" for value, alias in zip(values, inputs)]
+        df = df.selectExpr("*", *defined)
         temporaries += inputs
         values = [
             _SQL_ACTIVATIONS[layer.activation].format(weighted_sum(bias, weights, inputs))
             for weights, bias in zip(layer.weights, layer.bias, strict=True)
         ]
-    return df.withColumn(name, F.when(complete, F.expr(values[0]))).drop(*temporaries)
+    return df.withColumn(name, F.expr(values[0])).drop(*temporaries)
+
+
+def _with_batched_outputs(df: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    used = sorted({name for model in models.values() for name in model.features} & {*df.columns})
+    networks = [(model, as_function(model.layers)) for model in models.values()]
+
+    @F.arrow_udf("array<double>")
+    def outputs(rows: pa.Array) -> pa.Array:
+        columns = dict(zip(used, matrix_of(rows).T))
+        results = []
+        for model, network in networks:
+            pairs = zip(model.features, model.means)
+            x = np.column_stack([columns.get(name, [mean] * len(rows)) for name, mean in pairs])
+            results.append(network((x - model.means) / model.scales)[:, 0])
+        return lists_of(np.column_stack(results))
+
+    inputs = F.array(*[F.zeroifnull(name) for name in used]).cast("array<double>")
+    picked = {name: F.col("_outputs")[place] for place, name in enumerate(models)}
+    return df.withColumn("_outputs", outputs(inputs)).withColumns(picked).drop("_outputs")
 
 
 def weighted_sum(bias: float, weights: Sequence[float], columns: Sequence[str]) -> str:
@@ -88,23 +117,22 @@ def weighted_sum(bias: float, weights: Sequence[float], columns: Sequence[str])
 
 def predict(df: DataFrame, model: Model) -> DataFrame:
     """Add the irrigation that a model predicts, which is never negative."""
-    return with_output(df, model, PREDICTED).withColumn(PREDICTED, floor_at_zero(F.col(PREDICTED)))
+    unclipped = with_outputs(df, {PREDICTED: model})
+    return unclipped.withColumn(PREDICTED, floor_at_zero(F.col(PREDICTED)))
 
 
 def predict_with_each(df: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Every row once per model, with `model_name`, `uses_noise` and the prediction."""
-    outputs = [f"_output_{place}" for place in range(len(models))]
-    results = []
-    for model, output in zip(models, outputs):
-        df = with_output(df, model, output)
-        results.append(
-            F.struct(
-                F.lit(model.name).alias("model_name"),
-                F.lit(any(name in NOISE_RANGES for name in model.features)).alias("uses_noise"),
-                floor_at_zero(F.col(output)).alias(PREDICTED),
-            )
+    outputs = {f"_output_{place}": model for place, model in enumerate(models)}
+    results = [
+        F.struct(
+            F.lit(model.name).alias("model_name"),
+            F.lit(any(name in NOISE_RANGES for name in model.features)).alias("uses_noise"),
+            floor_at_zero(F.col(output)).alias(PREDICTED),
         )
-    return df.select("*", F.inline(F.array(*results))).drop(*outputs)
+        for output, model in outputs.items()
+    ]
+    return with_outputs(df, outputs).select("*", F.inline(F.array(*results))).drop(*outputs)
 
 
 def residuals(predicted: DataFrame, keep: Sequence[str], target: str = TARGET) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.learning.learners import Learner, initial_state, run_epochs
+from furrowcast.learning.matrices import matrix_of
 
 SHARD_BYTES = 32 << 20
 MIN_SHARD_ROWS = 512
@@ -23,11 +24,6 @@ FIRST_STRETCH_EPOCHS = 4
 MAX_STRETCH_EPOCHS = 48
 
 
-def matrix_of(vectors: pa.Array) -> np.ndarray:
-    """An Arrow array of equally long lists as a matrix with one row per list."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def shard_count(n_rows: int, n_inputs: int) -> int:
     """Enough shards for each to fit SHARD_BYTES, and a few even for a small table."""
     by_memory = math.ceil(n_rows * (n_inputs + 1) * np.float32().nbytes / SHARD_BYTES)
@@ -42,7 +38,9 @@ def stretches(epochs: int) -> Iterator[range]:
         start, length = start + length, min(3 * length, MAX_STRETCH_EPOCHS)
 
 
-def train_sharded(examples: DataFrame, learners: Sequence[Learner], epochs: int) -> list[np.ndarray]:
+def train_sharded(
+    examples: DataFrame, learners: Sequence[Learner], epochs: int
+) -> list[np.ndarray]:
     """Train all learners side by side; return for each a matrix of its parameters by epoch.
 
     `examples` has a random BIGINT `key` that identifies the row, an array `x` and a number `y`.
@@ -72,7 +70,7 @@ def _packed_shards(examples: DataFrame, n_shards: int) -> DataFrame:
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by("key")
-        matrix = np.column_stack([matrix_of(ordered["x"].combine_chunks()), ordered["y"].to_numpy()])
+        matrix = np.column_stack([matrix_of(ordered["x"].combine_chunks()), ordered["y"]])
         return pa.table({"shard": [key[0]], "n_rows": [len(matrix)], "matrix": [matrix.tobytes()]})
 
     sharded = examples.select(

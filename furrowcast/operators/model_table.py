@@ -138,7 +138,8 @@ def mixed_model_table(
         .withColumns({"target_type": F.lit(LOGGED_TARGET_TYPE), ESTIMATED_NEED: F.lit(None)})
     )
     targets = {
-        name: F.when(has_log, F.col(name)).otherwise(proxy) for name, proxy in proxy_target().items()
+        name: F.when(has_log, F.col(name)).otherwise(proxy)
+        for name, proxy in proxy_target().items()
     }
     rows = materialize(paired.withColumns(targets), "paired-rows")
     order = ["date", "weather_row", "log_row"]
@@ -231,4 +232,5 @@ def label_coverage(weather: DataFrame, logs: DataFrame) -> DataFrame:
         "blank_entries": "sum(if(has_weather, entries - amounts, 0))",
         "usable_entries": "sum(if(has_weather, amounts, 0))",
     }
-    return per_day.groupBy("site_id").agg(*[F.expr(sql).alias(name) for name, sql in counts.items()])
+    totals = [F.expr(sql).alias(name) for name, sql in counts.items()]
+    return per_day.groupBy("site_id").agg(*totals)

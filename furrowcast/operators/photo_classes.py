@@ -1,16 +1,17 @@
 """Classes and splits of photos, decided from their paths alone."""
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED, SPLITS
-from furrowcast.functions.draws import shuffle_key
 from furrowcast.functions.names import file_suffix, normalize_name, prepared_path
-from furrowcast.operators.ranking import SHUFFLE_KEY, Ranking
+from furrowcast.operators.ranking import SHUFFLE_KEY, Ranking, earliest_rows, with_shuffle_key
 from furrowcast.sources.tables import collect_bounded
 
 # The folder names that stand for each class, in order of preference.
@@ -36,13 +37,18 @@ def _top_folder() -> Column:
     return F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1))
 
 
+def _suffix() -> Column:
+    return F.lower(file_suffix(F.col("path")))
+
+
 def _top_folders(listing: DataFrame, aliases: Aliases) -> DataFrame:
-    """Each top folder with its file count, and the class and preference of its alias, if any."""
+    """Each top folder with its file counts, and the class and preference of its alias, if any."""
     classes, names = zip(*[(name, alias) for name, known in aliases.items() for alias in known])
     preference = F.array_position(F.transform(F.lit([*names]), normalize_name), F.col("normalized"))
+    is_image = _suffix().isin(*RAW_SUFFIXES)
     return (
         listing.groupBy(_top_folder().alias("folder"))
-        .agg(F.count("*").alias("n_files"))
+        .agg(F.count("*").alias("n_files"), F.count_if(is_image).alias("n_images"))
         .where("folder IS NOT NULL")
         .withColumn("normalized", normalize_name(F.col("folder")))
         .withColumn("preference", preference.cast("int"))
@@ -50,20 +56,21 @@ def _top_folders(listing: DataFrame, aliases: Aliases) -> DataFrame:
     )
 
 
-def class_folders(listing: DataFrame, aliases: Aliases = CLASS_ALIASES) -> dict[str, str]:
-    """The one top folder that supplies each class: the most preferred alias, then the least name."""
+def _chosen_folders(listing: DataFrame, aliases: Aliases) -> list[Row]:
+    """One top folder per class: that with the most preferred alias, then the least name."""
     folders = _top_folders(listing, aliases)
-    best = F.min_by("folder", F.struct("preference", "folder"))
-    chosen = dict(folders.where("class_name IS NOT NULL").groupBy("class_name").agg(best).collect())
+    # A filter on the class would be pushed below the grouping and match the name of every file.
+    firsts = earliest_rows(folders, ["class_name"], ["preference", "folder"]).collect()
+    chosen = {row.class_name: row for row in firsts}
     if absent := [name for name in aliases if name not in chosen]:
         found = [row.folder for row in folders.orderBy("folder").take(_FOLDERS_IN_MESSAGE)]
         raise FileNotFoundError(f"No folder holds the class(es) {absent}; the folders are {found}")
-    return chosen
+    return [chosen[name] for name in aliases]
 
 
 def resolve_classes(listing: DataFrame, aliases: Aliases = CLASS_ALIASES) -> DataFrame:
     """Every top folder with the class that its name stands for and whether it is `chosen`."""
-    chosen = F.col("folder").isin(*class_folders(listing, aliases).values())
+    chosen = F.col("folder").isin([row.folder for row in _chosen_folders(listing, aliases)])
     return _top_folders(listing, aliases).select(
         "folder", "normalized", "class_name", chosen.alias("chosen"), "n_files"
     )
@@ -71,21 +78,17 @@ def resolve_classes(listing: DataFrame, aliases: Aliases = CLASS_ALIASES) -> Dat
 
 def class_images(listing: DataFrame, aliases: Aliases = CLASS_ALIASES) -> DataFrame:
     """The files with an image `suffix` at any depth in a chosen folder, with their `class_name`."""
-    classes = {folder: name for name, folder in class_folders(listing, aliases).items()}
+    chosen = _chosen_folders(listing, aliases)
+    if empty := [row.class_name for row in chosen if not row.n_images]:
+        raise ValueError(f"There are no image files for the class(es) {empty}")
+    classes = {row.folder: row.class_name for row in chosen}
     # Prefix tests reach the scan, which then skips the row groups of all other folders.
-    inside = F.lit(False)
-    for folder in classes:
-        inside |= F.col("path").startswith(f"{folder}/")
-    images = (
+    inside = reduce(operator.or_, [F.col("path").startswith(f"{folder}/") for folder in classes])
+    return (
         listing.where(inside)
-        .withColumn("class_name", _lookup(_top_folder(), classes))
-        .withColumn("suffix", F.lower(file_suffix(F.col("path"))))
+        .withColumns({"class_name": _lookup(_top_folder(), classes), "suffix": _suffix()})
         .where(F.col("suffix").isin(*RAW_SUFFIXES))
     )
-    present = {row.class_name for row in images.select("class_name").distinct().collect()}
-    if empty := [name for name in aliases if name not in present]:
-        raise ValueError(f"There are no image files for the class(es) {empty}")
-    return images
 
 
 @dataclass(frozen=True)
@@ -102,58 +105,55 @@ class SplitFractions:
             raise ValueError(f"The split fractions must be shares that sum to 1, got {shares}")
 
 
+def _shuffled_classes(images: DataFrame, seed: int) -> Ranking:
+    return Ranking.shuffled(with_shuffle_key(images, ["path"], seed), ["class_name"])
+
+
 def cap_per_class(images: DataFrame, cap: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mark a random `cap` images of each class as `kept`. A larger cap keeps a superset."""
-    ranked = Ranking.shuffled(images, ["path"], seed, ["class_name"]).with_position("kept")
-    return ranked.select("path", "class_name", (F.col("kept") < cap).alias("kept"))
+    parts = _shuffled_classes(images, seed).with_part(lambda _: [cap])
+    return parts.selectExpr("path", "class_name", "part = 0 AS kept")
 
 
-def stratified_split(
-    images: DataFrame,
-    fractions: SplitFractions = SplitFractions(),
-    seed: int = DEFAULT_SEED,
-    cap: int | None = None,
-) -> DataFrame:
-    """Shuffle each class, keep at most `cap` of its images and split them by `fractions`.
+class StratifiedSplit:
+    """Each class's images, shuffled, cut to at most `cap` and split by `fractions`.
 
-    Train and validation sizes are rounded down, and the test split takes the rest. Images get a
-    `number` from 0 within class and split, and from it their `output_path`.
+    Train and validation sizes are rounded down, and the test split takes the rest.
     """
-    ranking = Ranking.shuffled(images.select("path", "class_name"), ["path"], seed, ["class_name"])
-    starts = {}
-    for (class_name,), listed in ranking.group_sizes.items():
-        kept = listed if cap is None else min(listed, cap)
-        n_train, n_val = math.floor(kept * fractions.train), math.floor(kept * fractions.val)
-        starts[class_name] = [0, n_train, min(n_train + n_val, kept), kept]
-
-    position, split, number = F.col("position"), F.col("split"), F.col("number")
-    passed = F.filter(_lookup(F.col("class_name"), starts), lambda start: start <= position)
-    return (
-        ranking.with_position()
-        .select(
-            "path",
-            "class_name",
-            F.get(F.lit(SPLITS), F.size(passed) - 1).alias("split"),
-            (position - F.array_max(passed)).alias("number"),
-        )
-        .where(split.isNotNull())
-        .withColumn("output_path", prepared_path(split, F.col("class_name"), number))
-    )
 
+    def __init__(
+        self,
+        images: DataFrame,
+        fractions: SplitFractions = SplitFractions(),
+        seed: int = DEFAULT_SEED,
+        cap: int | None = None,
+    ):
+        self._ranking, self._fractions, self._cap = _shuffled_classes(images, seed), fractions, cap
+
+    def images(self) -> DataFrame:
+        """The kept images with their `split`. This shuffles nothing, so rows may carry bytes."""
+        parts = self._ranking.with_part(self._ends, "split").drop(SHUFFLE_KEY)
+        named = parts.withColumn("split", F.get(F.lit(SPLITS), F.col("split")))
+        return named.where("split IS NOT NULL")
+
+    def places(self) -> DataFrame:
+        """Each kept image's `split`, its `number` from 0 there, and its `output_path`."""
+        sizes = self._ranking.group_sizes
+        starts = {name: [0, *self._ends(listed)] for (name,), listed in sizes.items()}
+        class_name, position = F.col("class_name"), F.col("position")
+        passed = F.filter(_lookup(class_name, starts), lambda start: start <= position)
+        split, number = F.get(F.lit(SPLITS), F.size(passed) - 1), position - F.array_max(passed)
+        return (
+            self._ranking.with_position()
+            .select("path", class_name, split.alias("split"), number.alias("number"))
+            .where("split IS NOT NULL")
+            .withColumn("output_path", prepared_path(F.col("split"), class_name, F.col("number")))
+        )
 
-def with_split_of(images: DataFrame, assigned: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Give `images` the `split` that they have in `assigned`, dropping those that have none.
-
-    A split is a range of shuffle keys within a class. Joining on those few ranges rather than on
-    the path means that the bytes of the photos are never shuffled.
-    """
-    key = shuffle_key(seed, ["path"])
-    ranges = assigned.groupBy("class_name", "split").agg(F.max(key).alias(SHUFFLE_KEY)).collect()
-    last_keys = {(row.class_name, row.split): row[SHUFFLE_KEY] for row in ranges}
-    ends = {name: [last_keys.get((name, split), "") for split in SPLITS] for name, _ in last_keys}
-    reached = F.transform(_lookup(F.col("class_name"), ends), lambda end: key <= end)
-    split = F.get(F.lit(SPLITS), F.array_position(reached, True).cast("int") - 1)
-    return images.withColumn("split", split).where("split IS NOT NULL")
+    def _ends(self, listed: int) -> list[int]:
+        kept = listed if self._cap is None else min(listed, self._cap)
+        n_train = math.floor(kept * self._fractions.train)
+        return [n_train, min(n_train + math.floor(kept * self._fractions.val), kept), kept]
 
 
 def _in_class_folders(listing: DataFrame, splits: Sequence[str]) -> DataFrame:
@@ -173,7 +173,7 @@ def sorted_images(listing: DataFrame) -> DataFrame:
 
 
 def train_classes(listing: DataFrame) -> dict[str, int]:
-    """The folders under 'train/' in label order, which is by code point, with their image counts."""
+    """The folders under 'train/' with their image counts, in label order: by code point."""
     counts = _in_class_folders(listing, ["train"]).groupBy("class_name")
     found = collect_bounded(counts.agg(F.count_if(_has_sorted_suffix())), MAX_CLASSES, "classes")
     if not found:

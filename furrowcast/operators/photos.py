@@ -178,9 +178,12 @@ def altered(square: np.ndarray, alteration: Mapping[str, Any]) -> np.ndarray:
 
 
 def augment_photos(
-    photos: DataFrame, copies: int = ALTERED_COPIES, size: int = IMAGE_SIZE, seed: int = DEFAULT_SEED
+    photos: DataFrame,
+    copies: int = ALTERED_COPIES,
+    size: int = IMAGE_SIZE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Altered copies of each stretched photo as float32 `pixels` from 0 to 255, with their draws."""
+    """Altered copies of each stretched photo with their draws, as float32 `pixels` up to 255."""
 
     def process(photo: Photo) -> Iterator[dict[str, Any]]:
         square = load_stretched(photo, size)

@@ -1,19 +1,26 @@
 """Exact positions in a sort order, without sorting a whole table or group in one task."""
 
+import math
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrowcast.functions.draws import key_fraction, shuffle_key
+from furrowcast.functions.draws import shuffle_key
 from furrowcast.operators.skew import MAX_BLOCKS, sample_cuts
 from furrowcast.sources.tables import collect_bounded, local_frame, task_count
 
 SHUFFLE_KEY = "shuffle_key"
 MAX_BLOCK_COUNTS = 1_000_000
+_BLOCKS_PER_TASK = 4
+
+
+def with_shuffle_key(rows: DataFrame, ids: Sequence[str], seed: int) -> DataFrame:
+    """Add the column by which `Ranking.shuffled` orders rows that `ids` identify."""
+    return rows.withColumn(SHUFFLE_KEY, shuffle_key(seed, ids))
 
 
 class Ranking:
@@ -28,16 +35,14 @@ class Ranking:
     def __init__(
         self, rows: DataFrame, order: Sequence[str], block: Column, keys: Sequence[str] = ()
     ):
-        self._order = list(order)
+        self._keys, self._order = list(keys), list(order)
         self._rows = rows.withColumn("_block", F.struct(*keys, block.alias("_index")))
-        counts = self._rows.groupBy("_block").count()
+        counts = collect_bounded(self._rows.groupBy("_block").count(), MAX_BLOCK_COUNTS, "blocks")
         self.group_sizes: Counter[tuple] = Counter()
-        self._offsets: list[tuple[tuple, int]] = []
-        for block_id, count in sorted(
-            collect_bounded(counts, MAX_BLOCK_COUNTS, "blocks"), key=lambda row: row[0][-1]
-        ):
+        self._blocks: dict[tuple, list[tuple[int, tuple]]] = defaultdict(list)
+        for block_id, count in sorted(counts, key=lambda row: row["_block"]["_index"]):
             group = block_id[:-1]
-            self._offsets.append((tuple(block_id), self.group_sizes[group]))
+            self._blocks[group].append((self.group_sizes[group], tuple(block_id)))
             self.group_sizes[group] += count
         self.total = self.group_sizes.total()
 
@@ -47,56 +52,68 @@ class Ranking:
         return cls(rows, order, sample_cuts(rows, order).block())
 
     @classmethod
-    def shuffled(
-        cls, rows: DataFrame, ids: Sequence[str], seed: int | str, keys: Sequence[str] = ()
-    ) -> "Ranking":
-        """Rank rows at random, by an added SHUFFLE_KEY whose even spread makes the blocks."""
-        blocks = min(MAX_BLOCKS, 8 * task_count(rows.sparkSession))
-        keyed = rows.withColumn(SHUFFLE_KEY, shuffle_key(seed, ids))
-        return cls(keyed, [SHUFFLE_KEY], F.floor(key_fraction(F.col(SHUFFLE_KEY)) * blocks), keys)
+    def shuffled(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Ranking":
+        """Rank rows by their SHUFFLE_KEY, whose first digits make blocks of even size."""
+        blocks = min(MAX_BLOCKS, _BLOCKS_PER_TASK * task_count(rows.sparkSession))
+        digits = math.ceil(math.log(blocks, 16))
+        return cls(rows, [SHUFFLE_KEY], F.substring(SHUFFLE_KEY, 1, digits), keys)
 
     def with_position(self, name: str = "position") -> DataFrame:
         """The rows with their position. Costs one evenly spread shuffle."""
-        return self._positioned(self._rows, name)
+        blocks = [block for of_group in self._blocks.values() for block in of_group]
+        return self._positioned(blocks, name).drop("_block")
 
-    def with_part(self, starts: Sequence[int], name: str = "part") -> DataFrame:
-        """The rows of an ungrouped ranking with the number of `starts` at or before them.
+    def with_part(self, starts: Callable[[int], Sequence[int]], name: str = "part") -> DataFrame:
+        """Cut each group into consecutive parts of exact size, numbered from 0.
 
-        This cuts the order into consecutive parts of exact size. Only the blocks that hold a
-        start are sorted; all other rows are just compared with the sort keys found there.
+        `starts` maps the size of a group to the positions at which its second and later parts
+        begin. Only the blocks that hold a start are sorted. All other rows are just compared
+        with the sort keys found there, so they are not shuffled.
         """
-        starts = [start for start in starts if start < self.total]
-        offsets = [offset for _, offset in self._offsets]
-        holders = [self._offsets[bisect_right(offsets, start) - 1][0][-1] for start in starts]
-        nearby = self._rows.where(F.col("_block._index").isin(holders))
-        sort_key = F.struct(*self._order)
-        found = self._positioned(nearby, "_position").where(F.col("_position").isin(starts))
-        edges = dict(found.select("_position", sort_key).collect())
-        passed = [(sort_key >= self._literal(edges[start])).cast("int") for start in starts]
-        return self._rows.withColumn(name, sum(passed, F.lit(0))).drop("_block")
-
-    def _positioned(self, rows: DataFrame, name: str) -> DataFrame:
-        schema = StructType([rows.schema["_block"]]).add("_offset", "long")
-        offsets = F.broadcast(local_frame(rows.sparkSession, self._offsets, schema))
-        place = F.row_number().over(Window.partitionBy("_block").orderBy(*self._order))
-        return (
-            rows.join(offsets, "_block")
-            .withColumn(name, F.col("_offset") + place - 1)
-            .drop("_block", "_offset")
+        wanted = {
+            group: [start for start in starts(size) if start < size]
+            for group, size in self.group_sizes.items()
+        }
+        holders = {self._block_at(group, start) for group in wanted for start in wanted[group]}
+        found = (
+            self._positioned(list(holders), "_position")
+            .where(F.col("_position").isin([start for group in wanted for start in wanted[group]]))
+            .select("_block", "_position", F.struct(*self._order))
         )
+        edges = {(block[:-1], position): sort_key for block, position, sort_key in found.collect()}
+
+        part, sort_key = F.lit(0), F.struct(*self._order)
+        for group, positions in wanted.items():
+            passed = [sort_key >= self._literal(self._order, edges[group, at]) for at in positions]
+            count = sum((edge.cast("int") for edge in passed), F.lit(0))
+            in_group = F.struct(*self._keys) == self._literal(self._keys, group)
+            part = F.when(in_group, count).otherwise(part) if self._keys else count
+        return self._rows.withColumn(name, part).drop("_block")
+
+    def _block_at(self, group: tuple, position: int) -> tuple[int, tuple]:
+        blocks = self._blocks[group]
+        return blocks[bisect_right(blocks, position, key=lambda block: block[0]) - 1]
+
+    def _positioned(self, blocks: Sequence[tuple[int, tuple]], name: str) -> DataFrame:
+        """The rows of some blocks, each given by its first position and id, with their position."""
+        schema = StructType().add("_offset", "long").add(self._rows.schema["_block"])
+        offsets = F.broadcast(local_frame(self._rows.sparkSession, blocks, schema))
+        place = F.row_number().over(Window.partitionBy("_block").orderBy(*self._order))
+        position = F.col("_offset") + place - 1
+        return self._rows.join(offsets, "_block").withColumn(name, position).drop("_offset")
 
-    def _literal(self, sort_key: Row) -> Column:
+    def _literal(self, names: Sequence[str], values: Sequence[object]) -> Column:
         types = self._rows.schema
-        return F.struct(
-            *[F.lit(sort_key[name]).cast(types[name].dataType).alias(name) for name in self._order]
-        )
+        fields = zip(names, values)
+        return F.struct(*[F.lit(v).cast(types[name].dataType).alias(name) for name, v in fields])
 
 
 def first_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows by `order`. Unlike `limit`, this never gathers them in one task."""
     if count < 0:
         raise ValueError(f"A limit cannot be negative, got {count}")
-    return Ranking.by_columns(df, order).with_part([count], "_part").where("_part = 0").drop("_part")
+    parts = Ranking.by_columns(df, order).with_part(lambda _: [count], "_part")
+    return parts.where("_part = 0").drop("_part")
 
 
 def top_ranked(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -96,9 +96,9 @@ def add_series_features(
     hot = cuts.hot_keys(df.sparkSession, keys) if cuts else None
     if hot is None:
         return _whole_series(df, keys, order, features)
-    is_hot = F.struct(*keys) == F.col("_key")
-    short = _whole_series(df.join(hot, is_hot, "left_anti"), keys, order, features)
-    long = _chunked_series(df.join(hot, is_hot, "left_semi"), keys, order, features, cuts)
+    rows, is_hot = materialize(df, "series"), F.struct(*keys) == F.col("_key")
+    short = _whole_series(rows.join(hot, is_hot, "left_anti"), keys, order, features)
+    long = _chunked_series(rows.join(hot, is_hot, "left_semi"), keys, order, features, cuts)
     return short.unionByName(long)
 
 
@@ -117,7 +117,8 @@ def _evaluate(rows: DataFrame, series: WindowSpec, features: Features) -> DataFr
         if isinstance(spec, Trailing):
             columns[name] = spec.over(series)
         else:
-            so_far = series.rowsBetween(Window.unboundedPreceding, 0 if spec.include_current else -1)
+            last = Window.currentRow if spec.include_current else -1
+            so_far = series.rowsBetween(Window.unboundedPreceding, last)
             columns[name] = spec.finish(spec.reduce(f"_{name}").over(so_far))
     return rows.withColumns(columns).drop(_ROW, *_running(features))
 
@@ -140,7 +141,7 @@ def _chunked_series(
     """
     reach = max((spec.reach for spec in features.values() if isinstance(spec, Trailing)), default=0)
     size = max(cuts.block_rows, reach)
-    ranked = Ranking(materialize(df, "long-series"), order, cuts.block(), keys).with_position(_ROW)
+    ranked = Ranking(df, order, cuts.block(), keys).with_position(_ROW)
     numbered = ranked.withColumns({_CHUNK: F.expr(f"{_ROW} div {size}"), _ROW: F.col(_ROW) + 1})
     own = materialize(_with_running_values(numbered, features), "numbered-series")
 

@@ -1,17 +1,17 @@
-"""Holdout splits and folds that are the same on every run and under any partitioning.
-
-The exact splits read `rows` more than once, so pass them a stored table.
-"""
+"""Holdout splits and folds that are the same on every run and under any partitioning."""
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED
 from furrowcast.functions.draws import key_fraction, shuffle_key
-from furrowcast.operators.ranking import SHUFFLE_KEY, Ranking
+from furrowcast.operators.ranking import SHUFFLE_KEY, Ranking, with_shuffle_key
+from furrowcast.sources.scratch import materialize
 
 TEST_FRACTION = 0.25
 VALIDATION_FRACTION = 0.2
@@ -34,14 +34,20 @@ def holdout_split(
     test_fraction: float = TEST_FRACTION,
     validation_fraction: float = 0.0,
     seed: int = DEFAULT_SEED,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add a `split` of exact sizes: in shuffled order come the 'test', 'train' and 'val' rows.
 
-    `validation_fraction` is a share of the rows that remain after the test rows are taken.
+    `validation_fraction` is a share of the rows that remain after the test rows are taken. The
+    few groups of the columns `within` are split each on its own. `rows` is computed once and
+    stored, so the result is cheap to read several times.
     """
-    ranking = Ranking.shuffled(rows, ids, seed)
-    n_test, n_train = holdout_sizes(ranking.total, test_fraction, validation_fraction)
-    parts = ranking.with_part([n_test, n_test + n_train], "split")
+
+    def starts(total: int) -> list[int]:
+        return list(accumulate(holdout_sizes(total, test_fraction, validation_fraction)))
+
+    keyed = materialize(with_shuffle_key(rows, ids, seed), "shuffled-rows")
+    parts = Ranking.shuffled(keyed, within).with_part(starts, "split")
     return parts.withColumn("split", _part_name("test", "train", "val")).drop(SHUFFLE_KEY)
 
 
@@ -57,39 +63,37 @@ def stable_holdout_split(
 
 
 def chronological_split(
-    rows: DataFrame, order: Sequence[str], test_fraction: float = TEST_FRACTION
+    stored: DataFrame, order: Sequence[str], test_fraction: float = TEST_FRACTION
 ) -> DataFrame:
-    """Add a `split` in which the last rows by `order` are the test rows."""
-    ranking = Ranking.by_columns(rows, order)
-    _, n_train = holdout_sizes(ranking.total, test_fraction)
-    return ranking.with_part([n_train], "split").withColumn("split", _part_name("train", "test"))
+    """Add a `split` to a stored table, in which the last rows by `order` are the test rows."""
+    ranking = Ranking.by_columns(stored, order)
+    parts = ranking.with_part(lambda total: holdout_sizes(total, test_fraction)[1:], "split")
+    return parts.withColumn("split", _part_name("train", "test"))
 
 
 def shuffled_folds(
-    rows: DataFrame, ids: Sequence[str], folds: int = FOLDS, seed: int = DEFAULT_SEED
+    stored: DataFrame, ids: Sequence[str], folds: int = FOLDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add a `fold` by dealing the shuffled rows out in turn; the first folds get the spare rows."""
-    ranking = Ranking.shuffled(rows, ids, seed)
+    """Add a `fold` to a stored table by dealing its shuffled rows out in turn."""
+    ranking = Ranking.shuffled(with_shuffle_key(stored, ids, seed))
     _check_fold_count(folds, ranking.total)
     dealt = (F.col("fold") % folds).cast("int")
     return ranking.with_position("fold").withColumn("fold", dealt).drop(SHUFFLE_KEY)
 
 
-def consecutive_folds(rows: DataFrame, order: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """Add a `fold` by cutting the sorted rows into runs; the first folds get the spare rows."""
-    ranking = Ranking.by_columns(rows, order)
-    return ranking.with_part(fold_starts(ranking.total, folds), "fold")
+def consecutive_folds(stored: DataFrame, order: Sequence[str], folds: int = FOLDS) -> DataFrame:
+    """Add a `fold` to a stored table by cutting its sorted rows into even runs."""
+    return Ranking.by_columns(stored, order).with_part(partial(fold_starts, folds=folds), "fold")
 
 
 def fold_starts(total: int, folds: int) -> list[int]:
-    """The positions at which the second and later of `folds` even runs of `total` rows begin."""
+    """Where the second and later of `folds` even runs begin; the first get the spare rows."""
     _check_fold_count(folds, total)
     size, spare = divmod(total, folds)
     return [fold * size + min(fold, spare) for fold in range(1, folds)]
 
 
 def _check_fold_count(folds: int, total: int) -> None:
-    """Refuse a fold count that leaves a fold empty or nothing to train on."""
     if not 2 <= folds <= total:
         raise ValueError(f"The fold count must lie between 2 and the {total} rows, got {folds}")
 

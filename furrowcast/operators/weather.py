@@ -1,6 +1,8 @@
 """Daily weather per site, from stored history, service responses and the sensor feed."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrowcast.columns import MEASURES, SITE_DAY
@@ -8,12 +10,7 @@ from furrowcast.functions.dates import calendar_features
 from furrowcast.functions.numbers import nan_to_null
 from furrowcast.operators.cleaning import round_doubles
 from furrowcast.operators.ranking import latest_rows
-from furrowcast.operators.series import (
-    add_series_features,
-    rolling_mean,
-    rolling_sum,
-    rows_since,
-)
+from furrowcast.operators.series import add_series_features, rolling_mean, rolling_sum, rows_since
 from furrowcast.sources.weather_service import (
     DAILY_VARIABLES,
     HOURLY_VARIABLES,
@@ -39,8 +36,8 @@ TRAILING_WEATHER = {
 def distinct_days(weather: DataFrame) -> DataFrame:
     """One row of measures per site and date, with NaN as null.
 
-    Copies collapse before the shuffle. Afterwards the calendar bounds the rows of a site, which
-    is what makes a window per site safe.
+    Copies collapse before the shuffle; should they disagree, each measure takes its highest
+    value. Afterwards the calendar bounds the rows of a site, which makes a window per site safe.
     """
     measures = [F.max(nan_to_null(name)).alias(name) for name in MEASURES]
     return weather.groupBy(*SITE_DAY).agg(*measures)
@@ -53,12 +50,13 @@ def response_days(parsed: DataFrame) -> DataFrame:
     and attaches them to their day, and only one row per response and day is shuffled.
     """
 
-    def entry(date, day=None, hour=None):
-        return F.struct(date.alias("date"), F.lit(day).alias("day"), F.lit(hour).alias("hour"))
+    def entry(date: Column, day: Column | None = None, hour: Column | None = None) -> Column:
+        fields = {"date": date.cast("date"), "day": F.lit(day), "hour": F.lit(hour)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     entries = F.concat(
         F.transform(daily_entries(), lambda day: entry(day["date"], day=day)),
-        F.transform(hourly_entries(), lambda hour: entry(hour["local_time"].cast("date"), hour=hour)),
+        F.transform(hourly_entries(), lambda hour: entry(hour["local_time"], hour=hour)),
     )
     listed = [F.max(f"day.{measure}").alias(measure) for measure in DAILY_VARIABLES.values()]
     averaged = [F.avg(f"hour.{name}").alias(measure) for name, measure in HOURLY_VARIABLES.items()]
@@ -84,21 +82,21 @@ def weather_table(days: DataFrame, rain_threshold_in: float = RAIN_THRESHOLD_IN)
     return round_doubles(table.withColumns(calendar_features()), WEATHER_DECIMALS)
 
 
-def daily_rollup(readings: DataFrame) -> DataFrame:
-    """Mean humidity and wind per site and local day, counting each reading once.
+def daily_rollup(readings: DataFrame, identity: Sequence[str] = ("reading_id",)) -> DataFrame:
+    """Mean humidity and wind per site and local day, counting rows of equal `identity` once.
 
     Works on tables and on streams. Both steps spread by reading or pre-aggregate, so a site with
     very many masts does not burden one task.
     """
     dated = readings.where(F.col("local_time").isNotNull()).select(
-        "reading_id",
+        *identity,
         "site_id",
         F.col("local_time").cast("date").alias("date"),
         *[nan_to_null(name).alias(name) for name in HOURLY_VARIABLES],
     )
     means = [F.avg(name).alias(measure) for name, measure in HOURLY_VARIABLES.items()]
     return (
-        dated.dropDuplicates(["reading_id"])
+        dated.dropDuplicates(list(identity))
         .groupBy(*SITE_DAY)
         .agg(F.count("*").alias("n_readings"), *means)
     )
@@ -136,3 +134,10 @@ def missing_ranges(sites: DataFrame, weather: DataFrame) -> DataFrame:
         .withColumn("n_days", F.datediff("gap_end", "gap_start") + 1)
         .drop("end_date")
     )
+
+
+def backfill_sites(sites: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each site once per missing range, with that range as its dates, ready to be fetched."""
+    dates = {"gap_start": "start_date", "gap_end": "end_date"}
+    gaps = missing_ranges(sites, weather).select("site_id", *dates).withColumnsRenamed(dates)
+    return sites.drop(*dates.values()).join(gaps, "site_id")

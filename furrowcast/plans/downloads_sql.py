@@ -31,8 +31,8 @@ RESUMED_STATUSES_SQL = f"""
 SELECT line_no, file_name, if(line_no <= stop, {_STATUS}, NULL) AS first_status,
     if(saved_by <= stop, 'skipped', {_STATUS}) AS second_status
 FROM (
-    SELECT *, (SELECT list(line_no ORDER BY line_no)[count(*) // 2] FROM ({WANTED_DOWNLOADS_SQL})) AS stop
-    FROM ({_ANSWERED_LINES_SQL})
+    SELECT *, max(line_no) FILTER (share <= 0.5) OVER () AS stop
+    FROM (SELECT *, cume_dist() OVER (ORDER BY line_no) AS share FROM ({_ANSWERED_LINES_SQL}))
 )
 """
 

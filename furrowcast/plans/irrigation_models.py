@@ -6,6 +6,7 @@ from furrowcast.columns import PROXY_FEATURES, SITE_DAY, WEATHER_FEATURES
 from furrowcast.jobs import irrigation_models as jobs
 from furrowcast.jobs.weather import read_responses
 from furrowcast.learning import per_site
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.evaluation import accuracy_grid, compare_with_logs, error_summary
 from furrowcast.learning.linear import fit_linear
 from furrowcast.learning.model import IRRIGATION, load_model, load_models, read_catalogue
@@ -14,8 +15,7 @@ from furrowcast.learning.scoring import predict, predict_with_each, residuals
 from furrowcast.operators import scenarios
 from furrowcast.operators.model_table import with_noise_features
 from furrowcast.operators.weather import response_days
-from furrowcast.plans.model_tables import proxy_table
-from furrowcast.sources.model_dataset import ModelDataset
+from furrowcast.plans.model_tables import logged_table, proxy_table
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.tables import read_table, table_path
 from furrowcast.sources.weather_service import parse_responses
@@ -39,6 +39,12 @@ def linear_regression_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.residuals.where("split = 'test'").drop("split")
 
 
+def linear_regression_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete log entry's split and residual under a linear model of logged irrigation."""
+    output = scratch_path(spark, "linear-model")
+    return jobs.train_linear_model(logged_table(spark, data_dir), output).residuals
+
+
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear models on heat, weather, noise and both, as a negative control."""
     return jobs.compare_feature_sets(with_noise_features(proxy_table(spark, data_dir)))
@@ -114,7 +120,7 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved model's irrigation for every site and scenario, flagging models that use noise."""
+    """Every saved model's irrigation per site and scenario, flagging the models that use noise."""
     models = load_models(saved_models(spark, data_dir), IRRIGATION)
     grid = scenarios.scenario_grid(spark)
     return jobs.predict_scenarios(proxy_table(spark, data_dir), grid, models)

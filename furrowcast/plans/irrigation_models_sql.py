@@ -23,8 +23,9 @@ def _scored(rows: str) -> str:
                 list_transform(layer.weights, lambda unit, j:
                     layer.bias[j] + list_dot_product(unit, below.bias)),
                 lambda x: CASE layer.activation
-                    WHEN 'relu' THEN greatest(x, 0) WHEN 'sigmoid' THEN 1 / (1 + exp(-x)) ELSE x END)
-            ), struct_update(model.layers[1], bias := list_transform(inputs, lambda x: coalesce(x, 0)))
+                    WHEN 'relu' THEN greatest(x, 0)
+                    WHEN 'sigmoid' THEN 1 / (1 + exp(-x)) ELSE x END)),
+            struct_update(model.layers[1], bias := list_transform(inputs, lambda x: coalesce(x, 0)))
         ).bias[1] AS output
         FROM scaled
     )

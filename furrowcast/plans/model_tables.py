@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrowcast.columns import LOGGED_FEATURES, PROXY_FEATURES, SITE_DAY, TARGET
+from furrowcast.columns import (
+    LOGGED_FEATURES,
+    NOISE_RANGES,
+    PROXY_FEATURES,
+    SITE_DAY,
+    TARGET,
+    WEATHER_FEATURES,
+)
 from furrowcast.jobs.model_dataset import build_from_responses, build_model_dataset
 from furrowcast.operators import model_table, profiling
 from furrowcast.sources.scratch import scratch_path
@@ -86,6 +93,12 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feature_target_correlation(logged_table(spark, data_dir), LOGGED_FEATURES)
 
 
+def noise_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather features and the random controls ranked by correlation with the proxy target."""
+    table = model_table.with_noise_features(proxy_table(spark, data_dir))
+    return profiling.feature_target_correlation(table, [*WEATHER_FEATURES, *NOISE_RANGES])
+
+
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the proxy target and every feature, for chart and what-if ranges."""
     return profiling.feature_quantiles(proxy_table(spark, data_dir), [TARGET, *PROXY_FEATURES])

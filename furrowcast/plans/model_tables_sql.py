@@ -154,7 +154,8 @@ FROM spans GROUP BY ALL
 """
 
 FEATURE_CORRELATION_SQL = f"""
-SELECT *, row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, feature)::INT AS rank
+SELECT *,
+    row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, feature)::INT AS rank
 FROM (
     SELECT feature, count(x) AS n_rows, {no_nan("corr(x, y)")} AS correlation
     FROM ({_feature_values(LOGGED_TABLE_SQL, LOGGED_FEATURES)}) GROUP BY feature

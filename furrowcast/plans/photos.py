@@ -53,7 +53,7 @@ def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image file's split, its number there and the name of its output file."""
-    return photo_classes.stratified_split(scan_image_files(spark, data_dir))
+    return photo_classes.StratifiedSplit(scan_image_files(spark, data_dir)).places()
 
 
 def cap_per_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ SELECT path, class_name,
     place - if(place < val_from, 0, if(place < test_from, val_from, test_from)) AS number,
     printf('%s/%s/%s_%04d.jpg', split, class_name, class_name, number) AS output_path
 FROM (
-    SELECT *, floor(n * 0.7e0)::BIGINT AS val_from, val_from + floor(n * 0.15e0)::BIGINT AS test_from
+    SELECT *, floor(n * 0.7e0)::BIGINT AS val_from,
+        val_from + floor(n * 0.15e0)::BIGINT AS test_from
     FROM ({_SHUFFLED_IMAGES_SQL})
 )
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrowcast.columns import LOGGED_FEATURES, PROXY_FEATURES, SITE_DAY, WEATHER_FEATURES
 from furrowcast.jobs.feature_search import TOP_SUBSETS, SearchResult, search_features
 from furrowcast.jobs.irrigation_models import split_dataset
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.linear import fold_report
 from furrowcast.learning.model import linear_terms, read_catalogue
 from furrowcast.learning.per_site import site_best_subsets
@@ -16,8 +17,8 @@ from furrowcast.learning.subset_search import best_per_size, score_subsets, top_
 from furrowcast.operators import splits
 from furrowcast.operators.model_table import with_prior_irrigation
 from furrowcast.plans.model_tables import logged_table, proxy_table
-from furrowcast.sources.model_dataset import ModelDataset, write_model_dataset
 from furrowcast.sources.files import join_path, write_json
+from furrowcast.sources.model_tables import write_model_table
 from furrowcast.sources.scratch import materialize, scratch_path
 from furrowcast.sources.tables import table_path
 
@@ -28,8 +29,7 @@ LEAK_FREE_FEATURES = [
 
 
 def _complete_entries(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
-    complete = logged_table(spark, data_dir).dropna(subset=features)
-    return materialize(complete.select("log_id", *SITE_DAY), "complete-entries")
+    return logged_table(spark, data_dir).dropna(subset=features).select("log_id", *SITE_DAY)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +38,15 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete proxy rows, about a quarter of them held out in a way that new data never changes."""
+    """Complete proxy rows, about a quarter held out in a way that new data never changes."""
     complete = proxy_table(spark, data_dir).dropna(subset=WEATHER_FEATURES)
     return splits.stable_holdout_split(complete.select(*SITE_DAY), SITE_DAY)
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged entries that have all features, dealt into five even folds."""
-    return splits.shuffled_folds(_complete_entries(spark, data_dir, LOGGED_FEATURES), ["log_id"])
+    entries = materialize(_complete_entries(spark, data_dir, LOGGED_FEATURES), "complete-entries")
+    return splits.shuffled_folds(entries, ["log_id"])
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def cv_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(spark: SparkSession, data_dir: str, folder: str, finalize: bool) -> SearchResult:
-    write_model_dataset(proxy_table(spark, data_dir), folder, using_proxy_target=True, csv=False)
+    write_model_table(proxy_table(spark, data_dir), folder, using_proxy_target=True, csv=False)
     return search_features(spark, folder, folder, finalize=finalize)
 
 
@@ -76,7 +77,8 @@ def tune_and_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the saved model that was tuned and refitted on the winning features."""
     folder = scratch_path(spark, "feature-search")
     _search(spark, data_dir, folder, finalize=True)
-    return linear_terms(read_catalogue(spark, table_path(folder, "saved_models"))).drop("model_name")
+    catalogue = read_catalogue(spark, table_path(folder, "saved_models"))
+    return linear_terms(catalogue).drop("model_name")
 
 
 def top_subsets_logged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ ARRIVAL_ORDER = {
 
 
 def _recorded(spark: SparkSession, data_dir: str, *feeds: str) -> list[Recording]:
-    return [Recording(feed, read_table(spark, data_dir, feed), ARRIVAL_ORDER[feed]) for feed in feeds]
+    return [
+        Recording(feed, read_table(spark, data_dir, feed), ARRIVAL_ORDER[feed]) for feed in feeds
+    ]
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

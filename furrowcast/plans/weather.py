@@ -11,6 +11,7 @@ from furrowcast.sources.weather_service import (
     response_audit,
     unnest_daily,
     unnest_hourly,
+    weather_requests,
 )
 
 
@@ -61,6 +62,12 @@ def weather_backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.missing_ranges(sites, read_table(spark, data_dir, "daily_weather"))
 
 
+def weather_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that fetch just the missing ranges; `url` is null for unusable coordinates."""
+    sites, stored = (read_table(spark, data_dir, name) for name in ("sites", "daily_weather"))
+    return weather_requests(operators.backfill_sites(sites, stored))
+
+
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean humidity and wind per site from the sensor feed."""
     return operators.daily_rollup(read_table(spark, data_dir, "hourly_readings"))

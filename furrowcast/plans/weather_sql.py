@@ -118,7 +118,8 @@ SELECT site_id, date, response_id, fetched_at, {", ".join(MEASURES)}
 FROM ({DAILY_ENTRIES_SQL})
 JOIN weather_responses USING (response_id, site_id)
 LEFT JOIN means USING (response_id, date)
-QUALIFY row_number() OVER (PARTITION BY site_id, date ORDER BY fetched_at DESC, response_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY site_id, date ORDER BY fetched_at DESC, response_id DESC) = 1
 """
 
 WEATHER_TABLE_SQL = f"""
@@ -127,7 +128,9 @@ SELECT site_id, date,
     {", ".join(f"{rounded(value, 3)} AS {name}" for name, value in TRAILING_VALUES.items())},
     n - max(if(precip_in >= 0.01, n, NULL)) OVER series AS days_since_rain,
     dayofyear(date)::INT AS day_of_year, month(date)::INT AS month
-FROM (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY date) AS n FROM ({NEWEST_DAYS_SQL}))
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY date) AS n FROM ({NEWEST_DAYS_SQL})
+)
 WINDOW series AS (PARTITION BY site_id ORDER BY n)
 """
 
@@ -157,11 +160,13 @@ FROM requests LEFT JOIN answers USING (site_id, start_date, end_date)
 """
 
 MISSING_RANGES_SQL = """
-WITH wanted AS (
-    SELECT site_id, unnest(generate_series(least(start_date, stored_from), end_date, INTERVAL 1 DAY))::DATE AS date
-    FROM sites
-    LEFT JOIN (SELECT site_id, min(date) AS stored_from FROM daily_weather GROUP BY ALL) USING (site_id)
-    WHERE start_date <= end_date
+WITH spans AS (
+    SELECT site_id, least(start_date, min(date)) AS first_day, end_date
+    FROM sites LEFT JOIN daily_weather USING (site_id)
+    WHERE start_date <= end_date GROUP BY site_id, start_date, end_date
+), wanted AS (
+    SELECT site_id, unnest(generate_series(first_day, end_date, INTERVAL 1 DAY))::DATE AS date
+    FROM spans
 ), missing AS (
     SELECT *, date - (row_number() OVER (PARTITION BY site_id ORDER BY date))::INT AS run
     FROM wanted ANTI JOIN daily_weather USING (site_id, date)

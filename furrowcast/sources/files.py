@@ -1,10 +1,14 @@
 """Small side files, read and written through whichever file system Spark is set up for."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
+_ENTRIES_INSPECTED = 100
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
@@ -33,6 +37,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder whose first entries are all named as Spark names them."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.getFileStatus(location).isDirectory():
+        return False
+    entries = file_system.listStatusIterator(location)
+    for _ in range(_ENTRIES_INSPECTED):
+        if not entries.hasNext():
+            break
+        if not _SPARK_OUTPUT_NAME.match(entries.next().getPath().getName()):
+            return False
+    return True
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that says what was expected at `path`."""
     if not exists(spark, path):

@@ -8,14 +8,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from furrowcast.columns import LOG_NUMBERS, MEASURES, TARGET
 from furrowcast.functions.dates import parse_date
 from furrowcast.sources.files import exists
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.site_files import MISSING_CELLS
-from furrowcast.sources.tables import read_input
+from furrowcast.sources.tables import is_csv, read_input
 
 SINGLE_SITE = 0
 
@@ -32,7 +31,10 @@ def read_sites(spark: SparkSession, path: str) -> DataFrame:
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """Daily weather with a `date` and any of the measures."""
     weather = read_input(spark, path, "weather table", ["date"], multiLine=False)
-    return _typed(weather, dict.fromkeys(MEASURES, "double"))
+    typed = _typed(weather, dict.fromkeys(MEASURES, "double"))
+    if not is_csv(path):
+        return typed
+    return typed.withColumn("date", F.coalesce("date", F.raise_error("A weather row has no date")))
 
 
 def read_irrigation_log(spark: SparkSession, path: str | None) -> DataFrame | None:

@@ -3,22 +3,26 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from furrowcast.functions.dates import year_month
 from furrowcast.sources.files import exists, hadoop_path, join_path, read_json, write_json
-from furrowcast.sources.tables import read_if_present
+from furrowcast.sources.tables import as_struct, read_if_present, task_count
 
+PERIOD_SETTING = "spark.furrowcast.partitionPeriod"
+PERIODS = ("day", "week", "month", "quarter", "year")
 ROWS_FOLDER = "rows"
+
+_LAYOUT = "layout.json"
 _UNFINISHED = "unfinished_merge.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Plain Parquet files under `path`/rows, for one writer at a time.
+    """Plain Parquet files under `path`/rows, for one job at a time.
 
     A key always falls into the same partition, so a merge reads and rewrites only the partitions
     that it touches. Every write can be repeated after a stop without losing or doubling a row.
@@ -27,37 +31,51 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    keys: Sequence[str]
-    partition_name: str
+    keys: list[str]
+    partition_field: StructField
     partition: Column
 
     @classmethod
-    def by_month(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+    def by_date(
+        cls, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
     ) -> "KeyedTable":
-        """A table partitioned by the month of its `date`; new days touch only the last months."""
-        return cls(spark, path, schema, keys, "year_month", year_month())
+        """A table partitioned by `date`, so that new days touch only the last partitions.
+
+        A partition spans a month, or the PERIOD_SETTING of the session that creates the table.
+        """
+        period = spark.conf.get(PERIOD_SETTING, "month")
+        if period not in PERIODS:
+            raise ValueError(f"{PERIOD_SETTING} must be one of {PERIODS}, got {period!r}")
+        period = _first_choice(spark, path, period)
+        start = F.col("date") if period == "day" else F.trunc("date", period)
+        field = StructField("period", DateType())
+        return cls(spark, path, as_struct(schema), [*keys], field, start)
 
     @classmethod
-    def by_bucket(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int
+    def by_site(
+        cls, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
     ) -> "KeyedTable":
-        """A table partitioned by a hash of its keys. `buckets` must never change afterwards."""
-        return cls(spark, path, schema, keys, "bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
+        """A table whose sites are hashed into one partition per task of the creating session."""
+        bucket = F.pmod(F.hash("site_id"), F.lit(_first_choice(spark, path, task_count(spark))))
+        field = StructField("bucket", IntegerType())
+        return cls(spark, path, as_struct(schema), [*keys], field, bucket)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        return self._scan().drop(self.partition_name)
+        return self._scan().select(self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that `rows` fall into."""
+        if not exists(self.spark, self._rows):
+            return self.read()
         touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        return self._scan().where(F.col(self.partition_name).isin(touched)).drop(self.partition_name)
+        near = F.col(self.partition_field.name).isin(touched)
+        return self._scan().where(near).select(self.schema.names)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` holds each key once."""
-        missing = rows.join(self.read_near(rows), list(self.keys), "left_anti")
-        self._laid_out(missing).write.partitionBy(self.partition_name).parquet(self._rows, "append")
+        missing = self._laid_out(rows.join(self.read_near(rows), self.keys, "left_anti"))
+        missing.write.partitionBy(self.partition_field.name).parquet(self._rows, "append")
 
     def upsert(self, changes: DataFrame, newest: Sequence[str] = ()) -> None:
         """Insert or replace rows. `changes` holds each key once and is read several times.
@@ -67,16 +85,16 @@ class KeyedTable:
         Replacing a partition is not atomic, so the merged partitions are first written in full
         beside the table. If the job stops while they are copied in, the next one finishes that.
         """
-        keys = list(self.keys)
         if not exists(self.spark, self._rows):
-            self._laid_out(changes).write.partitionBy(self.partition_name).parquet(self._rows)
+            self.insert_missing(changes)
             return
         stored = self.read_near(changes)
         if newest:
-            versions = stored.select(*keys, F.struct(*newest).alias("_stored"))
+            versions = stored.select(*self.keys, F.struct(*newest).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*newest) > F.col("_stored"))
-            changes = changes.join(versions, keys, "left").where(is_newer)
-        merged = stored.join(changes, keys, "left_anti").unionByName(changes.select(self.schema.names))
+            changes = changes.join(versions, self.keys, "left").where(is_newer)
+        kept = stored.join(changes, self.keys, "left_anti")
+        merged = kept.unionByName(changes.select(self.schema.names))
 
         staged = f"merge-{uuid.uuid4().hex}"
         self._laid_out(merged).write.parquet(join_path(self.path, staged))
@@ -91,12 +109,12 @@ class KeyedTable:
 
     @property
     def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(self.partition_name, IntegerType())])
+        return StructType([*self.schema, self.partition_field])
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; Spark splits the large ones over several tasks."""
-        partitioned = rows.select(*self.schema.names, self.partition.alias(self.partition_name))
-        return partitioned.hint("rebalance", self.partition_name)
+        name = self.partition_field.name
+        return rows.select(*self.schema.names, self.partition.alias(name)).hint("rebalance", name)
 
     def _scan(self) -> DataFrame:
         self._finish_merge()
@@ -104,13 +122,25 @@ class KeyedTable:
 
     def _finish_merge(self) -> None:
         note = join_path(self.path, _UNFINISHED)
-        try:
-            staged = read_json(self.spark, note)
-        except (FileNotFoundError, ValueError):
-            # A note is only ever cut short before the copying starts or after it has ended.
-            staged = None
-        if staged:
+        if staged := _read_note(self.spark, note):
             rows = self.spark.read.schema(self._stored_schema).parquet(join_path(self.path, staged))
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partition_name).parquet(self._rows, "overwrite")
+            writer.partitionBy(self.partition_field.name).parquet(self._rows, "overwrite")
             write_json(self.spark, None, note)
+
+
+def _read_note(spark: SparkSession, path: str) -> Any:
+    """A note's value. One that is cut short counts as absent: nothing has acted on it yet."""
+    try:
+        return read_json(spark, path)
+    except (FileNotFoundError, ValueError):
+        return None
+
+
+def _first_choice(spark: SparkSession, table_path: str, choice: Any) -> Any:
+    """The layout that the table was created with, which is `choice` if the table is new."""
+    path = join_path(table_path, _LAYOUT)
+    if (earlier := _read_note(spark, path)) is not None:
+        return earlier
+    write_json(spark, choice, path)
+    return choice

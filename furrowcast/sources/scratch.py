@@ -5,6 +5,7 @@ written there once. Losing an executor then costs a re-read rather than the whol
 """
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -13,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrowcast.sources.files import hadoop_path, join_path
 
@@ -54,6 +56,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_slices(df: DataFrame, by: str, rows_per_slice: int) -> Iterator[DataFrame]:
+    """All rows of `df` in one or more stored slices, keeping equal values of `by` together."""
+    stored = materialize(df, "unsliced")
+    n_slices = math.ceil(stored.count() / rows_per_slice)
+    if n_slices <= 1:
+        yield stored
+        return
+    path = scratch_path(df.sparkSession, "slices")
+    numbered = stored.withColumn("_slice", F.pmod(F.xxhash64(by), F.lit(n_slices)))
+    numbered.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(path)
+    sliced = df.sparkSession.read.schema(numbered.schema).parquet(path)
+    for number in range(n_slices):
+        yield sliced.where(F.col("_slice") == number).drop("_slice")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the scratch paths that were made inside it."""

@@ -5,7 +5,7 @@ all files and fails or shifts cells for the rest. Here files are cut into record
 regular expressions, and each column is looked up in its own file's header.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class FileLayout:
     columns: list[str]
     numbers: list[str]
     required: list[str]
-    defaults: dict[str, float | str] = field(default_factory=dict)
+    defaults: dict[str, float | str]
 
 
 WEATHER_FILE = FileLayout(
@@ -63,50 +63,42 @@ def _cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(plain)
 
 
-def parse_files(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """One typed row per record of each file of this layout, refused files included.
-
-    A file without data rows gives one row with a null `row_no`. `absent` lists the known columns
-    that the file's header lacks, and `bad_number` marks rows with text in place of a number.
-    """
-    names = ["date", *layout.columns]
+def _cell_texts(files: DataFrame, names: list[str]) -> DataFrame:
+    """One row per data record, with the text of each named column; null if it is missing."""
     content = F.regexp_replace("content", r"^\uFEFF", "")
-    records = files.where(F.col("file_name") == layout.file_name).select(
-        "site_id",
-        "file_name",
-        F.regexp_extract_all(content, F.lit(_NON_EMPTY_RECORD), 0).alias("records"),
-    )
     known, header = F.lit(names), F.col("header")
-    rows = records.withColumn("header", _cells(F.coalesce(F.get("records", 0), F.lit("")))).select(
+    places = F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1)
+    records = (
+        files.withColumn("records", F.regexp_extract_all(content, F.lit(_NON_EMPTY_RECORD), 0))
+        .withColumn("header", _cells(F.coalesce(F.get("records", 0), F.lit(""))))
+        .withColumns({"absent": F.array_except(known, header), "places": places})
+        .select("*", F.posexplode_outer(F.slice("records", 2, F.size("records"))))
+        .withColumn("cells", _cells(F.col("col")))
+    )
+    cells = {name: F.expr(f"get(cells, places[{slot}])") for slot, name in enumerate(names)}
+    return records.select(
         "site_id",
         "file_name",
-        F.array_except(known, header).alias("absent"),
-        F.transform(known, lambda name: F.array_position(header, name).cast("int")).alias("places"),
-        F.slice("records", 2, F.size("records")).alias("records"),
+        "absent",
+        (F.col("pos") + 1).cast("long").alias("row_no"),
+        *[F.when(~cell.isin(MISSING_CELLS), cell).alias(name) for name, cell in cells.items()],
     )
-    cells = rows.select(
-        "*", F.posexplode_outer("records").alias("index", "record")
-    ).withColumn("cells", _cells(F.col("record")))
 
-    texts = {}
-    for slot, name in enumerate(names):
-        cell = F.expr(f"get(cells, places[{slot}] - 1)")
-        texts[name] = F.when(~cell.isin(MISSING_CELLS), cell)
 
-    typed = {name: F.col(name) for name in layout.columns}
-    typed |= {name: F.col(name).try_cast("double") for name in layout.numbers}
+def parse_files(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """One typed row per record of each file of this layout, refused files included.
+
+    A file without data rows gives one row with a null `row_no`. `absent` lists the known columns
+    that the file's header lacks, and `bad_number` marks rows with text in place of a number.
+    """
+    of_layout = files.where(F.col("file_name") == layout.file_name)
+    typed = {name: F.col(name).try_cast("double") for name in layout.numbers}
     for name, default in layout.defaults.items():
-        typed[name] = F.when(F.expr(f"places[{names.index(name)}] = 0"), default).otherwise(typed[name])
+        value = typed.get(name, F.col(name))
+        typed[name] = F.when(F.array_contains("absent", name), default).otherwise(value)
     misfits = [~F.col(name).rlike(_DECIMAL) for name in layout.numbers]
-    return cells.withColumns(texts).select(
-        "site_id",
-        "file_name",
-        "absent",
-        F.greatest(F.lit(False), *misfits).alias("bad_number"),
-        (F.col("index") + 1).cast("long").alias("row_no"),
-        parse_date(F.col("date")).alias("date"),
-        *[value.alias(name) for name, value in typed.items()],
-    )
+    checks = {"date": parse_date(F.col("date")), "bad_number": F.greatest(F.lit(False), *misfits)}
+    return _cell_texts(of_layout, ["date", *layout.columns]).withColumns({**typed, **checks})
 
 
 def audit_files(parsed: DataFrame) -> DataFrame:

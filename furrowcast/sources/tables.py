@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from furrowcast.sources.files import exists, join_path, require_path
+from furrowcast.sources.files import exists, is_spark_output, join_path, require_path
 
 # RFC 4180 quoting, with white space in cells left alone.
 _CSV_DIALECT = {
@@ -64,21 +64,27 @@ def require_columns(df: DataFrame, names: Sequence[str], what: str) -> None:
         raise ValueError(f"The {what} lacks the column(s) {', '.join(absent)}")
 
 
+def _replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output of Spark at `path`, and refuses anything else."""
+    if exists(df.sparkSession, path) and not is_spark_output(df.sparkSession, path):
+        raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return a scan of it."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    _replacing_writer(df, path).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files with ISO dates, in place of an earlier one."""
-    df.write.mode("overwrite").csv(path, dateFormat="yyyy-MM-dd", **_CSV_DIALECT)
+    _replacing_writer(df, path).csv(path, dateFormat="yyyy-MM-dd", **_CSV_DIALECT)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row in place of an earlier folder, and return a scan of it."""
-    df.write.mode("overwrite").json(path)
+    _replacing_writer(df, path).json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
@@ -89,11 +95,16 @@ def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
     return stored
 
 
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType
 ) -> DataFrame:
     """A small table of known size, handed over as Arrow so that reading it starts no Python."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

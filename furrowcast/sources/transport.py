@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# How many answers a fetching job stores at a time, and so the most that a stop can cost it.
+REQUESTS_PER_COMMIT = 100_000
+
 _ANSWER_FIELDS = "http_status int, content binary, error string"
 _READ_BYTES = 1 << 16
 _REQUESTS_PER_THREAD = 4
@@ -77,7 +80,8 @@ class HttpTransport:
                 for batch in batches:
                     for start in range(0, batch.num_rows, step):
                         asked = batch.slice(start, step)
-                        statuses, contents, errors = zip(*pool.map(answer, asked["url"].to_pylist()))
+                        answers = pool.map(answer, asked["url"].to_pylist())
+                        statuses, contents, errors = zip(*answers)
                         yield (
                             asked.append_column("http_status", pa.array(statuses, pa.int32()))
                             .append_column("content", pa.array(contents, pa.binary()))

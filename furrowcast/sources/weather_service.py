@@ -42,10 +42,11 @@ def weather_requests(sites: DataFrame, endpoint: str = ARCHIVE_URL) -> DataFrame
     """Each site's request. Its `url` is null if the coordinates or dates cannot be asked for."""
     timezone = F.coalesce("timezone", F.lit(DEFAULT_TIMEZONE))
     shared = {"daily": ",".join(DAILY_VARIABLES), "hourly": ",".join(HOURLY_VARIABLES), **UNITS}
+    place_and_dates = ("latitude", "longitude", "start_date", "end_date")
     url = F.format_string(
         "%s?latitude=%s&longitude=%s&start_date=%s&end_date=%s&timezone=%s&%s",
         F.lit(endpoint),
-        *[F.col(name).cast("string") for name in ("latitude", "longitude", "start_date", "end_date")],
+        *[F.col(name).cast("string") for name in place_and_dates],
         F.url_encode(timezone),
         F.lit(urlencode(shared)),
     )

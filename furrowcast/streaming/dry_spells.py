@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from furrowcast.operators.weather import RAIN_THRESHOLD_IN
 from furrowcast.sources.keyed_table import KeyedTable
@@ -19,7 +18,6 @@ from furrowcast.sources.scratch import materialize
 from furrowcast.streaming.feeds import batch_writer
 
 RECENT_DAYS = 5
-BUCKETS = 4
 
 _EPOCH = datetime.date(1970, 1, 1)
 _STATE_SCHEMA = "first_day int, seen binary, last_rain int, days array<int>, rain array<double>"
@@ -50,7 +48,8 @@ class RainRecord:
             self.first_day = earliest
         self.seen |= sum(1 << (day - self.first_day) for day in arrived)
         wet = [day for day, inches in arrived.items() if inches >= RAIN_THRESHOLD_IN]
-        self.last_rain = max(wet if self.last_rain is None else [self.last_rain, *wet], default=None)
+        if wet and (self.last_rain is None or max(wet) > self.last_rain):
+            self.last_rain = max(wet)
         self.recent = dict(sorted((self.recent | arrived).items())[-RECENT_DAYS:])
 
     def summary(self) -> dict[str, object]:
@@ -97,8 +96,7 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def dry_spell_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `dry_spell_writer` keeps."""
-    schema = StructType.fromDDL(_SPELL_SCHEMA)
-    return KeyedTable.by_bucket(spark, output, schema, ["site_id"], BUCKETS)
+    return KeyedTable.by_site(spark, output, _SPELL_SCHEMA, ["site_id"])
 
 
 def dry_spell_writer(weather: DataFrame, output: str) -> DataStreamWriter:

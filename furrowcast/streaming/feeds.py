@@ -5,24 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from furrowcast.jobs.weather import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
+from furrowcast.sources import schemas
 from furrowcast.sources.files import join_path
 from furrowcast.sources.scratch import scratch_scope
 
 FEED_SCHEMAS = {
-    "daily_weather": DAILY_WEATHER_SCHEMA,
-    "weather_responses": RESPONSE_SCHEMA,
-    "hourly_readings": """
-        reading_id long, site_id long, local_time timestamp_ntz,
-        relative_humidity_2m double, wind_speed_10m double, received_at timestamp_ntz
-    """,
-    "irrigation_logs": """
-        log_id long, site_id long, date date, field_name string, irrigation_amount double
-    """,
-    "observations": "line_no long, id long, image_url string",
-    "field_photos": """
-        upload_id long, site_id long, uploaded_at timestamp_ntz, file_name string, content binary
-    """,
+    "daily_weather": schemas.DAILY_WEATHER_SCHEMA,
+    "weather_responses": schemas.RESPONSE_SCHEMA,
+    "hourly_readings": schemas.READING_SCHEMA,
+    "irrigation_logs": schemas.LOG_ENTRY_SCHEMA,
+    "observations": schemas.OBSERVATION_SCHEMA,
+    "field_photos": schemas.UPLOAD_SCHEMA,
 }
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -42,7 +35,7 @@ def read_feed(
 def batch_writer(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that passes each batch and its number to `handle`, then clears its scratch tables."""
+    """A writer that passes each batch and its number to `handle`, in a scratch scope."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):

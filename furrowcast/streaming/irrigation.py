@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from furrowcast.columns import LOGGED_FEATURES, MEASURES, SITE_DAY
 from furrowcast.functions.dates import calendar_features
-from furrowcast.jobs.weather import DAILY_WEATHER_SCHEMA, weather_store
+from furrowcast.jobs.weather import weather_store
 from furrowcast.learning.model import Model
 from furrowcast.learning.scoring import PREDICTED, predict
 from furrowcast.operators.cleaning import nans_to_null, round_doubles
@@ -16,8 +15,9 @@ from furrowcast.operators.series import add_series_features, rolling_sum
 from furrowcast.operators.weather import TRAILING_WEATHER, distinct_days
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
+from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, LOG_ENTRY_SCHEMA, MEASURE_FIELDS
 from furrowcast.sources.scratch import materialize
-from furrowcast.streaming.feeds import FEED_SCHEMAS, batch_writer
+from furrowcast.streaming.feeds import batch_writer
 
 _REACH = max(feature.reach for feature in TRAILING_WEATHER.values())
 
@@ -25,8 +25,7 @@ _REACH = max(feature.reach for feature in TRAILING_WEATHER.values())
 def score_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `irrigation_score_writer` keeps: measures, trailing values and prediction."""
     derived = ", ".join(f"{name} double" for name in [*TRAILING_WEATHER, PREDICTED])
-    schema = StructType.fromDDL(f"{DAILY_WEATHER_SCHEMA}, {derived}")
-    return KeyedTable.by_month(spark, output, schema, SITE_DAY)
+    return KeyedTable.by_date(spark, output, f"{DAILY_WEATHER_SCHEMA}, {derived}", SITE_DAY)
 
 
 def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> DataStreamWriter:
@@ -44,8 +43,8 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
         arrived = materialize(distinct_days(batch), "arrived-days")
         known = _neighbourhood(table, arrived).join(arrived, SITE_DAY, "left_anti")
         days = arrived.withColumn("_new", F.lit(1)).unionByName(known.withColumn("_new", F.lit(0)))
-        features = {**TRAILING_WEATHER, "_new_in_reach": rolling_sum("_new", _REACH + 1)}
-        revised = add_series_features(days, ["site_id"], ["date"], features).where("_new_in_reach > 0")
+        features = {**TRAILING_WEATHER, "_affected": rolling_sum("_new", _REACH + 1)}
+        revised = add_series_features(days, ["site_id"], ["date"], features).where("_affected > 0")
         # Later batches derive trailing values from the stored measures, so those stay unrounded.
         inputs = revised.withColumns({"_exact": F.struct(*MEASURES), **calendar_features()})
         scored = predict(round_doubles(inputs, MODEL_DECIMALS), model)
@@ -58,37 +57,35 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
 def _neighbourhood(table: KeyedTable, arrived: DataFrame) -> DataFrame:
     """Stored days that include all within _REACH rows of an arrived one, whatever the gaps.
 
-    Counting each site's days per month shows which months those are; only they are read in full.
+    Counting each site's days per partition shows where those are. Only those are read in full.
     """
-    month = F.trunc("date", "month")
+    period = table.partition.alias("period")
     stored = table.read().join(arrived, "site_id", "left_semi").select(*SITE_DAY)
-    months = (
+    periods = (
         stored.withColumn("new", F.lit(False))
         .unionByName(arrived.select(*SITE_DAY, F.lit(True).alias("new")))
-        .groupBy("site_id", month.alias("month"))
+        .groupBy("site_id", period)
         .agg(F.expr("count_if(NOT new) AS n_stored"), F.max("new").alias("touched"))
     )
-    site = Window.partitionBy("site_id").orderBy("month")
+    site = Window.partitionBy("site_id").orderBy("period")
     end, start = F.col("end"), F.col("end") - F.col("n_stored")
     earlier_end = F.max(F.when(F.col("touched"), end)).over(site)
-    later_start = F.min(F.when(F.col("touched"), start)).over(site.orderBy(F.desc("month")))
+    later_start = F.min(F.when(F.col("touched"), start)).over(site.orderBy(F.desc("period")))
     rows_between = F.least(start - earlier_end, later_start - end)
     needed = (
-        months.withColumn("end", F.sum("n_stored").over(site))
+        periods.withColumn("end", F.sum("n_stored").over(site))
         .withColumn("near", rows_between < _REACH)
         .where("near AND n_stored > 0")
-        .selectExpr("site_id", "month", "month AS date")
+        .selectExpr("site_id", "period", "period AS date")
     )
-    needed = materialize(needed, "nearby-months")
-    days = table.read_near(needed).withColumn("month", month)
-    return days.join(needed, ["site_id", "month"], "left_semi").select(*SITE_DAY, *MEASURES)
+    needed = materialize(needed, "nearby-periods")
+    days = table.read_near(needed).select(*SITE_DAY, *MEASURES, period)
+    return days.join(needed, ["site_id", "period"], "left_semi").drop("period")
 
 
 def labelled_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `label_join_writer` keeps: one row per log entry that has met its weather."""
-    measures = ", ".join(f"{name} double" for name in MEASURES)
-    schema = StructType.fromDDL(f"{FEED_SCHEMAS['irrigation_logs']}, {measures}")
-    return KeyedTable.by_month(spark, output, schema, ["log_id"])
+    return KeyedTable.by_date(spark, output, f"{LOG_ENTRY_SCHEMA}, {MEASURE_FIELDS}", ["log_id"])
 
 
 def label_join_writer(logs: DataFrame, weather: DataFrame, output: str) -> DataStreamWriter:
@@ -96,16 +93,16 @@ def label_join_writer(logs: DataFrame, weather: DataFrame, output: str) -> DataS
 
     Either side may be late by any amount, so a stream-stream join would hold both in its state
     for ever. Instead the weather, and only those entries that had to wait for it, are kept as
-    tables, of which a batch reads just the months that it touches.
+    tables, of which a batch reads just the partitions that it touches.
     """
-    entry_schema = StructType.fromDDL(FEED_SCHEMAS["irrigation_logs"])
 
     def merge(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         days = weather_store(spark, join_path(output, "weather"))
-        waiting = KeyedTable.by_month(spark, join_path(output, "waiting"), entry_schema, ["log_id"])
+        waiting_path = join_path(output, "waiting")
+        waiting = KeyedTable.by_date(spark, waiting_path, LOG_ENTRY_SCHEMA, ["log_id"])
         arrived = materialize(nans_to_null(batch).where("date IS NOT NULL"), "arrivals")
-        entries = arrived.where("log_id IS NOT NULL").select(entry_schema.names)
+        entries = arrived.where("log_id IS NOT NULL").select(waiting.schema.names)
 
         days.insert_missing(distinct_days(arrived.where("log_id IS NULL")))
         known = days.read_near(arrived)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from furrowcast.jobs.downloads import download_images
 from furrowcast.learning.classifier import PROBABILITY, CropClassifier
@@ -13,8 +12,6 @@ from furrowcast.sources.tables import spread
 from furrowcast.sources.transport import HttpTransport, Transport
 from furrowcast.streaming.feeds import batch_writer
 
-BUCKETS = 4
-
 _UPLOAD_NAME = ["site_id", "file_name"]
 _NEWEST_UPLOAD = ["uploaded_at", "upload_id"]
 
@@ -39,7 +36,7 @@ def upload_table(spark: SparkSession, output: str) -> KeyedTable:
         site_id long, file_name string, upload_id long, uploaded_at timestamp_ntz,
         readable boolean, predicted_label string, confidence double, {PROBABILITY} double
     """
-    return KeyedTable.by_bucket(spark, output, StructType.fromDDL(schema), _UPLOAD_NAME, BUCKETS)
+    return KeyedTable.by_site(spark, output, schema, _UPLOAD_NAME)
 
 
 def photo_upload_writer(

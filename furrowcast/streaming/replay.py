@@ -41,9 +41,9 @@ def replay(
     """
     spark = recordings[0].rows.sparkSession
     inboxes = [scratch_path(spark, f"{recording.feed}-inbox") for recording in recordings]
-    writer = None
     for parts in zip(*[recording.deliveries(deliveries) for recording in recordings]):
-        for part, inbox in zip(parts, inboxes):
+        streams = []
+        for recording, part, inbox in zip(recordings, parts, inboxes):
             part.write.parquet(inbox, "append")
-        writer = writer or job(*[read_feed(spark, r.feed, inbox) for r, inbox in zip(recordings, inboxes)])
-        catch_up(spark, writer)
+            streams.append(read_feed(spark, recording.feed, inbox))
+        catch_up(spark, job(*streams))

@@ -1,43 +1,58 @@
 """Daily weather kept up to date from the sensor feed and from the service's responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from furrowcast.columns import MEASURES, SITE_DAY
+from furrowcast.columns import SITE_DAY
 from furrowcast.jobs.weather import validate_responses
 from furrowcast.operators.weather import NEWEST_RESPONSE, daily_rollup, response_days
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
+from furrowcast.sources.schemas import MEASURE_FIELDS
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import spread
 from furrowcast.streaming.feeds import batch_writer
 
+_ROLLUP_SCHEMA = """
+    site_id long, date date, n_readings long, mean_humidity_pct double, avg_wind_mph double
+"""
+_INGESTED_SCHEMA = f"""
+    site_id long, date date, response_id long, fetched_at timestamp_ntz, {MEASURE_FIELDS}
+"""
+
 
 def rollup_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `daily_rollup_writer` keeps."""
-    schema = "site_id long, date date, n_readings long, mean_humidity_pct double, avg_wind_mph double"
-    return KeyedTable.by_month(spark, output, StructType.fromDDL(schema), SITE_DAY)
+    return KeyedTable.by_date(spark, output, _ROLLUP_SCHEMA, SITE_DAY)
 
 
-def daily_rollup_writer(readings: DataFrame, output: str) -> DataStreamWriter:
+def daily_rollup_writer(
+    readings: DataFrame, output: str, forget_after: str | None = None
+) -> DataStreamWriter:
     """Keep daily mean humidity and wind per site, writing only the days that a batch changes.
 
-    A copy of a reading may come at any time, so the state keeps the id of every reading. A batch
-    looks up only its own ids, so its cost does not grow with that history.
+    A copy of a reading may come at any time, so by default the state keeps the id of every
+    reading. A batch looks up only its own ids, so its cost does not grow with that history.
+
+    For a feed whose files arrive in order of `received_at`, give or take `forget_after` (such as
+    '2 days'), older ids are forgotten: any row that is older still can only be a copy.
     """
+    identity = ["reading_id"]
+    if forget_after:
+        timed = readings.withColumn("received_at", F.col("received_at").cast("timestamp"))
+        readings = timed.withWatermark("received_at", forget_after)
+        identity.append("received_at")
 
     def merge(changed_days: DataFrame, _: int) -> None:
         rollup_table(changed_days.sparkSession, output).upsert(materialize(changed_days, "days"))
 
-    return batch_writer(daily_rollup(readings), output, merge).outputMode("update")
+    return batch_writer(daily_rollup(readings, identity), output, merge).outputMode("update")
 
 
 def ingested_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `weather_ingest_writer` keeps."""
-    measures = ", ".join(f"{name} double" for name in MEASURES)
-    schema = f"site_id long, date date, response_id long, fetched_at timestamp_ntz, {measures}"
-    return KeyedTable.by_month(spark, output, StructType.fromDDL(schema), SITE_DAY)
+    return KeyedTable.by_date(spark, output, _INGESTED_SCHEMA, SITE_DAY)
 
 
 def weather_ingest_writer(responses: DataFrame, output: str) -> DataStreamWriter:

@@ -21,6 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        # The tests run very many tiny jobs, whose time goes into compiling code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving, far from UTC, shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -36,12 +40,12 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     """DuckDB with a view for each sample table."""
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-    return connection
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+        yield connection
 
 
 @pytest.fixture

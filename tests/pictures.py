@@ -33,7 +33,7 @@ def exif(orientation: int, order: str = "<") -> bytes:
 def png(
     samples: np.ndarray, filters: Sequence[int] = (0,), chunks: Mapping[bytes, bytes] | None = None
 ) -> bytes:
-    """An 8-bit PNG whose lines take turns among `filters`; a PLTE chunk makes it a palette image."""
+    """An 8-bit PNG whose lines take turns among `filters`, with a palette if PLTE is given."""
     chunks = chunks or {}
     height, width, channels = samples.shape
     padded = np.pad(samples.astype(int), ((1, 0), (1, 0), (0, 0)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from furrowcast.columns import MEASURES
-from furrowcast.jobs.weather import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
+from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
 from furrowcast.sources.tables import local_frame
 from furrowcast.sources.weather_service import DAILY_VARIABLES, HOURLY_VARIABLES
 
@@ -52,7 +52,9 @@ def to_pandas(df: DataFrame, *order: str) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame, key: Sequence[str]) -> None:
+def assert_same_table(
+    actual: DataFrame, expected: pa.Table | DataFrame, key: Sequence[str]
+) -> None:
     """Equal names, types and rows in any order; doubles may differ by summation order."""
     order = [(name, "ascending") for name in key]
     got = actual.toArrow().sort_by(order)
@@ -81,7 +83,16 @@ def random_weather(n_sites: int, n_days: int, seed: int = 0) -> list[dict]:
             heat, humidity, wind = random.uniform([50, 20, 2], [100, 90, 15])
             rain = random.exponential(0.2) * (random.random() < 0.3)
             loss = 0.004 * (heat - 35) - 0.0005 * humidity + 0.003 * wind
-            values = [heat, heat - 20, heat - random.uniform(8, 12), humidity, rain, wind, 2 * wind, loss]
+            values = [
+                heat,
+                heat - 20,
+                heat - random.uniform(8, 12),
+                humidity,
+                rain,
+                wind,
+                2 * wind,
+                loss,
+            ]
             measures = dict(zip(MEASURES, np.round(values, 3).tolist()))
             if random.random() < 0.1:
                 measures[random.choice(MEASURES)] = random.choice([None, NAN])

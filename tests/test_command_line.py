@@ -21,21 +21,32 @@ def test_from_one_farms_weather_file_to_a_prediction(command, tmp_path):
     days.to_csv(tmp_path / "weather.csv", index=False)
     command("model-dataset --weather @weather.csv --output @table")
     command("train-network --dataset @table --output @model --features max_temp_f dice_roll")
-    command("what-if --dataset @table --models @model/saved_models.parquet --max-temp-f 60 95 --output @.")
-    cool, hot = pd.read_parquet(tmp_path / "predictions.parquet").sort_values("max_temp_f").itertuples()
+    command(
+        "what-if --dataset @table --models @model/saved_models.parquet --output @."
+        " --max-temp-f 60 95"
+    )
+    predictions = pd.read_parquet(tmp_path / "predictions.parquet")
+    cool, hot = predictions.sort_values("max_temp_f").itertuples()
     assert cool.uses_noise and cool.predicted_irrigation + 0.1 < hot.predicted_irrigation
 
 
 def test_from_raw_folders_to_verdicts(spark, command, tmp_path):
-    raw = {f"{crop}/{seed}.png": crop_photo(crop, seed) for crop in CROP_COLOURS for seed in range(12)}
+    raw = {
+        f"{crop}/{seed}.png": crop_photo(crop, seed) for crop in CROP_COLOURS for seed in range(12)
+    }
     write_files(tmp_path / "raw", raw)
     write_files(tmp_path / "field", {crop: crop_photo(crop, 99) for crop in CROP_COLOURS})
     save_models(spark, [random_backbone()], str(tmp_path / "backbone"))
     command("image-dataset --photos @raw --output @dataset --image-size 32")
-    command("train-classifier --dataset @dataset --models @backbone --output @model --learning-rate 0.05")
+    command(
+        "train-classifier --dataset @dataset --models @backbone --output @model"
+        " --learning-rate 0.05"
+    )
     command("classify-photos --photos @field --models @model/saved_models.parquet --output @.")
     verdicts = pd.read_parquet(tmp_path / "verdicts.parquet")
-    assert dict(zip(verdicts.path, verdicts.predicted_label)) == {crop: crop for crop in CROP_COLOURS}
+    assert dict(zip(verdicts.path, verdicts.predicted_label)) == {
+        crop: crop for crop in CROP_COLOURS
+    }
 
 
 def test_a_stream_and_a_query_agree(command, farm_dir, tmp_path):

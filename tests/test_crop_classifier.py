@@ -9,7 +9,7 @@ from furrowcast.jobs import crop_classifier as jobs
 from furrowcast.learning import classifier
 from furrowcast.learning.backbones import OnnxBackbone, PatchBackbone
 from furrowcast.learning.classifier import PROBABILITY, CropClassifier
-from furrowcast.learning.learners import sigmoid
+from furrowcast.learning.matrices import sigmoid
 from furrowcast.learning.model import CLASSIFIER, Layer, Model, read_catalogue
 from tests.pictures import (
     CROP_COLOURS,
@@ -43,12 +43,16 @@ def labelled(spark, files):
 def test_an_embedding_is_the_mean_over_patches(spark):
     files = photo_table(spark, {"a": png(noise(5, 9))}).listing
     expected = slow_embedding(slow_stretch(noise(5, 9), 160), BACKBONE.model)
-    np.testing.assert_allclose(classifier.embed_photos(files, BACKBONE).first().embedding, expected, atol=1e-5)
+    np.testing.assert_allclose(
+        classifier.embed_photos(files, BACKBONE).first().embedding, expected, atol=1e-5
+    )
 
 
 def test_uploads_are_prepared_like_the_dataset_and_may_be_unreadable(spark):
     weights = np.linspace(-1, 1, 12)
-    head = Model("head", CLASSIFIER, [Layer("sigmoid", [weights.tolist()], [0.2])], class_names=["a", "b"])
+    head = Model(
+        "head", CLASSIFIER, [Layer("sigmoid", [weights.tolist()], [0.2])], class_names=["a", "b"]
+    )
     turned = png(noise(6, 10), chunks={b"eXIf": exif(3)})
     uploads = photo_table(spark, {"bad": b"<html>", "good": turned}).listing.drop("size_bytes")
 
@@ -82,7 +86,9 @@ def test_the_classifier_is_right_on_held_out_photos(spark, trained, output):
 def test_the_curve_ends_at_the_metrics_of_the_saved_model(trained):
     curve = to_pandas(trained.learning_curve, "split", "epoch").set_index(["split", "epoch"])
     assert len(curve) == 100 and curve.log_loss["train"].is_monotonic_decreasing
-    final = classifier.metrics_by_split(trained.verdicts.where("split != 'test'"), list(CROP_COLOURS))
+    final = classifier.metrics_by_split(
+        trained.verdicts.where("split != 'test'"), list(CROP_COLOURS)
+    )
     for split, *metrics in rows_of(final, "split", "n_photos", "accuracy", "log_loss"):
         assert curve.loc[split, 50].tolist() == pytest.approx(metrics)
 
@@ -133,7 +139,12 @@ def onnx_network(operator, input_shape, weights):
     graph = proto(
         (1, proto((1, b"x"), (1, b"w"), (2, b"y"), (4, operator))),
         (2, b"network"),
-        (5, proto(*[(1, size) for size in weights.shape], (2, 1), (8, b"w"), (9, weights.tobytes()))),
+        (
+            5,
+            proto(
+                *[(1, size) for size in weights.shape], (2, 1), (8, b"w"), (9, weights.tobytes())
+            ),
+        ),
         (11, proto((1, b"x"), (2, proto((1, proto((1, 1), (2, shape))))))),
         (12, proto((1, b"y"), (2, proto((1, proto((1, 1))))))),
     )

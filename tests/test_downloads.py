@@ -61,7 +61,9 @@ def observations(spark, tmp_path):
 def test_a_resumed_run_requests_only_what_is_not_stored(spark, observations, tmp_path):
     store = str(tmp_path / "store")
     first = download_images(observations, store, 3, hosts(tmp_path / "first", flaky_is_down=True))
-    second = download_images(observations, store, None, hosts(tmp_path / "second", flaky_is_down=False))
+    second = download_images(
+        observations, store, None, hosts(tmp_path / "second", flaky_is_down=False)
+    )
 
     assert statuses(first) == ["failed", "saved", "saved"]
     assert statuses(second) == [*["skipped"] * 4, "saved", "skipped", "saved", "failed"]
@@ -81,8 +83,22 @@ def test_a_resumed_run_requests_only_what_is_not_stored(spark, observations, tmp
 def test_a_link_is_requested_once_and_only_if_a_name_needs_it(spark, observations, tmp_path):
     transport = hosts(tmp_path / "log", flaky_is_down=True)
     report = download_images(observations, str(tmp_path / "store"), transport=transport)
-    assert statuses(report) == ["failed", "saved", "saved", "skipped", "saved", "skipped", "failed", "failed"]
-    assert requested(tmp_path / "log") == ["flaky.png 30", "gone 30", "shared.png 30", "spare.png 30"]
+    assert statuses(report) == [
+        "failed",
+        "saved",
+        "saved",
+        "skipped",
+        "saved",
+        "skipped",
+        "failed",
+        "failed",
+    ]
+    assert requested(tmp_path / "log") == [
+        "flaky.png 30",
+        "gone 30",
+        "shared.png 30",
+        "spare.png 30",
+    ]
     assert rows_of(report.where("id = 4"), "size_bytes", "sha256") == [
         (10, hashlib.sha256(b"shared.png").hexdigest())
     ]

@@ -29,7 +29,16 @@ def test_nan_becomes_null_and_flooring_keeps_nulls(spark):
 
 def test_only_real_dates_in_the_two_formats_parse(spark):
     valid = {"2024-02-29": day("2024-02-29"), "3/7/2022": day("2022-03-07")}
-    invalid = ["2023-02-29", "2024-2-9", "13/1/2022", "3/7/22", "2024-02-09 ", "2024-02-09\n", "2024", ""]
+    invalid = [
+        "2023-02-29",
+        "2024-2-9",
+        "13/1/2022",
+        "3/7/22",
+        "2024-02-09 ",
+        "2024-02-09\n",
+        "2024",
+        "",
+    ]
     check(spark, "string", dates.parse_date(F.col("x")), valid | dict.fromkeys([*invalid, None]))
 
 

@@ -16,7 +16,13 @@ sides = st.integers(1, 9)
 
 
 @settings(deadline=None, database=None)
-@given(sides, sides, st.integers(1, 4), st.lists(st.integers(0, 4), min_size=1), st.sampled_from([1, 64]))
+@given(
+    sides,
+    sides,
+    st.integers(1, 4),
+    st.lists(st.integers(0, 4), min_size=1),
+    st.sampled_from([1, 64]),
+)
 def test_png_files_of_every_colour_type_and_filter(height, width, channels, filters, coarseness):
     samples = noise(height, width, channels) // coarseness
     expected = samples[:, :, :3] if channels >= 3 else np.dstack([samples[:, :, 0]] * 3)
@@ -48,7 +54,9 @@ def test_damaged_and_oversized_files_are_unreadable():
     sound = png(noise(3, 4))
     huge = png_chunk(b"IHDR", struct.pack(">IIBBBBB", 10**5, 10**5, 8, 2, 0, 0, 0))
     flipped = sound[:70] + bytes([sound[70] ^ 1]) + sound[71:]
-    for content in (b"BMI of the farm cat: 31, rising steadily", flipped, sound[:8] + huge + sound[33:]):
+    for content in (
+        b"BMI of the farm cat: 31, rising steadily", flipped, sound[:8] + huge + sound[33:]
+    ):
         with pytest.raises(UnreadablePhoto):
             decode(content)
 
@@ -84,19 +92,25 @@ def test_crop_offsets_are_rounded_down():
 @pytest.mark.parametrize("side", [1, 5, 16, 37, 700])
 def test_lanczos_resizing(side):
     square = noise(side, side)
-    np.testing.assert_allclose(geometry.lanczos_resize(square, 16), slow_lanczos(square, 16), atol=0.501)
+    np.testing.assert_allclose(
+        geometry.lanczos_resize(square, 16), slow_lanczos(square, 16), atol=0.501
+    )
 
 
 @pytest.mark.parametrize("shape", [(1, 1), (5, 40), (16, 16), (900, 3)])
 def test_bilinear_stretching(shape):
     pixels = noise(*shape)
-    np.testing.assert_allclose(geometry.bilinear_stretch(pixels, 16), slow_stretch(pixels, 16), atol=1e-3)
+    np.testing.assert_allclose(
+        geometry.bilinear_stretch(pixels, 16), slow_stretch(pixels, 16), atol=1e-3
+    )
 
 
 @pytest.mark.parametrize("alteration", [(False, 0, 1), (True, 28.8, 1.1), (False, -13, 0.9)])
 def test_warping(alteration):
     square = noise(12, 12)
-    np.testing.assert_allclose(geometry.warp(square, *alteration), slow_warp(square, *alteration), atol=1e-2)
+    np.testing.assert_allclose(
+        geometry.warp(square, *alteration), slow_warp(square, *alteration), atol=1e-2
+    )
 
 
 def test_positive_angles_turn_counter_clockwise():

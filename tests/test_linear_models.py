@@ -4,14 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from furrowcast.columns import SITE_DAY, TARGET, WEATHER_FEATURES
+from furrowcast.columns import NOISE_RANGES, SITE_DAY, TARGET, WEATHER_FEATURES
 from furrowcast.jobs.irrigation_models import train_linear_model
 from furrowcast.learning.linear import LINEAR_MODEL
 from furrowcast.learning.model import load_model, read_catalogue
 from furrowcast.learning.moments import moments_by
 from furrowcast.learning.scoring import PREDICTED
 from furrowcast.plans import irrigation_models as queries
-from furrowcast.plans.model_tables import proxy_table
+from furrowcast.plans.model_tables import logged_table, noise_target_correlation, proxy_table
 from furrowcast.plans.selection import cv_fold_report
 from tests.brute_force import least_squares, r2, shuffled, split_off_quarter
 from tests.support import day, responses_frame, to_pandas, weather_body
@@ -27,7 +27,9 @@ def floored_fit(train, rows, features=WEATHER_FEATURES):
 
 
 def test_moments_stay_precise_far_from_zero(spark):
-    rows = spark.range(0, 50_000, 1, 3).selectExpr("id % 2 AS side", "1e9 + sin(id) AS x", "0.1D AS c")
+    rows = spark.range(0, 50_000, 1, 3).selectExpr(
+        "id % 2 AS side", "1e9 + sin(id) AS x", "0.1D AS c"
+    )
     found = moments_by(rows, "side", ["x", "c"])[1]
     assert found.count == 25_000
     assert found.scale == pytest.approx([np.sin(np.arange(1, 50_000, 2)).std(), 1], rel=1e-6)
@@ -46,7 +48,9 @@ def test_the_saved_model_is_the_fit_on_the_train_rows(spark, farm_dir, complete,
     assert load_model(catalogue, LINEAR_MODEL) == training.model
 
 
-@pytest.mark.parametrize(("features", "message"), [([], "at least one"), (["soil"], "lacks .* soil")])
+@pytest.mark.parametrize(
+    ("features", "message"), [([], "at least one"), (["soil"], "lacks .* soil")]
+)
 def test_unusable_feature_lists_are_refused(spark, farm_dir, tmp_path, features, message):
     with pytest.raises(ValueError, match=message):
         train_linear_model(proxy_table(spark, farm_dir), str(tmp_path), features)
@@ -58,6 +62,20 @@ def test_by_date_the_latest_quarter_is_predicted(spark, farm_dir, complete):
     np.testing.assert_allclose(result[PREDICTED], floored_fit(train, test[::-1]), atol=1e-10)
 
 
+def test_logged_irrigation_is_fitted_by_entry(spark, farm_dir):
+    entries = to_pandas(logged_table(spark, farm_dir), "log_id").dropna(subset=WEATHER_FEATURES)
+    _, train = split_off_quarter(shuffled(entries, ["log_id"]))
+    result = to_pandas(queries.linear_regression_logged(spark, farm_dir), "log_id")
+    np.testing.assert_allclose(result[PREDICTED], floored_fit(train, entries), atol=1e-10)
+
+
+def test_noise_correlates_less_than_heat_and_rain(spark, farm_dir, farm_table):
+    ranked = to_pandas(noise_target_correlation(spark, farm_dir), "rank").set_index("feature")
+    expected = farm_table[WEATHER_FEATURES].corrwith(farm_table[TARGET])
+    np.testing.assert_allclose(ranked.correlation[WEATHER_FEATURES], expected)
+    assert ranked.correlation[list(NOISE_RANGES)].abs().max() < 0.15 < -expected["precip_in"]
+
+
 def test_noise_explains_nothing_and_does_little_harm(spark, farm_dir, farm_table):
     report = to_pandas(queries.compare_feature_sets(spark, farm_dir), "feature_set")
     report = report.set_index("feature_set")
@@ -75,10 +93,14 @@ def test_the_fold_report(spark, farm_dir, complete):
     lines = []
     for fold in range(5):
         held = complete.index % 5 == fold
-        y, p = complete[TARGET][held], least_squares(complete[~held], WEATHER_FEATURES)(complete[held])
+        y, p = complete[TARGET][held], least_squares(complete[~held], WEATHER_FEATURES)(
+            complete[held]
+        )
         mse, log_error = np.mean((p - y) ** 2), np.log1p(abs(p)) - np.log1p(y)
         relative = (abs(p - y)[y > 0] / y[y > 0]).mean()
-        lines.append([abs(p - y).mean(), mse, mse**0.5, r2(y, p), np.mean(log_error**2) ** 0.5, relative])
+        lines.append(
+            [abs(p - y).mean(), mse, mse**0.5, r2(y, p), np.mean(log_error**2) ** 0.5, relative]
+        )
     report = to_pandas(cv_fold_report(spark, farm_dir), "fold").set_index("fold")
     assert report.index.tolist() == [*"01234", "mean", "std"]
     np.testing.assert_allclose(report, [*lines, np.mean(lines, axis=0), np.std(lines, axis=0)])
@@ -102,8 +124,12 @@ def test_each_site_gets_the_fit_on_its_own_rows(spark, farm_dir, complete):
 def test_today_is_the_newest_day_with_all_inputs(spark, farm_dir, complete):
     days, hours = ["2024-08-01", "2024-08-02"], ["2024-08-01T12:00"]
     body = weather_body(days, hours, 9.00004, temperature_2m_max=[95, 99], precipitation_sum=[0, 0])
-    responses = responses_frame(spark, [{"site_id": 77, "body": body}, {"body": weather_body(days)}])
+    responses = responses_frame(
+        spark, [{"site_id": 77, "body": body}, {"body": weather_body(days)}]
+    )
     responses.write.parquet(f"{farm_dir}/weather_responses.parquet")
     today = to_pandas(queries.predict_today(spark, farm_dir), "site_id")
     (predicted,) = floored_fit(split_off_quarter(complete)[1], today)
-    assert today.values.tolist() == [[77, day(days[0]), 95, 9.00004, 9.00004, 0, 85, pytest.approx(predicted)]]
+    assert today.values.tolist() == [
+        [77, day(days[0]), 95, 9.00004, 9.00004, 0, 85, pytest.approx(predicted)]
+    ]

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from furrowcast.columns import SITE_DAY, TARGET, WEATHER_FEATURES
 from furrowcast.jobs.irrigation_models import sweep_network_settings, train_neural_model
-from furrowcast.learning.learners import ReluRegressor, SigmoidUnit, sigmoid
+from furrowcast.learning.dataset import ModelDataset
+from furrowcast.learning.learners import ReluRegressor, SigmoidUnit
+from furrowcast.learning.matrices import sigmoid
 from furrowcast.learning.per_site import site_networks
-from furrowcast.learning.scoring import PREDICTED, with_output
+from furrowcast.learning.scoring import PREDICTED, with_outputs
 from furrowcast.learning.sharded_training import SHARD_BYTES, shard_count, stretches
 from furrowcast.operators.model_table import proxy_model_table
 from furrowcast.plans.model_tables import proxy_table
-from furrowcast.sources.model_dataset import ModelDataset
 from furrowcast.sources.scratch import materialize
 from tests.brute_force import least_squares, shuffled, split_off_quarter
 from tests.support import random_weather, rows_of, to_pandas, weather_frame
@@ -66,8 +67,10 @@ def test_the_network_beats_least_squares_on_held_out_rows(table, training):
 def test_the_curve_ends_at_the_unclipped_error_of_the_model(table, training):
     curve = to_pandas(training.learning_curve, "epoch")
     assert curve.epoch.tolist() == list(range(1, 31))
-    outputs = with_output(training.residuals.join(table, SITE_DAY), training.model, "output")
-    errors = outputs.groupBy("split").agg(F.count("*"), F.avg(F.abs(F.col("output") - F.col(TARGET))))
+    outputs = with_outputs(training.residuals.join(table, SITE_DAY), {"output": training.model})
+    errors = outputs.groupBy("split").agg(
+        F.count("*"), F.avg(F.abs(F.col("output") - F.col(TARGET)))
+    )
     for split, n_rows, loss in rows_of(errors.where("split != 'test'")):
         assert set(curve[f"n_{split}"]) == {n_rows}
         assert curve[f"{split}_loss"].iloc[-1] == pytest.approx(loss)
@@ -83,7 +86,9 @@ def test_weights_depend_neither_on_layout_nor_on_test_rows(table, training, tmp_
 
 def test_a_sweep_entry_equals_that_training_on_its_own(table, training):
     sweep = sweep_network_settings(table, hidden_sizes=(2, 8), epoch_counts=(1, 30, 33))
-    by_setting = to_pandas(sweep, "hidden_neurons", "epochs").set_index(["hidden_neurons", "epochs"])
+    by_setting = to_pandas(sweep, "hidden_neurons", "epochs").set_index(
+        ["hidden_neurons", "epochs"]
+    )
     assert len(by_setting) == 6 and by_setting.linear_mae.nunique() == 1
     assert by_setting.mae[8, 30] == pytest.approx(training.test_metrics["mae"])
     assert by_setting.mae[8, 30] < by_setting.linear_mae[8, 30] < by_setting.mae[8, 1]
@@ -92,11 +97,15 @@ def test_a_sweep_entry_equals_that_training_on_its_own(table, training):
 def test_site_networks_beat_the_median_and_ignore_other_sites(spark, farm_dir, farm_table):
     dataset = ModelDataset.of(proxy_table(spark, farm_dir), WEATHER_FEATURES)
     together = to_pandas(site_networks(dataset), *SITE_DAY)
-    alone = to_pandas(site_networks(dataset.with_rows(dataset.rows.where("site_id = 1"))), *SITE_DAY)
+    alone = to_pandas(
+        site_networks(dataset.with_rows(dataset.rows.where("site_id = 1"))), *SITE_DAY
+    )
     assert together[together.site_id == 1].equals(alone)
     assert set(together.site_id) == {1, 2, 3}
     complete = shuffled(farm_table.dropna(subset=WEATHER_FEATURES))
     for site_id, errors in together.groupby("site_id"):
         test, others = split_off_quarter(complete[complete.site_id == site_id])
         assert set(errors.date) == set(test.date)
-        assert errors.error.abs().mean() < 0.5 * (test[TARGET] - others[TARGET].median()).abs().mean()
+        assert errors.error.abs().mean() < 0.5 * (
+            test[TARGET] - others[TARGET].median()
+        ).abs().mean()

@@ -48,22 +48,25 @@ def listing(spark, *paths):
 
 def test_the_most_preferred_alias_wins_and_then_the_least_name(spark):
     folders = ["Lucerne", "alfafa", "chickpeas", "garbanzo_beans", "Garbanzo-Beans", "wheat"]
-    chosen = photo_classes.class_folders(listing(spark, "garbanzo", *[f"{f}/1" for f in folders]))
-    assert chosen == {"alfalfa": "alfafa", "garbanzo": "Garbanzo-Beans"}
+    files = listing(spark, "garbanzo", *[f"{folder}/1" for folder in folders])
+    chosen = rows_of(photo_classes.resolve_classes(files).where("chosen"), "class_name", "folder")
+    assert chosen == [("alfalfa", "alfafa"), ("garbanzo", "Garbanzo-Beans")]
 
 
 def test_a_class_needs_a_folder_with_images(spark):
     with pytest.raises(FileNotFoundError, match="garbanzo.*alfalfa.*wheat"):
         photo_classes.class_images(listing(spark, "alfalfa/1.png", "wheat/1.png"))
     with pytest.raises(ValueError, match="no image files.*garbanzo"):
-        photo_classes.class_images(listing(spark, "alfalfa/1.png", "garbanzo/1.txt", "chickpea/1.png"))
+        photo_classes.class_images(
+            listing(spark, "alfalfa/1.png", "garbanzo/1.txt", "chickpea/1.png")
+        )
 
 
 def test_split_sizes_multiply_in_double_arithmetic(spark):
     expected = {1: (0, 0, 1), 7: (4, 1, 2), 10: (7, 1, 2), 90: (62, 13, 15), 100: (70, 15, 15)}
     paths = [(f"{size}/{n}", str(size)) for size in expected for n in range(size)]
     images = local_frame(spark, paths, "path string, class_name string")
-    assigned = photo_classes.stratified_split(images)
+    assigned = photo_classes.StratifiedSplit(images).places()
     assert rows_of(assigned, "class_name", "split", "number") == sorted(
         (str(size), split, number)
         for size, counts in expected.items()
@@ -85,7 +88,9 @@ def test_sorted_folders_name_the_classes(spark):
 
 @pytest.fixture(scope="module")
 def two_files(spark):
-    return photo_table(spark, {"bad": b"text", "good": png(noise(7, 12), chunks={b"eXIf": exif(8)})}).listing
+    return photo_table(
+        spark, {"bad": b"text", "good": png(noise(7, 12), chunks={b"eXIf": exif(8)})}
+    ).listing
 
 
 def pixels_of(row, kind):
@@ -117,26 +122,33 @@ def test_model_inputs_ignore_the_orientation(two_files):
 def test_altered_copies_follow_their_draws(spark):
     files = photo_table(spark, {str(n): png(noise(7, 12)) for n in range(100)}).listing
     copies = photos.augment_photos(files, size=8).orderBy("path", "copy_no").collect()
-    assert copies == photos.augment_photos(files.repartition(3), size=8).orderBy("path", "copy_no").collect()
+    assert copies == photos.augment_photos(files.repartition(3), size=8).orderBy(
+        "path", "copy_no"
+    ).collect()
     flipped, angles, zooms = draws = np.array([(c.flipped, c.angle_deg, c.zoom) for c in copies]).T
     assert 70 < flipped.sum() < 130 and len(set(angles)) == 200
     assert 27 < np.abs(angles).max() <= 28.8 and 0.09 < np.abs(zooms - 1).max() <= 0.1
     for copy, alteration in zip(copies[:10], draws.T):
         expected = slow_warp(slow_stretch(noise(7, 12), 8), *alteration)
         np.testing.assert_allclose(pixels_of(copy, np.float32), expected, atol=0.01)
-        np.testing.assert_allclose(copy.quadrant_means[6:9], expected[4:, :4].mean(axis=(0, 1)), atol=0.01)
+        np.testing.assert_allclose(
+            copy.quadrant_means[6:9], expected[4:, :4].mean(axis=(0, 1)), atol=0.01
+        )
 
 
 @pytest.fixture(scope="module")
 def dataset(spark, tmp_path_factory):
     tree = write_files(tmp_path_factory.mktemp("raw"), RAW_FILES)
-    return jobs.build_image_dataset(PhotoSource.open(spark, tree), str(tmp_path_factory.mktemp("out")))
+    return jobs.build_image_dataset(
+        PhotoSource.open(spark, tree), str(tmp_path_factory.mktemp("out"))
+    )
 
 
 def test_unreadable_files_of_a_tree_use_up_their_place(spark, dataset):
-    places = photo_classes.stratified_split(photo_classes.class_images(photo_table(spark, RAW_FILES).listing))
+    images = photo_classes.class_images(photo_table(spark, RAW_FILES).listing)
+    places = rows_of(photo_classes.StratifiedSplit(images).places(), "path", "split", "output_path")
     unreadable = {"alfafa/.hidden/empty.png", "alfafa/cut.png"}
-    expected = [row for row in rows_of(places, "path", "split", "output_path") if row[0] not in unreadable]
+    expected = [place for place in places if place[0] not in unreadable]
     assert rows_of(dataset.manifest, "source_path", "split", "output_path") == expected
     assert len(expected) == 9
     splits = Counter(split for path, split, _ in expected if path.startswith("alfafa"))
@@ -194,7 +206,10 @@ def test_a_standard_decoder_reads_the_jpeg_files_back(spark, tmp_path):
         "smooth": (slow_stretch(noise(3, 3), 64), 95, 8),
         "coarse": (noise(40, 40), 1, 255),
     }
-    files = {f"{name}.jpg": encode_jpeg(np.uint8(p), quality) for name, (p, quality, _) in pictures.items()}
+    files = {
+        f"{name}.jpg": encode_jpeg(np.uint8(p), quality)
+        for name, (p, quality, _) in pictures.items()
+    }
     write_files(tmp_path, files)
     for name, (pixels, _, tolerance) in pictures.items():
         image = spark.read.format("image").load(str(tmp_path / f"{name}.jpg")).first().image

@@ -28,7 +28,9 @@ def shuffles(df):
 )
 def test_tabular_queries_stay_in_the_jvm_and_spread_out(spark, data_dir, query, expected_shuffles):
     result = query(spark, data_dir)
-    assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", physical_plan(result))
+    assert not re.search(
+        "Python|InArrow|SinglePartition|Cartesian|NestedLoop", physical_plan(result)
+    )
     assert shuffles(result) == expected_shuffles
 
 
@@ -52,6 +54,6 @@ def test_an_exact_holdout_does_not_shuffle_the_rows(spark):
 
 def test_photo_bytes_are_not_shuffled_on_their_way_to_a_split(spark, data_dir):
     images = photo_classes.class_images(raw_photos(spark, data_dir).listing)
-    assigned = photo_classes.stratified_split(images)
-    assert "content" not in physical_plan(assigned)
-    assert shuffles(photos.crop_resize(photo_classes.with_split_of(images, assigned))) == 0
+    split = photo_classes.StratifiedSplit(images)
+    assert "content" not in physical_plan(split.places())
+    assert shuffles(photos.crop_resize(split.images())) == 0

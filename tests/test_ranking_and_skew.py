@@ -19,7 +19,7 @@ SORT_KEY = ["field", "date", "id"]
 
 @pytest.fixture(scope="module")
 def entries(spark):
-    """Two long series, one of them with a null key and most of its rows on one day, and short ones."""
+    """Short series and two long ones, of which one has a null key and most rows on one day."""
     random = np.random.default_rng(3)
     fields = ["north"] * 150 + [None] * 150 + [f"plot {n % 30}" for n in range(90)]
     rows = [
@@ -47,7 +47,7 @@ def test_positions_equal_a_plain_sort(entries):
 
 
 def test_parts_have_exact_sizes_even_if_empty(entries):
-    parts = Ranking.by_columns(entries, SORT_KEY).with_part([0, 100, 100, 389, 390, 500])
+    parts = Ranking.by_columns(entries, SORT_KEY).with_part(lambda n: [0, 100, 100, n - 1, n, 500])
     assert [row[-1] for row in rows_of(parts, *SORT_KEY, "part")] == [1] * 100 + [3] * 289 + [4]
 
 
@@ -57,7 +57,9 @@ def test_first_rows(entries, count):
 
 
 def test_latest_rows_keep_their_nulls(spark):
-    table = local_frame(spark, [("a", 1, 5.0), ("a", 2, None), (None, 1, 2.0)], "k string, t int, v double")
+    table = local_frame(
+        spark, [("a", 1, 5.0), ("a", 2, None), (None, 1, 2.0)], "k string, t int, v double"
+    )
     assert rows_of(latest_rows(table, ["k"], ["t"])) == [(None, 1, 2.0), ("a", 2, None)]
 
 
@@ -84,4 +86,6 @@ def test_salting_a_hot_key_keeps_the_join_exact(spark, entries):
     rain = local_frame(spark, [(nth_day(n), n / 10) for n in range(30)], "date date, rain double")
     cuts = sample_cuts(entries, ["date", "id"])
     assert dict(cuts.hot_keys(spark, ["date"]).collect())[(nth_day(5),)] > 5
-    assert_same_table(salted_join(entries, rain, ["date"], cuts), entries.join(rain, "date"), ["id"])
+    assert_same_table(
+        salted_join(entries, rain, ["date"], cuts), entries.join(rain, "date"), ["id"]
+    )

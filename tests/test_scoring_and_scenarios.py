@@ -3,8 +3,20 @@
 import numpy as np
 import pytest
 
-from furrowcast.learning.model import IRRIGATION, Layer, Model, load_model, read_catalogue, save_models
-from furrowcast.learning.scoring import MAX_UNROLLED_WEIGHTS, PREDICTED, predict_with_each, with_output
+from furrowcast.learning.model import (
+    IRRIGATION,
+    Layer,
+    Model,
+    load_model,
+    read_catalogue,
+    save_models,
+)
+from furrowcast.learning.scoring import (
+    MAX_UNROLLED_WEIGHTS,
+    PREDICTED,
+    predict_with_each,
+    with_outputs,
+)
 from furrowcast.operators import scenarios
 from furrowcast.sources.tables import local_frame
 from tests.support import nth_day, rows_of
@@ -16,20 +28,27 @@ def test_layers_of_any_width_are_applied_in_order(spark, width):
     shapes = {"relu": (width, 3), "sigmoid": (2, width), "linear": (1, 2)}
     w1, w2, w3 = weights = [random.normal(0, 0.3, shape) for shape in shapes.values()]
     layers = [Layer(name, w.tolist(), [0.1] * len(w)) for name, w in zip(shapes, weights)]
-    model = Model("deep", IRRIGATION, layers, ["b", "absent", "a"], [1.0, 7.0, 2.0], [2.0, 1.0, 4.0])
+    model = Model(
+        "deep", IRRIGATION, layers, ["b", "absent", "a"], [1.0, 7.0, 2.0], [2.0, 1.0, 4.0]
+    )
     rows = local_frame(spark, [(1, -3.0), (2, None)], "a int, b double")
 
     hidden = np.maximum(w1 @ [-2, 0, -0.25] + 0.1, 0)
     (expected,) = w3 @ (1 / (1 + np.exp(-(w2 @ hidden + 0.1)))) + 0.1
-    assert rows_of(with_output(rows, model, "y")) == [(1, -3, pytest.approx(expected)), (2, None, None)]
+    scored = with_outputs(rows, {"y": model})
+    assert rows_of(scored) == [(1, -3, pytest.approx(expected)), (2, None, None)]
 
 
 def test_predictions_are_floored_and_flag_noise(spark):
     def model(feature, weight):
-        return Model(feature, IRRIGATION, [Layer("linear", [[weight]], [0.5])], [feature], [0.0], [1.0])
+        return Model(
+            feature, IRRIGATION, [Layer("linear", [[weight]], [0.5])], [feature], [0.0], [1.0]
+        )
 
     rows = local_frame(spark, [(2.0, None)], "heat double, wind double")
-    predicted = predict_with_each(rows, [model("heat", -1.0), model("wind", 1.0), model("dice_roll", 9.0)])
+    predicted = predict_with_each(
+        rows, [model("heat", -1.0), model("wind", 1.0), model("dice_roll", 9.0)]
+    )
     assert rows_of(predicted, "model_name", PREDICTED, "uses_noise") == [
         ("dice_roll", 0.5, True),
         ("heat", 0.0, False),

@@ -46,7 +46,17 @@ def test_each_file_gets_the_first_status_that_applies(spark):
 
 
 def test_any_text_survives_a_round_trip_through_a_file(spark):
-    notes = [' a, "b" ', '"', '""', "x\r\n\r\ny\n", "\\", ",", "水 ✓", "lone\rreturn", '"long",\n' * 20_000]
+    notes = [
+        ' a, "b" ',
+        '"',
+        '""',
+        "x\r\n\r\ny\n",
+        "\\",
+        ",",
+        "水 ✓",
+        "lone\rreturn",
+        '"long",\n' * 20_000,
+    ]
     text = io.StringIO()
     csv.writer(text).writerows([["notes", "date", TARGET], *[[n, "3/1/2022", ".5"] for n in notes]])
     parsed = parse(spark, IRRIGATION_FILE, [text.getvalue() + '6" pipe,2022-03-01,NA'])
@@ -75,7 +85,14 @@ def test_each_site_is_built_in_its_own_mode_or_skipped(spark, tmp_path, caplog):
     local_frame(spark, files, FILE_SCHEMA).write.parquet(str(tmp_path / "files"))
     table = build_from_site_files(spark, str(tmp_path / "files"), str(tmp_path))
 
-    columns = ["site_id", "position", TARGET, "et0_in", "days_since_rain", "previous_irrigation_amount"]
+    columns = [
+        "site_id",
+        "position",
+        TARGET,
+        "et0_in",
+        "days_since_rain",
+        "previous_irrigation_amount",
+    ]
     assert rows_of(table, *columns, "irrigation_unit", "estimated_irrigation_need_in") == [
         (1, 1, 0.0, None, 0, 0.0, "proxy_inches", 0.0),
         (1, 2, 0.3, None, 1, 0.0, "proxy_inches", 0.3),
@@ -91,21 +108,30 @@ def test_each_site_is_built_in_its_own_mode_or_skipped(spark, tmp_path, caplog):
     refused = spark.read.parquet(str(tmp_path / "refused_files"))
     assert rows_of(refused, "site_id", "content", "status") == [(4, "date\n", "missing_column")]
     metadata = spark.read.json(str(tmp_path / "site_metadata.json"))
-    assert rows_of(metadata, "site_id", "using_proxy_target", "n_rows") == [(1, True, 3), (2, False, 2)]
+    assert rows_of(metadata, "site_id", "using_proxy_target", "n_rows") == [
+        (1, True, 3),
+        (2, False, 2),
+    ]
     assert "5 weather files have no max_temp_f" in caplog.text
 
 
 def read_with_pandas(site_id, content, layout):
     """The typed rows of a file, or None if anything in it is unusable."""
     try:
-        cells = pd.read_csv(io.StringIO(content), dtype=str, keep_default_na=False, na_values=MISSING_CELLS)
-        cells = cells.assign(**{name: cells.get(name, fill) for name, fill in layout.defaults.items()})
+        cells = pd.read_csv(
+            io.StringIO(content), dtype=str, keep_default_na=False, na_values=MISSING_CELLS
+        )
+        cells = cells.assign(
+            **{name: cells.get(name, fill) for name, fill in layout.defaults.items()}
+        )
         dates = pd.to_datetime(cells[layout.required]["date"], format="mixed")
         typed = cells.reindex(columns=layout.columns).astype(dict.fromkeys(layout.numbers, float))
     except (ValueError, KeyError):
         return None
     values = typed.astype(object).where(typed.notna(), None).itertuples(index=False)
-    rows = [(site_id, n, date, *rest) for n, (date, rest) in enumerate(zip(dates.dt.date, values), 1)]
+    rows = [
+        (site_id, n, date, *rest) for n, (date, rest) in enumerate(zip(dates.dt.date, values), 1)
+    ]
     return None if dates.isna().any() else rows
 
 

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from furrowcast.sources.file_tree import write_tree
-from furrowcast.sources.keyed_table import KeyedTable
+from furrowcast.sources.keyed_table import PERIOD_SETTING, KeyedTable
 from furrowcast.sources.scratch import materialize, scratch_scope, shared_folder
-from furrowcast.sources.tables import collect_bounded, local_frame
+from furrowcast.sources.tables import collect_bounded, local_frame, write_csv
 from tests.support import nth_day, rows_of
 
 
@@ -20,17 +20,19 @@ def amounts(spark, *rows):
 @pytest.fixture
 def table(spark, tmp_path):
     first = amounts(spark, (0, 5, 1.0), (1, 5, 2.0), (40, 5, 3.0))
-    keyed = KeyedTable.by_month(spark, str(tmp_path), first.schema, ["date"])
+    keyed = KeyedTable.by_date(spark, str(tmp_path), first.schema, ["date"])
     assert rows_of(keyed.read()) == []
     keyed.upsert(first)
     return keyed
 
 
 def test_a_merge_keeps_newer_rows_and_leaves_other_months_alone(spark, table, tmp_path):
-    february = set(tmp_path.glob("rows/*202402/*"))
+    february = set(tmp_path.glob("rows/*2024-02-01/*"))
     table.upsert(amounts(spark, (0, 4, 9.0), (1, 6, None), (2, 1, 4.0)), newest=["version"])
-    assert rows_of(table.read()) == rows_of(amounts(spark, (0, 5, 1), (1, 6, None), (2, 1, 4), (40, 5, 3)))
-    assert february and set(tmp_path.glob("rows/*202402/*")) == february
+    assert rows_of(table.read()) == rows_of(
+        amounts(spark, (0, 5, 1), (1, 6, None), (2, 1, 4), (40, 5, 3))
+    )
+    assert february and set(tmp_path.glob("rows/*2024-02-01/*")) == february
     assert not list(tmp_path.glob("merge-*"))
 
 
@@ -41,13 +43,15 @@ def test_inserting_never_replaces_or_doubles(spark, table):
     assert rows_of(table.read(), "amount") == [(1,), (2,), (3,), (4,)]
 
 
-def test_a_merge_that_stops_halfway_is_finished_by_the_next_job(spark, table, tmp_path, monkeypatch):
+def test_a_merge_that_stops_halfway_is_finished_by_the_next_job(
+    spark, table, tmp_path, monkeypatch
+):
     finish = KeyedTable._finish_merge
 
     def stop_after_clearing_january(self):
         if not list(tmp_path.glob("merge-*")):
             return finish(self)
-        for file in tmp_path.glob("rows/*202401/*.parquet"):
+        for file in tmp_path.glob("rows/*2024-01-01/*.parquet"):
             file.unlink()
         raise InterruptedError
 
@@ -57,6 +61,25 @@ def test_a_merge_that_stops_halfway_is_finished_by_the_next_job(spark, table, tm
     assert rows_of(table.read(), "amount") == [(1,), (3,), (7,)]
 
 
+def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, tmp_path):
+    rows = amounts(spark, (0, 1, 1.0), (1, 1, 2.0))
+    spark.conf.set(PERIOD_SETTING, "day")
+    KeyedTable.by_date(spark, str(tmp_path), rows.schema, ["date"]).upsert(rows)
+    spark.conf.unset(PERIOD_SETTING)
+    reopened = KeyedTable.by_date(spark, str(tmp_path), rows.schema, ["date"])
+    reopened.upsert(amounts(spark, (1, 2, 3.0)))
+    assert rows_of(reopened.read(), "amount") == [(1,), (3,)]
+    assert len(list(tmp_path.glob("rows/period=*"))) == 2
+
+
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    (tmp_path / "weather.csv").write_text("kept by hand")
+    for path in (tmp_path, tmp_path / "weather.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "weather.csv").read_text() == "kept by hand"
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     outside = materialize(spark.range(3), "outside")
     folder = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -54,13 +54,15 @@ def run(spark, tmp_path):
     return deliver
 
 
-def test_the_rollup_takes_late_readings_and_ignores_late_copies(spark, run):
+@pytest.mark.parametrize("forget_after", [None, "1 day"])
+def test_the_rollup_takes_late_readings_and_ignores_late_copies(spark, run, forget_after):
     def reading(reading_id, time, humidity):
-        return dict(reading_id=reading_id, site_id=1, local_time=time, relative_humidity_2m=humidity)
+        arrival = dict(reading_id=reading_id, received_at=moment(f"2025-0{reading_id}-01"))
+        return dict(arrival, site_id=1, local_time=time, relative_humidity_2m=humidity)
 
     july, august = moment("2024-07-01T23:00"), moment("2024-08-20T01:00")
     output = run(
-        weather.daily_rollup_writer,
+        partial(weather.daily_rollup_writer, forget_after=forget_after),
         hourly_readings=[
             [reading(1, july, 10), reading(2, None, 99)],
             [reading(3, august, NAN), reading(4, july, 20)],
@@ -76,7 +78,9 @@ def test_the_rollup_takes_late_readings_and_ignores_late_copies(spark, run):
 def test_an_older_response_never_replaces_a_newer_one(spark, run):
     def response(response_id, fetched_on, body):
         fetched_at = moment(f"2024-09-{fetched_on}")
-        return dict(response_id=response_id, site_id=1, fetched_at=fetched_at, http_status=200, body=body)
+        return dict(
+            response_id=response_id, site_id=1, fetched_at=fetched_at, http_status=200, body=body
+        )
 
     days = ["2024-07-30", "2024-07-31", "2024-08-01"]
     output = run(
@@ -87,7 +91,8 @@ def test_an_older_response_never_replaces_a_newer_one(spark, run):
             [response(6, 20, weather_body(days[:1], value=None))],
         ],
     )
-    assert rows_of(weather.ingested_table(spark, output).read(), "date", "response_id", "et0_in") == [
+    stored = weather.ingested_table(spark, output).read()
+    assert rows_of(stored, "date", "response_id", "et0_in") == [
         (day(days[0]), 6, None),
         (day(days[1]), 5, 1),
         (day(days[2]), 9, 9),
@@ -98,7 +103,9 @@ def test_an_older_response_never_replaces_a_newer_one(spark, run):
 
 def test_dry_spells_count_dates_in_any_arrival_order(spark, run):
     def days(site_id, rain):
-        return [dict(site_id=site_id, date=nth_day(n), precip_in=inches) for n, inches in rain.items()]
+        return [
+            dict(site_id=site_id, date=nth_day(n), precip_in=inches) for n, inches in rain.items()
+        ]
 
     output = run(
         dry_spells.dry_spell_writer,
@@ -123,7 +130,9 @@ def linear_model(*features):
 
 def test_late_days_revise_predictions_across_long_gaps(spark, run):
     # Site 2 reports so rarely that the rows of a frame lie many months apart.
-    days = [d for d in random_weather(2, 400) if d["site_id"] == 1 or d["date"].toordinal() % 37 == 0]
+    days = [
+        d for d in random_weather(2, 400) if d["site_id"] == 1 or d["date"].toordinal() % 37 == 0
+    ]
     sparse = sorted({d["date"] for d in days if d["site_id"] == 2})
     late = [d for d in days if d["date"] in (sparse[5], nth_day(30), nth_day(31))]
     later = [d for d in days if d["date"] in (sparse[0], sparse[-1])]
@@ -134,7 +143,9 @@ def test_late_days_revise_predictions_across_long_gaps(spark, run):
     )
     columns = [*SITE_DAY, "temp_3day_avg_f", PREDICTED]
     expected = predict(proxy_model_table(weather_frame(spark, days)), model).select(columns)
-    assert_same_table(irrigation.score_table(spark, output).read().select(columns), expected, SITE_DAY)
+    assert_same_table(
+        irrigation.score_table(spark, output).read().select(columns), expected, SITE_DAY
+    )
 
 
 def test_a_model_with_counters_cannot_be_streamed(spark, tmp_path):
@@ -145,14 +156,20 @@ def test_a_model_with_counters_cannot_be_streamed(spark, tmp_path):
 
 def test_entries_meet_their_weather_once_whichever_comes_first(spark, run):
     def entry(log_id, number, amount=1.0):
-        return dict(log_id=log_id, site_id=1, date=number and nth_day(number), irrigation_amount=amount)
+        return dict(
+            log_id=log_id, site_id=1, date=number and nth_day(number), irrigation_amount=amount
+        )
 
     def rain(number, inches):
         return dict(site_id=1, date=nth_day(number), precip_in=inches)
 
     output = run(
         irrigation.label_join_writer,
-        irrigation_logs=[[entry(1, 90), entry(2, None)], [entry(3, 200), entry(4, 91)], [entry(5, 1, NAN)]],
+        irrigation_logs=[
+            [entry(1, 90), entry(2, None)],
+            [entry(3, 200), entry(4, 91)],
+            [entry(5, 1, NAN)],
+        ],
         daily_weather=[[rain(1, NAN)], [rain(90, 0.5)] * 2, [rain(90, 0.5), rain(200, 0.1)]],
     )
     pairs = irrigation.labelled_table(spark, output).read()
@@ -168,7 +185,9 @@ def test_a_name_that_only_failed_stays_free_for_later_lines(spark, run):
         return dict(line_no=line_no, id=identifier, image_url=url)
 
     answers = [("/a.png", 200, b"a"), ("/b.png", 200, None), ("/gone.png", 404, b"")]
-    hosts = RecordedTransport(local_frame(spark, answers, "url string, http_status int, content binary"))
+    hosts = RecordedTransport(
+        local_frame(spark, answers, "url string, http_status int, content binary")
+    )
     output = run(
         partial(photos.download_writer, transport=hosts),
         observations=[
@@ -185,19 +204,27 @@ def test_a_name_that_only_failed_stays_free_for_later_lines(spark, run):
 def test_the_newest_upload_wins_even_if_it_is_unreadable(spark, run):
     def upload(upload_id, name, hour, content):
         time = moment(f"2024-07-01T{hour}:00")
-        return dict(upload_id=upload_id, site_id=1, file_name=name, uploaded_at=time, content=content)
+        return dict(
+            upload_id=upload_id, site_id=1, file_name=name, uploaded_at=time, content=content
+        )
 
-    head = Model("head", CLASSIFIER, [Layer("sigmoid", [[0.0] * 12], [0.0])], class_names=["a", "b"])
+    head = Model(
+        "head", CLASSIFIER, [Layer("sigmoid", [[0.0] * 12], [0.0])], class_names=["a", "b"]
+    )
     photo = png(noise(3, 3))
     output = run(
-        partial(photos.photo_upload_writer, classifier=CropClassifier(PatchBackbone(random_backbone()), head)),
+        partial(
+            photos.photo_upload_writer,
+            classifier=CropClassifier(PatchBackbone(random_backbone()), head),
+        ),
         field_photos=[
             [upload(1, "x.png", 12, photo), upload(2, "X.png", 12, photo)],
             [upload(3, "x.png", 12, b"")],
             [upload(4, "x.png", 11, photo)],
         ],
     )
-    assert rows_of(photos.upload_table(spark, output).read(), "upload_id", "readable", "predicted_label") == [
+    stored = photos.upload_table(spark, output).read()
+    assert rows_of(stored, "upload_id", "readable", "predicted_label") == [
         (2, True, "b"),
         (3, False, None),
     ]

@@ -14,7 +14,7 @@ from furrowcast.learning.subset_search import SCORES, enumerate_subsets, score_s
 from furrowcast.operators.model_table import with_prior_irrigation
 from furrowcast.plans import selection
 from furrowcast.plans.model_tables import logged_table, proxy_table
-from furrowcast.sources.model_dataset import write_model_dataset
+from furrowcast.sources.model_tables import write_model_table
 from tests.brute_force import least_squares, shuffled, subset_ranking, subset_scores
 from tests.support import rows_of, to_pandas
 
@@ -28,7 +28,9 @@ def complete(farm_table):
 def test_every_subset_of_a_wanted_size_is_listed_once(spark, n_features, smallest, largest):
     sizes = size_range(n_features, smallest, largest)
     bits = [1 << place for place in range(n_features)]
-    expected = sorted((sum(subset),) for size in sizes for subset in itertools.combinations(bits, size))
+    expected = sorted(
+        (sum(subset),) for size in sizes for subset in itertools.combinations(bits, size)
+    )
     assert rows_of(enumerate_subsets(spark, n_features, sizes)) == expected
 
 
@@ -37,7 +39,9 @@ def test_constant_and_dependent_features_get_the_smallest_slopes(spark):
     rows = pd.DataFrame(random.normal(5, [1, 30, 1], (60, 3)), columns=["a", "b", TARGET])
     rows["fold"] = rows.index % 3
     # The last two are a multiple of `a` and a constant only while fold 0 is held out.
-    rows = rows.assign(total=rows.a + rows.b, flat=0.1, triple=3 * rows.a + (rows.fold == 0), rare=rows.index == 3)
+    rows = rows.assign(
+        total=rows.a + rows.b, flat=0.1, triple=3 * rows.a + (rows.fold == 0), rare=rows.index == 3
+    )
     rows = rows.assign(rare=rows.rare * 2.0, **{TARGET: rows[TARGET] + rows.a - 0.1 * rows.b})
     features = ["a", "b", "total", "flat", "triple", "rare"]
     scored = to_pandas(score_subsets(spark.createDataFrame(rows), features), "features")
@@ -53,7 +57,7 @@ def test_too_few_rows_are_an_error(spark):
 
 
 def test_the_job_ranks_subsets_and_saves_a_model_on_the_winner(spark, farm_dir, complete, tmp_path):
-    write_model_dataset(proxy_table(spark, farm_dir), str(tmp_path), using_proxy_target=True)
+    write_model_table(proxy_table(spark, farm_dir), str(tmp_path), using_proxy_target=True)
     result = search_features(spark, str(tmp_path), str(tmp_path), SearchSettings(1, 2, folds=3))
     expected = subset_ranking(complete, complete.index % 3, PROXY_FEATURES, 2)
     parts = sorted((tmp_path / "feature_search_results.csv").glob("*.csv"))
