@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from furrowcast.cli.command import Arguments, Commands, add_command
 from furrowcast.jobs import model_dataset as dataset_jobs
+from furrowcast.jobs import refresh as refresh_jobs
 from furrowcast.jobs import weather as weather_jobs
 from furrowcast.jobs.site_files import build_from_site_files
 from furrowcast.operators.weather import backfill_sites
@@ -42,7 +43,7 @@ def model_dataset(spark: SparkSession, args: Arguments) -> None:
 
 def refresh_model_dataset(spark: SparkSession, args: Arguments) -> None:
     """Merge new or late weather days into the proxy model table in the output folder."""
-    dataset_jobs.refresh_model_dataset(read_weather(spark, args.weather), args.output)
+    refresh_jobs.refresh_model_dataset(read_weather(spark, args.weather), args.output)
 
 
 def register(commands: Commands) -> None:

@@ -18,7 +18,13 @@ MEASURES = [
 # Features of the model table. Evapotranspiration would give the proxy target away, so only
 # tables with logged irrigation offer it.
 PROXY_FEATURES = [
-    *(measure for measure in MEASURES if measure != "et0_in"),
+    "max_temp_f",
+    "min_temp_f",
+    "mean_temp_f",
+    "mean_humidity_pct",
+    "precip_in",
+    "avg_wind_mph",
+    "max_wind_mph",
     "temp_3day_avg_f",
     "temp_5day_avg_f",
     "precip_3day_sum_in",

@@ -1,4 +1,4 @@
-"""Names and constants for generated expressions."""
+"""Building blocks of generated expressions."""
 
 import json
 from typing import Any
@@ -21,3 +21,8 @@ def sql_double(value: float) -> str:
 def array_constant(values: list[Any], array_type: str | ArrayType) -> Column:
     """A nested array as one constant, where `lit` would add a plan node for every element."""
     return F.from_json(F.lit(json.dumps(values, default=lambda day: day.isoformat())), array_type)
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly value behind a generator, so that later filters do not inline and repeat it."""
+    return F.explode(F.array(value))

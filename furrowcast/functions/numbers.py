@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furrowcast.functions.literals import quoted, sql_double
+from furrowcast.functions.expressions import quoted, sql_double
 
 
 def nan_to_null(name: str) -> Column:

@@ -102,21 +102,19 @@ def _unfilter(differences: np.ndarray, filters: np.ndarray) -> np.ndarray:
     if not filters.any():
         return differences
     height, width, channels = differences.shape
-    # Pixel (y, x) sits at [y + x + 2, y + 1]; the cells around the picture stay 0.
-    sheared = np.zeros((height + width + 1, height + 1, channels), np.int16)
-    y, x = np.ogrid[:height, :width]
-    sheared[y + x + 2, y + 1] = differences
+    # With a border of zeros above and to the left, a diagonal is every `width`-th cell.
+    cells = np.pad(differences, ((1, 0), (1, 0), (0, 0))).reshape(-1, channels).astype(np.int16)
     for diagonal in range(height + width - 1):
         first, stop = max(0, diagonal - width + 1), min(height, diagonal + 1)
-        left, up = sheared[diagonal + 1, first + 1 : stop + 1], sheared[diagonal + 1, first:stop]
-        corner = sheared[diagonal, first:stop]
+        corner, up, left, current = (
+            cells[diagonal + offset :: width][first:stop] for offset in (0, 1, width + 1, width + 2)
+        )
         to_left, to_up, to_corner = np.abs([up - corner, left - corner, left + up - 2 * corner])
         nearer = np.where(to_up <= to_corner, up, corner)
         paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, nearer)
-        current = sheared[diagonal + 2, first + 1 : stop + 1]
         current += filters[first:stop, None].choose([0, left, up, (left + up) >> 1, paeth])
         current &= 255
-    return sheared[y + x + 2, y + 1].astype(np.uint8)
+    return cells.reshape(height + 1, width + 1, channels)[1:, 1:].astype(np.uint8)
 
 
 def _exif_orientation(exif: bytes) -> int:

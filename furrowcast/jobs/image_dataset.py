@@ -45,6 +45,8 @@ from furrowcast.sources.tables import (
 log = logging.getLogger(__name__)
 
 IMAGES, MANIFEST = "images", "dataset_manifest"
+# A reader holds a whole row group of pixels in memory, so those are kept small.
+_PIXEL_OPTIONS = {"parquet.block.size": 32 << 20}
 _SIZES = ["original_width", "original_height", "width", "height"]
 
 
@@ -108,7 +110,9 @@ def build_image_dataset(
 
     prepared = crop_resize(source.read(split.images()), settings.image_size)
     stored = prepared.select("path", "readable", "error", *_SIZES, "pixels", "split", "class_name")
-    files = write_parquet(stored, table_path(output, IMAGES), ["split", "class_name"])
+    files = write_parquet(
+        stored, table_path(output, IMAGES), ["split", "class_name"], **_PIXEL_OPTIONS
+    )
 
     named = files.where("readable").join(split.places().select("path", "output_path"), "path")
     manifest = named.selectExpr(

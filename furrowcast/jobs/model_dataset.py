@@ -1,21 +1,14 @@
-"""Building the model table from daily weather, and keeping a stored one up to date."""
+"""Building and storing the model table from daily weather or raw responses."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from furrowcast.columns import SITE_DAY
-from furrowcast.jobs.weather import WEATHER_TABLE, build_weather_table, weather_store
-from furrowcast.operators.cleaning import ensure_measures
-from furrowcast.operators.model_table import PROXY_INPUTS, logged_model_table, proxy_model_table
-from furrowcast.operators.weather import distinct_days
-from furrowcast.sources.files import join_path
+from furrowcast.jobs.weather import WEATHER_TABLE, build_weather_table
+from furrowcast.operators.model_table import logged_model_table, proxy_model_table
 from furrowcast.sources.inputs import read_irrigation_log, read_weather
-from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.model_tables import write_metadata, write_model_table
-from furrowcast.sources.scratch import materialize
-from furrowcast.sources.tables import require_columns, table_path
+from furrowcast.sources.model_tables import write_model_table
+from furrowcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -44,32 +37,3 @@ def build_from_responses(
     """
     build_weather_table(spark, responses_path, output)
     return build_model_dataset(spark, table_path(output, WEATHER_TABLE), output, irrigation_path)
-
-
-def refresh_model_dataset(delivery: DataFrame, folder: str) -> DataFrame:
-    """Merge new, late or revised weather days into the proxy model table kept in `folder`.
-
-    A late day can change a counter on any later row, so the sites of the delivery are derived
-    again from their stored weather. Only the partitions in which a row differs are rewritten.
-    Returns the stored table, with a `change` of 'inserted', 'updated' or 'unchanged' on each row.
-    """
-    spark = delivery.sparkSession
-    require_columns(delivery, [*SITE_DAY, *PROXY_INPUTS], "weather delivery")
-    days = materialize(distinct_days(ensure_measures(delivery)), "delivered-days")
-    weather = weather_store(spark, join_path(folder, "weather"))
-    weather.upsert(days)
-
-    rebuilt = proxy_model_table(weather.read().join(days, "site_id", "left_semi"))
-    table = KeyedTable.by_date(spark, folder, rebuilt.schema, SITE_DAY)
-    values = F.struct(*[name for name in rebuilt.columns if name not in SITE_DAY])
-    stored = table.read().select(*SITE_DAY, values.alias("_stored"))
-    earlier = F.col("_stored")
-    change = F.when(earlier.isNull(), "inserted").when(values != earlier, "updated")
-    compared = rebuilt.join(stored, SITE_DAY, "left").withColumn("change", change)
-    changes = materialize(compared.where("change IS NOT NULL").drop("_stored"), "changed-rows")
-    table.upsert(changes)
-
-    refreshed = table.read()
-    write_metadata(refreshed, folder, using_proxy_target=True)
-    marked = refreshed.join(changes.select(*SITE_DAY, "change"), SITE_DAY, "left")
-    return marked.fillna("unchanged", ["change"])

@@ -34,7 +34,11 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class ReluRegressor:
-    """One hidden ReLU layer and a linear output, minimising the mean absolute error."""
+    """One hidden ReLU layer and a linear output, minimising the mean absolute error.
+
+    Parameters, inputs and targets may share a leading axis, which stacks independent networks.
+    A row whose target is NaN does not count.
+    """
 
     hidden: int = 8
     learning_rate: float = 0.01
@@ -60,26 +64,30 @@ class ReluRegressor:
     ) -> np.ndarray:
         first, first_bias, second, second_bias = self._unpack(parameters)
         hidden = np.maximum(x @ first + first_bias, 0.0)
-        pull = np.sign(hidden @ second + second_bias - y) / len(y)
-        back = pull[:, None] * second * (hidden > 0)
-        return np.concatenate([(x.T @ back).ravel(), back.sum(axis=0), pull @ hidden, [pull.sum()]])
+        error = hidden @ second.mT + second_bias - y[..., None]
+        pull = np.subtract(error > 0, error < 0, dtype=float) / y.shape[-1]
+        active = (hidden > 0).astype(float)
+        to_first, to_first_bias = (x * pull).mT @ active * second, pull.mT @ active * second
+        parts = [to_first, to_first_bias, pull.mT @ hidden, pull.sum(axis=-2)]
+        return np.concatenate([part.reshape(*y.shape[:-1], -1) for part in parts], axis=-1)
 
     def output(self, parameters: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The network's unclipped output for each row of `x`."""
         first, first_bias, second, second_bias = self._unpack(parameters)
-        return np.maximum(x @ first + first_bias, 0.0) @ second + second_bias
+        return (np.maximum(x @ first + first_bias, 0.0) @ second.mT + second_bias)[..., 0]
 
     def layers(self, parameters: np.ndarray, mean: float = 0.0, scale: float = 1.0) -> list[Layer]:
         """The parameters as layers, for a target that was standardised by `mean` and `scale`."""
         first, first_bias, second, second_bias = self._unpack(parameters)
         return [
-            Layer("relu", first.T.tolist(), first_bias.tolist()),
-            Layer("linear", [(second * scale).tolist()], [float(second_bias * scale + mean)]),
+            Layer("relu", first.T.tolist(), first_bias[0].tolist()),
+            Layer("linear", (second * scale).tolist(), (second_bias[0] * scale + mean).tolist()),
         ]
 
-    def _unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        per_unit = parameters[:-1].reshape(-1, self.hidden)
-        return per_unit[:-2], per_unit[-2], per_unit[-1], parameters[-1]
+    def _unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Views as matrices: inputs by units, two rows with one value per unit, and one value."""
+        rows = parameters[..., :-1].reshape(*parameters.shape[:-1], -1, self.hidden)
+        return rows[..., :-2, :], rows[..., -2:-1, :], rows[..., -1:, :], parameters[..., -1:, None]
 
 
 @dataclass(frozen=True)
@@ -129,16 +137,16 @@ def run_epochs(
     learning rate. Draws depend only on the learner's seed, `stream` and the epoch's number.
     """
     parameters, momentum, power = state.copy()
-    size = learner.batch_rows(len(y))
-    starts = range(0, len(y), size)
-    history = np.zeros((len(epochs), len(parameters)))
+    n_rows = y.shape[-1]
+    size = learner.batch_rows(n_rows)
+    starts = range(0, n_rows, size)
+    history = np.zeros((len(epochs), *parameters.shape))
     for epoch, total in zip(epochs, history):
         random = np.random.default_rng([learner.seed, stream, epoch])
-        order = random.permutation(len(y))
-        inputs, targets = x[order], y[order]
+        order = random.permutation(n_rows)
         for step, start in enumerate(starts, epoch * len(starts) + 1):
-            batch = slice(start, start + size)
-            gradient = learner.gradient(parameters, inputs[batch], targets[batch], random)
+            batch = order[start : start + size]
+            gradient = learner.gradient(parameters, x.take(batch, -2), y.take(batch, -1), random)
             momentum += (1 - _BETA_1) * (gradient - momentum)
             power += (1 - _BETA_2) * (gradient * gradient - power)
             rate = learner.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)

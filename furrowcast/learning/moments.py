@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from furrowcast.functions.literals import quoted
+from furrowcast.functions.expressions import quoted
 
 
 @dataclass(frozen=True)

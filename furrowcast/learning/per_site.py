@@ -1,60 +1,86 @@
 """One model per site. Sites train in parallel and never affect each other.
 
-These functions take rows with one entry per site and date, so the calendar bounds what a task
-holds at a time.
+These functions take rows with one entry per site and date, so the calendar bounds the size of a
+site, and a task holds only a bounded number of sites at a time.
 """
 
 import itertools
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from furrowcast.columns import DEFAULT_SEED, SITE_DAY
-from furrowcast.functions.draws import shuffle_key
+from furrowcast.functions.expressions import quoted
 from furrowcast.functions.names import FEATURE_SEPARATOR
 from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.learners import ReluRegressor, initial_state, run_epochs
 from furrowcast.learning.least_squares import CrossValidation, slopes
 from furrowcast.learning.moments import Moments
 from furrowcast.learning.neural import EPOCHS
-from furrowcast.learning.scoring import ACTUAL, PREDICTED
+from furrowcast.learning.scoring import PREDICTED, residuals
 from furrowcast.learning.subset_search import SCORE_DECIMALS, size_range
-from furrowcast.operators.ranking import SHUFFLE_KEY
+from furrowcast.operators.ranking import SHUFFLE_KEY, with_shuffle_key
 from furrowcast.operators.splits import FOLDS, VALIDATION_FRACTION, holdout_sizes
-from furrowcast.sources.tables import task_count
+from furrowcast.sources.tables import as_struct, task_count
 
-# From a site's shuffled rows (features, then target) and their dates to its result columns.
-SiteFit = Callable[[np.ndarray, pa.ChunkedArray], dict[str, object]]
+SITES_AT_A_TIME = 512
 
 
-def _for_each_site(
-    dataset: ModelDataset, min_rows: int, seed: int, fit: SiteFit, fields: str
+@dataclass(frozen=True)
+class Site:
+    """A site's rows in shuffled order, features first and the target last, and their dates."""
+
+    site_id: int
+    rows: np.ndarray
+    dates: np.ndarray
+
+
+def _sites(batches: Iterable[pa.RecordBatch]) -> Iterator[Site]:
+    """Regroup batches of (site_id, date, numbers...) that are sorted by site."""
+
+    def runs() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            ids, dates, *numbers = (column.to_numpy(False) for column in batch.columns)
+            site_ids, starts = np.unique(ids, return_index=True)
+            rows = np.split(np.column_stack(numbers), starts[1:])
+            yield from zip(site_ids.tolist(), rows, np.split(dates, starts[1:]))
+
+    for site_id, pieces in itertools.groupby(runs(), key=lambda run: run[0]):
+        _, rows, dates = zip(*pieces)
+        yield Site(site_id, np.concatenate(rows), np.concatenate(dates))
+
+
+def _map_sites(
+    dataset: ModelDataset,
+    min_rows: int,
+    seed: int,
+    fit: Callable[[Sequence[Site]], Iterable[tuple]],
+    schema: str,
 ) -> DataFrame:
+    """The result rows that `fit` gives for all sites with at least `min_rows` rows."""
     if dataset.ids != SITE_DAY:
         raise ValueError("Models per site need a table with one row per site and date")
-    rows, numbers = dataset.rows, [*dataset.features, dataset.target]
-    schema = StructType([rows.schema["site_id"], *StructType.fromDDL(fields)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_site(key: tuple[pa.Scalar, ...], site: pa.Table) -> pa.Table:
-        if site.num_rows < min_rows:
-            return arrow_schema.empty_table()
-        shuffled = site.sort_by(SHUFFLE_KEY)
-        matrix = np.column_stack([shuffled[name].to_numpy() for name in numbers]).astype(float)
-        result = pa.table(fit(matrix, shuffled["date"]))
-        return result.add_column(0, "site_id", pa.repeat(key[0], len(result))).cast(arrow_schema)
+    result_type = pa.struct(to_arrow_schema(as_struct(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        large_enough = (site for site in _sites(batches) if len(site.rows) >= min_rows)
+        for sites in itertools.batched(large_enough, SITES_AT_A_TIME):
+            yield pa.RecordBatch.from_struct_array(pa.array(list(fit(sites)), result_type))
 
+    numbers = [f"double({quoted(name)})" for name in [*dataset.features, dataset.target]]
     # Fitting costs far more than the rows' size suggests. A partition count of its own keeps
     # Spark from merging these tasks along with those of an earlier shuffle by site.
+    by_site = dataset.rows.repartition(2 * task_count(dataset.rows.sparkSession), "site_id")
     return (
-        rows.withColumn(SHUFFLE_KEY, shuffle_key(seed, SITE_DAY))
-        .repartition(2 * task_count(rows.sparkSession), "site_id")
-        .groupBy("site_id")
-        .applyInArrow(fit_site, schema)
+        with_shuffle_key(by_site, SITE_DAY, seed)
+        .sortWithinPartitions("site_id", SHUFFLE_KEY)
+        .selectExpr(*SITE_DAY, *numbers)
+        .mapInArrow(run, schema)
     )
 
 
@@ -68,26 +94,24 @@ def site_linear_models(
     dataset: ModelDataset, min_rows: int = 30, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each site's coefficients on its own standardised features, and its errors on a holdout."""
-    coefficients = [f"coef_{name}" for name in dataset.features]
-
-    def fit(rows: np.ndarray, _: pa.ChunkedArray) -> dict[str, object]:
-        n_test, n_train = holdout_sizes(len(rows))
-        test, train = rows[:n_test], Moments.of(rows[n_test:])
-        weights = slopes(train, np.arange(len(coefficients))[None], standardised=True)[0]
-        inputs = ((test - train.mean) / train.scale)[:, :-1]
-        predicted = np.maximum(train.mean[-1] + inputs @ weights, 0.0)
-        result = {
-            "n_train": n_train,
-            "n_test": n_test,
-            "intercept": train.mean[-1],
-            **dict(zip(coefficients, weights)),
-            "mae": np.abs(predicted - test[:, -1]).mean(),
-            "r2": _r2(test[:, -1], predicted),
-        }
-        return {name: [value] for name, value in result.items()}
-
-    doubles = ", ".join(f"{name} double" for name in ["intercept", *coefficients, "mae", "r2"])
-    return _for_each_site(dataset, min_rows, seed, fit, f"n_train long, n_test long, {doubles}")
+    all_features = np.arange(len(dataset.features))[None]
+
+    def fit(sites: Sequence[Site]) -> Iterator[tuple]:
+        for site in sites:
+            n_test, n_train = holdout_sizes(len(site.rows))
+            test, train = site.rows[:n_test], Moments.of(site.rows[n_test:])
+            intercept, (weights,) = train.mean[-1], slopes(train, all_features, standardised=True)
+            inputs, actual = ((test - train.mean) / train.scale)[:, :-1], test[:, -1]
+            predicted = np.maximum(intercept + inputs @ weights, 0.0)
+            errors = np.abs(predicted - actual).mean(), _r2(actual, predicted)
+            yield site.site_id, n_train, n_test, intercept, *weights, *errors
+
+    coefficients = ", ".join(f"{quoted('coef_' + name)} double" for name in dataset.features)
+    schema = f"""
+        site_id long, n_train long, n_test long, intercept double, {coefficients},
+        mae double, r2 double
+    """
+    return _map_sites(dataset, min_rows, seed, fit, schema)
 
 
 def site_best_subsets(
@@ -108,22 +132,20 @@ def site_best_subsets(
     sizes = [len(subset) for subset in subsets]
     tie_break = np.argsort(np.lexsort([names, sizes]))
 
-    def fit(rows: np.ndarray, _: pa.ChunkedArray) -> dict[str, object]:
-        validation = CrossValidation([Moments.of(rows[fold::folds]) for fold in range(folds)])
-        scores = [validation.scores(group) for group in by_size]
-        r2 = np.concatenate([score["cv_r2_mean"] for score in scores])
-        rmse = np.concatenate([score["cv_rmse_mean"] for score in scores])
-        best = np.lexsort([tie_break, rmse.round(SCORE_DECIMALS), -r2.round(SCORE_DECIMALS)])[0]
-        return {
-            "n_rows": [len(rows)],
-            "features": [names[best]],
-            "n_features": [sizes[best]],
-            "cv_r2_mean": [r2[best]],
-            "cv_rmse_mean": [rmse[best]],
-        }
+    def fit(sites: Sequence[Site]) -> Iterator[tuple]:
+        for site in sites:
+            validation = CrossValidation([Moments.of(site.rows[k::folds]) for k in range(folds)])
+            scores = [validation.scores(group) for group in by_size]
+            r2 = np.concatenate([score["cv_r2_mean"] for score in scores])
+            rmse = np.concatenate([score["cv_rmse_mean"] for score in scores])
+            best = np.lexsort([tie_break, rmse.round(SCORE_DECIMALS), -r2.round(SCORE_DECIMALS)])[0]
+            yield site.site_id, len(site.rows), names[best], sizes[best], r2[best], rmse[best]
 
-    fields = "n_rows long, features string, n_features int, cv_r2_mean double, cv_rmse_mean double"
-    return _for_each_site(dataset, min_rows, seed, fit, fields)
+    schema = """
+        site_id long, n_rows long, features string, n_features int,
+        cv_r2_mean double, cv_rmse_mean double
+    """
+    return _map_sites(dataset, min_rows, seed, fit, schema)
 
 
 def site_networks(
@@ -134,22 +156,46 @@ def site_networks(
 ) -> DataFrame:
     """The residuals of each site's test rows under a network trained on that site alone."""
 
-    def fit(rows: np.ndarray, dates: pa.ChunkedArray) -> dict[str, object]:
-        n_test, n_train = holdout_sizes(len(rows), validation_fraction=VALIDATION_FRACTION)
-        known = Moments.of(rows[n_test:])
-        scaled = (rows - known.mean) / known.scale
-        train = scaled[n_test : n_test + n_train]
-        start = initial_state(learner, rows.shape[1] - 1)
-        _, history = run_epochs(learner, start, train[:, :-1], train[:, -1], range(epochs))
-        output = learner.output(history[-1], scaled[:n_test, :-1])
-        actual = rows[:n_test, -1]
-        predicted = np.maximum(known.mean[-1] + known.scale[-1] * output, 0.0)
-        return {
-            "date": dates[:n_test],
-            ACTUAL: actual,
-            PREDICTED: predicted,
-            "error": predicted - actual,
-        }
-
-    fields = f"date date, {ACTUAL} double, {PREDICTED} double, error double"
-    return _for_each_site(dataset, min_rows, learner.seed, fit, fields)
+    def fit(sites: Sequence[Site]) -> Iterator[tuple]:
+        scalings, tests, trains = zip(*map(_scaled_split, sites))
+        trained = _train_each(learner, trains, epochs)
+        for site, known, test, parameters in zip(sites, scalings, tests, trained):
+            output = known.mean[-1] + known.scale[-1] * learner.output(parameters, test[:, :-1])
+            dates, actual = site.dates[: len(test)].tolist(), site.rows[: len(test), -1]
+            yield site.site_id, dates, actual, output.clip(0)
+
+    arrays = f"date array<date>, {quoted(dataset.target)} array<double>, {PREDICTED} array<double>"
+    per_site = _map_sites(dataset, min_rows, learner.seed, fit, f"site_id long, {arrays}")
+    zipped = f"inline(arrays_zip(date, {quoted(dataset.target)}, {PREDICTED}))"
+    return residuals(per_site.selectExpr("site_id", zipped), SITE_DAY, dataset.target)
+
+
+def _scaled_split(site: Site) -> tuple[Moments, np.ndarray, np.ndarray]:
+    """The moments of a site's non-test rows, and its test and train rows standardised by them."""
+    n_test, n_train = holdout_sizes(len(site.rows), validation_fraction=VALIDATION_FRACTION)
+    known = Moments.of(site.rows[n_test:])
+    scaled = (site.rows - known.mean) / known.scale
+    return known, scaled[:n_test], scaled[n_test : n_test + n_train]
+
+
+def _train_each(
+    learner: ReluRegressor, tables: Sequence[np.ndarray], epochs: int
+) -> list[np.ndarray]:
+    """The final parameters of one network per table of inputs and target.
+
+    One such network is too small to keep NumPy busy. So tables are padded to whole batches with
+    rows that have no target, and those of equal length train as one stack.
+    """
+    places_by_length = defaultdict(list)
+    for place, table in enumerate(tables):
+        places_by_length[len(table) + -len(table) % learner.min_batch_rows].append(place)
+
+    trained, width = {}, tables[0].shape[1]
+    for length, places in places_by_length.items():
+        x, y = np.zeros((len(places), length, width - 1)), np.full((len(places), length), np.nan)
+        for inputs, targets, table in zip(x, y, (tables[place] for place in places)):
+            inputs[: len(table)], targets[: len(table)] = table[:, :-1], table[:, -1]
+        states = initial_state(learner, width - 1)[:, None].repeat(len(places), axis=1)
+        _, history = run_epochs(learner, states, x, y, range(epochs))
+        trained.update(zip(places, history[-1]))
+    return [trained[place] for place in range(len(tables))]

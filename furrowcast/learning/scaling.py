@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrowcast.functions.literals import quoted, sql_double
+from furrowcast.functions.expressions import quoted, sql_double
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.columns import NOISE_RANGES, TARGET
-from furrowcast.functions.literals import array_constant, quoted, sql_double
+from furrowcast.functions.expressions import array_constant, evaluated_once, quoted, sql_double
 from furrowcast.functions.numbers import floor_at_zero, is_complete
 from furrowcast.learning.matrices import as_function, lists_of, matrix_of
 from furrowcast.learning.model import Layer, Model
@@ -118,7 +118,7 @@ def weighted_sum(bias: float, weights: Sequence[float], columns: Sequence[str])
 def predict(df: DataFrame, model: Model) -> DataFrame:
     """Add the irrigation that a model predicts, which is never negative."""
     unclipped = with_outputs(df, {PREDICTED: model})
-    return unclipped.withColumn(PREDICTED, floor_at_zero(F.col(PREDICTED)))
+    return unclipped.withColumn(PREDICTED, evaluated_once(floor_at_zero(F.col(PREDICTED))))
 
 
 def predict_with_each(df: DataFrame, models: Sequence[Model]) -> DataFrame:

@@ -92,8 +92,12 @@ def proxy_model_table(
 ) -> DataFrame:
     """The model table from daily weather alone: one row per site and date."""
     require_columns(weather, [*SITE_DAY, *PROXY_INPUTS], "weather table")
-    days = distinct_days(ensure_measures(weather)).withColumns(proxy_target())
-    table = _with_features(days, ["date"], rain_threshold_in)
+    return proxy_rows(distinct_days(ensure_measures(weather)), rain_threshold_in)
+
+
+def proxy_rows(days: DataFrame, rain_threshold_in: float = RAIN_THRESHOLD_IN) -> DataFrame:
+    """The proxy model table of days that are already distinct and have all measures."""
+    table = _with_features(days.withColumns(proxy_target()), ["date"], rain_threshold_in)
     return table.select(*SITE_DAY, *_TARGET_COLUMNS, ESTIMATED_NEED, *PROXY_FEATURES)
 
 

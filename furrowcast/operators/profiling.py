@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.columns import TARGET
-from furrowcast.functions.literals import array_constant, quoted
+from furrowcast.functions.expressions import array_constant, quoted
 from furrowcast.operators.ranking import top_ranked
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import local_frame

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from furrowcast.columns import SITE_DAY
-from furrowcast.functions.literals import array_constant
+from furrowcast.functions.expressions import array_constant
 from furrowcast.operators.ranking import latest_rows
 from furrowcast.sources.tables import local_frame, task_count
 

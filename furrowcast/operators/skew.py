@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from furrowcast.functions.literals import array_constant
+from furrowcast.columns import DEFAULT_SEED
+from furrowcast.functions.draws import uniform
+from furrowcast.functions.expressions import array_constant
 from furrowcast.sources.tables import collect_bounded, local_frame
 
 BLOCK_ROWS_SETTING = "spark.furrowcast.minBlockRows"
@@ -67,7 +69,7 @@ def sample_cuts(df: DataFrame, columns: Sequence[str]) -> Cuts:
     block_rows = max(smallest, math.ceil(total / MAX_BLOCKS))
     if total <= block_rows:
         return Cuts(sort_keys.schema, [], block_rows)
-    sampled = sort_keys.where(F.pmod(F.xxhash64(*columns), F.lit(block_rows)) == 0)
+    sampled = sort_keys.where(uniform(DEFAULT_SEED, "cut", columns, 0, block_rows) < 1)
     rows = collect_bounded(sampled.distinct().orderBy(*columns), 2 * MAX_BLOCKS, "sampled keys")
     return Cuts(sort_keys.schema, rows, block_rows)
 

@@ -31,6 +31,7 @@ TRAILING_WEATHER = {
     "wind_3day_avg_mph": rolling_mean("avg_wind_mph", 3),
     "et0_3day_sum_in": rolling_sum("et0_in", 3),
 }
+TRAILING_REACH = max(feature.reach for feature in TRAILING_WEATHER.values())
 
 
 def distinct_days(weather: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A partitioned Parquet table with one row per key, which jobs merge new rows into."""
 
+import datetime
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from furrowcast.sources.files import exists, hadoop_path, join_path, read_json, write_json
-from furrowcast.sources.tables import as_struct, read_if_present, task_count
+from furrowcast.sources.tables import as_struct, local_frame, read_if_present, task_count
 
 PERIOD_SETTING = "spark.furrowcast.partitionPeriod"
 PERIODS = ("day", "week", "month", "quarter", "year")
@@ -72,6 +73,12 @@ class KeyedTable:
         near = F.col(self.partition_field.name).isin(touched)
         return self._scan().where(near).select(self.schema.names)
 
+    def read_since(self, first_day: datetime.date) -> DataFrame:
+        """The rows from a day on, of a table that is partitioned by date."""
+        (first,) = local_frame(self.spark, [[first_day]], "date date").select(self.partition).head()
+        recent = (F.col(self.partition_field.name) >= first) & (F.col("date") >= first_day)
+        return self._scan().where(recent).select(self.schema.names)
+
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` holds each key once."""
         missing = self._laid_out(rows.join(self.read_near(rows), self.keys, "left_anti"))

@@ -71,9 +71,11 @@ def _replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
+) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return a scan of it."""
-    _replacing_writer(df, path).partitionBy(*partition_by).parquet(path)
+    _replacing_writer(df, path).options(**options).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.functions.dates import parse_iso_date, parse_local_time
+from furrowcast.functions.expressions import evaluated_once
 
 ARCHIVE_URL = "https://archive-api.open-meteo.com/v1/archive"
 DEFAULT_TIMEZONE = "America/Los_Angeles"
@@ -73,21 +74,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     - bad_time: a time is no real date or local time, or a daily date repeats
     - ok
     """
-    typed = _evaluated_once(responses, "_items", _body_and_end_mark(BODY_SCHEMA + ", "))
+    typed = responses.withColumn("_items", evaluated_once(_body_and_end_mark(BODY_SCHEMA + ", ")))
     daily, hourly = (F.get("_items", 0)[section] for section in ("daily", "hourly"))
     sections = F.struct(
         daily.withField("time", F.transform(daily["time"], parse_iso_date)).alias("daily"),
         hourly.withField("time", F.transform(hourly["time"], parse_local_time)).alias("hourly"),
     )
-    parsed = _evaluated_once(typed, "_sections", sections).select("*", "_sections.*")
+    parsed = typed.withColumn("_sections", evaluated_once(sections)).select("*", "_sections.*")
     return parsed.withColumn("status", _status()).drop("_items", "_sections")
 
 
-def _evaluated_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so later filters do not inline and repeat its parsing."""
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
 def _body_and_end_mark(fields: str) -> Column:
     """Parse '[<body>, <mark>]'. `from_json` alone would ignore text after the first value."""
     text = F.concat(F.lit("["), "body", F.lit(',{"_end":'), F.octet_length("body"), F.lit("}]"))

@@ -12,15 +12,13 @@ from furrowcast.learning.scoring import PREDICTED, predict
 from furrowcast.operators.cleaning import nans_to_null, round_doubles
 from furrowcast.operators.model_table import MODEL_DECIMALS
 from furrowcast.operators.series import add_series_features, rolling_sum
-from furrowcast.operators.weather import TRAILING_WEATHER, distinct_days
+from furrowcast.operators.weather import TRAILING_REACH, TRAILING_WEATHER, distinct_days
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, LOG_ENTRY_SCHEMA, MEASURE_FIELDS
 from furrowcast.sources.scratch import materialize
 from furrowcast.streaming.feeds import batch_writer
 
-_REACH = max(feature.reach for feature in TRAILING_WEATHER.values())
-
 
 def score_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `irrigation_score_writer` keeps: measures, trailing values and prediction."""
@@ -43,7 +41,7 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
         arrived = materialize(distinct_days(batch), "arrived-days")
         known = _neighbourhood(table, arrived).join(arrived, SITE_DAY, "left_anti")
         days = arrived.withColumn("_new", F.lit(1)).unionByName(known.withColumn("_new", F.lit(0)))
-        features = {**TRAILING_WEATHER, "_affected": rolling_sum("_new", _REACH + 1)}
+        features = {**TRAILING_WEATHER, "_affected": rolling_sum("_new", TRAILING_REACH + 1)}
         revised = add_series_features(days, ["site_id"], ["date"], features).where("_affected > 0")
         # Later batches derive trailing values from the stored measures, so those stay unrounded.
         inputs = revised.withColumns({"_exact": F.struct(*MEASURES), **calendar_features()})
@@ -55,7 +53,7 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
 
 
 def _neighbourhood(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """Stored days that include all within _REACH rows of an arrived one, whatever the gaps.
+    """At least the stored days within TRAILING_REACH rows of an arrived one, whatever the gaps.
 
     Counting each site's days per partition shows where those are. Only those are read in full.
     """
@@ -74,7 +72,7 @@ def _neighbourhood(table: KeyedTable, arrived: DataFrame) -> DataFrame:
     rows_between = F.least(start - earlier_end, later_start - end)
     needed = (
         periods.withColumn("end", F.sum("n_stored").over(site))
-        .withColumn("near", rows_between < _REACH)
+        .withColumn("near", rows_between < TRAILING_REACH)
         .where("near AND n_stored > 0")
         .selectExpr("site_id", "period", "period AS date")
     )
