@@ -140,7 +140,7 @@ def _decode_with_pillow(content: bytes) -> tuple[np.ndarray, int]:
     try:
         from PIL import Image
     except ImportError:
-        raise UnreadablePhoto("it is no plain PNG or BMP, and Pillow is not installed") from None
+        raise UnreadablePhoto("it is not a plain PNG or BMP, and Pillow is not installed") from None
     try:
         with Image.open(io.BytesIO(content)) as image:
             return np.asarray(image.convert("RGB")), _valid(image.getexif().get(_ORIENTATION_TAG))

@@ -12,7 +12,7 @@ from furrowcast.operators.skew import salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import join_path
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
-from furrowcast.sources.tables import read_if_present
+from furrowcast.sources.tables import append_parquet, read_if_present
 from furrowcast.sources.transport import REQUESTS_PER_COMMIT, HttpTransport, Transport, succeeded
 
 PHOTO_TIMEOUT_S = 30
@@ -63,9 +63,9 @@ def download_images(
         with scratch_scope(spark):
             answers = _fetch(asked, transport)
             files = _first_successes(asked, answers).withColumn("run_id", F.lit(run_id))
-            files.write.parquet(join_path(output, "files"), "append")
+            append_parquet(files, join_path(output, "files"))
             refusals = answers.where(~succeeded()).drop("content")
-            asked.select(*_LINK).join(refusals, "image_url").write.parquet(causes_path, "append")
+            append_parquet(asked.select(*_LINK).join(refusals, "image_url"), causes_path)
 
     report = materialize(_line_statuses(lines, read_store(spark, output), run_id), "line-statuses")
     causes = read_if_present(spark, causes_path, _CAUSE_SCHEMA)

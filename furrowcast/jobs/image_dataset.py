@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED, SPLITS
+from furrowcast.imaging.decoding import UnreadablePhoto
 from furrowcast.imaging.geometry import block_means
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.photo_classes import (
@@ -33,6 +34,7 @@ from furrowcast.sources.file_tree import list_tree, write_tree
 from furrowcast.sources.files import exists, join_path
 from furrowcast.sources.photos import PhotoSource
 from furrowcast.sources.tables import (
+    as_struct,
     publish,
     read_input,
     spread,
@@ -47,7 +49,10 @@ log = logging.getLogger(__name__)
 IMAGES, MANIFEST = "images", "dataset_manifest"
 # A reader holds a whole row group of pixels in memory, so those are kept small.
 _PIXEL_OPTIONS = {"parquet.block.size": 32 << 20}
-_SIZES = ["original_width", "original_height", "width", "height"]
+_IMAGES_SCHEMA = """
+    path string, readable boolean, error string, original_width int, original_height int,
+    width int, height int, pixels binary, split string, class_name string
+"""
 
 
 @dataclass(frozen=True)
@@ -75,9 +80,8 @@ class PreparedDataset:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "PreparedDataset":
         """The dataset that `build_image_dataset` left in `folder`."""
-        files = read_input(spark, table_path(folder, IMAGES), "table of prepared images")
         manifest = read_input(spark, table_path(folder, MANIFEST), "dataset manifest")
-        return cls(files.withColumn("class_name", F.col("class_name").cast("string")), manifest)
+        return cls(spark.read.schema(_IMAGES_SCHEMA).parquet(table_path(folder, IMAGES)), manifest)
 
     @property
     def images(self) -> DataFrame:
@@ -109,7 +113,7 @@ def build_image_dataset(
     split = StratifiedSplit(chosen, settings.fractions, settings.seed, settings.max_per_class)
 
     prepared = crop_resize(source.read(split.images()), settings.image_size)
-    stored = prepared.select("path", "readable", "error", *_SIZES, "pixels", "split", "class_name")
+    stored = prepared.select(as_struct(_IMAGES_SCHEMA).names)
     files = write_parquet(
         stored, table_path(output, IMAGES), ["split", "class_name"], **_PIXEL_OPTIONS
     )
@@ -135,7 +139,7 @@ def build_image_dataset(
 def set_aside_unreadable(photos: DataFrame, output: str) -> None:
     """List the unreadable ones of processed photos, with the reason, in `output`."""
     unreadable = photos.where("NOT readable").select("path", "error")
-    set_aside(unreadable, join_path(output, "unreadable_files"), "files are no readable images")
+    set_aside(unreadable, join_path(output, "unreadable_files"), "files are not readable images")
 
 
 def export_jpeg_folders(dataset: PreparedDataset, folder: str, quality: int = JPEG_QUALITY) -> None:
@@ -159,14 +163,17 @@ def verify_export(dataset: PreparedDataset, folder: str) -> DataFrame:
     """The size and channel means of every exported file, as Spark's own image source decodes it."""
 
     def channel_means(image: Photo) -> Iterator[dict[str, Any]]:
+        if not image["data"]:
+            raise UnreadablePhoto("it does not decode")
         blue_green_red = np.frombuffer(image["data"], np.uint8).reshape(image["height"], -1, 3)
         yield dict(zip(CHANNEL_MEANS, block_means(blue_green_red, 1)[::-1]))
 
     spark = dataset.manifest.sparkSession
     files = spark.read.load(folder, "image", recursiveFileLookup=True, pathGlobFilter="*.jpg")
+    escaped_path = F.regexp_replace(F.substring_index("image.origin", "/", -3), r"\+", "%2B")
     # Spark plans a task for every few dozen small files, which would mostly be start-up cost.
     decoded = files.select(
-        F.url_decode(F.substring_index("image.origin", "/", -3)).alias("output_path"),
+        F.url_decode(escaped_path).alias("output_path"),
         F.col("_metadata.file_size").alias("size_bytes"),
         "image.width",
         "image.height",

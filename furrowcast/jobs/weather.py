@@ -17,7 +17,7 @@ from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
-from furrowcast.sources.tables import publish, read_if_present, read_input, spread
+from furrowcast.sources.tables import append_parquet, publish, read_if_present, read_input, spread
 from furrowcast.sources.transport import (
     REQUESTS_PER_COMMIT,
     HttpTransport,
@@ -65,9 +65,9 @@ def fetch_weather(
     for asked in stored_slices(pending, "site_id", requests_per_commit):
         with scratch_scope(spark):
             answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
-            _as_responses(answers.where(succeeded())).write.parquet(store, "append")
+            append_parquet(_as_responses(answers.where(succeeded())), store)
             refused = answers.where(~succeeded()).select(*_REQUEST, "http_status")
-            refused.write.parquet(refusals_path, "append")
+            append_parquet(refused, refusals_path)
 
     answers = spark.read.schema(RESPONSE_SCHEMA).parquet(store, refusals_path)
     report = materialize(_outcomes(requests, answers), "weather-report")

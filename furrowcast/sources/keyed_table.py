@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from furrowcast.sources.files import exists, hadoop_path, join_path, read_json, write_json
-from furrowcast.sources.tables import as_struct, local_frame, read_if_present, task_count
+from furrowcast.sources.tables import (
+    append_parquet,
+    as_struct,
+    local_frame,
+    read_if_present,
+    task_count,
+)
 
 PERIOD_SETTING = "spark.furrowcast.partitionPeriod"
 PERIODS = ("day", "week", "month", "quarter", "year")
@@ -82,7 +88,7 @@ class KeyedTable:
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` holds each key once."""
         missing = self._laid_out(rows.join(self.read_near(rows), self.keys, "left_anti"))
-        missing.write.partitionBy(self.partition_field.name).parquet(self._rows, "append")
+        append_parquet(missing, self._rows, [self.partition_field.name])
 
     def upsert(self, changes: DataFrame, newest: Sequence[str] = ()) -> None:
         """Insert or replace rows. `changes` holds each key once and is read several times.

@@ -1,5 +1,6 @@
 """Parquet and CSV tables, and the few places where rows enter or leave the cluster."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from furrowcast.sources.files import exists, is_spark_output, join_path, require_path
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 # RFC 4180 quoting, with white space in cells left alone.
 _CSV_DIALECT = {
     "header": True,
@@ -44,6 +47,7 @@ def read_input(
     require_path(spark, path, what)
     if is_csv(path):
         df = spark.read.csv(str(path), **{**_CSV_DIALECT, "multiLine": True, **csv_options})
+        df = df.toDF(*[name.removeprefix("\ufeff").strip('"') for name in df.columns])
     else:
         df = spark.read.parquet(str(path))
     require_columns(df, required, what)
@@ -79,6 +83,16 @@ def write_parquet(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table.
+
+    Each write gets an attempt number of its own. Under a shared one, Hadoop would also commit the
+    finished tasks of an earlier write that was killed, and so double their rows.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(1 << 30)}
+    df.write.options(**attempt).partitionBy(*partition_by).parquet(path, "append")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files with ISO dates, in place of an earlier one."""
     _replacing_writer(df, path).csv(path, dateFormat="yyyy-MM-dd", **_CSV_DIALECT)
@@ -131,5 +145,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is sized to run after a shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), context.defaultParallelism)

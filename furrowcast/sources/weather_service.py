@@ -71,7 +71,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     - bad_json: the body is not exactly one JSON object
     - missing_field: an array is absent, or a variable holds something other than numbers
     - ragged: the arrays of a section differ in length
-    - bad_time: a time is no real date or local time, or a daily date repeats
+    - bad_time: a time is not a real date or local time, or a daily date repeats
     - ok
     """
     typed = responses.withColumn("_items", evaluated_once(_body_and_end_mark(BODY_SCHEMA + ", ")))

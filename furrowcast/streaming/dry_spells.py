@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from furrowcast.operators.weather import RAIN_THRESHOLD_IN
 from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.scratch import materialize
-from furrowcast.streaming.feeds import batch_writer
+from furrowcast.streaming.feeds import batch_writer, thin_out_copies
 
 RECENT_DAYS = 5
 
@@ -87,13 +86,6 @@ def _update_site(
     yield pd.DataFrame([{"site_id": key[0], **record.summary()}], dtype=object)
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse copies before the shuffle, which stateful operators do not do by themselves."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def dry_spell_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `dry_spell_writer` keeps."""
     return KeyedTable.by_site(spark, output, _SPELL_SCHEMA, ["site_id"])
@@ -103,7 +95,7 @@ def dry_spell_writer(weather: DataFrame, output: str) -> DataStreamWriter:
     """Keep one row per site with its days since rain and the rain of its latest five days."""
     days = weather.select("site_id", F.unix_date("date").alias("day"), "precip_in")
     spells = (
-        days.mapInArrow(_without_copies, days.schema)
+        thin_out_copies(days)
         .groupBy("site_id")
         .applyInPandasWithState(
             _update_site, _SPELL_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout

@@ -1,13 +1,15 @@
 """The feeds that can be read as streams, and the plumbing that all streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrowcast.sources import schemas
 from furrowcast.sources.files import join_path
 from furrowcast.sources.scratch import scratch_scope
+from furrowcast.sources.tables import SHUFFLE_SETTING, task_count
 
 FEED_SCHEMAS = {
     "daily_weather": schemas.DAILY_WEATHER_SCHEMA,
@@ -39,6 +41,20 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Collapse equal rows within each Arrow batch.
+
+    Stateful operators shuffle their input as it is, so a flood of copies would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def batch_writer(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -54,9 +70,10 @@ def batch_writer(
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job with this library's state store settings, where the session has none."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**_STATE_DEFAULTS, SHUFFLE_SETTING: str(task_count(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.start()
     finally:

@@ -10,8 +10,9 @@ from furrowcast.jobs.weather import weather_store
 from furrowcast.learning.model import Model
 from furrowcast.learning.scoring import PREDICTED, predict
 from furrowcast.operators.cleaning import nans_to_null, round_doubles
-from furrowcast.operators.model_table import MODEL_DECIMALS
+from furrowcast.operators.model_table import LOG_ORDER, MODEL_DECIMALS
 from furrowcast.operators.series import add_series_features, rolling_sum
+from furrowcast.operators.skew import salted_join, sample_cuts
 from furrowcast.operators.weather import TRAILING_REACH, TRAILING_WEATHER, distinct_days
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
@@ -30,7 +31,7 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
     """Keep a model's prediction for every day, revising the days that follow a late one.
 
     The model may use the measures, their trailing values and the season. Counters reach back
-    without limit; `jobs.model_dataset.refresh_model_dataset` keeps those up to date.
+    without limit; `jobs.refresh.refresh_model_dataset` keeps those up to date.
     """
     available = {*MEASURES, *TRAILING_WEATHER, *calendar_features()}
     if unavailable := [name for name in model.features if name in set(LOGGED_FEATURES) - available]:
@@ -58,9 +59,9 @@ def _neighbourhood(table: KeyedTable, arrived: DataFrame) -> DataFrame:
     Counting each site's days per partition shows where those are. Only those are read in full.
     """
     period = table.partition.alias("period")
-    stored = table.read().join(arrived, "site_id", "left_semi").select(*SITE_DAY)
     periods = (
-        stored.withColumn("new", F.lit(False))
+        table.read()
+        .select(*SITE_DAY, F.lit(False).alias("new"))
         .unionByName(arrived.select(*SITE_DAY, F.lit(True).alias("new")))
         .groupBy("site_id", period)
         .agg(F.expr("count_if(NOT new) AS n_stored"), F.max("new").alias("touched"))
@@ -103,9 +104,10 @@ def label_join_writer(logs: DataFrame, weather: DataFrame, output: str) -> DataS
         entries = arrived.where("log_id IS NOT NULL").select(waiting.schema.names)
 
         days.insert_missing(distinct_days(arrived.where("log_id IS NULL")))
-        known = days.read_near(arrived)
-        candidates = entries.unionByName(waiting.read_near(arrived)).dropDuplicates(["log_id"])
-        pairs = materialize(candidates.join(known, SITE_DAY), "pairs")
+        candidates = entries.unionByName(waiting.read_near(arrived))
+        cuts = sample_cuts(candidates, LOG_ORDER)
+        matched = salted_join(candidates, days.read_near(arrived), SITE_DAY, cuts)
+        pairs = materialize(matched.dropDuplicates(["log_id"]), "pairs")
         labelled_table(spark, output).insert_missing(pairs)
         waiting.insert_missing(entries.join(pairs, "log_id", "left_anti"))
 

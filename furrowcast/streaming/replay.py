@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from furrowcast.sources.scratch import scratch_path
+from furrowcast.sources.tables import append_parquet
 from furrowcast.streaming.feeds import catch_up, read_feed
 
 DELIVERIES = 3
@@ -44,6 +45,6 @@ def replay(
     for parts in zip(*[recording.deliveries(deliveries) for recording in recordings]):
         streams = []
         for recording, part, inbox in zip(recordings, parts, inboxes):
-            part.write.parquet(inbox, "append")
+            append_parquet(part, inbox)
             streams.append(read_feed(spark, recording.feed, inbox))
         catch_up(spark, job(*streams))

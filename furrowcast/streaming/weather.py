@@ -12,7 +12,7 @@ from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import MEASURE_FIELDS
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import spread
-from furrowcast.streaming.feeds import batch_writer
+from furrowcast.streaming.feeds import batch_writer, thin_out_copies
 
 _ROLLUP_SCHEMA = """
     site_id long, date date, n_readings long, mean_humidity_pct double, avg_wind_mph double
@@ -38,7 +38,7 @@ def daily_rollup_writer(
     For a feed whose files arrive in order of `received_at`, give or take `forget_after` (such as
     '2 days'), older ids are forgotten: any row that is older still can only be a copy.
     """
-    identity = ["reading_id"]
+    readings, identity = thin_out_copies(readings), ["reading_id"]
     if forget_after:
         timed = readings.withColumn("received_at", F.col("received_at").cast("timestamp"))
         readings = timed.withWatermark("received_at", forget_after)

@@ -8,7 +8,7 @@ import pytest
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.keyed_table import PERIOD_SETTING, KeyedTable
 from furrowcast.sources.scratch import materialize, scratch_scope, shared_folder
-from furrowcast.sources.tables import collect_bounded, local_frame, write_csv
+from furrowcast.sources.tables import append_parquet, collect_bounded, local_frame, write_csv
 from tests.support import nth_day, rows_of
 
 
@@ -72,6 +72,12 @@ def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, tmp_path
     assert len(list(tmp_path.glob("rows/period=*"))) == 2
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_m_000000"))
+    append_parquet(spark.range(3), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0,), (1,), (2,)]
+
+
 def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     (tmp_path / "weather.csv").write_text("kept by hand")
     for path in (tmp_path, tmp_path / "weather.csv"):
