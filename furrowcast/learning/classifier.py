@@ -17,6 +17,7 @@ from furrowcast.learning.backbones import Backbone, Embedder, PatchBackbone
 from furrowcast.learning.learners import SigmoidUnit
 from furrowcast.learning.matrices import lists_of, matrix_of, sigmoid
 from furrowcast.learning.model import Model, load_model
+from furrowcast.learning.scaling import VectorScaling
 from furrowcast.learning.scoring import apply_layers
 from furrowcast.learning.sharded_training import train_sharded
 from furrowcast.operators.photo_classes import class_label
@@ -119,11 +120,16 @@ def _labelled(embedded: DataFrame, class_names: Sequence[str]) -> DataFrame:
 def train_units(
     embedded: DataFrame, class_names: Sequence[str], units: Sequence[SigmoidUnit], epochs: int
 ) -> list[np.ndarray]:
-    """Each unit's parameters after every epoch on the vectors whose `split` is 'train'."""
-    key = random_bits(units[0].seed, "shard", ["path", "copy_no"])
+    """Each unit's parameters after every epoch on the vectors whose `split` is 'train'.
+
+    Backbone outputs lie far from zero and differ in spread, which slows learning a great deal.
+    So units learn on standardised vectors, and the scaling is folded back into their weights.
+    """
     train = _labelled(embedded, class_names).where("split = 'train'")
-    examples = train.select(key.alias("key"), F.col("embedding").alias("x"), "y")
-    return train_sharded(examples, units, epochs)
+    scaling = VectorScaling.fit(train, "embedding")
+    key = random_bits(units[0].seed, "shard", ["path", "copy_no"])
+    examples = train.select(key.alias("key"), scaling.z_scores("embedding").alias("x"), "y")
+    return [scaling.fold_into(history) for history in train_sharded(examples, units, epochs)]
 
 
 def evaluate_units(

@@ -1,7 +1,7 @@
 """Neural irrigation models, trained on the rows of all sites together."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -52,10 +52,8 @@ def train_networks(
     The target is standardised too, so that one learning rate suits any unit of irrigation.
     """
     rows = dataset.rows
-    measured = Scaling.fit(rows.where("split != 'test'"), [*dataset.features, dataset.target])
-    # The last digits of a sum depend on partitioning, and training would amplify them.
-    means, scales = np.float32([measured.means, measured.scales]).tolist()
-    scaling = replace(measured, means=means, scales=scales)
+    known = rows.where("split != 'test'")
+    scaling = Scaling.fit(known, [*dataset.features, dataset.target]).repeatable()
     key = random_bits(learners[0].seed, "shard", dataset.ids).alias("key")
     examples = _examples(rows.where("split = 'train'"), scaling, key)
     histories = train_sharded(examples, learners, epochs)

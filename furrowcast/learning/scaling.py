@@ -1,20 +1,35 @@
-"""Feature scaling that is fitted on some rows and applied to any."""
+"""Scaling by mean and population standard deviation, fitted on some rows and applied to any.
+
+A constant input has scale 1. MLlib's StandardScaler would divide by the sample deviation instead,
+and map constant inputs to 0.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrowcast.functions.expressions import quoted, sql_double
+from furrowcast.functions.expressions import array_constant, quoted, sql_double
+
+_MIN_RELATIVE_SCALE = 0.01
+_NO_ROWS = "There are no rows to fit the scaling on"
+
+
+def _mean_and_scale(name: str) -> Column:
+    x = quoted(name)
+    return F.expr(f"if(min({x}) = max({x}), array(min({x}), 1D), array(avg({x}), stddev_pop({x})))")
+
+
+def _without_last_digits(values: Sequence) -> np.ndarray:
+    """The last digits of a sum depend on partitioning, and training would amplify them."""
+    return np.float32(values).astype(float)
 
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and population standard deviation of columns; a constant column has scale 1.
-
-    MLlib's StandardScaler divides by the sample deviation and maps constant columns to 0.
-    """
+    """The scaling of some numeric columns."""
 
     columns: list[str]
     means: list[float]
@@ -23,15 +38,15 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
         """Measure the columns in one aggregation."""
-        statistics = [
-            f"if(min({c}) = max({c}), array(min({c}), 1D), array(avg({c}), stddev_pop({c})))"
-            for c in map(quoted, columns)
-        ]
-        means, scales = zip(*rows.selectExpr(*statistics).first())
+        means, scales = zip(*rows.select(*map(_mean_and_scale, columns)).first())
         if None in means:
-            raise ValueError("There are no rows to fit the scaling on")
+            raise ValueError(_NO_ROWS)
         return cls(list(columns), list(means), list(scales))
 
+    def repeatable(self) -> "Scaling":
+        """This scaling at a precision at which it is the same under any partitioning."""
+        return Scaling(self.columns, *_without_last_digits([self.means, self.scales]).tolist())
+
     def z_scores(self) -> dict[str, Column]:
         """The scaled value of each column, by its name."""
         return {
@@ -42,3 +57,35 @@ class Scaling:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `<column>_z` for each column."""
         return rows.withColumns({f"{name}_z": z for name, z in self.z_scores().items()})
+
+
+@dataclass(frozen=True)
+class VectorScaling:
+    """The scaling of each position of an array column, the same under any partitioning."""
+
+    means: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, column: str) -> "VectorScaling":
+        """Measure all positions in one aggregation.
+
+        A position that hardly varies here may do so in other rows, so no scale is left tiny.
+        """
+        positions = rows.select(F.posexplode(column).alias("position", "x")).groupBy("position")
+        measured = [pair for _, pair in sorted(positions.agg(_mean_and_scale("x")).collect())]
+        if not measured:
+            raise ValueError(_NO_ROWS)
+        means, scales = _without_last_digits(measured).T
+        return cls(means, np.maximum(scales, _MIN_RELATIVE_SCALE * np.median(scales)))
+
+    def z_scores(self, column: str) -> Column:
+        """The scaled array."""
+        pairs = np.column_stack([self.means, self.scales]).tolist()
+        constant = array_constant(pairs, "array<array<double>>")
+        return F.zip_with(column, constant, lambda x, pair: (x - pair[0]) / pair[1])
+
+    def fold_into(self, parameters: np.ndarray) -> np.ndarray:
+        """Rows of weights and a bias for scaled arrays, as the equivalent rows for raw arrays."""
+        weights = parameters[:, :-1] / self.scales
+        return np.column_stack([weights, parameters[:, -1] - weights @ self.means])

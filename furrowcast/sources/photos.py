@@ -13,7 +13,8 @@ from furrowcast.sources.tables import read_input, spread
 class PhotoSource:
     """A `listing` of relative `path` and `size_bytes`, and a way to get the bytes of its rows.
 
-    Jobs decide on the listing which files they need, and only those are then read.
+    Jobs decide on the listing which files they need, and only those are then read. The listing
+    of a table carries its `content` along, which Spark prunes wherever it is not used.
     """
 
     listing: DataFrame
