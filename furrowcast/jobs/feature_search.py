@@ -14,11 +14,12 @@ from furrowcast.learning.model import save_models
 from furrowcast.learning.subset_search import rank_subsets, score_subsets
 from furrowcast.operators.splits import FOLDS, shuffled_folds
 from furrowcast.sources.files import join_path
-from furrowcast.sources.tables import publish, table_path, write_csv
+from furrowcast.sources.tables import table_path, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
 BEST_MODEL = "best_irrigation_linear"
+RANKING = "feature_search_results"
 TOP_SUBSETS = 15
 
 
@@ -59,7 +60,8 @@ def search_features(
     scored = score_subsets(
         folded, dataset.features, dataset.target, settings.min_features, settings.max_features
     )
-    ranking = publish(rank_subsets(scored).orderBy("rank"), output, "feature_search_results")
+    ranking = write_parquet(rank_subsets(scored), table_path(output, RANKING))
+    write_csv(ranking.orderBy("rank"), join_path(output, f"{RANKING}.csv"))
 
     best = ranking.where(F.col("rank") <= max(settings.top, 1)).collect()
     best.sort(key=lambda subset: subset.rank)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from furrowcast.columns import SITE_DAY, TARGET, WEATHER_FEATURES
 from furrowcast.jobs.irrigation_models import sweep_network_settings, train_neural_model
 from furrowcast.learning.dataset import ModelDataset
-from furrowcast.learning.learners import ReluRegressor, SigmoidUnit
+from furrowcast.learning.learners import ReluRegressor, SigmoidUnit, initial_state, run_epochs
 from furrowcast.learning.matrices import sigmoid
 from furrowcast.learning.per_site import site_networks
 from furrowcast.learning.scoring import PREDICTED, with_outputs
 from furrowcast.learning.sharded_training import SHARD_BYTES, shard_count, stretches
 from furrowcast.operators.model_table import proxy_model_table
+from furrowcast.plans import irrigation_models as queries
 from furrowcast.plans.model_tables import proxy_table
 from furrowcast.sources.scratch import materialize
 from tests.brute_force import least_squares, shuffled, split_off_quarter
@@ -48,6 +49,16 @@ def test_gradients_match_the_slope_of_the_loss():
         np.testing.assert_allclose(learner.gradient(at, x, y, random), expected, atol=1e-6)
 
 
+def test_a_network_trains_the_same_in_any_stack():
+    random, learner = np.random.default_rng(0), ReluRegressor()
+    x, y = random.normal(size=(9, 64, 5)), random.normal(size=(9, 64))
+    y[:, 50:] = np.nan
+    states = initial_state(learner, 5)[:, None].repeat(9, axis=1)
+    _, stacked = run_epochs(learner, states, x, y, range(20))
+    _, single = run_epochs(learner, states[:, :1], x[4:5], y[4:5], range(20))
+    assert np.array_equal(stacked[:, 4], single[:, 0])
+
+
 def test_shards_fit_in_memory_and_stretches_cover_every_epoch():
     assert shard_count(10, 5) == 1
     assert 10**12 * 6 * 4 / shard_count(10**12, 5) <= SHARD_BYTES
@@ -94,9 +105,25 @@ def test_a_sweep_entry_equals_that_training_on_its_own(table, training):
     assert by_setting.mae[8, 30] < by_setting.linear_mae[8, 30] < by_setting.mae[8, 1]
 
 
+def test_the_queries_agree_on_one_training(spark, farm_dir, farm_table):
+    rows = to_pandas(queries.mlp_regression(spark, farm_dir), *SITE_DAY)
+    test, others = split_off_quarter(shuffled(farm_table.dropna(subset=WEATHER_FEATURES)))
+    n_train = int(0.8 * len(others))
+    sizes = {"test": len(test), "train": n_train, "val": len(others) - n_train}
+    assert rows.split.value_counts().to_dict() == sizes
+
+    curve = to_pandas(queries.mlp_learning_curve(spark, farm_dir), "epoch")
+    assert curve.iloc[-1, :3].tolist() == [80, sizes["train"], sizes["val"]]
+    sweep = queries.mlp_settings_sweep(spark, farm_dir)
+    usual = sweep.where("hidden_neurons = 8 AND epochs = 80").first()
+    linear = least_squares(others, WEATHER_FEATURES)(test).clip(0)
+    assert usual.mae == pytest.approx(rows.error[rows.split == "test"].abs().mean())
+    assert usual.mae < usual.linear_mae == pytest.approx(np.abs(linear - test[TARGET]).mean())
+
+
 def test_site_networks_beat_the_median_and_ignore_other_sites(spark, farm_dir, farm_table):
     dataset = ModelDataset.of(proxy_table(spark, farm_dir), WEATHER_FEATURES)
-    together = to_pandas(site_networks(dataset), *SITE_DAY)
+    together = to_pandas(queries.site_mlp_models(spark, farm_dir), *SITE_DAY)
     alone = to_pandas(
         site_networks(dataset.with_rows(dataset.rows.where("site_id = 1"))), *SITE_DAY
     )

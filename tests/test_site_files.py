@@ -145,6 +145,22 @@ def test_the_sample_files_read_as_with_pandas(spark, data_dir, duck, query, layo
     assert rows_of(query(spark, data_dir)) == [row for rows in parsed for row in rows or []]
 
 
+def test_the_sample_model_table_has_a_row_per_day_or_usable_pairing(spark, data_dir, duck):
+    files = {(site, name): text for site, name, text in duck.sql("FROM site_files").fetchall()}
+    expected = []
+    for site in sorted(site for site, name in files if name == "weather.csv"):
+        days = read_with_pandas(site, files[site, "weather.csv"], WEATHER_FILE) or []
+        if (site, "irrigation.csv") in files:
+            log = read_with_pandas(site, files[site, "irrigation.csv"], IRRIGATION_FILE) or []
+            dates = [d[2] for d in days for e in log if e[2] == d[2] and e[3] is not None]
+        else:
+            header = files[site, "weather.csv"].partition("\n")[0]
+            dates = [d[2] for d in days if "et0_in" in header and "precip_in" in header]
+        expected += [(site, position, date) for position, date in enumerate(sorted(dates), 1)]
+    table = queries.model_dataset_from_files(spark, data_dir)
+    assert rows_of(table, "site_id", "position", "date") == expected
+
+
 def test_the_sample_audit_counts_rows_and_padded_measures(spark, data_dir, duck):
     layouts = {layout.file_name: layout for layout in (WEATHER_FILE, IRRIGATION_FILE)}
     expected = []

@@ -87,6 +87,15 @@ def test_the_full_search_ranks_all_subsets(spark, farm_dir, complete):
         assert subset[SCORES].tolist() == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_final_model_is_the_fit_of_its_features_on_all_rows(spark, farm_dir, complete):
+    terms = to_pandas(selection.tune_and_finalize(spark, farm_dir), "term").set_index("term")
+    features, intercept = terms.drop("intercept"), terms.coefficient["intercept"]
+    scaled = (complete[features.index] - features.feature_mean) / features.feature_scale
+    assert intercept == pytest.approx(complete[TARGET].mean())
+    expected = least_squares(complete, features.index)(complete)
+    np.testing.assert_allclose(intercept + scaled @ features.coefficient, expected, atol=1e-9)
+
+
 def test_the_top_subsets_for_logged_irrigation(spark, farm_dir):
     rows = to_pandas(logged_table(spark, farm_dir), "log_id").dropna(subset=LOGGED_FEATURES)
     rows = shuffled(rows, ["log_id"])
