@@ -71,7 +71,7 @@ def download_images(
     causes = read_if_present(spark, causes_path, _CAUSE_SCHEMA)
     failures = report.where("status = 'failed'").select(*lines.columns).join(causes, _LINK)
     failures_path = join_path(output, "failures", f"run={run_name or run_id}")
-    set_aside(failures, failures_path, "downloads failed")
+    set_aside(failures, failures_path, "Failed downloads", "image_url", "http_status", "error")
     return report.drop("image_url")
 
 

@@ -138,8 +138,8 @@ def build_image_dataset(
 
 def set_aside_unreadable(photos: DataFrame, output: str) -> None:
     """List the unreadable ones of processed photos, with the reason, in `output`."""
-    unreadable = photos.where("NOT readable").select("path", "error")
-    set_aside(unreadable, join_path(output, "unreadable_files"), "files are not readable images")
+    files = photos.where("NOT readable").select("path", "error")
+    set_aside(files, join_path(output, "unreadable_files"), "Unreadable files", "path", "error")
 
 
 def export_jpeg_folders(dataset: PreparedDataset, folder: str, quality: int = JPEG_QUALITY) -> None:

@@ -25,7 +25,7 @@ def build_model_dataset(
     if irrigation_path and logs is None:
         log.warning("There is no irrigation log at %s, so the target is the proxy", irrigation_path)
     table = proxy_model_table(weather) if logs is None else logged_model_table(weather, logs)
-    return write_model_table(table, output, using_proxy_target=logs is None)
+    return write_model_table(table, output)
 
 
 def build_from_responses(

@@ -34,43 +34,53 @@ def refresh_model_dataset(delivery: DataFrame, folder: str) -> DataFrame:
     weather.upsert(days)
 
     table = KeyedTable.by_date(spark, folder, proxy_rows(days).schema, SITE_DAY)
-    first_day = days.agg(F.min("date")).first()[0] or datetime.date.max
-    rebuilt = _derive_from(first_day, days.select("site_id"), weather, table)
+    first_day, history = history_around(days, weather)
+    rebuilt = _continue_counters(proxy_rows(history), table, first_day)
     changes = materialize(_differences(rebuilt, table.read_since(first_day)), "changed-rows")
     table.upsert(changes)
 
     refreshed = table.read()
-    write_metadata(refreshed, folder, using_proxy_target=True)
+    write_metadata(refreshed, folder)
     marked = refreshed.join(changes.select(*SITE_DAY, "change"), SITE_DAY, "left")
     return marked.fillna("unchanged", ["change"])
 
 
-def _derive_from(
-    first_day: datetime.date, sites: DataFrame, weather: KeyedTable, table: KeyedTable
-) -> DataFrame:
-    """The model rows of `sites` from `first_day` on.
+def history_around(days: DataFrame, store: KeyedTable) -> tuple[datetime.date, DataFrame]:
+    """The earliest of some new days, and the stored rows that deriving features for them takes.
 
-    A site with enough rows within LOOK_BACK of that day needs no older weather: its counters go
-    on from the first of those rows. Only the other sites are read from their beginning.
+    Those are their sites' rows from LOOK_BACK before that day on. Older partitions are opened
+    only for sites with too few rows in that stretch to fill a trailing frame.
     """
-    start = first_day - LOOK_BACK
-    anchors = (
-        table.read_since(start)
+    first_day = days.agg(F.min("date")).first()[0] or datetime.date.max
+    start, sites = first_day - LOOK_BACK, days.select("site_id").distinct()
+    sparse = materialize(sites.join(_anchors(store, first_day), "site_id", "left_anti"), "sites")
+
+    def older(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("date") < start).join(sparse, "site_id", "left_semi")
+
+    recent = store.read_since(start).join(sites, "site_id", "left_semi")
+    return first_day, recent.unionByName(older(store.read_near(older(store.read()))))
+
+
+def _anchors(store: KeyedTable, first_day: datetime.date, *columns: str) -> DataFrame:
+    """The sites with enough rows within LOOK_BACK of a day, and `columns` of the first of those."""
+    firsts = [F.min_by(name, "date").alias(f"_first_{name}") for name in columns]
+    return (
+        store.read_since(first_day - LOOK_BACK)
         .where(F.col("date") < first_day)
         .groupBy("site_id")
-        .agg(F.count("*").alias("_rows"), F.min_by(F.struct(*_COUNTERS), "date").alias("_first"))
+        .agg(F.count("*").alias("_rows"), *firsts)
         .where(F.col("_rows") >= TRAILING_REACH)
     )
-    unanchored = materialize(sites.distinct().join(anchors, "site_id", "left_anti"), "sites")
-    recent = weather.read_since(start).join(sites.distinct(), "site_id", "left_semi")
-    older = weather.read().where(F.col("date") < start).join(unanchored, "site_id", "left_semi")
-    rows = proxy_rows(recent.unionByName(older))
 
+
+def _continue_counters(rows: DataFrame, table: KeyedTable, first_day: datetime.date) -> DataFrame:
+    """The rows from `first_day` on, with counters that go on from where their history was cut."""
     # A counter that equals the row's number has met no event since the anchor.
     row = F.row_number().over(Window.partitionBy("site_id").orderBy("date"))
-    carried = {name: F.when(F.col(name) == row, F.col("_first")[name] - 1) for name in _COUNTERS}
+    carried = {name: F.when(F.col(name) == row, F.col(f"_first_{name}") - 1) for name in _COUNTERS}
     return (
-        rows.join(anchors, "site_id", "left")
+        rows.join(_anchors(table, first_day, *_COUNTERS), "site_id", "left")
         .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in _COUNTERS})
         .where(F.col("date") >= first_day)
         .select(rows.columns)

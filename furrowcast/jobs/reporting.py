@@ -1,4 +1,4 @@
-"""Log lines about rows that a job set aside."""
+"""Keeping and reporting the rows that a job could not use."""
 
 import logging
 
@@ -10,9 +10,10 @@ from furrowcast.sources.tables import write_parquet
 log = logging.getLogger(__name__)
 
 
-def set_aside(rows: DataFrame, path: str, what: str) -> None:
-    """Store the rows that a job could not use, and warn if there are any."""
+def set_aside(rows: DataFrame, path: str, what: str, *details: str) -> None:
+    """Store unusable rows, and warn with their number and the `details` columns of one of them."""
     written = Observation()
-    write_parquet(rows.observe(written, F.count("*").alias("rows")), path)
-    if count := written.get.get("rows"):
-        log.warning("%d %s; see %s", count, what, path)
+    example = F.min(F.concat_ws(" ", *details)).alias("example")
+    write_parquet(rows.observe(written, F.count("*").alias("rows"), example), path)
+    if (seen := written.get).get("rows"):
+        log.warning("%s: %d, such as %s; see %s", what, seen["rows"], seen["example"], path)

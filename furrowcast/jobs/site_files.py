@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.model_table import PROXY_INPUTS, mixed_model_table, site_profiles
 from furrowcast.sources.files import join_path
-from furrowcast.sources.model_tables import TABLE_NAME
+from furrowcast.sources.model_tables import write_model_table
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.site_files import (
     IRRIGATION_FILE,
@@ -22,7 +22,7 @@ from furrowcast.sources.site_files import (
     is_accepted,
     parse_files,
 )
-from furrowcast.sources.tables import publish, read_input, spread, write_json_lines
+from furrowcast.sources.tables import read_input, spread, write_json_lines
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def check_site_files(
 
     refused = audit.where(~is_accepted()).select("site_id", "file_name", "status")
     with_content = files.join(refused, ["site_id", "file_name"])
-    set_aside(with_content, join_path(output, "refused_files"), "site files were refused")
+    set_aside(with_content, join_path(output, "refused_files"), "Refused files", *refused.columns)
     if WEATHER_FILE in layouts:
         padded = audit.select(F.explode("padded").alias("measure")).groupBy("measure").count()
         for measure, n_files in sorted(padded.collect()):
@@ -86,10 +86,10 @@ def build_from_site_files(spark: SparkSession, files_path: str, output: str) ->
     checked = check_site_files(spark, files_path, output)
     verdicts = site_verdicts(checked.audit)
     skipped = verdicts.where("reason IS NOT NULL").drop("has_log")
-    set_aside(skipped, join_path(output, "skipped_sites"), "sites were skipped")
+    set_aside(skipped, join_path(output, "skipped_sites"), "Skipped sites", "site_id", "reason")
     table = mixed_model_table(
         checked.rows(WEATHER_FILE), checked.rows(IRRIGATION_FILE), verdicts.where("reason IS NULL")
     )
-    stored = publish(table, output, TABLE_NAME)
+    stored = write_model_table(table, output)
     write_json_lines(site_profiles(stored), join_path(output, "site_metadata.json"))
     return stored

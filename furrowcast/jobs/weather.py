@@ -71,8 +71,8 @@ def fetch_weather(
 
     answers = spark.read.schema(RESPONSE_SCHEMA).parquet(store, refusals_path)
     report = materialize(_outcomes(requests, answers), "weather-report")
-    failed_sites = report.where("status != 'fetched'")
-    set_aside(failed_sites, join_path(output, "failed_sites"), "sites got no weather")
+    failed = report.where("status != 'fetched'")
+    set_aside(failed, join_path(output, "failed_sites"), "Failed sites", "site_id", "status")
     return report
 
 
@@ -112,7 +112,7 @@ def validate_responses(responses: DataFrame, refused_path: str) -> DataFrame:
     parsed = parse_responses(responses).withColumn("body", F.when(~is_sound(), F.col("body")))
     parsed = materialize(parsed, "parsed-responses")
     refused = parsed.where(~is_sound()).drop("daily", "hourly")
-    set_aside(refused, refused_path, "weather responses were refused")
+    set_aside(refused, refused_path, "Refused responses", "response_id", "status")
     return parsed
 
 

@@ -64,7 +64,7 @@ def cv_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search(spark: SparkSession, data_dir: str, folder: str, finalize: bool) -> SearchResult:
-    write_model_table(proxy_table(spark, data_dir), folder, using_proxy_target=True, csv=False)
+    write_model_table(proxy_table(spark, data_dir), folder, csv=False)
     return search_features(spark, folder, folder, finalize=finalize)
 
 

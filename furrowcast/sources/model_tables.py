@@ -5,13 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowcast.columns import (
-    LOGGED_FEATURES,
-    LOGGED_TARGET_TYPE,
-    PROXY_FEATURES,
-    PROXY_TARGET_TYPE,
-    TARGET,
-)
+from furrowcast.columns import LOGGED_FEATURES, PROXY_FEATURES, PROXY_TARGET_TYPE, TARGET
 from furrowcast.functions.dates import iso_text
 from furrowcast.sources.files import exists, join_path, read_json, write_json
 from furrowcast.sources.inputs import with_site
@@ -23,28 +17,30 @@ CSV_NAME = f"{TABLE_NAME}.csv"
 METADATA_FILE = "model_metadata.json"
 
 
-def write_metadata(table: DataFrame, folder: str, using_proxy_target: bool) -> None:
-    """Describe a stored model table in the folder's metadata file."""
-    extent = table.agg(
-        F.count("*").alias("rows"),
-        iso_text(F.min("date")).alias("date_min"),
-        iso_text(F.max("date")).alias("date_max"),
-    )
+def write_metadata(table: DataFrame, folder: str) -> None:
+    """Describe a stored model table in the folder's metadata file.
+
+    If any row has the proxy target, the features that would give it away are not listed.
+    """
+    n_rows, date_min, date_max, target_types = table.agg(
+        F.count("*"), iso_text(F.min("date")), iso_text(F.max("date")), F.collect_set("target_type")
+    ).first()
+    using_proxy_target = PROXY_TARGET_TYPE in target_types
     metadata = {
         "target_col": TARGET,
-        "target_type": PROXY_TARGET_TYPE if using_proxy_target else LOGGED_TARGET_TYPE,
+        "target_type": ", ".join(sorted(target_types)) or None,
         "feature_cols": PROXY_FEATURES if using_proxy_target else LOGGED_FEATURES,
         "using_proxy_target": using_proxy_target,
-        **extent.first().asDict(),
+        "rows": n_rows,
+        "date_min": date_min,
+        "date_max": date_max,
         "notes": "A proxy target is estimated as max(et0_in - precip_in, 0); nobody logged it.",
         "column_types": dict(table.dtypes),
     }
     write_json(table.sparkSession, metadata, join_path(folder, METADATA_FILE))
 
 
-def write_model_table(
-    table: DataFrame, folder: str, using_proxy_target: bool, csv: bool = True
-) -> DataFrame:
+def write_model_table(table: DataFrame, folder: str, csv: bool = True) -> DataFrame:
     """Store a model table as Parquet and, with `csv`, as headed CSV; add its metadata.
 
     Returns a scan of the stored table.
@@ -52,7 +48,7 @@ def write_model_table(
     stored = write_parquet(table, table_path(folder, TABLE_NAME))
     if csv:
         write_csv(stored, join_path(folder, CSV_NAME))
-    write_metadata(stored, folder, using_proxy_target)
+    write_metadata(stored, folder)
     return stored
 
 

@@ -13,8 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from furrowcast.operators.weather import RAIN_THRESHOLD_IN
 from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.scratch import materialize
-from furrowcast.streaming.feeds import batch_writer, thin_out_copies
+from furrowcast.streaming.feeds import thin_out_copies, update_writer
 
 RECENT_DAYS = 5
 
@@ -101,9 +100,4 @@ def dry_spell_writer(weather: DataFrame, output: str) -> DataStreamWriter:
             _update_site, _SPELL_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
         )
     )
-
-    def merge(changed_sites: DataFrame, _: int) -> None:
-        table = dry_spell_table(changed_sites.sparkSession, output)
-        table.upsert(materialize(changed_sites, "dry-spells"))
-
-    return batch_writer(spells, output, merge).outputMode("update")
+    return update_writer(spells, dry_spell_table(weather.sparkSession, output))

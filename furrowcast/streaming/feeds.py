@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrowcast.sources import schemas
 from furrowcast.sources.files import join_path
-from furrowcast.sources.scratch import scratch_scope
+from furrowcast.sources.keyed_table import KeyedTable
+from furrowcast.sources.scratch import scratch_path, scratch_scope
 from furrowcast.sources.tables import SHUFFLE_SETTING, task_count
 
 FEED_SCHEMAS = {
@@ -68,6 +69,18 @@ def batch_writer(
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", progress)
 
 
+def update_writer(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A writer that merges the rows which a stateful stream changes into `table`."""
+
+    def merge(batch: DataFrame, _: int) -> None:
+        # The batch's own session has adaptive execution off, so the table's session merges.
+        path = scratch_path(table.spark, "updates")
+        batch.write.parquet(path)
+        table.upsert(table.spark.read.schema(batch.schema).parquet(path))
+
+    return batch_writer(updates, table.path, merge).outputMode("update")
+
+
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job with this library's state store settings, where the session has none."""
     defaults = {**_STATE_DEFAULTS, SHUFFLE_SETTING: str(task_count(spark))}

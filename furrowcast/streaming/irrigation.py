@@ -1,11 +1,12 @@
 """Predictions and labelled days kept up to date as weather and irrigation logs arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from furrowcast.columns import LOGGED_FEATURES, MEASURES, SITE_DAY
 from furrowcast.functions.dates import calendar_features
+from furrowcast.jobs.refresh import history_around
 from furrowcast.jobs.weather import weather_store
 from furrowcast.learning.model import Model
 from furrowcast.learning.scoring import PREDICTED, predict
@@ -40,7 +41,8 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
     def merge(batch: DataFrame, _: int) -> None:
         table = score_table(batch.sparkSession, output)
         arrived = materialize(distinct_days(batch), "arrived-days")
-        known = _neighbourhood(table, arrived).join(arrived, SITE_DAY, "left_anti")
+        _, history = history_around(arrived, table)
+        known = history.select(arrived.columns).join(arrived, SITE_DAY, "left_anti")
         days = arrived.withColumn("_new", F.lit(1)).unionByName(known.withColumn("_new", F.lit(0)))
         features = {**TRAILING_WEATHER, "_affected": rolling_sum("_new", TRAILING_REACH + 1)}
         revised = add_series_features(days, ["site_id"], ["date"], features).where("_affected > 0")
@@ -53,35 +55,6 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
     return batch_writer(weather, output, merge)
 
 
-def _neighbourhood(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    """At least the stored days within TRAILING_REACH rows of an arrived one, whatever the gaps.
-
-    Counting each site's days per partition shows where those are. Only those are read in full.
-    """
-    period = table.partition.alias("period")
-    periods = (
-        table.read()
-        .select(*SITE_DAY, F.lit(False).alias("new"))
-        .unionByName(arrived.select(*SITE_DAY, F.lit(True).alias("new")))
-        .groupBy("site_id", period)
-        .agg(F.expr("count_if(NOT new) AS n_stored"), F.max("new").alias("touched"))
-    )
-    site = Window.partitionBy("site_id").orderBy("period")
-    end, start = F.col("end"), F.col("end") - F.col("n_stored")
-    earlier_end = F.max(F.when(F.col("touched"), end)).over(site)
-    later_start = F.min(F.when(F.col("touched"), start)).over(site.orderBy(F.desc("period")))
-    rows_between = F.least(start - earlier_end, later_start - end)
-    needed = (
-        periods.withColumn("end", F.sum("n_stored").over(site))
-        .withColumn("near", rows_between < TRAILING_REACH)
-        .where("near AND n_stored > 0")
-        .selectExpr("site_id", "period", "period AS date")
-    )
-    needed = materialize(needed, "nearby-periods")
-    days = table.read_near(needed).select(*SITE_DAY, *MEASURES, period)
-    return days.join(needed, ["site_id", "period"], "left_semi").drop("period")
-
-
 def labelled_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `label_join_writer` keeps: one row per log entry that has met its weather."""
     return KeyedTable.by_date(spark, output, f"{LOG_ENTRY_SCHEMA}, {MEASURE_FIELDS}", ["log_id"])

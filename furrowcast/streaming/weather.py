@@ -12,7 +12,7 @@ from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import MEASURE_FIELDS
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import spread
-from furrowcast.streaming.feeds import batch_writer, thin_out_copies
+from furrowcast.streaming.feeds import batch_writer, thin_out_copies, update_writer
 
 _ROLLUP_SCHEMA = """
     site_id long, date date, n_readings long, mean_humidity_pct double, avg_wind_mph double
@@ -43,11 +43,8 @@ def daily_rollup_writer(
         timed = readings.withColumn("received_at", F.col("received_at").cast("timestamp"))
         readings = timed.withWatermark("received_at", forget_after)
         identity.append("received_at")
-
-    def merge(changed_days: DataFrame, _: int) -> None:
-        rollup_table(changed_days.sparkSession, output).upsert(materialize(changed_days, "days"))
-
-    return batch_writer(daily_rollup(readings, identity), output, merge).outputMode("update")
+    table = rollup_table(readings.sparkSession, output)
+    return update_writer(daily_rollup(readings, identity), table)
 
 
 def ingested_table(spark: SparkSession, output: str) -> KeyedTable:

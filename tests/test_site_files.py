@@ -6,8 +6,9 @@ import io
 import pandas as pd
 import pytest
 
-from furrowcast.columns import MEASURES, TARGET
+from furrowcast.columns import MEASURES, PROXY_FEATURES, TARGET
 from furrowcast.jobs.site_files import build_from_site_files
+from furrowcast.learning.dataset import ModelDataset
 from furrowcast.plans import site_files as queries
 from furrowcast.sources.site_files import (
     IRRIGATION_FILE,
@@ -112,6 +113,7 @@ def test_each_site_is_built_in_its_own_mode_or_skipped(spark, tmp_path, caplog):
         (1, True, 3),
         (2, False, 2),
     ]
+    assert ModelDataset.read(spark, str(tmp_path)).features == PROXY_FEATURES
     assert "5 weather files have no max_temp_f" in caplog.text
 
 

@@ -57,7 +57,7 @@ def test_too_few_rows_are_an_error(spark):
 
 
 def test_the_job_ranks_subsets_and_saves_a_model_on_the_winner(spark, farm_dir, complete, tmp_path):
-    write_model_table(proxy_table(spark, farm_dir), str(tmp_path), using_proxy_target=True)
+    write_model_table(proxy_table(spark, farm_dir), str(tmp_path))
     result = search_features(spark, str(tmp_path), str(tmp_path), SearchSettings(1, 2, folds=3))
     expected = subset_ranking(complete, complete.index % 3, PROXY_FEATURES, 2)
     parts = sorted((tmp_path / "feature_search_results.csv").glob("*.csv"))
