@@ -8,6 +8,7 @@ from furrowcast.cli.photos import onnx_backbone
 from furrowcast.learning.classifier import CropClassifier
 from furrowcast.learning.model import load_model, read_catalogue
 from furrowcast.learning.neural import NEURAL_MODEL
+from furrowcast.sources.transport import HttpTransport
 from furrowcast.streaming import dry_spells, feeds, irrigation, photos, weather
 
 
@@ -55,7 +56,8 @@ def stream_label_join(spark: SparkSession, args: Arguments) -> None:
 
 def stream_downloads(spark: SparkSession, args: Arguments) -> None:
     """Download the photos of arriving observation lines."""
-    _run(spark, args, photos.download_writer(_feed(spark, args, "observations"), args.output))
+    lines = _feed(spark, args, "observations")
+    _run(spark, args, photos.download_writer(lines, args.output, HttpTransport(args.tasks)))
 
 
 def stream_photo_uploads(spark: SparkSession, args: Arguments) -> None:
@@ -87,6 +89,9 @@ def register(commands: Commands) -> None:
     parsers[stream_daily_rollup].add_argument(
         "--forget-after", help="how long reading ids are kept, such as '2 days' (default: all)"
     )
+    parsers[stream_downloads].add_argument(
+        "--tasks", type=int, default=HttpTransport.tasks, help="fetching tasks"
+    )
     scores, uploads = parsers[stream_irrigation_scores], parsers[stream_photo_uploads]
     for parser in (scores, uploads):
         parser.add_argument("--models", required=True, help="catalogue of saved models")

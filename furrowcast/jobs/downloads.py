@@ -13,7 +13,7 @@ from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import join_path
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, read_if_present
-from furrowcast.sources.transport import REQUESTS_PER_COMMIT, HttpTransport, Transport, succeeded
+from furrowcast.sources.transport import HttpTransport, Transport, succeeded
 
 PHOTO_TIMEOUT_S = 30
 
@@ -42,7 +42,6 @@ def download_images(
     output: str,
     limit: int | None = None,
     transport: Transport = HttpTransport(),
-    requests_per_commit: int = REQUESTS_PER_COMMIT,
     run_name: str | None = None,
 ) -> DataFrame:
     """Store the photo of each of the first `limit` linked lines, unless its name is stored.
@@ -59,7 +58,7 @@ def download_images(
     pending = links.join(read_store(spark, output), "file_name", "left_anti")
 
     causes_path = scratch_path(spark, "download-failures")
-    for asked in stored_slices(pending, "file_name", requests_per_commit):
+    for asked in stored_slices(pending, "file_name", transport.requests_per_commit):
         with scratch_scope(spark):
             answers = _fetch(asked, transport)
             files = _first_successes(asked, answers).withColumn("run_id", F.lit(run_id))

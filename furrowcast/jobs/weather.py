@@ -18,13 +18,7 @@ from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, publish, read_if_present, read_input, spread
-from furrowcast.sources.transport import (
-    REQUESTS_PER_COMMIT,
-    HttpTransport,
-    RecordedTransport,
-    Transport,
-    succeeded,
-)
+from furrowcast.sources.transport import HttpTransport, RecordedTransport, Transport, succeeded
 from furrowcast.sources.weather_service import (
     ARCHIVE_URL,
     is_sound,
@@ -49,7 +43,6 @@ def fetch_weather(
     output: str,
     transport: Transport = HttpTransport(),
     endpoint: str = ARCHIVE_URL,
-    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> DataFrame:
     """Request the weather of every site and append the bodies to `output`/responses.
 
@@ -62,7 +55,7 @@ def fetch_weather(
     stored = read_if_present(spark, store, RESPONSE_SCHEMA)
     pending = requests.where("url IS NOT NULL").join(stored, _REQUEST, "left_anti")
     refusals_path = scratch_path(spark, "weather-refusals")
-    for asked in stored_slices(pending, "site_id", requests_per_commit):
+    for asked in stored_slices(pending, "site_id", transport.requests_per_commit):
         with scratch_scope(spark):
             answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
             append_parquet(_as_responses(answers.where(succeeded())), store)

@@ -56,10 +56,10 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_slices(df: DataFrame, by: str, rows_per_slice: int) -> Iterator[DataFrame]:
+def stored_slices(df: DataFrame, by: str, rows_per_slice: int | None) -> Iterator[DataFrame]:
     """All rows of `df` in one or more stored slices, keeping equal values of `by` together."""
     stored = materialize(df, "unsliced")
-    n_slices = math.ceil(stored.count() / rows_per_slice)
+    n_slices = math.ceil(stored.count() / rows_per_slice) if rows_per_slice else 1
     if n_slices <= 1:
         yield stored
         return

@@ -41,12 +41,13 @@ def read_input(
 ) -> DataFrame:
     """Read Parquet, or headed CSV if the path ends in .csv, and check the required columns.
 
-    CSV cells are text, found by header name. Quoted line breaks are allowed unless
-    `multiLine=False` is passed, which lets Spark split large files.
+    CSV cells are text, and all files of a folder must have the same header. Quoted line breaks
+    are allowed unless `multiLine=False` is passed, which lets Spark split large files.
     """
     require_path(spark, path, what)
     if is_csv(path):
-        df = spark.read.csv(str(path), **{**_CSV_DIALECT, "multiLine": True, **csv_options})
+        options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, **csv_options}
+        df = spark.read.csv(str(path), **options)
         df = df.toDF(*[name.removeprefix("\ufeff").strip('"') for name in df.columns])
     else:
         df = spark.read.parquet(str(path))

@@ -15,9 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# How many answers a fetching job stores at a time, and so the most that a stop can cost it.
-REQUESTS_PER_COMMIT = 100_000
-
 _ANSWER_FIELDS = "http_status int, content binary, error string"
 _READ_BYTES = 1 << 16
 _REQUESTS_PER_THREAD = 4
@@ -26,9 +23,12 @@ _REQUESTS_PER_THREAD = 4
 class Transport(Protocol):
     """Adds `http_status`, `content` and `error` to requests, which have at least a `url`.
 
-    The status is null, and `error` says why, if no answer came within `timeout_s`.
+    The status is null, and `error` says why, if no answer came within `timeout_s`. Jobs store
+    about `requests_per_commit` answers at a time, which is the most that a stop can cost them.
     """
 
+    requests_per_commit: int | None
+
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame: ...
 
 
@@ -66,6 +66,7 @@ class HttpTransport:
     tasks: int = 8
     threads: int = 4
     get: Callable[[str, float], tuple[int, bytes]] = http_get
+    requests_per_commit: int | None = 100_000
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         def answer(url: str) -> tuple[int | None, bytes | None, str | None]:
@@ -101,6 +102,7 @@ class RecordedTransport:
 
     recording: DataFrame
     on: Sequence[str] = ("url",)
+    requests_per_commit: int | None = None
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         answers = self.recording.select(*self.on, "http_status", "content")

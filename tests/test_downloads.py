@@ -6,6 +6,7 @@ import io
 import urllib.error
 import urllib.request
 import uuid
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -106,7 +107,7 @@ def test_a_link_is_requested_once_and_only_if_a_name_needs_it(spark, observation
 
 def test_committing_in_slices_stores_the_same_files(spark, observations, tmp_path):
     store, transport = str(tmp_path / "store"), hosts(tmp_path / "log", flaky_is_down=True)
-    download_images(observations, store, transport=transport, requests_per_commit=4)
+    download_images(observations, store, transport=replace(transport, requests_per_commit=4))
     stored = rows_of(read_store(spark, store), "id", "content")
     assert stored == [(2, b"spare.png"), (3, b"shared.png"), (4, b"shared.png")]
 

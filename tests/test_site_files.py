@@ -2,6 +2,7 @@
 
 import csv
 import io
+from random import Random
 
 import pandas as pd
 import pytest
@@ -68,6 +69,25 @@ def test_any_text_survives_a_round_trip_through_a_file(spark):
     ]
 
 
+def test_random_files_are_cut_into_the_cells_that_were_written(spark):
+    random, contents, expected = Random(0), [], []
+    pieces = ['"', ",", "\n", "\r\n", " ", "\\", "a", "é"]
+    for site in range(300):
+        header = random.sample(["date", TARGET, "notes", "field_name", "other"], 5)
+        text, ending = io.StringIO(), random.choice(["\n", "\r\n", "\n\n"])
+        quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.DictWriter(text, header, lineterminator=ending, quoting=quoting)
+        writer.writeheader()
+        for row_no in range(1, 4):
+            sizes = random.choices(range(5), k=3)
+            notes, field, other = ("".join(random.choices(pieces, k=size)) for size in sizes)
+            writer.writerow(dict(date="2022-03-01", notes=notes, field_name=field, other=other))
+            expected.append((site, row_no, notes or None, field or None))
+        contents.append(text.getvalue())
+    parsed = parse(spark, IRRIGATION_FILE, contents)
+    assert rows_of(parsed, "site_id", "row_no", "notes", "field_name") == expected
+
+
 def test_each_site_is_built_in_its_own_mode_or_skipped(spark, tmp_path, caplog):
     weather = "date,precip_in,et0_in\n2022-03-02,0,0.3\n2022-03-01,0.5,0.1\n2022-03-02,0,0.2\n"
     log = "date,irrigation_amount\n2022-03-02,\n2022-03-02,0.4\n2022-04-01,9\n"
