@@ -74,14 +74,16 @@ def sample_cuts(df: DataFrame, columns: Sequence[str]) -> Cuts:
     return Cuts(sort_keys.schema, rows, block_rows)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], cuts: Cuts) -> DataFrame:
-    """Inner join in which each hot key of `facts` is spread over as many tasks as it has blocks.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], cuts: Cuts, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join that spreads each hot key of `facts` over as many tasks as it has blocks.
 
     `cuts` are sampled from `facts`. Only the lookup rows of hot keys are replicated.
     """
     hot = cuts.hot_keys(facts.sparkSession, keys)
     if hot is None:
-        return facts.join(lookup, list(keys))
+        return facts.join(lookup, list(keys), how)
 
     def salted(df: DataFrame, salt: Column) -> DataFrame:
         marked = df.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left")
@@ -90,4 +92,5 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], cuts:
     parts = F.coalesce("_parts", F.lit(1))
     one_part = F.pmod(F.hash(*cuts.schema.names), parts)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return salted(facts, one_part).join(salted(lookup, every_part), [*keys, "_salt"]).drop("_salt")
+    joined = salted(facts, one_part).join(salted(lookup, every_part), [*keys, "_salt"], how)
+    return joined.drop("_salt")
