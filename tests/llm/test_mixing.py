@@ -44,7 +44,7 @@ def test_the_distributed_fit_equals_projected_gradient_on_the_whole_matrix(spark
     tokens, posteriors = random.integers(1, 500, 400), random.dirichlet([0.9, 0.4, 0.2], 400)
     rows = zip(tokens.tolist(), posteriors.tolist())
     table = local_frame(spark, rows, "n_tokens long, posteriors array<double>").repartition(3)
-    shares, settings = np.array([0.27, 0.38, 0.35]), MixSettings(budget=0.5, max_rate=2, tolerance=1e-3)
+    shares, settings = np.array([0.2, 0.4, 0.4]), MixSettings(budget=0.5, max_rate=2, tolerance=1e-3)
     descent = fit_rates(table, shares, settings)
 
     matrix, wanted = (posteriors * tokens[:, None]).T, shares * tokens.sum() * settings.budget
@@ -55,9 +55,14 @@ def test_the_distributed_fit_equals_projected_gradient_on_the_whole_matrix(spark
         before, rates = rates, np.clip(ahead - gradient / tokens, 0, settings.max_rate)
         ahead = rates + step / (step + 3) * (rates - before)
     np.testing.assert_allclose(descent.replay(posteriors)[0], rates, atol=1e-9)
-    np.testing.assert_allclose(matrix @ rates / wanted.sum(), shares, atol=1e-3)
     assert rates.min() == 0 and rates.max() == 2
 
+    # These shares lie just out of reach, so the aim is the optimum that plain descent creeps to.
+    best = np.full(400, settings.budget)
+    for _ in range(20_000):
+        best = np.clip(best - posteriors @ ((matrix @ best - wanted) / scale), 0, settings.max_rate)
+    np.testing.assert_allclose(matrix @ rates, matrix @ best, atol=1e-3 * wanted.sum())
+
 
 def test_the_mix_meets_its_targets_with_odd_rows_and_any_partitioning(spark, classifier):
     targets, rows = {"crawl": 2, "books": 1, "news": 1}, [*ROWS, *odd_rows()[:5], *odd_rows()[6:]]
