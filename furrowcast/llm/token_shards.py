@@ -14,7 +14,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED
-from furrowcast.llm.batches import byte_view, cut_at, run_starts
+from furrowcast.functions.expressions import array_constant
+from furrowcast.llm.batches import byte_view, cut_at, offsets_of, run_starts
 from furrowcast.llm.feistel import permuted
 from furrowcast.llm.frames import shuffles_released, store
 from furrowcast.llm.tokenizing import Tokenizer
@@ -36,6 +37,7 @@ INDEX_SCHEMA = "slot long, sequence long, position long, n_tokens long, doc_id l
 # Copies of a document go to different laps through the corpus, so that they are not neighbours.
 _LAPS = 8
 _MAX_BUCKET_BITS = 16
+_SLOTS_PER_READ = 256
 
 
 @dataclass(frozen=True)
@@ -127,16 +129,17 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     @F.arrow_udf("binary")
     def stored_bytes(slots: pa.Array) -> pa.Array:
         shards, places = np.divmod(slots.to_numpy(), manifest.shard_sequences)
-        starts = run_starts(shards)
-        found = np.empty((len(slots), manifest.stride), np.uint8)
-        for start, wanted in zip(starts, np.split(places, starts[1:])):
-            first, count = int(wanted.min()), int(np.ptp(wanted)) + 1
+        # One read serves each run of consecutive slots of a shard.
+        starts = np.union1d(run_starts(shards), run_starts(places - np.arange(len(slots))))
+        found = bytearray()
+        for start, stop in pairwise([*starts.tolist(), len(slots)]):
             files, path = _shard_file(folder, shards[start])
             with files.open_input_file(path) as file:
-                data = file.read_at(count * manifest.stride, first * manifest.stride)
-            rows = np.frombuffer(data, np.uint8).reshape(count, manifest.stride)
-            found[start : start + len(wanted)] = rows[wanted - first]
-        return cut_at(found.ravel(), np.arange(len(slots) + 1) * manifest.stride)
+                file.seek(int(places[start]) * manifest.stride)
+                found += file.read((stop - start) * manifest.stride)
+        if len(found) != len(slots) * manifest.stride:
+            raise EOFError(f"A shard in {folder} is shorter than its index says")
+        return cut_at(found, np.arange(len(slots) + 1) * manifest.stride)
 
     slot = F.col("slot")
     pieces = F.sort_array(F.collect_list(F.struct("position", "doc_id")))
@@ -144,8 +147,9 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
         read_if_present(spark, join_path(folder, "index"), INDEX_SCHEMA)
         .where(slot >= first_slot)
         .withColumn("shard", F.call_function("div", slot, F.lit(manifest.shard_sequences)))
-        .repartition(max(manifest.n_shards, 1), "shard")
-        .groupBy("shard", "slot", "sequence")
+        .withColumn("run", F.call_function("div", slot, F.lit(_SLOTS_PER_READ)))
+        .repartition(max(manifest.n_shards, task_count(spark)), "run")
+        .groupBy("run", "shard", "slot", "sequence")
         .agg(F.sum("n_tokens").alias("n_tokens"), pieces.alias("pieces"))
         .sortWithinPartitions("slot")
         .select(
@@ -171,7 +175,7 @@ def iter_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         files, path = _shard_file(folder, shard)
         with files.open_input_file(path) as file:
             file.seek(skipped * manifest.stride if shard == first_shard else 0)
-            while data := file.read(256 * manifest.stride):
+            while data := file.read(_SLOTS_PER_READ * manifest.stride):
                 yield from np.frombuffer(data, manifest.dtype).reshape(-1, manifest.sequence_length)
 
 
@@ -179,7 +183,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer) -> tuple[DataFrame, int
     """The documents' `tokens` with their `start` in one stream, and that stream's length.
 
     The stream is in the order of a hash. Its leading bits make buckets of even size, which are
-    summed up side by side; only their totals, a bounded table, are then added up in order.
+    summed up side by side; only their totals, whose number is bounded, are collected.
     """
     bits = min(_MAX_BUCKET_BITS, (8 * task_count(docs.sparkSession)).bit_length())
     by_hash = Window.partitionBy("bucket").orderBy("hash", "doc_id")
@@ -200,13 +204,13 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer) -> tuple[DataFrame, int
     )
     stored = store(tokenized.drop("hash"), "tokens")
 
-    before = F.sum(n_tokens).over(Window.orderBy("lap", "bucket")) - n_tokens
-    totals = stored.groupBy("lap", "bucket").agg(F.sum(n_tokens).alias("n_tokens"))
-    buckets = store(totals.withColumn("before", before), "token-buckets")
-    stream = stored.join(F.broadcast(buckets.drop("n_tokens")), ["lap", "bucket"]).select(
-        "doc_id", "tokens", "n_tokens", (F.col("before") + F.col("start")).alias("start")
-    )
-    return stream, buckets.agg(F.sum(n_tokens)).first()[0] or 0
+    stretch = F.col("lap") * 2**bits + F.col("bucket") + 2 ** (bits - 1)
+    totals = stored.groupBy(stretch).agg(F.sum(n_tokens)).toArrow()
+    sizes = np.zeros(_LAPS << bits, np.int64)
+    sizes[totals[0].to_numpy()] = totals[1].to_numpy()
+    *before, total = offsets_of(sizes).tolist()
+    start = array_constant(before, "array<long>")[stretch.cast("int")] + F.col("start")
+    return stored.select("doc_id", "tokens", "n_tokens", start.alias("start")), total
 
 
 def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
