@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
 
 def _shortcut(forest: DataFrame) -> DataFrame:
     """The links with every root that has a root of its own replaced by the smallest such one."""
-    parents = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
+    parents = store(forest.groupBy("node").agg(F.min("root")).toDF("root", "above"), "parents")
     cuts = sample_cuts(forest, ["root", "node"])
     return salted_join(forest, parents, ["root"], cuts, "left").select(
         "node", F.coalesce("above", "root").alias("root"), F.isnotnull("above").alias("changed")
