@@ -55,9 +55,14 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def join_by_document(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Join documents to a stored table that has the fields of `document_key` as columns."""
+    """Join documents to a stored table that has the fields of `document_key` as columns.
+
+    Such a table grows with the corpus, and its lists take many times their file size in memory, so
+    Spark is kept from broadcasting it on account of that file size.
+    """
     key = document_key(docs)
-    return docs.join(stored, [key["doc"] == stored["doc"], key["variant"] == stored["variant"]], how)
+    same = [key["doc"] == stored["doc"], key["variant"] == stored["variant"]]
+    return docs.join(stored.hint("merge"), same, how)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
