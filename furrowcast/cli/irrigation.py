@@ -12,6 +12,7 @@ from furrowcast.learning.dataset import row_ids
 from furrowcast.learning.learners import ReluRegressor
 from furrowcast.learning.model import IRRIGATION, load_models, read_catalogue
 from furrowcast.learning.neural import EPOCHS
+from furrowcast.learning.sharded_training import SHARD_ROWS
 from furrowcast.operators.model_table import with_noise_features
 from furrowcast.operators.scenarios import USUAL_SCENARIO, scenario_grid
 from furrowcast.sources.model_tables import read_model_table
@@ -38,8 +39,10 @@ def train_linear(spark: SparkSession, args: Arguments) -> None:
 def train_network(spark: SparkSession, args: Arguments) -> None:
     """Train, test and save a small neural irrigation model."""
     table = _table_with_noise(spark, args.dataset)
-    learner = ReluRegressor(args.hidden, args.learning_rate)
-    irrigation_models.train_neural_model(table, args.output, args.features, learner, args.epochs)
+    learner = ReluRegressor(args.hidden, args.learning_rate, batch_size=args.batch_size)
+    irrigation_models.train_neural_model(
+        table, args.output, args.features, learner, args.epochs, args.shard_rows
+    )
 
 
 def what_if(spark: SparkSession, args: Arguments) -> None:
@@ -73,6 +76,8 @@ def register(commands: Commands) -> None:
     network.add_argument("--hidden", type=int, default=ReluRegressor.hidden, help="hidden units")
     network.add_argument("--epochs", type=int, default=EPOCHS)
     network.add_argument("--learning-rate", type=float, default=ReluRegressor.learning_rate)
+    network.add_argument("--batch-size", type=int, default=ReluRegressor.batch_size)
+    network.add_argument("--shard-rows", type=int, default=SHARD_ROWS)
     _add_scenario_arguments(predict)
 
 

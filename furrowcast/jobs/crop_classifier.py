@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,9 +14,8 @@ from furrowcast.jobs.image_dataset import (
     build_image_dataset,
     set_aside_unreadable,
 )
-from furrowcast.learning.backbones import Backbone, PatchBackbone
+from furrowcast.learning.backbones import Backbone
 from furrowcast.learning.classifier import (
-    BACKBONE_MODEL,
     EPOCHS,
     HEAD_MODEL,
     CropClassifier,
@@ -30,6 +29,7 @@ from furrowcast.learning.classifier import (
 )
 from furrowcast.learning.learners import SigmoidUnit
 from furrowcast.learning.model import CLASSIFIER, Model, read_catalogue, save_models
+from furrowcast.learning.sharded_training import SHARD_ROWS
 from furrowcast.operators.photo_classes import sorted_images, train_classes
 from furrowcast.operators.photos import ALTERED_COPIES, Loader, load_prepared, load_stretched
 from furrowcast.sources.files import join_path, write_json
@@ -65,11 +65,16 @@ class LabelledPhotos:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The unit to train, for how long, and on how many altered copies of each train photo."""
+    """The unit to train, for how long, and on how many altered copies of each train photo.
+
+    `standardise` and `shard_rows` are as in `train_units` and `train_sharded`.
+    """
 
     unit: SigmoidUnit = SigmoidUnit()
     epochs: int = EPOCHS
     altered_copies: int = ALTERED_COPIES
+    standardise: bool = True
+    shard_rows: int = SHARD_ROWS
 
 
 @dataclass(frozen=True)
@@ -111,13 +116,13 @@ def train_crop_classifier(
     require_two_classes(class_names)
     embedded = store_embeddings(labelled, backbone, output, copies, unit.seed)
     seen = embedded.where("copy_no > 0") if copies else embedded
-    (history,) = train_units(seen, class_names, [unit], settings.epochs)
+    (history,) = train_units(
+        seen, class_names, [unit], settings.epochs, settings.standardise, settings.shard_rows
+    )
 
-    models = [Model(HEAD_MODEL, CLASSIFIER, unit.layers(history[-1]), class_names=class_names)]
-    if isinstance(backbone, PatchBackbone):
-        models.append(replace(backbone.model, name=BACKBONE_MODEL))
+    head = Model(HEAD_MODEL, CLASSIFIER, unit.layers(history[-1]), class_names=class_names)
     models_path = table_path(output, "saved_models")
-    save_models(spark, models, models_path)
+    save_models(spark, CropClassifier(backbone, head).models(), models_path)
     write_json(spark, class_names, join_path(output, CLASS_NAMES_FILE))
     curve = learning_curve(embedded, class_names, history)
     curve = write_parquet(curve, table_path(output, "learning_curve"))

@@ -17,6 +17,7 @@ from furrowcast.learning.model import Model, save_models
 from furrowcast.learning.moments import moments_by
 from furrowcast.learning.neural import EPOCHS, learning_curve, train_networks
 from furrowcast.learning.scoring import PREDICTED, predict, predict_with_each, residuals
+from furrowcast.learning.sharded_training import SHARD_ROWS
 from furrowcast.operators.scenarios import scenario_rows
 from furrowcast.operators.splits import VALIDATION_FRACTION, chronological_split, holdout_split
 from furrowcast.sources.files import join_path, write_json
@@ -34,7 +35,7 @@ FEATURE_SETS = {
 
 @dataclass(frozen=True)
 class Training:
-    """A fitted model, every row's split and residual, and the test rows' MAE and R2."""
+    """A fitted model, every row's stored split and residual, and the test rows' MAE and R2."""
 
     model: Model
     residuals: DataFrame
@@ -70,7 +71,7 @@ def train_linear_model(
     by_date: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> Training:
-    """Fit least squares on the train rows; save the model and its test errors in `output`."""
+    """Fit least squares on the train rows; save the model, residuals and test errors in `output`."""
     dataset = split_dataset(table, features, by_date=by_date, seed=seed)
     model = fit_linear(dataset.rows.where("split = 'train'"), dataset.features)
     return _test_and_save(dataset, model, output)
@@ -82,10 +83,11 @@ def train_neural_model(
     features: Sequence[str] = tuple(WEATHER_FEATURES),
     learner: ReluRegressor = ReluRegressor(),
     epochs: int = EPOCHS,
+    shard_rows: int = SHARD_ROWS,
 ) -> Training:
-    """Train a network; save it, its learning curve and its test errors in `output`."""
+    """Train a network; save it, its learning curve, residuals and test errors in `output`."""
     dataset = split_dataset(table, features, VALIDATION_FRACTION, seed=learner.seed)
-    (network,) = train_networks(dataset, [learner], epochs)
+    (network,) = train_networks(dataset, [learner], epochs, shard_rows)
     curve_path = table_path(output, "learning_curve")
     curve = write_parquet(learning_curve(dataset.rows, network), curve_path)
     return _test_and_save(dataset, network.model(), output, curve)
@@ -96,7 +98,9 @@ def _test_and_save(
 ) -> Training:
     spark = dataset.rows.sparkSession
     save_models(spark, [model], table_path(output, "saved_models"))
-    errors = residuals(predict(dataset.rows, model), [*dataset.ids, "split"])
+    dated = ["date"] if "date" in set(dataset.rows.columns) - set(dataset.ids) else []
+    errors = residuals(predict(dataset.rows, model), [*dataset.ids, *dated, "split"])
+    errors = write_parquet(errors, table_path(output, "residuals"))
     metrics = error_summary(errors.where("split = 'test'"), measures=["mae", "r2"]).first().asDict()
     write_json(spark, metrics, join_path(output, "test_metrics.json"))
     log.info("Test errors of %s: %s", model.name, metrics)

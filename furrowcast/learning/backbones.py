@@ -1,24 +1,36 @@
-"""Frozen networks that turn a picture into a vector."""
+"""Frozen networks that turn pictures into vectors."""
 
+import hashlib
 import math
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrowcast.learning.matrices import as_function
 from furrowcast.learning.model import Model
+from furrowcast.operators.photos import IMAGE_SIZE
 from furrowcast.sources.file_tree import open_location
 
-# From a (size, size, 3) float32 picture with values from -1 to 1 to its vector.
+# From (n, size, size, 3) float32 pictures with values from -1 to 1 to their n vectors.
 Embedder = Callable[[np.ndarray], np.ndarray]
 
 
 class Backbone(Protocol):
-    """A picklable description of a network. Every task loads it once."""
+    """A picklable description of a network for square pictures of side `image_size`."""
 
-    def load(self) -> Embedder: ...
+    image_size: int
+
+    @property
+    def sha256(self) -> str:
+        """A digest of the weights, by which a head knows the backbone that it was trained on."""
+
+    def load(self) -> Embedder:
+        """The network, ready to run in this process."""
 
 
 @dataclass(frozen=True)
@@ -29,44 +41,82 @@ class PatchBackbone:
     """
 
     model: Model
+    image_size: int = IMAGE_SIZE
+
+    @property
+    def sha256(self) -> str:
+        digest = hashlib.sha256()
+        for layer in self.model.layers:
+            digest.update(layer.activation.encode())
+            digest.update(np.column_stack([layer.weights, layer.bias]).astype("<f8").tobytes())
+        return digest.hexdigest()
 
     def load(self) -> Embedder:
         network = as_function(self.model.layers, np.float32)
         side = math.isqrt(len(self.model.layers[0].weights[0]) // 3)
 
-        def embed(picture: np.ndarray) -> np.ndarray:
-            across = len(picture) // side
-            patches = picture.reshape(across, side, across, -1).swapaxes(1, 2)
-            return network(patches.reshape(across * across, -1)).mean(axis=0)
+        def embed(pictures: np.ndarray) -> np.ndarray:
+            count, across = len(pictures), pictures.shape[1] // side
+            patches = pictures.reshape(count, across, side, across, -1).swapaxes(2, 3)
+            return network(patches.reshape(count, across * across, -1)).mean(axis=1)
 
         return embed
 
 
 @dataclass(frozen=True)
 class OnnxBackbone:
-    """A pretrained network without its top layer, in an ONNX file that all executors can read.
+    """A pretrained network without its top layer, as the `content` of an ONNX file.
 
     The input may have its channels first or last. A feature map is averaged over its positions.
     """
 
-    uri: str
+    content: bytes = field(repr=False)
+    image_size: int = IMAGE_SIZE
+
+    @classmethod
+    def from_file(cls, uri: str, image_size: int = IMAGE_SIZE) -> "OnnxBackbone":
+        """The network in a file, which only the submitting machine needs to reach."""
+        file_system, path = open_location(uri)
+        with file_system.open_input_file(path) as file:
+            return cls(file.read(), image_size)
+
+    @classmethod
+    def from_table(cls, backbones: DataFrame, name: str) -> "OnnxBackbone":
+        """The named network of a table of backbone_name, image_size and content."""
+        row = backbones.where(F.col("backbone_name") == name).first()
+        if row is None:
+            raise ValueError(f"There is no pretrained backbone named '{name}'")
+        return cls(bytes(row.content), row.image_size)
+
+    @property
+    def sha256(self) -> str:
+        return hashlib.sha256(self.content).hexdigest()
 
     def load(self) -> Embedder:
+        """A Python worker keeps the loaded network for its later tasks."""
+        from pyspark.ml.model_cache import ModelCache
+
+        key = uuid.UUID(self.sha256[:32])
+        if not ModelCache.get(key):
+            ModelCache.add(key, self._started())
+        return ModelCache.get(key)
+
+    def _started(self) -> Embedder:
         import onnxruntime
 
-        file_system, path = open_location(self.uri)
-        with file_system.open_input_file(path) as file:
-            network = file.read()
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(network, options, ["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(self.content, options, ["CPUExecutionProvider"])
         (port,) = session.get_inputs()
-        channel_axis = 0 if port.shape[1] == 3 else -1
-
-        def embed(picture: np.ndarray) -> np.ndarray:
-            batch = np.ascontiguousarray(np.moveaxis(picture, -1, channel_axis))[None]
-            output = np.moveaxis(session.run(None, {port.name: batch})[0][0], channel_axis, 0)
-            return output.reshape(len(output), -1).mean(axis=1)
+        channel_axis = 1 if port.shape[1] == 3 else -1
+
+        def embed(pictures: np.ndarray) -> np.ndarray:
+            inputs = np.ascontiguousarray(np.moveaxis(pictures, -1, channel_axis))
+            # Some networks are exported for one picture at a time.
+            batches = inputs[:, None] if port.shape[0] == 1 else [inputs]
+            maps = np.concatenate([session.run(None, {port.name: batch})[0] for batch in batches])
+            by_channel = np.moveaxis(maps, channel_axis, 1)
+            return by_channel.reshape(*by_channel.shape[:2], -1).mean(axis=2)
 
         return embed

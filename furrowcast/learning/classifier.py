@@ -1,7 +1,8 @@
 """A two-class photo classifier: one trained sigmoid unit on the vectors of a frozen backbone."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -13,13 +14,13 @@ from furrowcast.columns import DEFAULT_SEED
 from furrowcast.functions.draws import random_bits
 from furrowcast.functions.metrics import binary_decision, classification_metrics, named
 from furrowcast.imaging.geometry import to_unit_range
-from furrowcast.learning.backbones import Backbone, Embedder, PatchBackbone
+from furrowcast.learning.backbones import Backbone, Embedder, OnnxBackbone, PatchBackbone
 from furrowcast.learning.learners import SigmoidUnit
 from furrowcast.learning.matrices import lists_of, matrix_of, sigmoid
 from furrowcast.learning.model import Model, load_model
 from furrowcast.learning.scaling import VectorScaling
 from furrowcast.learning.scoring import apply_layers
-from furrowcast.learning.sharded_training import train_sharded
+from furrowcast.learning.sharded_training import SHARD_ROWS, train_sharded
 from furrowcast.operators.photo_classes import class_label
 from furrowcast.operators.photos import (
     IMAGE_SIZE,
@@ -37,6 +38,8 @@ PROBABILITY = "raw_probability_class_1"
 VERDICT = ["readable", "predicted_label", "confidence", PROBABILITY]
 EPOCHS = 50
 
+_PICTURES_PER_CALL = 16
+
 
 def require_two_classes(class_names: Sequence[str]) -> None:
     """Refuse any other number of classes than one sigmoid unit can tell apart."""
@@ -48,7 +51,6 @@ def embed_photos(
     photos: DataFrame,
     backbone: Backbone,
     load: Loader = load_stretched,
-    size: int = IMAGE_SIZE,
     train_copies: int = 0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -60,24 +62,33 @@ def embed_photos(
     loaded: list[Embedder] = []
 
     def process(photo: Photo) -> Iterator[dict[str, Any]]:
-        if not loaded:
-            loaded.append(backbone.load())
-        square = load(photo, size)
+        square = load(photo, backbone.image_size)
         copies = [altered(square, alteration) for alteration in photo.get("alterations") or []]
         for copy_no, picture in enumerate([square, *copies]):
-            yield dict(copy_no=copy_no, embedding=np.float32(loaded[0](to_unit_range(picture))))
+            yield dict(copy_no=copy_no, picture=to_unit_range(picture))
+
+    def embed(results: list[dict[str, Any]]) -> None:
+        if not loaded:
+            loaded.append(backbone.load())
+        for batch in batched(results, _PICTURES_PER_CALL):
+            vectors = loaded[0](np.stack([result.pop("picture") for result in batch]))
+            for result, vector in zip(batch, np.float32(vectors)):
+                result["embedding"] = vector
 
     if train_copies:
         drawn = F.when(F.col("split") == "train", alterations(train_copies, seed))
         photos = photos.withColumn("alterations", drawn)
     consumed = ["content", "pixels", "alterations"]
-    return map_photos(photos, process, "copy_no int, embedding array<float>", consumed)
+    return map_photos(photos, process, "copy_no int, embedding array<float>", consumed, embed)
 
 
 def with_verdict(embedded: DataFrame, head: Model) -> DataFrame:
     """Add the head's probability of its second class, the likelier class and its confidence."""
     probability = apply_layers(F.col("embedding"), head.layers)[0]
-    scored = embedded.withColumn(PROBABILITY, F.when(F.col("embedding").isNotNull(), probability))
+    width = len(head.layers[0].weights[0])
+    misfit = F.raise_error(f"The head takes {width} values, and the backbone gives another number")
+    checked = F.when(F.array_size("embedding") == width, probability).otherwise(misfit)
+    scored = embedded.withColumn(PROBABILITY, F.when(F.col("embedding").isNotNull(), checked))
     return scored.withColumns(binary_decision(F.col(PROBABILITY), head.class_names))
 
 
@@ -94,21 +105,38 @@ class CropClassifier:
 
     backbone: Backbone
     head: Model
-    image_size: int = IMAGE_SIZE
+
+    def __post_init__(self) -> None:
+        trained_on = (self.head.backbone_sha256, self.head.image_size)
+        if trained_on not in [(None, None), (self.backbone.sha256, self.backbone.image_size)]:
+            raise ValueError("The classifier was trained on another backbone or image size")
 
     @classmethod
     def load(cls, catalogue: DataFrame, backbone: Backbone | None = None) -> "CropClassifier":
         """The classifier of a catalogue. Pass the `backbone` if it is not stored there."""
         head = load_model(catalogue, HEAD_MODEL)
         require_two_classes(head.class_names)
-        return cls(backbone or PatchBackbone(load_model(catalogue, BACKBONE_MODEL)), head)
+        size = head.image_size or IMAGE_SIZE
+        if backbone is None and head.onnx_backbone:
+            backbone = OnnxBackbone(bytes(head.onnx_backbone), size)
+        return cls(backbone or PatchBackbone(load_model(catalogue, BACKBONE_MODEL), size), head)
+
+    def models(self) -> list[Model]:
+        """The rows of a catalogue from which `load` restores this classifier without anything else."""
+        backbone = self.backbone
+        head = replace(self.head, backbone_sha256=backbone.sha256, image_size=backbone.image_size)
+        if isinstance(backbone, OnnxBackbone):
+            return [replace(head, onnx_backbone=backbone.content)]
+        if isinstance(backbone, PatchBackbone):
+            return [head, replace(backbone.model, name=BACKBONE_MODEL)]
+        return [head]
 
     def classify(self, photos: DataFrame) -> DataFrame:
         """Replace `content` by the VERDICT columns, preparing photos as the dataset builder does.
 
         An unreadable photo keeps its row, with nulls for the class and the probabilities.
         """
-        embedded = embed_photos(photos, self.backbone, load_cropped, self.image_size)
+        embedded = embed_photos(photos, self.backbone, load_cropped)
         return with_verdict(embedded, self.head).select(*photos.drop("content").columns, *VERDICT)
 
 
@@ -118,18 +146,26 @@ def _labelled(embedded: DataFrame, class_names: Sequence[str]) -> DataFrame:
 
 
 def train_units(
-    embedded: DataFrame, class_names: Sequence[str], units: Sequence[SigmoidUnit], epochs: int
+    embedded: DataFrame,
+    class_names: Sequence[str],
+    units: Sequence[SigmoidUnit],
+    epochs: int,
+    standardise: bool = True,
+    shard_rows: int = SHARD_ROWS,
 ) -> list[np.ndarray]:
-    """Each unit's parameters after every epoch on the vectors whose `split` is 'train'.
+    """Each unit's parameters at the end of every epoch on the vectors whose `split` is 'train'.
 
     Backbone outputs lie far from zero and differ in spread, which slows learning a great deal.
-    So units learn on standardised vectors, and the scaling is folded back into their weights.
+    With `standardise`, units learn on standardised vectors, so dropout sets a value to its mean,
+    and the scaling is folded back into their weights. Without it they learn on the raw vectors.
     """
     train = _labelled(embedded, class_names).where("split = 'train'")
-    scaling = VectorScaling.fit(train, "embedding")
+    scaling = VectorScaling.fit(train, "embedding") if standardise else None
     key = random_bits(units[0].seed, "shard", ["path", "copy_no"])
-    examples = train.select(key.alias("key"), scaling.z_scores("embedding").alias("x"), "y")
-    return [scaling.fold_into(history) for history in train_sharded(examples, units, epochs)]
+    x = scaling.z_scores("embedding") if scaling else F.col("embedding")
+    examples = train.select(key.alias("key"), x.alias("x"), "y")
+    histories = train_sharded(examples, units, epochs, shard_rows)
+    return [*map(scaling.fold_into, histories)] if scaling else histories
 
 
 def evaluate_units(

@@ -11,8 +11,8 @@ from furrowcast.sources.model_tables import read_model_table
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import require_columns
 
-# Columns that identify a row, by kind of table: logged, built from site files, proxy.
-_ROW_IDS = (["log_id"], ["site_id", "position"], SITE_DAY)
+# What identifies a row, by kind of table: logged, from site files, numbered on reading, proxy.
+_ROW_IDS = (["log_id"], ["site_id", "position"], ["row_id"], SITE_DAY)
 
 
 def row_ids(table: DataFrame) -> list[str]:

@@ -18,14 +18,12 @@ class Learner(Protocol):
     """A network whose parameters are one flat vector, with its loss and training settings."""
 
     learning_rate: float
+    batch_size: int
     seed: int
 
     def initial(self, n_inputs: int) -> np.ndarray:
         """The starting parameters."""
 
-    def batch_rows(self, n_rows: int) -> int:
-        """The batch size for a task with `n_rows` rows."""
-
     def gradient(
         self, parameters: np.ndarray, x: np.ndarray, y: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
@@ -43,8 +41,7 @@ class ReluRegressor:
     hidden: int = 8
     learning_rate: float = 0.01
     seed: int = DEFAULT_SEED
-    min_batch_rows: int = 32
-    max_steps_per_epoch: int = 64
+    batch_size: int = 32
 
     def initial(self, n_inputs: int) -> np.ndarray:
         """Uniform weights scaled by layer width (Glorot and Bengio, 2010), and zero biases."""
@@ -55,10 +52,6 @@ class ReluRegressor:
         second[:] = random.uniform(-1, 1, second.shape) * math.sqrt(6 / (self.hidden + 1))
         return parameters
 
-    def batch_rows(self, n_rows: int) -> int:
-        """Batches grow with the rows: so few weights gain nothing from more, noisier steps."""
-        return max(self.min_batch_rows, math.ceil(n_rows / self.max_steps_per_epoch))
-
     def gradient(
         self, parameters: np.ndarray, x: np.ndarray, y: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
@@ -102,9 +95,6 @@ class SigmoidUnit:
     def initial(self, n_inputs: int) -> np.ndarray:
         return np.zeros(n_inputs + 1)
 
-    def batch_rows(self, n_rows: int) -> int:
-        return self.batch_size
-
     def gradient(
         self, parameters: np.ndarray, x: np.ndarray, y: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
@@ -130,18 +120,15 @@ def run_epochs(
     y: np.ndarray,
     epochs: range,
     stream: int = 0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Continue mini-batch Adam from `state`; return the new state and each epoch's parameters.
+) -> np.ndarray:
+    """Continue mini-batch Adam from `state`, and return the state after the last step.
 
-    An epoch's parameters are the mean over its steps, which removes the jitter of a constant
-    learning rate. Draws depend only on the learner's seed, `stream` and the epoch's number.
+    Draws depend only on the learner's seed, `stream` and the epoch's number.
     """
     parameters, momentum, power = state.copy()
-    n_rows = y.shape[-1]
-    size = learner.batch_rows(n_rows)
+    n_rows, size = y.shape[-1], learner.batch_size
     starts = range(0, n_rows, size)
-    history = np.zeros((len(epochs), *parameters.shape))
-    for epoch, total in zip(epochs, history):
+    for epoch in epochs:
         random = np.random.default_rng([learner.seed, stream, epoch])
         order = random.permutation(n_rows)
         for step, start in enumerate(starts, epoch * len(starts) + 1):
@@ -151,5 +138,4 @@ def run_epochs(
             power += (1 - _BETA_2) * (gradient * gradient - power)
             rate = learner.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)
             parameters -= rate * momentum / (np.sqrt(power) + _EPSILON)
-            total += parameters
-    return np.stack([parameters, momentum, power]), history / len(starts)
+    return np.stack([parameters, momentum, power])

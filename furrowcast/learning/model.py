@@ -16,8 +16,9 @@ MODEL_SCHEMA = """
     model_name string, task string, features array<string>,
     means array<double>, scales array<double>,
     layers array<struct<activation string, weights array<array<double>>, bias array<double>>>,
-    class_names array<string>
+    class_names array<string>, backbone_sha256 string, image_size int, onnx_backbone binary
 """
+_OPTIONAL_COLUMNS = ("backbone_sha256", "image_size", "onnx_backbone")
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class Layer:
 class Model:
     """Weights together with the features, scaling and class names needed to apply them.
 
-    Input i is (features[i] - means[i]) / scales[i]. A model without features takes a vector.
+    Input i is (features[i] - means[i]) / scales[i]. A model without features takes a vector. A
+    classifier's head also names its backbone and image size, and holds the backbone if it is ONNX.
     """
 
     name: str
@@ -43,6 +45,9 @@ class Model:
     means: list[float] = field(default_factory=list)
     scales: list[float] = field(default_factory=list)
     class_names: list[str] = field(default_factory=list)
+    backbone_sha256: str | None = None
+    image_size: int | None = None
+    onnx_backbone: bytes | None = field(default=None, repr=False)
 
     @property
     def n_weights(self) -> int:
@@ -61,6 +66,7 @@ def save_models(spark: SparkSession, models: Sequence[Model], path: str) -> None
             model.scales,
             [dataclasses.asdict(layer) for layer in model.layers],
             model.class_names,
+            *[getattr(model, name) for name in _OPTIONAL_COLUMNS],
         )
         for model in models
     ]
@@ -108,6 +114,7 @@ def _loaded(chosen: DataFrame, limit: int, description: str) -> list[Model]:
             means=row.means,
             scales=row.scales,
             class_names=row.class_names,
+            **{name: row[name] for name in _OPTIONAL_COLUMNS if name in row},
         )
         for row in rows
     ]

@@ -6,8 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrowcast.functions.expressions import quoted
+from furrowcast.sources.tables import task_count
+
+# On a large cluster, summaries are pooled in two steps so that no task gets them all.
+_TASKS_PER_POOL = 32
 
 
 @dataclass(frozen=True)
@@ -113,5 +118,9 @@ def moments_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[Hash
     label_type = rows.schema[group].dataType.simpleString()
     schema = f"label {label_type}, count long, values array<double>"
     numbers = rows.selectExpr(quoted(group), *[f"double({quoted(name)})" for name in columns])
-    totals = numbers.mapInArrow(summarise, schema).groupBy("label").applyInArrow(pool, schema)
+    summaries = numbers.mapInArrow(summarise, schema)
+    if (n_pools := task_count(rows.sparkSession) // _TASKS_PER_POOL) > 1:
+        pooled_with = F.pmod(F.xxhash64("values"), F.lit(n_pools))
+        summaries = summaries.groupBy("label", pooled_with).applyInArrow(pool, schema)
+    totals = summaries.groupBy("label").applyInArrow(pool, schema)
     return {label: _from_values(count, values, width) for label, count, values in totals.collect()}

@@ -15,7 +15,7 @@ from furrowcast.learning.learners import ReluRegressor
 from furrowcast.learning.matrices import matrix_of
 from furrowcast.learning.model import IRRIGATION, Model
 from furrowcast.learning.scaling import Scaling
-from furrowcast.learning.sharded_training import train_sharded
+from furrowcast.learning.sharded_training import SHARD_ROWS, train_sharded
 
 NEURAL_MODEL = "irrigation_neural"
 EPOCHS = 80
@@ -45,7 +45,10 @@ def _examples(rows: DataFrame, scaling: Scaling, *others: Column | str) -> DataF
 
 
 def train_networks(
-    dataset: ModelDataset, learners: Sequence[ReluRegressor], epochs: int = EPOCHS
+    dataset: ModelDataset,
+    learners: Sequence[ReluRegressor],
+    epochs: int = EPOCHS,
+    shard_rows: int = SHARD_ROWS,
 ) -> list[TrainedNetwork]:
     """Train each learner on the rows whose `split` is 'train'; scaling is fitted on all but 'test'.
 
@@ -56,7 +59,7 @@ def train_networks(
     scaling = Scaling.fit(known, [*dataset.features, dataset.target]).repeatable()
     key = random_bits(learners[0].seed, "shard", dataset.ids).alias("key")
     examples = _examples(rows.where("split = 'train'"), scaling, key)
-    histories = train_sharded(examples, learners, epochs)
+    histories = train_sharded(examples, learners, epochs, shard_rows)
     return [TrainedNetwork(each, scaling, history) for each, history in zip(learners, histories)]
 
 

@@ -188,7 +188,7 @@ def _train_each(
     """
     places_by_length = defaultdict(list)
     for place, table in enumerate(tables):
-        places_by_length[len(table) + -len(table) % learner.min_batch_rows].append(place)
+        places_by_length[len(table) + -len(table) % learner.batch_size].append(place)
 
     trained, width = {}, tables[0].shape[1]
     for length, places in places_by_length.items():
@@ -196,6 +196,6 @@ def _train_each(
         for inputs, targets, table in zip(x, y, (tables[place] for place in places)):
             inputs[: len(table)], targets[: len(table)] = table[:, :-1], table[:, -1]
         states = initial_state(learner, width - 1)[:, None].repeat(len(places), axis=1)
-        _, history = run_epochs(learner, states, x, y, range(epochs))
-        trained.update(zip(places, history[-1]))
+        parameters, *_ = run_epochs(learner, states, x, y, range(epochs))
+        trained.update(zip(places, parameters))
     return [trained[place] for place in range(len(tables))]

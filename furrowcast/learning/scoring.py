@@ -55,15 +55,19 @@ def _apply_layer(vector: Column, layer: Layer) -> Column:
 def with_outputs(df: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's first output, unclipped, under its key; null where a feature is null.
 
-    A feature that the table lacks takes the model's stored mean. Small models become generated
-    code; larger ones run together as matrix products on Arrow batches.
+    A feature that the table lacks takes the model's stored mean. The smallest models become
+    generated code; the others run together as matrix products on Arrow batches.
     """
     present = set(df.columns)
-    if sum(model.n_weights for model in models.values()) > MAX_UNROLLED_WEIGHTS:
-        df = _with_batched_outputs(df, models)
-    else:
-        for name, model in models.items():
+    unrolled_weights, batched = 0, {}
+    for name, model in sorted(models.items(), key=lambda named: named[1].n_weights):
+        unrolled_weights += model.n_weights
+        if unrolled_weights <= MAX_UNROLLED_WEIGHTS:
             df = _with_unrolled_output(df, model, name)
+        else:
+            batched[name] = model
+    if batched:
+        df = _with_batched_outputs(df, batched)
     known = {name: is_complete(sorted(present & {*m.features})) for name, m in models.items()}
     return df.withColumns({name: F.when(known[name], F.col(name)) for name in models})
 

@@ -1,9 +1,8 @@
-"""Data-parallel training: shards of the rows train apart and are averaged at intervals.
+"""Data-parallel training: shards of the rows train apart and are averaged after every epoch.
 
-This is local SGD (McMahan et al., 2017; Stich, 2019). Shards are random samples of one table, so
-they hardly drift apart, and a whole training needs a handful of Spark jobs instead of one per
-batch. Only parameter vectors leave the executors. Results depend on the rows and the seed alone,
-not on partitioning, cluster size or task retries.
+This is local SGD (McMahan et al., 2017), with one Spark job per epoch instead of one per batch.
+Only parameter vectors leave the executors. Results depend on the rows, the seed and the shard
+size alone, not on partitioning, cluster size or task retries.
 """
 
 import math
@@ -16,56 +15,47 @@ from pyspark.sql import functions as F
 
 from furrowcast.learning.learners import Learner, initial_state, run_epochs
 from furrowcast.learning.matrices import matrix_of
+from furrowcast.sources.tables import task_count
 
-SHARD_BYTES = 32 << 20
-MIN_SHARD_ROWS = 512
-SMALL_TABLE_SHARDS = 8
-FIRST_STRETCH_EPOCHS = 4
-MAX_STRETCH_EPOCHS = 48
+SHARD_ROWS = 1024
 
-
-def shard_count(n_rows: int, n_inputs: int) -> int:
-    """Enough shards for each to fit SHARD_BYTES, and a few even for a small table."""
-    by_memory = math.ceil(n_rows * (n_inputs + 1) * np.float32().nbytes / SHARD_BYTES)
-    return max(1, by_memory, min(SMALL_TABLE_SHARDS, n_rows // MIN_SHARD_ROWS))
-
-
-def stretches(epochs: int) -> Iterator[range]:
-    """The runs of epochs between averagings: short while the weights move fast, then longer."""
-    start, length = 0, FIRST_STRETCH_EPOCHS
-    while start < epochs:
-        yield range(start, min(start + length, epochs))
-        start, length = start + length, min(3 * length, MAX_STRETCH_EPOCHS)
+_SUMS_PER_TASK = 64
+# Weights are added up as two integers each, so that the order of the sum cannot change it.
+_COARSE, _FINE = 2**10, 2**30
 
 
 def train_sharded(
-    examples: DataFrame, learners: Sequence[Learner], epochs: int
+    examples: DataFrame, learners: Sequence[Learner], epochs: int, shard_rows: int = SHARD_ROWS
 ) -> list[np.ndarray]:
-    """Train all learners side by side; return for each a matrix of its parameters by epoch.
+    """Train all learners side by side; return for each its parameters at the end of every epoch.
 
     `examples` has a random BIGINT `key` that identifies the row, an array `x` and a number `y`.
+    The key deals the rows into shards of about `shard_rows`. In an epoch every shard takes one
+    step per batch from the same start, and then weights and Adam's means are averaged by rows.
+    Larger shards give more steps in a row, and smaller ones more tasks side by side.
     """
-    if epochs < 1:
-        raise ValueError(f"Training needs at least one epoch, got {epochs}")
+    if epochs < 1 or shard_rows < 1:
+        raise ValueError("Training needs at least one epoch and one row per shard")
     n_rows, n_inputs = examples.agg(F.count("*"), F.max(F.size("x"))).first()
     if not n_rows:
         raise ValueError("There are no rows to train on")
-    n_shards = shard_count(n_rows, n_inputs)
+    n_shards = math.ceil(n_rows / shard_rows)
+    n_tasks = min(n_shards, task_count(examples.sparkSession))
     states = [initial_state(learner, n_inputs) for learner in learners]
-    histories: list[list[np.ndarray]] = [[] for _ in learners]
-    shards = _packed_shards(examples, n_shards).persist()
+    widths = [state.shape[1] for state in states]
+    history = []
+    shards = _packed_shards(examples, n_shards, n_tasks).persist()
     try:
-        for stretch in stretches(epochs) if n_shards > 1 else [range(epochs)]:
-            results = _train_and_average(shards, n_rows, learners, states, stretch)
-            states = [result[: -len(stretch)] for result in results]
-            for history, result in zip(histories, results):
-                history.append(result[-len(stretch) :])
+        for epoch in range(epochs):
+            total = _added_up(_trained(shards, learners, states, epoch), n_tasks)
+            states = np.hsplit(total.reshape(-1, sum(widths)) / n_rows, np.cumsum(widths)[:-1])
+            history.append([state[0] for state in states])
     finally:
         shards.unpersist()
-    return [np.vstack(history) for history in histories]
+    return [np.array(of_learner) for of_learner in zip(*history)]
 
 
-def _packed_shards(examples: DataFrame, n_shards: int) -> DataFrame:
+def _packed_shards(examples: DataFrame, n_shards: int, n_tasks: int) -> DataFrame:
     """One row per shard with its examples as a float32 matrix, cheap to hand to Python again."""
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -80,35 +70,47 @@ def _packed_shards(examples: DataFrame, n_shards: int) -> DataFrame:
         F.col("y").cast("float"),
     )
     return (
-        sharded.repartitionById(n_shards, "shard")
+        sharded.repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(pack, "shard int, n_rows long, matrix binary")
     )
 
 
-def _train_and_average(
-    shards: DataFrame,
-    n_rows: int,
-    learners: Sequence[Learner],
-    states: Sequence[np.ndarray],
-    stretch: range,
-) -> list[np.ndarray]:
-    """For each learner, the row-weighted mean over shards of its new state above its history."""
+def _trained(
+    shards: DataFrame, learners: Sequence[Learner], states: Sequence[np.ndarray], epoch: int
+) -> DataFrame:
+    """One row per task: the sum of its shards' states after the epoch, each times its rows."""
+
+    def weighted_state(shard: dict) -> np.ndarray:
+        matrix = np.frombuffer(shard["matrix"], np.float32).reshape(shard["n_rows"], -1)
+        x, y = matrix[:, :-1].astype(float), matrix[:, -1].astype(float)
+        results = [
+            run_epochs(learner, state, x, y, range(epoch, epoch + 1), shard["shard"])
+            for learner, state in zip(learners, states)
+        ]
+        coarse, rest = np.divmod(np.hstack(results).ravel() * len(y) * _COARSE, 1)
+        return np.concatenate([coarse, np.rint(rest * _FINE)]).astype(np.int64)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            matrix = np.frombuffer(shard["matrix"], np.float32).reshape(shard["n_rows"], -1)
-            x, y = matrix[:, :-1].astype(float), matrix[:, -1].astype(float)
-            results = [
-                np.vstack(run_epochs(learner, state, x, y, stretch, shard["shard"]))
-                for learner, state in zip(learners, states)
-            ]
-            values = np.hstack(results).ravel() * len(y)
-            yield pa.RecordBatch.from_pydict({"slot": np.arange(len(values)), "value": values})
-
-    # A decimal sum is exact, so the order in which shards finish cannot change the result.
-    total = F.sum(F.col("value").cast("decimal(38, 18)")).cast("double").alias("total")
-    sums = shards.mapInArrow(train, "slot long, value double").groupBy("slot").agg(total).toArrow()
-    widths = [state.shape[1] for state in states]
-    means = sums.sort_by("slot")["total"].to_numpy().reshape(-1, sum(widths)) / n_rows
-    return np.hsplit(means, np.cumsum(widths)[:-1])
+        return _sum_row(weighted_state(shard) for batch in batches for shard in batch.to_pylist())
+
+    return shards.mapInArrow(train, "total binary")
+
+
+def _added_up(sums: DataFrame, n_sums: int) -> np.ndarray:
+    """The sum of the tasks' sums, taken in a tree so that no one place adds up many of them."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = (total for batch in batches for total in batch["total"].to_pylist())
+        return _sum_row(np.frombuffer(total, np.int64) for total in totals)
+
+    while n_sums > _SUMS_PER_TASK:
+        n_sums = math.ceil(n_sums / _SUMS_PER_TASK)
+        sums = sums.repartition(n_sums).mapInArrow(add, "total binary")
+    coarse, fine = np.split(sum(np.frombuffer(row.total, np.int64) for row in sums.collect()), 2)
+    return (coarse + fine / _FINE) / _COARSE
+
+
+def _sum_row(terms: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if (first := next(terms, None)) is not None:
+        yield pa.record_batch({"total": [sum(terms, first).tobytes()]})

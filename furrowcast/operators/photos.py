@@ -49,13 +49,17 @@ def map_photos(
     process: Callable[[Photo], Iterable[Mapping[str, Any]]],
     fields: str,
     consumed: Sequence[str] = ("content",),
+    finish: Callable[[list[dict[str, Any]]], None] | None = None,
 ) -> DataFrame:
-    """Replace each row's `consumed` columns by the `fields` of every result of `process`."""
+    """Replace each row's `consumed` columns by the `fields` of every result of `process`.
+
+    `finish` may add fields to the results of a few dozen readable photos at once.
+    """
     kept = [name for name in photos.columns if name not in consumed]
     added = StructType.fromDDL(f"readable boolean, error string, {fields}")
     added_in_arrow = to_arrow_schema(added)
 
-    def results(photo: Photo) -> list[Mapping[str, Any]]:
+    def results(photo: Photo) -> list[dict[str, Any]]:
         try:
             return [{"readable": True, **result} for result in process(photo)]
         except UnreadablePhoto as reason:
@@ -68,7 +72,10 @@ def map_photos(
                 per_photo = [results(photo) for photo in part.to_pylist()]
                 owners = np.repeat(np.arange(len(per_photo)), [len(found) for found in per_photo])
                 old = part.select(kept).take(owners)
-                new = pa.RecordBatch.from_pylist(sum(per_photo, []), added_in_arrow)
+                rows = sum(per_photo, [])
+                if finish and (readable := [row for row in rows if row["readable"]]):
+                    finish(readable)
+                new = pa.RecordBatch.from_pylist(rows, added_in_arrow)
                 yield pa.record_batch([*old.columns, *new.columns], [*kept, *new.schema.names])
 
     return photos.mapInArrow(run, StructType([*photos.select(*kept).schema, *added]))

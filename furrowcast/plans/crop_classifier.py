@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrowcast.jobs import crop_classifier as jobs
 from furrowcast.learning import classifier
-from furrowcast.learning.backbones import PatchBackbone
-from furrowcast.learning.classifier import BACKBONE_MODEL, PROBABILITY, CropClassifier
+from furrowcast.learning.backbones import OnnxBackbone, PatchBackbone
+from furrowcast.learning.classifier import BACKBONE_MODEL, PROBABILITY, VERDICT, CropClassifier
 from furrowcast.learning.learners import SigmoidUnit
 from furrowcast.learning.model import load_model
 from furrowcast.plans.irrigation_models import saved_models
@@ -13,6 +13,8 @@ from furrowcast.plans.photos import labelled_photos, raw_photos
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.tables import read_table, spread
 
+PRETRAINED_BACKBONE = "wide_backbone"
+
 
 def _backbone(spark: SparkSession, data_dir: str) -> PatchBackbone:
     return PatchBackbone(load_model(saved_models(spark, data_dir), BACKBONE_MODEL))
@@ -52,6 +54,26 @@ def train_crop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.verdicts.select("path", "split", "class_name", PROBABILITY, "predicted_label")
 
 
+def train_on_pretrained_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of a classifier that is trained on an ONNX network, saved and loaded again.
+
+    There is one for every sorted photo and, with the split 'field', for every field upload.
+    """
+    networks = read_table(spark, data_dir, "pretrained_backbones")
+    backbone = OnnxBackbone.from_table(networks, PRETRAINED_BACKBONE)
+    output = scratch_path(spark, "classifier")
+    trained = jobs.train_crop_classifier(labelled_photos(spark, data_dir), backbone, output)
+    uploads = read_table(spark, data_dir, "field_photos").selectExpr(
+        "concat_ws('/', 'field', upload_id, file_name) AS path",
+        "'field' AS split",
+        "string(NULL) AS class_name",
+        "content",
+    )
+    from_the_field = CropClassifier.load(saved_models(spark, output)).classify(spread(uploads))
+    sorted_photos = trained.verdicts.select("path", "split", "class_name", *VERDICT)
+    return sorted_photos.unionByName(from_the_field)
+
+
 def raw_photos_to_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every prepared raw photo of a classifier that is trained on that dataset."""
     source, output = raw_photos(spark, data_dir), scratch_path(spark, "classifier")

@@ -42,7 +42,7 @@ def linear_regression_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_regression_logged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete log entry's split and residual under a linear model of logged irrigation."""
     output = scratch_path(spark, "linear-model")
-    return jobs.train_linear_model(logged_table(spark, data_dir), output).residuals
+    return jobs.train_linear_model(logged_table(spark, data_dir), output).residuals.drop("date")
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:

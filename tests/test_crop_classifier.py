@@ -1,6 +1,7 @@
 """Embedding photos, and training and applying the classifier."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from furrowcast.learning.backbones import OnnxBackbone, PatchBackbone
 from furrowcast.learning.classifier import PROBABILITY, CropClassifier
 from furrowcast.learning.matrices import sigmoid
 from furrowcast.learning.model import CLASSIFIER, Layer, Model, read_catalogue
+from furrowcast.plans.crop_classifier import train_on_pretrained_backbone
+from furrowcast.sources.tables import read_table
 from tests.pictures import (
     CROP_COLOURS,
     crop_photo,
@@ -162,6 +165,32 @@ def test_an_onnx_backbone_is_pooled_in_either_layout(spark, tmp_path, channels_f
     (tmp_path / "network.onnx").write_bytes(network)
 
     files = photo_table(spark, {"a": png(noise(16, 16))}).listing
-    embedded = classifier.embed_photos(files, OnnxBackbone(str(tmp_path / "network.onnx")), size=16)
+    embedded = classifier.embed_photos(files, OnnxBackbone.from_file(f"{tmp_path}/network.onnx", 16))
     expected = mixing @ (noise(16, 16).mean(axis=(0, 1)) / 127.5 - 1)
     np.testing.assert_allclose(embedded.first().embedding, expected, atol=1e-5)
+
+
+def test_a_saved_classifier_brings_its_network_and_refuses_any_other(spark, data_dir, tmp_path):
+    networks = read_table(spark, data_dir, "pretrained_backbones")
+    narrow, wide = (OnnxBackbone.from_table(networks, f"{n}_backbone") for n in ("narrow", "wide"))
+    settings = jobs.TrainingSettings(epochs=2)
+    jobs.train_crop_classifier(labelled(spark, SORTED_FILES), narrow, str(tmp_path), settings)
+    catalogue = read_catalogue(spark, str(tmp_path / "saved_models.parquet"))
+    saved = CropClassifier.load(catalogue)
+    assert saved.backbone == narrow and saved.backbone.image_size == 96
+    for other in (replace(wide, image_size=96), replace(narrow, image_size=160)):
+        with pytest.raises(ValueError, match="another backbone"):
+            CropClassifier.load(catalogue, other)
+
+    unmarked = replace(saved.head, backbone_sha256=None, image_size=None)
+    photos = photo_table(spark, {"a": png(noise(4, 4))}).listing
+    with pytest.raises(Exception, match="takes 64 values"):
+        CropClassifier(wide, unmarked).classify(photos).collect()
+
+
+def test_the_pretrained_network_learns_and_labels_every_upload(spark, data_dir):
+    verdicts = to_pandas(train_on_pretrained_backbone(spark, data_dir), "path")
+    held_out = verdicts[verdicts.split.isin(["val", "test"])]
+    assert (held_out.class_name == held_out.predicted_label).mean() >= 0.75
+    n_uploads = read_table(spark, data_dir, "field_photos").count()
+    assert verdicts.path.is_unique and (verdicts.split == "field").sum() == n_uploads

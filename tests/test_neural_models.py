@@ -11,7 +11,7 @@ from furrowcast.learning.learners import ReluRegressor, SigmoidUnit, initial_sta
 from furrowcast.learning.matrices import sigmoid
 from furrowcast.learning.per_site import site_networks
 from furrowcast.learning.scoring import PREDICTED, with_outputs
-from furrowcast.learning.sharded_training import SHARD_BYTES, shard_count, stretches
+from furrowcast.learning.sharded_training import SHARD_ROWS
 from furrowcast.operators.model_table import proxy_model_table
 from furrowcast.plans import irrigation_models as queries
 from furrowcast.plans.model_tables import proxy_table
@@ -54,21 +54,15 @@ def test_a_network_trains_the_same_in_any_stack():
     x, y = random.normal(size=(9, 64, 5)), random.normal(size=(9, 64))
     y[:, 50:] = np.nan
     states = initial_state(learner, 5)[:, None].repeat(9, axis=1)
-    _, stacked = run_epochs(learner, states, x, y, range(20))
-    _, single = run_epochs(learner, states[:, :1], x[4:5], y[4:5], range(20))
+    stacked = run_epochs(learner, states, x, y, range(20))
+    single = run_epochs(learner, states[:, :1], x[4:5], y[4:5], range(20))
     assert np.array_equal(stacked[:, 4], single[:, 0])
 
 
-def test_shards_fit_in_memory_and_stretches_cover_every_epoch():
-    assert shard_count(10, 5) == 1
-    assert 10**12 * 6 * 4 / shard_count(10**12, 5) <= SHARD_BYTES
-    assert [epoch for stretch in stretches(200) for epoch in stretch] == list(range(200))
-
-
 def test_the_network_beats_least_squares_on_held_out_rows(table, training):
     rows = to_pandas(training.residuals.join(table, SITE_DAY), *SITE_DAY)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    assert shard_count(len(train), len(WEATHER_FEATURES)) > 1
+    assert len(train) > SHARD_ROWS
     linear = least_squares(train, WEATHER_FEATURES)(test).clip(0)
     assert training.test_metrics["mae"] == pytest.approx(test.error.abs().mean())
     assert training.test_metrics["mae"] < 0.5 * np.abs(linear - test[TARGET]).mean()
