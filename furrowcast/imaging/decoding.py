@@ -1,17 +1,24 @@
 """From the bytes of a file to 8-bit RGB pixels.
 
-Plain PNG and BMP files need only NumPy. All other formats need Pillow on the executors.
+Pillow decodes wherever it is installed. Without it, a fallback reads plain PNG and BMP files, and
+an image of any other kind stops the job, so that no sound photo is ever set aside.
 """
 
+import importlib.util
 import io
+import re
 import struct
 import zlib
 
 import numpy as np
 
-# A header can claim any size, so larger pictures are refused before memory is set aside for them.
+# A sound picture with more pixels than this stops the job before it exhausts a task's memory.
 MAX_PIXELS = 200_000_000
 
+# How JPEG, GIF, WebP and TIFF files begin.
+_OTHER_SIGNATURES = re.compile(rb"\xff\xd8\xff|GIF8[79]a|RIFF....WEBP|II\*\0|MM\0\*", re.DOTALL)
+_BMP_HEADER_SIZES = (12, 40, 52, 56, 64, 108, 124)
+_MAX_DEFLATE_RATIO = 1032
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}  # grey, RGB, palette, grey with alpha, RGBA
 _PNG_PALETTE = 3
@@ -22,8 +29,8 @@ class UnreadablePhoto(ValueError):
     """The bytes are not a complete image."""
 
 
-class _OtherFormat(Exception):
-    """The bytes are not of a kind that is decoded here."""
+class UndecodablePhoto(RuntimeError):
+    """The bytes may well be a sound image, which this executor cannot decode."""
 
 
 def decode(content: bytes) -> tuple[np.ndarray, int]:
@@ -33,29 +40,44 @@ def decode(content: bytes) -> tuple[np.ndarray, int]:
     """
     if not content:
         raise UnreadablePhoto("the file is empty")
+    if has_pillow():
+        return _decode_with_pillow(content)
     try:
         if content.startswith(_PNG_SIGNATURE):
             return _decode_png(content)
         if content.startswith(b"BM"):
             return _decode_bmp(content), 1
-    except _OtherFormat:
-        pass
     except (struct.error, zlib.error, KeyError, ValueError) as damage:
         raise UnreadablePhoto(f"the image is cut short or damaged: {damage}") from damage
-    return _decode_with_pillow(content)
+    if _OTHER_SIGNATURES.match(content):
+        raise _needs_pillow("JPEG, GIF, WebP and TIFF files")
+    raise UnreadablePhoto("the file is not an image")
+
+
+def has_pillow() -> bool:
+    """Whether this process can use Pillow."""
+    return importlib.util.find_spec("PIL") is not None
+
 
+def _needs_pillow(what: str) -> UndecodablePhoto:
+    return UndecodablePhoto(f"Install Pillow on the executors to read {what}")
 
-def _check_size(width: int, height: int) -> None:
-    if width < 1 or height < 1 or width * height > MAX_PIXELS:
-        raise ValueError(f"it claims {width} x {height} pixels")
+
+def _check_size(width: int, height: int, has_enough_data: bool) -> None:
+    if width < 1 or height < 1 or not has_enough_data:
+        raise ValueError(f"its data cannot hold the {width} x {height} pixels that it claims")
+    if width * height > MAX_PIXELS:
+        raise UndecodablePhoto(f"A photo of {width} x {height} pixels is too large to decode")
 
 
 def _decode_bmp(content: bytes) -> np.ndarray:
     start, header, width, height, _, bits, compression = struct.unpack_from("<IIiiHHI", content, 10)
+    if header not in _BMP_HEADER_SIZES:
+        raise ValueError("it has no bitmap header")
     if header < 40 or bits != 24 or compression:
-        raise _OtherFormat
-    _check_size(width, abs(height))
+        raise _needs_pillow("BMP files other than plain 24-bit ones")
     stride = (3 * width + 3) // 4 * 4
+    _check_size(width, abs(height), start + stride * abs(height) <= len(content))
     rows = np.frombuffer(content, np.uint8, stride * abs(height), start).reshape(-1, stride)
     pixels = rows[:, : 3 * width].reshape(-1, width, 3)[:, :, ::-1]
     return pixels[::-1] if height > 0 else pixels
@@ -79,10 +101,10 @@ def _decode_png(content: bytes) -> tuple[np.ndarray, int]:
     chunks = _png_chunks(content)
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or interlaced:
-        raise _OtherFormat
-    _check_size(width, height)
+        raise _needs_pillow("interlaced PNG files and those of other depths than 8 bits")
     channels = _PNG_CHANNELS[colour]
     line = 1 + width * channels
+    _check_size(width, height, height * line <= _MAX_DEFLATE_RATIO * len(chunks[b"IDAT"]))
     inflated = zlib.decompressobj().decompress(chunks[b"IDAT"], height * line)
     lines = np.frombuffer(inflated, np.uint8).reshape(height, line)
     samples = _unfilter(lines[:, 1:].reshape(height, width, channels), lines[:, 0])
@@ -137,12 +159,14 @@ def _valid(orientation: object) -> int:
 
 
 def _decode_with_pillow(content: bytes) -> tuple[np.ndarray, int]:
+    from PIL import Image
+
     try:
-        from PIL import Image
-    except ImportError:
-        raise UnreadablePhoto("it is not a plain PNG or BMP, and Pillow is not installed") from None
-    try:
+        with Image.open(io.BytesIO(content)) as image:
+            image.verify()
         with Image.open(io.BytesIO(content)) as image:
             return np.asarray(image.convert("RGB")), _valid(image.getexif().get(_ORIENTATION_TAG))
-    except (OSError, ValueError, SyntaxError, Image.DecompressionBombError) as damage:
+    except Image.DecompressionBombError as giant:
+        raise UndecodablePhoto(str(giant)) from giant
+    except (OSError, ValueError, SyntaxError) as damage:
         raise UnreadablePhoto(str(damage)) from damage

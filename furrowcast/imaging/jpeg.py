@@ -1,9 +1,12 @@
-"""Writing baseline JPEG (ITU-T T.81) with NumPy, so that exports need no imaging package."""
+"""Writing JPEG files with Pillow, or without it as baseline JPEG (ITU-T T.81)."""
 
+import io
 import struct
 
 import numpy as np
 
+from furrowcast.imaging.decoding import has_pillow
+
 # The standard's example quantisation tables (Annex K) for luminance and chrominance, by row.
 _LUMINANCE_STEPS = [
     [16, 11, 10, 16, 24, 40, 51, 61],
@@ -38,6 +41,16 @@ _DC, _END_OF_BLOCK, _SIXTEEN_ZEROS = 256, 0x00, 0xF0
 
 def encode_jpeg(pixels: np.ndarray, quality: int = 95) -> bytes:
     """A colour JPEG of 8-bit RGB pixels, without chroma subsampling. Quality is 1 to 100."""
+    if not has_pillow():
+        return _baseline_jpeg(pixels, quality)
+    from PIL import Image
+
+    file = io.BytesIO()
+    Image.fromarray(pixels).save(file, "JPEG", quality=quality, subsampling=0)
+    return file.getvalue()
+
+
+def _baseline_jpeg(pixels: np.ndarray, quality: int) -> bytes:
     height, width, _ = pixels.shape
     percent = 5000 // quality if quality < 50 else 200 - 2 * quality
     tables = np.reshape([_LUMINANCE_STEPS, _CHROMINANCE_STEPS], (2, 64))[:, _ZIGZAG]

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from furrowcast.functions.names import url_file_name
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.ranking import earliest_rows, first_rows
-from furrowcast.operators.skew import salted_join, sample_cuts
+from furrowcast.operators.skew import Cuts, salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import join_path
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, read_if_present
-from furrowcast.sources.transport import HttpTransport, Transport, succeeded
+from furrowcast.sources.transport import HttpTransport, Transport, commit_size, succeeded
 
 PHOTO_TIMEOUT_S = 30
 
 STORE_SCHEMA = """
-    file_name string, id long, line_no long, image_url string,
+    file_name string, id string, line_no long, image_url string,
     size_bytes long, sha256 string, content binary, run_id string
 """
 _LINK = ["image_url", "file_name"]
-_CAUSE_SCHEMA = "image_url string, file_name string, http_status int, error string"
+_BY_NAME, _BY_LINK = ["file_name", "line_no"], ["image_url", "line_no"]
+_ANSWER_SCHEMA = "image_url string, http_status int, content binary, error string"
 
 
 def wanted_downloads(observations: DataFrame) -> DataFrame:
@@ -55,52 +56,66 @@ def download_images(
     if limit is not None:
         lines = first_rows(lines, ["line_no"], limit)
     links = earliest_rows(lines, _LINK, ["line_no"])
-    pending = links.join(read_store(spark, output), "file_name", "left_anti")
-
-    causes_path = scratch_path(spark, "download-failures")
-    for asked in stored_slices(pending, "file_name", transport.requests_per_commit):
+    name_cuts = sample_cuts(lines, _BY_NAME)
+    pending = _pending(links, read_store(spark, output), name_cuts)
+
+    # What one slice learns about a link that several names share serves all later slices.
+    shared = materialize(pending.groupBy("image_url").count().where("count > 1"), "shared-links")
+    shared_path = scratch_path(spark, "shared-answers")
+    refusals_path = scratch_path(spark, "download-failures")
+    for asked in stored_slices(pending, "file_name", commit_size(transport, spark)):
         with scratch_scope(spark):
-            answers = _fetch(asked, transport)
-            files = _first_successes(asked, answers).withColumn("run_id", F.lit(run_id))
-            append_parquet(files, join_path(output, "files"))
-            refusals = answers.where(~succeeded()).drop("content")
-            append_parquet(asked.select(*_LINK).join(refusals, "image_url"), causes_path)
-
-    report = materialize(_line_statuses(lines, read_store(spark, output), run_id), "line-statuses")
-    causes = read_if_present(spark, causes_path, _CAUSE_SCHEMA)
-    failures = report.where("status = 'failed'").select(*lines.columns).join(causes, _LINK)
+            cuts = sample_cuts(asked, _LINK)
+            known = read_if_present(spark, shared_path, _ANSWER_SCHEMA)
+            fresh = _fetch(asked, known, transport, cuts)
+            files = _first_successes(asked, fresh.unionByName(known), cuts)
+            append_parquet(files.withColumn("run_id", F.lit(run_id)), join_path(output, "files"))
+            append_parquet(fresh.where(~succeeded()).drop("content"), refusals_path)
+            append_parquet(fresh.join(shared, "image_url", "left_semi"), shared_path)
+
+    statuses = _line_statuses(lines, read_store(spark, output), run_id, name_cuts)
+    report = materialize(statuses, "line-statuses")
+    causes = read_if_present(spark, refusals_path, _ANSWER_SCHEMA).drop("content")
+    failed = report.where("status = 'failed'").select(*lines.columns)
+    failures = salted_join(failed, causes, ["image_url"], sample_cuts(failed, _BY_LINK))
     failures_path = join_path(output, "failures", f"run={run_name or run_id}")
     set_aside(failures, failures_path, "Failed downloads", "image_url", "http_status", "error")
     return report.drop("image_url")
 
 
-def _fetch(links: DataFrame, transport: Transport) -> DataFrame:
+def _pending(links: DataFrame, store: DataFrame, cuts: Cuts) -> DataFrame:
+    stored = store.select("file_name", F.lit(True).alias("stored"))
+    marked = salted_join(links, stored, ["file_name"], cuts, "left")
+    return marked.where("stored IS NULL").drop("stored")
+
+
+def _fetch(links: DataFrame, known: DataFrame, transport: Transport, cuts: Cuts) -> DataFrame:
     """Ask for the first link of every name, then for the other links of the names that failed.
 
-    A link is requested once, however many of these names share it. Answers are stored before
-    anything uses them, so that no later step can cause a second request.
+    A link is requested once however many names share it, and not at all if its answer is `known`.
+    Answers are stored before anything uses them, so that no later step can cause a second request.
     """
 
-    def ask(wanted: DataFrame) -> DataFrame:
-        requests = wanted.select(F.col("image_url").alias("url")).distinct()
-        answers = transport(requests, PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
+    def ask(wanted: DataFrame, answered: DataFrame) -> DataFrame:
+        new = wanted.select("image_url").distinct().join(answered, "image_url", "left_anti")
+        answers = transport(new.toDF("url"), PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
         return materialize(answers, "photo-answers")
 
     first_links = earliest_rows(links, ["file_name"], ["line_no"])
-    first = ask(first_links)
-    unlucky = first_links.join(first.where(~succeeded()), "image_url", "left_semi")
-    untried = links.join(unlucky, "file_name", "left_semi").join(first, "image_url", "left_anti")
-    return first.unionByName(ask(untried))
+    first = ask(first_links, known)
+    answered = first.unionByName(known)
+    unlucky = _answered_by(first_links, answered.where(~succeeded()), cuts)
+    return first.unionByName(ask(links.join(unlucky, "file_name", "left_semi"), answered))
 
 
-def _first_successes(links: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each name's first link that succeeded, with its bytes.
+def _answered_by(links: DataFrame, answers: DataFrame, cuts: Cuts) -> DataFrame:
+    """The links that have one of the answers. A placeholder may stand behind very many names."""
+    return salted_join(links, answers.select("image_url"), ["image_url"], cuts)
 
-    One placeholder picture may stand behind a large share of all names, so the join that copies
-    the bytes is salted.
-    """
+
+def _first_successes(links: DataFrame, answers: DataFrame, cuts: Cuts) -> DataFrame:
+    """Each name's first link that succeeded, with its bytes."""
     successes = answers.where(succeeded())
-    working = links.join(successes, "image_url", "left_semi")
     content = F.coalesce("content", F.lit(b""))
     files = successes.select(
         "image_url",
@@ -108,11 +123,12 @@ def _first_successes(links: DataFrame, answers: DataFrame) -> DataFrame:
         F.sha2(content, 256).alias("sha256"),
         content.alias("content"),
     )
-    winners = earliest_rows(working, ["file_name"], ["line_no"])
-    return salted_join(winners, files, ["image_url"], sample_cuts(links, _LINK))
+    winners = earliest_rows(_answered_by(links, successes, cuts), ["file_name"], ["line_no"])
+    with_text_ids = winners.withColumn("id", F.col("id").cast("string"))
+    return salted_join(with_text_ids, files, ["image_url"], cuts)
 
 
-def _line_statuses(lines: DataFrame, store: DataFrame, run_id: str) -> DataFrame:
+def _line_statuses(lines: DataFrame, store: DataFrame, run_id: str, cuts: Cuts) -> DataFrame:
     line_no, saved_by = F.col("line_no"), F.col("saved_by")
     stored = store.select("file_name", "run_id", "size_bytes", "sha256", line_no.alias("saved_by"))
     status = (
@@ -120,7 +136,7 @@ def _line_statuses(lines: DataFrame, store: DataFrame, run_id: str) -> DataFrame
         .when(saved_by == line_no, "saved")
         .otherwise("failed")
     )
-    return lines.join(stored, "file_name", "left").select(
+    return salted_join(lines, stored, ["file_name"], cuts, "left").select(
         *lines.columns,
         status.alias("status"),
         *[F.when(status == "saved", F.col(name)).alias(name) for name in ("size_bytes", "sha256")],

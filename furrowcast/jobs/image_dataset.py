@@ -31,8 +31,9 @@ from furrowcast.operators.photos import (
     map_photos,
 )
 from furrowcast.sources.file_tree import list_tree, write_tree
-from furrowcast.sources.files import exists, join_path
+from furrowcast.sources.files import exists, join_path, read_json, write_json
 from furrowcast.sources.photos import PhotoSource
+from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import (
     as_struct,
     publish,
@@ -47,6 +48,7 @@ from furrowcast.sources.tables import (
 log = logging.getLogger(__name__)
 
 IMAGES, MANIFEST = "images", "dataset_manifest"
+_REPLACING = "being_replaced.json"
 # A reader holds a whole row group of pixels in memory, so those are kept small.
 _PIXEL_OPTIONS = {"parquet.block.size": 32 << 20}
 _IMAGES_SCHEMA = """
@@ -80,6 +82,9 @@ class PreparedDataset:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "PreparedDataset":
         """The dataset that `build_image_dataset` left in `folder`."""
+        note = join_path(folder, _REPLACING)
+        if exists(spark, note) and read_json(spark, note):
+            raise ValueError(f"An overwrite of the dataset in {folder} did not finish; repeat it")
         manifest = read_input(spark, table_path(folder, MANIFEST), "dataset manifest")
         return cls(spark.read.schema(_IMAGES_SCHEMA).parquet(table_path(folder, IMAGES)), manifest)
 
@@ -105,15 +110,21 @@ def build_image_dataset(
     """Store the prepared photos of each class's folder by split and class, with a manifest.
 
     Splits and numbers are fixed before any photo is opened, so an unreadable file uses up its
-    place and leaves a gap. Everything is checked before an earlier dataset is replaced.
+    place and leaves a gap. An earlier dataset is replaced only after all new photos are prepared,
+    and until images and manifest agree again, a note keeps readers away.
     """
-    if not overwrite and exists(source.listing.sparkSession, table_path(output, MANIFEST)):
+    spark, note = source.listing.sparkSession, join_path(output, _REPLACING)
+    replacing = exists(spark, table_path(output, MANIFEST)) or exists(spark, note)
+    if replacing and not overwrite:
         raise FileExistsError(f"There already is a dataset in {output}; ask to overwrite it")
     chosen = class_images(source.listing, settings.aliases)
     split = StratifiedSplit(chosen, settings.fractions, settings.seed, settings.max_per_class)
 
     prepared = crop_resize(source.read(split.images()), settings.image_size)
     stored = prepared.select(as_struct(_IMAGES_SCHEMA).names)
+    if replacing:
+        stored = materialize(stored, "prepared-photos", **_PIXEL_OPTIONS)
+        write_json(spark, True, note)
     files = write_parquet(
         stored, table_path(output, IMAGES), ["split", "class_name"], **_PIXEL_OPTIONS
     )
@@ -130,6 +141,8 @@ def build_image_dataset(
         "height AS processed_height",
     )
     dataset = PreparedDataset(files, publish(manifest, output, MANIFEST))
+    if replacing:
+        write_json(spark, False, note)
     set_aside_unreadable(files, output)
     for counts in sorted(dataset.counts().collect()):
         log.info("Prepared photos: %s", counts.asDict())

@@ -18,7 +18,13 @@ from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, publish, read_if_present, read_input, spread
-from furrowcast.sources.transport import HttpTransport, RecordedTransport, Transport, succeeded
+from furrowcast.sources.transport import (
+    HttpTransport,
+    RecordedTransport,
+    Transport,
+    commit_size,
+    succeeded,
+)
 from furrowcast.sources.weather_service import (
     ARCHIVE_URL,
     is_sound,
@@ -28,14 +34,13 @@ from furrowcast.sources.weather_service import (
 
 WEATHER_TIMEOUT_S = 60
 WEATHER_TABLE = "weather"
-
-_REQUEST = ["site_id", "start_date", "end_date"]
+REQUEST = ["site_id", "start_date", "end_date"]
 
 
 def recorded_weather_service(responses: DataFrame) -> RecordedTransport:
     """A transport that answers each request with the newest recorded response to it."""
-    newest = latest_rows(responses, _REQUEST, NEWEST_RESPONSE)
-    return RecordedTransport(newest.withColumn("content", F.col("body").cast("binary")), _REQUEST)
+    newest = latest_rows(responses, REQUEST, NEWEST_RESPONSE)
+    return RecordedTransport(newest.withColumn("content", F.col("body").cast("binary")), REQUEST)
 
 
 def fetch_weather(
@@ -47,19 +52,19 @@ def fetch_weather(
     """Request the weather of every site and append the bodies to `output`/responses.
 
     Requests that already have a stored body are not made again, and bodies are committed in
-    slices, so a stopped run loses little. Returns one row per site whose `status` is 'fetched',
+    slices, so a stopped run loses little. Returns each site and range with a `status` of 'fetched',
     'http_error', 'timeout' or 'invalid_site'; all but the first also go to `output`/failed_sites.
     """
     spark, store = sites.sparkSession, join_path(output, "responses")
     requests = weather_requests(sites, endpoint)
     stored = read_if_present(spark, store, RESPONSE_SCHEMA)
-    pending = requests.where("url IS NOT NULL").join(stored, _REQUEST, "left_anti")
+    pending = requests.where("url IS NOT NULL").join(stored, REQUEST, "left_anti")
     refusals_path = scratch_path(spark, "weather-refusals")
-    for asked in stored_slices(pending, "site_id", transport.requests_per_commit):
+    for asked in stored_slices(pending, "site_id", commit_size(transport, spark)):
         with scratch_scope(spark):
             answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
             append_parquet(_as_responses(answers.where(succeeded())), store)
-            refused = answers.where(~succeeded()).select(*_REQUEST, "http_status")
+            refused = answers.where(~succeeded()).select(*REQUEST, "http_status")
             append_parquet(refused, refusals_path)
 
     answers = spark.read.schema(RESPONSE_SCHEMA).parquet(store, refusals_path)
@@ -77,17 +82,17 @@ def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
         .otherwise("http_error")
     )
     body_bytes = F.when(succeeded(), F.zeroifnull(F.octet_length("body"))).cast("long")
-    sized = answers.select(*_REQUEST, "http_status", body_bytes.alias("body_bytes"))
-    return requests.join(sized, _REQUEST, "left").select(
-        "site_id", "timezone", status.alias("status"), "http_status", "body_bytes"
+    sized = answers.select(*REQUEST, "http_status", body_bytes.alias("body_bytes"))
+    return requests.join(sized, REQUEST, "left").select(
+        *REQUEST, "timezone", status.alias("status"), "http_status", "body_bytes"
     )
 
 
 def _as_responses(answers: DataFrame) -> DataFrame:
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     return answers.select(
-        F.xxhash64(*_REQUEST).alias("response_id"),
-        *_REQUEST,
+        F.xxhash64(*REQUEST).alias("response_id"),
+        *REQUEST,
         now_in_utc.alias("fetched_at"),
         "http_status",
         F.col("content").cast("string").alias("body"),

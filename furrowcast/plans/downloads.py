@@ -50,5 +50,5 @@ def download_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = CropClassifier.load(saved_models(spark, data_dir))
     output, hosts = scratch_path(spark, "downloads"), photo_hosts(spark, data_dir)
     jobs.download_images(_observations(spark, data_dir), output, transport=hosts)
-    files = jobs.read_store(spark, output).select("file_name", "id", "content")
+    files = jobs.read_store(spark, output).selectExpr("file_name", "bigint(id) AS id", "content")
     return classifier.classify(spread(files))

@@ -8,8 +8,9 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,6 +22,7 @@ from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import task_count
 
 _FILES_PER_BATCH = 16
+_ENTRIES_PER_BATCH = 10_000
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -38,7 +40,7 @@ def list_tree(spark: SparkSession, folder: str) -> DataFrame:
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(root_uri)
         for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            if found := file_system.get_file_info(fs.FileSelector(posixpath.join(root, parent))):
+            for found in _entries(file_system, posixpath.join(root, parent)):
                 yield pa.RecordBatch.from_pydict(
                     {
                         "path": [posixpath.join(parent, info.base_name) for info in found],
@@ -57,6 +59,16 @@ def list_tree(spark: SparkSession, folder: str) -> DataFrame:
     return everything.where("NOT is_folder AND size_bytes IS NOT NULL").drop("is_folder")
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[Sequence[fs.FileInfo]]:
+    """A folder's entries in bounded batches. Only a mounted folder can be read piece by piece."""
+    if not isinstance(file_system, fs.LocalFileSystem):
+        yield from batched(file_system.get_file_info(fs.FileSelector(folder)), _ENTRIES_PER_BATCH)
+        return
+    with os.scandir(folder) as entries:
+        for some in batched(entries, _ENTRIES_PER_BATCH):
+            yield file_system.get_file_info([entry.path for entry in some])
+
+
 def with_content(files: DataFrame, folder: str) -> DataFrame:
     """Add the bytes of the file at each row's relative `path` below `folder`."""
     root_uri = qualified(files.sparkSession, folder)

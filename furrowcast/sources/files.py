@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
-_ENTRIES_INSPECTED = 100
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -38,14 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_spark_output(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a folder whose first entries are all named as Spark names them."""
+    """Whether `path` is a folder whose entries are all named as Spark names them."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.getFileStatus(location).isDirectory():
         return False
     entries = file_system.listStatusIterator(location)
-    for _ in range(_ENTRIES_INSPECTED):
-        if not entries.hasNext():
-            break
+    while entries.hasNext():
         if not _SPARK_OUTPUT_NAME.match(entries.next().getPath().getName()):
             return False
     return True

@@ -42,15 +42,15 @@ def read_irrigation_log(spark: SparkSession, path: str | None) -> DataFrame | No
     if path is None or not exists(spark, path):
         return None
     logs = read_input(spark, path, "irrigation log", ["date", TARGET])
-    return _numbered(_typed(logs, dict.fromkeys([TARGET, *LOG_NUMBERS], "double")), "log_id")
+    return numbered(_typed(logs, dict.fromkeys([TARGET, *LOG_NUMBERS], "double")), "log_id")
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """The `line_no`, `id` and `image_url` of a list of sightings."""
+    """The `line_no`, `id` and `image_url` of a list of sightings. An id may be any text."""
     lines = read_input(spark, path, "observation list", ["id", "image_url"])
     kept = [name for name in ("line_no", "id", "image_url") if name in lines.columns]
-    return _numbered(lines.select(*kept), "line_no").select(
-        F.col("line_no").cast("long"), F.col("id").cast("long"), "image_url"
+    return numbered(lines.select(*kept), "line_no").select(
+        F.col("line_no").cast("long"), "id", "image_url"
     )
 
 
@@ -77,7 +77,8 @@ def _typed(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return with_site(df.withColumns(casts))
 
 
-def _numbered(df: DataFrame, name: str) -> DataFrame:
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """The table with a column `name` that rises in the order of its files, if it has none."""
     if name in df.columns:
         return df
     # The numbers depend on how the files are split, so they are drawn once and stored.

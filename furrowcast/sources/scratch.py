@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="furrowcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -45,21 +45,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, **options: object) -> DataFrame:
     """Compute `df` once into the shared folder and return a scan of it.
 
     Unlike `checkpoint()`, a Parquet table lets later steps prune columns, skip row groups and
     choose joins by its real size.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_slices(df: DataFrame, by: str, rows_per_slice: int | None) -> Iterator[DataFrame]:
+def stored_slices(df: DataFrame, by: str, rows_per_slice: int) -> Iterator[DataFrame]:
     """All rows of `df` in one or more stored slices, keeping equal values of `by` together."""
     stored = materialize(df, "unsliced")
-    n_slices = math.ceil(stored.count() / rows_per_slice) if rows_per_slice else 1
+    n_slices = math.ceil(stored.count() / rows_per_slice)
     if n_slices <= 1:
         yield stored
         return

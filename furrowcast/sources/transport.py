@@ -11,10 +11,12 @@ from typing import Protocol
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+REQUESTS_PER_CORE = 10_000
+
 _ANSWER_FIELDS = "http_status int, content binary, error string"
 _READ_BYTES = 1 << 16
 _REQUESTS_PER_THREAD = 4
@@ -24,7 +26,8 @@ class Transport(Protocol):
     """Adds `http_status`, `content` and `error` to requests, which have at least a `url`.
 
     The status is null, and `error` says why, if no answer came within `timeout_s`. Jobs store
-    about `requests_per_commit` answers at a time, which is the most that a stop can cost them.
+    about `requests_per_commit` answers at a time, which is the most that a stop can cost them. If
+    that is None, it is REQUESTS_PER_CORE for each core of the cluster.
     """
 
     requests_per_commit: int | None
@@ -32,6 +35,12 @@ class Transport(Protocol):
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame: ...
 
 
+def commit_size(transport: Transport, spark: SparkSession) -> int:
+    """How many answers a job stores at a time."""
+    cores = spark.sparkContext.defaultParallelism
+    return transport.requests_per_commit or REQUESTS_PER_CORE * cores
+
+
 def succeeded() -> Column:
     """Whether an answer has a status below 400."""
     return F.coalesce(F.col("http_status") < 400, F.lit(False))
@@ -61,12 +70,16 @@ def http_get(url: str, timeout_s: float) -> tuple[int, bytes]:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Fetches on the executors, with at most `tasks` times `threads` requests open at once."""
+    """Fetches on the executors: in `tasks` tasks, by default one per core, of `threads` threads.
 
-    tasks: int = 8
+    To spare the hosts, the requests to one host go to at most `tasks_per_host` of the tasks.
+    """
+
+    tasks: int | None = None
     threads: int = 4
     get: Callable[[str, float], tuple[int, bytes]] = http_get
-    requests_per_commit: int | None = 100_000
+    requests_per_commit: int | None = None
+    tasks_per_host: int = 8
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         def answer(url: str) -> tuple[int | None, bytes | None, str | None]:
@@ -90,7 +103,11 @@ class HttpTransport:
                         )
 
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_FIELDS)])
-        return requests.repartition(self.tasks, *requests.columns).mapInArrow(fetch, schema)
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
+        lane = F.pmod(F.xxhash64(*requests.columns), F.lit(self.tasks_per_host))
+        task = F.pmod(F.hash(host) + lane, F.lit(tasks)).cast("int")
+        return requests.repartitionById(tasks, task).mapInArrow(fetch, schema)
 
 
 @dataclass(frozen=True)

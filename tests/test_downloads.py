@@ -10,10 +10,13 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from furrowcast.jobs.downloads import download_images, export_downloads, read_store
+from furrowcast.jobs.observation_dataset import build_from_observations, prepare_downloads
 from furrowcast.sources.inputs import read_observations
 from furrowcast.sources.transport import HttpTransport, http_get
+from tests.pictures import noise, png
 from tests.support import rows_of
 
 OBSERVATIONS_CSV = '''\
@@ -70,7 +73,7 @@ def test_a_resumed_run_requests_only_what_is_not_stored(spark, observations, tmp
     assert statuses(second) == [*["skipped"] * 4, "saved", "skipped", "saved", "failed"]
     assert requested(tmp_path / "second") == ["flaky.png 30", "gone 30", "shared.png 30"]
     failures = rows_of(spark.read.parquet(f"{store}/failures"), "id", "http_status", "error")
-    assert failures == [(2, None, "TimeoutError: timed out"), (6, 404, None)]
+    assert failures == [("2", None, "TimeoutError: timed out"), ("6", 404, None)]
 
     export_downloads(spark, store, str(tmp_path / "files"))
     assert {file.name: file.read_text() for file in (tmp_path / "files").iterdir()} == {
@@ -105,11 +108,36 @@ def test_a_link_is_requested_once_and_only_if_a_name_needs_it(spark, observation
     ]
 
 
-def test_committing_in_slices_stores_the_same_files(spark, observations, tmp_path):
+def test_committing_in_slices_requests_each_link_once(spark, observations, tmp_path, tiny_blocks):
     store, transport = str(tmp_path / "store"), hosts(tmp_path / "log", flaky_is_down=True)
-    download_images(observations, store, transport=replace(transport, requests_per_commit=4))
+    download_images(observations, store, transport=replace(transport, requests_per_commit=2))
     stored = rows_of(read_store(spark, store), "id", "content")
-    assert stored == [(2, b"spare.png"), (3, b"shared.png"), (4, b"shared.png")]
+    assert stored == [("2", b"spare.png"), ("3", b"shared.png"), ("4", b"shared.png")]
+    assert len(requested(tmp_path / "log")) == len(set(requested(tmp_path / "log"))) == 4
+
+
+def test_a_host_is_asked_by_only_a_few_tasks(spark):
+    urls = spark.range(200).selectExpr("format_string('http://host%d.example/%d', id % 5, id) AS url")
+    transport = HttpTransport(12, get=lambda *_: (TaskContext.get().partitionId(), b""), tasks_per_host=2)
+    asked = {(url.split("/")[2], task) for url, task in rows_of(transport(urls, 1), "url", "http_status")}
+    assert len(asked) == 10 and len({task for _, task in asked}) > 2
+
+
+def test_lists_with_text_ids_lead_to_a_dataset(spark, tmp_path):
+    photo, output = png(noise(5, 7)), str(tmp_path / "out")
+    transport = HttpTransport(2, get=lambda url, _: (200, b"<html>" if "bad" in url else photo))
+    lines = {"rye": "a-1,/x.PNG\na-1,/y.PNG\n007,/bad.png", "oat": "a-1,/z"}
+    lists = {name: str(tmp_path / f"{name}.csv") for name in lines}
+    for name, text in lines.items():
+        (tmp_path / f"{name}.csv").write_text(f"id,image_url\n{text}\n")
+    manifest = build_from_observations(spark, lists, output, transport)
+    assert rows_of(manifest, "source_path", "observation_id", "image_url", "original_width") == [
+        ("oat/a-1.jpg", "a-1", "/z", 7),
+        ("rye/a-1.PNG", "a-1", "/x.PNG", 7),
+    ]
+    assert rows_of(spark.read.parquet(f"{output}/unreadable_files"), "path") == [("rye/007.png",)]
+    with pytest.raises(FileNotFoundError, match="wheat"):
+        prepare_downloads(spark, ["rye", "wheat"], output, overwrite=True)
 
 
 def test_a_list_without_links_is_refused(spark, tmp_path):

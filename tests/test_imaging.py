@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from furrowcast.imaging import geometry
-from furrowcast.imaging.decoding import UnreadablePhoto, decode
+from furrowcast.imaging import decoding, geometry
+from furrowcast.imaging.decoding import UndecodablePhoto, UnreadablePhoto, decode
 from furrowcast.imaging.jpeg import encode_jpeg
 from tests.pictures import bmp, exif, noise, png, png_chunk, slow_lanczos, slow_stretch, slow_warp
 
@@ -75,6 +75,23 @@ def test_other_formats_are_decoded_by_pillow():
     np.testing.assert_allclose(decode(encode_jpeg(flat))[0], flat, atol=2)
 
 
+def test_a_sound_image_without_a_decoder_stops_the_job(monkeypatch):
+    monkeypatch.setattr(decoding, "has_pillow", lambda: False)
+    for content in (encode_jpeg(noise(8, 8)), b"GIF89a", b"RIFF\n\0\0\0WEBP"):
+        with pytest.raises(UndecodablePhoto, match="Install Pillow"):
+            decode(content)
+    with pytest.raises(UnreadablePhoto):
+        decode(b"<html>Not found</html>")
+
+
+@pytest.mark.parametrize("encode", [png, bmp])
+def test_a_complete_giant_stops_the_job_instead_of_counting_as_damaged(monkeypatch, encode):
+    monkeypatch.setattr(decoding, "has_pillow", lambda: False)
+    monkeypatch.setattr(decoding, "MAX_PIXELS", 11)
+    with pytest.raises(UndecodablePhoto, match="too large"):
+        decode(encode(noise(3, 4)))
+
+
 def test_all_eight_orientations():
     stored = noise(2, 3)
     turns = {1: 0, 3: 2, 6: -1, 8: 1}

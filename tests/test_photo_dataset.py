@@ -179,6 +179,25 @@ def test_overwriting_replaces_everything_but_only_after_the_checks(spark, tmp_pa
     assert sorted(zip(manifest.source_path)) == rows_of(stored.images, "path")
 
 
+def test_a_failed_overwrite_never_leaves_a_mismatched_dataset(spark, tmp_path, monkeypatch):
+    source, output = photo_table(spark, RAW_FILES), str(tmp_path)
+    before = rows_of(jobs.build_image_dataset(source, output).counts())
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    def overwrite_until(step):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(jobs, step, stop)
+            jobs.build_image_dataset(source, output, jobs.DatasetSettings(8), overwrite=True)
+
+    overwrite_until("materialize")
+    assert rows_of(jobs.PreparedDataset.read(spark, output).counts()) == before
+    overwrite_until("publish")
+    with pytest.raises(ValueError, match="did not finish"):
+        jobs.PreparedDataset.read(spark, output)
+
+
 def test_the_export_holds_exactly_the_manifest(dataset, tmp_path):
     for _ in range(2):
         jobs.export_jpeg_folders(dataset, str(tmp_path))
