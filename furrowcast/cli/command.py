@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from furrowcast.sources.transport import HttpTransport
+
 Arguments = argparse.Namespace
 Commands = argparse._SubParsersAction
 
@@ -18,3 +20,14 @@ def add_command(
     parser.add_argument("--output", required=True, help="folder for the results")
     parser.set_defaults(run=run)
     return parser
+
+
+def add_transport_arguments(parser: argparse.ArgumentParser) -> None:
+    """Add the options that `transport` reads."""
+    parser.add_argument("--tasks", type=int, help="fetching tasks (default: one per core)")
+    parser.add_argument("--tasks-per-host", type=int, default=HttpTransport.tasks_per_host)
+
+
+def transport(args: Arguments) -> HttpTransport:
+    """The way of fetching that the command line asks for."""
+    return HttpTransport(args.tasks, tasks_per_host=args.tasks_per_host)

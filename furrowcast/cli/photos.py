@@ -4,9 +4,15 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from furrowcast.cli.command import Arguments, Commands, add_command
+from furrowcast.cli.command import (
+    Arguments,
+    Commands,
+    add_command,
+    add_transport_arguments,
+    transport,
+)
 from furrowcast.columns import DEFAULT_SEED, SPLITS
-from furrowcast.jobs import crop_classifier, downloads
+from furrowcast.jobs import crop_classifier, downloads, observation_dataset
 from furrowcast.jobs.crop_classifier import LabelledPhotos, TrainingSettings
 from furrowcast.jobs.image_dataset import (
     DatasetSettings,
@@ -14,7 +20,7 @@ from furrowcast.jobs.image_dataset import (
     build_image_dataset,
     export_jpeg_folders,
 )
-from furrowcast.learning.backbones import OnnxBackbone, PatchBackbone
+from furrowcast.learning.backbones import Backbone, OnnxBackbone, PatchBackbone
 from furrowcast.learning.classifier import BACKBONE_MODEL, CropClassifier
 from furrowcast.learning.learners import SigmoidUnit
 from furrowcast.learning.model import load_model, read_catalogue
@@ -24,21 +30,20 @@ from furrowcast.sources.files import qualified, require_path
 from furrowcast.sources.inputs import read_observations
 from furrowcast.sources.photos import PhotoSource
 from furrowcast.sources.tables import publish
-from furrowcast.sources.transport import HttpTransport
 
 
-def onnx_backbone(spark: SparkSession, path: str | None) -> OnnxBackbone | None:
-    """The pretrained network at `path`, if one was named."""
-    if path is None:
-        return None
-    require_path(spark, path, "ONNX network")
-    return OnnxBackbone(qualified(spark, path))
+def _backbone(spark: SparkSession, args: Arguments) -> Backbone:
+    if args.onnx:
+        require_path(spark, args.onnx, "ONNX network")
+        return OnnxBackbone.from_file(qualified(spark, args.onnx), args.image_size)
+    model = load_model(read_catalogue(spark, args.models), BACKBONE_MODEL)
+    return PatchBackbone(model, args.image_size)
 
 
 def download_images(spark: SparkSession, args: Arguments) -> None:
     """Download the photos of an observation list that are not stored yet."""
     observations = read_observations(spark, args.observations)
-    downloads.download_images(observations, args.output, args.limit, HttpTransport(args.tasks))
+    downloads.download_images(observations, args.output, args.limit, transport(args))
     if args.files:
         downloads.export_downloads(spark, args.output, args.files)
 
@@ -50,6 +55,15 @@ def image_dataset(spark: SparkSession, args: Arguments) -> None:
     build_image_dataset(PhotoSource.open(spark, args.photos), args.output, settings, args.overwrite)
 
 
+def dataset_from_observations(spark: SparkSession, args: Arguments) -> None:
+    """Download the observation list of each class, then split, crop and resize the photos."""
+    lists = dict(args.list)
+    if args.only != "prepare":
+        observation_dataset.download_classes(spark, lists, args.output, transport(args))
+    if args.only != "download":
+        observation_dataset.prepare_downloads(spark, [*lists], args.output, overwrite=args.overwrite)
+
+
 def export_jpeg(spark: SparkSession, args: Arguments) -> None:
     """Write a prepared dataset as JPEG files in split and class folders."""
     export_jpeg_folders(PreparedDataset.read(spark, args.dataset), args.output, args.quality)
@@ -57,11 +71,11 @@ def export_jpeg(spark: SparkSession, args: Arguments) -> None:
 
 def train_classifier(spark: SparkSession, args: Arguments) -> None:
     """Train, test and save the crop classifier on a frozen backbone."""
-    backbone = onnx_backbone(spark, args.onnx) or PatchBackbone(
-        load_model(read_catalogue(spark, args.models), BACKBONE_MODEL)
-    )
+    backbone = _backbone(spark, args)
     unit = SigmoidUnit(args.learning_rate, args.dropout, args.batch_size, args.seed)
-    settings = TrainingSettings(unit, args.epochs, args.altered_copies)
+    settings = TrainingSettings(
+        unit, args.epochs, args.altered_copies, not args.raw_vectors, args.shard_rows
+    )
     if args.raw:
         source = PhotoSource.open(spark, args.raw)
         crop_classifier.train_from_raw_photos(source, backbone, args.output, settings)
@@ -75,8 +89,7 @@ def train_classifier(spark: SparkSession, args: Arguments) -> None:
 
 def classify_photos(spark: SparkSession, args: Arguments) -> None:
     """Classify every file of a folder tree or photo table with a saved classifier."""
-    catalogue = read_catalogue(spark, args.models)
-    classifier = CropClassifier.load(catalogue, onnx_backbone(spark, args.onnx))
+    classifier = CropClassifier.load(read_catalogue(spark, args.models))
     source = PhotoSource.open(spark, args.photos)
     verdicts = classifier.classify(source.read(source.listing).select("path", "content"))
     publish(verdicts, args.output, "verdicts").show(truncate=False)
@@ -87,7 +100,7 @@ def register(commands: Commands) -> None:
     parser = add_command(commands, download_images)
     parser.add_argument("--observations", required=True, help="ids and links, as CSV or Parquet")
     parser.add_argument("--limit", type=int, help="handle only the first lines that have a link")
-    parser.add_argument("--tasks", type=int, default=HttpTransport.tasks, help="fetching tasks")
+    add_transport_arguments(parser)
     parser.add_argument("--files", help="also write the photos as files into this folder")
 
     parser = add_command(commands, image_dataset)
@@ -99,6 +112,12 @@ def register(commands: Commands) -> None:
     parser.add_argument("--max-per-class", type=int, help="draw at most this many photos per class")
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier dataset")
 
+    parser = add_command(commands, dataset_from_observations)
+    parser.add_argument("--list", required=True, nargs=2, action="append", metavar=("CLASS", "CSV"))
+    parser.add_argument("--only", choices=["download", "prepare"], help="to review in between")
+    parser.add_argument("--overwrite", action="store_true", help="replace an earlier dataset")
+    add_transport_arguments(parser)
+
     parser = add_command(commands, export_jpeg)
     parser.add_argument("--dataset", required=True, help="output folder of image-dataset")
     parser.add_argument("--quality", type=int, default=JPEG_QUALITY)
@@ -108,7 +127,6 @@ def register(commands: Commands) -> None:
     parser = add_command(commands, classify_photos)
     parser.add_argument("--photos", required=True, help="folder tree, or .parquet table of files")
     parser.add_argument("--models", required=True, help="catalogue with the saved classifier")
-    parser.add_argument("--onnx", help="the ONNX backbone, if the classifier was trained on one")
 
 
 def _add_training_arguments(parser: argparse.ArgumentParser) -> None:
@@ -119,6 +137,9 @@ def _add_training_arguments(parser: argparse.ArgumentParser) -> None:
     backbone = parser.add_mutually_exclusive_group(required=True)
     backbone.add_argument("--onnx", help="pretrained network without its top layer")
     backbone.add_argument("--models", help=f"catalogue with the model {BACKBONE_MODEL}")
+    parser.add_argument("--image-size", type=int, default=IMAGE_SIZE, help="the backbone's input")
+    parser.add_argument("--raw-vectors", action="store_true", help="do not standardise them")
+    parser.add_argument("--shard-rows", type=int, default=TrainingSettings.shard_rows)
     parser.add_argument("--epochs", type=int, default=TrainingSettings.epochs)
     parser.add_argument("--altered-copies", type=int, default=TrainingSettings.altered_copies)
     parser.add_argument("--batch-size", type=int, default=SigmoidUnit.batch_size)

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from furrowcast.cli.command import Arguments, Commands, add_command
-from furrowcast.cli.photos import onnx_backbone
+from furrowcast.cli.command import (
+    Arguments,
+    Commands,
+    add_command,
+    add_transport_arguments,
+    transport,
+)
 from furrowcast.learning.classifier import CropClassifier
 from furrowcast.learning.model import load_model, read_catalogue
 from furrowcast.learning.neural import NEURAL_MODEL
-from furrowcast.sources.transport import HttpTransport
 from furrowcast.streaming import dry_spells, feeds, irrigation, photos, weather
 
 
@@ -26,7 +30,7 @@ def _run(spark: SparkSession, args: Arguments, writer: DataStreamWriter) -> None
 def stream_daily_rollup(spark: SparkSession, args: Arguments) -> None:
     """Keep daily humidity and wind per site from the sensor feed."""
     readings = _feed(spark, args, "hourly_readings")
-    _run(spark, args, weather.daily_rollup_writer(readings, args.output, args.forget_after))
+    _run(spark, args, weather.daily_rollup_writer(readings, args.output))
 
 
 def stream_weather_ingest(spark: SparkSession, args: Arguments) -> None:
@@ -57,13 +61,12 @@ def stream_label_join(spark: SparkSession, args: Arguments) -> None:
 def stream_downloads(spark: SparkSession, args: Arguments) -> None:
     """Download the photos of arriving observation lines."""
     lines = _feed(spark, args, "observations")
-    _run(spark, args, photos.download_writer(lines, args.output, HttpTransport(args.tasks)))
+    _run(spark, args, photos.download_writer(lines, args.output, transport(args)))
 
 
 def stream_photo_uploads(spark: SparkSession, args: Arguments) -> None:
     """Keep the verdict on the newest upload of each site and file name."""
-    catalogue = read_catalogue(spark, args.models)
-    classifier = CropClassifier.load(catalogue, onnx_backbone(spark, args.onnx))
+    classifier = CropClassifier.load(read_catalogue(spark, args.models))
     uploads = _feed(spark, args, "field_photos")
     _run(spark, args, photos.photo_upload_writer(uploads, args.output, classifier))
 
@@ -86,14 +89,8 @@ def register(commands: Commands) -> None:
         parser.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
         parser.add_argument("--files-per-batch", type=int, help="bound on the size of a batch")
 
-    parsers[stream_daily_rollup].add_argument(
-        "--forget-after", help="how long reading ids are kept, such as '2 days' (default: all)"
-    )
-    parsers[stream_downloads].add_argument(
-        "--tasks", type=int, default=HttpTransport.tasks, help="fetching tasks"
-    )
+    add_transport_arguments(parsers[stream_downloads])
     scores, uploads = parsers[stream_irrigation_scores], parsers[stream_photo_uploads]
     for parser in (scores, uploads):
         parser.add_argument("--models", required=True, help="catalogue of saved models")
     scores.add_argument("--model-name", default=NEURAL_MODEL)
-    uploads.add_argument("--onnx", help="the ONNX backbone, if the classifier was trained on one")

@@ -2,14 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-from furrowcast.cli.command import Arguments, Commands, add_command
+from furrowcast.cli.command import (
+    Arguments,
+    Commands,
+    add_command,
+    add_transport_arguments,
+    transport,
+)
+from furrowcast.jobs import backfill as backfill_jobs
 from furrowcast.jobs import model_dataset as dataset_jobs
 from furrowcast.jobs import refresh as refresh_jobs
 from furrowcast.jobs import weather as weather_jobs
-from furrowcast.jobs.site_files import build_from_site_files
+from furrowcast.jobs.site_files import build_from_site_files, train_by_target_type
 from furrowcast.operators.weather import backfill_sites
-from furrowcast.sources.inputs import read_sites, read_weather
-from furrowcast.sources.transport import HttpTransport
+from furrowcast.sources.inputs import read_irrigation_log, read_sites, read_weather
+from furrowcast.sources.tables import read_input
 from furrowcast.sources.weather_service import ARCHIVE_URL
 
 
@@ -18,7 +25,13 @@ def fetch_weather(spark: SparkSession, args: Arguments) -> None:
     sites = read_sites(spark, args.sites)
     if args.missing_from:
         sites = backfill_sites(sites, read_weather(spark, args.missing_from))
-    weather_jobs.fetch_weather(sites, args.output, HttpTransport(args.tasks), args.endpoint)
+    weather_jobs.fetch_weather(sites, args.output, transport(args), args.endpoint)
+
+
+def backfill_weather(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the days that the weather store in the output folder lacks, and add them to it."""
+    sites = read_sites(spark, args.sites)
+    backfill_jobs.backfill_weather(sites, args.output, transport(args), args.endpoint)
 
 
 def weather_table(spark: SparkSession, args: Arguments) -> None:
@@ -42,17 +55,29 @@ def model_dataset(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh_model_dataset(spark: SparkSession, args: Arguments) -> None:
-    """Merge new or late weather days into the proxy model table in the output folder."""
-    refresh_jobs.refresh_model_dataset(read_weather(spark, args.weather), args.output)
+    """Merge new or late weather days and log entries into the model table in the output folder."""
+    if args.irrigation:
+        read_input(spark, args.irrigation, "log delivery", ["log_id"])
+    weather = read_weather(spark, args.weather) if args.weather else None
+    logs = read_irrigation_log(spark, args.irrigation)
+    refresh_jobs.refresh_model_dataset(weather, args.output, logs)
+
+
+def train_from_site_files(spark: SparkSession, args: Arguments) -> None:
+    """Build the model table from the sites' files, and train both models for each target type."""
+    if args.site_files:
+        build_from_site_files(spark, args.site_files, args.output)
+    train_by_target_type(spark, args.output)
 
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    parser = add_command(commands, fetch_weather)
-    parser.add_argument("--sites", required=True, help="coordinates and dates, as CSV or Parquet")
-    parser.add_argument("--missing-from", help="stored weather; ask only for the days it lacks")
-    parser.add_argument("--endpoint", default=ARCHIVE_URL, help="address of the weather service")
-    parser.add_argument("--tasks", type=int, default=HttpTransport.tasks, help="fetching tasks")
+    fetch, backfill = (add_command(commands, run) for run in (fetch_weather, backfill_weather))
+    for parser in (fetch, backfill):
+        parser.add_argument("--sites", required=True, help="coordinates and dates; CSV or Parquet")
+        parser.add_argument("--endpoint", default=ARCHIVE_URL, help="the weather service's address")
+        add_transport_arguments(parser)
+    fetch.add_argument("--missing-from", help="stored weather; ask only for the days it lacks")
 
     for command in (weather_table, upsert_weather):
         parser = add_command(commands, command)
@@ -66,4 +91,8 @@ def register(commands: Commands) -> None:
     parser.add_argument("--irrigation", help="irrigation log; without one the target is the proxy")
 
     parser = add_command(commands, refresh_model_dataset)
-    parser.add_argument("--weather", required=True, help="the delivered days, as CSV or Parquet")
+    parser.add_argument("--weather", help="the delivered days, as CSV or Parquet")
+    parser.add_argument("--irrigation", help="the delivered entries, each with its log_id")
+
+    parser = add_command(commands, train_from_site_files)
+    parser.add_argument("--site-files", help="their table; by default train on the stored one")

@@ -4,14 +4,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrowcast.columns import MEASURES, SITE_DAY
 from furrowcast.jobs.weather import WEATHER_TABLE, build_weather_table
+from furrowcast.operators.cleaning import select_present
 from furrowcast.operators.model_table import logged_model_table, proxy_model_table
 from furrowcast.sources.inputs import read_irrigation_log, read_weather
 from furrowcast.sources.model_tables import write_model_table
-from furrowcast.sources.tables import table_path
+from furrowcast.sources.tables import table_path, write_parquet
 
 log = logging.getLogger(__name__)
 
+WEATHER_INPUT, LOGS_INPUT = "inputs/weather", "inputs/irrigation_log"
+
 
 def build_model_dataset(
     spark: SparkSession, weather_path: str, output: str, irrigation_path: str | None = None
@@ -24,8 +28,21 @@ def build_model_dataset(
     logs = read_irrigation_log(spark, irrigation_path)
     if irrigation_path and logs is None:
         log.warning("There is no irrigation log at %s, so the target is the proxy", irrigation_path)
+    return store_model_dataset(weather, logs, output)
+
+
+def store_model_dataset(weather: DataFrame, logs: DataFrame | None, output: str) -> DataFrame:
+    """Build and store the model table in place of an earlier one, whether built or refreshed.
+
+    The inputs are kept beside it, because a refresh needs their unrounded and unmatched rows.
+    """
     table = proxy_model_table(weather) if logs is None else logged_model_table(weather, logs)
-    return write_model_table(table, output)
+    inputs = {WEATHER_INPUT: select_present(weather, [*SITE_DAY, *MEASURES])}
+    if logs is not None:
+        inputs[LOGS_INPUT] = logs
+    for name, rows in inputs.items():
+        write_parquet(rows, table_path(output, name))
+    return write_model_table(table, output, inputs=[*inputs])
 
 
 def build_from_responses(

@@ -1,96 +1,164 @@
-"""Keeping a stored proxy model table up to date as new and late weather days are delivered."""
+"""Keeping a stored model table up to date as new and late weather days and log entries arrive."""
 
-import datetime
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrowcast.columns import SITE_DAY
+from furrowcast.jobs.model_dataset import LOGS_INPUT, WEATHER_INPUT, store_model_dataset
 from furrowcast.jobs.weather import weather_store
 from furrowcast.operators.cleaning import ensure_measures
-from furrowcast.operators.model_table import PROXY_INPUTS, proxy_rows
+from furrowcast.operators.model_table import LOG_ORDER, PROXY_INPUTS, logged_model_table, proxy_rows
 from furrowcast.operators.weather import TRAILING_REACH, distinct_days
-from furrowcast.sources.files import join_path
+from furrowcast.sources.files import exists, join_path, read_json
 from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.model_tables import write_metadata
+from furrowcast.sources.model_tables import METADATA_FILE, TABLE_NAME, write_metadata
 from furrowcast.sources.scratch import materialize
-from furrowcast.sources.tables import require_columns
+from furrowcast.sources.tables import read_table, require_columns
 
-LOOK_BACK = datetime.timedelta(days=21)
+LOOK_BACK_DAYS = 21
 _COUNTERS = ["days_since_rain", "days_since_irrigation"]
 
 
-def refresh_model_dataset(delivery: DataFrame, folder: str) -> DataFrame:
-    """Merge new, late or revised weather days into the proxy model table kept in `folder`.
+@dataclass(frozen=True)
+class _MergedTables:
+    """A model table and its inputs, laid out for merges in the subfolder `name`."""
+
+    name: str
+    table: KeyedTable
+    weather: KeyedTable
+    logs: KeyedTable | None
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "_MergedTables":
+        """Those that the metadata names. After a full build they are laid out from that build."""
+        metadata = read_json(spark, join_path(folder, METADATA_FILE))
+        if not (inputs := metadata.get("inputs")):
+            raise ValueError(f"The table in {folder} was stored without its inputs; rebuild it")
+        name = metadata["merged_in"] or f"merged-{uuid.uuid4().hex}"
+        path, built = join_path(folder, name), read_table(spark, folder, TABLE_NAME)
+        entries = read_table(spark, folder, LOGS_INPUT) if LOGS_INPUT in inputs else None
+        logs_path = join_path(path, "logs")
+        merged = cls(
+            name,
+            KeyedTable.by_date(spark, path, built.schema, ["log_id"] if entries else SITE_DAY),
+            weather_store(spark, join_path(path, "weather")),
+            entries and KeyedTable.by_date(spark, logs_path, entries.schema, ["log_id"]),
+        )
+        if not metadata["merged_in"]:
+            merged.table.insert_missing(built)
+            weather = ensure_measures(read_table(spark, folder, WEATHER_INPUT))
+            merged.weather.insert_missing(distinct_days(weather))
+            if merged.logs:
+                merged.logs.insert_missing(entries.where("date IS NOT NULL"))
+        return merged
+
+
+def refresh_model_dataset(
+    weather: DataFrame | None, folder: str, logs: DataFrame | None = None
+) -> DataFrame:
+    """Merge a delivery of weather days, log entries or both into the model table in `folder`.
+
+    The table is the one that `build_model_dataset` stored, or a new one. Days may be new, late or
+    revised. Entries may be new, late or repeated, and need a `log_id` that no other entry has.
+
+    Only the delivery's sites are derived again, for the proxy target each from its own earliest
+    delivered day on, and only partitions in which a row differs are rewritten. The CSV copy stays
+    that of the last full build. If a run stops, repeat it before the next delivery.
 
-    Only the delivery's sites are derived again, from its earliest day on, and only partitions in
-    which a row differs are rewritten. If a run stops, repeat it before the next delivery.
     Returns the stored table, with a `change` of 'inserted', 'updated' or 'unchanged' on each row.
     """
-    spark = delivery.sparkSession
-    require_columns(delivery, [*SITE_DAY, *PROXY_INPUTS], "weather delivery")
-    days = materialize(distinct_days(ensure_measures(delivery)), "delivered-days")
-    weather = weather_store(spark, join_path(folder, "weather"))
-    weather.upsert(days)
-
-    table = KeyedTable.by_date(spark, folder, proxy_rows(days).schema, SITE_DAY)
-    first_day, history = history_around(days, weather)
-    rebuilt = _continue_counters(proxy_rows(history), table, first_day)
-    changes = materialize(_differences(rebuilt, table.read_since(first_day)), "changed-rows")
-    table.upsert(changes)
-
-    refreshed = table.read()
-    write_metadata(refreshed, folder)
-    marked = refreshed.join(changes.select(*SITE_DAY, "change"), SITE_DAY, "left")
+    if weather is None and logs is None:
+        raise ValueError("A delivery needs weather days, log entries or both")
+    spark = (weather or logs).sparkSession
+    if weather and not exists(spark, join_path(folder, METADATA_FILE)):
+        store_model_dataset(weather.limit(0), logs and logs.limit(0), folder)
+    stored = _MergedTables.open(spark, folder)
+    weather = weather or stored.weather.read().limit(0)
+    if logs and not stored.logs:
+        raise ValueError(f"The table in {folder} has the proxy target; rebuild it with the log")
+    require_columns(weather, SITE_DAY + ([] if stored.logs else PROXY_INPUTS), "weather delivery")
+
+    days = materialize(distinct_days(ensure_measures(weather)), "delivered-days")
+    if stored.logs:
+        rebuilt, before = _rederived_entries(stored, days, logs)
+    else:
+        rebuilt, before = _rederived_days(stored, days)
+    keys = stored.table.keys
+    changes = materialize(_differences(rebuilt, before, keys), "changed-rows")
+    stored.table.upsert(changes)
+
+    refreshed = stored.table.read()
+    inputs = [WEATHER_INPUT, LOGS_INPUT] if stored.logs else [WEATHER_INPUT]
+    write_metadata(refreshed, folder, inputs, merged_in=stored.name)
+    marked = refreshed.join(changes.select(*keys, "change"), keys, "left")
     return marked.fillna("unchanged", ["change"])
 
 
-def history_around(days: DataFrame, store: KeyedTable) -> tuple[datetime.date, DataFrame]:
-    """The earliest of some new days, and the stored rows that deriving features for them takes.
+def spans_around(days: DataFrame, store: KeyedTable) -> DataFrame:
+    """For each site of some new days: their `first_day`, and `since` when stored rows are needed.
 
-    Those are their sites' rows from LOOK_BACK before that day on. Older partitions are opened
-    only for sites with too few rows in that stretch to fill a trailing frame.
+    That is LOOK_BACK_DAYS earlier, or null, for all rows, if too few lie in that stretch to fill a
+    trailing frame.
     """
-    first_day = days.agg(F.min("date")).first()[0] or datetime.date.max
-    start, sites = first_day - LOOK_BACK, days.select("site_id").distinct()
-    sparse = materialize(sites.join(_anchors(store, first_day), "site_id", "left_anti"), "sites")
-
-    def older(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("date") < start).join(sparse, "site_id", "left_semi")
-
-    recent = store.read_since(start).join(sites, "site_id", "left_semi")
-    return first_day, recent.unionByName(older(store.read_near(older(store.read()))))
-
-
-def _anchors(store: KeyedTable, first_day: datetime.date, *columns: str) -> DataFrame:
-    """The sites with enough rows within LOOK_BACK of a day, and `columns` of the first of those."""
-    firsts = [F.min_by(name, "date").alias(f"_first_{name}") for name in columns]
-    return (
-        store.read_since(first_day - LOOK_BACK)
-        .where(F.col("date") < first_day)
-        .groupBy("site_id")
-        .agg(F.count("*").alias("_rows"), *firsts)
-        .where(F.col("_rows") >= TRAILING_REACH)
-    )
-
-
-def _continue_counters(rows: DataFrame, table: KeyedTable, first_day: datetime.date) -> DataFrame:
-    """The rows from `first_day` on, with counters that go on from where their history was cut."""
-    # A counter that equals the row's number has met no event since the anchor.
+    firsts = days.groupBy("site_id").agg(F.min("date").alias("first_day"))
+    spans = firsts.withColumn("since", F.date_sub("first_day", LOOK_BACK_DAYS))
+    earlier = store.read_since(spans).where("date < first_day").groupBy("site_id").count()
+    since = F.when(F.col("count") >= TRAILING_REACH, F.col("since")).alias("since")
+    checked = spans.join(earlier, "site_id", "left").select("site_id", "first_day", since)
+    return materialize(checked, "site-spans")
+
+
+def _rederived_days(stored: _MergedTables, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the days. Return the proxy rows that they can affect, as they are now and were."""
+    stored.weather.upsert(days)
+    spans = spans_around(days, stored.weather)
+    before = stored.table.read_since(spans)
+    firsts = [F.min_by(name, "date").alias(f"_first_{name}") for name in _COUNTERS]
+    anchors = before.where("since IS NOT NULL").groupBy("site_id").agg(*firsts)
+
+    # A counter that equals the row's number has met no event since the history was cut.
     row = F.row_number().over(Window.partitionBy("site_id").orderBy("date"))
     carried = {name: F.when(F.col(name) == row, F.col(f"_first_{name}") - 1) for name in _COUNTERS}
-    return (
-        rows.join(_anchors(table, first_day, *_COUNTERS), "site_id", "left")
+    rebuilt = (
+        proxy_rows(stored.weather.read_since(spans))
+        .join(spans.join(anchors, "site_id", "left"), "site_id")
         .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in _COUNTERS})
-        .where(F.col("date") >= first_day)
-        .select(rows.columns)
+        .where("date >= first_day")
     )
-
-
-def _differences(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    return rebuilt.select(stored.table.schema.names), before
+
+
+def _rederived_entries(
+    stored: _MergedTables, days: DataFrame, logs: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Store days and entries. Return the rows of the sites they affect, as they are now and were."""
+    known = stored.logs.read()
+    entries = known.limit(0)
+    if logs:
+        require_columns(logs, LOG_ORDER, "log delivery")
+        padded = entries.unionByName(logs, allowMissingColumns=True).select(known.columns)
+        entries = materialize(padded.where("date IS NOT NULL").distinct(), "delivered-entries")
+    if clash := _differences(entries, known, ["log_id"]).where("change = 'updated'").first():
+        raise ValueError(f"Another entry is already stored under the log_id {clash.log_id}")
+    stored.weather.upsert(days)
+    stored.logs.insert_missing(entries)
+
+    # A day matters only if an entry falls on it.
+    logged_days = stored.logs.read_near(days).select(*SITE_DAY).distinct().join(days, SITE_DAY)
+    touched = entries.select("site_id").union(logged_days.select("site_id")).distinct()
+    sites = materialize(touched.withColumn("since", F.lit(None).cast("date")), "sites")
+    weather, all_entries = stored.weather.read_since(sites), stored.logs.read_since(sites)
+    rebuilt = logged_model_table(weather, all_entries)
+    return rebuilt, stored.table.read_since(sites)
+
+
+def _differences(rebuilt: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The rebuilt rows that are new or differ from the stored ones, with that `change`."""
-    values = F.struct(*[name for name in rebuilt.columns if name not in SITE_DAY])
+    values = F.struct(*[name for name in rebuilt.columns if name not in keys])
     earlier = F.col("_stored")
     change = F.when(earlier.isNull(), "inserted").when(values != earlier, "updated")
-    compared = rebuilt.join(stored.select(*SITE_DAY, values.alias("_stored")), SITE_DAY, "left")
+    compared = rebuilt.join(stored.select(*keys, values.alias("_stored")), keys, "left")
     return compared.withColumn("change", change).where("change IS NOT NULL").drop("_stored")

@@ -1,4 +1,4 @@
-"""Checking the CSV files that sites hand in, and building model tables from them."""
+"""Checking the CSV files that sites hand in, and building tables and models from them."""
 
 import logging
 from collections.abc import Sequence
@@ -8,10 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowcast.columns import TARGET, WEATHER_FEATURES
+from furrowcast.jobs.irrigation_models import train_linear_model, train_neural_model
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.model_table import PROXY_INPUTS, mixed_model_table, site_profiles
 from furrowcast.sources.files import join_path
-from furrowcast.sources.model_tables import write_model_table
+from furrowcast.sources.model_tables import read_model_table, write_model_table
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.site_files import (
     IRRIGATION_FILE,
@@ -22,10 +24,17 @@ from furrowcast.sources.site_files import (
     is_accepted,
     parse_files,
 )
-from furrowcast.sources.tables import read_input, spread, write_json_lines
+from furrowcast.sources.tables import local_frame, read_input, spread, write_json_lines
 
 log = logging.getLogger(__name__)
 
+MIN_TRAINING_ROWS = 10
+
+_RESIDUAL_SCHEMA = """
+    model_name string, target_type string, site_id long, position long, date date,
+    actual_irrigation double, predicted_irrigation double, error double
+"""
+
 
 @dataclass(frozen=True)
 class CheckedFiles:
@@ -93,3 +102,35 @@ def build_from_site_files(spark: SparkSession, files_path: str, output: str) ->
     stored = write_model_table(table, output)
     write_json_lines(site_profiles(stored), join_path(output, "site_metadata.json"))
     return stored
+
+
+def train_from_site_files(spark: SparkSession, files_path: str, output: str) -> DataFrame:
+    """Build the model table in `output`, then train on it as `train_by_target_type` does."""
+    build_from_site_files(spark, files_path, output)
+    return train_by_target_type(spark, output)
+
+
+def train_by_target_type(
+    spark: SparkSession, folder: str, features: Sequence[str] = tuple(WEATHER_FEATURES)
+) -> DataFrame:
+    """Train a linear and a neural model for each target type of the table stored in `folder`.
+
+    Logged and proxy amounts are not comparable, so they never share a model. A type with fewer
+    than MIN_TRAINING_ROWS complete rows is skipped. Each model, its residuals and its test errors
+    go to `folder`/models/TYPE/NAME. Returns the stored residuals of the test rows, which are the
+    same rows for both models.
+    """
+    table, _ = read_model_table(spark, folder)
+    complete = table.dropna(subset=[TARGET, *features])
+    tests = local_frame(spark, [], _RESIDUAL_SCHEMA)
+    for target_type, n_rows in sorted(complete.groupBy("target_type").count().collect()):
+        if n_rows < MIN_TRAINING_ROWS:
+            log.warning("The target %s has only %d complete rows; it is skipped", target_type, n_rows)
+            continue
+        rows = complete.where(F.col("target_type") == target_type)
+        for name, train in {"linear": train_linear_model, "neural": train_neural_model}.items():
+            log.info("Training the %s model of the target %s", name, target_type)
+            errors = train(rows, join_path(folder, "models", target_type, name), features).residuals
+            named = errors.withColumns({"model_name": F.lit(name), "target_type": F.lit(target_type)})
+            tests = tests.unionByName(named.where("split = 'test'").drop("split"))
+    return tests

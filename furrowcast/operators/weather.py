@@ -1,7 +1,5 @@
 """Daily weather per site, from stored history, service responses and the sensor feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +43,12 @@ def distinct_days(weather: DataFrame) -> DataFrame:
 
 
 def response_days(parsed: DataFrame) -> DataFrame:
-    """The measures of each site and date, wholly from the newest sound response that lists it.
+    """The measures of each site and date, wholly from the newest sound response that lists it."""
+    return latest_rows(listed_days(parsed), SITE_DAY, NEWEST_RESPONSE)
+
+
+def listed_days(parsed: DataFrame) -> DataFrame:
+    """The measures of every day that a sound response lists, once for each such response.
 
     Daily and hourly entries are unnested together. One aggregation then both averages the hours
     and attaches them to their day, and only one row per response and day is shuffled.
@@ -61,7 +64,7 @@ def response_days(parsed: DataFrame) -> DataFrame:
     )
     listed = [F.max(f"day.{measure}").alias(measure) for measure in DAILY_VARIABLES.values()]
     averaged = [F.avg(f"hour.{name}").alias(measure) for name, measure in HOURLY_VARIABLES.items()]
-    versions = (
+    return (
         parsed.where(is_sound())
         .select("site_id", *NEWEST_RESPONSE, F.inline(entries))
         .groupBy(*SITE_DAY, *NEWEST_RESPONSE)
@@ -69,7 +72,6 @@ def response_days(parsed: DataFrame) -> DataFrame:
         .where("listings > 0")
         .select(*SITE_DAY, "response_id", "fetched_at", *MEASURES)
     )
-    return latest_rows(versions, SITE_DAY, NEWEST_RESPONSE)
 
 
 def weather_table(days: DataFrame, rain_threshold_in: float = RAIN_THRESHOLD_IN) -> DataFrame:
@@ -83,24 +85,30 @@ def weather_table(days: DataFrame, rain_threshold_in: float = RAIN_THRESHOLD_IN)
     return round_doubles(table.withColumns(calendar_features()), WEATHER_DECIMALS)
 
 
-def daily_rollup(readings: DataFrame, identity: Sequence[str] = ("reading_id",)) -> DataFrame:
-    """Mean humidity and wind per site and local day, counting rows of equal `identity` once.
+def daily_rollup(readings: DataFrame) -> DataFrame:
+    """Mean humidity and wind per site and local day, counting each reading once.
 
-    Works on tables and on streams. Both steps spread by reading or pre-aggregate, so a site with
-    very many masts does not burden one task.
+    Both steps spread by reading or pre-aggregate, so a site with very many masts does not burden
+    one task.
     """
+    return daily_means(distinct_readings(readings))
+
+
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """Each reading that has a time, once, with its local `date` and with NaN as null."""
     dated = readings.where(F.col("local_time").isNotNull()).select(
-        *identity,
+        "reading_id",
         "site_id",
         F.col("local_time").cast("date").alias("date"),
         *[nan_to_null(name).alias(name) for name in HOURLY_VARIABLES],
     )
+    return dated.dropDuplicates(["reading_id"])
+
+
+def daily_means(distinct: DataFrame) -> DataFrame:
+    """The number and the means of the `distinct_readings` of each site and day."""
     means = [F.avg(name).alias(measure) for name, measure in HOURLY_VARIABLES.items()]
-    return (
-        dated.dropDuplicates(list(identity))
-        .groupBy(*SITE_DAY)
-        .agg(F.count("*").alias("n_readings"), *means)
-    )
+    return distinct.groupBy(*SITE_DAY).agg(F.count("*").alias("n_readings"), *means)
 
 
 def with_feed_means(days: DataFrame, rollup: DataFrame) -> DataFrame:

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowcast.jobs.site_files import CheckedFiles, build_from_site_files, check_site_files
+from furrowcast.jobs.site_files import (
+    CheckedFiles,
+    build_from_site_files,
+    check_site_files,
+    train_from_site_files,
+)
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.site_files import IRRIGATION_FILE, WEATHER_FILE, FileLayout
 from furrowcast.sources.tables import table_path
@@ -34,3 +39,9 @@ def model_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's model table from its own files, with logged irrigation where it has any."""
     files_path = table_path(data_dir, "site_files")
     return build_from_site_files(spark, files_path, scratch_path(spark, "model-dataset"))
+
+
+def site_files_to_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test residuals of a linear and a neural model for each target type of those tables."""
+    files_path = table_path(data_dir, "site_files")
+    return train_from_site_files(spark, files_path, scratch_path(spark, "site-file-models"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrowcast.jobs import weather as jobs
+from furrowcast.jobs.backfill import RecordedArchive, backfill_weather
 from furrowcast.operators import weather as operators
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.tables import read_table, table_path
@@ -23,7 +24,8 @@ def fetch_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each site's weather request ends, with the recorded responses as the service."""
     service = jobs.recorded_weather_service(read_table(spark, data_dir, "weather_responses"))
     sites = read_table(spark, data_dir, "sites")
-    return jobs.fetch_weather(sites, scratch_path(spark, "fetched-weather"), service)
+    outcomes = jobs.fetch_weather(sites, scratch_path(spark, "fetched-weather"), service)
+    return outcomes.drop("start_date", "end_date")
 
 
 def weather_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +50,25 @@ def weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_weather_table(spark, responses_path, scratch_path(spark, "weather-table"))
 
 
-def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily weather after the responses' days were merged into it."""
+def _stored_history(spark: SparkSession, data_dir: str) -> str:
+    """The path of a new weather store that holds the daily weather."""
     store_path = scratch_path(spark, "weather-store")
     history = operators.distinct_days(read_table(spark, data_dir, "daily_weather"))
     jobs.weather_store(spark, store_path).upsert(history)
-    return jobs.upsert_weather(spark, table_path(data_dir, "weather_responses"), store_path)
+    return store_path
+
+
+def weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily weather after the responses' days were merged into it."""
+    responses_path = table_path(data_dir, "weather_responses")
+    return jobs.upsert_weather(spark, responses_path, _stored_history(spark, data_dir))
+
+
+def weather_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored or missing day after a backfill, with the recorded archive as the service."""
+    archive = RecordedArchive(read_table(spark, data_dir, "archive_responses"))
+    sites = read_table(spark, data_dir, "sites")
+    return backfill_weather(sites, _stored_history(spark, data_dir), archive)
 
 
 def weather_backfill_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

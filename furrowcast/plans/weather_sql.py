@@ -175,6 +175,31 @@ SELECT site_id, min(date) AS gap_start, max(date) AS gap_end, count(*)::INT AS n
 FROM missing GROUP BY site_id, run
 """
 
+BACKFILLED_DAYS_SQL = f"""
+WITH ranges AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS range_id,
+        (abs(latitude) <= 90 AND abs(longitude) <= 180) IS TRUE AS asked
+    FROM ({MISSING_RANGES_SQL}) JOIN (SELECT site_id, latitude, longitude FROM sites) USING (site_id)
+), weather_responses AS MATERIALIZED (
+    -- Each range's answer, as if it were the only response of a site of its own.
+    SELECT range_id AS response_id, range_id AS site_id, fetched_at, http_status, body
+    FROM ranges JOIN archive_responses AS answers USING (site_id)
+    WHERE asked AND start_date <= gap_start AND gap_end <= end_date
+    QUALIFY row_number() OVER (
+        PARTITION BY range_id ORDER BY fetched_at DESC, answers.response_id DESC) = 1
+), wanted AS (
+    SELECT *, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY))::DATE AS date FROM ranges
+)
+SELECT *, 'kept' AS status FROM ({DISTINCT_DAYS_SQL})
+UNION ALL
+SELECT wanted.site_id, wanted.date, {", ".join(rounded(name, 3) for name in MEASURES)},
+    CASE WHEN NOT asked THEN 'invalid_site' WHEN audit.status IS DISTINCT FROM 'ok' THEN 'failed'
+        WHEN listed.date IS NULL THEN 'unlisted' ELSE 'filled' END
+FROM wanted
+LEFT JOIN ({RESPONSE_AUDIT_SQL}) AS audit ON audit.response_id = range_id
+LEFT JOIN ({NEWEST_DAYS_SQL}) AS listed ON listed.site_id = range_id AND listed.date = wanted.date
+"""
+
 DAILY_ROLLUP_SQL = f"""
 SELECT site_id, local_time::DATE AS date, count(*) AS n_readings,
     {", ".join(f"avg({no_nan(name)}) AS {to}" for name, to in HOURLY_VARIABLES.items())}

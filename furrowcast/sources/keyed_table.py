@@ -1,6 +1,6 @@
-"""A partitioned Parquet table with one row per key, which jobs merge new rows into."""
+"""Parquet tables with one row per key, which jobs keep up to date as new rows arrive."""
 
-import datetime
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,62 +10,65 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from furrowcast.functions.expressions import array_constant
 from furrowcast.sources.files import exists, hadoop_path, join_path, read_json, write_json
-from furrowcast.sources.tables import (
-    append_parquet,
-    as_struct,
-    local_frame,
-    read_if_present,
-    task_count,
-)
+from furrowcast.sources.tables import append_parquet, as_struct, read_if_present, task_count
 
 PERIOD_SETTING = "spark.furrowcast.partitionPeriod"
+BUCKETS_SETTING = "spark.furrowcast.siteBuckets"
 PERIODS = ("day", "week", "month", "quarter", "year")
 ROWS_FOLDER = "rows"
 
 _LAYOUT = "layout.json"
 _UNFINISHED = "unfinished_merge.json"
+_TASKS_PER_BUCKET = 8
+_PARTITION_TYPES = {"period": DateType(), "bucket": IntegerType()}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Plain Parquet files under `path`/rows, for one job at a time.
 
-    A key always falls into the same partition, so a merge reads and rewrites only the partitions
-    that it touches. Every write can be repeated after a stop without losing or doubling a row.
+    Rows are partitioned by the `period` of their date, if there is one, and by the bucket of their
+    site. A key always falls into the same partition, so a merge reads and rewrites only those that
+    it touches. Every write can be repeated after a stop without losing or doubling a row.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: list[str]
-    partition_field: StructField
-    partition: Column
+    period: str | None
+    n_buckets: int
 
     @classmethod
     def by_date(
-        cls, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        period: str | None = None,
     ) -> "KeyedTable":
-        """A table partitioned by `date`, so that new days touch only the last partitions.
+        """A table in which new days touch only the last periods, and a late row only its bucket.
 
-        A partition spans a month, or the PERIOD_SETTING of the session that creates the table.
+        The session that creates the table decides: by PERIOD_SETTING, or else months, and by
+        BUCKETS_SETTING, or else a number of buckets that grows with its tasks.
         """
-        period = spark.conf.get(PERIOD_SETTING, "month")
+        period = period or spark.conf.get(PERIOD_SETTING, "month")
         if period not in PERIODS:
             raise ValueError(f"{PERIOD_SETTING} must be one of {PERIODS}, got {period!r}")
-        period = _first_choice(spark, path, period)
-        start = F.col("date") if period == "day" else F.trunc("date", period)
-        field = StructField("period", DateType())
-        return cls(spark, path, as_struct(schema), [*keys], field, start)
+        usual = math.ceil(task_count(spark) / _TASKS_PER_BUCKET)
+        layout = [period, int(spark.conf.get(BUCKETS_SETTING, str(usual)))]
+        return cls(spark, path, as_struct(schema), [*keys], *_first_choice(spark, path, layout))
 
     @classmethod
     def by_site(
         cls, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]
     ) -> "KeyedTable":
-        """A table whose sites are hashed into one partition per task of the creating session."""
-        bucket = F.pmod(F.hash("site_id"), F.lit(_first_choice(spark, path, task_count(spark))))
-        field = StructField("bucket", IntegerType())
-        return cls(spark, path, as_struct(schema), [*keys], field, bucket)
+        """A table without dates, by default with one bucket per task of the creating session."""
+        layout = [None, int(spark.conf.get(BUCKETS_SETTING, str(task_count(spark))))]
+        return cls(spark, path, as_struct(schema), [*keys], *_first_choice(spark, path, layout))
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
@@ -75,28 +78,33 @@ class KeyedTable:
         """The stored rows of just those partitions that `rows` fall into."""
         if not exists(self.spark, self._rows):
             return self.read()
-        touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        near = F.col(self.partition_field.name).isin(touched)
+        partitions = self._partitions()
+        touched = rows.select(F.concat_ws("/", *partitions.values())).distinct().collect()
+        near = F.concat_ws("/", *partitions).isin([row[0] for row in touched])
         return self._scan().where(near).select(self.schema.names)
 
-    def read_since(self, first_day: datetime.date) -> DataFrame:
-        """The rows from a day on, of a table that is partitioned by date."""
-        (first,) = local_frame(self.spark, [[first_day]], "date date").select(self.partition).head()
-        recent = (F.col(self.partition_field.name) >= first) & (F.col("date") >= first_day)
-        return self._scan().where(recent).select(self.schema.names)
+    def read_since(self, sites: DataFrame) -> DataFrame:
+        """The rows of some sites, each from its own day `since` on, or all where that is null.
+
+        `sites` has one row per site, and its columns are added to that site's rows.
+        """
+        partitions = self._partitions(F.coalesce("since", F.make_date(*map(F.lit, (1, 1, 1)))))
+        by_bucket = sites.groupBy(partitions["bucket"].alias("bucket"))
+        first = dict(by_bucket.agg(F.min(F.unix_date(partitions["period"]))).collect())
+        firsts = array_constant([*map(first.get, range(self.n_buckets))], "array<int>")
+        recent = self._scan().where(F.unix_date("period") >= firsts[F.col("bucket")])
+        rows = recent.select(self.schema.names).join(sites, "site_id")
+        return rows.where("since IS NULL OR date >= since")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` holds each key once."""
         missing = self._laid_out(rows.join(self.read_near(rows), self.keys, "left_anti"))
-        append_parquet(missing, self._rows, [self.partition_field.name])
+        append_parquet(missing, self._rows, [*self._partitions()])
 
     def upsert(self, changes: DataFrame, newest: Sequence[str] = ()) -> None:
         """Insert or replace rows. `changes` holds each key once and is read several times.
 
         With `newest`, a change replaces a stored row only if it sorts after it by those columns.
-
-        Replacing a partition is not atomic, so the merged partitions are first written in full
-        beside the table. If the job stops while they are copied in, the next one finishes that.
         """
         if not exists(self.spark, self._rows):
             self.insert_missing(changes)
@@ -107,14 +115,16 @@ class KeyedTable:
             is_newer = F.col("_stored").isNull() | (F.struct(*newest) > F.col("_stored"))
             changes = changes.join(versions, self.keys, "left").where(is_newer)
         kept = stored.join(changes, self.keys, "left_anti")
-        merged = kept.unionByName(changes.select(self.schema.names))
+        self._replace(self._laid_out(kept.unionByName(changes.select(self.schema.names))))
 
-        staged = f"merge-{uuid.uuid4().hex}"
-        self._laid_out(merged).write.parquet(join_path(self.path, staged))
-        write_json(self.spark, staged, join_path(self.path, _UNFINISHED))
-        self._finish_merge()
-        file_system, location = hadoop_path(self.spark, join_path(self.path, staged))
-        file_system.delete(location, True)
+    def remove(self, rows: DataFrame) -> None:
+        """Take stored rows out of the table. `rows` is read several times."""
+        if rows.isEmpty():
+            return
+        kept = self._laid_out(self.read_near(rows).join(rows, self.keys, "left_anti"))
+        # Spark replaces only partitions that get a row, so each gets a blank one that reads skip.
+        blanks = self._laid_out(rows).select(*self._partitions()).distinct()
+        self._replace(kept.unionByName(blanks, allowMissingColumns=True))
 
     @property
     def _rows(self) -> str:
@@ -122,26 +132,74 @@ class KeyedTable:
 
     @property
     def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, self.partition_field])
+        added = [StructField(name, _PARTITION_TYPES[name]) for name in self._partitions()]
+        return StructType([*self.schema, *added])
+
+    def _partitions(self, day: Column | str = "date") -> dict[str, Column]:
+        partitions = {}
+        if self.period:
+            partitions["period"] = F.to_date(day) if self.period == "day" else F.trunc(day, self.period)
+        if "site_id" in self.schema.names:
+            partitions["bucket"] = F.pmod(F.hash("site_id"), F.lit(self.n_buckets))
+        return partitions
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; Spark splits the large ones over several tasks."""
-        name = self.partition_field.name
-        return rows.select(*self.schema.names, self.partition.alias(name)).hint("rebalance", name)
+        partitions = self._partitions()
+        return rows.select(self.schema.names).withColumns(partitions).hint("rebalance", *partitions)
 
     def _scan(self) -> DataFrame:
         self._finish_merge()
-        return read_if_present(self.spark, self._rows, self._stored_schema)
+        stored = read_if_present(self.spark, self._rows, self._stored_schema)
+        return stored.where(F.isnotnull(self.keys[0]))
+
+    def _replace(self, partitions: DataFrame) -> None:
+        """Put laid-out rows in the place of the partitions that they fall into.
+
+        That is not atomic, so they are first written in full beside the table. If the job stops
+        while they are copied in, the next one finishes that.
+        """
+        staged = f"merge-{uuid.uuid4().hex}"
+        partitions.write.parquet(join_path(self.path, staged))
+        write_json(self.spark, staged, join_path(self.path, _UNFINISHED))
+        self._finish_merge()
+        file_system, location = hadoop_path(self.spark, join_path(self.path, staged))
+        file_system.delete(location, True)
 
     def _finish_merge(self) -> None:
         note = join_path(self.path, _UNFINISHED)
         if staged := _read_note(self.spark, note):
             rows = self.spark.read.schema(self._stored_schema).parquet(join_path(self.path, staged))
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partition_field.name).parquet(self._rows, "overwrite")
+            writer.partitionBy(*self._partitions()).parquet(self._rows, "overwrite")
             write_json(self.spark, None, note)
 
 
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table for keys that seldom come twice: versions are appended, and reads pick the `newest`.
+
+    A write costs only its own rows, wherever their keys lie, and repeating it changes nothing.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: list[str]
+    newest: list[str]
+
+    def read(self) -> DataFrame:
+        """Each key's last version by the `newest` columns."""
+        versions = read_if_present(self.spark, join_path(self.path, "versions"), self.schema)
+        last = F.max_by(F.struct(*self.schema.names), F.struct(*self.newest))
+        return versions.groupBy(*self.keys).agg(last.alias("_row")).select("_row.*")
+
+    def append(self, versions: DataFrame) -> None:
+        """Add versions of rows."""
+        rows = versions.select(self.schema.names).hint("rebalance")
+        append_parquet(rows, join_path(self.path, "versions"))
+
+
 def _read_note(spark: SparkSession, path: str) -> Any:
     """A note's value. One that is cut short counts as absent: nothing has acted on it yet."""
     try:

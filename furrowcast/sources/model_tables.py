@@ -1,14 +1,15 @@
 """A stored model table and the JSON metadata that names its target and features."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowcast.columns import LOGGED_FEATURES, PROXY_FEATURES, PROXY_TARGET_TYPE, TARGET
+from furrowcast.columns import LOGGED_FEATURES, PROXY_FEATURES, PROXY_TARGET_TYPE, SITE_DAY, TARGET
 from furrowcast.functions.dates import iso_text
 from furrowcast.sources.files import exists, join_path, read_json, write_json
-from furrowcast.sources.inputs import with_site
+from furrowcast.sources.inputs import numbered, with_site
 from furrowcast.sources.keyed_table import ROWS_FOLDER
 from furrowcast.sources.tables import is_csv, read_input, table_path, write_csv, write_parquet
 
@@ -17,10 +18,14 @@ CSV_NAME = f"{TABLE_NAME}.csv"
 METADATA_FILE = "model_metadata.json"
 
 
-def write_metadata(table: DataFrame, folder: str) -> None:
+def write_metadata(
+    table: DataFrame, folder: str, inputs: Sequence[str] = (), merged_in: str | None = None
+) -> None:
     """Describe a stored model table in the folder's metadata file.
 
     If any row has the proxy target, the features that would give it away are not listed.
+    `inputs` names the stored tables that it was built from, and `merged_in` the subfolder that
+    holds the table since a refresh.
     """
     n_rows, date_min, date_max, target_types = table.agg(
         F.count("*"), iso_text(F.min("date")), iso_text(F.max("date")), F.collect_set("target_type")
@@ -36,11 +41,15 @@ def write_metadata(table: DataFrame, folder: str) -> None:
         "date_max": date_max,
         "notes": "A proxy target is estimated as max(et0_in - precip_in, 0); nobody logged it.",
         "column_types": dict(table.dtypes),
+        "inputs": list(inputs),
+        "merged_in": merged_in,
     }
     write_json(table.sparkSession, metadata, join_path(folder, METADATA_FILE))
 
 
-def write_model_table(table: DataFrame, folder: str, csv: bool = True) -> DataFrame:
+def write_model_table(
+    table: DataFrame, folder: str, csv: bool = True, inputs: Sequence[str] = ()
+) -> DataFrame:
     """Store a model table as Parquet and, with `csv`, as headed CSV; add its metadata.
 
     Returns a scan of the stored table.
@@ -48,22 +57,33 @@ def write_model_table(table: DataFrame, folder: str, csv: bool = True) -> DataFr
     stored = write_parquet(table, table_path(folder, TABLE_NAME))
     if csv:
         write_csv(stored, join_path(folder, CSV_NAME))
-    write_metadata(stored, folder)
+    write_metadata(stored, folder, inputs)
     return stored
 
 
 def read_model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Any]]:
     """The model table of a folder, and its metadata.
 
-    The table is one that is kept up to date by merges, or else Parquet, or else CSV. CSV columns
-    take the types that the metadata lists; without such a list they are inferred.
+    The table is the refreshed one that the metadata names, or else Parquet, or else CSV. CSV columns
+    take the types that the metadata lists; without such a list they are inferred. If nothing tells
+    the rows of one site and date in a CSV table apart, they get a `row_id`.
     """
     metadata = read_json(spark, join_path(folder, METADATA_FILE), "model table metadata")
-    parquet_paths = [join_path(folder, ROWS_FOLDER), table_path(folder, TABLE_NAME)]
-    path = next((p for p in parquet_paths if exists(spark, p)), join_path(folder, CSV_NAME))
+    if merged_in := metadata.get("merged_in"):
+        path = join_path(folder, merged_in, ROWS_FOLDER)
+    elif not exists(spark, path := table_path(folder, TABLE_NAME)):
+        path = join_path(folder, CSV_NAME)
     types = metadata.get("column_types", {})
     table = read_input(spark, path, "model table", [metadata["target_col"]], inferSchema=not types)
-    if is_csv(path):
-        casts = {name: F.col(name).cast(types[name]) for name in table.columns if name in types}
-        table = table.withColumns(casts)
-    return with_site(table), metadata
+    if not is_csv(path):
+        return with_site(table.drop("period", "bucket") if merged_in else table), metadata
+    casts = {name: F.col(name).cast(types[name]) for name in table.columns if name in types}
+    return _identified(with_site(table.withColumns(casts))), metadata
+
+
+def _identified(table: DataFrame) -> DataFrame:
+    if {"log_id", "position"} & set(table.columns):
+        return table
+    if "date" in table.columns and table.groupBy(*SITE_DAY).count().where("count > 1").isEmpty():
+        return table
+    return numbered(table, "row_id")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from furrowcast.columns import LOGGED_FEATURES, MEASURES, SITE_DAY
 from furrowcast.functions.dates import calendar_features
-from furrowcast.jobs.refresh import history_around
+from furrowcast.jobs.refresh import spans_around
 from furrowcast.jobs.weather import weather_store
 from furrowcast.learning.model import Model
 from furrowcast.learning.scoring import PREDICTED, predict
@@ -41,7 +41,7 @@ def irrigation_score_writer(weather: DataFrame, output: str, model: Model) -> Da
     def merge(batch: DataFrame, _: int) -> None:
         table = score_table(batch.sparkSession, output)
         arrived = materialize(distinct_days(batch), "arrived-days")
-        _, history = history_around(arrived, table)
+        history = table.read_since(spans_around(arrived, table))
         known = history.select(arrived.columns).join(arrived, SITE_DAY, "left_anti")
         days = arrived.withColumn("_new", F.lit(1)).unionByName(known.withColumn("_new", F.lit(0)))
         features = {**TRAILING_WEATHER, "_affected": rolling_sum("_new", TRAILING_REACH + 1)}
@@ -60,19 +60,23 @@ def labelled_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable.by_date(spark, output, f"{LOG_ENTRY_SCHEMA}, {MEASURE_FIELDS}", ["log_id"])
 
 
+def waiting_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The log entries of `label_join_writer` whose weather has not arrived yet."""
+    return KeyedTable.by_date(spark, join_path(output, "waiting"), LOG_ENTRY_SCHEMA, ["log_id"])
+
+
 def label_join_writer(logs: DataFrame, weather: DataFrame, output: str) -> DataStreamWriter:
     """Pair each log entry with the weather of its day exactly once, whichever arrives first.
 
     Either side may be late by any amount, so a stream-stream join would hold both in its state
-    for ever. Instead the weather, and only those entries that had to wait for it, are kept as
+    for ever. Instead the weather, and only those entries that still wait for it, are kept as
     tables, of which a batch reads just the partitions that it touches.
     """
 
     def merge(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         days = weather_store(spark, join_path(output, "weather"))
-        waiting_path = join_path(output, "waiting")
-        waiting = KeyedTable.by_date(spark, waiting_path, LOG_ENTRY_SCHEMA, ["log_id"])
+        waiting = waiting_table(spark, output)
         arrived = materialize(nans_to_null(batch).where("date IS NOT NULL"), "arrivals")
         entries = arrived.where("log_id IS NOT NULL").select(waiting.schema.names)
 
@@ -82,6 +86,7 @@ def label_join_writer(logs: DataFrame, weather: DataFrame, output: str) -> DataS
         matched = salted_join(candidates, days.read_near(arrived), SITE_DAY, cuts)
         pairs = materialize(matched.dropDuplicates(["log_id"]), "pairs")
         labelled_table(spark, output).insert_missing(pairs)
+        waiting.remove(pairs.join(waiting.read_near(pairs), "log_id", "left_semi"))
         waiting.insert_missing(entries.join(pairs, "log_id", "left_anti"))
 
     return batch_writer(logs.unionByName(weather, allowMissingColumns=True), output, merge)

@@ -5,10 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from furrowcast.jobs.downloads import download_images
 from furrowcast.learning.classifier import PROBABILITY, CropClassifier
-from furrowcast.operators.ranking import latest_rows
-from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.scratch import materialize
-from furrowcast.sources.tables import spread
+from furrowcast.sources.keyed_table import VersionedTable
+from furrowcast.sources.tables import as_struct, spread
 from furrowcast.sources.transport import HttpTransport, Transport
 from furrowcast.streaming.feeds import batch_writer
 
@@ -30,13 +28,13 @@ def download_writer(
     return batch_writer(observations, output, download)
 
 
-def upload_table(spark: SparkSession, output: str) -> KeyedTable:
+def upload_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `photo_upload_writer` keeps."""
     schema = f"""
         site_id long, file_name string, upload_id long, uploaded_at timestamp_ntz,
         readable boolean, predicted_label string, confidence double, {PROBABILITY} double
     """
-    return KeyedTable.by_site(spark, output, schema, _UPLOAD_NAME)
+    return VersionedTable(spark, output, as_struct(schema), _UPLOAD_NAME, _NEWEST_UPLOAD)
 
 
 def photo_upload_writer(
@@ -44,12 +42,10 @@ def photo_upload_writer(
 ) -> DataStreamWriter:
     """Keep the verdict on the newest upload of each site and file name, even an unreadable one.
 
-    Photos are classified before the newest is picked, so only verdicts are shuffled by name.
+    A batch only appends its own verdicts; the newest is picked when the table is read.
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        verdicts = latest_rows(classifier.classify(spread(batch)), _UPLOAD_NAME, _NEWEST_UPLOAD)
-        table = upload_table(batch.sparkSession, output)
-        table.upsert(materialize(verdicts, "verdicts"), newest=_NEWEST_UPLOAD)
+        upload_table(batch.sparkSession, output).append(classifier.classify(spread(batch)))
 
     return batch_writer(uploads, output, merge)

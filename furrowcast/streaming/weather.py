@@ -1,18 +1,22 @@
 """Daily weather kept up to date from the sensor feed and from the service's responses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from furrowcast.columns import SITE_DAY
 from furrowcast.jobs.weather import validate_responses
-from furrowcast.operators.weather import NEWEST_RESPONSE, daily_rollup, response_days
+from furrowcast.operators.weather import (
+    NEWEST_RESPONSE,
+    daily_means,
+    distinct_readings,
+    response_days,
+)
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import MEASURE_FIELDS
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import spread
-from furrowcast.streaming.feeds import batch_writer, thin_out_copies, update_writer
+from furrowcast.streaming.feeds import batch_writer
 
 _ROLLUP_SCHEMA = """
     site_id long, date date, n_readings long, mean_humidity_pct double, avg_wind_mph double
@@ -27,24 +31,24 @@ def rollup_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable.by_date(spark, output, _ROLLUP_SCHEMA, SITE_DAY)
 
 
-def daily_rollup_writer(
-    readings: DataFrame, output: str, forget_after: str | None = None
-) -> DataStreamWriter:
-    """Keep daily mean humidity and wind per site, writing only the days that a batch changes.
+def daily_rollup_writer(readings: DataFrame, output: str) -> DataStreamWriter:
+    """Keep daily mean humidity and wind per site, writing only the days that a batch touches.
 
-    A copy of a reading may come at any time, so by default the state keeps the id of every
-    reading. A batch looks up only its own ids, so its cost does not grow with that history.
-
-    For a feed whose files arrive in order of `received_at`, give or take `forget_after` (such as
-    '2 days'), older ids are forgotten: any row that is older still can only be a copy.
+    A copy of a reading may come at any time, and streaming state that recognised it would grow for
+    ever. So the stream has none: the distinct readings are kept in a table partitioned by day, of
+    which a batch opens only its own days, to drop copies and to average those days again.
     """
-    readings, identity = thin_out_copies(readings), ["reading_id"]
-    if forget_after:
-        timed = readings.withColumn("received_at", F.col("received_at").cast("timestamp"))
-        readings = timed.withWatermark("received_at", forget_after)
-        identity.append("received_at")
-    table = rollup_table(readings.sparkSession, output)
-    return update_writer(daily_rollup(readings, identity), table)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        spark, path = batch.sparkSession, join_path(output, "readings")
+        arrived = materialize(distinct_readings(batch), "arrived-readings")
+        seen = KeyedTable.by_date(spark, path, arrived.schema, ["reading_id"], period="day")
+        seen.insert_missing(arrived)
+        touched = arrived.select(*SITE_DAY).distinct()
+        days = daily_means(seen.read_near(arrived)).join(touched, SITE_DAY, "left_semi")
+        rollup_table(spark, output).upsert(materialize(days, "revised-days"))
+
+    return batch_writer(readings, output, merge)
 
 
 def ingested_table(spark: SparkSession, output: str) -> KeyedTable:

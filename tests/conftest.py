@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from furrowcast.operators.skew import BLOCK_ROWS_SETTING
 from furrowcast.plans.model_tables import proxy_table
 from furrowcast.session import build_session
+from furrowcast.sources.keyed_table import BUCKETS_SETTING
 from tests.support import random_weather, to_pandas, weather_frame
 
 
@@ -36,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +59,14 @@ def tiny_blocks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(BLOCK_ROWS_SETTING)
 
 
+@pytest.fixture
+def site_buckets(spark: SparkSession) -> Iterator[None]:
+    """Give new tables several buckets of sites, as they have on a cluster."""
+    spark.conf.set(BUCKETS_SETTING, "3")
+    yield
+    spark.conf.unset(BUCKETS_SETTING)
+
+
 @pytest.fixture(scope="session")
 def farm_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small data folder. Site 2 never has rain, and site 9 has too few days for a model."""

@@ -36,6 +36,24 @@ def test_a_merge_keeps_newer_rows_and_leaves_other_months_alone(spark, table, tm
     assert not list(tmp_path.glob("merge-*"))
 
 
+def test_a_late_row_touches_only_its_own_bucket_and_removal_can_empty_it(spark, tmp_path, site_buckets):
+    rows = local_frame(spark, [(n, nth_day(0), 1) for n in range(30)], "site_id long, date date, x int")
+    keyed = KeyedTable.by_date(spark, str(tmp_path), rows.schema, ["site_id", "date"])
+    keyed.upsert(rows)
+    before = set(tmp_path.glob("rows/*/*/*.parquet"))
+    keyed.upsert(rows.where("site_id = 4"))
+    assert len(before) == 3 and len(before & set(tmp_path.glob("rows/*/*/*.parquet"))) == 2
+    keyed.remove(rows.where("site_id != 4"))
+    assert rows_of(keyed.read(), "site_id") == [(4,)]
+
+
+def test_a_file_among_very_many_part_files_blocks_an_overwrite(spark, tmp_path):
+    for name in [*(f"part-{number}" for number in range(1000)), "notes.txt"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+
+
 def test_inserting_never_replaces_or_doubles(spark, table):
     for _ in range(2):
         table.insert_missing(amounts(spark, (0, 9, 9.0), (80, 9, 4.0)))

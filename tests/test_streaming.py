@@ -54,15 +54,14 @@ def run(spark, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize("forget_after", [None, "1 day"])
-def test_the_rollup_takes_late_readings_and_ignores_late_copies(spark, run, forget_after):
+def test_the_rollup_takes_late_readings_and_ignores_late_copies(spark, run, tmp_path):
     def reading(reading_id, time, humidity):
-        arrival = dict(reading_id=reading_id, received_at=moment(f"2025-0{reading_id}-01"))
+        arrival = dict(reading_id=reading_id, received_at=moment(f"2025-0{9 - reading_id}-01"))
         return dict(arrival, site_id=1, local_time=time, relative_humidity_2m=humidity)
 
     july, august = moment("2024-07-01T23:00"), moment("2024-08-20T01:00")
     output = run(
-        partial(weather.daily_rollup_writer, forget_after=forget_after),
+        weather.daily_rollup_writer,
         hourly_readings=[
             [reading(1, july, 10), reading(2, None, 99)],
             [reading(3, august, NAN), reading(4, july, 20)],
@@ -73,6 +72,7 @@ def test_the_rollup_takes_late_readings_and_ignores_late_copies(spark, run, forg
         (1, july.date(), 3, 30, None),
         (1, august.date(), 1, None, None),
     ]
+    assert not (tmp_path / "out" / "progress" / "state").exists()
 
 
 def test_an_older_response_never_replaces_a_newer_one(spark, run):
@@ -128,7 +128,7 @@ def linear_model(*features):
     return Model("linear", IRRIGATION, [layer], list(features), [0.0] * count, [1.0] * count)
 
 
-def test_late_days_revise_predictions_across_long_gaps(spark, run):
+def test_late_days_revise_predictions_across_long_gaps(spark, run, site_buckets):
     # Site 2 reports so rarely that the rows of a frame lie many months apart.
     days = [
         d for d in random_weather(2, 400) if d["site_id"] == 1 or d["date"].toordinal() % 37 == 0
@@ -178,6 +178,7 @@ def test_entries_meet_their_weather_once_whichever_comes_first(spark, run):
         (3, 1.0, 0.1),
         (5, None, None),
     ]
+    assert rows_of(irrigation.waiting_table(spark, output).read(), "log_id") == [(4,)]
 
 
 def test_a_name_that_only_failed_stays_free_for_later_lines(spark, run):
