@@ -2,29 +2,37 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from furrowcast.cli import irrigation, photos, queries, streams, weather
+from furrowcast.cli.command import Commands
 from furrowcast.session import build_session
 from furrowcast.sources.scratch import scratch_scope
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each leaves the function that carries it out in `run`."""
-    parser = argparse.ArgumentParser(prog="furrowcast", description=__doc__)
+def build_parser(
+    registrations: Iterable[Callable[[Commands], None]], name: str, description: str
+) -> argparse.ArgumentParser:
+    """A parser of commands. Each leaves the function that carries it out in `run`."""
+    parser = argparse.ArgumentParser(prog=name, description=description)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for module in (weather, irrigation, photos, streams, queries):
-        module.register(commands)
+    for register in registrations:
+        register(commands)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of the farm commands."""
+    modules = (weather, irrigation, photos, streams, queries)
+    run_command(build_parser([module.register for module in modules], "furrowcast", __doc__), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     """Run one command, and end with a plain message if its input or settings are unusable."""
-    parser = build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("furrowcast").setLevel(logging.INFO)

@@ -61,7 +61,9 @@ def dataset_from_observations(spark: SparkSession, args: Arguments) -> None:
     if args.only != "prepare":
         observation_dataset.download_classes(spark, lists, args.output, transport(args))
     if args.only != "download":
-        observation_dataset.prepare_downloads(spark, [*lists], args.output, overwrite=args.overwrite)
+        observation_dataset.prepare_downloads(
+            spark, [*lists], args.output, overwrite=args.overwrite
+        )
 
 
 def export_jpeg(spark: SparkSession, args: Arguments) -> None:

@@ -71,7 +71,7 @@ def train_linear_model(
     by_date: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> Training:
-    """Fit least squares on the train rows; save the model, residuals and test errors in `output`."""
+    """Fit least squares on the train rows; save model, residuals and test errors in `output`."""
     dataset = split_dataset(table, features, by_date=by_date, seed=seed)
     model = fit_linear(dataset.rows.where("split = 'train'"), dataset.features)
     return _test_and_save(dataset, model, output)

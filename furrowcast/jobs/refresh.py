@@ -134,7 +134,7 @@ def _rederived_days(stored: _MergedTables, days: DataFrame) -> tuple[DataFrame,
 def _rederived_entries(
     stored: _MergedTables, days: DataFrame, logs: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
-    """Store days and entries. Return the rows of the sites they affect, as they are now and were."""
+    """Store days and entries. Return the rows of the sites they affect, as they are and were."""
     known = stored.logs.read()
     entries = known.limit(0)
     if logs:

@@ -125,12 +125,14 @@ def train_by_target_type(
     tests = local_frame(spark, [], _RESIDUAL_SCHEMA)
     for target_type, n_rows in sorted(complete.groupBy("target_type").count().collect()):
         if n_rows < MIN_TRAINING_ROWS:
-            log.warning("The target %s has only %d complete rows; it is skipped", target_type, n_rows)
+            log.warning("Skipped the target %s: it has %d complete rows", target_type, n_rows)
             continue
         rows = complete.where(F.col("target_type") == target_type)
         for name, train in {"linear": train_linear_model, "neural": train_neural_model}.items():
             log.info("Training the %s model of the target %s", name, target_type)
             errors = train(rows, join_path(folder, "models", target_type, name), features).residuals
-            named = errors.withColumns({"model_name": F.lit(name), "target_type": F.lit(target_type)})
+            named = errors.withColumns(
+                {"model_name": F.lit(name), "target_type": F.lit(target_type)}
+            )
             tests = tests.unionByName(named.where("split = 'test'").drop("split"))
     return tests

@@ -122,7 +122,7 @@ class CropClassifier:
         return cls(backbone or PatchBackbone(load_model(catalogue, BACKBONE_MODEL), size), head)
 
     def models(self) -> list[Model]:
-        """The rows of a catalogue from which `load` restores this classifier without anything else."""
+        """The rows of a catalogue from which `load` restores this whole classifier."""
         backbone = self.backbone
         head = replace(self.head, backbone_sha256=backbone.sha256, image_size=backbone.image_size)
         if isinstance(backbone, OnnxBackbone):

@@ -179,7 +179,8 @@ BACKFILLED_DAYS_SQL = f"""
 WITH ranges AS MATERIALIZED (
     SELECT *, row_number() OVER () AS range_id,
         (abs(latitude) <= 90 AND abs(longitude) <= 180) IS TRUE AS asked
-    FROM ({MISSING_RANGES_SQL}) JOIN (SELECT site_id, latitude, longitude FROM sites) USING (site_id)
+    FROM ({MISSING_RANGES_SQL})
+    JOIN (SELECT site_id, latitude, longitude FROM sites) USING (site_id)
 ), weather_responses AS MATERIALIZED (
     -- Each range's answer, as if it were the only response of a site of its own.
     SELECT range_id AS response_id, range_id AS site_id, fetched_at, http_status, body

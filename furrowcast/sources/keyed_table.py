@@ -137,8 +137,10 @@ class KeyedTable:
 
     def _partitions(self, day: Column | str = "date") -> dict[str, Column]:
         partitions = {}
-        if self.period:
-            partitions["period"] = F.to_date(day) if self.period == "day" else F.trunc(day, self.period)
+        if self.period == "day":
+            partitions["period"] = F.to_date(day)
+        elif self.period:
+            partitions["period"] = F.trunc(day, self.period)
         if "site_id" in self.schema.names:
             partitions["bucket"] = F.pmod(F.hash("site_id"), F.lit(self.n_buckets))
         return partitions

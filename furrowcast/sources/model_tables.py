@@ -64,9 +64,9 @@ def write_model_table(
 def read_model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, Any]]:
     """The model table of a folder, and its metadata.
 
-    The table is the refreshed one that the metadata names, or else Parquet, or else CSV. CSV columns
-    take the types that the metadata lists; without such a list they are inferred. If nothing tells
-    the rows of one site and date in a CSV table apart, they get a `row_id`.
+    The table is the refreshed one that the metadata names, or else Parquet, or else CSV. CSV
+    columns take the types that the metadata lists; without such a list they are inferred. If
+    nothing tells the rows of one site and date in a CSV table apart, they get a `row_id`.
     """
     metadata = read_json(spark, join_path(folder, METADATA_FILE), "model table metadata")
     if merged_in := metadata.get("merged_in"):

@@ -165,7 +165,9 @@ def test_an_onnx_backbone_is_pooled_in_either_layout(spark, tmp_path, channels_f
     (tmp_path / "network.onnx").write_bytes(network)
 
     files = photo_table(spark, {"a": png(noise(16, 16))}).listing
-    embedded = classifier.embed_photos(files, OnnxBackbone.from_file(f"{tmp_path}/network.onnx", 16))
+    embedded = classifier.embed_photos(
+        files, OnnxBackbone.from_file(f"{tmp_path}/network.onnx", 16)
+    )
     expected = mixing @ (noise(16, 16).mean(axis=(0, 1)) / 127.5 - 1)
     np.testing.assert_allclose(embedded.first().embedding, expected, atol=1e-5)
 

@@ -117,9 +117,15 @@ def test_committing_in_slices_requests_each_link_once(spark, observations, tmp_p
 
 
 def test_a_host_is_asked_by_only_a_few_tasks(spark):
-    urls = spark.range(200).selectExpr("format_string('http://host%d.example/%d', id % 5, id) AS url")
-    transport = HttpTransport(12, get=lambda *_: (TaskContext.get().partitionId(), b""), tasks_per_host=2)
-    asked = {(url.split("/")[2], task) for url, task in rows_of(transport(urls, 1), "url", "http_status")}
+    urls = spark.range(200).selectExpr(
+        "format_string('http://host%d.example/%d', id % 5, id) AS url"
+    )
+    transport = HttpTransport(
+        12, get=lambda *_: (TaskContext.get().partitionId(), b""), tasks_per_host=2
+    )
+    asked = {
+        (url.split("/")[2], task) for url, task in rows_of(transport(urls, 1), "url", "http_status")
+    }
     assert len(asked) == 10 and len({task for _, task in asked}) > 2
 
 

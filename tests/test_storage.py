@@ -36,8 +36,12 @@ def test_a_merge_keeps_newer_rows_and_leaves_other_months_alone(spark, table, tm
     assert not list(tmp_path.glob("merge-*"))
 
 
-def test_a_late_row_touches_only_its_own_bucket_and_removal_can_empty_it(spark, tmp_path, site_buckets):
-    rows = local_frame(spark, [(n, nth_day(0), 1) for n in range(30)], "site_id long, date date, x int")
+def test_a_late_row_touches_only_its_own_bucket_and_removal_can_empty_it(
+    spark, tmp_path, site_buckets
+):
+    rows = local_frame(
+        spark, [(n, nth_day(0), 1) for n in range(30)], "site_id long, date date, x int"
+    )
     keyed = KeyedTable.by_date(spark, str(tmp_path), rows.schema, ["site_id", "date"])
     keyed.upsert(rows)
     before = set(tmp_path.glob("rows/*/*/*.parquet"))
