@@ -25,7 +25,7 @@ THRESHOLDS = (
     Threshold("n_words", minimum=50),
     Threshold("mean_word_length", minimum=3, maximum=12),
     Threshold("symbol_ratio", maximum=0.1),
-    Threshold("stop_word_ratio", minimum=0.04),
+    Threshold("stop_word_ratio", minimum=0.01),
     Threshold("repeat_word_ratio", maximum=0.5),
     Threshold("dup_line_ratio", maximum=0.5),
     Threshold("dup_line_char_ratio", maximum=0.3),
@@ -35,8 +35,10 @@ THRESHOLDS = (
 
 # The commonest function words of each language.
 STOP_WORDS = {
-    "en": "a and are as at be by for from have in is it not of on that the this to was with".split(),
-    "de": "als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu".split(),
+    "en": "a and are as at be by for from in is it not of on that the this to was with".split(),
+    "de": """
+        als auf das dem den der des die ein eine für im in ist mit nicht sich und von zu
+    """.split(),
     "es": "al con de del el en es la las lo los no para por que se su un una y".split(),
     "fr": "au avec dans de des du en est et la le les par pas pour que qui sur un une".split(),
 }
@@ -134,9 +136,9 @@ def _chars(texts: Column) -> Column:
 def _windows(words: Column) -> Column:
     """Every run of consecutive words, joined by spaces."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
+    later = range(1, _REPEAT_WINDOW)
     return F.transform(
-        firsts,
-        lambda first, at: F.concat_ws(" ", first, *[words[at + n] for n in range(1, _REPEAT_WINDOW)]),
+        firsts, lambda first, at: F.concat_ws(" ", first, *[words[at + n] for n in later])
     )
 
 
