@@ -36,7 +36,7 @@ def fit_forest(
 ) -> Forest:
     """Train on stored rows with numeric `features` and a boolean `label`, none of them null.
 
-    Examples of only one class give a forest that always says so, and none at all one that says True.
+    With examples of only one class the forest always says that class, and with none it says True.
     """
     lowest, highest = examples.agg(F.min(label), F.max(label)).first()
     if lowest == highest:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED
 from furrowcast.functions.draws import uniform
+from furrowcast.learning.matrices import lists_of
 from furrowcast.llm.batches import text_udf
 from furrowcast.llm.domains import DomainClassifier
 from furrowcast.llm.frames import let, store, text_or_empty, unused_name, with_fields
@@ -80,8 +81,7 @@ def mixing_rates(
 
     def membership(texts: pa.Array) -> pa.RecordBatch:
         n_tokens, posteriors = classifier.classify(texts)
-        rows = pa.FixedSizeListArray.from_arrays(posteriors.ravel(), len(shares))
-        return pa.record_batch({"n_tokens": n_tokens, "posteriors": rows.cast(pa.list_(pa.float64()))})
+        return pa.record_batch({"n_tokens": n_tokens, "posteriors": lists_of(posteriors)})
 
     classify = text_udf(lambda texts: membership(texts).to_struct_array(), _MEMBERSHIP)
     classified = docs.select(classify(text_or_empty()).alias("found")).select("found.*")

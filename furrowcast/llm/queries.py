@@ -125,9 +125,9 @@ def sharded(docs: DataFrame, folder: str | None = None, vocabulary: str | None =
     """
     if not vocabulary and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Name a vocabulary, or set TOKENIZER_DIR to where {VOCABULARY_FILE} is")
-    tokenizer = Tokenizer.from_file(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    path = vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     folder = folder or scratch_path(docs.sparkSession, "token-shards")
-    manifest = write_token_shards(docs, tokenizer, folder)
+    manifest = write_token_shards(docs, Tokenizer.from_file(path), folder)
     log.info("Wrote %d sequences to %s", manifest.n_sequences, folder)
     return read_sequences(docs.sparkSession, folder)
 

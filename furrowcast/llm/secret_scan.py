@@ -37,7 +37,9 @@ _HARMLESS_PATHS = r"docs?/|example|fixture|mock|sample|test|\.lock|\.sum"
 
 _KEY_CHAR = "[A-Za-z0-9_+/-]"
 # A long run of key characters with a digit or an inner capital.
-_KEY_LIKE = rf"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}})(?={_KEY_CHAR}*?(?:[0-9]|[a-z][A-Z])){_KEY_CHAR}++"
+_KEY_LIKE = (
+    f"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}})(?={_KEY_CHAR}*?(?:[0-9]|[a-z][A-Z])){_KEY_CHAR}++"
+)
 # Any value after = or :, but for the rest of an address.
 _ASSIGNED = r"""(?=[^\s"'=]{8})(?<=[=:] ?["']?)(?!//)[^\s"',;<>=]{8,}+"""
 _CANDIDATE = f"(?<![A-Za-z0-9])(?:{_ASSIGNED}|{_KEY_LIKE})(?:={{1,2}}(?![\\w\"']))?"
@@ -74,7 +76,10 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     )
     where = F.col(path).cast("string") if path in docs.columns else F.lit(None)
     rows = docs.where(text.rlike(_CANDIDATE)).select(
-        "doc_id", text_or_empty(where).alias("path"), F.hash(text).alias("variant"), F.posexplode(steps)
+        "doc_id",
+        text_or_empty(where).alias("path"),
+        F.hash(text).alias("variant"),
+        F.posexplode(steps),
     )
     document = ["doc_id", "path", "variant"]
     in_order = Window.partitionBy(*document).orderBy("pos")

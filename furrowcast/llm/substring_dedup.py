@@ -107,7 +107,7 @@ def repeated_spans(
 
 
 def _pieces(docs: DataFrame, min_length: int, piece_bytes: int, n_blocks: int) -> DataFrame:
-    """The texts in overlapping pieces, so that each string of `min_length` starts in one of them."""
+    """The texts in overlapping pieces, so that each string of `min_length` starts in just one."""
     texts = docs.select(document_key(docs).alias("key"), F.col("text").cast("binary").alias("all"))
     starts = F.sequence(F.lit(0), F.length("all") - min_length, F.lit(piece_bytes))
     return (

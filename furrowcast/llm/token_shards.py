@@ -31,6 +31,8 @@ from furrowcast.llm.tokenizing import Tokenizer
 from furrowcast.sources.files import exists, join_path, qualified, read_json, write_json
 from furrowcast.sources.tables import read_if_present, task_count
 
+SEQUENCE_LENGTH = 2048
+SHARD_SEQUENCES = 8192
 MANIFEST = "manifest.json"
 INDEX_SCHEMA = "slot long, sequence long, position long, n_tokens long, doc_id long"
 
@@ -72,8 +74,8 @@ def write_token_shards(
     docs: DataFrame,
     tokenizer: Tokenizer,
     folder: str,
-    sequence_length: int = 2048,
-    shard_sequences: int = 8192,
+    sequence_length: int = SEQUENCE_LENGTH,
+    shard_sequences: int = SHARD_SEQUENCES,
     key: str | int = DEFAULT_SEED,
     waves: int = 4,
 ) -> Manifest:

@@ -13,7 +13,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrowcast.llm.frames import broadcast_if_small, named_struct, store, text_or_empty, with_fields
+from furrowcast.llm.frames import (
+    broadcast_if_small,
+    named_struct,
+    store,
+    text_or_empty,
+    with_fields,
+)
 from furrowcast.sources.tables import local_frame
 
 ALLOW, BLOCK = "allow", "block"

@@ -22,7 +22,9 @@ ROWS = [(n, prose(n, 30 + n % 50, LANGUAGES[SOURCES[n % 10]])) for n in range(60
 @pytest.fixture(scope="module")
 def classifier(spark):
     labels = [(n, SOURCES[n % 10]) for n in range(300)]
-    labels += [(1, "crawl"), (2, None), (3, "other"), (None, "news"), (9000, "news"), (77777, "news")]
+    labels += [
+        (1, "crawl"), (2, None), (3, "other"), (None, "news"), (9000, "news"), (77777, "news")
+    ]
     docs = documents(spark, [*ROWS, *odd_rows()])
     return fit_domain_classifier(docs, local_frame(spark, labels, LABELS), [*LANGUAGES], 200)
 
@@ -44,7 +46,9 @@ def test_the_distributed_fit_equals_projected_gradient_on_the_whole_matrix(spark
     tokens, posteriors = random.integers(1, 500, 400), random.dirichlet([0.9, 0.4, 0.2], 400)
     rows = zip(tokens.tolist(), posteriors.tolist())
     table = local_frame(spark, rows, "n_tokens long, posteriors array<double>").repartition(3)
-    shares, settings = np.array([0.2, 0.4, 0.4]), MixSettings(budget=0.5, max_rate=2, tolerance=1e-3)
+    shares, settings = np.array([0.2, 0.4, 0.4]), MixSettings(
+        budget=0.5, max_rate=2, tolerance=1e-3
+    )
     descent = fit_rates(table, shares, settings)
 
     matrix, wanted = (posteriors * tokens[:, None]).T, shares * tokens.sum() * settings.budget
@@ -83,7 +87,9 @@ def test_the_mix_meets_its_targets_with_odd_rows_and_any_partitioning(spark, cla
 def test_a_target_out_of_reach_stops_at_the_highest_rate(spark, classifier, caplog):
     with caplog.at_level(logging.WARNING):
         rated = mixing_rates(documents(spark, [*ROWS, *odd_rows()]), classifier, {"news": 1})
-    rates = {(row.domain == "news", round(row.rate, 1)) for row in rated.where("n_tokens > 9").collect()}
+    rates = {
+        (row.domain == "news", round(row.rate, 1)) for row in rated.where("n_tokens > 9").collect()
+    }
     assert rates == {(True, 4.0), (False, 0.0)} and "closest mix" in caplog.text
 
 

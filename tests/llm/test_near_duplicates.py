@@ -41,7 +41,9 @@ def direct_fingerprint(text):
 
 
 def direct_groups(rows):
-    nodes = [(LAST if doc_id is None else doc_id, direct_fingerprint(text)) for doc_id, text in rows]
+    nodes = [
+        (LAST if doc_id is None else doc_id, direct_fingerprint(text)) for doc_id, text in rows
+    ]
     root = smallest_connected(nodes, lambda one, other: (one[1] ^ other[1]).bit_count() <= 4)
     triples = [(doc, bits, root[doc, bits][0]) for doc, bits in nodes]
     return Counter(tuple(None if value == LAST else value for value in row) for row in triples)
@@ -52,7 +54,9 @@ def roots_of(links, **options):
 
 
 @settings(deadline=None)
-@given(st.integers(0, 5).flatmap(lambda d: st.tuples(st.just(d), st.integers(1, 2 * d + 1))), st.data())
+@given(
+    st.integers(0, 5).flatmap(lambda d: st.tuples(st.just(d), st.integers(1, 2 * d + 1))), st.data()
+)
 def test_close_fingerprints_share_a_key_whose_whole_chain_is_viable(sizes, data):
     distance, length = sizes
     ring = Pigeonring(distance)
@@ -60,7 +64,9 @@ def test_close_fingerprints_share_a_key_whose_whole_chain_is_viable(sizes, data)
 
     def viable(start):
         lengths = range(1, ring.n_segments + 1)
-        return all((flipped & sum(ring.chain(start, n))).bit_count() <= ring.budget(n) for n in lengths)
+        return all(
+            (flipped & sum(ring.chain(start, n))).bit_count() <= ring.budget(n) for n in lengths
+        )
 
     assert any(not flipped & mask and viable(start) for start, mask in ring.keys(length))
 
@@ -75,9 +81,13 @@ def test_keys_widen_with_the_corpus():
 def test_links_connect_exactly_the_close_fingerprints(spark, key_length, tile_rows):
     draw = random.Random(key_length)
     centres = [draw.getrandbits(63) for _ in range(3)]
-    flips = (sum(1 << bit for bit in draw.sample(range(63), draw.randint(0, 5))) for _ in range(300))
+    flips = (
+        sum(1 << bit for bit in draw.sample(range(63), draw.randint(0, 5))) for _ in range(300)
+    )
     prints = sorted({draw.choice(centres) ^ flipped for flipped in flips})
-    items = local_frame(spark, [(bits, (bits,)) for bits in prints], f"fingerprint long, node {NODE}")
+    items = local_frame(
+        spark, [(bits, (bits,)) for bits in prints], f"fingerprint long, node {NODE}"
+    )
     expected = smallest_connected(prints, lambda one, other: (one ^ other).bit_count() <= 4)
     found = roots_of(close_links(items, 4, key_length, tile_rows))
     assert found == {node: root for node, root in expected.items() if node != root}

@@ -27,7 +27,9 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     ranks = tokenizer.ranks()
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,9 @@ def test_the_permutation_gives_each_slot_once(spark, size):
 
 
 def test_the_permutation_scatters_depends_on_its_key_and_suits_huge_sizes(spark):
-    columns = [permuted(F.col("id"), size, key) for size, key in [(3000, 1), (3000, 2), (10**13, 1)]]
+    columns = [
+        permuted(F.col("id"), size, key) for size, key in [(3000, 1), (3000, 2), (10**13, 1)]
+    ]
     table = np.array(spark.range(3000).select("id", *columns).collect())
     assert np.abs(np.corrcoef(table.T) - np.eye(4)).max() < 0.08
     assert len(set(table[:, 3])) == 3000 and 9 * 10**12 < table[:, 3].max() < 10**13
@@ -65,7 +69,9 @@ def test_the_permutation_scatters_depends_on_its_key_and_suits_huge_sizes(spark)
 def test_ids_equal_those_of_encoding_each_whole_text(spark, tokenizer, plain):
     random = np.random.default_rng(0)
     parts = [" ", " ", "  ", "\n", " ", "!", "! !", "'s", "a", "é", "雨", "7", "<|endoftext|>"]
-    texts = ["".join(random.choice(parts, n % 30)) for n in range(600)] + ["дождь идёт " * 4000, None]
+    texts = [
+        "".join(random.choice(parts, n % 30)) for n in range(600)
+    ] + ["дождь идёт " * 4000, None]
     found = values_of(spark, texts, "string", tokenizer.token_bytes(F.col("x")))
     expected = [[*plain.encode_ordinary(text or ""), tokenizer.end_id] for text in texts]
     assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == expected
@@ -79,7 +85,9 @@ def test_endless_words_round_trip(spark, tokenizer, plain):
 
 def test_a_large_vocabulary_takes_four_bytes_per_id(spark):
     lines = [b"%s %d" % (base64.b64encode(bytes([byte])), 70_000 + byte) for byte in range(256)]
-    (ids,) = values_of(spark, ["hi"], "string", Tokenizer(b"\n".join(lines)).token_bytes(F.col("x")))
+    (ids,) = values_of(
+        spark, ["hi"], "string", Tokenizer(b"\n".join(lines)).token_bytes(F.col("x"))
+    )
     assert np.frombuffer(ids, "<u4").tolist() == [70_104, 70_105, 70_256]
 
 
@@ -105,7 +113,9 @@ def test_reading_resumes_at_any_slot(spark, folder):
     assert b"".join(row.token_bytes for row in resumed) == everything[256 * 257 :]
 
 
-def test_the_bytes_depend_on_the_key_but_not_on_the_partitioning(spark, tokenizer, folder, tmp_path):
+def test_the_bytes_depend_on_the_key_but_not_on_the_partitioning(
+    spark, tokenizer, folder, tmp_path
+):
     docs = documents(spark, ROWS[::-1], 1)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "19")
