@@ -89,7 +89,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_plan_has_no_shuffle_and_no_python(spark, data_dir):
-    plan = physical_plan(apply_quality_rules(read_table(spark, data_dir, "documents")).where("kept"))
+    docs = read_table(spark, data_dir, "documents")
+    plan = physical_plan(apply_quality_rules(docs).where("kept"))
     assert not re.search("Exchange|Python|UDF", plan)
     assert plan.count("Generate") == 1
 

@@ -55,7 +55,7 @@ def model(spark):
 def test_candidates_have_exact_offsets_and_neighbours(spark):
     texts = [
         f"🌾 {KEY} then {KEY}==, end",
-        'DB_PASSWORD=hunter2!x pw = "p@ssw0rd" url https://example.com/a plainlowercasewordthatislong',
+        'DB_PASSWORD=hunter2!x pw = "p@ssw0rd" url https://example.com/a aplainlonglowercaseword',
         f"SERVICE_2_ACCESS_KEY={KEY}",
         f"{KEY} " * 3000,
     ]
@@ -72,7 +72,8 @@ def test_candidates_have_exact_offsets_and_neighbours(spark):
 
 
 def test_features_of_a_finding(spark):
-    finding = local_frame(spark, [("docs/a.md", 'the Token = "', "getUser_42qz", '" (sha1)', None)], FINDINGS)
+    row = ("docs/a.md", 'the Token = "', "getUser_42qz", '" (sha1)', None)
+    finding = local_frame(spark, [row], FINDINGS)
     features = finding_features(["get", "user"])
     assert finding.withColumns(features).select(*features).first().asDict() == pytest.approx(
         {

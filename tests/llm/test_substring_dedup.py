@@ -1,6 +1,6 @@
 import hashlib
 import random
-from itertools import batched, groupby
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -57,7 +57,7 @@ def test_the_parse_gives_the_order_of_a_full_suffix_sort(length, period, seed):
     wanted = [at for low, high in zip(offsets, offsets[1:]) for at in range(low, high - length + 1)]
     prefixes = [data[at : at + length].tobytes() for at in starts]
     assert sorted(starts) == wanted and prefixes == sorted(prefixes)
-    assert order.repeats.tolist() == [n > 0 for _, run in groupby(prefixes) for n, _ in enumerate(run)]
+    assert order.repeats.tolist() == [a == b for a, b in zip([None, *prefixes], prefixes)]
 
 
 @pytest.mark.parametrize(
@@ -90,7 +90,9 @@ def test_a_very_long_copy_and_a_long_run_of_one_letter_are_cut_whole(spark):
     assert [row.text for row in found] == [rows[0][1], "", rows[2][1], ""]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")], [(1, prose(1, 40))]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None)], [(1, "short"), (2, "short")], [(1, prose(1, 40))]]
+)
 def test_tables_without_repeats_stay_as_they_are(spark, rows):
     found = remove_repeated_substrings(documents(spark, rows)).collect()
     assert sorted((row.doc_id, row.text) for row in found) == rows
