@@ -21,7 +21,7 @@ MAX_WORD_BYTES = 16_384
 
 # No word holds this, since words are cut at each space after a visible ASCII character.
 _WORD_SEPARATOR = "! !"
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -78,8 +78,9 @@ class Tokenizer:
         edges = _word_edges(data, offsets)
         words = batches.cut_at(data, edges).dictionary_encode()
         listed = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
-        joined = pc.binary_join(listed, _WORD_SEPARATOR.encode())[0].as_py().decode(errors="replace")
-        ids = self._encoding.encode_to_numpy(joined + _WORD_SEPARATOR, allowed_special="all")
+        joined = pc.binary_join(listed, _WORD_SEPARATOR.encode())[0].as_py()
+        separated = joined.decode(errors="replace") + _WORD_SEPARATOR
+        ids = self._encoding.encode_to_numpy(separated, allowed_special="all")
 
         # The table of each word's ids gets one more entry, which ends a document.
         is_end = ids == self.end_id
