@@ -34,7 +34,8 @@ class MixSettings:
 
     The mix has `budget` times the tokens of the corpus, and no rate exceeds `max_rate`. The fit
     ends when no domain misses its share by more than `tolerance`, when the shares no longer move,
-    or after `max_steps`.
+    or after `max_steps`. Noisy labels leave a trace of every domain in all documents, and a tight
+    tolerance on a weight of 0 then also drops the sound documents with the largest trace.
     """
 
     budget: float = 1.0
