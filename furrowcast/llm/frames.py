@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowcast.columns import DEFAULT_SEED
+from furrowcast.functions.draws import uniform
 from furrowcast.functions.expressions import evaluated_once, quoted
 from furrowcast.sources.scratch import scratch_path
 
@@ -43,6 +45,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def training_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` of the distinct rows, chosen by a hash of their values.
+
+    A filter first leaves about twice as many. A limit alone would send `size` rows from every
+    partition to one task.
+    """
+    distinct = store(rows.distinct(), "labelled-rows")
+    draw = uniform(DEFAULT_SEED, "training sample", rows.columns, 0, distinct.count())
+    return distinct.where(draw < 2 * size + 100).orderBy(draw).limit(size)
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text in which null is the empty string."""
     return F.coalesce(text, F.lit(""))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrowcast.llm.forest import Forest, fit_forest
-from furrowcast.llm.frames import named_struct, store, text_or_empty
+from furrowcast.llm.frames import named_struct, store, text_or_empty, training_sample
 
 CONTEXT_CHARS = 48
 MAX_TRAINING_ROWS = 20_000
@@ -146,13 +146,9 @@ def train_secret_model(
     """
     features = finding_features(dictionary)
     columns = [text_or_empty(name).alias(name) for name in _FINDING]
-    chosen = (
-        findings.select(*columns, F.col("is_secret").cast("boolean").alias("is_secret"))
-        .where((F.col("candidate") != "") & F.isnotnull("is_secret"))
-        .distinct()
-        .orderBy(F.xxhash64(*_FINDING), "is_secret")
-        .limit(max_training_rows)
-    )
+    labelled = findings.select(*columns, F.col("is_secret").cast("boolean").alias("is_secret"))
+    usable = labelled.where((F.col("candidate") != "") & F.isnotnull("is_secret"))
+    chosen = training_sample(usable, max_training_rows)
     examples = store(chosen.withColumns(features).select(*features, "is_secret"), "findings")
     forest = fit_forest(examples, [*features], "is_secret", n_trees, max_depth)
     return SecretModel(forest, tuple(dictionary))
