@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrowcast.llm.batches import row_values, split_words, text_udf
-from furrowcast.llm.frames import store, text_or_empty
+from furrowcast.llm.frames import store, text_or_empty, training_sample
 
 MAX_TRAINING_ROWS = 10_000
 WORDS_PER_DOMAIN = 32
@@ -48,22 +48,20 @@ def fit_domain_classifier(
     """Learn `domains` from the texts in `docs` that a table (doc_id, domain) labels.
 
     A domain may be a source, a language, a topic or a grade. At most `max_training_rows` labels
-    are used, chosen by a hash of their id. Labels with another or a null domain are ignored, as
+    are used, chosen by their hash. Labels with another or a null domain are ignored, as
     are those without a text. A domain without any example gets the probability 0, unless no domain
     has one; then all are equally likely.
     """
     if not domains:
         raise ValueError("Name at least one domain")
     label = F.array_position(F.lit([*domains]), F.col("domain").cast("string")) - 1
-    chosen = (
-        labelled.select("doc_id", label.alias("label"))
-        .where(F.isnotnull("doc_id") & (F.col("label") >= 0))
-        .orderBy(F.xxhash64("doc_id"), "label")
-        .limit(max_training_rows)
-    )
+    numbered = labelled.select("doc_id", label.alias("label"))
+    chosen = training_sample(numbered.where("doc_id IS NOT NULL AND label >= 0"), max_training_rows)
     texts = docs.select("doc_id", "text").where(F.col("text") != "")
     joined = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
-    examples = store(joined.agg(F.min("text").alias("text")), "domain-examples")
+    # Copies count once, or the words of a much copied text would pass for telling ones.
+    distinct = joined.agg(F.min("text").alias("text")).select("label", "text").distinct()
+    examples = store(distinct, "domain-examples")
 
     sizes = dict(examples.groupBy("label").count().collect())
     words = _telling_words(examples, sizes, words_per_domain) if sizes else ()
