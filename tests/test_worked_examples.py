@@ -1,11 +1,17 @@
 """Small made-up cases whose results were worked out by hand."""
 
+from collections import Counter
+
 import pytest
 
 from furrowcast.columns import TARGET
 from furrowcast.jobs.model_dataset import build_from_responses
+from furrowcast.learning.evaluation import accuracy_grid, compare_with_logs
+from furrowcast.learning.scoring import ACTUAL, PREDICTED
 from furrowcast.operators import model_table, weather
+from furrowcast.operators.photo_classes import cap_per_class
 from furrowcast.sources.schemas import READING_SCHEMA
+from furrowcast.sources.tables import local_frame
 from furrowcast.sources.weather_service import parse_responses, unnest_daily, unnest_hourly
 from tests.support import (
     day,
@@ -78,3 +84,32 @@ def test_features_come_from_weather_that_was_rounded_first(spark, tmp_path):
     table = build_from_responses(spark, str(tmp_path / "responses"), str(tmp_path / "out"))
     # Unrounded, the second day would be dry and need 0.1908.
     assert rows_of(table, TARGET, "days_since_rain") == [(0.1, 1), (0.19, 0)]
+
+
+@pytest.fixture(scope="module")
+def residuals(spark):
+    pairs = [(0.25, 0.5), (0.255, 0.51), (0.0, 0.125), (0.5, None)]
+    rows = [(1, nth_day(n), *pair) for n, pair in enumerate(pairs)]
+    return local_frame(spark, rows, f"site_id long, date date, {ACTUAL} double, {PREDICTED} double")
+
+
+def test_the_accuracy_grid_has_cells_of_two_hundredths(residuals):
+    low, high = rows_of(accuracy_grid(residuals))
+    assert low == (0, 6, 1, 0, 0.125) and high == pytest.approx((12, 25, 2, 0.2525, 0.505))
+
+
+def test_only_logged_amounts_with_a_prediction_are_compared(spark, residuals):
+    entries = [(0, 1.0), (0, 0.5), (1, None), (3, 9.0), (9, 9.0)]
+    rows = [(n, 1, nth_day(number), amount) for n, (number, amount) in enumerate(entries)]
+    logs = local_frame(spark, rows, f"log_id long, site_id long, date date, {TARGET} double")
+    assert rows_of(compare_with_logs(residuals, logs)) == [(1, nth_day(0), 2, 0.75, 0.5, 0.25)]
+
+
+def test_a_cap_holds_for_each_class_on_its_own(spark):
+    rows = [(f"{name}/{n}.png", name) for n, name in enumerate("aaaaabb")]
+    capped = cap_per_class(local_frame(spark, rows, "path string, class_name string"), 3)
+    assert Counter(rows_of(capped, "class_name", "kept")) == {
+        ("a", True): 3,
+        ("a", False): 2,
+        ("b", True): 2,
+    }
