@@ -75,13 +75,11 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         ),
     )
     where = F.col(path).cast("string") if path in docs.columns else F.lit(None)
-    rows = docs.where(text.rlike(_CANDIDATE)).select(
-        "doc_id",
-        text_or_empty(where).alias("path"),
-        F.hash(text).alias("variant"),
-        F.posexplode(steps),
+    keyed = docs.where(text.rlike(_CANDIDATE)).select(
+        "doc_id", text_or_empty(where).alias("path"), F.hash(text).alias("variant"), text
     )
     document = ["doc_id", "path", "variant"]
+    rows = keyed.select(*document, F.posexplode(steps))
     in_order = Window.partitionBy(*document).orderBy("pos")
     stop = F.sum("n_chars").over(in_order)
     earlier = F.lag(F.concat("lead", "candidate")).over(in_order)
