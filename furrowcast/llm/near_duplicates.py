@@ -119,10 +119,10 @@ def close_links(
     prefixes = np.array([[*accumulate(ring.chain(start, length))] for start in starts], np.uint64)
     budgets = np.array([ring.budget(n) for n in range(1, length + 1)])
 
-    def close_pairs(batch: pa.RecordBatch) -> Iterator[Pairs]:
+    def close_pairs(batch: pa.RecordBatch, group: np.ndarray) -> Iterator[Pairs]:
         fingerprints = unsigned_fingerprints(batch)
         chains = prefixes[batch["mask"].to_numpy()]
-        for left, right in tile_pairs(batch, int(budgets[-1]), chains[:, -1].copy()):
+        for left, right in tile_pairs(batch, group, int(budgets[-1]), chains[:, -1].copy()):
             differences = fingerprints[left] ^ fingerprints[right]
             spent = np.bitwise_count(differences[:, None] & chains[left])
             viable = np.flatnonzero((spent <= budgets).all(axis=1))
@@ -131,7 +131,7 @@ def close_links(
 
     return map_tiles(
         deal_into_tiles(items, masks, tile_rows),
-        lambda batch: spanning_links(batch["node"], close_pairs(batch)),
+        lambda batch: spanning_links(batch["node"], partial(close_pairs, batch)),
         link_schema(items),
     )
 

@@ -72,11 +72,12 @@ def map_tiles(
 
 
 def tile_pairs(
-    batch: pa.RecordBatch, max_bits: int, within: np.ndarray | None = None
+    batch: pa.RecordBatch, group: np.ndarray, max_bits: int, within: np.ndarray | None = None
 ) -> Iterator[Pairs]:
     """The positions of rows in one tile that differ in at most `max_bits`, a few at a time.
 
-    `batch` comes from `map_tiles`. With `within`, only the bits of that mask of a row count.
+    `batch` comes from `map_tiles`. Rows of one `group`, which the caller may change between
+    steps, make no pair. With `within`, only the bits of that mask of a row count.
     """
     tile, fingerprints = batch["tile"].to_numpy(), unsigned_fingerprints(batch)
     sizes = _tile_sizes(tile)
@@ -86,7 +87,9 @@ def tile_pairs(
         differences = fingerprints[: end - gap] ^ fingerprints[gap:end]
         if within is not None:
             differences &= within[: end - gap]
-        (left,) = (np.bitwise_count(differences) <= max_bits).nonzero()
+        close = np.bitwise_count(differences) <= max_bits
+        close &= group[: end - gap] != group[gap:end]
+        (left,) = close.nonzero()
         if len(left):
             left = left[tile[left] == tile[left + gap]]
             yield left, left + gap
@@ -98,18 +101,19 @@ def unsigned_fingerprints(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def spanning_links(
-    nodes: pa.Array, candidates: Iterable[Pairs], confirm: Callable[[int, int], bool] | None = None
+    nodes: pa.Array,
+    candidates: Callable[[np.ndarray], Iterable[Pairs]],
+    confirm: Callable[[int, int], bool] | None = None,
 ) -> pa.RecordBatch:
     """Fewer links (left, right) than nodes, which connect all that the confirmed pairs connect.
 
-    A pair that is already connected is skipped without being confirmed.
+    `candidates` gets the nodes' groups as they grow, so that it can skip connected pairs.
     """
-    group = np.arange(len(nodes))
+    group = np.arange(len(nodes), dtype=np.int32)
     members: dict[int, list[int]] = {}
     links = []
-    for left, right in candidates:
-        apart = group[left] != group[right]
-        for one, other in zip(left[apart].tolist(), right[apart].tolist()):
+    for left, right in candidates(group):
+        for one, other in zip(left.tolist(), right.tolist()):
             if group[one] != group[other] and (confirm is None or confirm(one, other)):
                 links.append((one, other))
                 few, many = sorted((members.pop(group[at], [at]) for at in (one, other)), key=len)
