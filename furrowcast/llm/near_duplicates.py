@@ -159,16 +159,18 @@ def drop_near_duplicates(
 
     Of rows that repeat that document, the first by their other columns stays.
     """
-    key, place = map(partial(unused_name, docs), ["key", "place"])
+    doc, variant, place = map(partial(unused_name, docs), ["doc", "variant", "place"])
     roots = _roots(_members(docs, shingle_words), max_distance)
-    keepers = roots.where("is_root").select(F.col("root").alias(key))
-    others = F.to_json(F.struct(*map(quoted, docs.drop("text").columns)))
+    keepers = roots.where("is_root").select("root.*").toDF(doc, variant)
+    key, others = document_key(docs), F.struct(*map(quoted, docs.drop("text").columns))
+    # The join and the window share their keys, so the texts are shuffled once.
+    repeats = Window.partitionBy(doc, variant).orderBy(F.to_json(others))
     return (
-        docs.withColumn(key, document_key(docs))
-        .join(keepers, key, "left_semi")
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+        docs.withColumns({doc: key["doc"], variant: key["variant"]})
+        .join(keepers, [doc, variant], "left_semi")
+        .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
-        .drop(key, place)
+        .drop(doc, variant, place)
     )
 
 

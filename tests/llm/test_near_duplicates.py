@@ -18,6 +18,7 @@ from furrowcast.llm.near_duplicates import (
 )
 from furrowcast.sources.tables import local_frame, read_table
 from tests.llm.corpus import LAST, documents, edited, odd_rows, prose, smallest_connected
+from tests.support import physical_plan
 
 NODE = "struct<id: long>"
 ORIGINAL = prose("original", 400)
@@ -120,6 +121,17 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*roots, 9011])
 
 
+def test_keeping_one_of_each_group_shuffles_the_texts_once(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = drop_near_duplicates(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        after_the_join = physical_plan(kept).partition("SortMergeJoin")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Window" in after_the_join and "Exchange" not in after_the_join
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
