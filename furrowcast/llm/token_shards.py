@@ -19,14 +19,14 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED
 from furrowcast.functions.expressions import array_constant
 from furrowcast.llm.batches import byte_view, cut_at, offsets_of, run_starts
 from furrowcast.llm.feistel import permuted
-from furrowcast.llm.frames import shuffles_released, store
+from furrowcast.llm.frames import let, named_struct, shuffles_released, store
 from furrowcast.llm.tokenizing import Tokenizer
 from furrowcast.sources.files import exists, join_path, qualified, read_json, write_json
 from furrowcast.sources.tables import read_if_present, task_count
@@ -220,20 +220,25 @@ def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
     length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
     start, stop = F.col("start"), F.col("start") + F.col("n_tokens")
     touched = F.sequence(*[F.call_function("div", at, F.lit(length)) for at in (start, stop - 1)])
-    origin = F.col("sequence") * length
-    low, high = F.greatest(start, origin), F.least(stop, origin + length)
-    skipped, taken = ((low - start) * width).cast("int"), ((high - low) * width).cast("int")
-    tokens = F.substring("tokens", skipped + 1, taken)
-    filling = np.full(-manifest.n_tokens % length, manifest.end_id, manifest.dtype).tobytes()
-    filled = F.when(high == manifest.n_tokens, F.concat(tokens, F.lit(filling))).otherwise(tokens)
-    return stream.withColumn("sequence", F.explode(touched)).select(
-        permuted(F.col("sequence"), manifest.n_sequences, manifest.key).alias("slot"),
-        "sequence",
-        (low - origin).alias("position"),
-        (high - low).alias("n_tokens"),
-        "doc_id",
-        filled.alias("tokens"),
-    )
+    filling = F.lit(np.full(-manifest.n_tokens % length, manifest.end_id, manifest.dtype).tobytes())
+
+    def piece(tokens: Column, sequence: Column) -> Column:
+        origin = sequence * length
+        low, high = F.greatest(start, origin), F.least(stop, origin + length)
+        skipped, taken = ((low - start) * width).cast("int"), ((high - low) * width).cast("int")
+        part = F.substring(tokens, skipped + 1, taken)
+        return named_struct(
+            slot=permuted(sequence, manifest.n_sequences, manifest.key),
+            sequence=sequence,
+            position=low - origin,
+            n_tokens=high - low,
+            doc_id=F.col("doc_id"),
+            tokens=F.when(high == manifest.n_tokens, F.concat(part, filling)).otherwise(part),
+        )
+
+    # Cutting before the rows are made keeps a long document from being copied into each of them.
+    pieces = let(F.col("tokens"), lambda tokens: F.transform(touched, lambda at: piece(tokens, at)))
+    return stream.select(F.inline(pieces))
 
 
 def _write_shard(
