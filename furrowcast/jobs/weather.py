@@ -10,7 +10,8 @@ from furrowcast.operators.ranking import latest_rows
 from furrowcast.operators.weather import (
     NEWEST_RESPONSE,
     WEATHER_DECIMALS,
-    response_days,
+    listed_days,
+    newest_days,
     weather_table,
 )
 from furrowcast.sources.files import join_path
@@ -107,18 +108,36 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def validate_responses(responses: DataFrame, refused_path: str) -> DataFrame:
     """Parse every response once, store the refused ones with status and body, and return all."""
-    parsed = parse_responses(responses).withColumn("body", F.when(~is_sound(), F.col("body")))
-    parsed = materialize(parsed, "parsed-responses")
-    refused = parsed.where(~is_sound()).drop("daily", "hourly")
-    set_aside(refused, refused_path, "Refused responses", "response_id", "status")
+    parsed = materialize(_judged(responses), "parsed-responses")
+    _set_aside_refused(parsed.drop("daily", "hourly"), refused_path)
     return parsed
 
 
+def validated_days(responses: DataFrame, refused_path: str) -> DataFrame:
+    """Each site's days from the newest sound responses; refused ones go to `refused_path`.
+
+    Bodies are parsed once, and their hours are averaged before anything is stored.
+    """
+    described = [*responses.drop("status").columns, "status"]
+    listed = materialize(listed_days(_judged(responses), described), "listed-days")
+    _set_aside_refused(listed.select(*described), refused_path)
+    return newest_days(listed)
+
+
+def _judged(responses: DataFrame) -> DataFrame:
+    """The parsed responses, of which only the refused ones keep their body."""
+    return parse_responses(responses).withColumn("body", F.when(~is_sound(), F.col("body")))
+
+
+def _set_aside_refused(judged: DataFrame, path: str) -> None:
+    set_aside(judged.where(~is_sound()), path, "Refused responses", "response_id", "status")
+
+
 def build_weather_table(spark: SparkSession, responses_path: str, output: str) -> DataFrame:
     """Write the daily weather table of the stored responses as Parquet and CSV, and return it."""
     responses = read_responses(spark, responses_path)
-    parsed = validate_responses(responses, join_path(output, "refused_responses"))
-    return publish(weather_table(response_days(parsed)), output, WEATHER_TABLE)
+    days = validated_days(responses, join_path(output, "refused_responses"))
+    return publish(weather_table(days), output, WEATHER_TABLE)
 
 
 def weather_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -132,9 +151,9 @@ def upsert_weather(spark: SparkSession, responses_path: str, store_path: str) ->
     Returns the store afterwards, with an `action` of 'updated', 'inserted' or 'kept' on each row.
     """
     responses = read_responses(spark, responses_path)
-    parsed = validate_responses(responses, join_path(store_path, "refused_responses"))
-    days = round_doubles(response_days(parsed).select(*SITE_DAY, *MEASURES), WEATHER_DECIMALS)
-    incoming = materialize(days, "incoming-days")
+    days = validated_days(responses, join_path(store_path, "refused_responses"))
+    rounded = round_doubles(days.select(*SITE_DAY, *MEASURES), WEATHER_DECIMALS)
+    incoming = materialize(rounded, "incoming-days")
 
     store = weather_store(spark, store_path)
     known = store.read_near(incoming).select(*SITE_DAY, F.lit("updated").alias("action"))

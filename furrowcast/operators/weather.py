@@ -1,5 +1,7 @@
 """Daily weather per site, from stored history, service responses and the sensor feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,12 +46,21 @@ def distinct_days(weather: DataFrame) -> DataFrame:
 
 def response_days(parsed: DataFrame) -> DataFrame:
     """The measures of each site and date, wholly from the newest sound response that lists it."""
-    return latest_rows(listed_days(parsed), SITE_DAY, NEWEST_RESPONSE)
+    return newest_days(listed_days(parsed))
+
 
+def newest_days(listed: DataFrame) -> DataFrame:
+    """Of the `listed_days`, the one from the newest response for each site and date."""
+    days = listed.select(*SITE_DAY, "response_id", "fetched_at", *MEASURES)
+    return latest_rows(days.where("date IS NOT NULL"), SITE_DAY, NEWEST_RESPONSE)
 
-def listed_days(parsed: DataFrame) -> DataFrame:
+
+def listed_days(parsed: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The measures of every day that a sound response lists, once for each such response.
 
+    A refused response gives one row without a date. The `carried` columns of a response are on all
+    its rows.
+
     Daily and hourly entries are unnested together. One aggregation then both averages the hours
     and attaches them to their day, and only one row per response and day is shuffled.
     """
@@ -64,13 +75,13 @@ def listed_days(parsed: DataFrame) -> DataFrame:
     )
     listed = [F.max(f"day.{measure}").alias(measure) for measure in DAILY_VARIABLES.values()]
     averaged = [F.avg(f"hour.{name}").alias(measure) for name, measure in HOURLY_VARIABLES.items()]
+    response = [*dict.fromkeys(["site_id", *NEWEST_RESPONSE, *carried])]
     return (
-        parsed.where(is_sound())
-        .select("site_id", *NEWEST_RESPONSE, F.inline(entries))
-        .groupBy(*SITE_DAY, *NEWEST_RESPONSE)
+        parsed.select(*response, F.inline_outer(F.when(is_sound(), entries)))
+        .groupBy(*response, "date")
         .agg(*listed, *averaged, F.count("day.date").alias("listings"))
-        .where("listings > 0")
-        .select(*SITE_DAY, "response_id", "fetched_at", *MEASURES)
+        .where("listings > 0 OR date IS NULL")
+        .select(*response, "date", *MEASURES)
     )
 
 

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from furrowcast.columns import SITE_DAY
-from furrowcast.jobs.weather import validate_responses
-from furrowcast.operators.weather import (
-    NEWEST_RESPONSE,
-    daily_means,
-    distinct_readings,
-    response_days,
-)
+from furrowcast.jobs.weather import validated_days
+from furrowcast.operators.weather import NEWEST_RESPONSE, daily_means, distinct_readings
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import MEASURE_FIELDS
@@ -64,7 +59,7 @@ def weather_ingest_writer(responses: DataFrame, output: str) -> DataStreamWriter
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         refused_path = join_path(output, "refused_responses", f"batch={batch_id}")
-        days = response_days(validate_responses(spread(batch), refused_path))
+        days = validated_days(spread(batch), refused_path)
         table = ingested_table(batch.sparkSession, output)
         table.upsert(materialize(days, "days"), newest=NEWEST_RESPONSE)
 
