@@ -91,15 +91,16 @@ def add_series_features(
 
     A series with one row per day is bounded by the calendar and fits one task. For any other,
     pass `cuts` sampled on keys and order: series that span several blocks are then computed in
-    parallel chunks, with the same result.
+    parallel chunks, with the same result. Only their rows are stored for that, so `df` is read
+    twice.
     """
     hot = cuts.hot_keys(df.sparkSession, keys) if cuts else None
     if hot is None:
         return _whole_series(df, keys, order, features)
-    rows, is_hot = materialize(df, "series"), F.struct(*keys) == F.col("_key")
-    short = _whole_series(rows.join(hot, is_hot, "left_anti"), keys, order, features)
-    long = _chunked_series(rows.join(hot, is_hot, "left_semi"), keys, order, features, cuts)
-    return short.unionByName(long)
+    is_hot = F.struct(*keys) == F.col("_key")
+    short = _whole_series(df.join(hot, is_hot, "left_anti"), keys, order, features)
+    long = materialize(df.join(hot, is_hot, "left_semi"), "long-series")
+    return short.unionByName(_chunked_series(long, keys, order, features, cuts))
 
 
 def _running(features: Features) -> dict[str, Running]:
