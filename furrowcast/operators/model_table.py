@@ -36,7 +36,7 @@ from furrowcast.operators.series import (
     rows_since,
     running_count,
 )
-from furrowcast.operators.skew import Cuts, salted_join, sample_cuts
+from furrowcast.operators.skew import Cuts, many_to_many_join, salted_join, sample_cuts
 from furrowcast.operators.weather import RAIN_THRESHOLD_IN, TRAILING_WEATHER, distinct_days
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import require_columns
@@ -134,11 +134,12 @@ def mixed_model_table(
     target. Both row tables carry the `row_no` that orders rows of one date.
     """
     has_log = F.col("has_log")
+    days = weather.withColumnRenamed("row_no", "weather_row")
+    days = days.join(sites.select("site_id", "has_log"), "site_id")
+    entries = irrigation.withColumnRenamed("row_no", "log_row")
     paired = (
-        weather.withColumnRenamed("row_no", "weather_row")
-        .join(sites.select("site_id", "has_log"), "site_id")
-        .join(irrigation.withColumnRenamed("row_no", "log_row"), SITE_DAY, "left")
-        .where(~has_log | F.col("log_row").isNotNull())
+        many_to_many_join(days.where(has_log), entries, SITE_DAY, "weather_row", "log_row")
+        .unionByName(days.where(~has_log), allowMissingColumns=True)
         .withColumns({"target_type": F.lit(LOGGED_TARGET_TYPE), ESTIMATED_NEED: F.lit(None)})
     )
     targets = {

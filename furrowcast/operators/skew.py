@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from furrowcast.columns import DEFAULT_SEED
 from furrowcast.functions.draws import uniform
 from furrowcast.functions.expressions import array_constant
-from furrowcast.sources.tables import collect_bounded, local_frame
+from furrowcast.sources.tables import collect_bounded, local_frame, task_count
 
 BLOCK_ROWS_SETTING = "spark.furrowcast.minBlockRows"
 MIN_BLOCK_ROWS = 50_000
@@ -65,8 +65,7 @@ def sample_cuts(df: DataFrame, columns: Sequence[str]) -> Cuts:
     """
     sort_keys = df.select(*columns)
     total = sort_keys.count()
-    smallest = int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    block_rows = max(smallest, math.ceil(total / MAX_BLOCKS))
+    block_rows = _block_rows(df.sparkSession, total)
     if total <= block_rows:
         return Cuts(sort_keys.schema, [], block_rows)
     sampled = sort_keys.where(uniform(DEFAULT_SEED, "cut", columns, 0, block_rows) < 1)
@@ -94,3 +93,53 @@ def salted_join(
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     joined = salted(facts, one_part).join(salted(lookup, every_part), [*keys, "_salt"], how)
     return joined.drop("_salt")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Inner join of stored tables in which both sides may repeat a key.
+
+    A few thousand rows on each side give millions of pairs, which adaptive execution cannot see
+    from the input sizes. So the pairs are counted first, and those of a key with more than a block
+    of them are cut into a grid, whose cells go to different tasks. The ids tell apart a key's rows
+    on each side.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_left"))
+    sizes = sizes.join(right.groupBy(*keys).agg(F.count("*").alias("_right")), keys)
+    n_pairs = F.col("_left") * F.col("_right")
+    total, most = (value or 0 for value in sizes.agg(F.sum(n_pairs), F.max(n_pairs)).first())
+    block_rows = _block_rows(spark, total)
+    if most <= block_rows:
+        return left.join(right, keys)
+
+    # Cells are as square as the sides allow, which copies the fewest rows.
+    n_cells = F.ceil(n_pairs / block_rows)
+    height = F.least(n_cells, F.ceil(F.col("_left") / math.sqrt(block_rows)))
+    grids = sizes.where(n_pairs > block_rows).select(
+        *keys, height.alias("_height"), F.ceil(n_cells / height).alias("_width")
+    )
+    # Each of these keys has more than a block of the pairs, so they are fewer than MAX_BLOCKS.
+    crowded = collect_bounded(grids, MAX_BLOCKS, "crowded keys")
+    grids = F.broadcast(local_frame(spark, crowded, grids.schema))
+    cell = [*keys, "_at_height", "_at_width"]
+
+    def in_cells(df: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        placed = df.join(grids, keys).select(
+            *df.columns,
+            F.pmod(F.xxhash64(row_id), F.col(own)).alias(f"_at{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"_at{other}"),
+        )
+        return placed.repartition(task_count(spark), *cell)
+
+    by_cell = in_cells(left, left_id, "_height", "_width").join(
+        in_cells(right, right_id, "_width", "_height").hint("merge"), cell
+    )
+    others = left.join(grids, keys, "left_anti").join(right.join(grids, keys, "left_anti"), keys)
+    return others.unionByName(by_cell.select(*others.columns))
+
+
+def _block_rows(spark: SparkSession, total: int) -> int:
+    smallest = int(spark.conf.get(BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+    return max(smallest, math.ceil(total / MAX_BLOCKS))

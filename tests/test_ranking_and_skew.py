@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furrowcast.operators import series
 from furrowcast.operators.ranking import Ranking, first_rows, latest_rows
-from furrowcast.operators.skew import salted_join, sample_cuts
+from furrowcast.operators.skew import many_to_many_join, salted_join, sample_cuts
 from furrowcast.sources.tables import local_frame
 from tests.support import assert_same_table, nth_day, rows_of
 
@@ -89,3 +89,24 @@ def test_salting_a_hot_key_keeps_the_join_exact(spark, entries):
     assert_same_table(
         salted_join(entries, rain, ["date"], cuts), entries.join(rain, "date"), ["id"]
     )
+
+
+def repeated_keys(spark, row_id, counts):
+    rows = [(key, number) for key, count in counts.items() for number in range(count)]
+    return local_frame(spark, rows, f"key string, {row_id} long")
+
+
+def test_keys_that_repeat_on_both_sides_give_each_pair_once_and_use_several_tasks(spark):
+    left = repeated_keys(spark, "a", {"square": 40, "tall": 90, "flat": 1, "few": 2, None: 9})
+    right = repeated_keys(spark, "b", {"square": 30, "tall": 1, "flat": 70, "few": 3, None: 9})
+    pairs = many_to_many_join(left, right, ["key"], "a", "b")
+    assert_same_table(pairs, left.join(right, "key"), ["key", "a", "b"])
+
+    placed = rows_of(pairs.select("key", F.spark_partition_id()))
+    tasks = Counter(task for key, task in placed if key == "square")
+    assert max(tasks.values()) < 40 * 30 / 2
+
+
+def test_sides_without_a_shared_key_give_no_pairs(spark):
+    left, right = repeated_keys(spark, "a", {"north": 20}), repeated_keys(spark, "b", {})
+    assert many_to_many_join(left, right, ["key"], "a", "b").collect() == []
