@@ -76,7 +76,12 @@ def train_classifier(spark: SparkSession, args: Arguments) -> None:
     backbone = _backbone(spark, args)
     unit = SigmoidUnit(args.learning_rate, args.dropout, args.batch_size, args.seed)
     settings = TrainingSettings(
-        unit, args.epochs, args.altered_copies, not args.raw_vectors, args.shard_rows
+        unit,
+        args.epochs,
+        args.altered_copies,
+        standardise=not args.raw_vectors,
+        shard_rows=args.shard_rows,
+        fresh_alterations=args.fresh_alterations,
     )
     if args.raw:
         source = PhotoSource.open(spark, args.raw)
@@ -143,7 +148,9 @@ def _add_training_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--raw-vectors", action="store_true", help="do not standardise them")
     parser.add_argument("--shard-rows", type=int, default=TrainingSettings.shard_rows)
     parser.add_argument("--epochs", type=int, default=TrainingSettings.epochs)
-    parser.add_argument("--altered-copies", type=int, default=TrainingSettings.altered_copies)
+    copies = parser.add_mutually_exclusive_group()
+    copies.add_argument("--altered-copies", type=int, default=TrainingSettings.altered_copies)
+    copies.add_argument("--fresh-alterations", action="store_true", help="a new copy per epoch")
     parser.add_argument("--batch-size", type=int, default=SigmoidUnit.batch_size)
     parser.add_argument("--learning-rate", type=float, default=SigmoidUnit.learning_rate)
     parser.add_argument("--dropout", type=float, default=SigmoidUnit.dropout)

@@ -67,6 +67,8 @@ class LabelledPhotos:
 class TrainingSettings:
     """The unit to train, for how long, and on how many altered copies of each train photo.
 
+    Every epoch sees the same `altered_copies`. With `fresh_alterations`, each epoch instead sees
+    one new copy of each photo, for which the backbone runs once per photo and epoch.
     `standardise` and `shard_rows` are as in `train_units` and `train_sharded`.
     """
 
@@ -75,6 +77,7 @@ class TrainingSettings:
     altered_copies: int = ALTERED_COPIES
     standardise: bool = True
     shard_rows: int = SHARD_ROWS
+    fresh_alterations: bool = False
 
 
 @dataclass(frozen=True)
@@ -112,12 +115,13 @@ def train_crop_classifier(
 ) -> TrainedClassifier:
     """Train a head on the train photos; save it with its class names, curve and test metrics."""
     spark, class_names = labelled.photos.sparkSession, labelled.class_names
-    unit, copies = settings.unit, settings.altered_copies
+    unit, fresh = settings.unit, settings.fresh_alterations
+    copies = settings.epochs if fresh else settings.altered_copies
     require_two_classes(class_names)
     embedded = store_embeddings(labelled, backbone, output, copies, unit.seed)
     seen = embedded.where("copy_no > 0") if copies else embedded
     (history,) = train_units(
-        seen, class_names, [unit], settings.epochs, settings.standardise, settings.shard_rows
+        seen, class_names, [unit], settings.epochs, settings.standardise, settings.shard_rows, fresh
     )
 
     head = Model(HEAD_MODEL, CLASSIFIER, unit.layers(history[-1]), class_names=class_names)

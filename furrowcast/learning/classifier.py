@@ -63,15 +63,19 @@ def embed_photos(
 
     def process(photo: Photo) -> Iterator[dict[str, Any]]:
         square = load(photo, backbone.image_size)
-        copies = [altered(square, alteration) for alteration in photo.get("alterations") or []]
-        for copy_no, picture in enumerate([square, *copies]):
-            yield dict(copy_no=copy_no, picture=to_unit_range(picture))
+        for copy_no, alteration in enumerate([None, *(photo.get("alterations") or [])]):
+            yield dict(copy_no=copy_no, square=square, alteration=alteration)
+
+    def picture(result: dict[str, Any]) -> np.ndarray:
+        """Copies are altered only when their batch is due, so few are in memory at a time."""
+        square, alteration = result.pop("square"), result.pop("alteration")
+        return to_unit_range(altered(square, alteration) if alteration else square)
 
     def embed(results: list[dict[str, Any]]) -> None:
         if not loaded:
             loaded.append(backbone.load())
         for batch in batched(results, _PICTURES_PER_CALL):
-            vectors = loaded[0](np.stack([result.pop("picture") for result in batch]))
+            vectors = loaded[0](np.stack([*map(picture, batch)]))
             for result, vector in zip(batch, np.float32(vectors)):
                 result["embedding"] = vector
 
@@ -152,18 +156,22 @@ def train_units(
     epochs: int,
     standardise: bool = True,
     shard_rows: int = SHARD_ROWS,
+    copy_per_epoch: bool = False,
 ) -> list[np.ndarray]:
     """Each unit's parameters at the end of every epoch on the vectors whose `split` is 'train'.
 
     Backbone outputs lie far from zero and differ in spread, which slows learning a great deal.
     With `standardise`, units learn on standardised vectors, so dropout sets a value to its mean,
     and the scaling is folded back into their weights. Without it they learn on the raw vectors.
+
+    Every epoch sees all rows. With `copy_per_epoch`, the nth sees only those whose `copy_no` is n.
     """
     train = _labelled(embedded, class_names).where("split = 'train'")
     scaling = VectorScaling.fit(train, "embedding") if standardise else None
-    key = random_bits(units[0].seed, "shard", ["path", "copy_no"])
+    key = random_bits(units[0].seed, "shard", ["path"] if copy_per_epoch else ["path", "copy_no"])
     x = scaling.z_scores("embedding") if scaling else F.col("embedding")
-    examples = train.select(key.alias("key"), x.alias("x"), "y")
+    epoch = [(F.col("copy_no") - 1).alias("epoch")] if copy_per_epoch else []
+    examples = train.select(key.alias("key"), x.alias("x"), "y", *epoch)
     histories = train_sharded(examples, units, epochs, shard_rows)
     return [*map(scaling.fold_into, histories)] if scaling else histories
 

@@ -33,10 +33,13 @@ def train_sharded(
     The key deals the rows into shards of about `shard_rows`. In an epoch every shard takes one
     step per batch from the same start, and then weights and Adam's means are averaged by rows.
     Larger shards give more steps in a row, and smaller ones more tasks side by side.
+
+    Every epoch sees all examples, unless they have a column `epoch`. Then each key has one row for
+    each epoch, numbered from 0, and an epoch sees only its own.
     """
     if epochs < 1 or shard_rows < 1:
         raise ValueError("Training needs at least one epoch and one row per shard")
-    n_rows, n_inputs = examples.agg(F.count("*"), F.max(F.size("x"))).first()
+    n_rows, n_inputs = _of_epoch(examples, 0).agg(F.count("*"), F.max(F.size("x"))).first()
     if not n_rows:
         raise ValueError("There are no rows to train on")
     n_shards = math.ceil(n_rows / shard_rows)
@@ -47,7 +50,7 @@ def train_sharded(
     shards = _packed_shards(examples, n_shards, n_tasks).persist()
     try:
         for epoch in range(epochs):
-            total = _added_up(_trained(shards, learners, states, epoch), n_tasks)
+            total = _added_up(_trained(_of_epoch(shards, epoch), learners, states, epoch), n_tasks)
             states = np.hsplit(total.reshape(-1, sum(widths)) / n_rows, np.cumsum(widths)[:-1])
             history.append([state[0] for state in states])
     finally:
@@ -55,25 +58,28 @@ def train_sharded(
     return [np.array(of_learner) for of_learner in zip(*history)]
 
 
+def _of_epoch(rows: DataFrame, epoch: int) -> DataFrame:
+    return rows.where(F.col("epoch") == epoch) if "epoch" in rows.columns else rows
+
+
 def _packed_shards(examples: DataFrame, n_shards: int, n_tasks: int) -> DataFrame:
-    """One row per shard with its examples as a float32 matrix, cheap to hand to Python again."""
+    """One row per shard (and `epoch`) with a float32 matrix, cheap to hand to Python again."""
+    group = ["shard", "epoch"] if "epoch" in examples.columns else ["shard"]
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by("key")
         matrix = np.column_stack([matrix_of(ordered["x"].combine_chunks()), ordered["y"]])
-        return pa.table({"shard": [key[0]], "n_rows": [len(matrix)], "matrix": [matrix.tobytes()]})
+        values = [*key, len(matrix), matrix.tobytes()]
+        return pa.table([[value] for value in values], [*group, "n_rows", "matrix"])
 
-    sharded = examples.select(
-        F.pmod("key", F.lit(n_shards)).cast("int").alias("shard"),
+    sharded = examples.withColumn("shard", F.pmod("key", F.lit(n_shards))).select(
+        *[F.col(name).cast("int") for name in group],
         "key",
         F.col("x").cast("array<float>"),
         F.col("y").cast("float"),
     )
-    return (
-        sharded.repartitionById(n_tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack, "shard int, n_rows long, matrix binary")
-    )
+    schema = ", ".join([*[f"{name} int" for name in group], "n_rows long, matrix binary"])
+    return sharded.repartitionById(n_tasks, "shard").groupBy(*group).applyInArrow(pack, schema)
 
 
 def _trained(

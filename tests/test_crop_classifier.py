@@ -103,6 +103,16 @@ def test_only_train_photos_shape_the_weights(spark, trained, tmp_path):
     assert again.test_metrics is None
 
 
+def test_fresh_alterations_give_each_epoch_new_copies(spark, tmp_path):
+    settings = jobs.TrainingSettings(epochs=5, fresh_alterations=True)
+    photos = labelled(spark, SORTED_FILES)
+    result = jobs.train_crop_classifier(photos, BACKBONE, str(tmp_path), settings)
+    assert result.test_metrics["accuracy"] > 0.9
+    copies = spark.read.parquet(str(tmp_path / "embeddings.parquet")).where("copy_no > 0")
+    assert rows_of(copies.groupBy("copy_no").count()) == [(n, 60) for n in range(1, 6)]
+    assert copies.select("embedding").distinct().count() == 5 * 60
+
+
 def test_more_than_two_classes_are_refused(spark, tmp_path):
     three = labelled(spark, {f"train/{name}/1.png": png(noise(2, 2)) for name in "abc"})
     with pytest.raises(ValueError, match="two classes"):

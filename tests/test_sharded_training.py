@@ -14,12 +14,17 @@ from tests.support import to_pandas
 
 EPOCHS, N_ROWS = 4, 300
 X = np.random.default_rng(0).normal(2, 3, (N_ROWS, 2)).astype(np.float32).astype(float)
+EMBEDDED = """
+    path string, copy_no int, split string, class_name string, readable boolean,
+    embedding array<float>
+"""
 
 
 def plain_training(learner, keys, x, y, shard_rows):
     """Batch-32 Adam on each shard, with everything averaged after every epoch."""
     n_shards = math.ceil(len(y) / shard_rows)
-    weights = learner.initial(x.shape[1])
+    weights = learner.initial(x.shape[-1])
+    by_epoch = np.broadcast_to(x, (EPOCHS, *x.shape[-2:]))
     start = np.array([weights, 0 * weights, 0 * weights])
     for epoch in range(EPOCHS):
         total = 0
@@ -29,7 +34,7 @@ def plain_training(learner, keys, x, y, shard_rows):
             batches = np.split(rows[random.permutation(len(rows))], range(32, len(rows), 32))
             w, m, v = start
             for t, batch in enumerate(batches, epoch * len(batches) + 1):
-                g = learner.gradient(w, x[batch], y[batch], random)
+                g = learner.gradient(w, by_epoch[epoch, batch], y[batch], random)
                 m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g**2
                 rate = learner.learning_rate * math.sqrt(1 - 0.999**t) / (1 - 0.9**t)
                 w = w - rate * m / (np.sqrt(v) + 1e-7)
@@ -66,11 +71,7 @@ def test_the_network_curve(spark, monkeypatch, shard_rows):
 def test_the_classifier_curve(spark, shard_rows, standardise):
     y, unit = (X[:, 0] > X[:, 1]).astype(int), SigmoidUnit(learning_rate=0.02)
     rows = [(str(n), 0, "train", "ab"[y[n]], True, X[n].tolist()) for n in range(N_ROWS)]
-    schema = """
-        path string, copy_no int, split string, class_name string, readable boolean,
-        embedding array<float>
-    """
-    table = local_frame(spark, rows, schema)
+    table = local_frame(spark, rows, EMBEDDED)
     (history,) = classifier.train_units(table, ["a", "b"], [unit], EPOCHS, standardise, shard_rows)
 
     inputs = z_scores(X) if standardise else X
@@ -78,3 +79,19 @@ def test_the_classifier_curve(spark, shard_rows, standardise):
     expected = [np.logaddexp(0, (1 - 2 * y) * (inputs @ w[:-1] + w[-1])).mean() for w in plain]
     curve = to_pandas(classifier.learning_curve(table, ["a", "b"], history), "epoch")
     np.testing.assert_allclose(curve.log_loss, expected, rtol=1e-5)
+
+
+def test_each_epoch_can_learn_from_copies_of_its_own(spark):
+    y, unit = (X[:, 0] > X[:, 1]).astype(int), SigmoidUnit(learning_rate=0.02)
+    copies = np.float32(X + np.random.default_rng(1).normal(size=(EPOCHS, *X.shape))).astype(float)
+    rows = [
+        (str(n), epoch + 1, "train", "ab"[y[n]], True, copies[epoch, n].tolist())
+        for epoch in range(EPOCHS)
+        for n in range(N_ROWS)
+    ]
+    table = local_frame(spark, rows, EMBEDDED)
+    (history,) = classifier.train_units(
+        table, ["a", "b"], [unit], EPOCHS, standardise=False, shard_rows=70, copy_per_epoch=True
+    )
+    keys = shard_keys(table.where("copy_no = 1"), ["path"])
+    np.testing.assert_allclose(history, [*plain_training(unit, keys, copies, y, 70)], rtol=1e-5)
