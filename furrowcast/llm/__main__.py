@@ -135,7 +135,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--max-rate", type=float, default=mixing.MixSettings.max_rate)
     command(format_chats).add_argument("--speaker-column", default="role")
     parser = command(write_shards)
-    parser.add_argument("--vocabulary", required=True, help="a .tiktoken file")
+    parser.add_argument("--vocabulary", required=True, help="a .tiktoken, .json or .model file")
     parser.add_argument("--sequence-length", type=int, default=token_shards.SEQUENCE_LENGTH)
     parser.add_argument("--key", default=DEFAULT_SEED, help="decides the order")
 

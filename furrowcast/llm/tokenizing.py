@@ -1,10 +1,13 @@
-"""Token ids of texts, from the vocabulary of a byte-level BPE tokenizer."""
+"""Token ids of texts, from a ready-made vocabulary in one of three common formats."""
 
 import base64
 import hashlib
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import Column
 from furrowcast.llm import batches
 from furrowcast.llm.frames import text_or_empty
 
-# The pieces within which such tokenizers merge bytes.
+# The pieces within which byte-level tokenizers merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_WORD_BYTES = 16_384
 
@@ -25,44 +28,127 @@ _SLICE_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
-class Tokenizer:
-    """A vocabulary in the .tiktoken format. The id after its last one ends a document."""
+class Tokenizer(ABC):
+    """The bytes of a vocabulary file, and the way to encode texts with it."""
 
     vocabulary: bytes
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> "Tokenizer":
-        """Read a vocabulary where the job is submitted; tasks get it from there."""
-        return cls(Path(path).read_bytes())
+    @staticmethod
+    def from_file(path: str | Path) -> "Tokenizer":
+        """Read a vocabulary where the job is submitted; tasks get it from there.
 
-    @cached_property
+        The suffix tells the format: .tiktoken, .json (tokenizers) or .model (sentencepiece).
+        """
+        kinds = {".tiktoken": RankTokenizer, ".json": JsonTokenizer, ".model": PieceTokenizer}
+        if (suffix := Path(path).suffix) not in kinds:
+            raise ValueError(f"A vocabulary must end in one of {', '.join(kinds)}, got {path}")
+        return kinds[suffix](Path(path).read_bytes())
+
+    @property
+    @abstractmethod
+    def n_ids(self) -> int:
+        """The id after the vocabulary's last one."""
+
+    @property
     def end_id(self) -> int:
-        """The id that follows every document."""
-        return max(map(int, self.vocabulary.split()[1::2])) + 1
+        """The id that follows every document: the vocabulary's own, or else the first free one."""
+        return self.n_ids
 
     @property
     def dtype(self) -> np.dtype:
         """The narrower of the two little-endian types that holds every id."""
-        return np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
+        return np.dtype("<u2" if max(self.n_ids - 1, self.end_id) < 1 << 16 else "<u4")
 
     @property
     def sha256(self) -> str:
         """A digest by which a reader can check that it has the same vocabulary."""
         return hashlib.sha256(self.vocabulary).hexdigest()
 
-    def ranks(self) -> dict[bytes, int]:
-        """The id of each token's bytes."""
-        fields = self.vocabulary.split()
-        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-
     def token_bytes(self, text: Column) -> Column:
-        """A text's ids and then `end_id`, packed as `dtype`. Decoding gives the text back exactly.
+        """A whole text's ids and then `end_id`, packed as `dtype`. A null text is an empty one.
 
-        The names of special tokens are ordinary text. Merging takes quadratic time, so a run of
-        more than MAX_WORD_BYTES without a space is encoded in parts.
+        The names of special tokens are ordinary text.
         """
         return batches.text_udf(self._encode, "binary", _SLICE_BYTES)(text_or_empty(text))
 
+    @abstractmethod
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        """The `token_bytes` of some texts."""
+
+    def _packed(self, id_lists: Iterable[list[int]]) -> pa.Array:
+        dtype, end_id = self.dtype, self.end_id
+        packed = [np.array([*ids, end_id], dtype).tobytes() for ids in id_lists]
+        return pa.array(packed, pa.binary())
+
+
+@dataclass(frozen=True)
+class JsonTokenizer(Tokenizer):
+    """A vocabulary of the tokenizers package. Any truncation or padding in the file is ignored."""
+
+    end_token: str = "<|endoftext|>"
+
+    @cached_property
+    def n_ids(self) -> int:
+        return max(self._load().get_vocab().values()) + 1
+
+    @cached_property
+    def end_id(self) -> int:
+        return self._load().get_vocab().get(self.end_token, self.n_ids)
+
+    def _load(self) -> Any:
+        import tokenizers
+
+        model = tokenizers.Tokenizer.from_buffer(self.vocabulary)
+        model.no_truncation()
+        model.no_padding()
+        model.encode_special_tokens = True
+        return model
+
+    # Only tasks keep the model, since pickling it would lose the setting for special tokens.
+    _model = cached_property(_load)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._model.encode, add_special_tokens=False)
+        return self._packed(encode(text).ids for text in texts.to_pylist())
+
+
+class PieceTokenizer(Tokenizer):
+    """A model of the sentencepiece package."""
+
+    @cached_property
+    def n_ids(self) -> int:
+        return self._model.vocab_size()
+
+    @cached_property
+    def end_id(self) -> int:
+        return self._model.eos_id() if self._model.eos_id() >= 0 else self.n_ids
+
+    @cached_property
+    def _model(self) -> Any:
+        import sentencepiece
+
+        return sentencepiece.SentencePieceProcessor(model_proto=self.vocabulary)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        return self._packed(map(self._model.encode, texts.to_pylist()))
+
+
+class RankTokenizer(Tokenizer):
+    """A byte-level BPE vocabulary in the .tiktoken format. Decoding gives a text back exactly.
+
+    Merging takes quadratic time, so a run of more than MAX_WORD_BYTES without a space is encoded
+    in parts.
+    """
+
+    @cached_property
+    def n_ids(self) -> int:
+        return max(map(int, self.vocabulary.split()[1::2])) + 1
+
+    def ranks(self) -> dict[bytes, int]:
+        """The id of each token's bytes."""
+        fields = self.vocabulary.split()
+        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
+import tokenizers
 from pyspark.sql import functions as F
 
 from furrowcast.llm import queries
 from furrowcast.llm.feistel import permuted
 from furrowcast.llm.token_shards import iter_sequences, read_sequences, write_token_shards
-from furrowcast.llm.tokenizing import SPLIT_PATTERN, Tokenizer
+from furrowcast.llm.tokenizing import SPLIT_PATTERN, JsonTokenizer, RankTokenizer, Tokenizer
 from furrowcast.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import values_of
@@ -86,11 +88,52 @@ def test_endless_words_round_trip(spark, tokenizer, plain):
 def test_a_large_vocabulary_takes_four_bytes_per_id(spark):
     lines = [b"%s %d" % (base64.b64encode(bytes([byte])), 70_000 + byte) for byte in range(256)]
     (ids,) = values_of(
-        spark, ["hi"], "string", Tokenizer(b"\n".join(lines)).token_bytes(F.col("x"))
+        spark, ["hi"], "string", RankTokenizer(b"\n".join(lines)).token_bytes(F.col("x"))
     )
     assert np.frombuffer(ids, "<u4").tolist() == [70_104, 70_105, 70_256]
 
 
+def direct_encoder(path):
+    if path.suffix == ".model":
+        return sentencepiece.SentencePieceProcessor(model_file=str(path)).encode
+    model = tokenizers.Tokenizer.from_file(str(path))
+    model.encode_special_tokens = True
+    return lambda text: model.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(
+    ("name", "end_id"),
+    [("byte_bpe_50k.json", 50_256), ("word_bpe_49k.json", 49_407), ("piece_bpe_32k.model", 2)],
+)
+def test_shards_of_other_vocabularies_hold_the_ids_of_every_text(spark, tmp_path, name, end_id):
+    path, folder = Path(os.environ["TOKENIZER_DIR"], name), str(tmp_path / "shards")
+    rows = [*odd_rows(), (1, "no <|endoftext|> or </s> ends this text")]
+    manifest = write_token_shards(documents(spark, rows), Tokenizer.from_file(path), folder)
+    assert (manifest.end_id, manifest.dtype) == (end_id, "<u2")
+
+    ordered = sorted(read_sequences(spark, folder).collect(), key=lambda row: row.sequence)
+    ids = np.frombuffer(b"".join(row.token_bytes for row in ordered), "<u2")[: manifest.n_tokens]
+    parts = np.split(ids, np.flatnonzero(ids == end_id) + 1)[:-1]
+    encode = direct_encoder(path)
+    expected = [[*encode(text), end_id] for _, text in rows if text]
+    assert sorted(part.tolist() for part in parts) == sorted(expected)
+
+
+def test_a_vocabulary_file_cannot_cut_texts_short_and_may_lack_an_end_token(spark):
+    model = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "rain": 65_535}, "?"))
+    model.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    model.enable_truncation(2)
+    tokens = JsonTokenizer(model.to_str().encode()).token_bytes(F.col("x"))
+    found = values_of(spark, ["rain or rain", None], "string", tokens)
+    expected = [[65_535, 0, 65_535, 65_536], [65_536]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="must end in"):
+        Tokenizer.from_file("words.txt")
+
+
 def test_the_shards_hold_every_text_at_a_fixed_stride(spark, folder, plain):
     sequences = sorted(read_sequences(spark, str(folder)).collect())
     assert texts_in(sequences, plain) == Counter(text for _, text in ROWS if text)
