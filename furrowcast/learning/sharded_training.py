@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from furrowcast.learning.learners import Learner, initial_state, run_epochs
 from furrowcast.learning.matrices import matrix_of
 from furrowcast.sources.tables import task_count
+from furrowcast.workers import freeze_imports
 
 SHARD_ROWS = 1024
 
@@ -98,6 +99,7 @@ def _trained(
         return np.concatenate([coarse, np.rint(rest * _FINE)]).astype(np.int64)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         return _sum_row(weighted_state(shard) for batch in batches for shard in batch.to_pylist())
 
     return shards.mapInArrow(train, "total binary")
