@@ -21,26 +21,30 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     by its own root, which halves long chains, and then lets every task merge the links that it
     holds, `links_at_once` at a time. Links are dealt out by their larger end and a root with many
     nodes is salted, so a huge component is spread like any other. The links never grow in number,
-    and each pass is stored.
+    and each pass is stored. The passes end as soon as every component is a star.
     """
     directed = links.select(
-        F.greatest("left", "right").alias("node"),
-        F.least("left", "right").alias("root"),
-        F.lit(True).alias("changed"),
+        F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
     )
     forest = _merged_by_task(directed, links_at_once)
-    while not forest.where("changed").isEmpty():
-        forest = _merged_by_task(_shortcut(forest), links_at_once)
-    return forest.drop("changed")
+    while not (unsettled := _unsettled(forest)).isEmpty():
+        forest = _merged_by_task(_shortcut(forest, unsettled), links_at_once)
+    return forest
 
 
-def _shortcut(forest: DataFrame) -> DataFrame:
+def _unsettled(forest: DataFrame) -> DataFrame:
+    """The nodes that have a root and another link too, each with its smallest root."""
+    as_roots = forest.select(F.col("root").alias("node"))
+    ends = forest.unionByName(as_roots, allowMissingColumns=True)
+    nodes = ends.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("n_links"))
+    return store(nodes.where("root IS NOT NULL AND n_links > 1").drop("n_links"), "unsettled")
+
+
+def _shortcut(forest: DataFrame, unsettled: DataFrame) -> DataFrame:
     """The links with every root that has a root of its own replaced by the smallest such one."""
-    parents = store(forest.groupBy("node").agg(F.min("root")).toDF("root", "above"), "parents")
     cuts = sample_cuts(forest, ["root", "node"])
-    return salted_join(forest, parents, ["root"], cuts, "left").select(
-        "node", F.coalesce("above", "root").alias("root"), F.isnotnull("above").alias("changed")
-    )
+    joined = salted_join(forest, unsettled.toDF("root", "above"), ["root"], cuts, "left")
+    return joined.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _merged_by_task(links: DataFrame, links_at_once: int) -> DataFrame:
@@ -58,12 +62,8 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     nodes, roots = np.split(ranks, 2)
     smallest = _smallest_reachable(ranks.max() + 1, nodes, roots)
     below = np.flatnonzero(smallest != np.arange(len(smallest)))
-    settled = len(below) == len(links) and (smallest[nodes] == roots).all()
-    changed = np.full(len(below), links["changed"].true_count > 0 or not settled)
     distinct = ends.take(one_of_each(ranks))
-    return pa.record_batch(
-        {"node": distinct.take(below), "root": distinct.take(smallest[below]), "changed": changed}
-    )
+    return pa.record_batch({"node": distinct.take(below), "root": distinct.take(smallest[below])})
 
 
 def _struct_ranks(values: pa.StructArray) -> np.ndarray:

@@ -106,6 +106,21 @@ def test_components_of_a_long_chain_and_a_large_star(spark, tiny_blocks):
     assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(1001, 1100), 1000)
 
 
+def test_components_of_a_random_graph_whose_links_lie_in_several_tasks(spark):
+    draw = random.Random(2)
+    pairs = {(draw.randrange(120), draw.randrange(120)) for _ in range(90)}
+    links = local_frame(spark, [((a,), (b,)) for a, b in pairs], f"left {NODE}, right {NODE}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = connected_components(links).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = smallest_connected(range(120), lambda a, b: (a, b) in pairs or (b, a) in pairs)
+    assert sorted((row.node.id, row.root.id) for row in found) == [
+        (node, root) for node, root in expected.items() if node != root
+    ]
+
+
 def test_groups_equal_a_comparison_of_all_pairs(spark, tiny_blocks):
     rows = ROWS + [(number, ORIGINAL) for number in range(300, 350)]
     found = near_duplicate_groups(documents(spark, rows)).collect()
