@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from furrowcast.workers import freeze_imports
+
 SLICE_BYTES = 2 << 20
 
 
@@ -99,6 +101,7 @@ def text_udf(
     """
 
     def in_slices(texts: pa.Array) -> pa.Array:
+        freeze_imports()
         starts = run_starts(byte_view(texts)[1][:-1] // slice_bytes).tolist() or [0]
         bounds = pairwise([*starts, len(texts)])
         return pa.concat_arrays([function(texts[start:stop]) for start, stop in bounds])

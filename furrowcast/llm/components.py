@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from furrowcast.llm.batches import one_of_each, whole_groups
 from furrowcast.llm.frames import store
 from furrowcast.operators.skew import salted_join, sample_cuts
+from furrowcast.workers import freeze_imports
 
 LINKS_AT_ONCE = 250_000
 
@@ -49,6 +50,7 @@ def _shortcut(forest: DataFrame, unsettled: DataFrame) -> DataFrame:
 
 def _merged_by_task(links: DataFrame, links_at_once: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         return map(_stars, whole_groups(batches, "node", links_at_once))
 
     dealt = links.repartition("node").sortWithinPartitions("node")

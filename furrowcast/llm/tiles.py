@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from furrowcast.llm.batches import offsets_of, run_starts, whole_groups
 from furrowcast.llm.frames import broadcast_if_small, store
+from furrowcast.workers import freeze_imports
 
 TILE_ROWS = 8192
 
@@ -64,6 +65,7 @@ def map_tiles(
     """Apply `function` to batches of whole tiles, in which larger tiles come first."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         for batch in whole_groups(batches, "tile", _ROWS_AT_ONCE):
             sizes = _tile_sizes(batch["tile"].to_numpy())
             yield function(batch.take(np.argsort(-np.repeat(sizes, sizes), kind="stable")))
