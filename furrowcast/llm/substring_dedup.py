@@ -36,6 +36,7 @@ from furrowcast.llm.frames import (
     with_fields,
 )
 from furrowcast.llm.prefix_free import Parser, Phrases, padded_rows, stretch_hashes
+from furrowcast.workers import freeze_imports
 
 MIN_LENGTH = 50
 
@@ -166,6 +167,7 @@ class _Search:
 
     def count_triggers(self, pieces: pa.Table) -> pa.Table:
         """How often a block has each trigger, packed into one row per shard."""
+        freeze_imports()
         keys, counts = np.unique(self._keys(_Block(pieces, self.parser)), return_counts=True)
         shards, packed = _packed(keys >> 32, keys.astype(np.uint32), counts.astype(np.uint32))
         block = np.full(len(shards), pieces["block"][0].as_py())
@@ -173,6 +175,7 @@ class _Search:
 
     def keep_shared(self, rows: pa.Table) -> pa.Table:
         """Of a shard's triggers, those that occur more than once, packed into one row per block."""
+        freeze_imports()
         row, codes = _unpacked(rows["codes"], np.uint32)
         trigger = pa.array(codes).dictionary_encode().indices.to_numpy()
         totals = np.bincount(trigger, _unpacked(rows["counts"], np.uint32)[1])[trigger]
@@ -184,6 +187,7 @@ class _Search:
 
     def occurrences(self, pieces: pa.Table, triggers: pa.Table) -> pa.Table:
         """The phrases of a block that are closed by one of the given triggers."""
+        freeze_imports()
         block = _Block(pieces, self.parser)
         row, codes = _unpacked(triggers["codes"], np.uint32)
         shared = triggers["shard"].to_numpy()[row] << 32 | codes
@@ -205,6 +209,7 @@ class _Search:
         Only earlier rows matter to a row, so a batch needs no more of those before it than the
         distinct contexts of the last key.
         """
+        freeze_imports()
         earlier: list[pa.RecordBatch] = []
         for batch in occurrences:
             is_copy = batch["context"].is_null().to_numpy(zero_copy_only=False)
