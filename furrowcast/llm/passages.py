@@ -1,0 +1,90 @@
+"""Hashes of passages of a line, of which lines with a small edit distance share at least one.
+
+That is certain for lines of several words in which one word is changed, added or dropped, and for
+lines with an edit similarity of 0.8 of which one has under 24 characters. Other lines are matched
+by a sample of their passages, those with the smallest hashes, so lines with many scattered edits
+can be missed.
+"""
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+
+from furrowcast.llm.batches import expand, lists_by_owner, offsets_of, run_starts, sorted_distinct
+
+# By the range of the shorter line's length: the characters of a passage, and whether a hash takes
+# one from each half of the line. That keeps apart long lines that only share a stock phrase.
+_PASSAGES = {
+    (1, 24): (5, False),
+    (24, 48): (10, False),
+    (48, 96): (16, False),
+    (96, np.inf): (12, True),
+}
+_PASSAGES_PER_LINE = 32
+_PASSAGES_PER_HALF = 8
+# With these ends, an edit of every fifth character still leaves five in a row untouched.
+_PADDING = "\n" * 3
+# A hash and the number of its line share 64 bits, so that one sort orders both.
+_HASH_BITS = 52
+_HASH_MASK = (1 << _HASH_BITS) - 1
+_LINES_AT_ONCE = 512
+_BASE = 0x9E3779B97F4A7C15
+
+
+def passage_hashes(lines: pa.Array, min_similarity: float) -> pa.ListArray:
+    """The distinct hashes of each line, whose words must be separated by single spaces."""
+    found = [pa.array([], pa.list_(pa.int64()))]
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        some = lines[start : start + _LINES_AT_ONCE].to_pylist()
+        keys = sorted_distinct(np.concatenate([_halves(some), *_passages(some, min_similarity)]))
+        hashes = pa.array(keys & _HASH_MASK)
+        found.append(lists_by_owner(keys >> _HASH_BITS, hashes, len(some)))
+    return pa.concat_arrays(found)
+
+
+def _halves(lines: list[str]) -> np.ndarray:
+    """Keys of the first and the last half of the words. An edit of one word leaves one whole."""
+    keys = []
+    for number, line in enumerate(lines):
+        words = line.encode().split(b" ")
+        if len(words) > 1:
+            for size in {len(words) // 2, (len(words) + 1) // 2}:
+                for seed, half in enumerate([words[:size], words[-size:]]):
+                    digest = xxhash.xxh64_intdigest(b" ".join(half), seed)
+                    keys.append(number << _HASH_BITS | digest >> 64 - _HASH_BITS)
+    return np.array(keys, np.int64)
+
+
+def _passages(lines: list[str], min_similarity: float) -> list[np.ndarray]:
+    """Each line's smallest keys, for every passage length that a similar line may call for."""
+    n_chars = np.fromiter(map(len, lines), np.int64, len(lines))
+    padded = n_chars + 2 * len(_PADDING)
+    text = _PADDING + (2 * _PADDING).join(lines) + _PADDING
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    powers = np.cumprod(np.full(len(chars), _BASE, np.uint64))
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum(chars * powers[::-1], out=sums[1:])
+
+    found = []
+    for (low, high), (width, paired) in _PASSAGES.items():
+        fits = (n_chars >= low) & (n_chars * min_similarity < high)
+        line, place = expand(np.where(fits, padded - width + 1, 0))
+        at = offsets_of(padded)[line] + place
+        hashes = (sums[at + width] - sums[at]) * powers[at] * pow(_BASE, -len(chars), 1 << 64)
+        hashes = (hashes ^ hashes >> 32) * _BASE >> 64 - _HASH_BITS
+        if paired:
+            half = 2 * line + (2 * place + width > padded[line])
+            keys = _smallest(half << _HASH_BITS | hashes.view(np.int64), _PASSAGES_PER_HALF)
+            both = (keys[::2, :, None] + 3 * keys[1::2, None, :]) & _HASH_MASK
+            keys = np.flatnonzero(fits)[:, None, None] << _HASH_BITS | both
+        else:
+            keys = _smallest(line << _HASH_BITS | hashes.view(np.int64), _PASSAGES_PER_LINE)
+        found.append(keys.ravel())
+    return found
+
+
+def _smallest(keys: np.ndarray, count: int) -> np.ndarray:
+    """A row of the smallest distinct keys of each owner. If they are too few, the last repeats."""
+    keys = sorted_distinct(keys)
+    bounds = np.append(run_starts(keys >> _HASH_BITS), len(keys))[:, None]
+    return keys[np.minimum(bounds[:-1] + np.arange(count), bounds[1:] - 1)]
