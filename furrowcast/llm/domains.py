@@ -1,7 +1,8 @@
 """A classifier that gives every text a probability of belonging to each domain.
 
-It is a softmax regression on whether a text has each of a few telling words. Words end at ASCII
-white space, and A-Z is lower-cased.
+It is a softmax regression on which words and word beginnings a text has, and which of them more
+than once. All are hashed into features, and an elastic-net penalty decides which get a weight.
+Words end at ASCII white space, and A-Z is lower-cased.
 """
 
 from collections.abc import Sequence
@@ -9,33 +10,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrowcast.llm.batches import row_values, split_words, text_udf
-from furrowcast.llm.frames import store, text_or_empty, training_sample
+from furrowcast.llm.batches import byte_view, lists_by_owner, run_starts, split_words, text_udf
+from furrowcast.llm.frames import store, training_sample
+from furrowcast.llm.softmax import fit_softmax, probabilities
 
 MAX_TRAINING_ROWS = 10_000
-WORDS_PER_DOMAIN = 32
 
 _LOWER_CASE = bytes(range(256)).lower()
-_STEPS = 600
-_WEIGHT_PENALTY = 0.05
+_HASH_BITS = 21
+_PREFIX_BYTES = (4, 6)
+_SCRAMBLE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """`weights` has a column for each domain, and a row for each word and then for the bias."""
+    """`weights` has a column for each domain, and a row for each feature and then for the bias."""
 
     domains: tuple[str, ...]
-    words: tuple[str, ...]
+    features: np.ndarray
     weights: np.ndarray
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of words of each text, and a row of its domains' probabilities."""
-        n_words, features = _features(texts, self.words)
-        return n_words, _softmax(features @ self.weights)
+        n_words, found = _features(texts)
+        return n_words, probabilities(found, self.features, self.weights)
 
 
 def fit_domain_classifier(
@@ -43,7 +45,6 @@ def fit_domain_classifier(
     labelled: DataFrame,
     domains: Sequence[str],
     max_training_rows: int = MAX_TRAINING_ROWS,
-    words_per_domain: int = WORDS_PER_DOMAIN,
 ) -> DomainClassifier:
     """Learn `domains` from the texts in `docs` that a table (doc_id, domain) labels.
 
@@ -63,65 +64,31 @@ def fit_domain_classifier(
     distinct = joined.agg(F.min("text").alias("text")).select("label", "text").distinct()
     examples = store(distinct, "domain-examples")
 
-    sizes = dict(examples.groupBy("label").count().collect())
-    words = _telling_words(examples, sizes, words_per_domain) if sizes else ()
-    encode = text_udf(lambda some: row_values(_features(some, words)[1]).cast("binary"), "binary")
-    rows = sorted(examples.select("label", encode(text_or_empty())).collect())
-    features = np.frombuffer(b"".join(row[1] for row in rows), bool).reshape(-1, len(words) + 1)
-    truth = np.eye(len(domains))[[row[0] for row in rows]]
-    return DomainClassifier(tuple(domains), words, _fit_softmax(features, truth))
-
-
-def _telling_words(examples: DataFrame, sizes: dict[int, int], per_domain: int) -> tuple[str, ...]:
-    """For each label, the words whose presence correlates most with it."""
-    split = text_udf(lambda texts: split_words(texts, _LOWER_CASE), "array<string>")
-    counts = (
-        examples.select("label", F.explode(F.array_distinct(split("text"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), F.array(*[F.count_if(F.col("label") == k) for k in sizes]))
-        .toDF("word", "n", "by_label")
-        .where("n > 1")
-    )
-    total = sum(sizes.values())
-    expected = F.col("n") / total * F.lit([*sizes.values()])[F.col("pos")]
-    score = (F.col("col") - expected) / F.sqrt(F.col("n") * (total + 1 - F.col("n")))
-    rank = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("score"), "word"))
-    best = (
-        counts.select("word", "n", F.posexplode("by_label"))
-        .withColumn("score", score)
-        .where("score > 0")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= per_domain)
-    )
-    return tuple(sorted({row.word for row in best.select("word").collect()}))
-
-
-def _features(texts: pa.Array, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of words of each text, and a row that marks which of `words` it has, then True."""
-    split = split_words(texts, _LOWER_CASE)
-    found = pc.index_in(split.values, pa.array(words, pa.string())).fill_null(len(words))
-    features = np.zeros((len(texts), len(words) + 1), bool)
-    features[split.value_parent_indices().to_numpy(), found.to_numpy()] = True
-    features[:, -1] = True
-    return split.value_lengths().to_numpy().astype(np.int64), features
+    encode = text_udf(lambda some: _features(some)[1], "array<int>")
+    encoded = examples.select("label", F.xxhash64("text").alias("key"), encode("text").alias("has"))
+    rows = encoded.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
+    truth = np.eye(len(domains))[rows["label"].to_numpy()]
+    return DomainClassifier(tuple(domains), *fit_softmax(rows["has"].combine_chunks(), truth))
 
 
-def _fit_softmax(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Weights of least penalised cross-entropy, by accelerated gradient descent."""
-    weights = ahead = np.zeros((features.shape[1], truth.shape[1]))
-    if not len(truth):
-        return weights
-    inputs = features.astype(float)
-    # Half the Gram matrix bounds the curvature (Böhning, 1992), so these steps never overshoot.
-    step = np.linalg.inv(inputs.T @ inputs / 2 + _WEIGHT_PENALTY * np.eye(inputs.shape[1]))
-    for number in range(_STEPS):
-        gradient = inputs.T @ (_softmax(inputs @ ahead) - truth) + _WEIGHT_PENALTY * ahead
-        weights, before = ahead - step @ gradient, weights
-        ahead = weights + number / (number + 3) * (weights - before)
-    weights[-1, truth.sum(axis=0) == 0] = -1e9
-    return weights
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """The number of words of each text, and the distinct hashes of its words and their prefixes."""
+    split = split_words(texts, _LOWER_CASE)
+    vocabulary = split.values.dictionary_encode()
+    words = vocabulary.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+    data, offsets = byte_view(vocabulary.dictionary)
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, 8)), 8)
+    heads, sizes = windows[offsets[:-1]].view("<u8").ravel(), np.diff(offsets).astype(np.uint64)
+    kinds = [np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))]
+    kinds += [heads << 64 - 8 * np.minimum(sizes, size) | size for size in _PREFIX_BYTES]
+    hashes = np.stack(kinds, axis=1)
+    for _ in range(2):
+        hashes = (hashes ^ hashes >> 32) * _SCRAMBLE
+    by_word = (hashes >> 64 - _HASH_BITS).view(np.int64)[vocabulary.indices.to_numpy()]
+    owners = split.value_parent_indices().to_numpy()
+    found = np.sort((owners[:, None] << 32 | by_word << 1).ravel())
+    # The lowest bit marks a repeat, which tells a text's subject from a passing mention.
+    found[1:] |= found[1:] == found[:-1]
+    found = found[run_starts(found)]
+    features = lists_by_owner(found >> 32, pa.array(found.astype(np.int32)), len(texts))
+    return split.value_lengths().to_numpy().astype(np.int64), features

@@ -41,6 +41,23 @@ def test_held_out_documents_get_their_source_and_mixed_ones_a_share_of_each(clas
     assert mixed[0] < 0.02 and min(mixed[1:]) > 0.1
 
 
+def test_the_smallest_language_keeps_its_toxic_words(spark):
+    # The markers of toxic texts are made up for the test. English has 48, each of them commoner
+    # than any Spanish one.
+    def text(n, lang, toxic):
+        english = [f"{(n + 4 * k) % 48}grr" for k in range(12)]
+        markers = english if lang == "en" else [f"bufido{n}", f"bufido{n}s"]
+        return " ".join([prose(n, 40, lang), *markers * toxic])
+
+    kinds = [("en", False)] * 200 + [("en", True)] * 100 + [("es", False)] * 40 + [("es", True)] * 8
+    domains = ["toxic" if toxic else lang for lang, toxic in kinds]
+    docs = documents(spark, [(n, text(n, *kind)) for n, kind in enumerate(kinds)])
+    labels = local_frame(spark, enumerate(domains), LABELS)
+    fitted = fit_domain_classifier(docs, labels, ["en", "es", "toxic"])
+    _, held_out = fitted.classify(pa.array([text(n, *kind) for n, kind in enumerate(kinds, 1000)]))
+    assert [fitted.domains[k] for k in held_out.argmax(axis=1)] == domains
+
+
 def test_the_distributed_fit_equals_projected_gradient_on_the_whole_matrix(spark):
     random = np.random.default_rng(3)
     tokens, posteriors = random.integers(1, 500, 400), random.dirichlet([0.9, 0.4, 0.2], 400)
