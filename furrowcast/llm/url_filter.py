@@ -1,15 +1,15 @@
 """Judging URLs by a list of site rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among unwanted URLs. Those with
-enough support and confidence become rules, and an inverted index from each rule's rarest token
-matches them.
+Combinations of URL tokens that are frequent among unwanted URLs grow one token at a time, as in
+Apriori. Those with enough support and confidence become rules, and an inverted index from each
+rule's rarest token matches them.
 """
 
 import math
 import string
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,6 @@ from furrowcast.llm.frames import (
     text_or_empty,
     with_fields,
 )
-from furrowcast.sources.tables import local_frame
 
 ALLOW, BLOCK = "allow", "block"
 SITE_RULE_SCHEMA = "host string, path string, verdict string"
@@ -33,15 +32,11 @@ class Mining:
 
     A rule holds for at least the share `min_support` of the unwanted URLs and for `min_count` of
     them, and of all labelled URLs that it holds for, the share `min_confidence` is unwanted.
-
-    A URL of n tokens has 2 ** n combinations, so each unwanted URL proposes only those of its
-    `proposal_tokens` most telling tokens. Counting and matching use all tokens of all URLs.
     """
 
     min_support: float = 0.002
     min_count: int = 3
     min_confidence: float = 0.9
-    proposal_tokens: int = 8
 
 
 def url_host(url: Column) -> Column:
@@ -74,6 +69,9 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     `anchor` is the rarest of a rule's items. A rule that only adds items to another is left out.
     Rows with a null are ignored and repeated rows count once; without enough unwanted URLs there
     are no rules.
+
+    All tokens of all URLs take part. Only combinations that are frequent and not yet confident are
+    extended, since no other can be part of a rule.
     """
     distinct = labelled.select("url", F.col("unwanted").cast("boolean")).dropna().distinct()
     examples = store(distinct.withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
@@ -82,26 +80,19 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     by_token = examples.select("url", "unwanted", F.explode("tokens").alias("token"))
     frequent = _measured(by_token, "token").where(F.col("support") >= min_count)
-    tokens = broadcast_if_small(store(frequent, "url-tokens"))
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    proposals = by_token.where("unwanted").join(tokens, "token").groupBy("url")
-    baskets = store(
-        proposals.agg(F.slice(ranked["token"], 1, mining.proposal_tokens).alias("items")), "baskets"
-    )
-    n_baskets = baskets.count()
-    if not n_baskets:
-        return local_frame(labelled.sparkSession, [], MINED_RULE_SCHEMA)
-
-    itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets
-    anchored = (
-        itemsets.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
-        .join(tokens, "token")
-        .groupBy("items")
-        .agg(F.min(F.struct("n_urls", "token"))["token"].alias("anchor"))
-    )
-    counted = _measured(_matches(examples, store(anchored, "itemsets")), "items", "anchor")
-    confident = counted.where(F.col("confidence") >= mining.min_confidence).drop("n_urls")
-    return store(_most_general(store(confident, "confident-rules")), "url-rules")
+    tokens = store(frequent, "url-tokens")
+    confident = F.col("confidence") >= mining.min_confidence
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
+    undecided = by_token.join(broadcast_if_small(tokens.where(~confident)), "token")
+    by_url = undecided.groupBy("url", "unwanted").agg(rarest_first.alias("tokens"))
+    baskets = store(by_url.drop("url"), "baskets")
+
+    levels = [tokens.withColumn("items", F.array("token")).withColumnRenamed("token", "anchor")]
+    while not (growing := levels[-1].where(~confident)).isEmpty():
+        levels.append(store(_extended(baskets, growing, min_count), "itemsets"))
+    rules = reduce(DataFrame.unionByName, levels).where(confident)
+    items = F.sort_array("items").alias("items")
+    return store(rules.select(items, "anchor", "support", "confidence"), "url-rules")
 
 
 def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -151,10 +142,31 @@ def _measured(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _most_general(rules: DataFrame) -> DataFrame:
-    implied = _matches(rules.select(F.col("items").alias("tokens")), rules)
-    longer = implied.where(F.size("tokens") > F.size("items"))
-    return rules.join(longer.select(F.col("tokens").alias("items")), "items", "left_anti")
+def _extended(baskets: DataFrame, growing: DataFrame, min_count: int) -> DataFrame:
+    """The frequent itemsets of one more token, all of whose parts are `growing`. Rarest first.
+
+    Each item must also rule out a wanted URL that the others let in. Otherwise any rule with these
+    items is as confident without that one, so tokens that always come together are never combined.
+    """
+    tokens, items = F.col("tokens"), F.col("items")
+    after = F.array_position(tokens, F.element_at(items, -1)).cast("int") + 1
+    longer = (
+        _matches(baskets, growing.select("items", "anchor"))
+        .withColumn("token", F.explode(F.slice(tokens, after, F.size(tokens))))
+        .select("unwanted", "anchor", F.concat(items, F.array("token")).alias("items"))
+    )
+    frequent = _measured(longer, "items", "anchor").where(F.col("support") >= min_count)
+    n_wanted = F.col("n_urls") - F.col("support")
+    parts = F.transform(items, lambda item: F.array_remove(items, item))
+    return (
+        frequent.withColumn("part", F.explode(parts))
+        .join(growing.select(items.alias("part"), n_wanted.alias("wanted_by_part")), "part")
+        .where(n_wanted < F.col("wanted_by_part"))
+        .groupBy(*frequent.columns)
+        .count()
+        .where(F.col("count") == F.size(items))
+        .drop("count")
+    )
 
 
 def _fitting_site_rules(urls: DataFrame, site_rules: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from furrowcast.llm.url_filter import (
     MINED_RULE_SCHEMA,
     SITE_RULE_SCHEMA,
-    Mining,
     filter_urls,
     mine_url_rules,
     url_tokens,
@@ -62,23 +61,39 @@ def test_tokens_name_their_part_of_the_url(spark):
     assert values_of(spark, urls, "string", url_tokens(F.col("x"))) == expected
 
 
-def test_mined_rules_equal_a_count_of_all_combinations(spark, mined):
-    urls, labels = zip(*labelled_urls(1, 500))
+def direct_rules(spark, rows):
+    urls, labels = zip(*rows)
     votes = {}
     for tokens, unwanted in zip(values_of(spark, urls, "string", url_tokens(F.col("x"))), labels):
         for size in range(1, len(tokens) + 1):
             for items in combinations(sorted(tokens), size):
                 votes.setdefault(items, []).append(unwanted)
     strong = {items: v for items, v in votes.items() if sum(v) >= 3 and sum(v) / len(v) >= 0.9}
-    expected = {
+    return {
         items: (sum(v), sum(v) / len(v))
         for items, v in strong.items()
         if not any(set(other) < set(items) for other in strong)
     }
+
+
+def test_mined_rules_equal_a_count_of_all_combinations(spark, mined):
+    expected = direct_rules(spark, labelled_urls(1, 500))
     assert set(expected) == {("host:casino",), ("host:free", "path:download")}
     assert {tuple(r["items"]): (r.support, r.confidence) for r in mined.collect()} == expected
 
 
+def test_long_urls_give_every_rule_even_of_their_least_telling_tokens(spark):
+    template, draw = "a/b/c/d/e/f/g/h", random.Random(5)
+    paths = [(f"{template}/free/film", True)] * 6 + [(template, False)] * 4
+    paths += [("free", False), ("film", False)] * 14
+    paths += [("/".join(draw.sample("ijklmnopqrst", 8)), draw.random() < 0.5) for _ in range(40)]
+    rows = [(f"http://x/{path}/{n}", unwanted) for n, (path, unwanted) in enumerate(paths)]
+    expected = direct_rules(spark, rows)
+    assert expected["path:film", "path:free"] == (6, 1) and max(map(len, expected)) > 3
+    rules = mine_url_rules(local_frame(spark, rows, LABELLED))
+    assert {tuple(r["items"]): (r.support, r.confidence) for r in rules.collect()} == expected
+
+
 def test_held_out_urls_get_their_label(spark, mined):
     labels = dict(labelled_urls(2, 400))
     found = judged(spark, [*enumerate(labels)], mined, [])
@@ -111,8 +126,10 @@ def test_the_longest_site_rule_decides_before_any_mined_rule(spark, mined):
 def test_urls_of_very_many_tokens_do_not_explode(spark):
     words = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [(f"http://a.com/{words}/{n}", True) for n in range(5)] + [("http://a.com/1", False)]
-    rules = mine_url_rules(local_frame(spark, rows, LABELLED), Mining(proposal_tokens=4))
-    assert [len(row["items"]) for row in rules.collect()] == [1] * 4
+    rules = mine_url_rules(local_frame(spark, rows, LABELLED))
+    assert [len(row["items"]) for row in rules.collect()] == [1] * 64
+    rows += [(f"http://a.com/{words}/{n}", False) for n in range(5, 9)]
+    assert mine_url_rules(local_frame(spark, rows, LABELLED)).collect() == []
 
 
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
