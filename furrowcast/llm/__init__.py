@@ -1,8 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Filters: `quality`, `url_filter`, `secret_scan` and `decontamination`. Deduplication:
-`near_duplicates`, `line_dedup` and `substring_dedup`. Preparation: `mixing`, `chat` and
-`token_shards`. `queries` applies each of them to a folder of standard tables.
+`near_duplicates`, `line_dedup`, `substring_dedup` and `fingerprints`. Preparation: `mixing`,
+`conversation_repair`, `chat`, `whitening` and `token_shards`. `queries` applies operators to a
+folder of standard tables.
 
 A table of documents has an integer `doc_id` and a `text`. Unless an operator says otherwise:
 

@@ -10,8 +10,10 @@ from furrowcast.cli.command import Arguments, Commands, add_command
 from furrowcast.columns import DEFAULT_SEED
 from furrowcast.llm import (
     chat,
+    conversation_repair,
     decontamination,
     domains,
+    fingerprints,
     line_dedup,
     mixing,
     near_duplicates,
@@ -20,9 +22,10 @@ from furrowcast.llm import (
     substring_dedup,
     token_shards,
     url_filter,
+    whitening,
 )
 from furrowcast.llm.tokenizing import Tokenizer
-from furrowcast.sources.tables import read_input
+from furrowcast.sources.tables import read_input, table_path
 
 
 def quality_rules(spark: SparkSession, args: Arguments) -> None:
@@ -94,6 +97,27 @@ def format_chats(spark: SparkSession, args: Arguments) -> None:
     chat.rotate_perspectives(turns, args.speaker_column).write.parquet(args.output)
 
 
+def repair_chats(spark: SparkSession, args: Arguments) -> None:
+    """Make user and assistant take turns at the least cost, and report each dialogue's faults."""
+    turns = read_input(spark, args.input, "table of turns", ["conv_id", "turn", "role", "text"])
+    repair = conversation_repair.repair_conversations(turns)
+    repair.messages().write.parquet(table_path(args.output, "messages"))
+    repair.report().write.parquet(table_path(args.output, "report"))
+
+
+def fingerprint(spark: SparkSession, args: Arguments) -> None:
+    """Add each document's Order MinHash fingerprint."""
+    sketch = fingerprints.OrderMinHash(args.kmer_chars, args.tuple_size, args.hashes)
+    fingerprints.fingerprint_documents(_documents(spark, args), sketch).write.parquet(args.output)
+
+
+def whiten(spark: SparkSession, args: Arguments) -> None:
+    """Add each vector's principal components, scaled to a variance of 1."""
+    rows = read_input(spark, args.input, "table of vectors", [args.column])
+    fitted = whitening.fit_whitening(rows, args.components, args.column)
+    whitening.whiten(rows, fitted, args.column).write.parquet(args.output)
+
+
 def write_shards(spark: SparkSession, args: Arguments) -> None:
     """Write the documents as binary token shards in training order."""
     docs, tokenizer = _documents(spark, args), Tokenizer.from_file(args.vocabulary)
@@ -134,6 +158,14 @@ def register(commands: Commands) -> None:
     parser.add_argument("--budget", type=float, default=mixing.MixSettings.budget)
     parser.add_argument("--max-rate", type=float, default=mixing.MixSettings.max_rate)
     command(format_chats).add_argument("--speaker-column", default="role")
+    command(repair_chats)
+    parser, sketch = command(fingerprint), fingerprints.OrderMinHash()
+    parser.add_argument("--kmer-chars", type=int, default=sketch.kmer_chars)
+    parser.add_argument("--tuple-size", type=int, default=sketch.tuple_size)
+    parser.add_argument("--hashes", type=int, default=sketch.n_hashes)
+    parser = command(whiten)
+    parser.add_argument("--column", default="embedding")
+    parser.add_argument("--components", type=int, help="how many to keep (default: all)")
     parser = command(write_shards)
     parser.add_argument("--vocabulary", required=True, help="a .tiktoken, .json or .model file")
     parser.add_argument("--sequence-length", type=int, default=token_shards.SEQUENCE_LENGTH)

@@ -12,6 +12,8 @@ TABLES = {
     "items": {"item_id": ["q"], "text": [prose(0, 12)]},
     "turns": {"conv_id": [1, 1], "turn": [0, 1], "name": ["ana", "bo"], "text": ["Hi", "Yes"]},
     "pages": {"page_id": [1, 2], "url": ["http://a.net/", None], "unwanted": [True, False]},
+    "chats": {"conv_id": [1], "turn": [0], "role": ["user"], "text": ["Hi."]},
+    "vectors": {"embedding": [[0.0], [2.0]]},
     "rules": {"host": ["net"], "path": ["/"], "verdict": ["block"]},
 }
 
@@ -26,6 +28,9 @@ TABLES = {
         ("scan-secrets --input @docs", "start", [7]),
         ("format-chats --input @turns --speaker-column name", "speaker", ["ana", "bo"]),
         ("filter-urls --input @pages --site-rules @rules --labels @pages", "path", ["", "/"]),
+        ("repair-chats --input @chats", "role", ["assistant", "user"]),
+        ("fingerprint --input @docs", "doc_id", [1, 2, 3]),
+        ("whiten --input @vectors", "whitened", [pytest.approx([-1]), pytest.approx([1])]),
     ],
 )
 def test_a_command_writes_its_result(spark, tmp_path, line, column, expected):
@@ -33,4 +38,4 @@ def test_a_command_writes_its_result(spark, tmp_path, line, column, expected):
         pd.DataFrame(columns).to_parquet(tmp_path / name)
     zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
     main(["--conf", zone, *f"{line} --output @out".replace("@", f"{tmp_path}/").split()])
-    assert sorted(pd.read_parquet(tmp_path / "out")[column]) == expected
+    assert sorted(pd.read_parquet(tmp_path / "out")[column].dropna()) == expected
