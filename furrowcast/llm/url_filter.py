@@ -1,15 +1,15 @@
 """Judging URLs by a list of site rules, and by association rules mined from labelled URLs.
 
-Combinations of URL tokens that are frequent among unwanted URLs grow one token at a time, as in
-Apriori. Those with enough support and confidence become rules, and an inverted index from each
-rule's rarest token matches them.
+Spark's FP-growth finds the combinations of URL tokens that are frequent among unwanted URLs. Those
+with enough confidence become rules, and an inverted index from each rule's rarest token matches
+them.
 """
 
 import math
 import string
 from dataclasses import dataclass
-from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from furrowcast.llm.frames import (
     text_or_empty,
     with_fields,
 )
+from furrowcast.sources.tables import task_count
 
 ALLOW, BLOCK = "allow", "block"
 SITE_RULE_SCHEMA = "host string, path string, verdict string"
@@ -70,29 +71,33 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     Rows with a null are ignored and repeated rows count once; without enough unwanted URLs there
     are no rules.
 
-    All tokens of all URLs take part. Only combinations that are frequent and not yet confident are
-    extended, since no other can be part of a rule.
+    All tokens of URLs of any length take part. Three exact steps keep the baskets of FP-growth
+    small: a token that is a rule by itself leaves them, so does one that all wanted URLs have,
+    and tokens that always come together are one item.
     """
     distinct = labelled.select("url", F.col("unwanted").cast("boolean")).dropna().distinct()
     examples = store(distinct.withColumn("tokens", url_tokens(F.col("url"))), "labelled-urls")
-    n_unwanted = examples.where("unwanted").count()
+    n_unwanted, n_wanted = examples.selectExpr("count_if(unwanted)", "count_if(!unwanted)").first()
     min_count = max(1, mining.min_count, math.ceil(mining.min_support * n_unwanted))
 
-    by_token = examples.select("url", "unwanted", F.explode("tokens").alias("token"))
-    frequent = _measured(by_token, "token").where(F.col("support") >= min_count)
-    tokens = store(frequent, "url-tokens")
-    confident = F.col("confidence") >= mining.min_confidence
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
-    undecided = by_token.join(broadcast_if_small(tokens.where(~confident)), "token")
-    by_url = undecided.groupBy("url", "unwanted").agg(rarest_first.alias("tokens"))
-    baskets = store(by_url.drop("url"), "baskets")
-
-    levels = [tokens.withColumn("items", F.array("token")).withColumnRenamed("token", "anchor")]
-    while not (growing := levels[-1].where(~confident)).isEmpty():
-        levels.append(store(_extended(baskets, growing, min_count), "itemsets"))
-    rules = reduce(DataFrame.unionByName, levels).where(confident)
-    items = F.sort_array("items").alias("items")
-    return store(rules.select(items, "anchor", "support", "confidence"), "url-rules")
+    by_token = examples.withColumn("token", F.explode("tokens")).groupBy("token")
+    counted = by_token.agg(
+        F.count("*").alias("n_urls"),
+        F.count_if("unwanted").alias("support"),
+        F.bit_xor(F.xxhash64("url", "unwanted")).alias("item"),
+    )
+    tokens = store(counted.where(F.col("support") >= min_count), "url-tokens")
+    confidence = (F.col("support") / F.col("n_urls")).alias("confidence")
+    confident = confidence >= mining.min_confidence
+    singles = tokens.where(confident).selectExpr("array(token) AS items", "support", "n_urls")
+
+    undecided = tokens.where(~confident & (F.col("n_urls") - F.col("support") < n_wanted))
+    itemsets = _frequent_itemsets(_baskets(examples, undecided), min_count)
+    combined = _spelled_out(_minimal(store(itemsets.where(confident), "itemsets")), undecided)
+    rules = singles.unionByName(combined).select(
+        F.sort_array("items").alias("items"), F.expr("items[0] AS anchor"), "support", confidence
+    )
+    return store(rules, "url-rules")
 
 
 def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -104,6 +109,8 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
 
     A null URL, or one without ://, has an empty host and path and is allowed. A site rule's null
     path is empty, and one without a host or with another verdict than these two is ignored.
+    URLs of any length are read whole, and a repeated page gets its verdict each time. Other
+    columns are passed on, unless they are named like a result column.
     """
     page = F.struct(pages["page_id"].alias("id"), pages["url"].alias("url"))
     urls = pages.select(page.alias("page"), "url")
@@ -124,7 +131,9 @@ def filter_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
         mined_rule=found["mined"]["items"],
         confidence=found["mined"]["confidence"],
     )
-    return with_fields(pages, judged, pages.join(found, page == found["page"], "left"))
+    # The matches grow with the pages, so Spark is kept from broadcasting them.
+    joined = pages.join(found.hint("merge"), page == found["page"], "left")
+    return with_fields(pages, judged, joined)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -134,38 +143,61 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
-def _measured(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n_urls"),
-        F.count_if("unwanted").alias("support"),
-        (F.count_if("unwanted") / F.count("*")).alias("confidence"),
+def _baskets(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each labelled URL's items, if it has several. An item is a struct that sorts rarest first."""
+    by_token = examples.select("url", "unwanted", F.explode("tokens").alias("token"))
+    items = F.sort_array(F.collect_set(F.struct("n_urls", "item"))).alias("tokens")
+    by_url = by_token.join(broadcast_if_small(tokens), "token").groupBy("url", "unwanted")
+    return store(by_url.agg(items).where(F.size("tokens") > 1).drop("url"), "baskets")
+
+
+def _frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
+    """The `items` that `min_count` unwanted URLs share, with their `support` and all `n_urls`."""
+    unwanted = baskets.where("unwanted")
+    if (n_baskets := unwanted.count()) < min_count:
+        return unwanted.limit(0).selectExpr("tokens AS items", "0L AS support", "1L AS n_urls")
+    miner = FPGrowth(
+        itemsCol="tokens",
+        minSupport=(min_count - 0.5) / n_baskets,
+        numPartitions=task_count(baskets.sparkSession),
     )
+    mined = miner.fit(unwanted).freqItemsets.where(F.size("items") > 1)
+    indexed = mined.selectExpr("sort_array(items) items", "array_min(items) anchor", "freq support")
+    frequent = store(indexed, "frequent-itemsets")
 
+    wanted = baskets.where("NOT unwanted").groupBy("tokens").agg(F.count("*").alias("n_urls"))
+    counts = _matches(wanted, frequent).select("items", "support", "n_urls")
+    counts = counts.union(frequent.select("items", "support", "support"))
+    return counts.groupBy("items", "support").agg(F.sum("n_urls").alias("n_urls"))
 
-def _extended(baskets: DataFrame, growing: DataFrame, min_count: int) -> DataFrame:
-    """The frequent itemsets of one more token, all of whose parts are `growing`. Rarest first.
 
-    Each item must also rule out a wanted URL that the others let in. Otherwise any rule with these
-    items is as confident without that one, so tokens that always come together are never combined.
-    """
-    tokens, items = F.col("tokens"), F.col("items")
-    after = F.array_position(tokens, F.element_at(items, -1)).cast("int") + 1
-    longer = (
-        _matches(baskets, growing.select("items", "anchor"))
-        .withColumn("token", F.explode(F.slice(tokens, after, F.size(tokens))))
-        .select("unwanted", "anchor", F.concat(items, F.array("token")).alias("items"))
+def _minimal(itemsets: DataFrame) -> DataFrame:
+    """The stored itemsets that hold no other."""
+    indexed = itemsets.selectExpr("items", "items[0] AS anchor")
+    nested = _matches(itemsets.selectExpr("items AS tokens"), indexed).where("tokens != items")
+    return itemsets.join(nested.selectExpr("tokens AS items").distinct(), "items", "left_anti")
+
+
+def _spelled_out(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each itemset once for every way to pick one token of each of its items, rarest first."""
+    members = tokens.groupBy(F.struct("n_urls", "item").alias("item")).agg(
+        F.collect_list("token").alias("members")
     )
-    frequent = _measured(longer, "items", "anchor").where(F.col("support") >= min_count)
-    n_wanted = F.col("n_urls") - F.col("support")
-    parts = F.transform(items, lambda item: F.array_remove(items, item))
+
+    def extended(picks: Column, options: Column) -> Column:
+        def with_each_option(some: Column) -> Column:
+            return F.transform(options, lambda token: F.array_append(some, token))
+
+        return F.flatten(F.transform(picks, with_each_option))
+
+    choices = F.sort_array(F.collect_list(F.struct("item", "members")))["members"]
+    picks = F.aggregate(choices, F.expr("CAST(array(array()) AS array<array<string>>)"), extended)
     return (
-        frequent.withColumn("part", F.explode(parts))
-        .join(growing.select(items.alias("part"), n_wanted.alias("wanted_by_part")), "part")
-        .where(n_wanted < F.col("wanted_by_part"))
-        .groupBy(*frequent.columns)
-        .count()
-        .where(F.col("count") == F.size(items))
-        .drop("count")
+        itemsets.withColumn("item", F.explode("items"))
+        .join(members, "item")
+        .groupBy(*itemsets.columns)
+        .agg(picks.alias("picks"))
+        .select(F.explode("picks").alias("items"), "support", "n_urls")
     )
 
 
