@@ -6,16 +6,17 @@ users with names, and the loss mask covers what the assistant says.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrowcast.llm.frames import broadcast_if_small, named_struct, store, text_or_empty
+from furrowcast.llm.frames import named_struct, text_or_empty
+from furrowcast.operators.series import add_series_features, earlier_maximum, running_count
+from furrowcast.operators.skew import sample_cuts
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-SEGMENT_TURNS = 1024
 
-_TIE_CELL_BITS = 20
+_ORDER = ["is_unnumbered", "turn", "tie"]
 
 
 @dataclass(frozen=True)
@@ -42,36 +43,38 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = SEGMENT_TURNS,
+    segment_turns: int | None = None,
 ) -> DataFrame:
     """One example for each participant of each dialogue in (conv_id, turn, `speaker`, text).
 
-    Returns conv_id, segment, part, speaker, n_turns, text and `loss_spans`: the characters,
+    Returns conv_id, segment, speaker, n_turns, text and `loss_spans`: the characters,
     counted from 0 and without their `stop`, of the speaker's messages and their end markers.
     The speaker `system` keeps that role and is never a participant.
 
-    No example grows without bound: a dialogue starts a new `segment` at each multiple of
-    `segment_turns` in its turn numbers, and where ties crowd a segment, a new `part` after about
-    that many messages. Every message is in exactly one of them.
+    A dialogue is rendered whole, as segment 0, so it must fit into one row. For longer ones, set
+    `segment_turns`: every so many messages then make a segment, however they are numbered, and
+    are rendered by a task of their own. Each later segment opens with the last system message.
 
     Repeated rows count once, and other ties are ordered by a hash of their content. Null turns
-    close segment 0, a null text is empty, a null or blank speaker is `unknown`, and rows without
-    a conv_id form one dialogue. Other columns are ignored.
+    come last, a null text is empty, a null or blank speaker is `unknown`, and rows without a
+    conv_id form one dialogue. Other columns are ignored.
     """
+    if segment_turns is not None and segment_turns < 1:
+        raise ValueError(f"A segment needs at least one turn, got {segment_turns}")
     name = F.regexp_replace(F.trim(F.col(speaker).cast("string")), r"\s+", "_")
     messages = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("content"),
-    ).withColumn("tie", F.xxhash64("speaker", "content"))
-
-    ordered = F.struct(F.isnull("turn").alias("last"), "turn", "tie", "speaker", "content")
-    dialogues = (
-        _with_segments(messages, segment_turns)
-        .groupBy("conv_id", "segment", "part")
-        .agg(F.sort_array(F.collect_set(ordered)).alias("messages"))
-    )
+    ).withColumns({"is_unnumbered": F.isnull("turn"), "tie": F.xxhash64("speaker", "content")})
+
+    if segment_turns:
+        placed = _in_segments(messages, segment_turns)
+    else:
+        placed = messages.withColumns({"segment": F.lit(0).cast("long"), "message": _message()})
+    in_order = F.sort_array(F.collect_set("message")).alias("messages")
+    dialogues = placed.groupBy("conv_id", "segment").agg(in_order)
     participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
     rendered = F.transform("messages", lambda said: _rendered(said, F.col("speaker"), template))
     return (
@@ -80,7 +83,6 @@ def rotate_perspectives(
         .select(
             "conv_id",
             "segment",
-            "part",
             "speaker",
             F.size("messages").cast("long").alias("n_turns"),
             F.array_join("messages.text", "").alias("text"),
@@ -89,24 +91,25 @@ def rotate_perspectives(
     )
 
 
-def _with_segments(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """Add `segment` and `part`. Parts are found on counts, so that texts are shuffled only once."""
-    cell = F.struct("conv_id", "turn", F.shiftright("tie", 64 - _TIE_CELL_BITS).alias("ties"))
-    segment = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(0))
-    placed = messages.withColumns({"cell": cell, "segment": segment})
+def _message() -> Column:
+    return F.struct(*_ORDER, "speaker", "content")
 
-    in_order = Window.partitionBy("cell.conv_id", "segment").orderBy(
-        F.asc_nulls_last("cell.turn"), "cell.ties"
-    )
-    before = F.sum("size").over(in_order) - F.col("size")
-    later_parts = (
-        placed.groupBy("cell", "segment")
-        .agg(F.count_distinct("tie").alias("size"))
-        .select("cell", F.floor(before / segment_turns).alias("part"))
-        .where("part > 0")
+
+def _in_segments(messages: DataFrame, segment_turns: int) -> DataFrame:
+    """Each `message` with its `segment`, and again for each segment that it is to open."""
+    features = {
+        "position": running_count(F.lit(True)),
+        "instruction": earlier_maximum(F.when(F.col("speaker") == SYSTEM, _message())),
+    }
+    cuts = sample_cuts(messages, ["conv_id", *_ORDER])
+    ranked = add_series_features(messages.distinct(), ["conv_id"], _ORDER, features, cuts)
+    n_before = F.col("position") - 1
+    opening = F.when(n_before % segment_turns == 0, F.col("instruction"))
+    return ranked.select(
+        "conv_id",
+        F.floor(n_before / segment_turns).alias("segment"),
+        F.explode(F.array_compact(F.array(opening, _message()))).alias("message"),
     )
-    parts = broadcast_if_small(store(later_parts, "dialogue-parts"))
-    return placed.join(parts, "cell", "left").fillna({"part": 0})
 
 
 def _rendered(message: Column, assistant: Column, template: ChatTemplate) -> Column:
