@@ -20,8 +20,9 @@ from furrowcast.llm.frames import text_or_empty
 
 # The pieces within which byte-level tokenizers merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_WORD_BYTES = 16_384
 
+# The same pieces. Taking white space in strides keeps a very long run off the matcher's stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*+\s+(?!\S)")
 # No word holds this, since words are cut at each space after a visible ASCII character.
 _WORD_SEPARATOR = "! !"
 _SLICE_BYTES = 6 << 20
@@ -134,11 +135,7 @@ class PieceTokenizer(Tokenizer):
 
 
 class RankTokenizer(Tokenizer):
-    """A byte-level BPE vocabulary in the .tiktoken format. Decoding gives a text back exactly.
-
-    Merging takes quadratic time, so a run of more than MAX_WORD_BYTES without a space is encoded
-    in parts.
-    """
+    """A byte-level BPE vocabulary in the .tiktoken format. Decoding gives a text back exactly."""
 
     @cached_property
     def n_ids(self) -> int:
@@ -153,7 +150,7 @@ class RankTokenizer(Tokenizer):
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
             "corpus",
-            pat_str=SPLIT_PATTERN,
+            pat_str=_STRIDING_PATTERN,
             mergeable_ranks=self.ranks(),
             special_tokens={_WORD_SEPARATOR: self.end_id},
         )
@@ -184,17 +181,4 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 127)
     is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge)
-    overlong = np.flatnonzero(np.diff(edges) > MAX_WORD_BYTES)
-    for start, stop in zip(edges[overlong].tolist(), edges[overlong + 1].tolist()):
-        while stop - start > MAX_WORD_BYTES:
-            start += _last_edge(data[start : start + MAX_WORD_BYTES].tobytes())
-            is_edge[start] = True
-    return np.flatnonzero(is_edge) if len(overlong) else edges
-
-
-def _last_edge(part: bytes) -> int:
-    """Where to cut: before the last space that follows a word, or else between characters."""
-    text = part.decode(errors="ignore")
-    head = text.rpartition(" ")[0].rstrip() or text
-    return len(head.encode()) or len(part)
+    return np.flatnonzero(is_edge)

@@ -1,5 +1,8 @@
 import base64
+import json
+import math
 import os
+import struct
 from collections import Counter
 from pathlib import Path
 
@@ -8,6 +11,7 @@ import pytest
 import sentencepiece
 import tiktoken
 import tokenizers
+import xxhash
 from pyspark.sql import functions as F
 
 from furrowcast.llm import queries
@@ -79,10 +83,20 @@ def test_ids_equal_those_of_encoding_each_whole_text(spark, tokenizer, plain):
     assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == expected
 
 
-def test_endless_words_round_trip(spark, tokenizer, plain):
-    texts = ["a" * 300_000, " " * 300_000, "雨é" * 50_000]
+def test_long_stretches_without_a_space_get_the_ids_of_the_whole_text(spark, tokenizer, plain):
+    words = prose("list", 8000).split()
+    minified = json.dumps([{"word": word, "n": len(word)} for word in words], separators=",:")
+    texts = ["\n".join(words), minified, "a" * 300_000, " " * 300_000, "雨é" * 50_000]
+    texts += [f"a{chr(10) * length}{end}" for length in range(254, 261) for end in ("", "b")]
     found = values_of(spark, texts, "string", tokenizer.token_bytes(F.col("x")))
-    assert [plain.decode(np.frombuffer(ids, "<u2")[:-1].tolist()) for ids in found] == texts
+    ids = [np.frombuffer(packed, "<u2")[:-1].tolist() for packed in found]
+    assert ids == [*map(plain.encode_ordinary, texts)] and [*map(plain.decode, ids)] == texts
+
+
+def test_more_white_space_than_the_plain_encoder_can_match_round_trips(spark, tokenizer, plain):
+    text = "a" + " \n" * 800_000 + "b"
+    (packed,) = values_of(spark, [text], "string", tokenizer.token_bytes(F.col("x")))
+    assert plain.decode(np.frombuffer(packed, "<u2")[:-1].tolist()) == text
 
 
 def test_a_large_vocabulary_takes_four_bytes_per_id(spark):
@@ -147,6 +161,36 @@ def test_the_shards_hold_every_text_at_a_fixed_stride(spark, folder, plain):
         assert row.doc_starts == [0, *np.flatnonzero(ids[: row.n_tokens - 1] == plain.n_vocab) + 1]
 
 
+def spark_hash(*parts: bytes) -> int:
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
+def direct_slot(number, size, key):
+    side = math.isqrt(size - 1) + 1
+    while True:
+        for turn in range(8):
+            left, right = divmod(number, side)
+            noise = spark_hash(key.encode(), struct.pack("<i", turn), struct.pack("<q", right))
+            number = right * side + (left + noise) % side
+        if number < size:
+            return number
+
+
+def test_slots_and_bytes_equal_a_plain_version(spark, tokenizer, plain, tmp_path):
+    rows = ROWS[:60]
+    write_token_shards(documents(spark, rows), tokenizer, str(tmp_path / "s"), 32, 50, key="k")
+    ordered = sorted(rows, key=lambda row: spark_hash(struct.pack("<q", row[0]), row[1].encode()))
+    ids = [n for _, text in ordered for n in [*plain.encode_ordinary(text), tokenizer.end_id]]
+    sequences = np.array(ids + [tokenizer.end_id] * (-len(ids) % 32), "<u2").reshape(-1, 32)
+    slots = [direct_slot(number, len(sequences), "k") for number in range(len(sequences))]
+    placed = sequences[np.argsort(slots)]
+    expected = [placed[first : first + 50].tobytes() for first in range(0, len(placed), 50)]
+    assert shard_bytes(tmp_path / "s") == expected
+
+
 def test_reading_resumes_at_any_slot(spark, folder):
     everything = b"".join(shard_bytes(folder))
     for slot in (0, 99, 100, 257, 10**6):
