@@ -40,9 +40,11 @@ _KEY_CHAR = "[A-Za-z0-9_+/-]"
 _KEY_LIKE = (
     f"(?<!{_KEY_CHAR})(?={_KEY_CHAR}{{16}})(?={_KEY_CHAR}*?(?:[0-9]|[a-z][A-Z])){_KEY_CHAR}++"
 )
-# Any value after = or :, but for the rest of an address.
-_ASSIGNED = r"""(?=[^\s"'=]{8})(?<=[=:] ?["']?)(?!//)[^\s"',;<>=]{8,}+"""
-_CANDIDATE = f"(?<![A-Za-z0-9])(?:{_ASSIGNED}|{_KEY_LIKE})(?:={{1,2}}(?![\\w\"']))?"
+# What may stand between a = or : and its value. A match includes this, but its candidate does not.
+_LEAD_IN = r""">?[ \t]*+["']?+"""
+# An assigned value of any length, but for the rest of an address.
+_ASSIGNED = rf"""(?<=[=:]){_LEAD_IN}(?!//)[^\s"',;<>=]++"""
+_MATCH = f"(?<![A-Za-z0-9])(?:{_ASSIGNED}|{_KEY_LIKE})(?:={{1,2}}(?![\\w\"']))?"
 
 _FINDING = ["path", "before", "candidate", "after"]
 
@@ -59,23 +61,24 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Strings that may be credentials: doc_id, path, start, stop, before, candidate and after.
 
     Offsets count characters from 0, without the `stop`. `before` and `after` are the neighbouring
-    CONTEXT_CHARS. A null text has no candidates, a null or absent path is empty, and repeated rows
-    are reported once. Other columns are ignored.
+    CONTEXT_CHARS, or fewer where candidates stand close together. Texts of any length are searched
+    whole. A null text has no candidates, a null or absent path is empty, and repeated rows are
+    reported once. Other columns are ignored.
     """
     text, reach = F.col("text"), F.lit(CONTEXT_CHARS)
-    # Each gap between candidates, with the candidate that follows it; the last one has none.
+    # Each gap between matches, with the match that follows it; the last one has none.
     steps = F.zip_with(
-        F.split(text, _CANDIDATE),
-        F.regexp_extract_all(text, F.lit(_CANDIDATE), 0),
-        lambda gap, candidate: named_struct(
-            candidate=candidate,
-            n_chars=F.length(F.concat_ws("", gap, candidate)),
-            opening=F.left(F.concat_ws("", gap, candidate), reach),
-            lead=F.right(gap, reach),
+        F.split(text, _MATCH),
+        F.regexp_extract_all(text, F.lit(_MATCH), 0),
+        lambda gap, match: named_struct(
+            candidate=F.regexp_replace(match, f"^{_LEAD_IN}", ""),
+            n_chars=F.length(F.concat_ws("", gap, match)),
+            opening=F.left(F.concat_ws("", gap, match), reach),
+            lead=F.right(F.concat_ws("", gap, F.regexp_extract(match, _LEAD_IN, 0)), reach),
         ),
     )
     where = F.col(path).cast("string") if path in docs.columns else F.lit(None)
-    keyed = docs.where(text.rlike(_CANDIDATE)).select(
+    keyed = docs.where(text.rlike(_MATCH)).select(
         "doc_id", text_or_empty(where).alias("path"), F.hash(text).alias("variant"), text
     )
     document = ["doc_id", "path", "variant"]
@@ -121,7 +124,7 @@ def finding_features(dictionary: Sequence[str]) -> dict[str, Column]:
         "dictionary_coverage": share(words, F.lower(candidate)),
         "in_settings_path": path.rlike(_SETTINGS_PATHS),
         "in_harmless_path": path.rlike(_HARMLESS_PATHS),
-        "is_assigned": before.rlike(r"""[=:] ?["']?\z"""),
+        "is_assigned": before.rlike(rf"[=:]{_LEAD_IN}\z"),
         "after_secret_word": before.rlike(rf"(?:{_SECRET_WORDS})\w*(?:\W+\w+)?\W*\z"),
         "after_harmless_word": before.rlike(rf"{harmless}(?:\W+\w+)?\W*\z"),
         "before_harmless_word": after.rlike(rf"\A\W*(?:\w+\W+)?{harmless}"),

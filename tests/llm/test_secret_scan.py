@@ -71,6 +71,75 @@ def test_candidates_have_exact_offsets_and_neighbours(spark):
     assert (found[1].before, found[2].after) == ("SERVICE_2_ACCESS_KEY=", f" then {KEY}==, end")
 
 
+ASSIGNMENTS = [
+    'password = "h7!Kq2x"',
+    'password  =  "Tr0ub4dor&3x"',
+    "password:\tTr0ub4dor&3x",
+    "'password' => 'Tr0ub4dor&3x',",
+    f"pin ={' ' * 500}7",
+]
+
+
+def test_assigned_values_are_candidates_at_any_length_and_spacing(spark):
+    found = find_candidates(documents(spark, enumerate(ASSIGNMENTS))).orderBy("doc_id").collect()
+    assert [row.candidate for row in found] == ["h7!Kq2x", *["Tr0ub4dor&3x"] * 3, "7"]
+
+
+def direct_spans(text):
+    """Where the candidates lie, found by walking the text without a pattern."""
+    alphanumeric = set(string.ascii_letters + string.digits)
+    key_chars, enders = alphanumeric | set("_+/-"), set(string.whitespace + "\"',;<>=")
+
+    def end_of_run(at, belongs):
+        while at < len(text) and belongs(text[at]):
+            at += 1
+        return at
+
+    def span_at(at):
+        before = text[at - 1] if at else ""
+        if before in ("=", ":"):
+            start = end_of_run(at + (text[at] == ">"), " \t".__contains__)
+            start += text[start : start + 1] in ('"', "'")
+            stop = end_of_run(start, lambda char: char not in enders)
+            if stop > start and not text.startswith("//", start):
+                return start, stop
+        run = text[at : end_of_run(at, key_chars.__contains__)]
+        has_hump = any(a.islower() and b.isupper() for a, b in zip(run, run[1:]))
+        if before not in key_chars and len(run) >= 16 and (has_hump or any(map(str.isdigit, run))):
+            return at, at + len(run)
+
+    at = 0
+    while at < len(text):
+        start, at = span_at(at) or (None, at + 1)
+        if start is not None:
+            for padding in ("==", "="):
+                follower = text[at + len(padding) : at + len(padding) + 1]
+                if text.startswith(padding, at) and follower not in alphanumeric | set("_\"'"):
+                    at += len(padding)
+                    break
+            yield start, at
+
+
+def test_candidates_and_their_shapes_equal_a_plain_scan(spark):
+    draw = random.Random(4)
+    parts = [*"==::> \t\n\"',/é", "//", "ab", "Z9", "token", KEY]
+    texts = ["".join(draw.choices(parts, k=25)) for _ in range(400)] + ASSIGNMENTS
+    described = find_candidates(documents(spark, enumerate(texts)))
+    found = described.withColumns(finding_features(["token"])).orderBy("doc_id", "start").collect()
+    expected = [(n, *span) for n, text in enumerate(texts) for span in direct_spans(text)]
+    assert [(row.doc_id, row.start, row.stop) for row in found] == expected
+
+    classes = string.ascii_uppercase, string.ascii_lowercase, string.digits
+    for row in found:
+        text, value = texts[row.doc_id], row.candidate
+        assert text[row.start - len(row.before) : row.stop + len(row.after)] == "".join(row[4:7])
+        kinds = [[char in chars for chars in classes] for char in value]
+        n_changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
+        counts = np.array([n_changes, sum(map(str.isdigit, value)), 5 * value.count("token")])
+        shares = [row.transition_rate, row.digit_share, row.dictionary_coverage]
+        assert shares == pytest.approx(counts / len(value)) and row.length == len(value)
+
+
 def test_features_of_a_finding(spark):
     row = ("docs/a.md", 'the Token = "', "getUser_42qz", '" (sha1)', None)
     finding = local_frame(spark, [row], FINDINGS)
