@@ -105,7 +105,8 @@ def find_contamination(
 
     Null and wordless texts match nothing. Benchmark rows with equal ids, or with null ones, are
     one item. A benchmark of more than `pass_bytes` is searched in several passes over the corpus,
-    so that no more than about that much of it is ever held in memory.
+    so that no more than about that much of it is ever held in memory. A text of any length is
+    searched whole.
     """
     if window_words < 1:
         raise ValueError(f"A window needs at least one word, got {window_words}")

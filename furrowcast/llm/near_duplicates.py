@@ -143,7 +143,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and
     `component_id` is the smallest id that links lead to; it is null only if all those ids are.
-    Null and wordless texts share the fingerprint 0 and so form a group.
+    Null and wordless texts share the fingerprint 0 and so form a group. Every shingle votes,
+    however long the text is.
     """
     members = _members(docs, shingle_words)
     cuts = sample_cuts(members, ["fingerprint", "node"])

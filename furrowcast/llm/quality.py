@@ -74,7 +74,8 @@ def apply_quality_rules(
     equal an earlier one, and `n_repeat_words` the words inside any three-word window that occurs
     more than once. A null measure fails no rule. Ratios of nothing are null, so a null or empty
     text fails by its length alone. Stop words of all listed languages count, since texts mix them,
-    and their count is null where `lang` is absent, null or not listed.
+    and their count is null where `lang` is absent, null or not listed. A text of any length is
+    measured whole.
     """
     rules = [Threshold(*row) for row in thresholds]
     if unknown := {rule.measure for rule in rules} - {*COUNTS, *RATIOS}:
