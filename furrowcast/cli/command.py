@@ -26,8 +26,16 @@ def add_transport_arguments(parser: argparse.ArgumentParser) -> None:
     """Add the options that `transport` reads."""
     parser.add_argument("--tasks", type=int, help="fetching tasks (default: one per core)")
     parser.add_argument("--tasks-per-host", type=int, default=HttpTransport.tasks_per_host)
+    parser.add_argument(
+        "--requests-per-task",
+        type=int,
+        default=HttpTransport.requests_per_task,
+        help="the most that a task requests before its answers are stored",
+    )
 
 
 def transport(args: Arguments) -> HttpTransport:
     """The way of fetching that the command line asks for."""
-    return HttpTransport(args.tasks, tasks_per_host=args.tasks_per_host)
+    return HttpTransport(
+        args.tasks, tasks_per_host=args.tasks_per_host, requests_per_task=args.requests_per_task
+    )

@@ -30,7 +30,10 @@ class RecordedArchive:
     """A transport that answers with a site's newest recorded response that covers the range."""
 
     responses: DataFrame
-    requests_per_commit: int | None = None
+
+    def commits_needed(self, requests: DataFrame) -> int:
+        """One, as for any recording."""
+        return 1
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         # Once each recorded range is there only once, the calendar bounds the pairs of a site.

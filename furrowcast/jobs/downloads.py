@@ -1,6 +1,12 @@
-"""Downloading the photos of an observation list into a store, in runs that can be resumed."""
+"""Downloading the photos of an observation list into a store, in runs that can be resumed.
+
+A run first asks for the first link of every name, and then for the other links of the names that
+failed. Both passes are sliced by a hash of the link. So all names that share a link meet its answer
+in one slice, and no slice reads the bytes of another.
+"""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +17,9 @@ from furrowcast.operators.ranking import earliest_rows, first_rows
 from furrowcast.operators.skew import Cuts, salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import join_path
-from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
+from furrowcast.sources.scratch import materialize, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, read_if_present
-from furrowcast.sources.transport import HttpTransport, Transport, commit_size, succeeded
+from furrowcast.sources.transport import HttpTransport, Transport, succeeded
 
 PHOTO_TIMEOUT_S = 30
 
@@ -23,7 +29,7 @@ STORE_SCHEMA = """
 """
 _LINK = ["image_url", "file_name"]
 _BY_NAME, _BY_LINK = ["file_name", "line_no"], ["image_url", "line_no"]
-_ANSWER_SCHEMA = "image_url string, http_status int, content binary, error string"
+_ANSWER_SCHEMA = "image_url string, http_status int, content binary, error string, run_id string"
 
 
 def wanted_downloads(observations: DataFrame) -> DataFrame:
@@ -47,85 +53,140 @@ def download_images(
 ) -> DataFrame:
     """Store the photo of each of the first `limit` linked lines, unless its name is stored.
 
-    Each name keeps its first success in line order. The store is only ever appended to, in
-    slices, so a stopped run loses little. Returns one row per line whose `status` is 'saved',
-    'skipped' or 'failed'; failures also go, with their cause, to `output`/failures/run=`run_name`.
+    Each name keeps its first success in line order, and a run requests a link at most once. The
+    store is only ever appended to, in the slices that the transport asks for, so a stopped run
+    loses little. Returns one row per line whose `status` is 'saved', 'skipped' or 'failed';
+    failures also go, with their cause, to `output`/failures/run=`run_name`.
     """
-    spark, run_id = observations.sparkSession, uuid.uuid4().hex
-    lines = wanted_downloads(observations)
-    if limit is not None:
-        lines = first_rows(lines, ["line_no"], limit)
-    links = earliest_rows(lines, _LINK, ["line_no"])
-    name_cuts = sample_cuts(lines, _BY_NAME)
-    pending = _pending(links, read_store(spark, output), name_cuts)
-
-    # What one slice learns about a link that several names share serves all later slices.
-    shared = materialize(pending.groupBy("image_url").count().where("count > 1"), "shared-links")
-    shared_path = scratch_path(spark, "shared-answers")
-    refusals_path = scratch_path(spark, "download-failures")
-    for asked in stored_slices(pending, "file_name", commit_size(transport, spark)):
-        with scratch_scope(spark):
-            cuts = sample_cuts(asked, _LINK)
-            known = read_if_present(spark, shared_path, _ANSWER_SCHEMA)
-            fresh = _fetch(asked, known, transport, cuts)
-            files = _first_successes(asked, fresh.unionByName(known), cuts)
-            append_parquet(files.withColumn("run_id", F.lit(run_id)), join_path(output, "files"))
-            append_parquet(fresh.where(~succeeded()).drop("content"), refusals_path)
-            append_parquet(fresh.join(shared, "image_url", "left_semi"), shared_path)
-
-    statuses = _line_statuses(lines, read_store(spark, output), run_id, name_cuts)
+    spark, lines = observations.sparkSession, _first_lines(observations, limit)
+    name_cuts, link_cuts = sample_cuts(lines, _BY_NAME), sample_cuts(lines, _BY_LINK)
+    run = _Run(spark, output, transport, link_cuts, uuid.uuid4().hex)
+
+    pending = materialize(_pending_links(lines, output, name_cuts), "pending-links")
+    run.save_first_links(pending)
+    fallbacks = materialize(_unsaved(pending.where("NOT is_first"), output, name_cuts), "fallbacks")
+    if not fallbacks.isEmpty():
+        run.fetch_fallbacks(fallbacks)
+        run.save_fallbacks(fallbacks)
+
+    statuses = _line_statuses(lines, read_store(spark, output), run.id, name_cuts)
     report = materialize(statuses, "line-statuses")
-    causes = read_if_present(spark, refusals_path, _ANSWER_SCHEMA).drop("content")
     failed = report.where("status = 'failed'").select(*lines.columns)
-    failures = salted_join(failed, causes, ["image_url"], sample_cuts(failed, _BY_LINK))
-    failures_path = join_path(output, "failures", f"run={run_name or run_id}")
+    failures = salted_join(failed, run.refusals(), ["image_url"], link_cuts)
+    failures_path = join_path(output, "failures", f"run={run_name or run.id}")
     set_aside(failures, failures_path, "Failed downloads", "image_url", "http_status", "error")
     return report.drop("image_url")
 
 
-def _pending(links: DataFrame, store: DataFrame, cuts: Cuts) -> DataFrame:
-    stored = store.select("file_name", F.lit(True).alias("stored"))
-    marked = salted_join(links, stored, ["file_name"], cuts, "left")
-    return marked.where("stored IS NULL").drop("stored")
+def planned_host_loads(
+    observations: DataFrame,
+    output: str,
+    limit: int | None = None,
+    transport: HttpTransport = HttpTransport(),
+) -> DataFrame:
+    """What `download_images` would ask of each host if no request failed. Nothing is requested."""
+    lines = _first_lines(observations, limit)
+    unsaved = _unsaved(lines, output, sample_cuts(lines, _BY_NAME))
+    return transport.host_loads(_requests(earliest_rows(unsaved, ["file_name"], ["line_no"])))
 
 
-def _fetch(links: DataFrame, known: DataFrame, transport: Transport, cuts: Cuts) -> DataFrame:
-    """Ask for the first link of every name, then for the other links of the names that failed.
+@dataclass(frozen=True)
+class _Run:
+    """One run's writes to `output`. `cuts` split a link that stands behind very many names.
 
-    A link is requested once however many names share it, and not at all if its answer is `known`.
-    Answers are stored before anything uses them, so that no later step can cause a second request.
+    Beside the files, `output`/answers keeps the refusals, and the bytes of links that some name
+    may have to fall back on.
     """
 
-    def ask(wanted: DataFrame, answered: DataFrame) -> DataFrame:
-        new = wanted.select("image_url").distinct().join(answered, "image_url", "left_anti")
-        answers = transport(new.toDF("url"), PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
-        return materialize(answers, "photo-answers")
+    spark: SparkSession
+    output: str
+    transport: Transport
+    cuts: Cuts
+    id: str
+
+    def save_first_links(self, pending: DataFrame) -> None:
+        """Ask for each name's first link, and save the successes slice by slice."""
+        n_commits = self.transport.commits_needed(_requests(pending.where("is_first")))
+        for links in stored_slices(pending, ["image_url"], n_commits):
+            with scratch_scope(self.spark):
+                firsts = links.where("is_first")
+                # Stored before anything uses them, so that no step can cause a second request.
+                answers = materialize(self._ask(_requests(firsts)), "photo-answers")
+                successes = answers.where(succeeded())
+                later = links.where("NOT is_first").select("image_url").distinct()
+                spares = successes.join(later, "image_url", "left_semi")
+                self._keep(answers.where(~succeeded()).unionByName(spares))
+                self._save(firsts, successes)
+
+    def fetch_fallbacks(self, fallbacks: DataFrame) -> None:
+        """Ask for the links that this run has not seen refused, and whose bytes are not kept."""
+        known = self._answers().where(succeeded() | (F.col("run_id") == self.id))
+        unknown = fallbacks.select("image_url").distinct().join(known, "image_url", "left_anti")
+        requests = materialize(unknown.toDF("url"), "fallback-requests")
+        for asked in stored_slices(requests, ["url"], self.transport.commits_needed(requests)):
+            self._keep(self._ask(asked))
+
+    def save_fallbacks(self, fallbacks: DataFrame) -> None:
+        """Save each name's first link whose bytes are kept, reading only the runs that have one."""
+        kept = self._answers().where(succeeded())
+        holders = kept.groupBy("image_url").agg(F.min("run_id").alias("run_id"))
+        answered = salted_join(fallbacks, holders, ["image_url"], self.cuts)
+        winners = materialize(earliest_rows(answered, ["file_name"], ["line_no"]), "winning-links")
+        if runs := [row.run_id for row in winners.select("run_id").distinct().collect()]:
+            wanted = winners.select("image_url", "run_id").distinct()
+            needed = kept.where(F.col("run_id").isin(runs)).join(wanted, wanted.columns)
+            self._save(winners, needed)
+
+    def refusals(self) -> DataFrame:
+        """The links that failed in this run, with their status and error."""
+        own = self._answers().where((F.col("run_id") == self.id) & ~succeeded())
+        return own.select("image_url", "http_status", "error")
+
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        return self.transport(requests, PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
+
+    def _answers(self) -> DataFrame:
+        return read_if_present(self.spark, join_path(self.output, "answers"), _ANSWER_SCHEMA)
+
+    def _keep(self, answers: DataFrame) -> None:
+        added = {"content": F.when(succeeded(), F.col("content")), "run_id": F.lit(self.id)}
+        append_parquet(answers.withColumns(added), join_path(self.output, "answers"), ["run_id"])
+
+    def _save(self, links: DataFrame, successes: DataFrame) -> None:
+        content = F.coalesce("content", F.lit(b""))
+        files = successes.select(
+            "image_url",
+            F.octet_length(content).cast("long").alias("size_bytes"),
+            F.sha2(content, 256).alias("sha256"),
+            content.alias("content"),
+            F.lit(self.id).alias("run_id"),
+        )
+        named = links.select("file_name", F.col("id").cast("string"), "line_no", "image_url")
+        saved = salted_join(named, files, ["image_url"], self.cuts)
+        append_parquet(saved, join_path(self.output, "files"))
+
+
+def _first_lines(observations: DataFrame, limit: int | None) -> DataFrame:
+    lines = wanted_downloads(observations)
+    return lines if limit is None else first_rows(lines, ["line_no"], limit)
+
 
-    first_links = earliest_rows(links, ["file_name"], ["line_no"])
-    first = ask(first_links, known)
-    answered = first.unionByName(known)
-    unlucky = _answered_by(first_links, answered.where(~succeeded()), cuts)
-    return first.unionByName(ask(links.join(unlucky, "file_name", "left_semi"), answered))
+def _pending_links(lines: DataFrame, output: str, name_cuts: Cuts) -> DataFrame:
+    """Each distinct link of the names that are not stored, and whether it `is_first` for one."""
+    links = _unsaved(earliest_rows(lines, _LINK, ["line_no"]), output, name_cuts)
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
+    joined = salted_join(links, firsts, ["file_name"], name_cuts)
+    return joined.selectExpr(*lines.columns, "line_no = first_line AS is_first")
 
 
-def _answered_by(links: DataFrame, answers: DataFrame, cuts: Cuts) -> DataFrame:
-    """The links that have one of the answers. A placeholder may stand behind very many names."""
-    return salted_join(links, answers.select("image_url"), ["image_url"], cuts)
+def _unsaved(links: DataFrame, output: str, name_cuts: Cuts) -> DataFrame:
+    stored = read_store(links.sparkSession, output).select("file_name", F.lit(True).alias("stored"))
+    marked = salted_join(links, stored, ["file_name"], name_cuts, "left")
+    return marked.where("stored IS NULL").drop("stored")
 
 
-def _first_successes(links: DataFrame, answers: DataFrame, cuts: Cuts) -> DataFrame:
-    """Each name's first link that succeeded, with its bytes."""
-    successes = answers.where(succeeded())
-    content = F.coalesce("content", F.lit(b""))
-    files = successes.select(
-        "image_url",
-        F.octet_length(content).cast("long").alias("size_bytes"),
-        F.sha2(content, 256).alias("sha256"),
-        content.alias("content"),
-    )
-    winners = earliest_rows(_answered_by(links, successes, cuts), ["file_name"], ["line_no"])
-    with_text_ids = winners.withColumn("id", F.col("id").cast("string"))
-    return salted_join(with_text_ids, files, ["image_url"], cuts)
+def _requests(links: DataFrame) -> DataFrame:
+    return links.select(F.col("image_url").alias("url")).distinct()
 
 
 def _line_statuses(lines: DataFrame, store: DataFrame, run_id: str, cuts: Cuts) -> DataFrame:

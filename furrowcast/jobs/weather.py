@@ -19,13 +19,7 @@ from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
 from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, publish, read_if_present, read_input, spread
-from furrowcast.sources.transport import (
-    HttpTransport,
-    RecordedTransport,
-    Transport,
-    commit_size,
-    succeeded,
-)
+from furrowcast.sources.transport import HttpTransport, RecordedTransport, Transport, succeeded
 from furrowcast.sources.weather_service import (
     ARCHIVE_URL,
     is_sound,
@@ -34,7 +28,7 @@ from furrowcast.sources.weather_service import (
 )
 
 WEATHER_TIMEOUT_S = 60
-WEATHER_TABLE = "weather"
+RESPONSES, WEATHER_TABLE = "responses", "weather"
 REQUEST = ["site_id", "start_date", "end_date"]
 
 
@@ -52,16 +46,18 @@ def fetch_weather(
 ) -> DataFrame:
     """Request the weather of every site and append the bodies to `output`/responses.
 
-    Requests that already have a stored body are not made again, and bodies are committed in
-    slices, so a stopped run loses little. Returns each site and range with a `status` of 'fetched',
-    'http_error', 'timeout' or 'invalid_site'; all but the first also go to `output`/failed_sites.
+    Requests that already have a stored body are not made again, and bodies are committed in the
+    slices that the transport asks for, so a lost task or a stopped run repeats a bounded number.
+    Returns each site and range with a `status` of 'fetched', 'http_error', 'timeout' or
+    'invalid_site'; all but the first also go to `output`/failed_sites.
     """
-    spark, store = sites.sparkSession, join_path(output, "responses")
+    spark, store = sites.sparkSession, join_path(output, RESPONSES)
     requests = weather_requests(sites, endpoint)
     stored = read_if_present(spark, store, RESPONSE_SCHEMA)
-    pending = requests.where("url IS NOT NULL").join(stored, REQUEST, "left_anti")
+    unanswered = requests.where("url IS NOT NULL").join(stored, REQUEST, "left_anti")
+    pending = materialize(unanswered, "weather-requests")
     refusals_path = scratch_path(spark, "weather-refusals")
-    for asked in stored_slices(pending, "site_id", commit_size(transport, spark)):
+    for asked in stored_slices(pending, pending.columns, transport.commits_needed(pending)):
         with scratch_scope(spark):
             answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
             append_parquet(_as_responses(answers.where(succeeded())), store)

@@ -8,7 +8,7 @@ from furrowcast.plans.irrigation_models import saved_models
 from furrowcast.sources.inputs import read_observations
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.tables import read_table, spread, table_path
-from furrowcast.sources.transport import RecordedTransport
+from furrowcast.sources.transport import HttpTransport, RecordedTransport
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,13 @@ def scan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.wanted_downloads(_observations(spark, data_dir))
 
 
+def download_host_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a download into an empty store would ask of each host, with all its lanes open."""
+    transport = HttpTransport(tasks=HttpTransport.tasks_per_host)
+    output = scratch_path(spark, "downloads")
+    return jobs.planned_host_loads(_observations(spark, data_dir), output, transport=transport)
+
+
 def download_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line's photo is saved, skipped or fails in a run on an empty store."""
     output, hosts = scratch_path(spark, "downloads"), photo_hosts(spark, data_dir)

@@ -13,6 +13,13 @@ SELECT line_no, id, image_url,
 FROM names
 """
 
+HOST_LOADS_SQL = f"""
+SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, count(DISTINCT url) AS n_requests,
+    least(n_requests, 8) AS n_lanes, ceil(n_requests / (8 * 2500))::BIGINT AS min_commits
+FROM (SELECT arg_min(image_url, line_no) AS url FROM ({WANTED_DOWNLOADS_SQL}) GROUP BY file_name)
+GROUP BY host
+"""
+
 _ANSWERED_LINES_SQL = f"""
 SELECT lines.*, coalesce(content, ''::BLOB) AS content,
     min(line_no) FILTER (http_status < 400) OVER (PARTITION BY file_name) AS saved_by

@@ -5,18 +5,17 @@ written there once. Losing an executor then costs a re-read rather than the whol
 """
 
 import atexit
-import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowcast.sources.files import hadoop_path, join_path
+from furrowcast.sources.files import exists, hadoop_path, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,19 +55,26 @@ def materialize(df: DataFrame, label: str, **options: object) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_slices(df: DataFrame, by: str, rows_per_slice: int) -> Iterator[DataFrame]:
-    """All rows of `df` in one or more stored slices, keeping equal values of `by` together."""
-    stored = materialize(df, "unsliced")
-    n_slices = math.ceil(stored.count() / rows_per_slice)
+def slice_of(by: Sequence[str], n_slices: int) -> Column:
+    """The number of a row's slice, which depends only on its values of `by`."""
+    return F.pmod(F.xxhash64(F.lit("slice"), *by), F.lit(n_slices))
+
+
+def stored_slices(stored: DataFrame, by: Sequence[str], n_slices: int) -> Iterator[DataFrame]:
+    """A stored table cut by `slice_of`, so that each slice reads only its own files.
+
+    Empty slices are left out, unless there is just one, which is the table itself.
+    """
     if n_slices <= 1:
         yield stored
         return
-    path = scratch_path(df.sparkSession, "slices")
-    numbered = stored.withColumn("_slice", F.pmod(F.xxhash64(by), F.lit(n_slices)))
-    numbered.hint("rebalance", "_slice").write.partitionBy("_slice").parquet(path)
-    sliced = df.sparkSession.read.schema(numbered.schema).parquet(path)
+    spark = stored.sparkSession
+    path = scratch_path(spark, "slices")
+    numbered = stored.withColumn("part", slice_of(by, n_slices))
+    numbered.hint("rebalance", "part").write.partitionBy("part").parquet(path)
     for number in range(n_slices):
-        yield sliced.where(F.col("_slice") == number).drop("_slice")
+        if exists(spark, own := join_path(path, f"part={number}")):
+            yield spark.read.schema(stored.schema).parquet(own)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Ways of answering a table of requests: over HTTP, or from recorded answers."""
 
+import math
 import time
 import urllib.error
 import urllib.request
@@ -11,34 +12,36 @@ from typing import Protocol
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-REQUESTS_PER_CORE = 10_000
+from furrowcast.sources.scratch import slice_of
 
 _ANSWER_FIELDS = "http_status int, content binary, error string"
 _READ_BYTES = 1 << 16
 _REQUESTS_PER_THREAD = 4
+_HEADROOM = 1.1
 
 
 class Transport(Protocol):
     """Adds `http_status`, `content` and `error` to requests, which have at least a `url`.
 
-    The status is null, and `error` says why, if no answer came within `timeout_s`. Jobs store
-    about `requests_per_commit` answers at a time, which is the most that a stop can cost them. If
-    that is None, it is REQUESTS_PER_CORE for each core of the cluster.
+    The status is null, and `error` says why, if no answer came within `timeout_s`.
     """
 
-    requests_per_commit: int | None
-
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame: ...
 
+    def commits_needed(self, requests: DataFrame) -> int:
+        """Into how many slices a job cuts these distinct requests, by `slice_of` their columns.
+
+        It stores the answers to one slice before it asks for the next.
+        """
+
 
-def commit_size(transport: Transport, spark: SparkSession) -> int:
-    """How many answers a job stores at a time."""
-    cores = spark.sparkContext.defaultParallelism
-    return transport.requests_per_commit or REQUESTS_PER_CORE * cores
+def url_host(url: Column | str = "url") -> Column:
+    """The host and port of a URL in lower case; empty if it has none."""
+    return F.lower(F.regexp_extract(url, "://([^/?#]*)", 1))
 
 
 def succeeded() -> Column:
@@ -72,7 +75,10 @@ def http_get(url: str, timeout_s: float) -> tuple[int, bytes]:
 class HttpTransport:
     """Fetches on the executors: in `tasks` tasks, by default one per core, of `threads` threads.
 
-    To spare the hosts, the requests to one host go to at most `tasks_per_host` of the tasks.
+    To spare the hosts, the requests to one host go to at most `tasks_per_host` of the tasks, its
+    lanes. Commits are sized by the busiest task and not by the cluster: none makes more than
+    `requests_per_task` requests between two of them, which is all that a lost task asks again.
+    `requests_per_commit` also sets the average size of a whole commit.
     """
 
     tasks: int | None = None
@@ -80,6 +86,49 @@ class HttpTransport:
     get: Callable[[str, float], tuple[int, bytes]] = http_get
     requests_per_commit: int | None = None
     tasks_per_host: int = 8
+    requests_per_task: int = 2_500
+
+    def __post_init__(self) -> None:
+        if min(self.threads, self.tasks_per_host, self.requests_per_task) < 1:
+            raise ValueError("Threads, tasks per host and requests per task must be at least 1")
+
+    def task_of(self, requests: DataFrame) -> Column:
+        """The number of the task that makes each request."""
+        lane = F.pmod(F.xxhash64(*requests.columns), F.lit(self._n_lanes(requests)))
+        return F.pmod(F.hash(url_host()) + lane, F.lit(self._n_tasks(requests))).cast("int")
+
+    def commits_needed(self, requests: DataFrame) -> int:
+        """Enough slices that no task has more than `requests_per_task` requests in any of them.
+
+        Hosts may share tasks and a hash deals unevenly, so the loads are counted, not estimated.
+        """
+        n_commits = 1
+        if self.requests_per_commit:
+            n_commits = max(1, math.ceil(requests.count() / self.requests_per_commit))
+        while True:
+            loads = requests.groupBy(self.task_of(requests), slice_of(requests.columns, n_commits))
+            busiest = loads.count().agg(F.max("count")).first()[0] or 0
+            if busiest <= self.requests_per_task:
+                return n_commits
+            n_commits = math.ceil(_HEADROOM * n_commits * busiest / self.requests_per_task)
+
+    def host_loads(self, requests: DataFrame) -> DataFrame:
+        """Per host: its distinct requests, the lanes open to them, and the fewest commits for them.
+
+        The host with the most commits decides how long a run takes, however large the cluster is.
+        """
+        n_requests, n_lanes = F.count("*"), self._n_lanes(requests)
+        return requests.groupBy(url_host().alias("host")).agg(
+            n_requests.alias("n_requests"),
+            F.least(n_requests, F.lit(n_lanes)).alias("n_lanes"),
+            F.ceil(n_requests / (n_lanes * self.requests_per_task)).alias("min_commits"),
+        )
+
+    def _n_tasks(self, requests: DataFrame) -> int:
+        return self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+
+    def _n_lanes(self, requests: DataFrame) -> int:
+        return min(self.tasks_per_host, self._n_tasks(requests))
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         def answer(url: str) -> tuple[int | None, bytes | None, str | None]:
@@ -103,11 +152,8 @@ class HttpTransport:
                         )
 
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_FIELDS)])
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
-        lane = F.pmod(F.xxhash64(*requests.columns), F.lit(self.tasks_per_host))
-        task = F.pmod(F.hash(host) + lane, F.lit(tasks)).cast("int")
-        return requests.repartitionById(tasks, task).mapInArrow(fetch, schema)
+        dealt = requests.repartitionById(self._n_tasks(requests), self.task_of(requests))
+        return dealt.mapInArrow(fetch, schema)
 
 
 @dataclass(frozen=True)
@@ -119,7 +165,10 @@ class RecordedTransport:
 
     recording: DataFrame
     on: Sequence[str] = ("url",)
-    requests_per_commit: int | None = None
+
+    def commits_needed(self, requests: DataFrame) -> int:
+        """One: repeating a join troubles no host, and every slice would read the recording."""
+        return 1
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         answers = self.recording.select(*self.on, "http_status", "content")
