@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.sources.files import qualified, require_path
+from furrowcast.sources.object_listing import ObjectPages, list_objects, pages_of
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import task_count
 
@@ -29,11 +30,22 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of an absolute URI, and the path within it."""
     if local := re.fullmatch(r"(?s)file:/*(/.*)", uri):
         return fs.LocalFileSystem(), local[1]
-    return (fs.LocalFileSystem(), uri) if os.path.isabs(uri) else fs.FileSystem.from_uri(uri)
+    if os.path.isabs(uri):
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def list_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative `path` and `size_bytes` of every file below `folder`, one job per level."""
+def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None) -> DataFrame:
+    """The relative `path` and `size_bytes` of every file below `folder`.
+
+    An object store is listed page by page, in ranges of names that many tasks share; `pages` says
+    how, for a store that `pages_of` does not know. Any other tree takes one job per level.
+    """
+    if pages := pages or pages_of(str(folder)):
+        if (objects := list_objects(spark, pages)).isEmpty():
+            raise FileNotFoundError(f"There is no folder at {folder}")
+        # Some tools mark folders with empty objects.
+        return objects.where((F.col("path") != "") & ~F.col("path").endswith("/"))
     require_path(spark, folder, "folder")
     root_uri = qualified(spark, folder)
 
@@ -60,7 +72,7 @@ def list_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[Sequence[fs.FileInfo]]:
-    """A folder's entries in bounded batches. Only a mounted folder can be read piece by piece."""
+    """A folder's entries in batches. Arrow lists a remote folder whole; HDFS limits their size."""
     if not isinstance(file_system, fs.LocalFileSystem):
         yield from batched(file_system.get_file_info(fs.FileSelector(folder)), _ENTRIES_PER_BATCH)
         return
