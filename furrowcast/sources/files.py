@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary)|\w+=")
+_SPARK_OUTPUT_NAME = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -73,3 +73,11 @@ def read_json(spark: SparkSession, path: str, what: str = "JSON file") -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """A JSON note's value, or None. One that is cut short counts as absent."""
+    try:
+        return read_json(spark, path)
+    except (FileNotFoundError, ValueError):
+        return None

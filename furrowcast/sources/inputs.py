@@ -1,9 +1,10 @@
 """Sites, weather, irrigation logs and observation lists from Parquet tables or headed CSV files.
 
 Files from a single farm need no `site_id`: their rows all belong to site 0. Entries and lines
-without an id are numbered in the order of the file.
+without an id are numbered in the order of their files.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from furrowcast.columns import LOG_NUMBERS, MEASURES, TARGET
 from furrowcast.functions.dates import parse_date
+from furrowcast.functions.expressions import quoted
 from furrowcast.sources.files import exists
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.site_files import MISSING_CELLS
-from furrowcast.sources.tables import is_csv, read_input
+from furrowcast.sources.tables import collect_bounded, is_csv, local_frame, read_input
 
 SINGLE_SITE = 0
+MAX_SPLITS = 1_000_000
 
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
@@ -41,8 +44,16 @@ def read_irrigation_log(spark: SparkSession, path: str | None) -> DataFrame | No
     """Logged irrigation with a `date` and an amount, or None if there is no log at `path`."""
     if path is None or not exists(spark, path):
         return None
+    return numbered(read_log_entries(spark, path), "log_id")
+
+
+def read_log_entries(spark: SparkSession, path: str) -> DataFrame:
+    """A log's typed entries, with a `log_id` only if it has one. Missing CSV cells are null."""
     logs = read_input(spark, path, "irrigation log", ["date", TARGET])
-    return numbered(_typed(logs, dict.fromkeys([TARGET, *LOG_NUMBERS], "double")), "log_id")
+    if is_csv(path):
+        cells = {name: F.col(quoted(name)) for name in logs.columns}
+        logs = logs.withColumns({n: F.when(~c.isin(MISSING_CELLS), c) for n, c in cells.items()})
+    return _typed(logs, dict.fromkeys([TARGET, *LOG_NUMBERS], "double"))
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +88,27 @@ def _typed(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return with_site(df.withColumns(casts))
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """The table with a column `name` that rises in the order of its files, if it has none."""
-    if name in df.columns:
-        return df
-    # The numbers depend on how the files are split, so they are drawn once and stored.
-    return materialize(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+def numbered(scan: DataFrame, name: str) -> DataFrame:
+    """Rows that come straight from files, with a column `name` that counts them from 0.
+
+    Files go by name, with numbers in names by their value. The result is the same however Spark
+    splits and packs the files, and no row is shuffled. A table that has the column is left alone.
+    """
+    if name in scan.columns:
+        return scan
+    split = {"_file": F.input_file_name(), "_start": F.input_file_block_start()}
+    # Within a split these ids are consecutive. They are drawn once, stored and then shifted.
+    drawn = materialize(scan.withColumns({**split, name: F.monotonically_increasing_id()}), "drawn")
+    extents = drawn.groupBy(*split).agg(F.min(name), F.count("*"))
+    splits = collect_bounded(extents, MAX_SPLITS, "splits of files")
+    shifts, n_before = [], 0
+    for file, start, first_id, n_rows in sorted(splits, key=lambda s: (_name_order(s[0]), *s)):
+        shifts.append((file, start, n_before - first_id))
+        n_before += n_rows
+    by_split = local_frame(scan.sparkSession, shifts, "_file string, _start long, _shift long")
+    shifted = drawn.join(F.broadcast(by_split), [*split])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*split, "_shift")
+
+
+def _name_order(file: str) -> list[str | int]:
+    return [int(part) if at % 2 else part for at, part in enumerate(re.split("([0-9]+)", file))]

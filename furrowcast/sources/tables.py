@@ -8,18 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from furrowcast.sources.csv_files import CSV_DIALECT, read_csv
 from furrowcast.sources.files import exists, is_spark_output, join_path, require_path
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
-# RFC 4180 quoting, with white space in cells left alone.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a data folder."""
@@ -41,16 +34,10 @@ def read_input(
 ) -> DataFrame:
     """Read Parquet, or headed CSV if the path ends in .csv, and check the required columns.
 
-    CSV cells are text, and all files of a folder must have the same header. Quoted line breaks
-    are allowed unless `multiLine=False` is passed, which lets Spark split large files.
+    CSV cells are text and may hold quoted line breaks; see `read_csv`.
     """
     require_path(spark, path, what)
-    if is_csv(path):
-        options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, **csv_options}
-        df = spark.read.csv(str(path), **options)
-        df = df.toDF(*[name.removeprefix("\ufeff").strip('"') for name in df.columns])
-    else:
-        df = spark.read.parquet(str(path))
+    df = read_csv(spark, path, **csv_options) if is_csv(path) else spark.read.parquet(str(path))
     require_columns(df, required, what)
     return df
 
@@ -94,9 +81,17 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     df.write.options(**attempt).partitionBy(*partition_by).parquet(path, "append")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of headed CSV files with ISO dates, in place of an earlier one."""
-    _replacing_writer(df, path).csv(path, dateFormat="yyyy-MM-dd", **_CSV_DIALECT)
+def write_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False
+) -> None:
+    """Write a folder of headed CSV files with ISO dates, in place of an earlier one.
+
+    With `keep_others`, only the partitions that get a row are replaced.
+    """
+    writer = _replacing_writer(df, path).partitionBy(*partition_by)
+    if keep_others:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.csv(path, dateFormat="yyyy-MM-dd", **CSV_DIALECT)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
