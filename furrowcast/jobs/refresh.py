@@ -1,59 +1,33 @@
 """Keeping a stored model table up to date as new and late weather days and log entries arrive."""
 
-import uuid
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrowcast.columns import SITE_DAY
-from furrowcast.jobs.model_dataset import LOGS_INPUT, WEATHER_INPUT, store_model_dataset
-from furrowcast.jobs.weather import weather_store
+from furrowcast.columns import LOG_NUMBERS, LOG_TEXTS, SITE_DAY
+from furrowcast.functions.expressions import quoted
+from furrowcast.jobs.merged_tables import MergedTables
+from furrowcast.jobs.model_dataset import store_model_dataset
 from furrowcast.operators.cleaning import ensure_measures
-from furrowcast.operators.model_table import LOG_ORDER, PROXY_INPUTS, logged_model_table, proxy_rows
+from furrowcast.operators.model_table import (
+    COUNTERS,
+    LOG_ORDER,
+    PROXY_INPUTS,
+    continued_logged_rows,
+    proxy_rows,
+)
+from furrowcast.operators.ranking import earliest_rows
 from furrowcast.operators.weather import TRAILING_REACH, distinct_days
-from furrowcast.sources.files import exists, join_path, read_json
+from furrowcast.sources.files import exists, join_path
 from furrowcast.sources.keyed_table import KeyedTable
-from furrowcast.sources.model_tables import METADATA_FILE, TABLE_NAME, write_metadata
+from furrowcast.sources.model_tables import METADATA_FILE
 from furrowcast.sources.scratch import materialize
-from furrowcast.sources.tables import read_table, require_columns
+from furrowcast.sources.tables import local_frame, require_columns
 
 LOOK_BACK_DAYS = 21
-_COUNTERS = ["days_since_rain", "days_since_irrigation"]
-
-
-@dataclass(frozen=True)
-class _MergedTables:
-    """A model table and its inputs, laid out for merges in the subfolder `name`."""
-
-    name: str
-    table: KeyedTable
-    weather: KeyedTable
-    logs: KeyedTable | None
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "_MergedTables":
-        """Those that the metadata names. After a full build they are laid out from that build."""
-        metadata = read_json(spark, join_path(folder, METADATA_FILE))
-        if not (inputs := metadata.get("inputs")):
-            raise ValueError(f"The table in {folder} was stored without its inputs; rebuild it")
-        name = metadata["merged_in"] or f"merged-{uuid.uuid4().hex}"
-        path, built = join_path(folder, name), read_table(spark, folder, TABLE_NAME)
-        entries = read_table(spark, folder, LOGS_INPUT) if LOGS_INPUT in inputs else None
-        logs_path = join_path(path, "logs")
-        merged = cls(
-            name,
-            KeyedTable.by_date(spark, path, built.schema, ["log_id"] if entries else SITE_DAY),
-            weather_store(spark, join_path(path, "weather")),
-            entries and KeyedTable.by_date(spark, logs_path, entries.schema, ["log_id"]),
-        )
-        if not metadata["merged_in"]:
-            merged.table.insert_missing(built)
-            weather = ensure_measures(read_table(spark, folder, WEATHER_INPUT))
-            merged.weather.insert_missing(distinct_days(weather))
-            if merged.logs:
-                merged.logs.insert_missing(entries.where("date IS NOT NULL"))
-        return merged
+# Logs can be sparse or pause for a season, so a site with too few rows is searched further back.
+LOG_LOOK_BACK_DAYS = (LOOK_BACK_DAYS, 180, 1500)
 
 
 def refresh_model_dataset(
@@ -62,11 +36,12 @@ def refresh_model_dataset(
     """Merge a delivery of weather days, log entries or both into the model table in `folder`.
 
     The table is the one that `build_model_dataset` stored, or a new one. Days may be new, late or
-    revised. Entries may be new, late or repeated, and need a `log_id` that no other entry has.
+    revised. Entries may be new, late or repeated, and need a `log_id` that no other entry has;
+    `deliver_log` takes entries without one.
 
-    Only the delivery's sites are derived again, for the proxy target each from its own earliest
-    delivered day on, and only partitions in which a row differs are rewritten. The CSV copy stays
-    that of the last full build. If a run stops, repeat it before the next delivery.
+    Only the delivery's sites are derived again, each from a few rows before its earliest change.
+    Only the partitions in which a row differs are rewritten, in the table and in its CSV copy, and
+    only they are read for the metadata. If a run stops, it must be repeated before the next one.
 
     Returns the stored table, with a `change` of 'inserted', 'updated' or 'unchanged' on each row.
     """
@@ -75,28 +50,42 @@ def refresh_model_dataset(
     spark = (weather or logs).sparkSession
     if weather and not exists(spark, join_path(folder, METADATA_FILE)):
         store_model_dataset(weather.limit(0), logs and logs.limit(0), folder)
-    stored = _MergedTables.open(spark, folder)
-    weather = weather or stored.weather.read().limit(0)
-    if logs and not stored.logs:
-        raise ValueError(f"The table in {folder} has the proxy target; rebuild it with the log")
-    require_columns(weather, SITE_DAY + ([] if stored.logs else PROXY_INPUTS), "weather delivery")
-
-    days = materialize(distinct_days(ensure_measures(weather)), "delivered-days")
-    if stored.logs:
-        rebuilt, before = _rederived_entries(stored, days, logs)
-    else:
-        rebuilt, before = _rederived_days(stored, days)
-    keys = stored.table.keys
-    changes = materialize(_differences(rebuilt, before, keys), "changed-rows")
-    stored.table.upsert(changes)
-
-    refreshed = stored.table.read()
-    inputs = [WEATHER_INPUT, LOGS_INPUT] if stored.logs else [WEATHER_INPUT]
-    write_metadata(refreshed, folder, inputs, merged_in=stored.name)
-    marked = refreshed.join(changes.select(*keys, "change"), keys, "left")
+    stored = MergedTables.open(spark, folder)
+    changes, keys = merge_delivery(stored, weather, logs), stored.table.keys
+    marked = stored.table.read().join(changes.select(*keys, "change"), keys, "left")
     return marked.fillna("unchanged", ["change"])
 
 
+def merge_delivery(
+    stored: MergedTables, weather: DataFrame | None, logs: DataFrame | None
+) -> DataFrame:
+    """Do what `refresh_model_dataset` says to open tables, and return the rows that changed."""
+    weather = weather or _no_rows(stored.weather)
+    require_columns(weather, SITE_DAY + ([] if stored.logs else PROXY_INPUTS), "weather delivery")
+    delivered = [materialize(distinct_days(ensure_measures(weather)), "delivered-days")]
+    if logs or stored.logs:
+        entries = as_stored_entries(logs or _no_rows(stored.logs), stored)
+        delivered.append(materialize(entries.distinct(), "delivered-entries"))
+    digest = _digest(delivered)
+    if stored.progress.unfinished not in (None, digest):
+        raise ValueError(f"The last delivery to {stored.folder} did not finish; repeat it first")
+    merge = _merge_entries if stored.logs else _merge_days
+    return merge(stored, digest, *delivered)
+
+
+def as_stored_entries(logs: DataFrame, stored: MergedTables) -> DataFrame:
+    """The dated entries of a delivery, with just the columns of the stored log."""
+    if not stored.logs:
+        raise ValueError(f"The table in {stored.folder} has the proxy target, so rebuild it")
+    require_columns(logs, LOG_ORDER, "log delivery")
+    names = stored.logs.schema.names
+    details = {"irrigation_unit", *LOG_TEXTS, *LOG_NUMBERS}
+    if unknown := sorted(details.intersection(logs.columns).difference(names)):
+        raise ValueError(f"The stored table has no column {', '.join(unknown)}; rebuild it")
+    padded = _no_rows(stored.logs).unionByName(logs, allowMissingColumns=True)
+    return padded.select([*map(quoted, names)]).where("date IS NOT NULL")
+
+
 def spans_around(days: DataFrame, store: KeyedTable) -> DataFrame:
     """For each site of some new days: their `first_day`, and `since` when stored rows are needed.
 
@@ -111,53 +100,123 @@ def spans_around(days: DataFrame, store: KeyedTable) -> DataFrame:
     return materialize(checked, "site-spans")
 
 
-def _rederived_days(stored: _MergedTables, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+def row_spans(changed: DataFrame, table: KeyedTable, n_rows: int = TRAILING_REACH) -> DataFrame:
+    """For each site of some changed rows: their `first_day`, and `since` when history is needed.
+
+    That is the latest day from which on the table has `n_rows` rows before the first day. It is
+    searched in ever longer stretches, and null, for all history, if none of them holds enough.
+    """
+    waiting, found = changed.groupBy("site_id").agg(F.min("date").alias("first_day")), []
+    backwards = Window.partitionBy("site_id").orderBy(F.desc("date"))
+    for n_days in LOG_LOOK_BACK_DAYS:
+        stretch = table.read_since(waiting.withColumn("since", F.date_sub("first_day", n_days)))
+        per_day = stretch.where("date < first_day").groupBy(*SITE_DAY).count()
+        enough = per_day.withColumn("n", F.sum("count").over(backwards)).where(F.col("n") >= n_rows)
+        latest = enough.groupBy("site_id").agg(F.max("date").alias("since"))
+        spans = materialize(waiting.join(latest, "site_id", "left"), "site-spans")
+        found.append(spans.where("since IS NOT NULL"))
+        short = spans.where("since IS NULL")
+        if (waiting := short.drop("since")).isEmpty():
+            break
+    return reduce(DataFrame.union, found, short)
+
+
+def _merge_days(stored: MergedTables, digest: str, days: DataFrame) -> DataFrame:
+    stored.begin(digest)
+    changes = _merge_rows(stored, digest, *_rederived_days(stored, days))
+    stored.finish()
+    return changes
+
+
+def _merge_entries(
+    stored: MergedTables, digest: str, days: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """The inputs are stored after the table, so that a repeat of a stopped run finds them new."""
+    revised = _differences(days, stored.weather.read_near(days), SITE_DAY).drop("change")
+    new_days, new_entries = materialize(revised, "new-days"), _unstored_entries(stored, entries)
+    changes = _merge_rows(stored, digest, *_rederived_entries(stored, new_days, new_entries))
+    if not new_days.isEmpty():
+        stored.weather.upsert(new_days)
+    stored.logs.insert_missing(new_entries)
+    stored.finish(entries.agg(F.max("log_id")).first()[0])
+    return changes
+
+
+def _merge_rows(
+    stored: MergedTables, digest: str, rebuilt: DataFrame, before: DataFrame
+) -> DataFrame:
+    changes = materialize(_differences(rebuilt, before, stored.table.keys), "changed-rows")
+    stored.begin(digest, stored.table.partitions_of(changes))
+    if stored.progress.stale:
+        stored.table.upsert(changes)
+    return changes
+
+
+def _rederived_days(stored: MergedTables, days: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the days. Return the proxy rows that they can affect, as they are now and were."""
     stored.weather.upsert(days)
     spans = spans_around(days, stored.weather)
     before = stored.table.read_since(spans)
-    firsts = [F.min_by(name, "date").alias(f"_first_{name}") for name in _COUNTERS]
+    firsts = [F.min_by(name, "date").alias(f"_first_{name}") for name in COUNTERS]
     anchors = before.where("since IS NOT NULL").groupBy("site_id").agg(*firsts)
 
     # A counter that equals the row's number has met no event since the history was cut.
     row = F.row_number().over(Window.partitionBy("site_id").orderBy("date"))
-    carried = {name: F.when(F.col(name) == row, F.col(f"_first_{name}") - 1) for name in _COUNTERS}
+    carried = {name: F.when(F.col(name) == row, F.col(f"_first_{name}") - 1) for name in COUNTERS}
     rebuilt = (
         proxy_rows(stored.weather.read_since(spans))
         .join(spans.join(anchors, "site_id", "left"), "site_id")
-        .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in _COUNTERS})
+        .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in COUNTERS})
         .where("date >= first_day")
     )
     return rebuilt.select(stored.table.schema.names), before
 
 
+def _unstored_entries(stored: MergedTables, entries: DataFrame) -> DataFrame:
+    """The entries that are new. Only an id below the stored ones is looked up in all partitions."""
+    differing = _differences(entries, stored.logs.read_near(entries), ["log_id"])
+    new = materialize(differing.drop("change"), "new-entries")
+    doubtful = new.where(F.col("log_id") <= stored.progress.last_log_id)
+    ids = entries.select("log_id")
+    if not doubtful.isEmpty():
+        ids = ids.union(stored.logs.read().select("log_id").join(doubtful, "log_id", "left_semi"))
+    if clash := ids.groupBy("log_id").count().where("count > 1").first():
+        raise ValueError(f"Two different entries have the log_id {clash.log_id}")
+    return new
+
+
 def _rederived_entries(
-    stored: _MergedTables, days: DataFrame, logs: DataFrame | None
+    stored: MergedTables, days: DataFrame, entries: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Store days and entries. Return the rows of the sites they affect, as they are and were."""
-    known = stored.logs.read()
-    entries = known.limit(0)
-    if logs:
-        require_columns(logs, LOG_ORDER, "log delivery")
-        padded = entries.unionByName(logs, allowMissingColumns=True).select(known.columns)
-        entries = materialize(padded.where("date IS NOT NULL").distinct(), "delivered-entries")
-    if clash := _differences(entries, known, ["log_id"]).where("change = 'updated'").first():
-        raise ValueError(f"Another entry is already stored under the log_id {clash.log_id}")
-    stored.weather.upsert(days)
-    stored.logs.insert_missing(entries)
-
+    """The rows that new days and entries can affect, as they are going to be and as they are."""
     # A day matters only if an entry falls on it.
     logged_days = stored.logs.read_near(days).select(*SITE_DAY).distinct().join(days, SITE_DAY)
-    touched = entries.select("site_id").union(logged_days.select("site_id")).distinct()
-    sites = materialize(touched.withColumn("since", F.lit(None).cast("date")), "sites")
-    weather, all_entries = stored.weather.read_since(sites), stored.logs.read_since(sites)
-    rebuilt = logged_model_table(weather, all_entries)
-    return rebuilt, stored.table.read_since(sites)
+    changed = entries.select(*SITE_DAY).union(logged_days.select(*SITE_DAY))
+    spans = row_spans(materialize(changed.distinct(), "changed-days"), stored.table)
+
+    kept_days = stored.weather.read_since(spans).join(days, SITE_DAY, "left_anti")
+    weather = kept_days.select(days.columns).union(days)
+    logs = stored.logs.read_since(spans).drop("first_day", "since").unionByName(entries)
+    before = stored.table.read_since(spans)
+    counters = before.where("since IS NOT NULL").select(*LOG_ORDER, *COUNTERS)
+    rows = continued_logged_rows(weather, logs, earliest_rows(counters, ["site_id"], LOG_ORDER))
+    lead_in = before.where("date < first_day")
+    return rows.join(lead_in, "log_id", "left_anti"), before
+
+
+def _no_rows(table: KeyedTable) -> DataFrame:
+    return local_frame(table.spark, [], table.schema)
+
+
+def _digest(delivered: list[DataFrame]) -> str:
+    """A text that tells deliveries of distinct rows apart, whatever the order of the rows."""
+    hashes = reduce(DataFrame.union, [rows.selectExpr("xxhash64(*) AS row") for rows in delivered])
+    return "{} rows, {}".format(*hashes.agg(F.count("*"), F.bit_xor("row")).first())
 
 
 def _differences(rebuilt: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The rebuilt rows that are new or differ from the stored ones, with that `change`."""
-    values = F.struct(*[name for name in rebuilt.columns if name not in keys])
+    values = F.struct(*[quoted(name) for name in rebuilt.columns if name not in keys])
     earlier = F.col("_stored")
     change = F.when(earlier.isNull(), "inserted").when(values != earlier, "updated")
     compared = rebuilt.join(stored.select(*keys, values.alias("_stored")), keys, "left")

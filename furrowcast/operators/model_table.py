@@ -49,6 +49,7 @@ TREND_ROWS = 7
 ESTIMATED_NEED = "estimated_irrigation_need_in"
 PROXY_INPUTS = ["et0_in", "precip_in"]
 LOG_ORDER = [*SITE_DAY, "log_id"]
+COUNTERS = ["days_since_rain", "days_since_irrigation"]
 _TARGET_COLUMNS = ["target_type", TARGET, "irrigation_unit"]
 _LOG_DETAILS = [*LOG_TEXTS, *LOG_NUMBERS]
 
@@ -82,6 +83,7 @@ def _with_features(
         "days_since_rain": rows_since(F.col("precip_in") >= rain_threshold_in),
         **irrigation_history(),
         "position": running_count(has_target),
+        "n_so_far": running_count(F.lit(True)),
     }
     derived = add_series_features(rows, ["site_id"], order, features, cuts)
     return round_doubles(derived.withColumns(calendar_features()).where(has_target), MODEL_DECIMALS)
@@ -109,6 +111,29 @@ def logged_model_table(
     Features look back over a site's entries only, so days without an entry are invisible. A site
     or a day may have any number of entries; both the join and the windows split large ones.
     """
+    return _logged_rows(weather, logs, rain_threshold_in).drop("n_so_far")
+
+
+def continued_logged_rows(weather: DataFrame, logs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Rows of the logged model table from histories whose beginnings were cut off.
+
+    `anchors` has, for each site that was cut, its first row after the cut as the whole history
+    gives it. That tells how far the counters had run. Trailing values are right once the frames
+    have filled, so the caller drops each such site's first TRAILING_REACH rows.
+    """
+    rows = materialize(_logged_rows(weather, logs, RAIN_THRESHOLD_IN), "cut-histories")
+    known = anchors.select("log_id", *[F.col(name).alias(f"_{name}") for name in COUNTERS])
+    leads = rows.join(known, "log_id").select(
+        "site_id", *[(F.col(f"_{name}") - F.col(name)).alias(f"_{name}") for name in COUNTERS]
+    )
+    joined = salted_join(rows, leads, ["site_id"], sample_cuts(rows, LOG_ORDER), "left")
+    # A counter that equals the number of entries so far has met no event since the cut.
+    carried = {name: F.expr(f"if({name} = n_so_far, zeroifnull(_{name}), 0)") for name in COUNTERS}
+    corrected = joined.withColumns({name: F.col(name) + carried[name] for name in COUNTERS})
+    return corrected.select(rows.drop("n_so_far").columns)
+
+
+def _logged_rows(weather: DataFrame, logs: DataFrame, rain_threshold_in: float) -> DataFrame:
     require_columns(weather, SITE_DAY, "weather table")
     require_columns(logs, [*LOG_ORDER, TARGET], "irrigation log")
     if "irrigation_unit" not in logs.columns:
@@ -119,7 +144,7 @@ def logged_model_table(
     cuts = sample_cuts(entries, LOG_ORDER)
     matched = salted_join(entries, distinct_days(ensure_measures(weather)), SITE_DAY, cuts)
     table = _with_features(matched, ["date", "log_id"], rain_threshold_in, cuts)
-    return select_present(table, [*entry_columns, *LOGGED_FEATURES])
+    return select_present(table, [*entry_columns, *LOGGED_FEATURES, "n_so_far"])
 
 
 def mixed_model_table(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from furrowcast.functions.expressions import array_constant
-from furrowcast.sources.files import exists, hadoop_path, join_path, read_json, write_json
+from furrowcast.sources.files import exists, hadoop_path, join_path, read_note, write_json
 from furrowcast.sources.tables import append_parquet, as_struct, read_if_present, task_count
 
 PERIOD_SETTING = "spark.furrowcast.partitionPeriod"
@@ -78,10 +78,23 @@ class KeyedTable:
         """The stored rows of just those partitions that `rows` fall into."""
         if not exists(self.spark, self._rows):
             return self.read()
-        partitions = self._partitions()
-        touched = rows.select(F.concat_ws("/", *partitions.values())).distinct().collect()
-        near = F.concat_ws("/", *partitions).isin([row[0] for row in touched])
-        return self._scan().where(near).select(self.schema.names)
+        return self.read_partitions(self.partitions_of(rows)).select(self.schema.names)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that `read_partitions` adds."""
+        return [*self._partitions()]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that `rows` fall into."""
+        names = rows.select(F.concat_ws("/", *self._partitions().values())).distinct()
+        return [row[0] for row in names.collect()]
+
+    def read_partitions(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named partitions, or of all, with their `partition_columns`."""
+        if names is None:
+            return self._scan()
+        return self._scan().where(F.concat_ws("/", *self._partitions()).isin([*names]))
 
     def read_since(self, sites: DataFrame) -> DataFrame:
         """The rows of some sites, each from its own day `since` on, or all where that is null.
@@ -170,7 +183,7 @@ class KeyedTable:
 
     def _finish_merge(self) -> None:
         note = join_path(self.path, _UNFINISHED)
-        if staged := _read_note(self.spark, note):
+        if staged := read_note(self.spark, note):
             rows = self.spark.read.schema(self._stored_schema).parquet(join_path(self.path, staged))
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self._partitions()).parquet(self._rows, "overwrite")
@@ -202,18 +215,10 @@ class VersionedTable:
         append_parquet(rows, join_path(self.path, "versions"))
 
 
-def _read_note(spark: SparkSession, path: str) -> Any:
-    """A note's value. One that is cut short counts as absent: nothing has acted on it yet."""
-    try:
-        return read_json(spark, path)
-    except (FileNotFoundError, ValueError):
-        return None
-
-
 def _first_choice(spark: SparkSession, table_path: str, choice: Any) -> Any:
     """The layout that the table was created with, which is `choice` if the table is new."""
     path = join_path(table_path, _LAYOUT)
-    if (earlier := _read_note(spark, path)) is not None:
+    if (earlier := read_note(spark, path)) is not None:
         return earlier
     write_json(spark, choice, path)
     return choice

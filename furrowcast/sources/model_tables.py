@@ -11,29 +11,53 @@ from furrowcast.functions.dates import iso_text
 from furrowcast.sources.files import exists, join_path, read_json, write_json
 from furrowcast.sources.inputs import numbered, with_site
 from furrowcast.sources.keyed_table import ROWS_FOLDER
-from furrowcast.sources.tables import is_csv, read_input, table_path, write_csv, write_parquet
+from furrowcast.sources.tables import read_input, table_path, write_csv, write_parquet
 
 TABLE_NAME = "model_dataset"
 CSV_NAME = f"{TABLE_NAME}.csv"
 METADATA_FILE = "model_metadata.json"
 
 
+def summarise(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What the metadata says of each part of a model table. Such summaries can be merged."""
+    return table.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.min("date").alias("date_min"),
+        F.max("date").alias("date_max"),
+        F.sort_array(F.collect_set("target_type")).alias("target_types"),
+    )
+
+
+def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summaries of larger parts, or of the whole table, from those of smaller ones."""
+    return summaries.groupBy(*by).agg(
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        F.min("date_min").alias("date_min"),
+        F.max("date_max").alias("date_max"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(target_types)))) AS target_types"),
+    )
+
+
 def write_metadata(
-    table: DataFrame, folder: str, inputs: Sequence[str] = (), merged_in: str | None = None
+    table: DataFrame,
+    folder: str,
+    inputs: Sequence[str] = (),
+    merged_in: str | None = None,
+    summaries: DataFrame | None = None,
 ) -> None:
     """Describe a stored model table in the folder's metadata file.
 
     If any row has the proxy target, the features that would give it away are not listed.
     `inputs` names the stored tables that it was built from, and `merged_in` the subfolder that
-    holds the table since a refresh.
+    holds the table since a refresh. Given the `summaries` of its parts, the table is not read.
     """
-    n_rows, date_min, date_max, target_types = table.agg(
-        F.count("*"), iso_text(F.min("date")), iso_text(F.max("date")), F.collect_set("target_type")
-    ).first()
+    whole = summarise(table) if summaries is None else merge_summaries(summaries)
+    as_text = {name: iso_text(F.col(name)) for name in ("date_min", "date_max")}
+    n_rows, date_min, date_max, target_types = whole.withColumns(as_text).first()
     using_proxy_target = PROXY_TARGET_TYPE in target_types
     metadata = {
         "target_col": TARGET,
-        "target_type": ", ".join(sorted(target_types)) or None,
+        "target_type": ", ".join(target_types) or None,
         "feature_cols": PROXY_FEATURES if using_proxy_target else LOGGED_FEATURES,
         "using_proxy_target": using_proxy_target,
         "rows": n_rows,
@@ -68,17 +92,31 @@ def read_model_table(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[
     columns take the types that the metadata lists; without such a list they are inferred. If
     nothing tells the rows of one site and date in a CSV table apart, they get a `row_id`.
     """
-    metadata = read_json(spark, join_path(folder, METADATA_FILE), "model table metadata")
+    metadata = read_metadata(spark, folder)
     if merged_in := metadata.get("merged_in"):
         path = join_path(folder, merged_in, ROWS_FOLDER)
     elif not exists(spark, path := table_path(folder, TABLE_NAME)):
-        path = join_path(folder, CSV_NAME)
-    types = metadata.get("column_types", {})
-    table = read_input(spark, path, "model table", [metadata["target_col"]], inferSchema=not types)
-    if not is_csv(path):
-        return with_site(table.drop("period", "bucket") if merged_in else table), metadata
+        return _identified(read_model_csv(spark, folder)), metadata
+    if merged_in and not metadata["rows"]:
+        # A partitioned table without rows has no file that could tell its columns.
+        path = table_path(folder, TABLE_NAME)
+    table = read_input(spark, path, "model table", [metadata["target_col"]])
+    return with_site(table.drop("period", "bucket") if merged_in else table), metadata
+
+
+def read_metadata(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The metadata of the model table in a folder."""
+    return read_json(spark, join_path(folder, METADATA_FILE), "model table metadata")
+
+
+def read_model_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV copy of a folder's model table, whether built or refreshed, in its listed types."""
+    metadata = read_metadata(spark, folder)
+    types, path = metadata.get("column_types", {}), join_path(folder, CSV_NAME)
+    options = {"inferSchema": not types, "recursiveFileLookup": True}
+    table = read_input(spark, path, "model table", [metadata["target_col"]], **options)
     casts = {name: F.col(name).cast(types[name]) for name in table.columns if name in types}
-    return _identified(with_site(table.withColumns(casts))), metadata
+    return with_site(table.withColumns(casts))
 
 
 def _identified(table: DataFrame) -> DataFrame:
