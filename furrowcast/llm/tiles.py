@@ -32,16 +32,21 @@ def key_bits_needed(n_fingerprints: int) -> float:
 
 
 def deal_into_tiles(
-    items: DataFrame, masks: Sequence[int], tile_rows: int, weight: Column | None = None
+    items: DataFrame,
+    masks: Sequence[int],
+    tile_rows: int,
+    weight: Column | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Copies of stored rows with a `fingerprint`, with the number of a `mask` and a `tile`.
 
-    Any two rows that agree on a mask share a tile of that mask. A bucket of more than `tile_rows`
-    rows, each counted `weight` times, is cut into parts, and every two parts make a tile.
+    Any two rows that agree on a mask and on the columns `within` share a tile of that mask. A
+    bucket of more than `tile_rows` rows, each counted `weight` times, is cut into parts, and every
+    two parts make a tile.
     """
     signed = F.array(*[F.lit(mask - (mask >> 63 << 64)).cast("long") for mask in masks])
     keyed = items.select("*", F.posexplode(signed).alias("mask", "bits")).withColumn(
-        "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("bits")))
+        "bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("bits")), *within)
     )
     crowded = (
         keyed.groupBy("bucket")
