@@ -19,6 +19,8 @@ from furrowcast.jobs.image_dataset import (
     PreparedDataset,
     build_image_dataset,
     export_jpeg_folders,
+    restore_version,
+    version_counts,
 )
 from furrowcast.learning.backbones import Backbone, OnnxBackbone, PatchBackbone
 from furrowcast.learning.classifier import BACKBONE_MODEL, CropClassifier
@@ -43,6 +45,10 @@ def _backbone(spark: SparkSession, args: Arguments) -> Backbone:
 def download_images(spark: SparkSession, args: Arguments) -> None:
     """Download the photos of an observation list that are not stored yet."""
     observations = read_observations(spark, args.observations)
+    if args.dry_run:
+        loads = downloads.planned_host_loads(observations, args.output, args.limit, transport(args))
+        publish(loads, args.output, "host_loads").orderBy("n_requests", ascending=False).show()
+        return
     downloads.download_images(observations, args.output, args.limit, transport(args))
     if args.files:
         downloads.export_downloads(spark, args.output, args.files)
@@ -52,7 +58,17 @@ def image_dataset(spark: SparkSession, args: Arguments) -> None:
     """Split, crop and resize the photos of raw class folders."""
     fractions = SplitFractions(args.train_frac, args.val_frac, args.test_frac)
     settings = DatasetSettings(args.image_size, fractions, args.seed, args.max_per_class)
-    build_image_dataset(PhotoSource.open(spark, args.photos), args.output, settings, args.overwrite)
+    source, overwrite = PhotoSource.open(spark, args.photos), args.overwrite or args.new_version
+    build_image_dataset(source, args.output, settings, overwrite, keep_old=args.new_version)
+
+
+def dataset_versions(spark: SparkSession, args: Arguments) -> None:
+    """Show the kept versions of the photo dataset in the output folder, or go back to one."""
+    if args.restore:
+        restore_version(spark, args.output, args.restore)
+    counts = version_counts(spark, args.output)
+    totals = counts.groupBy("number", "version", "is_current").pivot("split", SPLITS).sum("n_files")
+    totals.orderBy("number", ascending=False).show(truncate=False)
 
 
 def dataset_from_observations(spark: SparkSession, args: Arguments) -> None:
@@ -107,6 +123,7 @@ def register(commands: Commands) -> None:
     parser = add_command(commands, download_images)
     parser.add_argument("--observations", required=True, help="ids and links, as CSV or Parquet")
     parser.add_argument("--limit", type=int, help="handle only the first lines that have a link")
+    parser.add_argument("--dry-run", action="store_true", help="only report each host's load")
     add_transport_arguments(parser)
     parser.add_argument("--files", help="also write the photos as files into this folder")
 
@@ -118,6 +135,10 @@ def register(commands: Commands) -> None:
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     parser.add_argument("--max-per-class", type=int, help="draw at most this many photos per class")
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier dataset")
+    parser.add_argument("--new-version", action="store_true", help="supersede it, but keep it")
+
+    parser = add_command(commands, dataset_versions)
+    parser.add_argument("--restore", metavar="VERSION", help="make this version the current one")
 
     parser = add_command(commands, dataset_from_observations)
     parser.add_argument("--list", required=True, nargs=2, action="append", metavar=("CLASS", "CSV"))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -31,9 +32,8 @@ from furrowcast.operators.photos import (
     map_photos,
 )
 from furrowcast.sources.file_tree import list_tree, write_tree
-from furrowcast.sources.files import exists, join_path, read_json, write_json
+from furrowcast.sources.files import exists, hadoop_path, join_path
 from furrowcast.sources.photos import PhotoSource
-from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import (
     as_struct,
     publish,
@@ -44,11 +44,11 @@ from furrowcast.sources.tables import (
     write_csv,
     write_parquet,
 )
+from furrowcast.sources.versions import BASE, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 IMAGES, MANIFEST = "images", "dataset_manifest"
-_REPLACING = "being_replaced.json"
 # A reader holds a whole row group of pixels in memory, so those are kept small.
 _PIXEL_OPTIONS = {"parquet.block.size": 32 << 20}
 _IMAGES_SCHEMA = """
@@ -80,11 +80,12 @@ class PreparedDataset:
     manifest: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "PreparedDataset":
-        """The dataset that `build_image_dataset` left in `folder`."""
-        note = join_path(folder, _REPLACING)
-        if exists(spark, note) and read_json(spark, note):
-            raise ValueError(f"An overwrite of the dataset in {folder} did not finish; repeat it")
+    def read(cls, spark: SparkSession, output: str, version: str = "") -> "PreparedDataset":
+        """The current dataset that `build_image_dataset` left in `output`, or a kept version."""
+        versions = VersionedFolder(spark, output)
+        if version and version not in versions.kept():
+            raise ValueError(f"The dataset in {output} keeps no version {version}")
+        folder = versions.path(version or versions.current())
         manifest = read_input(spark, table_path(folder, MANIFEST), "dataset manifest")
         return cls(spark.read.schema(_IMAGES_SCHEMA).parquet(table_path(folder, IMAGES)), manifest)
 
@@ -106,29 +107,78 @@ def build_image_dataset(
     output: str,
     settings: DatasetSettings = DatasetSettings(),
     overwrite: bool = False,
+    keep_old: bool = False,
 ) -> PreparedDataset:
     """Store the prepared photos of each class's folder by split and class, with a manifest.
 
     Splits and numbers are fixed before any photo is opened, so an unreadable file uses up its
-    place and leaves a gap. An earlier dataset is replaced only after all new photos are prepared,
-    and until images and manifest agree again, a note keeps readers away.
+    place and leaves a gap.
+
+    With `overwrite`, the new dataset is written as a version beside the earlier one, and then the
+    pointer moves. Wherever the job stops, `PreparedDataset.read` finds one of them whole. With
+    `keep_old` that is all: pixels are written once, running readers go on, and `restore_version`
+    can go back. Otherwise the new version is then copied over the dataset in `output` itself.
     """
-    spark, note = source.listing.sparkSession, join_path(output, _REPLACING)
-    replacing = exists(spark, table_path(output, MANIFEST)) or exists(spark, note)
+    versions = VersionedFolder(source.listing.sparkSession, output)
+    replacing = exists(versions.spark, table_path(versions.path(versions.current()), MANIFEST))
     if replacing and not overwrite:
         raise FileExistsError(f"There already is a dataset in {output}; ask to overwrite it")
-    chosen = class_images(source.listing, settings.aliases)
-    split = StratifiedSplit(chosen, settings.fractions, settings.seed, settings.max_per_class)
+    version = versions.new_version() if replacing else BASE
+    dataset = _prepare(source, versions.path(version), settings)
+    if replacing and keep_old:
+        versions.point_to(version)
+    elif replacing:
+        dataset = _moved_to_base(dataset, versions, version)
+    for counts in sorted(dataset.counts().collect()):
+        log.info("Prepared photos: %s", counts.asDict())
+    return dataset
+
+
+def restore_version(spark: SparkSession, output: str, version: str) -> PreparedDataset:
+    """Make a kept version the current one again. No photo is read or written."""
+    dataset = PreparedDataset.read(spark, output, version)
+    VersionedFolder(spark, output).point_to(version)
+    return dataset
+
+
+def version_counts(spark: SparkSession, output: str) -> DataFrame:
+    """How many files each kept version, numbered from 1, gave to each class and split."""
+    versions, tables = VersionedFolder(spark, output), []
+    for number, name in enumerate(versions.kept(), 1):
+        labels = {"number": number, "version": name, "is_current": name == versions.current()}
+        files = PreparedDataset.read(spark, output, name).files
+        groups = [F.lit(value).alias(label) for label, value in labels.items()]
+        tables.append(files.groupBy(*groups, "class_name", "split").count())
+    return reduce(DataFrame.union, tables).withColumnRenamed("count", "n_files")
 
-    prepared = crop_resize(source.read(split.images()), settings.image_size)
-    stored = prepared.select(as_struct(_IMAGES_SCHEMA).names)
-    if replacing:
-        stored = materialize(stored, "prepared-photos", **_PIXEL_OPTIONS)
-        write_json(spark, True, note)
-    files = write_parquet(
-        stored, table_path(output, IMAGES), ["split", "class_name"], **_PIXEL_OPTIONS
-    )
 
+def _moved_to_base(
+    dataset: PreparedDataset, versions: VersionedFolder, version: str
+) -> PreparedDataset:
+    """Copy the version that this run has just written to the top of its folder, and remove it."""
+    versions.point_to(version, giving_up=BASE)
+    files = _write_files(dataset.files, versions.root)
+    moved = _with_manifest(files, dataset.manifest, versions.root)
+    versions.point_to(BASE, giving_up=version)
+    file_system, location = hadoop_path(versions.spark, versions.path(version))
+    file_system.delete(location, True)
+    return moved
+
+
+def _write_files(prepared: DataFrame, folder: str) -> DataFrame:
+    files, path = prepared.select(as_struct(_IMAGES_SCHEMA).names), table_path(folder, IMAGES)
+    return write_parquet(files, path, ["split", "class_name"], **_PIXEL_OPTIONS)
+
+
+def _with_manifest(files: DataFrame, manifest: DataFrame, folder: str) -> PreparedDataset:
+    set_aside_unreadable(files, folder)
+    return PreparedDataset(files, publish(manifest, folder, MANIFEST))
+
+
+def _prepare(source: PhotoSource, folder: str, settings: DatasetSettings) -> PreparedDataset:
+    chosen = class_images(source.listing, settings.aliases)
+    split = StratifiedSplit(chosen, settings.fractions, settings.seed, settings.max_per_class)
+    files = _write_files(crop_resize(source.read(split.images()), settings.image_size), folder)
     named = files.where("readable").join(split.places().select("path", "output_path"), "path")
     manifest = named.selectExpr(
         "split",
@@ -140,13 +190,7 @@ def build_image_dataset(
         "width AS processed_width",
         "height AS processed_height",
     )
-    dataset = PreparedDataset(files, publish(manifest, output, MANIFEST))
-    if replacing:
-        write_json(spark, False, note)
-    set_aside_unreadable(files, output)
-    for counts in sorted(dataset.counts().collect()):
-        log.info("Prepared photos: %s", counts.asDict())
-    return dataset
+    return _with_manifest(files, manifest, folder)
 
 
 def set_aside_unreadable(photos: DataFrame, output: str) -> None:

@@ -114,6 +114,15 @@ def image_dataset_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def image_dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits of the prepared dataset and of a later version of it, which are both kept."""
+    source, output = raw_photos(spark, data_dir), scratch_path(spark, "photos")
+    jobs.build_image_dataset(source, output)
+    settings = jobs.DatasetSettings(THUMBNAIL_SIZE, SplitFractions(0.8, 0.1, 0.1))
+    jobs.build_image_dataset(source, output, settings, overwrite=True, keep_old=True)
+    return jobs.version_counts(spark, output).drop("version")
+
+
 def export_jpeg_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JPEG files of the prepared dataset, as they read back from split and class folders."""
     dataset, folder = _dataset(spark, data_dir), scratch_path(spark, "jpeg-folders")

@@ -45,6 +45,15 @@ FROM (
 )
 """
 
+VERSION_SPLITS_SQL = f"""
+SELECT number, number = 2 AS is_current, class_name, CASE
+    WHEN place < floor(n * train) THEN 'train'
+    WHEN place < floor(n * train) + floor(n * val) THEN 'val' ELSE 'test' END AS split,
+    count(*) AS n_files
+FROM ({_SHUFFLED_IMAGES_SQL}), (VALUES (1, 0.7e0, 0.15e0), (2, 0.8e0, 0.1e0)) v(number, train, val)
+GROUP BY ALL
+"""
+
 TRAIN_CLASSES_SQL = r"""
 SELECT split_part(path, '/', 2) AS class_name,
     (row_number() OVER (ORDER BY class_name) - 1)::INT AS label,

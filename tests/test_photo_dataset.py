@@ -1,6 +1,7 @@
 """Listing, splitting, preparing and exporting photos."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from furrowcast.operators import photo_classes, photos
 from furrowcast.operators.photo_classes import SplitFractions
 from furrowcast.sources.photos import PhotoSource
 from furrowcast.sources.tables import local_frame
+from furrowcast.sources.versions import BASE
 from tests.pictures import (
     bmp,
     crop_photo,
@@ -177,25 +179,53 @@ def test_overwriting_replaces_everything_but_only_after_the_checks(spark, tmp_pa
     assert {len(pixels) for (pixels,) in rows_of(stored.images, "pixels")} == {24 * 24 * 3}
     manifest = pd.concat(map(pd.read_csv, (tmp_path / "dataset_manifest.csv").glob("*.csv")))
     assert sorted(zip(manifest.source_path)) == rows_of(stored.images, "path")
+    assert not list(tmp_path.glob("versions/*"))
 
 
-def test_a_failed_overwrite_never_leaves_a_mismatched_dataset(spark, tmp_path, monkeypatch):
+def test_a_dataset_reads_whole_wherever_an_overwrite_stops(spark, tmp_path, monkeypatch):
     source, output = photo_table(spark, RAW_FILES), str(tmp_path)
-    before = rows_of(jobs.build_image_dataset(source, output).counts())
+    jobs.build_image_dataset(source, output, jobs.DatasetSettings(16))
+    publish = jobs.publish
 
-    def stop(*_, **__):
-        raise InterruptedError
+    def overwrite_until_manifest_in(is_doomed):
+        def publish_or_stop(manifest, folder, name):
+            if is_doomed(folder):
+                raise InterruptedError
+            return publish(manifest, folder, name)
 
-    def overwrite_until(step):
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-            patched.setattr(jobs, step, stop)
+            patched.setattr(jobs, "publish", publish_or_stop)
             jobs.build_image_dataset(source, output, jobs.DatasetSettings(8), overwrite=True)
 
-    overwrite_until("materialize")
-    assert rows_of(jobs.PreparedDataset.read(spark, output).counts()) == before
-    overwrite_until("publish")
-    with pytest.raises(ValueError, match="did not finish"):
-        jobs.PreparedDataset.read(spark, output)
+    overwrite_until_manifest_in(lambda folder: folder != output)
+    assert widths(jobs.PreparedDataset.read(spark, output)) == [(16, 16)] * 9
+    overwrite_until_manifest_in(lambda folder: folder == output)
+    assert widths(jobs.PreparedDataset.read(spark, output)) == [(8, 8)] * 9
+    with pytest.raises(ValueError, match="keeps no version base"):
+        jobs.restore_version(spark, output, BASE)
+
+
+def test_a_new_version_writes_its_pixels_once_and_can_be_undone(spark, tmp_path, monkeypatch):
+    source, output = photo_table(spark, RAW_FILES), str(tmp_path)
+    opened_before = jobs.build_image_dataset(source, output, jobs.DatasetSettings(16))
+    monkeypatch.setattr(jobs, "write_parquet", pixel_writes := Mock(wraps=jobs.write_parquet))
+    jobs.build_image_dataset(source, output, jobs.DatasetSettings(8), overwrite=True, keep_old=True)
+    assert pixel_writes.call_count == 1
+    assert widths(opened_before) == [(16, 16)] * 9
+
+    # A note that was cut short, as by a writer that was killed.
+    (tmp_path / "current" / "000001.json").write_text('{"current": "v')
+    assert widths(jobs.PreparedDataset.read(spark, output)) == [(8, 8)] * 9
+    jobs.restore_version(spark, output, BASE)
+    assert widths(jobs.PreparedDataset.read(spark, output)) == [(16, 16)] * 9
+    totals = jobs.version_counts(spark, output).groupBy("number", "is_current").sum("n_files")
+    assert rows_of(totals) == [(1, True, 11), (2, False, 11)]
+
+
+def widths(dataset):
+    """Each image's stored width, and that which the manifest claims."""
+    images = dataset.images.withColumnRenamed("path", "source_path")
+    return rows_of(images.join(dataset.manifest, "source_path", "full"), "width", "processed_width")
 
 
 def test_the_export_holds_exactly_the_manifest(dataset, tmp_path):
