@@ -13,10 +13,12 @@ from furrowcast.jobs import backfill as backfill_jobs
 from furrowcast.jobs import model_dataset as dataset_jobs
 from furrowcast.jobs import refresh as refresh_jobs
 from furrowcast.jobs import weather as weather_jobs
+from furrowcast.jobs.feature_search import SearchSettings
+from furrowcast.jobs.final_model import build_final_model, search_and_predict
+from furrowcast.jobs.log_deliveries import deliver_log
 from furrowcast.jobs.site_files import build_from_site_files, train_by_target_type
 from furrowcast.operators.weather import backfill_sites
-from furrowcast.sources.inputs import read_irrigation_log, read_sites, read_weather
-from furrowcast.sources.tables import read_input
+from furrowcast.sources.inputs import read_sites, read_weather
 from furrowcast.sources.weather_service import ARCHIVE_URL
 
 
@@ -57,10 +59,20 @@ def model_dataset(spark: SparkSession, args: Arguments) -> None:
 def refresh_model_dataset(spark: SparkSession, args: Arguments) -> None:
     """Merge new or late weather days and log entries into the model table in the output folder."""
     if args.irrigation:
-        read_input(spark, args.irrigation, "log delivery", ["log_id"])
+        deliver_log(spark, args.weather, args.irrigation, args.output)
+        return
     weather = read_weather(spark, args.weather) if args.weather else None
-    logs = read_irrigation_log(spark, args.irrigation)
-    refresh_jobs.refresh_model_dataset(weather, args.output, logs)
+    refresh_jobs.refresh_model_dataset(weather, args.output)
+
+
+def final_model(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the sites' weather, build the model table, search it, and save and apply a model."""
+    settings = SearchSettings(max_features=args.max_features)
+    if args.sites:
+        sites = read_sites(spark, args.sites)
+        build_final_model(sites, args.output, transport(args), settings, args.endpoint)
+    else:
+        search_and_predict(spark, args.output, settings)
 
 
 def train_from_site_files(spark: SparkSession, args: Arguments) -> None:
@@ -92,7 +104,13 @@ def register(commands: Commands) -> None:
 
     parser = add_command(commands, refresh_model_dataset)
     parser.add_argument("--weather", help="the delivered days, as CSV or Parquet")
-    parser.add_argument("--irrigation", help="the delivered entries, each with its log_id")
+    parser.add_argument("--irrigation", help="the delivered entries, with or without a log_id")
+
+    parser = add_command(commands, final_model)
+    parser.add_argument("--sites", help="coordinates and dates; by default search the stored table")
+    parser.add_argument("--endpoint", default=ARCHIVE_URL, help="the weather service's address")
+    parser.add_argument("--max-features", type=int, help="largest subset (default: all features)")
+    add_transport_arguments(parser)
 
     parser = add_command(commands, train_from_site_files)
     parser.add_argument("--site-files", help="their table; by default train on the stored one")

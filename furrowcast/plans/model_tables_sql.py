@@ -49,6 +49,16 @@ def proxy_table_sql(days: str) -> str:
 PROXY_TABLE_SQL = proxy_table_sql(DISTINCT_DAYS_SQL)
 PROXY_TABLE_OF_RESPONSES_SQL = proxy_table_sql(WEATHER_TABLE_SQL)
 
+PROXY_TABLE_OF_SITES_SQL = f"""
+WITH weather_responses AS (
+    SELECT answers.* FROM main.weather_responses AS answers
+    JOIN sites USING (site_id, start_date, end_date)
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND start_date <= end_date
+    QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+{PROXY_TABLE_OF_RESPONSES_SQL}
+"""
+
 LOG_ENTRIES_SQL = f"""
 SELECT * REPLACE (
     {no_nan("irrigation_amount")} AS irrigation_amount,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from furrowcast.columns import LOGGED_FEATURES, PROXY_FEATURES, SITE_DAY, WEATHER_FEATURES
 from furrowcast.jobs.feature_search import TOP_SUBSETS, SearchResult, search_features
+from furrowcast.jobs.final_model import build_final_model
 from furrowcast.jobs.irrigation_models import split_dataset
+from furrowcast.jobs.weather import recorded_weather_service
 from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.linear import fold_report
 from furrowcast.learning.model import linear_terms, read_catalogue
@@ -20,7 +22,7 @@ from furrowcast.plans.model_tables import logged_table, proxy_table
 from furrowcast.sources.files import join_path, write_json
 from furrowcast.sources.model_tables import write_model_table
 from furrowcast.sources.scratch import materialize, scratch_path
-from furrowcast.sources.tables import table_path
+from furrowcast.sources.tables import read_table, table_path
 
 LEAK_FREE_FEATURES = [
     "days_since_prior_irrigation" if name == "days_since_irrigation" else name
@@ -81,6 +83,13 @@ def tune_and_finalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_terms(catalogue).drop("model_name")
 
 
+def sites_to_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched day's prediction by the model that was searched, tuned and saved on them."""
+    service = recorded_weather_service(read_table(spark, data_dir, "weather_responses"))
+    sites = read_table(spark, data_dir, "sites")
+    return build_final_model(sites, scratch_path(spark, "final-model"), service)
+
+
 def top_subsets_logged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best subsets of at most five features for predicting logged irrigation."""
     dataset = ModelDataset.of(logged_table(spark, data_dir), LOGGED_FEATURES).stored()
