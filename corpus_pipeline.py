@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 standard tables. All but the last return the columns of `documents`; extra columns are dropped,
-absent ones are null, and an empty table stays empty.
+absent ones but `doc_id` and `text` are null, and names match in any letter case. An empty table
+stays empty, and texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +27,36 @@ DOCUMENT_COLUMNS = {
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as those with a null or empty text do."""
+    """Drop the documents that break a quality rule, as those with a null or empty text do.
+
+    Each row is judged by itself, so repeated rows stay or go together.
+    """
     return _as_documents(apply_quality_rules(spread(docs)).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near-duplicates."""
+    """Keep one row, that with the smallest id, of each group of copies and near-duplicates.
+
+    Repeated rows are copies too, and so are all null, empty and blank texts.
+    """
     return drop_near_duplicates(_as_documents(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item. Null and empty texts quote nothing."""
+    """Drop the documents that quote a benchmark item. Null and empty texts quote nothing.
+
+    Each row is judged by itself, so repeated rows stay or go together.
+    """
     searched = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return _as_documents(searched.where(~F.col("contaminated")))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the domains get their weights. Wordless ones go."""
+    """Repeat or leave out documents so that the domains get their weights. Wordless ones go.
+
+    Repeated rows each count, and get the same number of copies. If the weights are out of reach,
+    as when a language is absent, the closest mix is taken and a warning says how far off it is.
+    """
     rated = mixing_rates(docs, labelled_domains(spark, sf_dir), TARGET_WEIGHTS)
     return _as_documents(repeat_rows(rated))
 
@@ -71,9 +85,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
+    present = {"doc_id", "text", *map(str.lower, rows.columns)}
     return rows.select(
         [
-            F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name)
+            (F.col(name) if name in present else F.lit(None).cast(kind)).alias(name)
             for name, kind in DOCUMENT_COLUMNS.items()
         ]
     )
