@@ -85,7 +85,7 @@ def mix(spark: SparkSession, args: Arguments) -> None:
     docs, targets = _documents(spark, args), {name: float(share) for name, share in args.weight}
     labelled = read_input(spark, args.labels, "table of labels", ["doc_id", "domain"])
     classifier = domains.fit_domain_classifier(docs, labelled, [*targets])
-    settings = mixing.MixSettings(args.budget, args.max_rate)
+    settings = mixing.MixSettings(args.budget, args.max_rate, strict=not args.allow_miss)
     rated = mixing.mixing_rates(docs, classifier, targets, settings)
     mixing.repeat_rows(rated).write.parquet(args.output)
 
@@ -157,6 +157,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--weight", required=True, nargs=2, action="append", metavar=("NAME", "W"))
     parser.add_argument("--budget", type=float, default=mixing.MixSettings.budget)
     parser.add_argument("--max-rate", type=float, default=mixing.MixSettings.max_rate)
+    parser.add_argument("--allow-miss", action="store_true", help="accept the closest mix")
     command(format_chats).add_argument("--speaker-column", default="role")
     command(repair_chats)
     parser, sketch = command(fingerprint), fingerprints.OrderMinHash()

@@ -8,12 +8,13 @@ state is kept per document and nothing is shuffled.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED
@@ -26,35 +27,45 @@ from furrowcast.llm.frames import let, store, text_or_empty, unused_name, with_f
 log = logging.getLogger(__name__)
 
 _MEMBERSHIP = "n_tokens long, posteriors array<double>"
+# The fit has stalled once a step moves no share by more than this part of the tolerance.
+_LEAST_MOVE = 0.01
 
 
 @dataclass(frozen=True)
 class MixSettings:
     """The size of the mix and the limits of the fit.
 
-    The mix has `budget` times the tokens of the corpus, and no rate exceeds `max_rate`. The fit
-    ends when no domain misses its share by more than `tolerance`, when the shares no longer move,
-    or after `max_steps`. Noisy labels leave a trace of every domain in all documents, and a tight
-    tolerance on a weight of 0 then also drops the sound documents with the largest trace.
+    The mix has `budget` times the tokens of the corpus. The fit ends when no domain misses its
+    share by more than `tolerance`, or when the shares no longer move. Rates are unbounded unless
+    `max_rate` is set. With `strict`, a mix that misses by more than the tolerance is an error.
+
+    Noisy labels leave a trace of every domain in all documents, and a tight tolerance on a weight
+    of 0 then also drops the sound documents with the largest trace.
     """
 
     budget: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 0.005
-    max_steps: int = 100
+    strict: bool = False
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         if not 0 < self.budget <= self.max_rate:
             raise ValueError(f"The budget must be above 0 and at most {self.max_rate}")
+        if not self.tolerance > 0:
+            raise ValueError("The tolerance must be above 0")
 
 
 @dataclass(frozen=True)
 class Descent:
-    """The steps taken so far, each as the domains' scaled excess of tokens at that point."""
+    """The steps taken so far, each as the domains' scaled excess of tokens at that point.
+
+    `miss` is the most by which a domain's share is off its target after them.
+    """
 
     settings: MixSettings
     residuals: tuple[np.ndarray, ...] = ()
+    miss: float = 0.0
 
     def replay(self, posteriors: np.ndarray) -> np.ndarray:
         """Two rows: the documents' rates, and those from which momentum starts the next step."""
@@ -76,7 +87,10 @@ def mixing_rates(
     `targets` weighs the classifier's domains, and one that it leaves out has the weight 0. Tokens
     are words. `n_copies` rounds the rate up or down by a hash of the document, so that it equals
     the rate on average. Null and wordless texts get the rate 0, and repeated rows each count.
-    Targets that cannot be met give the closest mix and a warning.
+    Texts of any length are read whole, and of equally likely domains the first is named.
+
+    Targets that cannot be met give the closest mix. Every row carries `target_miss`, the most by
+    which a domain's expected share is off.
     """
     shares = _shares(classifier, targets)
 
@@ -97,8 +111,12 @@ def mixing_rates(
 
     rate = text_udf(rated, f"{_MEMBERSHIP}, domain string, rate double")(text_or_empty())
     draw = uniform(settings.seed, "mix", ["doc_id", "text"], 0, 1)
-    drawn = let(rate, lambda found: found.withField("n_copies", F.floor(found["rate"] + draw)))
-    return with_fields(docs, drawn)
+
+    def completed(found: Column) -> Column:
+        drawn = found.withField("n_copies", F.floor(found["rate"] + draw))
+        return drawn.withField("target_miss", F.lit(descent.miss))
+
+    return with_fields(docs, let(rate, completed))
 
 
 def repeat_rows(rated: DataFrame) -> DataFrame:
@@ -122,15 +140,17 @@ def fit_rates(memberships: DataFrame, shares: np.ndarray, settings: MixSettings)
     wanted = shares * total
     scale = np.maximum(np.maximum(expected, wanted) / settings.budget, 1)
     allowed, moved = settings.tolerance * total, total
-    while (miss := np.abs(expected - wanted).max()) > allowed:
-        if len(descent.residuals) == settings.max_steps or moved < allowed / settings.max_steps:
-            log.warning("The closest mix found misses a domain's share by %.3f", miss / total)
-            break
+    while (miss := np.abs(expected - wanted).max()) > allowed and moved >= _LEAST_MOVE * allowed:
         descent = replace(descent, residuals=(*descent.residuals, (ahead - wanted) / scale))
         before, (expected, ahead) = expected, _domain_tokens(memberships, descent, len(shares))
         moved = np.abs(expected - before).max()
     log.info("Fitted the rates in %d steps", len(descent.residuals))
-    return descent
+    if miss > allowed:
+        message = f"The closest mix found misses a domain's share by {miss / total:.3f}"
+        if settings.strict:
+            raise ValueError(message)
+        log.warning(message)
+    return replace(descent, miss=float(miss / total))
 
 
 def _domain_tokens(memberships: DataFrame, descent: Descent, n_domains: int) -> np.ndarray:

@@ -48,7 +48,9 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's domain probabilities, and the rate and copies that give TARGET_WEIGHTS."""
     classifier = labelled_domains(spark, data_dir)
     rated = mixing_rates(_documents(spark, data_dir), classifier, TARGET_WEIGHTS)
-    return rated.select("doc_id", "source", "domain", "posteriors", "n_tokens", "rate", "n_copies")
+    return rated.select(
+        "doc_id", "source", "domain", "posteriors", "n_tokens", "rate", "n_copies", "target_miss"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
