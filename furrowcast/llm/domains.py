@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from furrowcast.llm.batches import byte_view, lists_by_owner, run_starts, split_words, text_udf
 from furrowcast.llm.frames import store, training_sample
-from furrowcast.llm.softmax import fit_softmax, probabilities
+from furrowcast.llm.softmax import Regression, fit_softmax, probabilities
 
 MAX_TRAINING_ROWS = 10_000
 
@@ -45,6 +45,7 @@ def fit_domain_classifier(
     labelled: DataFrame,
     domains: Sequence[str],
     max_training_rows: int = MAX_TRAINING_ROWS,
+    regression: Regression = Regression(),
 ) -> DomainClassifier:
     """Learn `domains` from the texts in `docs` that a table (doc_id, domain) labels.
 
@@ -65,10 +66,9 @@ def fit_domain_classifier(
     examples = store(distinct, "domain-examples")
 
     encode = text_udf(lambda some: _features(some)[1], "array<int>")
-    encoded = examples.select("label", F.xxhash64("text").alias("key"), encode("text").alias("has"))
-    rows = encoded.toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
-    truth = np.eye(len(domains))[rows["label"].to_numpy()]
-    return DomainClassifier(tuple(domains), *fit_softmax(rows["has"].combine_chunks(), truth))
+    key = F.xxhash64("label", "text").alias("key")
+    encoded = store(examples.select(key, "label", encode("text").alias("has")), "domain-features")
+    return DomainClassifier(tuple(domains), *fit_softmax(encoded, len(domains), regression))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:

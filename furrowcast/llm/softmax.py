@@ -1,16 +1,45 @@
-"""Softmax regression with an elastic-net penalty, on very many features that are 0 or 1."""
+"""Softmax regression with an elastic-net penalty, on very many features that are 0 or 1.
 
-from collections import deque
-from collections.abc import Callable
+Spark ML keeps a dense weight for every feature and class, several times over. So it is given a
+working set of features only, and a pass over all the others finds those that have to join it.
+"""
+
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from furrowcast.learning.matrices import lists_of, matrix_of
+from furrowcast.llm.batches import lists_by_owner, offsets_of, run_starts
+from furrowcast.llm.frames import store
+from furrowcast.workers import freeze_imports
+
+log = logging.getLogger(__name__)
+
+# Two partial gradients add up to the same in either order, so the fit can be repeated exactly.
+_FIT_TASKS = 2
+_NEVER = -1e9
 
-from furrowcast.llm.batches import lists_by_owner
 
-_ABSOLUTE_PENALTY = 1.0
-_SQUARE_PENALTY = 0.05
-_TOLERANCE = 1e-6
+@dataclass(frozen=True)
+class Regression:
+    """The penalties on the weights, and how many steps the fit takes.
+
+    In each of `selection_rounds`, the `features_per_round` steepest features of each class join
+    the working set, and those that lost their weight leave it. Each fit takes up to `iterations`.
+    """
+
+    absolute_penalty: float = 1.0
+    square_penalty: float = 0.05
+    selection_rounds: int = 3
+    features_per_round: int = 100
+    iterations: int = 30
 
 
 def probabilities(rows: pa.ListArray, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -21,34 +50,119 @@ def probabilities(rows: pa.ListArray, features: np.ndarray, weights: np.ndarray)
     return np.exp(_log_probabilities(_positions(rows, features), weights))
 
 
-def fit_softmax(rows: pa.ListArray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features with a weight at the least penalised cross-entropy, and those weights.
+def fit_softmax(
+    examples: DataFrame, n_classes: int, settings: Regression = Regression()
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lower the penalised cross-entropy, and their weights.
 
-    A weight stays 0 unless its slope outweighs the absolute penalty. The steepest features join
-    the fit, more of them each time, until no such feature is left outside. That penalty also
+    `examples` is a stored sample of bounded size: a distinct `key`, a `label` from 0, and the
+    features that each `has`. Of these rows, only their errors reach Spark's driver.
+
+    A feature can join only if its slope outweighs the absolute penalty. Slopes come from the errors
+    that are left, so later rounds serve the examples that earlier ones missed. That penalty also
     shrinks weights and so blurs the probabilities; a last fit of the chosen features omits it.
     """
-    features, weights = np.zeros(0, np.int64), np.zeros((1, truth.shape[1]))
-    if not len(truth):
-        return features, weights
-    size = rows.values.to_numpy().max(initial=0) + 1
-    while True:
-        weights = _fit_weights(_positions(rows, features), truth, weights, _ABSOLUTE_PENALTY)
-        slopes = np.zeros(size)
-        for errors in (probabilities(rows, features, weights) - truth).T:
-            np.maximum(slopes, np.abs(_feature_sums(rows, errors, size)), out=slopes)
-        slopes[features] = 0
-        steep = np.flatnonzero(slopes > _ABSOLUTE_PENALTY)
-        if not len(steep):
+    sizes = dict(examples.groupBy("label").count().collect())
+    features, priors = np.zeros(0, np.int64), np.full((1, n_classes), _NEVER if sizes else 0.0)
+    priors[0, [*sizes]] = np.log([*sizes.values()])
+    if len(sizes) < 2:
+        return features, priors
+
+    weights, holders = priors, None
+    for _ in range(settings.selection_rounds):
+        keys, errors = _errors(examples, features, weights)
+        holders = holders or _by_feature(examples, keys, settings.absolute_penalty)
+        if not len(joining := _steepest(holders, errors, features, settings)):
             break
-        joining = steep[np.argsort(-slopes[steep], kind="stable")[: max(64, 2 * len(features))]]
-        features = np.concatenate([joining, features])
-        weights = np.pad(weights, [(len(joining), 0), (0, 0)])
-    used = weights[:-1].any(axis=1)
-    features, start = features[used], weights[np.append(used, True)]
-    weights = _fit_weights(_positions(rows, features), truth, start, 0.0)
-    weights[-1, truth.sum(axis=0) == 0] = -1e9
-    return features, weights
+        features = np.union1d(features, joining)
+        weights = _regressed(examples, features, priors, settings)
+        used = weights[:-1].any(axis=1)
+        features, weights = features[used], weights[np.append(used, True)]
+    if not len(features):
+        return features, priors
+    return features, _regressed(examples, features, priors, replace(settings, absolute_penalty=0.0))
+
+
+def _regressed(
+    examples: DataFrame, features: np.ndarray, priors: np.ndarray, settings: Regression
+) -> np.ndarray:
+    """Spark ML's weights for some features. Classes without an example keep their `priors`."""
+    labels = np.flatnonzero(priors > _NEVER).tolist()
+    penalty = settings.absolute_penalty + settings.square_penalty
+
+    @F.arrow_udf("array<string>")
+    def terms(rows: pa.Array) -> pa.Array:
+        return _positions(rows, features).cast(pa.list_(pa.string()))
+
+    vocabulary = [*map(str, range(len(features)))]
+    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    label = F.array_position(F.lit(labels), F.col("label").cast("int")) - 1
+    rows = examples.select("key", label.alias("label"), terms("has").alias("terms"))
+    model = LogisticRegression(
+        family="multinomial",
+        regParam=penalty / examples.count(),
+        elasticNetParam=settings.absolute_penalty / penalty,
+        standardization=False,
+        maxIter=settings.iterations,
+    ).fit(vectoriser.transform(rows.repartition(_FIT_TASKS, "key").sortWithinPartitions("key")))
+    log.info("Fitted %d features in %d iterations", len(features), model.summary.totalIterations)
+    weights = np.pad(priors, [(len(features), 0), (0, 0)])
+    weights[:, labels] = np.vstack([model.coefficientMatrix.toArray().T, model.interceptVector])
+    return weights
+
+
+def _errors(
+    examples: DataFrame, features: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The examples' keys in order, and for each its probabilities minus the truth."""
+    predict = F.arrow_udf(
+        lambda rows: lists_of(probabilities(rows, features, weights)), "array<double>"
+    )
+    found = examples.select("key", "label", predict("has").alias("p")).toArrow().sort_by("key")
+    truth = np.eye(weights.shape[1])[found["label"].to_numpy()]
+    return found["key"].to_numpy(), matrix_of(found["p"].combine_chunks()) - truth
+
+
+def _by_feature(examples: DataFrame, keys: np.ndarray, penalty: float) -> DataFrame:
+    """Each `feature` with the places in `keys` of its `holders`, unless they are too few."""
+
+    def transposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = np.searchsorted(keys, batch["key"].to_numpy())
+            owners = places[batch["has"].value_parent_indices().to_numpy()]
+            pairs = np.sort(batch["has"].flatten().to_numpy().astype(np.int64) << 32 | owners)
+            starts = run_starts(pairs >> 32)
+            offsets = np.append(starts, len(pairs)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, pairs.astype(np.int32))
+            yield pa.record_batch({"feature": pairs[starts] >> 32, "holders": lists})
+
+    parts = examples.mapInArrow(transposed, "feature long, holders array<int>")
+    holders = F.sort_array(F.flatten(F.collect_list("holders"))).alias("holders")
+    merged = parts.repartition("feature").groupBy("feature").agg(holders)
+    # An example adds less than 1 to a slope.
+    return store(merged.where(F.size("holders") > penalty), "feature-holders")
+
+
+def _steepest(
+    holders: DataFrame, errors: np.ndarray, taken: np.ndarray, settings: Regression
+) -> np.ndarray:
+    """The next features to join those that are `taken`: the steepest ones for each class."""
+
+    def steep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
+        for batch in batches:
+            features, lists = batch["feature"].to_numpy(), batch["holders"]
+            starts = offsets_of(lists.value_lengths().to_numpy())[:-1]
+            slopes = np.abs(np.add.reduceat(errors[lists.flatten().to_numpy()], starts))
+            slopes[np.isin(features, taken)] = 0
+            rows, labels = np.nonzero(slopes > settings.absolute_penalty)
+            found = {"feature": features[rows], "label": labels, "slope": slopes[rows, labels]}
+            yield pa.record_batch(found)
+
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("slope"), "feature"))
+    sloped = holders.mapInArrow(steep, "feature long, label long, slope double")
+    leaders = sloped.withColumn("rank", rank).where(F.col("rank") <= settings.features_per_round)
+    return leaders.select("feature").toArrow()["feature"].to_numpy()
 
 
 def _positions(rows: pa.ListArray, features: np.ndarray) -> pa.ListArray:
@@ -70,68 +184,3 @@ def _log_probabilities(rows: pa.ListArray, weights: np.ndarray) -> np.ndarray:
         score[filled] += np.add.reduceat(own[positions], offsets[filled])
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _feature_sums(rows: pa.ListArray, values: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` features, the sum of the values of the rows that have it."""
-    repeated = np.repeat(values, rows.value_lengths().to_numpy())
-    return np.bincount(rows.values.to_numpy(), repeated, size)
-
-
-def _fit_weights(
-    rows: pa.ListArray, truth: np.ndarray, start: np.ndarray, absolute_penalty: float
-) -> np.ndarray:
-    def sums(values: np.ndarray) -> np.ndarray:
-        return np.append(_feature_sums(rows, values, len(start) - 1), values.sum())
-
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logs = _log_probabilities(rows, weights)
-        slope = np.stack([*map(sums, (np.exp(logs) - truth).T)], axis=1) + _SQUARE_PENALTY * weights
-        return _SQUARE_PENALTY / 2 * (weights**2).sum() - (truth * logs).sum(), slope
-
-    absolute = np.append(np.full(len(start) - 1, absolute_penalty), 0)[:, None]
-    return _minimise(loss, absolute, start, 1 / np.sqrt(sums(np.ones(len(rows))))[:, None])
-
-
-def _minimise(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    absolute: np.ndarray,
-    point: np.ndarray,
-    scale: np.ndarray,
-) -> np.ndarray:
-    """The least `loss` plus `absolute` * |point|, by orthant-wise L-BFGS (Andrew and Gao, 2007).
-
-    `loss` gives a value and its gradient, and `scale` is a guess of its inverse curvature.
-    """
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
-    value, gradient = loss(point)
-    value += (absolute * np.abs(point)).sum()
-    while True:
-        at_zero = -gradient.clip(-absolute, absolute)
-        slope = gradient + np.where(point, absolute * np.sign(point), at_zero)
-        step, shares = -slope, []
-        for moved, bent in reversed(history):
-            shares.append(np.vdot(moved, step) / np.vdot(moved, bent))
-            step -= shares[-1] * bent
-        step *= scale
-        if history:
-            moved, bent = history[-1]
-            step *= np.vdot(moved, bent) / np.vdot(bent, scale * bent)
-        for (moved, bent), share in zip(history, reversed(shares)):
-            step += (share - np.vdot(bent, step) / np.vdot(moved, bent)) * moved
-
-        signs = np.sign(np.where(point, point, -slope))
-        for length in 0.5 ** np.arange(40):
-            ahead = signs * (signs * (point + length * step)).clip(0)
-            lower, next_gradient = loss(ahead)
-            lower += (absolute * np.abs(ahead)).sum()
-            if lower < value + 1e-4 * min(0, np.vdot(slope, ahead - point)):
-                break
-        else:
-            return point
-        if value - lower < _TOLERANCE * max(value, 1):
-            return ahead
-        moved, bent = ahead - point, next_gradient - gradient
-        if np.vdot(moved, bent) > 0:
-            history.append((moved, bent))
-        point, value, gradient = ahead, lower, next_gradient

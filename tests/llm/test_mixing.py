@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from furrowcast.llm import queries
 from furrowcast.llm.domains import fit_domain_classifier
 from furrowcast.llm.mixing import MixSettings, fit_rates, mixing_rates, repeat_rows
+from furrowcast.llm.softmax import Regression, fit_softmax, probabilities
 from furrowcast.sources.tables import local_frame, read_table
 from tests.llm.corpus import assert_extras_survive, documents, odd_rows, prose
 
@@ -58,6 +59,25 @@ def test_the_smallest_language_keeps_its_toxic_words(spark):
     assert [fitted.domains[k] for k in held_out.argmax(axis=1)] == domains
 
 
+def test_the_regression_equals_plain_gradient_descent_on_the_features_it_chose(spark):
+    random = np.random.default_rng(1)
+    has, labels = random.random((400, 40)) < 0.02, random.choice([0, 1, 3], 400)
+    has[np.arange(400), labels] |= random.random(400) < 0.7
+    lists = [np.flatnonzero(row).tolist() for row in has]
+    rows = zip(range(400), labels.tolist(), lists)
+    examples = local_frame(spark, rows, "key long, label long, has array<int>")
+    features, weights = fit_softmax(examples, 4, Regression(8.0, 1.0, features_per_round=1))
+    assert features.tolist() == [0, 1, 3]
+
+    inputs, direct = np.column_stack([has[:, features], np.ones(400)]), np.zeros((4, 3))
+    for _ in range(5000):
+        expected = np.exp(inputs @ direct) / np.exp(inputs @ direct).sum(axis=1, keepdims=True)
+        slopes = inputs.T @ (expected - (labels[:, None] == features))
+        direct -= 0.003 * (slopes + direct * [[1], [1], [1], [0]])
+    found = probabilities(pa.array(lists), features, weights)
+    np.testing.assert_allclose(found, np.insert(expected, 2, 0, axis=1), atol=2e-3)
+
+
 def test_the_distributed_fit_equals_projected_gradient_on_the_whole_matrix(spark):
     random = np.random.default_rng(3)
     tokens, posteriors = random.integers(1, 500, 400), random.dirichlet([0.9, 0.4, 0.2], 400)
@@ -102,12 +122,24 @@ def test_the_mix_meets_its_targets_with_odd_rows_and_any_partitioning(spark, cla
 
 
 def test_a_target_out_of_reach_stops_at_the_highest_rate(spark, classifier, caplog):
+    docs = documents(spark, [*ROWS, *odd_rows()])
     with caplog.at_level(logging.WARNING):
-        rated = mixing_rates(documents(spark, [*ROWS, *odd_rows()]), classifier, {"news": 1})
+        rated = mixing_rates(docs, classifier, {"news": 1}, MixSettings(max_rate=4))
     rates = {
         (row.domain == "news", round(row.rate, 1)) for row in rated.where("n_tokens > 9").collect()
     }
     assert rates == {(True, 4.0), (False, 0.0)} and "closest mix" in caplog.text
+    found = rated.collect()
+    assert found[0].target_miss == pytest.approx(1 - domain_shares(found, "rate")[2])
+
+
+def test_rates_are_unbounded_by_default_and_a_strict_fit_fails_on_a_miss(spark):
+    rows = [(95, [1.0, 0.0, 0.0]), (5, [0.0, 1.0, 0.0])]
+    table = local_frame(spark, rows, "n_tokens long, posteriors array<double>")
+    descent = fit_rates(table, np.array([0.5, 0.5, 0]), MixSettings(strict=True))
+    assert descent.replay(np.eye(3))[0, 1] == pytest.approx(10, abs=0.1) and descent.miss <= 0.005
+    with pytest.raises(ValueError, match="misses a domain's share by 0.450"):
+        fit_rates(table, np.array([0.5, 0.05, 0.45]), MixSettings(strict=True))
 
 
 def test_empty_tables_and_unusable_targets(spark, classifier):
