@@ -51,13 +51,13 @@ def _shortcut(forest: DataFrame, unsettled: DataFrame) -> DataFrame:
 def _merged_by_task(links: DataFrame, links_at_once: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         freeze_imports()
-        return map(_stars, whole_groups(batches, "node", links_at_once))
+        return map(as_stars, whole_groups(batches, "node", links_at_once))
 
     dealt = links.repartition("node").sortWithinPartitions("node")
     return store(dealt.mapInArrow(merge, links.schema.toNullable()), "forest")
 
 
-def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+def as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Links that connect the same nodes, each of them straight to the smallest that it reaches."""
     ends = pa.concat_arrays([links["node"], links["root"]])
     ranks = _struct_ranks(ends)
