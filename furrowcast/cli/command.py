@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from furrowcast.sources.host_policy import HostPolicy
 from furrowcast.sources.transport import HttpTransport
 
 Arguments = argparse.Namespace
@@ -32,10 +33,30 @@ def add_transport_arguments(parser: argparse.ArgumentParser) -> None:
         default=HttpTransport.requests_per_task,
         help="the most that a task requests before its answers are stored",
     )
+    parser.add_argument(
+        "--attempts",
+        type=int,
+        default=HostPolicy.attempts,
+        help="how often to make a request that times out, is throttled or meets a server error",
+    )
+    parser.add_argument(
+        "--requests-per-second",
+        type=float,
+        default=HostPolicy.requests_per_second,
+        help="the most that all tasks together ask of one host",
+    )
+    parser.add_argument(
+        "--down-after", type=int, help="failures in a row after which a commit skips a host"
+    )
 
 
 def transport(args: Arguments) -> HttpTransport:
     """The way of fetching that the command line asks for."""
     return HttpTransport(
-        args.tasks, tasks_per_host=args.tasks_per_host, requests_per_task=args.requests_per_task
+        args.tasks,
+        tasks_per_host=args.tasks_per_host,
+        requests_per_task=args.requests_per_task,
+        policy=HostPolicy(
+            args.attempts, requests_per_second=args.requests_per_second, down_after=args.down_after
+        ),
     )

@@ -7,7 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from http.client import HTTPException
+from functools import partial
 from typing import Protocol
 from urllib.parse import quote, urlsplit
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrowcast.sources.host_policy import PASSING_STATUSES, HostGate, HostPolicy
 from furrowcast.sources.scratch import slice_of
 
 _ANSWER_FIELDS = "http_status int, content binary, error string"
@@ -49,6 +50,12 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status") < 400, F.lit(False))
 
 
+def refused() -> Column:
+    """Whether an answer rejects the request itself, so that asking again is unlikely to help."""
+    status = F.col("http_status")
+    return F.coalesce(status.between(400, 499) & ~status.isin(*PASSING_STATUSES), F.lit(False))
+
+
 def http_get(url: str, timeout_s: float) -> tuple[int, bytes]:
     """The status and body of a GET request that is given up after `timeout_s`."""
     if urlsplit(url).scheme not in ("http", "https"):
@@ -78,7 +85,8 @@ class HttpTransport:
     To spare the hosts, the requests to one host go to at most `tasks_per_host` of the tasks, its
     lanes. Commits are sized by the busiest task and not by the cluster: none makes more than
     `requests_per_task` requests between two of them, which is all that a lost task asks again.
-    `requests_per_commit` also sets the average size of a whole commit.
+    `requests_per_commit` also sets the average size of a whole commit, and `policy` how fast and
+    how often a host is asked.
     """
 
     tasks: int | None = None
@@ -87,6 +95,7 @@ class HttpTransport:
     requests_per_commit: int | None = None
     tasks_per_host: int = 8
     requests_per_task: int = 2_500
+    policy: HostPolicy = HostPolicy()
 
     def __post_init__(self) -> None:
         if min(self.threads, self.tasks_per_host, self.requests_per_task) < 1:
@@ -131,29 +140,27 @@ class HttpTransport:
         return min(self.tasks_per_host, self._n_tasks(requests))
 
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
-        def answer(url: str) -> tuple[int | None, bytes | None, str | None]:
-            try:
-                return *self.get(url, timeout_s), None
-            except (OSError, ValueError, HTTPException) as failure:
-                return None, None, f"{type(failure).__name__}: {failure}"
+        n_lanes = self._n_lanes(requests)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            step = self.threads * _REQUESTS_PER_THREAD
+            gate, step = HostGate(self.policy, n_lanes), self.threads * _REQUESTS_PER_THREAD
             with ThreadPoolExecutor(self.threads) as pool:
                 for batch in batches:
                     for start in range(0, batch.num_rows, step):
                         asked = batch.slice(start, step)
-                        answers = pool.map(answer, asked["url"].to_pylist())
+                        gets = [partial(self.get, url.as_py(), timeout_s) for url in asked["url"]]
+                        answers = pool.map(gate.answer, asked["_host"].to_pylist(), gets)
                         statuses, contents, errors = zip(*answers)
                         yield (
-                            asked.append_column("http_status", pa.array(statuses, pa.int32()))
+                            asked.drop_columns("_host")
+                            .append_column("http_status", pa.array(statuses, pa.int32()))
                             .append_column("content", pa.array(contents, pa.binary()))
                             .append_column("error", pa.array(errors, pa.string()))
                         )
 
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_FIELDS)])
         dealt = requests.repartitionById(self._n_tasks(requests), self.task_of(requests))
-        return dealt.mapInArrow(fetch, schema)
+        return dealt.withColumn("_host", url_host()).mapInArrow(fetch, schema)
 
 
 @dataclass(frozen=True)
