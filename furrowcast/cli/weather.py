@@ -17,6 +17,7 @@ from furrowcast.jobs.feature_search import SearchSettings
 from furrowcast.jobs.final_model import build_final_model, search_and_predict
 from furrowcast.jobs.log_deliveries import deliver_log
 from furrowcast.jobs.site_files import build_from_site_files, train_by_target_type
+from furrowcast.operators.request_budget import RequestBudget
 from furrowcast.operators.weather import backfill_sites
 from furrowcast.sources.inputs import read_sites, read_weather
 from furrowcast.sources.weather_service import ARCHIVE_URL
@@ -27,7 +28,8 @@ def fetch_weather(spark: SparkSession, args: Arguments) -> None:
     sites = read_sites(spark, args.sites)
     if args.missing_from:
         sites = backfill_sites(sites, read_weather(spark, args.missing_from))
-    weather_jobs.fetch_weather(sites, args.output, transport(args), args.endpoint)
+    budget = RequestBudget(args.max_requests, args.max_refusals)
+    weather_jobs.fetch_weather(sites, args.output, transport(args), args.endpoint, budget)
 
 
 def backfill_weather(spark: SparkSession, args: Arguments) -> None:
@@ -90,6 +92,8 @@ def register(commands: Commands) -> None:
         parser.add_argument("--endpoint", default=ARCHIVE_URL, help="the weather service's address")
         add_transport_arguments(parser)
     fetch.add_argument("--missing-from", help="stored weather; ask only for the days it lacks")
+    fetch.add_argument("--max-requests", type=int, help="this run's quota; the rest is deferred")
+    fetch.add_argument("--max-refusals", type=int, help="give up on requests refused this often")
 
     for command in (weather_table, upsert_weather):
         parser = add_command(commands, command)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from furrowcast.functions.names import url_file_name
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.ranking import earliest_rows, first_rows
+from furrowcast.operators.request_budget import failure_history
 from furrowcast.operators.skew import Cuts, salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import join_path
 from furrowcast.sources.scratch import materialize, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, read_if_present
-from furrowcast.sources.transport import HttpTransport, Transport, succeeded
+from furrowcast.sources.transport import HttpTransport, Transport, succeeded, url_host
 
 PHOTO_TIMEOUT_S = 30
 
@@ -44,12 +45,20 @@ def read_store(spark: SparkSession, output: str) -> DataFrame:
     return read_if_present(spark, join_path(output, "files"), STORE_SCHEMA)
 
 
+def failing_links(spark: SparkSession, output: str) -> DataFrame:
+    """Every link that has failed: its host, in how many runs, and how many of those refused it."""
+    history = failure_history(_kept_answers(spark, output).where(~succeeded()), ["image_url"])
+    host = url_host("image_url").alias("host")
+    return history.select("image_url", host, "n_failures", "n_refusals")
+
+
 def download_images(
     observations: DataFrame,
     output: str,
     limit: int | None = None,
     transport: Transport = HttpTransport(),
     run_name: str | None = None,
+    max_refusals: int | None = None,
 ) -> DataFrame:
     """Store the photo of each of the first `limit` linked lines, unless its name is stored.
 
@@ -57,12 +66,17 @@ def download_images(
     store is only ever appended to, in the slices that the transport asks for, so a stopped run
     loses little. Returns one row per line whose `status` is 'saved', 'skipped' or 'failed';
     failures also go, with their cause, to `output`/failures/run=`run_name`.
+
+    Earlier failures are tried again. With `max_refusals`, a link that was refused in that many
+    runs fails without a request, and its name goes straight to its next link.
     """
     spark, lines = observations.sparkSession, _first_lines(observations, limit)
     name_cuts, link_cuts = sample_cuts(lines, _BY_NAME), sample_cuts(lines, _BY_LINK)
     run = _Run(spark, output, transport, link_cuts, uuid.uuid4().hex)
 
-    pending = materialize(_pending_links(lines, output, name_cuts), "pending-links")
+    dead = None if max_refusals is None else _dead_links(spark, output, max_refusals)
+    hopeful = _without(lines, dead, "image_url", link_cuts) if dead else lines
+    pending = materialize(_pending_links(hopeful, output, name_cuts), "pending-links")
     run.save_first_links(pending)
     fallbacks = materialize(_unsaved(pending.where("NOT is_first"), output, name_cuts), "fallbacks")
     if not fallbacks.isEmpty():
@@ -72,7 +86,8 @@ def download_images(
     statuses = _line_statuses(lines, read_store(spark, output), run.id, name_cuts)
     report = materialize(statuses, "line-statuses")
     failed = report.where("status = 'failed'").select(*lines.columns)
-    failures = salted_join(failed, run.refusals(), ["image_url"], link_cuts)
+    causes = run.failures().unionByName(dead, allowMissingColumns=True) if dead else run.failures()
+    failures = salted_join(failed, causes, ["image_url"], link_cuts)
     failures_path = join_path(output, "failures", f"run={run_name or run.id}")
     set_aside(failures, failures_path, "Failed downloads", "image_url", "http_status", "error")
     return report.drop("image_url")
@@ -94,7 +109,7 @@ def planned_host_loads(
 class _Run:
     """One run's writes to `output`. `cuts` split a link that stands behind very many names.
 
-    Beside the files, `output`/answers keeps the refusals, and the bytes of links that some name
+    Beside the files, `output`/answers keeps the failures, and the bytes of links that some name
     may have to fall back on.
     """
 
@@ -119,7 +134,7 @@ class _Run:
                 self._save(firsts, successes)
 
     def fetch_fallbacks(self, fallbacks: DataFrame) -> None:
-        """Ask for the links that this run has not seen refused, and whose bytes are not kept."""
+        """Ask for the links that this run has not seen fail, and whose bytes are not kept."""
         known = self._answers().where(succeeded() | (F.col("run_id") == self.id))
         unknown = fallbacks.select("image_url").distinct().join(known, "image_url", "left_anti")
         requests = materialize(unknown.toDF("url"), "fallback-requests")
@@ -137,7 +152,7 @@ class _Run:
             needed = kept.where(F.col("run_id").isin(runs)).join(wanted, wanted.columns)
             self._save(winners, needed)
 
-    def refusals(self) -> DataFrame:
+    def failures(self) -> DataFrame:
         """The links that failed in this run, with their status and error."""
         own = self._answers().where((F.col("run_id") == self.id) & ~succeeded())
         return own.select("image_url", "http_status", "error")
@@ -146,7 +161,7 @@ class _Run:
         return self.transport(requests, PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
 
     def _answers(self) -> DataFrame:
-        return read_if_present(self.spark, join_path(self.output, "answers"), _ANSWER_SCHEMA)
+        return _kept_answers(self.spark, self.output)
 
     def _keep(self, answers: DataFrame) -> None:
         added = {"content": F.when(succeeded(), F.col("content")), "run_id": F.lit(self.id)}
@@ -166,6 +181,19 @@ class _Run:
         append_parquet(saved, join_path(self.output, "files"))
 
 
+def _kept_answers(spark: SparkSession, output: str) -> DataFrame:
+    return read_if_present(spark, join_path(output, "answers"), _ANSWER_SCHEMA)
+
+
+def _dead_links(spark: SparkSession, output: str, max_refusals: int) -> DataFrame:
+    """The links to give up on, with that as their `error`. Stored, as the run adds refusals."""
+    if max_refusals < 1:
+        raise ValueError("A link cannot be given up before its first refusal")
+    dead = failing_links(spark, output).where(F.col("n_refusals") >= max_refusals)
+    error = F.format_string("given up after %d refusal(s)", "n_refusals").alias("error")
+    return materialize(dead.select("image_url", error), "dead-links")
+
+
 def _first_lines(observations: DataFrame, limit: int | None) -> DataFrame:
     lines = wanted_downloads(observations)
     return lines if limit is None else first_rows(lines, ["line_no"], limit)
@@ -180,9 +208,12 @@ def _pending_links(lines: DataFrame, output: str, name_cuts: Cuts) -> DataFrame:
 
 
 def _unsaved(links: DataFrame, output: str, name_cuts: Cuts) -> DataFrame:
-    stored = read_store(links.sparkSession, output).select("file_name", F.lit(True).alias("stored"))
-    marked = salted_join(links, stored, ["file_name"], name_cuts, "left")
-    return marked.where("stored IS NULL").drop("stored")
+    return _without(links, read_store(links.sparkSession, output), "file_name", name_cuts)
+
+
+def _without(links: DataFrame, others: DataFrame, key: str, cuts: Cuts) -> DataFrame:
+    marked = salted_join(links, others.select(key, F.lit(True).alias("found")), [key], cuts, "left")
+    return marked.where("found IS NULL").drop("found")
 
 
 def _requests(links: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From the site table through the weather service to stored daily weather."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from furrowcast.columns import MEASURES, SITE_DAY
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.cleaning import round_doubles
 from furrowcast.operators.ranking import latest_rows
+from furrowcast.operators.request_budget import RequestBudget
 from furrowcast.operators.weather import (
     NEWEST_RESPONSE,
     WEATHER_DECIMALS,
@@ -17,7 +20,7 @@ from furrowcast.operators.weather import (
 from furrowcast.sources.files import join_path
 from furrowcast.sources.keyed_table import KeyedTable
 from furrowcast.sources.schemas import DAILY_WEATHER_SCHEMA, RESPONSE_SCHEMA
-from furrowcast.sources.scratch import materialize, scratch_path, scratch_scope, stored_slices
+from furrowcast.sources.scratch import materialize, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, publish, read_if_present, read_input, spread
 from furrowcast.sources.transport import HttpTransport, RecordedTransport, Transport, succeeded
 from furrowcast.sources.weather_service import (
@@ -28,9 +31,14 @@ from furrowcast.sources.weather_service import (
 )
 
 WEATHER_TIMEOUT_S = 60
-RESPONSES, WEATHER_TABLE = "responses", "weather"
+RESPONSES, FAILED_REQUESTS, WEATHER_TABLE = "responses", "failed_requests", "weather"
 REQUEST = ["site_id", "start_date", "end_date"]
 
+_FAILURE_SCHEMA = """
+    site_id long, start_date date, end_date date, url string, http_status int, error string,
+    run_id string
+"""
+
 
 def recorded_weather_service(responses: DataFrame) -> RecordedTransport:
     """A transport that answers each request with the newest recorded response to it."""
@@ -43,43 +51,58 @@ def fetch_weather(
     output: str,
     transport: Transport = HttpTransport(),
     endpoint: str = ARCHIVE_URL,
+    budget: RequestBudget = RequestBudget(),
 ) -> DataFrame:
     """Request the weather of every site and append the bodies to `output`/responses.
 
     Requests that already have a stored body are not made again, and bodies are committed in the
     slices that the transport asks for, so a lost task or a stopped run repeats a bounded number.
-    Returns each site and range with a `status` of 'fetched', 'http_error', 'timeout' or
-    'invalid_site'; all but the first also go to `output`/failed_sites.
+    Failures are committed with them, to `output`/failed_requests, and guide the `budget` of later
+    runs. A site whose coordinates were corrected since starts with a clean record.
+
+    Returns each site and range with a `status` of 'fetched', 'http_error', 'timeout',
+    'invalid_site', 'deferred' or 'given_up'; all but the first also go to `output`/failed_sites.
     """
-    spark, store = sites.sparkSession, join_path(output, RESPONSES)
+    spark, store, run_id = sites.sparkSession, join_path(output, RESPONSES), uuid.uuid4().hex
     requests = weather_requests(sites, endpoint)
     stored = read_if_present(spark, store, RESPONSE_SCHEMA)
     unanswered = requests.where("url IS NOT NULL").join(stored, REQUEST, "left_anti")
-    pending = materialize(unanswered, "weather-requests")
-    refusals_path = scratch_path(spark, "weather-refusals")
+    budgeted = budget.applied(unanswered, failed_requests(spark, output), [*REQUEST, "url"])
+    planned = materialize(budgeted, "weather-requests")
+    pending = planned.where("held_back IS NULL").drop("held_back")
     for asked in stored_slices(pending, pending.columns, transport.commits_needed(pending)):
         with scratch_scope(spark):
             answers = materialize(transport(asked, WEATHER_TIMEOUT_S), "weather-answers")
             append_parquet(_as_responses(answers.where(succeeded())), store)
-            refused = answers.where(~succeeded()).select(*REQUEST, "http_status")
-            append_parquet(refused, refusals_path)
-
-    answers = spark.read.schema(RESPONSE_SCHEMA).parquet(store, refusals_path)
+            failures = answers.where(~succeeded()).select(*REQUEST, "url", "http_status", "error")
+            of_run = failures.withColumn("run_id", F.lit(run_id))
+            append_parquet(of_run, join_path(output, FAILED_REQUESTS), ["run_id"])
+
+    answers = read_if_present(spark, store, RESPONSE_SCHEMA)
+    own_failures = failed_requests(spark, output).where(F.col("run_id") == run_id)
+    for unfetched in (own_failures, planned.where("held_back IS NOT NULL")):
+        answers = answers.unionByName(unfetched, allowMissingColumns=True)
     report = materialize(_outcomes(requests, answers), "weather-report")
     failed = report.where("status != 'fetched'")
     set_aside(failed, join_path(output, "failed_sites"), "Failed sites", "site_id", "status")
     return report
 
 
+def failed_requests(spark: SparkSession, output: str) -> DataFrame:
+    """One row for each request and run in which it failed, with its status and error."""
+    return read_if_present(spark, join_path(output, FAILED_REQUESTS), _FAILURE_SCHEMA)
+
+
 def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("url").isNull(), "invalid_site")
+        .when(F.isnotnull("held_back"), F.col("held_back"))
         .when(succeeded(), "fetched")
         .when(F.col("http_status").isNull(), "timeout")
         .otherwise("http_error")
     )
     body_bytes = F.when(succeeded(), F.zeroifnull(F.octet_length("body"))).cast("long")
-    sized = answers.select(*REQUEST, "http_status", body_bytes.alias("body_bytes"))
+    sized = answers.select(*REQUEST, "http_status", "held_back", body_bytes.alias("body_bytes"))
     return requests.join(sized, REQUEST, "left").select(
         *REQUEST, "timezone", status.alias("status"), "http_status", "body_bytes"
     )

@@ -52,6 +52,15 @@ def download_images_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def download_failing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each link has failed after two runs, of which the second spares refused links."""
+    output, hosts = scratch_path(spark, "downloads"), photo_hosts(spark, data_dir)
+    observations = _observations(spark, data_dir)
+    for max_refusals in (None, 1):
+        jobs.download_images(observations, output, transport=hosts, max_refusals=max_refusals)
+    return jobs.failing_links(spark, output)
+
+
 def download_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved crop model's verdict on every file that the download stores."""
     classifier = CropClassifier.load(saved_models(spark, data_dir))

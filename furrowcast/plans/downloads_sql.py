@@ -1,5 +1,7 @@
 """The download queries in plain DuckDB SQL, over views named after the tables."""
 
+from furrowcast.plans.weather_sql import IS_REFUSAL_SQL
+
 WANTED_DOWNLOADS_SQL = r"""
 WITH paths AS (
     SELECT *, regexp_replace(regexp_extract(image_url, '^[^?#]*'), '^\w+://[^/]*', '') AS path
@@ -43,6 +45,19 @@ FROM (
 )
 """
 
+FAILING_LINKS_SQL = f"""
+WITH lines AS (
+    SELECT image_url, {IS_REFUSAL_SQL} AS is_refused, (http_status < 400) IS TRUE AS works,
+        first(works) OVER (PARTITION BY file_name ORDER BY line_no) AS first_works,
+        bool_or(works) OVER (PARTITION BY file_name) AS is_saved
+    FROM ({WANTED_DOWNLOADS_SQL}) LEFT JOIN photo_responses ON url = image_url
+)
+SELECT image_url, lower(regexp_extract(image_url, '://([^/?#]*)', 1)) AS host,
+    if(is_refused OR bool_and(is_saved), 1, 2)::BIGINT AS n_failures,
+    is_refused::BIGINT AS n_refusals
+FROM lines WHERE NOT works AND NOT first_works GROUP BY image_url, is_refused
+"""
+
 STORED_FILES_SQL = f"""
 SELECT file_name, line_no, image_url, octet_length(content) AS size_bytes, sha256(content) AS sha256
 FROM ({_ANSWERED_LINES_SQL}) WHERE line_no = saved_by

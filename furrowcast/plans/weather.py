@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrowcast.jobs import weather as jobs
 from furrowcast.jobs.backfill import RecordedArchive, backfill_weather
 from furrowcast.operators import weather as operators
+from furrowcast.operators.request_budget import RequestBudget
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.tables import read_table, table_path
 from furrowcast.sources.weather_service import (
@@ -28,6 +29,18 @@ def fetch_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.drop("start_date", "end_date")
 
 
+def fetch_weather_on_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's status in two runs, each of which may ask for half of the sites."""
+    service = jobs.recorded_weather_service(read_table(spark, data_dir, "weather_responses"))
+    sites, output = read_table(spark, data_dir, "sites"), scratch_path(spark, "fetched-weather")
+    budget = RequestBudget(max_requests=(sites.count() + 1) // 2, max_refusals=1)
+    first = jobs.fetch_weather(sites, output, service, budget=budget)
+    second = jobs.fetch_weather(sites, output, service, budget=budget)
+    return first.selectExpr("site_id", "status AS first_status").join(
+        second.selectExpr("site_id", "status AS second_status"), "site_id"
+    )
+
+
 def weather_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is sound or why it is refused, and the days that it covers."""
     refused_path = scratch_path(spark, "refused-responses")

@@ -159,6 +159,27 @@ SELECT site_id, coalesce(timezone, 'America/Los_Angeles') AS timezone,
 FROM requests LEFT JOIN answers USING (site_id, start_date, end_date)
 """
 
+IS_REFUSAL_SQL = "(http_status // 100 = 4 AND http_status NOT IN (408, 425, 429)) IS TRUE"
+
+STATUSES_ON_QUOTA_SQL = f"""
+WITH first_run AS (
+    SELECT *, (count(*) OVER () + 1) // 2 AS quota, status != 'invalid_site' AS is_valid,
+        if(is_valid AND count_if(is_valid) OVER (ORDER BY site_id) > quota, 'deferred', status)
+            AS first_status
+    FROM ({FETCH_OUTCOMES_SQL})
+), waiting AS (
+    SELECT *, first_status = 'http_error' AND {IS_REFUSAL_SQL} AS is_given_up,
+        first_status NOT IN ('fetched', 'invalid_site') AND NOT is_given_up AS is_open
+    FROM first_run
+)
+SELECT site_id, first_status, CASE
+    WHEN is_given_up THEN 'given_up'
+    WHEN is_open AND count_if(is_open) OVER (ORDER BY first_status != 'deferred', site_id) > quota
+        THEN 'deferred'
+    ELSE status END AS second_status
+FROM waiting
+"""
+
 MISSING_RANGES_SQL = """
 WITH spans AS (
     SELECT site_id, least(start_date, min(date)) AS first_day, end_date
