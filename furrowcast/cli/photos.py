@@ -20,6 +20,7 @@ from furrowcast.jobs.image_dataset import (
     build_image_dataset,
     export_jpeg_folders,
     restore_version,
+    update_image_dataset,
     version_counts,
 )
 from furrowcast.learning.backbones import Backbone, OnnxBackbone, PatchBackbone
@@ -49,7 +50,9 @@ def download_images(spark: SparkSession, args: Arguments) -> None:
         loads = downloads.planned_host_loads(observations, args.output, args.limit, transport(args))
         publish(loads, args.output, "host_loads").orderBy("n_requests", ascending=False).show()
         return
-    downloads.download_images(observations, args.output, args.limit, transport(args))
+    downloads.download_images(
+        observations, args.output, args.limit, transport(args), max_refusals=args.max_refusals
+    )
     if args.files:
         downloads.export_downloads(spark, args.output, args.files)
 
@@ -59,7 +62,10 @@ def image_dataset(spark: SparkSession, args: Arguments) -> None:
     fractions = SplitFractions(args.train_frac, args.val_frac, args.test_frac)
     settings = DatasetSettings(args.image_size, fractions, args.seed, args.max_per_class)
     source, overwrite = PhotoSource.open(spark, args.photos), args.overwrite or args.new_version
-    build_image_dataset(source, args.output, settings, overwrite, keep_old=args.new_version)
+    if args.update:
+        update_image_dataset(source, args.output, settings).groupBy("change").count().show()
+    else:
+        build_image_dataset(source, args.output, settings, overwrite, keep_old=args.new_version)
 
 
 def dataset_versions(spark: SparkSession, args: Arguments) -> None:
@@ -124,6 +130,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--observations", required=True, help="ids and links, as CSV or Parquet")
     parser.add_argument("--limit", type=int, help="handle only the first lines that have a link")
     parser.add_argument("--dry-run", action="store_true", help="only report each host's load")
+    parser.add_argument("--max-refusals", type=int, help="give up on links refused this often")
     add_transport_arguments(parser)
     parser.add_argument("--files", help="also write the photos as files into this folder")
 
@@ -136,6 +143,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--max-per-class", type=int, help="draw at most this many photos per class")
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier dataset")
     parser.add_argument("--new-version", action="store_true", help="supersede it, but keep it")
+    parser.add_argument("--update", action="store_true", help="likewise, opening only what changed")
 
     parser = add_command(commands, dataset_versions)
     parser.add_argument("--restore", metavar="VERSION", help="make this version the current one")

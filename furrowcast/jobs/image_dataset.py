@@ -31,9 +31,10 @@ from furrowcast.operators.photos import (
     encode_prepared,
     map_photos,
 )
-from furrowcast.sources.file_tree import list_tree, write_tree
+from furrowcast.sources.file_tree import list_tree, listing_changes, write_tree
 from furrowcast.sources.files import exists, hadoop_path, join_path
 from furrowcast.sources.photos import PhotoSource
+from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import (
     as_struct,
     publish,
@@ -53,8 +54,9 @@ IMAGES, MANIFEST = "images", "dataset_manifest"
 _PIXEL_OPTIONS = {"parquet.block.size": 32 << 20}
 _IMAGES_SCHEMA = """
     path string, readable boolean, error string, original_width int, original_height int,
-    width int, height int, pixels binary, split string, class_name string
+    width int, height int, pixels binary, stamp string, split string, class_name string
 """
+_PLACED = ["path", "stamp", "split", "class_name"]
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class PreparedDataset:
     @property
     def images(self) -> DataFrame:
         """The `pixels` of the readable files, with their source `path`, split, class and size."""
-        return self.files.where("readable").drop("readable", "error")
+        return self.files.where("readable").drop("readable", "error", "stamp")
 
     def counts(self) -> DataFrame:
         """Per class, how many files were chosen, lost as unreadable, and kept in each split."""
@@ -134,6 +136,31 @@ def build_image_dataset(
     return dataset
 
 
+def update_image_dataset(
+    source: PhotoSource, output: str, settings: DatasetSettings = DatasetSettings()
+) -> DataFrame:
+    """Add a version of the dataset in `output` for which only new and changed files are opened.
+
+    It equals a full build of `source`, but takes the pixels of unchanged files from the current
+    version, unless that has another image size. Splits keep their exact sizes, so a few photos may
+    move to another one. Returns every `path` of either version with its `change`, its `class_name`,
+    its `earlier_split` and its `split`.
+    """
+    versions = VersionedFolder(source.listing.sparkSession, output)
+    earlier, version = PreparedDataset.read(versions.spark, output).files, versions.new_version()
+    later = _prepare(source, versions.path(version), settings, earlier).files
+    changes = listing_changes(earlier.select(_PLACED), later.select(_PLACED)).selectExpr(
+        "path",
+        "change",
+        "coalesce(later.class_name, earlier.class_name) AS class_name",
+        "earlier.split AS earlier_split",
+        "later.split AS split",
+    )
+    stored = write_parquet(changes, table_path(versions.path(version), "changes"))
+    versions.point_to(version)
+    return stored
+
+
 def restore_version(spark: SparkSession, output: str, version: str) -> PreparedDataset:
     """Make a kept version the current one again. No photo is read or written."""
     dataset = PreparedDataset.read(spark, output, version)
@@ -175,10 +202,35 @@ def _with_manifest(files: DataFrame, manifest: DataFrame, folder: str) -> Prepar
     return PreparedDataset(files, publish(manifest, folder, MANIFEST))
 
 
-def _prepare(source: PhotoSource, folder: str, settings: DatasetSettings) -> PreparedDataset:
-    chosen = class_images(source.listing, settings.aliases)
+def _resized(
+    source: PhotoSource, wanted: DataFrame, size: int, earlier: DataFrame | None
+) -> DataFrame:
+    """The wanted files at a size, as far as possible from the `earlier` prepared ones.
+
+    Bytes and pixels are joined only to stored lists of the differences. Spark broadcasts those if
+    they are small, so a small update shuffles no photo.
+    """
+    if earlier is None:
+        return crop_resize(source.read(wanted), size)
+    usable = earlier.where(~F.col("readable") | (F.col("width") == size))
+    compared = listing_changes(usable.select(_PLACED), wanted.select(_PLACED))
+    differing = compared.where("NOT earlier <=> later OR change = 'changed'").selectExpr(
+        "path", "change", "later.split AS new_split", "later.class_name AS new_class_name"
+    )
+    differences = materialize(differing, "photo-differences")
+    unseen = wanted.join(differences.where("change IN ('added', 'changed')"), "path", "left_semi")
+    places = {name: F.coalesce(f"new_{name}", name) for name in ("split", "class_name")}
+    kept = usable.join(differences, "path", "left").where("change IS NULL OR change = 'unchanged'")
+    fresh = crop_resize(source.read(materialize(unseen, "unseen-photos")), size)
+    return kept.withColumns(places).unionByName(fresh, allowMissingColumns=True)
+
+
+def _prepare(
+    source: PhotoSource, folder: str, settings: DatasetSettings, earlier: DataFrame | None = None
+) -> PreparedDataset:
+    chosen = class_images(source.stamped, settings.aliases)
     split = StratifiedSplit(chosen, settings.fractions, settings.seed, settings.max_per_class)
-    files = _write_files(crop_resize(source.read(split.images()), settings.image_size), folder)
+    files = _write_files(_resized(source, split.images(), settings.image_size, earlier), folder)
     named = files.where("readable").join(split.places().select("path", "output_path"), "path")
     manifest = named.selectExpr(
         "split",

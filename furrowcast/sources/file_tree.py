@@ -24,6 +24,7 @@ from furrowcast.sources.tables import task_count
 
 _FILES_PER_BATCH = 16
 _ENTRIES_PER_BATCH = 10_000
+_ENTRY_SCHEMA = "path string, size_bytes long, stamp string, is_folder boolean"
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -36,7 +37,9 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None) -> DataFrame:
-    """The relative `path` and `size_bytes` of every file below `folder`.
+    """The relative `path` and `size_bytes` of every file below `folder`, and its `stamp`.
+
+    The stamp changes with the file: it is an object's entity tag, or else size and time of change.
 
     An object store is listed page by page, in ranges of names that many tasks share; `pages` says
     how, for a store that `pages_of` does not know. Any other tree takes one job per level.
@@ -57,6 +60,7 @@ def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None
                     {
                         "path": [posixpath.join(parent, info.base_name) for info in found],
                         "size_bytes": pa.array([info.size for info in found], pa.int64()),
+                        "stamp": [f"{info.size}@{info.mtime_ns}" for info in found],
                         "is_folder": [info.type == fs.FileType.Directory for info in found],
                     }
                 )
@@ -64,7 +68,7 @@ def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None
     levels, folders = [], spark.range(1).select(F.lit("").alias("path"))
     while not folders.isEmpty():
         parents = folders.select("path").repartition(task_count(spark))
-        entries = parents.mapInArrow(children, "path string, size_bytes long, is_folder boolean")
+        entries = parents.mapInArrow(children, _ENTRY_SCHEMA)
         levels.append(materialize(entries, "folder-entries"))
         folders = levels[-1].where("is_folder")
     everything = reduce(DataFrame.unionByName, levels)
@@ -81,6 +85,22 @@ def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[Sequence[fs.Fi
             yield file_system.get_file_info([entry.path for entry in some])
 
 
+def listing_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each `path` of two listings, its `change`, and its rows as the structs `earlier` and `later`.
+
+    A file is 'added', 'removed', 'unchanged' or 'changed'. Without a stamp it counts as changed.
+    """
+    before = earlier.select("path", F.struct("*").alias("earlier"))
+    both = before.join(later.select("path", F.struct("*").alias("later")), "path", "full")
+    change = (
+        F.when(F.isnull("earlier"), "added")
+        .when(F.isnull("later"), "removed")
+        .when(F.col("earlier.stamp") == F.col("later.stamp"), "unchanged")
+        .otherwise("changed")
+    )
+    return both.select("path", change.alias("change"), "earlier", "later")
+
+
 def with_content(files: DataFrame, folder: str) -> DataFrame:
     """Add the bytes of the file at each row's relative `path` below `folder`."""
     root_uri = qualified(files.sparkSession, folder)

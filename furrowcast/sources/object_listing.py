@@ -25,22 +25,23 @@ from furrowcast.sources.tables import as_struct, local_frame, task_count
 
 log = logging.getLogger(__name__)
 
+LISTED = ["path", "size_bytes", "stamp"]
 PAGE_SIZE = 1000
 PAGES_PER_RANGE = 100
 
 _CUTS_PER_RANGE = 100
 _LAST_CHAR = "\U0010ffff"
 # A row is either an object, or the range of the names above `after` and up to `last`, if any.
-_ROW_SCHEMA = "path string, size_bytes long, after string, last string"
+_ROW_SCHEMA = "path string, size_bytes long, stamp string, after string, last string"
 
-Page = list[tuple[str, int]]
+Page = list[tuple[str, int, str]]
 
 
 class ObjectPages(Protocol):
-    """The relative names and sizes of a folder's first objects whose name sorts above `after`.
+    """The relative name, size and stamp of a folder's first objects whose name sorts above `after`.
 
     A page has at most `limit` of them, in the order of their UTF-8 bytes, and is empty only if
-    there are no more. It is called on the executors.
+    there are no more. A stamp changes whenever the object does. It is called on the executors.
     """
 
     def __call__(self, after: str, limit: int) -> Page: ...
@@ -68,8 +69,10 @@ class S3Pages(_BucketFolder):
         while not answer.get("Contents") and answer.get("IsTruncated"):
             token = answer["NextContinuationToken"]
             answer = self._client.list_objects_v2(**request, ContinuationToken=token)
-        found = answer.get("Contents", [])
-        return [(entry["Key"].removeprefix(self.prefix), entry["Size"]) for entry in found]
+        return [
+            (entry["Key"].removeprefix(self.prefix), entry["Size"], entry["ETag"])
+            for entry in answer.get("Contents", [])
+        ]
 
 
 class GcsPages(_BucketFolder):
@@ -82,7 +85,7 @@ class GcsPages(_BucketFolder):
             self.bucket, prefix=self.prefix, start_offset=start, max_results=limit + 1
         )
         later = islice((blob for blob in blobs if blob.name != start), limit)
-        return [(blob.name.removeprefix(self.prefix), blob.size) for blob in later]
+        return [(blob.name.removeprefix(self.prefix), blob.size, blob.etag) for blob in later]
 
 
 def pages_of(uri: str) -> ObjectPages | None:
@@ -108,7 +111,7 @@ def list_objects(
     page_size: int = PAGE_SIZE,
     pages_per_range: int = PAGES_PER_RANGE,
 ) -> DataFrame:
-    """The `path` and `size_bytes` of every object that `pages` lists, each of them once."""
+    """The `path`, `size_bytes` and `stamp` of every object that `pages` lists, once each."""
     if min(page_size, pages_per_range) < 1:
         raise ValueError("A range needs at least one page, and a page at least one object")
     schema = as_struct(_ROW_SCHEMA)
@@ -118,7 +121,7 @@ def list_objects(
         first = None
         for _ in range(pages_per_range):
             page = pages(after, page_size)
-            yield [{"path": p, "size_bytes": size} for p, size in page if last is None or p <= last]
+            yield [dict(zip(LISTED, one)) for one in page if last is None or one[0] <= last]
             if not page or (last is not None and page[-1][0] >= last):
                 return
             first, after = first or page[0][0], page[-1][0]
@@ -130,13 +133,13 @@ def list_objects(
             for rows in of_range(names["after"], names["last"]):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    rounds, ranges = [], local_frame(spark, [(None, None, "", None)], schema)
+    rounds, ranges = [], local_frame(spark, [(None, None, None, "", None)], schema)
     while n_ranges := ranges.count():
         dealt = ranges.repartition(min(n_ranges, task_count(spark)))
         rounds.append(materialize(dealt.mapInArrow(work, schema), "object-pages"))
         ranges = rounds[-1].where("path IS NULL")
     log.info("Listed the objects in %d round(s)", len(rounds))
-    return reduce(DataFrame.union, rounds).where("path IS NOT NULL").select("path", "size_bytes")
+    return reduce(DataFrame.union, rounds).where("path IS NOT NULL").select(LISTED)
 
 
 def _branches(pages: ObjectPages, first: str, reached: str, last: str | None) -> Iterator[str]:

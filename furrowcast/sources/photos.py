@@ -14,17 +14,23 @@ class PhotoSource:
     """A `listing` of relative `path` and `size_bytes`, and a way to get the bytes of its rows.
 
     Jobs decide on the listing which files they need, and only those are then read. The listing
-    of a table carries its `content` along, which Spark prunes wherever it is not used.
+    of a table carries its `content` along, which Spark prunes wherever it is not used. The
+    `stamped` listing also has a `stamp`, which changes whenever a file does.
     """
 
-    listing: DataFrame
+    stamped: DataFrame
     folder: str | None = None
 
+    @property
+    def listing(self) -> DataFrame:
+        """The files, for jobs that do not compare them with earlier ones."""
+        return self.stamped.drop("stamp")
+
     @classmethod
     def of_table(cls, table: DataFrame) -> "PhotoSource":
         """The files of a table with the columns `path` and `content`."""
         size = F.octet_length("content").cast("long").alias("size_bytes")
-        return cls(table.select("path", size, "content"))
+        return cls(table.select("path", size, F.md5("content").alias("stamp"), "content"))
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "PhotoSource":

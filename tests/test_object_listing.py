@@ -31,7 +31,8 @@ def s3_store(names, log=None):
             task = TaskContext.get()
             with (log / f"{task.stageId()} {task.partitionId()}").open("a") as file:
                 print(len(page), file=file)
-        return {"Contents": [{"Key": key, "Size": len(key)} for key in page]} if page else {}
+        contents = [{"Key": key, "Size": len(key), "ETag": f"tag {key}"} for key in page]
+        return {"Contents": contents} if page else {}
 
     return lambda: SimpleNamespace(list_objects_v2=list_objects_v2)
 
@@ -41,7 +42,8 @@ def gcs_store(names):
 
     def list_blobs(bucket, prefix, start_offset, max_results):
         page = keys[bisect_left(keys, start_offset) :][:max_results]
-        return (SimpleNamespace(name=key, size=len(key)) for key in page if key.startswith(prefix))
+        inside = (key for key in page if key.startswith(prefix))
+        return (SimpleNamespace(name=key, size=len(key), etag=f"tag {key}") for key in inside)
 
     return lambda: SimpleNamespace(list_blobs=list_blobs)
 
@@ -60,7 +62,7 @@ def test_a_large_folder_is_listed_in_bounded_pieces_by_many_tasks(spark, tmp_pat
     names = [*map(name_of, range(30_000))]
     pages = S3Pages("farm", "raw/", s3_store([f"raw/{name}" for name in names], tmp_path))
     listed = list_objects(spark, pages, page_size=50, pages_per_range=10)
-    assert rows_of(listed) == sorted((name, len(name) + 4) for name in names)
+    assert rows_of(listed) == sorted((name, len(name) + 4, f"tag raw/{name}") for name in names)
 
     by_task = {file.name: [*map(int, file.read_text().split())] for file in tmp_path.iterdir()}
     assert max(map(max, by_task.values())) == 50
@@ -74,7 +76,7 @@ def test_a_large_folder_is_listed_in_bounded_pieces_by_many_tasks(spark, tmp_pat
 def test_odd_names_come_once_and_neighbouring_folders_stay_out(spark, kind, store):
     keys = [f"raw/{name}" for name in ODD_NAMES] + ["raw", "raw/", "raw.txt", "raw0/a", "a/raw/b"]
     listed = list_objects(spark, kind("farm", "raw/", store(keys)), page_size=1, pages_per_range=2)
-    assert rows_of(listed, "path") == [*zip(sorted(ODD_NAMES))]
+    assert rows_of(listed, "path", "stamp") == [(n, f"tag raw/{n}") for n in sorted(ODD_NAMES)]
 
 
 def test_class_folders_of_a_bucket_lead_to_their_images(spark):
