@@ -171,8 +171,10 @@ def test_the_compiled_forest_scores_like_spark_ml(spark):
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(table)
     trainer = RandomForestClassifier(numTrees=5, maxDepth=4, seed=1)
     direct = trainer.fit(vectors.withColumn("label", F.col("truth").cast("double")))
-    scored = direct.transform(vectors).select("probability", forest.probability()).collect()
-    np.testing.assert_allclose([row[1] for row in scored], [row[0][1] for row in scored])
+    scored = vectors.select("features", forest.probability()).collect()
+    # Once a session has observed metrics, Spark cannot send a freshly trained model to its tasks.
+    expected = [direct.predictProbability(row.features)[1] for row in scored]
+    np.testing.assert_allclose([row[1] for row in scored], expected)
 
 
 def test_the_forest_removes_false_positives_in_held_out_files(spark, model):
