@@ -69,8 +69,8 @@ class EditCosts:
 class Repair:
     """The stored outcome of `repair_conversations`.
 
-    `rows` are the distinct input rows. `edits` has one row for each of them, and one more for the
-    end of each conversation. Both are keyed by `conv`, a struct of the id, and `position`.
+    `rows` are the distinct input rows. `edits` has no texts: it has one row for each `row_id` and
+    one more for the end of each conversation, keyed by `conv`, a struct of the id, and `position`.
     """
 
     rows: DataFrame
@@ -91,7 +91,7 @@ class Repair:
 
         An inserted message has an empty text and a null turn.
         """
-        return self._outcomes().select("conv_id", F.inline("messages"))
+        return self._outcomes("conv_id", "row_id").select("conv_id", F.inline("messages"))
 
     def digests(self) -> DataFrame:
         """Per conv_id: the `audit`, and `repaired_sha256` of its `role:text` lines.
@@ -101,9 +101,8 @@ class Repair:
         """
         lines = F.transform("messages", lambda said: F.concat_ws(":", said["role"], said["text"]))
         ordered = (
-            self._outcomes()
+            self._outcomes("conv_id")
             .select("conv_id", "position", "audit", lines.cast("array<binary>").alias("lines"))
-            .repartition("conv_id")
             .sortWithinPartitions("conv_id", "position")
         )
         added = StructType.fromDDL("audit string, repaired_sha256 string")
@@ -119,7 +118,7 @@ class Repair:
 
         return ordered.mapInArrow(digest, schema)
 
-    def _outcomes(self) -> DataFrame:
+    def _outcomes(self, *dealt_by: str) -> DataFrame:
         """Each row's part of the audit, and the messages that stand in its place afterwards."""
         label, position = F.col("label"), F.col("position")
         ends_with_user = F.col("target") == _AFTER_USER
@@ -137,9 +136,14 @@ class Repair:
             )
 
         made = F.transform(F.regexp_extract_all(label, F.lit("[IKR]"), 0), message)
-        texts = self.rows.select("conv", "position", "turn", "role", "text")
-        joined = self.edits.join(texts.hint("merge"), ["conv", "position"], "left")
-        return joined.select("conv.conv_id", position, "audit", made.alias("messages"))
+        keys = ["conv_id", "row_id"]
+        edits = self.edits.select("conv.conv_id", "row_id", position, label, "target", "audit")
+        texts = self.rows.select(*keys, "turn", "role", "text")
+        # Unlike a join, a grouping makes do with rows that are dealt out by only some of its keys.
+        both = edits.unionByName(texts, allowMissingColumns=True).repartition(*dealt_by)
+        values = [F.any_value(name, True).alias(name) for name in both.drop(*keys).columns]
+        paired = both.groupBy(*keys).agg(*values)
+        return paired.select("conv_id", position, "audit", made.alias("messages"))
 
 
 def repair_conversations(
@@ -158,8 +162,8 @@ def repair_conversations(
     """
     if piece_steps < 2:
         raise ValueError(f"A piece needs at least two steps, got {piece_steps}")
-    rows = store(_numbered(turns), "numbered-turns")
-    steps = store(_diagnosed(rows), "diagnosed-turns")
+    rows = store(_distinct(turns), "distinct-turns")
+    steps = store(_diagnosed(store(_numbered(rows), "numbered-turns")), "diagnosed-turns")
 
     piece = F.expr(f"position div {piece_steps}").alias("piece")
     symbols = F.array_join(_in_order("symbol", "position"), "")
@@ -178,34 +182,40 @@ def repair_conversations(
     return Repair(rows, store(edits, "turn-edits"))
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """The distinct rows with their `copies`, their `position`, and what the row before has."""
-    text = text_or_empty()
+def _distinct(turns: DataFrame) -> DataFrame:
+    """The distinct rows with a `row_id`, their `copies`, and what the search needs of a text."""
     rows = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
         text_or_empty("role").alias("role"),
-        text.alias("text"),
+        text_or_empty().alias("text"),
     )
-    sort_keys = {
-        "opening": F.left("text", F.lit(_OPENING_CHARS)),
-        "n_chars": F.length("text"),
-        "digest": F.sha2("text", 256),
+    text = F.col("text")
+    described = {
+        "row_id": F.monotonically_increasing_id(),
+        "opening": F.left(text, F.lit(_OPENING_CHARS)),
+        "n_chars": F.length(text),
+        "digest": F.sha2(text, 256),
+        "is_blank": ~text.rlike(f"[^{_SPACE}]"),
+        # Searching from the end spares the pattern a try at every character.
+        "is_complete": text.rlike(rf"(?s)\A.*[.!?][{_SPACE}]*+\z"),
     }
-    cuts = sample_cuts(rows.withColumns(sort_keys), ["conv_id", *_ROW_ORDER])
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumns(described)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Stored distinct rows, without texts, with their `position` and what the row before has."""
     features = {
         "position": running_count(F.lit(True)),
         "turn_before": Trailing(1, lambda series: F.lag("turn").over(series)),
         "role_before": Trailing(1, lambda series: F.lag("role").over(series)),
     }
-    keyed = distinct.withColumns(sort_keys)
-    return add_series_features(keyed, ["conv_id"], _ROW_ORDER, features, cuts).select(
+    cuts = sample_cuts(rows, ["conv_id", *_ROW_ORDER])
+    return add_series_features(rows.drop("text"), ["conv_id"], _ROW_ORDER, features, cuts).select(
         F.struct("conv_id").alias("conv"),
         (F.col("position") - 1).alias("position"),
-        *["turn", "role", "text", "digest", "copies", "turn_before", "role_before"],
-        (~text.rlike(f"[^{_SPACE}]")).alias("is_blank"),
-        text.rlike(rf"[.!?][{_SPACE}]*+\z").alias("is_complete"),
+        *["row_id", "turn", "role", "digest", "copies", "is_blank", "is_complete"],
+        *["turn_before", "role_before"],
     )
 
 
@@ -221,6 +231,7 @@ def _diagnosed(rows: DataFrame) -> DataFrame:
     faults = rows.join(firsts.hint("merge"), ["conv", "position"], "left").select(
         "conv",
         "position",
+        "row_id",
         "copies",
         symbol.otherwise(F.upper(letter)).alias("symbol"),
         F.greatest(F.col("turn") - F.col("turn_before") - 1, F.lit(0)).alias("gaps"),
