@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from furrowcast.cli import main
+from furrowcast.jobs.image_dataset import PreparedDataset
 from furrowcast.learning.model import save_models
 from tests.pictures import CROP_COLOURS, crop_photo, random_backbone, write_files
 from tests.support import random_weather
@@ -49,6 +50,26 @@ def test_from_raw_folders_to_verdicts(spark, command, tmp_path):
     }
 
 
+def test_a_run_without_quota_left_defers_every_site(command, tmp_path):
+    sites = "latitude,longitude,start_date,end_date\n46.5,-119.2,2024-07-01,2024-07-31\n"
+    (tmp_path / "sites.csv").write_text(sites)
+    command("fetch-weather --sites @sites.csv --output @out --max-requests 0 --attempts 3")
+    assert pd.read_parquet(tmp_path / "out" / "failed_sites").status.tolist() == ["deferred"]
+
+
+def test_a_photo_dataset_is_updated_and_taken_back(spark, command, tmp_path):
+    def n_photos():
+        return PreparedDataset.read(spark, str(tmp_path / "dataset")).manifest.count()
+
+    write_files(tmp_path / "raw", {f"{crop}/1.png": crop_photo(crop, 1) for crop in CROP_COLOURS})
+    command("image-dataset --photos @raw --output @dataset")
+    write_files(tmp_path / "raw", {"alfalfa/2.png": crop_photo("alfalfa", 2)})
+    command("image-dataset --photos @raw --output @dataset --update")
+    assert n_photos() == 3
+    command("dataset-versions --output @dataset --restore base")
+    assert n_photos() == 2
+
+
 def test_a_stream_and_a_query_agree(command, farm_dir, tmp_path):
     command(f"stream-dry-spells --daily-weather {farm_dir}/daily_weather.parquet --output @spells")
     command(f"query model_tables.label_coverage --data {farm_dir} --output @.")

@@ -11,8 +11,8 @@ from furrowcast.jobs.weather import failed_requests, fetch_weather
 from furrowcast.operators.request_budget import RequestBudget
 from furrowcast.sources.tables import local_frame
 from furrowcast.sources.transport import HttpTransport
+from tests.hosts import logging_host, observations, requests_in
 from tests.support import rows_of
-from tests.test_fetch_commits import logging_host, observations, requests_in
 
 
 @pytest.mark.parametrize(("quota", "max_refusals"), [(0, None), (70, 2), (500, 1), (None, 1)])
