@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.sources.files import qualified, require_path
+from furrowcast.sources.folder_listing import folder_pages_of, list_folders
 from furrowcast.sources.object_listing import ObjectPages, list_objects, pages_of
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import task_count
@@ -42,7 +43,8 @@ def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None
     The stamp changes with the file: it is an object's entity tag, or else size and time of change.
 
     An object store is listed page by page, in ranges of names that many tasks share; `pages` says
-    how, for a store that `pages_of` does not know. Any other tree takes one job per level.
+    how, for a store that `pages_of` does not know. HDFS and Azure are paged folder by folder, if
+    `folder_pages_of` finds a way. Any other tree takes one job per level.
     """
     if pages := pages or pages_of(str(folder)):
         if (objects := list_objects(spark, pages)).isEmpty():
@@ -51,6 +53,8 @@ def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None
         return objects.where((F.col("path") != "") & ~F.col("path").endswith("/"))
     require_path(spark, folder, "folder")
     root_uri = qualified(spark, folder)
+    if folder_pages := folder_pages_of(spark, root_uri):
+        return list_folders(spark, folder_pages)
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(root_uri)
