@@ -15,10 +15,12 @@ from furrowcast.jobs import refresh as refresh_jobs
 from furrowcast.jobs import weather as weather_jobs
 from furrowcast.jobs.feature_search import SearchSettings
 from furrowcast.jobs.final_model import build_final_model, search_and_predict
+from furrowcast.jobs.grid_weather import fetch_grid_weather
 from furrowcast.jobs.log_deliveries import deliver_log
 from furrowcast.jobs.site_files import build_from_site_files, train_by_target_type
 from furrowcast.operators.request_budget import RequestBudget
 from furrowcast.operators.weather import backfill_sites
+from furrowcast.operators.weather_grid import PERIOD_MONTHS, WeatherGrid
 from furrowcast.sources.inputs import read_sites, read_weather
 from furrowcast.sources.weather_service import ARCHIVE_URL
 
@@ -32,6 +34,13 @@ def fetch_weather(spark: SparkSession, args: Arguments) -> None:
     weather_jobs.fetch_weather(sites, args.output, transport(args), args.endpoint, budget)
 
 
+def grid_weather(spark: SparkSession, args: Arguments) -> None:
+    """Write the sites' daily weather, from one request for each grid cell and period."""
+    sites, grid = read_sites(spark, args.sites), WeatherGrid(args.cells_per_degree, args.period)
+    budget = RequestBudget(args.max_requests, args.max_refusals)
+    fetch_grid_weather(sites, args.output, grid, transport(args), args.endpoint, budget)
+
+
 def backfill_weather(spark: SparkSession, args: Arguments) -> None:
     """Fetch the days that the weather store in the output folder lacks, and add them to it."""
     sites = read_sites(spark, args.sites)
@@ -87,13 +96,17 @@ def train_from_site_files(spark: SparkSession, args: Arguments) -> None:
 def register(commands: Commands) -> None:
     """Add this module's commands."""
     fetch, backfill = (add_command(commands, run) for run in (fetch_weather, backfill_weather))
-    for parser in (fetch, backfill):
+    grid = add_command(commands, grid_weather)
+    for parser in (fetch, backfill, grid):
         parser.add_argument("--sites", required=True, help="coordinates and dates; CSV or Parquet")
         parser.add_argument("--endpoint", default=ARCHIVE_URL, help="the weather service's address")
         add_transport_arguments(parser)
     fetch.add_argument("--missing-from", help="stored weather; ask only for the days it lacks")
-    fetch.add_argument("--max-requests", type=int, help="this run's quota; the rest is deferred")
-    fetch.add_argument("--max-refusals", type=int, help="give up on requests refused this often")
+    for parser in (fetch, grid):
+        parser.add_argument("--max-requests", type=int, help="this run's quota; defer the rest")
+        parser.add_argument("--max-refusals", type=int, help="give up after so many refusals")
+    grid.add_argument("--cells-per-degree", type=int, default=WeatherGrid.cells_per_degree)
+    grid.add_argument("--period", choices=PERIOD_MONTHS, default=WeatherGrid.period)
 
     for command in (weather_table, upsert_weather):
         parser = add_command(commands, command)

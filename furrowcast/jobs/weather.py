@@ -132,14 +132,17 @@ def validate_responses(responses: DataFrame, refused_path: str) -> DataFrame:
     return parsed
 
 
-def validated_days(responses: DataFrame, refused_path: str) -> DataFrame:
+def validated_days(responses: DataFrame, refused_path: str, only_asked: bool = False) -> DataFrame:
     """Each site's days from the newest sound responses; refused ones go to `refused_path`.
 
-    Bodies are parsed once, and their hours are averaged before anything is stored.
+    Bodies are parsed once, and their hours are averaged before anything is stored. With
+    `only_asked`, the days that a response lists beyond the range of its request are left out.
     """
     described = [*responses.drop("status").columns, "status"]
     listed = materialize(listed_days(_judged(responses), described), "listed-days")
     _set_aside_refused(listed.select(*described), refused_path)
+    if only_asked:
+        listed = listed.where("date BETWEEN start_date AND end_date")
     return newest_days(listed)
 
 

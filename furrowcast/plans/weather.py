@@ -6,6 +6,7 @@ from furrowcast.jobs import weather as jobs
 from furrowcast.jobs.backfill import RecordedArchive, backfill_weather
 from furrowcast.operators import weather as operators
 from furrowcast.operators.request_budget import RequestBudget
+from furrowcast.operators.weather_grid import WeatherGrid
 from furrowcast.sources.scratch import scratch_path
 from furrowcast.sources.tables import read_table, table_path
 from furrowcast.sources.weather_service import (
@@ -16,6 +17,8 @@ from furrowcast.sources.weather_service import (
     weather_requests,
 )
 
+QUARTER_DEGREES = WeatherGrid(cells_per_degree=4, period="month")
+
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_responses(spark, table_path(data_dir, "weather_responses"))
@@ -41,6 +44,12 @@ def fetch_weather_on_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_grid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly requests that the sites of each quarter-degree cell can share."""
+    placed = QUARTER_DEGREES.placed(read_table(spark, data_dir, "sites"))
+    return QUARTER_DEGREES.requests(placed).drop("cell_id")
+
+
 def weather_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is sound or why it is refused, and the days that it covers."""
     refused_path = scratch_path(spark, "refused-responses")

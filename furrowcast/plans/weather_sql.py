@@ -180,6 +180,22 @@ SELECT site_id, first_status, CASE
 FROM waiting
 """
 
+SITE_CELLS_SQL = """
+SELECT site_id, start_date, end_date, coalesce(timezone, 'America/Los_Angeles') AS timezone,
+    floor(4 * latitude + 0.5) / 4 AS latitude, floor(4 * longitude + 0.5) / 4 AS longitude
+FROM sites WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND start_date <= end_date
+"""
+
+GRID_REQUESTS_SQL = f"""
+SELECT latitude, longitude, timezone, min(date) AS start_date, max(date) AS end_date,
+    count(DISTINCT site_id) AS n_sites
+FROM (
+    SELECT *, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS date
+    FROM ({SITE_CELLS_SQL})
+)
+GROUP BY latitude, longitude, timezone, date_trunc('month', date)
+"""
+
 MISSING_RANGES_SQL = """
 WITH spans AS (
     SELECT site_id, least(start_date, min(date)) AS first_day, end_date

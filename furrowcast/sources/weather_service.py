@@ -39,6 +39,11 @@ def _section_type(variables: Iterable[str]) -> str:
 BODY_SCHEMA = f"daily {_section_type(DAILY_VARIABLES)}, hourly {_section_type(HOURLY_VARIABLES)}"
 
 
+def can_be_requested() -> Column:
+    """Whether a site has coordinates on the globe and a range of at least one day."""
+    return F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180 AND start_date <= end_date")
+
+
 def weather_requests(sites: DataFrame, endpoint: str = ARCHIVE_URL) -> DataFrame:
     """Each site's request. Its `url` is null if the coordinates or dates cannot be asked for."""
     timezone = F.coalesce("timezone", F.lit(DEFAULT_TIMEZONE))
@@ -51,13 +56,12 @@ def weather_requests(sites: DataFrame, endpoint: str = ARCHIVE_URL) -> DataFrame
         F.url_encode(timezone),
         F.lit(urlencode(shared)),
     )
-    valid = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180 AND start_date <= end_date")
     return sites.select(
         "site_id",
         "start_date",
         "end_date",
         timezone.alias("timezone"),
-        F.when(valid, url).alias("url"),
+        F.when(can_be_requested(), url).alias("url"),
     )
 
 
