@@ -14,6 +14,7 @@ from furrowcast.cli.command import (
 from furrowcast.columns import DEFAULT_SEED, SPLITS
 from furrowcast.jobs import crop_classifier, downloads, observation_dataset
 from furrowcast.jobs.crop_classifier import LabelledPhotos, TrainingSettings
+from furrowcast.jobs.download_folders import download_into_folder
 from furrowcast.jobs.image_dataset import (
     DatasetSettings,
     PreparedDataset,
@@ -49,12 +50,14 @@ def download_images(spark: SparkSession, args: Arguments) -> None:
     if args.dry_run:
         loads = downloads.planned_host_loads(observations, args.output, args.limit, transport(args))
         publish(loads, args.output, "host_loads").orderBy("n_requests", ascending=False).show()
-        return
-    downloads.download_images(
-        observations, args.output, args.limit, transport(args), max_refusals=args.max_refusals
-    )
-    if args.files:
-        downloads.export_downloads(spark, args.output, args.files)
+    elif args.files:
+        download_into_folder(
+            observations, args.output, args.files, args.limit, transport(args), args.max_refusals
+        )
+    else:
+        downloads.download_images(
+            observations, args.output, args.limit, transport(args), max_refusals=args.max_refusals
+        )
 
 
 def image_dataset(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +135,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--dry-run", action="store_true", help="only report each host's load")
     parser.add_argument("--max-refusals", type=int, help="give up on links refused this often")
     add_transport_arguments(parser)
-    parser.add_argument("--files", help="also write the photos as files into this folder")
+    parser.add_argument("--files", help="a folder to fill too; photos in it are not requested")
 
     parser = add_command(commands, image_dataset)
     parser.add_argument("--photos", required=True, help="folder tree, or .parquet table of files")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrowcast.jobs import downloads as jobs
+from furrowcast.jobs.download_folders import download_into_folder
 from furrowcast.learning.classifier import CropClassifier
 from furrowcast.plans.irrigation_models import saved_models
 from furrowcast.sources.inputs import read_observations
@@ -52,6 +53,17 @@ def download_images_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def download_folder_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files are kept or written when a new store finishes a folder that is half filled."""
+    folder, hosts = scratch_path(spark, "photo-folder"), photo_hosts(spark, data_dir)
+    observations = _observations(spark, data_dir)
+    half = jobs.wanted_downloads(observations).count() // 2
+    earlier, later = scratch_path(spark, "downloads"), scratch_path(spark, "downloads")
+    jobs.download_images(observations, earlier, half, hosts)
+    jobs.export_downloads(spark, earlier, folder)
+    return download_into_folder(observations, later, folder, transport=hosts).files
+
+
 def download_failing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each link has failed after two runs, of which the second spares refused links."""
     output, hosts = scratch_path(spark, "downloads"), photo_hosts(spark, data_dir)

@@ -62,3 +62,8 @@ STORED_FILES_SQL = f"""
 SELECT file_name, line_no, image_url, octet_length(content) AS size_bytes, sha256(content) AS sha256
 FROM ({_ANSWERED_LINES_SQL}) WHERE line_no = saved_by
 """
+
+FOLDER_ACTIONS_SQL = f"""
+SELECT file_name, size_bytes, sha256, if(first_status = 'saved', 'kept', 'written') AS action
+FROM ({STORED_FILES_SQL}) JOIN ({RESUMED_STATUSES_SQL}) USING (line_no, file_name)
+"""
