@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrowcast.functions.expressions import array_constant
 from furrowcast.learning.matrices import lists_of, matrix_of
 from furrowcast.llm.bidiagonal import EPSILON, Bidiagonal
 from furrowcast.llm.frames import store, with_fields
@@ -23,6 +24,7 @@ from furrowcast.workers import freeze_imports
 FACTORS_PER_MERGE = 32
 
 _BLOCK_ROWS = 2048
+_FACTOR_ROWS = "row array<double>, n long, centre array<double>"
 
 
 @dataclass(frozen=True)
@@ -92,15 +94,12 @@ def whiten(rows: DataFrame, whitening: Whitening, column: str = "embedding") ->
 
     def project(vectors: pa.Array) -> pa.Array:
         freeze_imports()
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        matrix = vectors.flatten().to_numpy().reshape(present.sum(), len(mean))
+        present, matrix = _usable(vectors, len(mean))
         offsets = np.append(0, np.cumsum(present) * projection.shape[1]).astype(np.int32)
         values = ((matrix - mean) @ projection).ravel()
-        return pa.ListArray.from_arrays(offsets, values, mask=vectors.is_null())
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~present))
 
-    fits = is_usable(column) & (F.size(column) == len(mean))
-    vector = F.when(fits, F.col(column).cast("array<double>"))
-    whitened = F.arrow_udf(project, "array<double>")(vector)
+    whitened = F.arrow_udf(project, "array<double>")(F.col(column).cast("array<double>"))
     return with_fields(rows, F.struct(whitened.alias("whitened")))
 
 
@@ -113,44 +112,87 @@ def identity_error(rows: DataFrame, column: str = "whitened") -> float:
 def scatter_of(
     rows: DataFrame, column: str = "embedding", factors_per_merge: int = FACTORS_PER_MERGE
 ) -> Scatter:
-    """Summarise all usable vectors of the commonest length, or on a tie the longest, in two scans.
+    """Summarise all usable vectors of the commonest length, or on a tie the longest, in one scan.
 
-    Repeated rows each count. A task holds one factor and one block of vectors at a time.
+    Repeated rows each count. A task holds one block of vectors, and one factor for each length.
+
+    No scan for the mean comes first. Each task centres on a point of its own, and a leading column
+    of ones takes up the rest of the mean. Only the first row of a factor has an entry in that
+    column, so moving that row alone moves all of the task's vectors to a common centre.
     """
-    usable = rows.where(is_usable(column)).select(F.col(column).cast("array<double>").alias("row"))
-    entries = usable.select(F.size("row").alias("width"), F.posexplode("row"))
-    # The mean of equal values can be off by a rounding error, which would pass for variance.
-    mean = F.greatest(F.min("col"), F.least(F.avg("col"), F.max("col")))
-    by_place = entries.groupBy("width", "pos").agg(F.count("*").alias("n"), mean.alias("mean"))
-    places = store(by_place, "vector-means")
-    n_rows, width = places.agg(F.max(F.struct("n", "width"))).first()[0] or (0, 0)
-    if not n_rows:
+    vectors = rows.select(F.col(column).cast("array<double>").alias("vector"))
+    by_task = store(vectors.mapInArrow(_factor_vectors, _FACTOR_ROWS), "triangular-factors")
+    by_width = by_task.groupBy(F.size("row").alias("width")).agg(
+        F.sum("n").alias("n_rows"), F.count("*"), F.max(F.struct("n", "centre"))["centre"]
+    )
+    if not (commonest := by_width.orderBy(F.desc("n_rows"), F.desc("width")).first()):
         return Scatter(0, np.zeros(0), np.zeros((0, 0)))
-    means = sorted(places.where(F.col("width") == width).select("pos", "mean").collect())
-    centre = np.array([0.0, *(row.mean for row in means)])
-
-    # A leading column of ones takes up what rounding left of the mean.
-    padded = usable.where(F.size("row") == width).select(F.array_prepend("row", 1.0).alias("row"))
-    factors = _factored_by_task(padded, centre)
-    while (height := factors.count()) > len(centre):
-        n_tasks = math.ceil(height / (max(2, factors_per_merge) * len(centre)))
-        factors = _factored_by_task(factors.repartition(n_tasks), 0 * centre)
+    width, n_rows, height, centre = commonest
+
+    row = F.col("row")
+    shift = F.zip_with("centre", array_constant(centre, "array<double>"), lambda own, to: own - to)
+    moved = F.zip_with(row, shift, lambda entry, step: entry + row[0] * step)
+    factors = by_task.where(F.size(row) == width).select(F.coalesce(moved, row).alias("row"))
+    while height > width:
+        n_tasks = math.ceil(height / (max(2, factors_per_merge) * width))
+        merged = factors.repartition(n_tasks).mapInArrow(_merge_factors, "row array<double>")
+        factors, height = merged, n_tasks * width
     last = matrix_of(factors.toArrow()["row"].combine_chunks())
-    factor = np.linalg.qr(np.pad(last, [(0, len(centre) - len(last)), (0, 0)]), "r")
+    factor = np.linalg.qr(np.pad(last, [(0, width - len(last)), (0, 0)]), "r")
     return Scatter(n_rows, centre[1:] + factor[0, 1:] / factor[0, 0], factor[1:, 1:])
 
 
-def _factored_by_task(rows: DataFrame, centre: np.ndarray) -> DataFrame:
-    """Stored rows of the R in a QR decomposition of each task's centred rows."""
-    step = max(_BLOCK_ROWS, len(centre))
-
-    def factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        freeze_imports()
-        triangle = np.zeros((0, len(centre)))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                block = matrix_of(batch["row"][start : start + step]) - centre
-                triangle = np.linalg.qr(np.vstack([triangle, block]), "r")
-        yield pa.record_batch({"row": lists_of(triangle)})
-
-    return store(rows.mapInArrow(factor, "row array<double>"), "triangular-factors")
+class _Factor:
+    """The R in a QR decomposition of the vectors added so far, centred and each behind a one."""
+
+    def __init__(self, first_block: np.ndarray):
+        # The mean of equal values can be off by a rounding error, which would pass for variance.
+        mean = first_block.mean(axis=0).clip(first_block.min(axis=0), first_block.max(axis=0))
+        self._centre, self._n_rows = np.append(0.0, mean), 0
+        self._triangle = np.zeros((0, len(self._centre)))
+
+    def add(self, block: np.ndarray) -> None:
+        centred = np.insert(block, 0, 1.0, axis=1) - self._centre
+        self._triangle = np.linalg.qr(np.vstack([self._triangle, centred]), "r")
+        self._n_rows += len(block)
+
+    def rows(self) -> pa.RecordBatch:
+        """The factor's rows, of which the first carries the number of vectors and their centre."""
+        others = [None] * (len(self._triangle) - 1)
+        notes = {"n": [self._n_rows, *others], "centre": [self._centre.tolist(), *others]}
+        return pa.record_batch({"row": lists_of(self._triangle), **notes})
+
+
+def _factor_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    freeze_imports()
+    by_length: dict[int, _Factor] = {}
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            vectors = batch["vector"][start : start + _BLOCK_ROWS]
+            for length in vectors.value_lengths().drop_null().unique().to_pylist():
+                _, block = _usable(vectors, length)
+                if len(block):
+                    if length not in by_length:
+                        by_length[length] = _Factor(block)
+                    by_length[length].add(block)
+    yield from (factor.rows() for factor in by_length.values())
+
+
+def _merge_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    freeze_imports()
+    merged = []
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_ROWS):
+            block = matrix_of(batch["row"][start : start + _BLOCK_ROWS])
+            merged = [np.linalg.qr(np.vstack([*merged, block]), "r")]
+    yield from (pa.record_batch({"row": lists_of(triangle)}) for triangle in merged)
+
+
+def _usable(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors have that length and are usable as by `is_usable`, and those as a matrix."""
+    chosen = (vectors.value_lengths().fill_null(0).to_numpy() == length) & (length > 0)
+    entries = vectors.filter(chosen).flatten().to_numpy(zero_copy_only=False)
+    matrix = entries.reshape(chosen.sum(), length)
+    finite = np.isfinite(matrix).all(axis=1)
+    chosen[np.flatnonzero(chosen)] = finite
+    return chosen, matrix[finite]

@@ -103,6 +103,28 @@ def test_the_merge_tree_does_not_change_the_factor(spark):
     np.testing.assert_allclose(scatter.covariance(), np.cov(matrix.T, bias=True), atol=1e-13)
 
 
+def test_tasks_with_distant_centres_are_merged_after_one_scan(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    # Sorted values give each task, and each of its blocks, another mean.
+    rows = spark.range(0, 15_000, 1, 3).selectExpr("array(1e12 + id, id % 7 - 1e9, 0.1D) embedding")
+    scatter = scatter_of(rows.mapInArrow(counted, rows.schema))
+    near = np.array([[number, number % 7, 0] for number in range(15_000)])
+    assert seen.value == scatter.n_rows == len(near) and not scatter.factor[:, 2].any()
+    np.testing.assert_allclose(scatter.mean, near.mean(axis=0) + [1e12, -1e9, 0.1], 1e-15)
+    np.testing.assert_allclose(scatter.covariance(), np.cov(near.T, bias=True), 1e-12, 1e-10)
+
+
+def test_the_longest_of_equally_common_lengths_is_fitted(spark):
+    scatter = scatter_of(vectors_frame(spark, [[1.0], [2.0], [1.0, 5.0], [3.0, 7.0], [1.0] * 9], 1))
+    np.testing.assert_allclose(scatter.mean, [2, 6])
+
+
 def test_unusable_vectors_get_null_and_flat_directions_are_left_out(spark):
     flat = [[0.1, 0.0, 0.0], [0.1, 2.0, 2.0], [0.1, 0.0, 0.0], [0.1, 2.0, 2.0]]
     rows = vectors_frame(spark, flat + UNUSABLE)
