@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrowcast.columns import MEASURES, SITE_DAY
@@ -42,8 +42,8 @@ def fetch_grid_weather(
 
     The cells are fetched into `output`/cells as if they were sites, so commits, restarts and the
     `budget` work as in `fetch_weather`, and a quota counts a shared request once. A day comes from
-    the newest sound answer that was asked for it. A site may have several ranges, as long as they
-    do not overlap.
+    the newest sound answer that was asked for it. A site may have several ranges; if two of them
+    overlap, the job fails before it makes a request.
 
     The coverage has each site's `n_wanted` and `n_found` days and a `status` of 'complete',
     'partial', 'missing' or 'invalid_site'; all but the first also go to `output`/incomplete_sites.
@@ -51,6 +51,7 @@ def fetch_grid_weather(
     """
     spark, cell_store = sites.sparkSession, join_path(output, "cells")
     placed = write_parquet(grid.placed(sites), table_path(output, "site_cells"))
+    _require_separate_ranges(placed)
     cells = grid.requests(placed).withColumnRenamed("cell_id", "site_id")
     fetch_weather(materialize(cells, "cell-requests"), cell_store, transport, endpoint, budget)
 
@@ -66,6 +67,13 @@ def fetch_grid_weather(
     return GridWeather(days, coverage)
 
 
+def _require_separate_ranges(placed: DataFrame) -> None:
+    end_before = F.lag("end_date").over(Window.partitionBy("site_id").orderBy("start_date"))
+    ranges = placed.where("cell_id IS NOT NULL").withColumn("end_before", end_before)
+    if clash := ranges.where("start_date <= end_before").first():
+        raise ValueError(f"Site {clash.site_id} is listed twice for {clash.start_date}")
+
+
 def _handed_out(cell_days: DataFrame, placed: DataFrame) -> DataFrame:
     """Joined by day and with salt, so that a cell with very many sites spreads over many tasks."""
     dates = F.explode(F.sequence("start_date", "end_date")).alias("date")

@@ -57,6 +57,24 @@ def test_a_run_without_quota_left_defers_every_site(command, tmp_path):
     assert pd.read_parquet(tmp_path / "out" / "failed_sites").status.tolist() == ["deferred"]
 
 
+def test_neighbouring_sites_make_one_request_on_a_grid(command, tmp_path):
+    ranges = "".join(f"{n},46.{n},-119.2,2024-07-01,2024-08-31\n" for n in (4, 6))
+    (tmp_path / "sites.csv").write_text(f"site_id,latitude,longitude,start_date,end_date\n{ranges}")
+    command(
+        "grid-weather --sites @sites.csv --output @out --cells-per-degree 2 --period year"
+        " --max-requests 0"
+    )
+    assert pd.read_parquet(tmp_path / "out/cells/failed_sites").status.tolist() == ["deferred"]
+
+
+def test_a_photo_that_is_in_the_folder_is_stored_without_a_request(command, tmp_path):
+    (tmp_path / "list.csv").write_text("id,image_url\n1,ftp://a/1.png\n2,ftp://a/2.png\n")
+    write_files(tmp_path / "photos", {"1.png": b"mine"})
+    command("download-images --observations @list.csv --output @out --files @photos")
+    assert pd.read_parquet(tmp_path / "out" / "files").content.tolist() == [b"mine"]
+    assert pd.read_parquet(tmp_path / "out" / "failures").file_name.tolist() == ["2.png"]
+
+
 def test_a_photo_dataset_is_updated_and_taken_back(spark, command, tmp_path):
     def n_photos():
         return PreparedDataset.read(spark, str(tmp_path / "dataset")).manifest.count()

@@ -97,6 +97,13 @@ def test_a_crowded_cell_is_asked_once_a_month_and_again_only_where_it_grows(
     }
 
 
+def test_overlapping_ranges_of_a_site_are_refused_before_any_request(spark, tmp_path):
+    sites = local_frame(spark, [site(1, 5.0, 1, 9), site(1, 6.0, 9, 10)], SITES)
+    with pytest.raises(ValueError, match="Site 1 is listed twice for 2024-07-09"):
+        fetch_grid_weather(sites, str(tmp_path / "out"), transport=service(tmp_path / "log"))
+    assert not requests_in(tmp_path / "log")
+
+
 def test_no_sites_give_no_days(spark, tmp_path):
     sites, transport = local_frame(spark, [], SITES), service(tmp_path / "log")
     days, coverage = fetch_grid_weather(sites, str(tmp_path / "out"), transport=transport)
