@@ -2,11 +2,12 @@
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from furrowcast.sources.host_policy import HostPolicy
-from furrowcast.sources.transport import HttpTransport
+from furrowcast.sources.transport import MAX_ANSWER_BYTES, HttpTransport, http_get
 
 Arguments = argparse.Namespace
 Commands = argparse._SubParsersAction
@@ -48,12 +49,19 @@ def add_transport_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--down-after", type=int, help="failures in a row after which a commit skips a host"
     )
+    parser.add_argument(
+        "--max-answer-mb",
+        type=int,
+        default=MAX_ANSWER_BYTES >> 20,
+        help="a larger answer fails its request",
+    )
 
 
 def transport(args: Arguments) -> HttpTransport:
     """The way of fetching that the command line asks for."""
     return HttpTransport(
         args.tasks,
+        get=partial(http_get, max_bytes=args.max_answer_mb << 20),
         tasks_per_host=args.tasks_per_host,
         requests_per_task=args.requests_per_task,
         policy=HostPolicy(

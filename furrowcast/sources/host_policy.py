@@ -57,8 +57,8 @@ class HostGate:
         pause_s = 0.0
         for attempt in range(self._policy.attempts):
             self._await_turn(host, pause_s)
-            answer = _answer_to(request)
-            if not (failed := _may_pass(answer[0])):
+            answer, failed = _answer_to(request)
+            if not failed:
                 break
             # Tasks that were turned away together should not come back together.
             pause_s = self._policy.backoff_s * 2**attempt * random.uniform(1, 1.5)
@@ -74,12 +74,11 @@ class HostGate:
         time.sleep(start - now)
 
 
-def _answer_to(request: Callable[[], tuple[int, bytes]]) -> Answer:
+def _answer_to(request: Callable[[], tuple[int, bytes]]) -> tuple[Answer, bool]:
+    """The answer, and whether it is a failure that may pass, unlike an unusable link or body."""
     try:
-        return *request(), None
+        status, content = request()
     except (OSError, ValueError, HTTPException) as failure:
-        return None, None, f"{type(failure).__name__}: {failure}"
-
-
-def _may_pass(status: int | None) -> bool:
-    return status is None or status >= 500 or status in PASSING_STATUSES
+        error = f"{type(failure).__name__}: {failure}"
+        return (None, None, error), not isinstance(failure, ValueError)
+    return (status, content, None), status >= 500 or status in PASSING_STATUSES

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from furrowcast.sources.host_policy import PASSING_STATUSES, HostGate, HostPolicy
 from furrowcast.sources.scratch import slice_of
 
+MAX_ANSWER_BYTES = 100 << 20
+
 _ANSWER_FIELDS = "http_status int, content binary, error string"
 _READ_BYTES = 1 << 16
 _REQUESTS_PER_THREAD = 4
@@ -56,8 +58,12 @@ def refused() -> Column:
     return F.coalesce(status.between(400, 499) & ~status.isin(*PASSING_STATUSES), F.lit(False))
 
 
-def http_get(url: str, timeout_s: float) -> tuple[int, bytes]:
-    """The status and body of a GET request that is given up after `timeout_s`."""
+def http_get(url: str, timeout_s: float, max_bytes: int = MAX_ANSWER_BYTES) -> tuple[int, bytes]:
+    """The status and body of a GET request that is given up after `timeout_s`.
+
+    A body of more than `max_bytes` fails its request. Otherwise one link to a huge file would
+    exhaust the memory of its task in every run, and the rest of that commit would never be stored.
+    """
     if urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("only http and https URLs are fetched")
     deadline = time.monotonic() + timeout_s
@@ -73,6 +79,8 @@ def http_get(url: str, timeout_s: float) -> tuple[int, bytes]:
             if time.monotonic() > deadline:
                 raise TimeoutError(f"no complete answer within {timeout_s} seconds")
             body += chunk
+            if len(body) + (response.length or 0) > max_bytes:
+                raise ValueError(f"the answer has more than {max_bytes} bytes")
         if response.length:
             raise ConnectionError(f"the answer ended {response.length} bytes early")
         return response.status, bytes(body)

@@ -189,3 +189,11 @@ def test_cut_slow_and_local_answers_are_failures(answer_with):
         http_get("https://photos.example/a.png", 0)
     with pytest.raises(ValueError, match="only http"):
         http_get("file:///notes.txt", 30)
+
+
+@pytest.mark.parametrize("header", [b"Content-Length: 5\r\n", b""])
+def test_an_answer_beyond_the_size_limit_fails_instead_of_being_cut(answer_with, header):
+    answer_with(b"HTTP/1.1 200 OK\r\n" + header + b"\r\nphoto")
+    assert http_get("https://photos.example/a.png", 30, max_bytes=5) == (200, b"photo")
+    with pytest.raises(ValueError, match="more than 4 bytes"):
+        http_get("https://photos.example/a.png", 30, max_bytes=4)

@@ -7,7 +7,7 @@ import pytest
 
 from furrowcast.sources import host_policy
 from furrowcast.sources.host_policy import HostGate, HostPolicy
-from furrowcast.sources.transport import HttpTransport
+from furrowcast.sources.transport import HttpTransport, http_get
 from tests.support import rows_of
 
 
@@ -45,6 +45,12 @@ def test_a_refusal_is_final_and_the_last_attempt_counts(clock):
     assert gate.answer("a", scripted(clock, 503, None)[0])[2] == "TimeoutError: timed out"
 
 
+def test_an_unusable_link_is_not_tried_again_and_does_not_count_against_its_host(clock):
+    gate = HostGate(HostPolicy(attempts=3, down_after=1), 1)
+    assert "only http" in gate.answer("a", lambda: http_get("ftp://a/1.png", 1))[2]
+    assert gate.answer("a", scripted(clock, 200)[0])[0] == 200 and clock.now == 0
+
+
 def test_the_lanes_share_a_hosts_pace_and_other_hosts_do_not_wait(clock):
     gate = HostGate(HostPolicy(requests_per_second=8), n_lanes=4)
     request, times = scripted(clock, *[200] * 5)
