@@ -65,8 +65,9 @@ def adopt_files(
     judged = known.join(stored, "file_name", "left").withColumn("status", status)
     report = materialize(judged, "folder-files")
 
-    adopted = report.where("status = 'adopted'").withColumn("path", F.col("file_name"))
-    if (n_bytes := adopted.agg(F.sum("found_bytes")).first()[0]) is not None:
+    as_listed = {"path": F.col("file_name"), "size_bytes": F.col("found_bytes")}
+    adopted = report.where("status = 'adopted'").withColumns(as_listed)
+    if (n_bytes := adopted.agg(F.sum("size_bytes")).first()[0]) is not None:
         n_commits = math.ceil(n_bytes / (bytes_per_task * task_count(spark)))
         described = {
             "id": F.col("id").cast("string"),

@@ -4,12 +4,13 @@ Spark's `binaryFile` source lists a tree in one process and passes over empty fi
 that start with '_' or '.', which cameras do produce. It also has no counterpart for writing.
 """
 
+import math
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -20,10 +21,16 @@ from pyspark.sql import functions as F
 from furrowcast.sources.files import qualified, require_path
 from furrowcast.sources.folder_listing import folder_pages_of, list_folders
 from furrowcast.sources.object_listing import ObjectPages, list_objects, pages_of
+from furrowcast.sources.overlap import overlapped, with_loaded
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import task_count
 
-_FILES_PER_BATCH = 16
+FILE_THREADS_SETTING = "spark.furrowcast.fileThreads"
+READ_BYTES_PER_TASK = 2 << 30
+
+# Opening a remote file takes about as long as reading this much of one.
+_OPENING_BYTES = 256 << 10
+_CONTENT = pa.schema({"content": pa.binary()})
 _ENTRIES_PER_BATCH = 10_000
 _ENTRY_SCHEMA = "path string, size_bytes long, stamp string, is_folder boolean"
 
@@ -105,25 +112,32 @@ def listing_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return both.select("path", change.alias("change"), "earlier", "later")
 
 
-def with_content(files: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes of the file at each row's relative `path` below `folder`."""
-    root_uri = qualified(files.sparkSession, folder)
+def with_content(
+    files: DataFrame, folder: str, bytes_per_task: int = READ_BYTES_PER_TASK
+) -> DataFrame:
+    """Add the bytes of the file at each row's relative `path` below `folder`.
+
+    Spark sees only the short rows of a listing. So the tasks are counted here, from the files and
+    their `size_bytes` if they have it. A hash deals them at most `bytes_per_task` on average.
+    """
+    spark = files.sparkSession
+    root_uri, threads = qualified(spark, folder), _file_threads(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(root_uri)
 
-        def content(path: str) -> bytes:
+        def content(path: str) -> tuple[bytes]:
             with file_system.open_input_file(posixpath.join(root, path)) as file:
-                return file.read()
+                return (file.read(),)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                contents = pa.array(map(content, part["path"].to_pylist()), pa.binary())
-                yield part.append_column("content", contents)
+            yield from with_loaded(batch, content, ["path"], _CONTENT, threads)
 
+    size = F.zeroifnull("size_bytes") if "size_bytes" in files.columns else F.lit(0)
+    n_bytes = files.agg(F.sum(size + _OPENING_BYTES)).first()[0] or 0
+    n_tasks = max(task_count(spark), math.ceil(n_bytes / bytes_per_task))
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return files.repartition(task_count(files.sparkSession), "path").mapInArrow(read, schema)
+    return files.repartition(n_tasks, "path").mapInArrow(read, schema)
 
 
 def write_tree(files: DataFrame, folder: str) -> None:
@@ -131,24 +145,33 @@ def write_tree(files: DataFrame, folder: str) -> None:
 
     A file gets its name only once it is complete, so a task can safely run twice.
     """
-    root_uri = qualified(files.sparkSession, folder)
+    root_uri, threads = qualified(files.sparkSession, folder), _file_threads(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_location(root_uri)
-        folders = set()
+        make_folder = lru_cache(_ENTRIES_PER_BATCH)(file_system.create_dir)
+
+        def put(path: str, content: pa.Scalar) -> str:
+            if posixpath.isabs(path) or ".." in path.split("/"):
+                raise ValueError(f"The path {path!r} leads out of the output folder")
+            target = posixpath.join(root, path)
+            make_folder(parent := posixpath.dirname(target))
+            unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}.partial")
+            with file_system.open_output_stream(unfinished) as file:
+                file.write(content.as_py())
+            file_system.move(unfinished, target)
+            return path
+
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if posixpath.isabs(path) or ".." in path.split("/"):
-                    raise ValueError(f"The path {path!r} leads out of the output folder")
-                target = posixpath.join(root, path)
-                if (parent := posixpath.dirname(target)) not in folders:
-                    file_system.create_dir(parent)
-                    folders.add(parent)
-                partial = posixpath.join(parent, f".{uuid.uuid4().hex}.partial")
-                with file_system.open_output_stream(partial) as file:
-                    file.write(content.as_py())
-                file_system.move(partial, target)
-            yield batch.select(["path"])
+            puts = (partial(put, *row) for row in zip(batch["path"].to_pylist(), batch["content"]))
+            yield pa.record_batch({"path": pa.array(overlapped(puts, threads), pa.string())})
 
     written = files.select("path", "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
+
+
+def _file_threads(spark: SparkSession) -> int:
+    """How many files a task has open at once. On a remote store, its time goes into waiting."""
+    if (threads := int(spark.conf.get(FILE_THREADS_SETTING, "8"))) < 1:
+        raise ValueError(f"{FILE_THREADS_SETTING} must be at least 1, got {threads}")
+    return threads

@@ -5,7 +5,6 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -14,16 +13,17 @@ from urllib.parse import quote, urlsplit
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from furrowcast.sources.host_policy import PASSING_STATUSES, HostGate, HostPolicy
+from furrowcast.sources.host_policy import PASSING_STATUSES, Answer, HostGate, HostPolicy
+from furrowcast.sources.overlap import with_loaded
 from furrowcast.sources.scratch import slice_of
 
 MAX_ANSWER_BYTES = 100 << 20
 
-_ANSWER_FIELDS = "http_status int, content binary, error string"
+_ANSWER = pa.schema({"http_status": pa.int32(), "content": pa.binary(), "error": pa.string()})
 _READ_BYTES = 1 << 16
-_REQUESTS_PER_THREAD = 4
 _HEADROOM = 1.1
 
 
@@ -151,22 +151,16 @@ class HttpTransport:
         n_lanes = self._n_lanes(requests)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            gate, step = HostGate(self.policy, n_lanes), self.threads * _REQUESTS_PER_THREAD
-            with ThreadPoolExecutor(self.threads) as pool:
-                for batch in batches:
-                    for start in range(0, batch.num_rows, step):
-                        asked = batch.slice(start, step)
-                        gets = [partial(self.get, url.as_py(), timeout_s) for url in asked["url"]]
-                        answers = pool.map(gate.answer, asked["_host"].to_pylist(), gets)
-                        statuses, contents, errors = zip(*answers)
-                        yield (
-                            asked.drop_columns("_host")
-                            .append_column("http_status", pa.array(statuses, pa.int32()))
-                            .append_column("content", pa.array(contents, pa.binary()))
-                            .append_column("error", pa.array(errors, pa.string()))
-                        )
-
-        schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_FIELDS)])
+            gate = HostGate(self.policy, n_lanes)
+
+            def answer(host: str, url: str) -> Answer:
+                return gate.answer(host, partial(self.get, url, timeout_s))
+
+            for batch in batches:
+                for rows in with_loaded(batch, answer, ["_host", "url"], _ANSWER, self.threads):
+                    yield rows.drop_columns("_host")
+
+        schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER)])
         dealt = requests.repartitionById(self._n_tasks(requests), self.task_of(requests))
         return dealt.withColumn("_host", url_host()).mapInArrow(fetch, schema)
 
