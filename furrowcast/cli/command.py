@@ -57,6 +57,16 @@ def add_transport_arguments(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def add_download_arguments(parser: argparse.ArgumentParser) -> None:
+    """Add the options of every command that downloads photos."""
+    add_transport_arguments(parser)
+    parser.add_argument(
+        "--whole-photos",
+        action="store_true",
+        help="from now on, empty files, error pages and cut photos do not count as downloaded",
+    )
+
+
 def transport(args: Arguments) -> HttpTransport:
     """The way of fetching that the command line asks for."""
     return HttpTransport(

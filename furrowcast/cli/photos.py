@@ -8,7 +8,7 @@ from furrowcast.cli.command import (
     Arguments,
     Commands,
     add_command,
-    add_transport_arguments,
+    add_download_arguments,
     transport,
 )
 from furrowcast.columns import DEFAULT_SEED, SPLITS
@@ -18,6 +18,7 @@ from furrowcast.jobs.download_folders import download_into_folder
 from furrowcast.jobs.image_dataset import (
     DatasetSettings,
     PreparedDataset,
+    audit_image_files,
     build_image_dataset,
     export_jpeg_folders,
     restore_version,
@@ -47,6 +48,8 @@ def _backbone(spark: SparkSession, args: Arguments) -> Backbone:
 def download_images(spark: SparkSession, args: Arguments) -> None:
     """Download the photos of an observation list that are not stored yet."""
     observations = read_observations(spark, args.observations)
+    if args.whole_photos and not args.dry_run:
+        downloads.require_whole_photos(spark, args.output)
     if args.dry_run:
         loads = downloads.planned_host_loads(observations, args.output, args.limit, transport(args))
         publish(loads, args.output, "host_loads").orderBy("n_requests", ascending=False).show()
@@ -65,7 +68,10 @@ def image_dataset(spark: SparkSession, args: Arguments) -> None:
     fractions = SplitFractions(args.train_frac, args.val_frac, args.test_frac)
     settings = DatasetSettings(args.image_size, fractions, args.seed, args.max_per_class)
     source, overwrite = PhotoSource.open(spark, args.photos), args.overwrite or args.new_version
-    if args.update:
+    if args.dry_run:
+        audit = publish(audit_image_files(source), args.output, "file_audit")
+        audit.groupBy("class_name", "format", "fault").count().orderBy("class_name").show(50)
+    elif args.update:
         update_image_dataset(source, args.output, settings).groupBy("change").count().show()
     else:
         build_image_dataset(source, args.output, settings, overwrite, keep_old=args.new_version)
@@ -84,7 +90,9 @@ def dataset_from_observations(spark: SparkSession, args: Arguments) -> None:
     """Download the observation list of each class, then split, crop and resize the photos."""
     lists = dict(args.list)
     if args.only != "prepare":
-        observation_dataset.download_classes(spark, lists, args.output, transport(args))
+        observation_dataset.download_classes(
+            spark, lists, args.output, transport(args), args.whole_photos
+        )
     if args.only != "download":
         observation_dataset.prepare_downloads(
             spark, [*lists], args.output, overwrite=args.overwrite
@@ -134,7 +142,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--limit", type=int, help="handle only the first lines that have a link")
     parser.add_argument("--dry-run", action="store_true", help="only report each host's load")
     parser.add_argument("--max-refusals", type=int, help="give up on links refused this often")
-    add_transport_arguments(parser)
+    add_download_arguments(parser)
     parser.add_argument("--files", help="a folder to fill too; photos in it are not requested")
 
     parser = add_command(commands, image_dataset)
@@ -147,6 +155,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier dataset")
     parser.add_argument("--new-version", action="store_true", help="supersede it, but keep it")
     parser.add_argument("--update", action="store_true", help="likewise, opening only what changed")
+    parser.add_argument("--dry-run", action="store_true", help="only report formats and faults")
 
     parser = add_command(commands, dataset_versions)
     parser.add_argument("--restore", metavar="VERSION", help="make this version the current one")
@@ -155,7 +164,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--list", required=True, nargs=2, action="append", metavar=("CLASS", "CSV"))
     parser.add_argument("--only", choices=["download", "prepare"], help="to review in between")
     parser.add_argument("--overwrite", action="store_true", help="replace an earlier dataset")
-    add_transport_arguments(parser)
+    add_download_arguments(parser)
 
     parser = add_command(commands, export_jpeg)
     parser.add_argument("--dataset", required=True, help="output folder of image-dataset")

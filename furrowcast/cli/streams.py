@@ -7,9 +7,10 @@ from furrowcast.cli.command import (
     Arguments,
     Commands,
     add_command,
-    add_transport_arguments,
+    add_download_arguments,
     transport,
 )
+from furrowcast.jobs.downloads import require_whole_photos
 from furrowcast.learning.classifier import CropClassifier
 from furrowcast.learning.model import load_model, read_catalogue
 from furrowcast.learning.neural import NEURAL_MODEL
@@ -61,6 +62,8 @@ def stream_label_join(spark: SparkSession, args: Arguments) -> None:
 def stream_downloads(spark: SparkSession, args: Arguments) -> None:
     """Download the photos of arriving observation lines."""
     lines = _feed(spark, args, "observations")
+    if args.whole_photos:
+        require_whole_photos(spark, args.output)
     _run(spark, args, photos.download_writer(lines, args.output, transport(args)))
 
 
@@ -89,7 +92,7 @@ def register(commands: Commands) -> None:
         parser.add_argument("--every", help="such as '5 minutes'; by default catch up and stop")
         parser.add_argument("--files-per-batch", type=int, help="bound on the size of a batch")
 
-    add_transport_arguments(parsers[stream_downloads])
+    add_download_arguments(parsers[stream_downloads])
     scores, uploads = parsers[stream_irrigation_scores], parsers[stream_photo_uploads]
     for parser in (scores, uploads):
         parser.add_argument("--models", required=True, help="catalogue of saved models")

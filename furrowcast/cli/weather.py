@@ -22,23 +22,30 @@ from furrowcast.operators.request_budget import RequestBudget
 from furrowcast.operators.weather import backfill_sites
 from furrowcast.operators.weather_grid import PERIOD_MONTHS, WeatherGrid
 from furrowcast.sources.inputs import read_sites, read_weather
+from furrowcast.sources.transport import Transport
 from furrowcast.sources.weather_service import ARCHIVE_URL
 
 
+def _service(args: Arguments) -> Transport:
+    return weather_jobs.CheckedService(transport(args)) if args.check_answers else transport(args)
+
+
 def fetch_weather(spark: SparkSession, args: Arguments) -> None:
     """Request the weather of every site that has no stored response yet."""
     sites = read_sites(spark, args.sites)
     if args.missing_from:
         sites = backfill_sites(sites, read_weather(spark, args.missing_from))
     budget = RequestBudget(args.max_requests, args.max_refusals)
-    weather_jobs.fetch_weather(sites, args.output, transport(args), args.endpoint, budget)
+    weather_jobs.fetch_weather(
+        sites, args.output, _service(args), args.endpoint, budget, args.recheck
+    )
 
 
 def grid_weather(spark: SparkSession, args: Arguments) -> None:
     """Write the sites' daily weather, from one request for each grid cell and period."""
     sites, grid = read_sites(spark, args.sites), WeatherGrid(args.cells_per_degree, args.period)
     budget = RequestBudget(args.max_requests, args.max_refusals)
-    fetch_grid_weather(sites, args.output, grid, transport(args), args.endpoint, budget)
+    fetch_grid_weather(sites, args.output, grid, _service(args), args.endpoint, budget)
 
 
 def backfill_weather(spark: SparkSession, args: Arguments) -> None:
@@ -81,7 +88,7 @@ def final_model(spark: SparkSession, args: Arguments) -> None:
     settings = SearchSettings(max_features=args.max_features)
     if args.sites:
         sites = read_sites(spark, args.sites)
-        build_final_model(sites, args.output, transport(args), settings, args.endpoint)
+        build_final_model(sites, args.output, _service(args), settings, args.endpoint)
     else:
         search_and_predict(spark, args.output, settings)
 
@@ -102,6 +109,7 @@ def register(commands: Commands) -> None:
         parser.add_argument("--endpoint", default=ARCHIVE_URL, help="the weather service's address")
         add_transport_arguments(parser)
     fetch.add_argument("--missing-from", help="stored weather; ask only for the days it lacks")
+    fetch.add_argument("--recheck", action="store_true", help="ask again for unsound stored bodies")
     for parser in (fetch, grid):
         parser.add_argument("--max-requests", type=int, help="this run's quota; defer the rest")
         parser.add_argument("--max-refusals", type=int, help="give up after so many refusals")
@@ -128,6 +136,8 @@ def register(commands: Commands) -> None:
     parser.add_argument("--endpoint", default=ARCHIVE_URL, help="the weather service's address")
     parser.add_argument("--max-features", type=int, help="largest subset (default: all features)")
     add_transport_arguments(parser)
+    for fetching in (fetch, grid, parser):
+        fetching.add_argument("--check-answers", action="store_true", help="store only sound ones")
 
     parser = add_command(commands, train_from_site_files)
     parser.add_argument("--site-files", help="their table; by default train on the stored one")

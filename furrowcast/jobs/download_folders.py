@@ -11,7 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowcast.jobs.downloads import STORE_SCHEMA, download_images, read_store, wanted_downloads
+from furrowcast.functions.photo_files import photo_fault
+from furrowcast.jobs.downloads import (
+    STORE_SCHEMA,
+    acceptable,
+    download_images,
+    read_store,
+    wanted_downloads,
+)
 from furrowcast.operators.ranking import earliest_rows
 from furrowcast.sources.file_tree import list_tree, with_content, write_tree
 from furrowcast.sources.files import join_path
@@ -51,7 +58,8 @@ def adopt_files(
 
     A commit holds about `bytes_per_task` for each task, and a restart opens only the files that
     are not stored yet. Returns every file with its size and a `status`: 'adopted', 'stored' if its
-    name already was, or 'unlisted'. A folder that does not exist has no files.
+    name already was, 'unlisted', or 'broken' if the store takes only whole photos and it is none.
+    A folder that does not exist has no files.
     """
     spark, run_id = observations.sparkSession, uuid.uuid4().hex
     lines = earliest_rows(wanted_downloads(observations), ["file_name"], ["line_no"])
@@ -73,12 +81,18 @@ def adopt_files(
             "id": F.col("id").cast("string"),
             "size_bytes": F.octet_length("content").cast("long"),
             "sha256": F.sha2("content", 256),
+            "fault": photo_fault(),
             "run_id": F.lit(run_id),
         }
         for some in stored_slices(adopted, ["file_name"], n_commits):
-            files = with_content(some, folder).withColumns(described)
+            files = acceptable(with_content(some, folder).withColumns(described), output)
             append_parquet(files.select(as_struct(STORE_SCHEMA).names), join_path(output, "files"))
-    return report.select("file_name", F.col("found_bytes").alias("size_bytes"), "status")
+    taken = read_store(spark, output).where(F.col("run_id") == run_id).select("file_name", "sha256")
+    return report.join(taken, "file_name", "left").selectExpr(
+        "file_name",
+        "found_bytes AS size_bytes",
+        "if(status = 'adopted' AND sha256 IS NULL, 'broken', status) AS status",
+    )
 
 
 def fill_folder(spark: SparkSession, output: str, folder: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.functions.names import url_file_name
+from furrowcast.functions.photo_files import photo_fault
 from furrowcast.jobs.reporting import set_aside
 from furrowcast.operators.ranking import earliest_rows, first_rows
 from furrowcast.operators.request_budget import failure_history
 from furrowcast.operators.skew import Cuts, salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
-from furrowcast.sources.files import join_path
+from furrowcast.sources.files import exists, join_path, write_json
 from furrowcast.sources.scratch import materialize, scratch_scope, stored_slices
 from furrowcast.sources.tables import append_parquet, read_if_present
 from furrowcast.sources.transport import HttpTransport, Transport, succeeded, url_host
@@ -26,11 +27,14 @@ PHOTO_TIMEOUT_S = 30
 
 STORE_SCHEMA = """
     file_name string, id string, line_no long, image_url string,
-    size_bytes long, sha256 string, content binary, run_id string
+    size_bytes long, sha256 string, fault string, content binary, run_id string
 """
 _LINK = ["image_url", "file_name"]
 _BY_NAME, _BY_LINK = ["file_name", "line_no"], ["image_url", "line_no"]
-_ANSWER_SCHEMA = "image_url string, http_status int, content binary, error string, run_id string"
+_ANSWER_SCHEMA = """
+    image_url string, http_status int, content binary, error string, fault string, run_id string
+"""
+_WHOLE_ONLY = "whole_photos_only.json"
 
 
 def wanted_downloads(observations: DataFrame) -> DataFrame:
@@ -41,8 +45,24 @@ def wanted_downloads(observations: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, output: str) -> DataFrame:
-    """The files that were downloaded into `output` so far, one row per name."""
-    return read_if_present(spark, join_path(output, "files"), STORE_SCHEMA)
+    """The files that were downloaded into `output` so far, one row per name, with any `fault`."""
+    return acceptable(read_if_present(spark, join_path(output, "files"), STORE_SCHEMA), output)
+
+
+def require_whole_photos(spark: SparkSession, output: str) -> None:
+    """From now on, let an answer with a `photo_fault` fail in every run on the store at `output`.
+
+    Hosts send error pages and cut files under status 200 too, which would hold their names for
+    good. Such files that are stored already give their names up, so the next run asks for just
+    those again, and then for their other links. Faults are noted as files are saved, so no photo
+    is read or rewritten for this.
+    """
+    write_json(spark, True, join_path(output, _WHOLE_ONLY))
+
+
+def acceptable(files: DataFrame, output: str) -> DataFrame:
+    """The files that the store at `output` takes: all, or only those without a `fault`."""
+    return files.where("fault IS NULL") if _is_whole_only(files.sparkSession, output) else files
 
 
 def failing_links(spark: SparkSession, output: str) -> DataFrame:
@@ -158,7 +178,8 @@ class _Run:
         return own.select("image_url", "http_status", "error")
 
     def _ask(self, requests: DataFrame) -> DataFrame:
-        return self.transport(requests, PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
+        answers = self.transport(requests, PHOTO_TIMEOUT_S).withColumnRenamed("url", "image_url")
+        return _judged(answers.withColumn("fault", F.when(succeeded(), photo_fault())), self.output)
 
     def _answers(self) -> DataFrame:
         return _kept_answers(self.spark, self.output)
@@ -173,6 +194,7 @@ class _Run:
             "image_url",
             F.octet_length(content).cast("long").alias("size_bytes"),
             F.sha2(content, 256).alias("sha256"),
+            "fault",
             content.alias("content"),
             F.lit(self.id).alias("run_id"),
         )
@@ -181,8 +203,19 @@ class _Run:
         append_parquet(saved, join_path(self.output, "files"))
 
 
+def _is_whole_only(spark: SparkSession, output: str) -> bool:
+    return exists(spark, join_path(output, _WHOLE_ONLY))
+
+
+def _judged(answers: DataFrame, output: str) -> DataFrame:
+    """The answers, in which a fault is an error if the store takes only whole photos."""
+    if _is_whole_only(answers.sparkSession, output):
+        return answers.withColumn("error", F.coalesce("error", "fault"))
+    return answers
+
+
 def _kept_answers(spark: SparkSession, output: str) -> DataFrame:
-    return read_if_present(spark, join_path(output, "answers"), _ANSWER_SCHEMA)
+    return _judged(read_if_present(spark, join_path(output, "answers"), _ANSWER_SCHEMA), output)
 
 
 def _dead_links(spark: SparkSession, output: str, max_refusals: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.columns import DEFAULT_SEED, SPLITS
+from furrowcast.functions.photo_files import format_of_suffix, photo_fault, photo_format
 from furrowcast.imaging.decoding import UnreadablePhoto
 from furrowcast.imaging.geometry import block_means
 from furrowcast.jobs.reporting import set_aside
@@ -136,6 +137,22 @@ def build_image_dataset(
     return dataset
 
 
+def audit_image_files(source: PhotoSource, aliases: Aliases = CLASS_ALIASES) -> DataFrame:
+    """The files that a build would choose from, with their `format`, `fault` and `is_misnamed`.
+
+    No file is decoded and no bytes are shuffled, so this tells at the speed of a scan which
+    decoders the executors need, and which files would leave gaps in the splits. `is_misnamed`
+    says whether the suffix names another format; it is null for a file that has none.
+    """
+    files = class_images(source.listing, aliases)
+    if source.folder is not None:
+        files = source.read(files)
+    judged = files.withColumns({"format": photo_format(), "fault": photo_fault()})
+    is_misnamed = (format_of_suffix("suffix") != F.col("format")).alias("is_misnamed")
+    described = ["path", "class_name", "suffix", "size_bytes", "format", "fault"]
+    return judged.select(*described, is_misnamed)
+
+
 def update_image_dataset(
     source: PhotoSource, output: str, settings: DatasetSettings = DatasetSettings()
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowcast.jobs.downloads import download_images, read_store
+from furrowcast.jobs.downloads import download_images, read_store, require_whole_photos
 from furrowcast.jobs.image_dataset import DatasetSettings, build_image_dataset
 from furrowcast.sources.files import join_path
 from furrowcast.sources.inputs import read_observations
@@ -36,10 +36,16 @@ def download_classes(
     lists: Mapping[str, str],
     output: str,
     transport: Transport = HttpTransport(),
+    whole_photos: bool = False,
 ) -> None:
-    """Download each class's list into `output`/downloads/CLASS, but for the names stored there."""
+    """Download each class's list into `output`/downloads/CLASS, but for the names stored there.
+
+    With `whole_photos`, those stores `require_whole_photos` from this run on.
+    """
     for class_name, path in lists.items():
         store = _class_store(output, class_name)
+        if whole_photos:
+            require_whole_photos(spark, store)
         download_images(read_observations(spark, path), store, transport=transport)
 
 

@@ -1,6 +1,7 @@
 """From the site table through the weather service to stored daily weather."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,34 @@ def recorded_weather_service(responses: DataFrame) -> RecordedTransport:
     return RecordedTransport(newest.withColumn("content", F.col("body").cast("binary")), REQUEST)
 
 
+@dataclass(frozen=True)
+class CheckedService:
+    """A transport whose answers fail unless their body is sound, with the reason as their `error`.
+
+    The service sends error pages and cut bodies under status 200 too. Once stored, such a body
+    would answer its request for good.
+    """
+
+    transport: Transport
+
+    def commits_needed(self, requests: DataFrame) -> int:
+        """As many as without the check."""
+        return self.transport.commits_needed(requests)
+
+    def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
+        answers = self.transport(requests, timeout_s)
+        judged = parse_responses(answers.withColumn("body", F.col("content").cast("string")))
+        error = F.when(succeeded() & ~is_sound(), F.col("status")).otherwise(F.col("error"))
+        return judged.withColumn("error", error).select(answers.columns)
+
+
 def fetch_weather(
     sites: DataFrame,
     output: str,
     transport: Transport = HttpTransport(),
     endpoint: str = ARCHIVE_URL,
     budget: RequestBudget = RequestBudget(),
+    recheck: bool = False,
 ) -> DataFrame:
     """Request the weather of every site and append the bodies to `output`/responses.
 
@@ -60,12 +83,18 @@ def fetch_weather(
     Failures are committed with them, to `output`/failed_requests, and guide the `budget` of later
     runs. A site whose coordinates were corrected since starts with a clean record.
 
-    Returns each site and range with a `status` of 'fetched', 'http_error', 'timeout',
+    A `CheckedService` keeps unsound bodies out of the store. `recheck` repairs a store that was
+    filled without one: it parses all stored bodies, and asks again where none is sound.
+
+    Returns each site and range with a `status` of 'fetched', 'http_error', 'timeout', 'bad_answer',
     'invalid_site', 'deferred' or 'given_up'; all but the first also go to `output`/failed_sites.
     """
     spark, store, run_id = sites.sparkSession, join_path(output, RESPONSES), uuid.uuid4().hex
     requests = weather_requests(sites, endpoint)
     stored = read_if_present(spark, store, RESPONSE_SCHEMA)
+    if recheck:
+        transport = CheckedService(transport)
+        stored = parse_responses(spread(stored)).where(is_sound())
     unanswered = requests.where("url IS NOT NULL").join(stored, REQUEST, "left_anti")
     budgeted = budget.applied(unanswered, failed_requests(spark, output), [*REQUEST, "url"])
     planned = materialize(budgeted, "weather-requests")
@@ -99,11 +128,15 @@ def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
         .when(F.isnotnull("held_back"), F.col("held_back"))
         .when(succeeded(), "fetched")
         .when(F.col("http_status").isNull(), "timeout")
+        .when(F.col("http_status") < 400, "bad_answer")
         .otherwise("http_error")
     )
     body_bytes = F.when(succeeded(), F.zeroifnull(F.octet_length("body"))).cast("long")
-    sized = answers.select(*REQUEST, "http_status", "held_back", body_bytes.alias("body_bytes"))
-    return requests.join(sized, REQUEST, "left").select(
+    sized = answers.withColumns({"body_bytes": body_bytes, "is_open": F.isnull("fetched_at")})
+    # After a recheck, a request can have unsound bodies beside what became of it since.
+    order = ["is_open", "fetched_at"]
+    narrow = sized.select(*REQUEST, *order, "http_status", "error", "held_back", "body_bytes")
+    return requests.join(latest_rows(narrow, REQUEST, order), REQUEST, "left").select(
         *REQUEST, "timezone", status.alias("status"), "http_status", "body_bytes"
     )
 
@@ -111,7 +144,7 @@ def _outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
 def _as_responses(answers: DataFrame) -> DataFrame:
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     return answers.select(
-        F.xxhash64(*REQUEST).alias("response_id"),
+        F.xxhash64(*REQUEST, "content").alias("response_id"),
         *REQUEST,
         now_in_utc.alias("fetched_at"),
         "http_status",

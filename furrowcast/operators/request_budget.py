@@ -27,7 +27,8 @@ class RequestBudget:
 
     A run makes at most `max_requests`, first those that have failed least often, so that a few
     which keep failing cannot use up every run. A request that was refused in `max_refusals` runs
-    is not made again; timeouts, server errors and throttling never count as refusals.
+    is not made again. An answer that fails a check counts as a refusal; timeouts, server errors
+    and throttling never do.
     """
 
     max_requests: int | None = None

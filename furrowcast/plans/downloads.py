@@ -53,6 +53,24 @@ def download_images_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def download_images_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's status in a run that saves any bytes, and in the next, which wants whole photos.
+
+    `fault` is that of the file that the line saved in the first run.
+    """
+    output, hosts = scratch_path(spark, "downloads"), photo_hosts(spark, data_dir)
+    observations = _observations(spark, data_dir)
+    first = jobs.download_images(observations, output, transport=hosts)
+    faults = jobs.read_store(spark, output).where("fault IS NOT NULL").select("line_no", "fault")
+    jobs.require_whole_photos(spark, output)
+    second = jobs.download_images(observations, output, transport=hosts)
+    return (
+        first.selectExpr("line_no", "file_name", "status AS first_status")
+        .join(faults, "line_no", "left")
+        .join(second.selectExpr("line_no", "status AS second_status"), "line_no")
+    )
+
+
 def download_folder_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are kept or written when a new store finishes a folder that is half filled."""
     folder, hosts = scratch_path(spark, "photo-folder"), photo_hosts(spark, data_dir)

@@ -1,5 +1,6 @@
 """The download queries in plain DuckDB SQL, over views named after the tables."""
 
+from furrowcast.plans.photos_sql import with_format_and_fault
 from furrowcast.plans.weather_sql import IS_REFUSAL_SQL
 
 WANTED_DOWNLOADS_SQL = r"""
@@ -45,6 +46,21 @@ FROM (
 )
 """
 
+REPAIRED_STATUSES_SQL = f"""
+WITH lines AS (
+    SELECT line_no, file_name, fault,
+        min(line_no) FILTER (http_status < 400) OVER name AS saved_by,
+        min(line_no) FILTER (http_status < 400 AND fault IS NULL) OVER name AS whole_from
+    FROM ({WANTED_DOWNLOADS_SQL})
+    LEFT JOIN ({with_format_and_fault("photo_responses")}) ON url = image_url
+    WINDOW name AS (PARTITION BY file_name)
+)
+SELECT line_no, file_name, {_STATUS} AS first_status, if(line_no = saved_by, fault, NULL) AS fault,
+    CASE WHEN whole_from = saved_by OR whole_from < line_no THEN 'skipped'
+        WHEN whole_from = line_no THEN 'saved' ELSE 'failed' END AS second_status
+FROM lines
+"""
+
 FAILING_LINKS_SQL = f"""
 WITH lines AS (
     SELECT image_url, {IS_REFUSAL_SQL} AS is_refused, (http_status < 400) IS TRUE AS works,

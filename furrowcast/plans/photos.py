@@ -51,6 +51,11 @@ def scan_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.select("path", "class_name", "suffix", "size_bytes")
 
 
+def image_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true format of each class's image files, and which are broken, without decoding any."""
+    return jobs.audit_image_files(raw_photos(spark, data_dir))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image file's split, its number there and the name of its output file."""
     return photo_classes.StratifiedSplit(scan_image_files(spark, data_dir)).places()

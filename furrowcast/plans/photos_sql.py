@@ -1,5 +1,28 @@
 """The queries on photo paths in plain DuckDB SQL, over views named after the tables."""
 
+from furrowcast.functions.photo_files import SIGNATURES
+
+
+def with_format_and_fault(table: str) -> str:
+    """SQL for a table of files with the `format` and the `fault` of their content."""
+
+    def number_at(offset: int) -> str:
+        highest_first = " || ".join(f"substr(h, {2 * (offset + n) + 1}, 2)" for n in (3, 2, 1, 0))
+        return f"('0x' || {highest_first})::BIGINT"
+
+    formats = [f"WHEN regexp_matches(h, '^{s}') THEN '{name}'" for name, s in SIGNATURES.items()]
+    return f"""
+    SELECT * EXCLUDE (h, n), CASE {" ".join(formats)} END AS format, CASE
+        WHEN coalesce(n, 0) = 0 THEN 'empty' WHEN format IS NULL THEN 'not_an_image'
+        WHEN CASE format
+            WHEN 'jpeg' THEN NOT regexp_matches(h, '^(..)*FFD9')
+            WHEN 'png' THEN NOT regexp_matches(h, '^(..)*49454E44')
+            WHEN 'bmp' THEN n < {number_at(2)} WHEN 'webp' THEN n < 8 + {number_at(4)}
+        END THEN 'cut_short' END AS fault
+    FROM (SELECT *, hex(content) AS h, octet_length(content) AS n FROM {table})
+    """
+
+
 CLASS_FOLDERS_SQL = r"""
 WITH folders AS (
     SELECT split_part(path, '/', 1) AS folder, count(*) AS n_files,
@@ -25,6 +48,13 @@ FROM raw_photos JOIN ({CLASS_FOLDERS_SQL}) ON folder = split_part(path, '/', 1)
 WHERE chosen AND suffix IN ('.jpg', '.jpeg', '.png', '.bmp', '.webp', '.tif', '.tiff')
 """
 
+FILE_FAULTS_SQL = f"""
+SELECT path, class_name, suffix, size_bytes, format, fault,
+    suffix != '.' || format AND (suffix, format) NOT IN (('.jpg', 'jpeg'), ('.tif', 'tiff'))
+        AS is_misnamed
+FROM ({CLASS_IMAGES_SQL}) JOIN ({with_format_and_fault("raw_photos")}) USING (path)
+"""
+
 _SHUFFLED_IMAGES_SQL = f"""
 SELECT path, class_name, count(*) OVER (PARTITION BY class_name) AS n,
     row_number() OVER (PARTITION BY class_name ORDER BY md5('42:' || path)) - 1 AS place

@@ -44,6 +44,20 @@ def fetch_weather_on_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_weather_rechecked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's status in a run that stores any body, and in one that wants only sound ones."""
+    service = jobs.recorded_weather_service(read_table(spark, data_dir, "weather_responses"))
+    sites, output = read_table(spark, data_dir, "sites"), scratch_path(spark, "fetched-weather")
+    first = jobs.fetch_weather(sites, output, service)
+    second = jobs.fetch_weather(sites, output, service, recheck=True)
+    faults = jobs.failed_requests(spark, output).where("http_status < 400")
+    return (
+        first.selectExpr("site_id", "status AS first_status")
+        .join(second.selectExpr("site_id", "status AS second_status"), "site_id")
+        .join(faults.selectExpr("site_id", "error AS fault"), "site_id", "left")
+    )
+
+
 def weather_grid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly requests that the sites of each quarter-degree cell can share."""
     placed = QUARTER_DEGREES.placed(read_table(spark, data_dir, "sites"))

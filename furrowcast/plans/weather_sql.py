@@ -159,6 +159,19 @@ SELECT site_id, coalesce(timezone, 'America/Los_Angeles') AS timezone,
 FROM requests LEFT JOIN answers USING (site_id, start_date, end_date)
 """
 
+RECHECKED_STATUSES_SQL = f"""
+WITH verdicts AS (
+    SELECT site_id, arg_max(status, (fetched_at, response_id)) AS verdict
+    FROM ({_JUDGED_RESPONSES_SQL}) JOIN sites USING (site_id, start_date, end_date) GROUP BY site_id
+)
+SELECT site_id, status AS first_status, if(fault IS NULL, status, 'bad_answer') AS second_status,
+    fault
+FROM (
+    SELECT *, if(status = 'fetched', nullif(verdict, 'ok'), NULL) AS fault
+    FROM ({FETCH_OUTCOMES_SQL}) LEFT JOIN verdicts USING (site_id)
+)
+"""
+
 IS_REFUSAL_SQL = "(http_status // 100 = 4 AND http_status NOT IN (408, 425, 429)) IS TRUE"
 
 STATUSES_ON_QUOTA_SQL = f"""

@@ -48,14 +48,14 @@ def url_host(url: Column | str = "url") -> Column:
 
 
 def succeeded() -> Column:
-    """Whether an answer has a status below 400."""
-    return F.coalesce(F.col("http_status") < 400, F.lit(False))
+    """Whether an answer has a status below 400, and no check of its body has set an `error`."""
+    return F.coalesce(F.col("http_status") < 400, F.lit(False)) & F.isnull("error")
 
 
 def refused() -> Column:
-    """Whether an answer rejects the request itself, so that asking again is unlikely to help."""
+    """Whether a failure is likely to recur: the request was rejected, or its body is unusable."""
     status = F.col("http_status")
-    return F.coalesce(status.between(400, 499) & ~status.isin(*PASSING_STATUSES), F.lit(False))
+    return F.coalesce((status < 500) & ~status.isin(*PASSING_STATUSES), F.lit(False))
 
 
 def http_get(url: str, timeout_s: float, max_bytes: int = MAX_ANSWER_BYTES) -> tuple[int, bytes]:

@@ -54,6 +54,7 @@ def test_a_run_without_quota_left_defers_every_site(command, tmp_path):
     sites = "latitude,longitude,start_date,end_date\n46.5,-119.2,2024-07-01,2024-07-31\n"
     (tmp_path / "sites.csv").write_text(sites)
     command("fetch-weather --sites @sites.csv --output @out --max-requests 0 --attempts 3")
+    command("fetch-weather --sites @sites.csv --output @out --max-requests 0 --recheck")
     assert pd.read_parquet(tmp_path / "out" / "failed_sites").status.tolist() == ["deferred"]
 
 
@@ -62,7 +63,7 @@ def test_neighbouring_sites_make_one_request_on_a_grid(command, tmp_path):
     (tmp_path / "sites.csv").write_text(f"site_id,latitude,longitude,start_date,end_date\n{ranges}")
     command(
         "grid-weather --sites @sites.csv --output @out --cells-per-degree 2 --period year"
-        " --max-requests 0"
+        " --max-requests 0 --check-answers"
     )
     assert pd.read_parquet(tmp_path / "out/cells/failed_sites").status.tolist() == ["deferred"]
 
@@ -75,6 +76,20 @@ def test_a_photo_that_is_in_the_folder_is_stored_without_a_request(command, tmp_
     assert pd.read_parquet(tmp_path / "out" / "failures").file_name.tolist() == ["2.png"]
 
 
+def test_broken_files_are_reported_and_kept_out_of_a_store(command, tmp_path):
+    (tmp_path / "list.csv").write_text("id,image_url\n1,ftp://a/1.png\n2,ftp://a/2.png\n")
+    whole = crop_photo("alfalfa", 1)
+    write_files(tmp_path / "raw", {"alfalfa/1.png": whole, "alfalfa/2.png": whole[:40]})
+    write_files(tmp_path / "raw", {"garbanzo/3.png": whole})
+    command("image-dataset --photos @raw --output @audit --dry-run")
+    audit = pd.read_parquet(tmp_path / "audit" / "file_audit.parquet")
+    assert audit.dropna().path.tolist() == ["alfalfa/2.png"] and len(audit) == 3
+    command(
+        "download-images --observations @list.csv --output @out --files @raw/alfalfa --whole-photos"
+    )
+    assert pd.read_parquet(tmp_path / "out" / "files").file_name.tolist() == ["1.png"]
+
+
 def test_a_photo_dataset_is_updated_and_taken_back(spark, command, tmp_path):
     def n_photos():
         return PreparedDataset.read(spark, str(tmp_path / "dataset")).manifest.count()
