@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,7 +101,10 @@ def format_chats(spark: SparkSession, args: Arguments) -> None:
 def repair_chats(spark: SparkSession, args: Arguments) -> None:
     """Make user and assistant take turns at the least cost, and report each dialogue's faults."""
     turns = read_input(spark, args.input, "table of turns", ["conv_id", "turn", "role", "text"])
-    repair = conversation_repair.repair_conversations(turns)
+    costs = conversation_repair.EditCosts(
+        args.rerole_cost, args.delete_cost, args.insert_cost, args.truncated_cost
+    )
+    repair = conversation_repair.repair_conversations(turns, costs)
     repair.messages().write.parquet(table_path(args.output, "messages"))
     repair.report().write.parquet(table_path(args.output, "report"))
 
@@ -111,10 +115,24 @@ def fingerprint(spark: SparkSession, args: Arguments) -> None:
     fingerprints.fingerprint_documents(_documents(spark, args), sketch).write.parquet(args.output)
 
 
+def fit_whitening(spark: SparkSession, args: Arguments) -> None:
+    """Save the whitening of some vectors, or of those and the vectors of an earlier fit."""
+    rows = read_input(spark, args.input, "table of vectors", [args.column])
+    scatter = whitening.scatter_of(rows, args.column)
+    if args.extend:
+        scatter = whitening.Scatter.load(spark, table_path(args.extend, "scatter")).merged(scatter)
+    fitted = whitening.whitening_of(scatter, args.components)
+    scatter.save(spark, table_path(args.output, "scatter"))
+    fitted.save(spark, table_path(args.output, "whitening"))
+
+
 def whiten(spark: SparkSession, args: Arguments) -> None:
     """Add each vector's principal components, scaled to a variance of 1."""
     rows = read_input(spark, args.input, "table of vectors", [args.column])
-    fitted = whitening.fit_whitening(rows, args.components, args.column)
+    if args.fit:
+        fitted = whitening.Whitening.load(spark, table_path(args.fit, "whitening"))
+    else:
+        fitted = whitening.fit_whitening(rows, args.components, args.column)
     whitening.whiten(rows, fitted, args.column).write.parquet(args.output)
 
 
@@ -159,14 +177,20 @@ def register(commands: Commands) -> None:
     parser.add_argument("--max-rate", type=float, default=mixing.MixSettings.max_rate)
     parser.add_argument("--allow-miss", action="store_true", help="accept the closest mix")
     command(format_chats).add_argument("--speaker-column", default="role")
-    command(repair_chats)
+    parser = command(repair_chats)
+    for name, cost in asdict(conversation_repair.EditCosts()).items():
+        parser.add_argument(f"--{name}-cost", type=int, default=cost)
     parser, sketch = command(fingerprint), fingerprints.OrderMinHash()
     parser.add_argument("--kmer-chars", type=int, default=sketch.kmer_chars)
     parser.add_argument("--tuple-size", type=int, default=sketch.tuple_size)
     parser.add_argument("--hashes", type=int, default=sketch.n_hashes)
-    parser = command(whiten)
-    parser.add_argument("--column", default="embedding")
-    parser.add_argument("--components", type=int, help="how many to keep (default: all)")
+    fitting, applying = command(fit_whitening), command(whiten)
+    fitting.add_argument("--extend", metavar="FIT", help="output folder of an earlier fit")
+    own_fit = applying.add_mutually_exclusive_group()
+    own_fit.add_argument("--fit", help="output folder of fit-whitening (default: fit the input)")
+    for parser, choice in [(fitting, fitting), (applying, own_fit)]:
+        parser.add_argument("--column", default="embedding")
+        choice.add_argument("--components", type=int, help="how many to keep (default: all)")
     parser = command(write_shards)
     parser.add_argument("--vocabulary", required=True, help="a .tiktoken, .json or .model file")
     parser.add_argument("--sequence-length", type=int, default=token_shards.SEQUENCE_LENGTH)

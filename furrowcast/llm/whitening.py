@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.functions.expressions import array_constant
 from furrowcast.learning.matrices import lists_of, matrix_of
 from furrowcast.llm.bidiagonal import EPSILON, Bidiagonal
 from furrowcast.llm.frames import store, with_fields
+from furrowcast.sources.tables import read_input
 from furrowcast.workers import freeze_imports
 
 FACTORS_PER_MERGE = 32
@@ -39,6 +40,26 @@ class Scatter:
         """The covariance matrix, with the number of rows as its divisor."""
         return self.factor.T @ self.factor / max(1, self.n_rows)
 
+    def merged(self, other: "Scatter") -> "Scatter":
+        """The summary of the vectors of both, so that a new delivery needs no scan of the old."""
+        if not self.n_rows or not other.n_rows:
+            return self if self.n_rows else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"Vectors of lengths {len(self.mean)} and {len(other.mean)} don't mix")
+        n_rows, step = self.n_rows + other.n_rows, other.mean - self.mean
+        between = math.sqrt(self.n_rows * other.n_rows / n_rows) * step
+        factor = np.linalg.qr(np.vstack([self.factor, other.factor, between]), "r")
+        return Scatter(n_rows, self.mean + step * (other.n_rows / n_rows), factor)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with one row for each dimension."""
+        _save_dimensions(spark, path, self.n_rows, self.mean, factor=self.factor)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scatter":
+        """Exactly the summary that `save` wrote."""
+        return cls(*_load_dimensions(spark, path, "factor"))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -53,6 +74,23 @@ class Whitening:
     deviations: np.ndarray
     explained: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new Parquet table with one row for each dimension.
+
+        Vectors are comparable only under one fit, so keep it for those that arrive later.
+        """
+        spreads = {"deviations": self.deviations, "explained": self.explained}
+        repeated = {name: np.tile(values, (len(self.mean), 1)) for name, values in spreads.items()}
+        matrices = {"directions": self.directions, **repeated}
+        _save_dimensions(spark, path, self.n_rows, self.mean, **matrices)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Exactly the fit that `save` wrote."""
+        names = ("directions", "deviations", "explained")
+        n_rows, mean, directions, *spreads = _load_dimensions(spark, path, *names)
+        return cls(n_rows, mean, directions, *[repeated[:1].ravel() for repeated in spreads])
+
 
 def is_usable(vector: Column | str) -> Column:
     """Whether a vector is there, has entries, and all of them are finite."""
@@ -69,9 +107,13 @@ def fit_whitening(
     fewer components, and an empty table gives none. A direction's largest entry is positive, and
     components of equal variance get some orthonormal basis of their space.
     """
+    return whitening_of(scatter_of(rows, column), n_components)
+
+
+def whitening_of(scatter: Scatter, n_components: int | None = None) -> Whitening:
+    """What `fit_whitening` gives for the vectors that `scatter` summarises."""
     if n_components is not None and n_components < 1:
         raise ValueError(f"Ask for at least one component, not {n_components}")
-    scatter = scatter_of(rows, column)
     bidiagonal = Bidiagonal.of(scatter.factor)
     values = bidiagonal.singular_values()
     largest = values.max(initial=0) or 1.0
@@ -142,6 +184,23 @@ def scatter_of(
     return Scatter(n_rows, centre[1:] + factor[0, 1:] / factor[0, 0], factor[1:, 1:])
 
 
+def _save_dimensions(
+    spark: SparkSession, path: str, n_rows: int, mean: np.ndarray, **matrices: np.ndarray
+) -> None:
+    lists = {name: lists_of(matrix) for name, matrix in matrices.items()}
+    numbers = {"dimension": np.arange(len(mean)), "n_rows": np.full(len(mean), n_rows)}
+    spark.createDataFrame(pa.table({**numbers, "mean": mean, **lists})).write.parquet(path)
+
+
+def _load_dimensions(spark: SparkSession, path: str, *matrices: str) -> tuple:
+    """The number of rows, the mean and the named matrices that `_save_dimensions` wrote."""
+    saved = read_input(spark, path, "saved fit", ["dimension", "n_rows", "mean", *matrices])
+    if not len(table := saved.toArrow().sort_by("dimension")):
+        return 0, np.zeros(0), *[np.zeros((0, 0)) for _ in matrices]
+    arrays = [matrix_of(table[name].combine_chunks()) for name in matrices]
+    return table["n_rows"][0].as_py(), table["mean"].to_numpy(), *arrays
+
+
 class _Factor:
     """The R in a QR decomposition of the vectors added so far, centred and each behind a one."""
 

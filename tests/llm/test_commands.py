@@ -18,6 +18,15 @@ TABLES = {
 }
 
 
+@pytest.fixture
+def command(spark, tmp_path):
+    """Run a command line on the tables, with '@' standing for the test's folder."""
+    for name, columns in TABLES.items():
+        pd.DataFrame(columns).to_parquet(tmp_path / name)
+    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+    return lambda line: main(["--conf", zone, *line.replace("@", f"{tmp_path}/").split()])
+
+
 @pytest.mark.parametrize(
     ("line", "column", "expected"),
     [
@@ -33,9 +42,21 @@ TABLES = {
         ("whiten --input @vectors", "whitened", [pytest.approx([-1]), pytest.approx([1])]),
     ],
 )
-def test_a_command_writes_its_result(spark, tmp_path, line, column, expected):
-    for name, columns in TABLES.items():
-        pd.DataFrame(columns).to_parquet(tmp_path / name)
-    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
-    main(["--conf", zone, *f"{line} --output @out".replace("@", f"{tmp_path}/").split()])
+def test_a_command_writes_its_result(command, tmp_path, line, column, expected):
+    command(f"{line} --output @out")
     assert sorted(pd.read_parquet(tmp_path / "out")[column].dropna()) == expected
+
+
+def test_a_fit_is_extended_by_later_vectors_and_applied_to_the_first(command, tmp_path):
+    pd.DataFrame({"embedding": [[6.0], [8.0], None]}).to_parquet(tmp_path / "later")
+    command("fit-whitening --input @vectors --output @first")
+    command("fit-whitening --input @later --extend @first --output @both")
+    command("whiten --input @vectors --fit @both --output @out")
+    whitened = sorted(value for (value,) in pd.read_parquet(tmp_path / "out").whitened)
+    assert whitened == pytest.approx([-4 / 10**0.5, -2 / 10**0.5])
+
+
+def test_a_costly_insert_makes_a_repair_delete_instead(command, tmp_path):
+    command("repair-chats --input @chats --insert-cost 9 --output @out")
+    assert pd.read_parquet(tmp_path / "out" / "report.parquet").cost.tolist() == [3]
+    assert pd.read_parquet(tmp_path / "out" / "messages.parquet").empty

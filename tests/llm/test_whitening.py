@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -10,7 +11,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from furrowcast.llm.bidiagonal import Bidiagonal
-from furrowcast.llm.whitening import fit_whitening, identity_error, scatter_of, whiten
+from furrowcast.llm.whitening import (
+    Scatter,
+    fit_whitening,
+    identity_error,
+    scatter_of,
+    whiten,
+    whitening_of,
+)
 from furrowcast.sources.tables import local_frame
 
 UNUSABLE = [None, [], [1.0, None, 2.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0], [1.0]]
@@ -120,6 +128,30 @@ def test_tasks_with_distant_centres_are_merged_after_one_scan(spark):
     np.testing.assert_allclose(scatter.covariance(), np.cov(near.T, bias=True), 1e-12, 1e-10)
 
 
+def test_deliveries_that_are_summarised_apart_give_the_fit_of_all(spark):
+    near = np.random.default_rng(4).integers(0, [900, 30, 5, 1], (400, 4)).astype(float)
+    near[300:, 0] += 5000
+    parts = [near[:300], near[:0], near[300:301], near[301:]]
+    scatters = [scatter_of(vectors_frame(spark, (part + 1e9).tolist(), 1)) for part in parts]
+    merged = reduce(Scatter.merged, scatters)
+    assert merged.n_rows == 400 and scatters[1].merged(merged) is merged
+    np.testing.assert_allclose(merged.mean, near.mean(axis=0) + 1e9, 1e-15)
+    variances = np.linalg.eigvalsh(np.cov(near.T, bias=True))[:0:-1]
+    np.testing.assert_allclose(whitening_of(merged).deviations ** 2, variances, 1e-7)
+    with pytest.raises(ValueError, match="lengths 4 and 1"):
+        merged.merged(Scatter(1, np.zeros(1), np.zeros((1, 1))))
+
+
+@pytest.mark.parametrize("factor", [np.triu(with_values([3, 2, 1])), np.zeros((2, 2)), np.eye(0)])
+def test_a_saved_fit_is_loaded_exactly(spark, tmp_path, factor):
+    scatter = Scatter(7 * len(factor), 1e6 + np.arange(len(factor)) / 3, factor)
+    for name, saved in [("scatter", scatter), ("whitening", whitening_of(scatter, 2))]:
+        saved.save(spark, str(tmp_path / name))
+        loaded = type(saved).load(spark, str(tmp_path / name))
+        for field, value in vars(saved).items():
+            np.testing.assert_array_equal(getattr(loaded, field), value, strict=True)
+
+
 def test_the_longest_of_equally_common_lengths_is_fitted(spark):
     scatter = scatter_of(vectors_frame(spark, [[1.0], [2.0], [1.0, 5.0], [3.0, 7.0], [1.0] * 9], 1))
     np.testing.assert_allclose(scatter.mean, [2, 6])
