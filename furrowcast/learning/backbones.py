@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from furrowcast.learning.matrices import as_function
 from furrowcast.learning.model import Model
 from furrowcast.operators.photos import IMAGE_SIZE
-from furrowcast.sources.file_tree import open_location
+from furrowcast.sources.task_files import open_location
 
 # From (n, size, size, 3) float32 pictures with values from -1 to 1 to their n vectors.
 Embedder = Callable[[np.ndarray], np.ndarray]

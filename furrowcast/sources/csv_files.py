@@ -1,12 +1,17 @@
 """Headed CSV files, read by as many tasks as their quoting allows.
 
 Spark can split a file at line ends only if no quoted cell holds one, and otherwise reads it in one
-task. A scan of the lines, which can always be split, tells the two kinds of file apart.
+task. A scan of the lines, which can always be split, tells the two kinds of file apart, and the
+large ones of the second kind are first cut into pieces.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from furrowcast.sources.csv_pieces import cut_into_pieces
+
 # RFC 4180 quoting, with white space in cells left alone.
 CSV_DIALECT = {
     "header": True,
@@ -18,39 +23,59 @@ CSV_DIALECT = {
 _CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _CLOSED_LINE = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _FILE = "_metadata.file_path"
+_PIECES_PER_TASK = 2
 
 
 def line_break_audit(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """Per `file` that is not empty: `n_lines`, and `n_open_lines` that are no whole record.
+    """Per `file` that is not empty: its `size`, `n_lines` and `n_open_lines`, which are no record.
 
     Those are the lines that leave a quoted cell open, or whose quotes are otherwise irregular.
     """
     line = F.col("value")
     is_open = line.contains('"') & ~line.rlike(_CLOSED_LINE)
-    by_file = spark.read.options(**options).text(str(path)).groupBy(F.col(_FILE).alias("file"))
+    lines = spark.read.options(**options).text(str(path))
+    by_file = lines.groupBy(F.col(_FILE).alias("file"), F.col("_metadata.file_size").alias("size"))
     return by_file.agg(F.count("*").alias("n_lines"), F.count_if(is_open).alias("n_open_lines"))
 
 
 def read_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """A file, or a folder of files with one header. Cells are text unless `options` say otherwise.
 
-    Only the files that may have quoted line breaks are read by one task each. Passing `multiLine`
-    decides that for all files, and saves the scan that finds them.
+    A file that may have quoted line breaks is read by one task. If it is larger than a task's
+    share, it is cut into pieces instead, unless it is compressed, in a partition's folder, read
+    with `options` or left out by `cut_into_pieces`. Passing `multiLine` decides for all files
+    whether they are split, and saves the scan.
     """
 
-    def read(multi_line: object, only: list[str] | None = None) -> DataFrame:
+    def read(paths: list[str], multi_line: object, only: list[str] | None = None) -> DataFrame:
         settings = {**CSV_DIALECT, "enforceSchema": False, **options, "multiLine": multi_line}
-        rows = spark.read.csv(str(path), **settings)
+        rows = spark.read.csv(paths, **settings)
         if only is not None:
             rows = rows.where(F.col(_FILE).isin(only))
         return rows.toDF(*[name.removeprefix("﻿").strip('"') for name in rows.columns])
 
+    given = [str(path)]
     if "multiLine" in options:
-        return read(options["multiLine"])
+        return read(given, options["multiLine"])
     # One short row per file, as in the listing that Spark's driver holds anyway.
     files = line_break_audit(spark, path, **options).collect()
-    whole = [row.file for row in files if row.n_open_lines]
+    cut = {} if options else _large_ones_cut(spark, [row for row in files if row.n_open_lines])
+    whole = [row.file for row in files if row.n_open_lines and row.file not in cut]
     splittable = [row.file for row in files if not row.n_open_lines]
-    if not whole or not splittable or options.get("inferSchema"):
-        return read(bool(whole))
-    return read(False, splittable).union(read(True, whole))
+    if not cut and (not whole or not splittable or options.get("inferSchema")):
+        return read(given, bool(whole))
+    kinds = {False: splittable, True: whole}
+    parts = [read(given, multi_line, only) for multi_line, only in kinds.items() if only]
+    if cut:
+        parts.append(read([*cut.values()], True))
+    if any(part.columns != parts[0].columns for part in parts):
+        raise ValueError(f"The files in {path} have different headers")
+    return reduce(DataFrame.union, parts)
+
+
+def _large_ones_cut(spark: SparkSession, files: list[Row]) -> dict[str, str]:
+    share = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    task_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(share)
+    plain = [row for row in files if row.file.lower().endswith(".csv") and "=" not in row.file]
+    sizes = {row.file: row.size for row in plain if row.size > task_bytes}
+    return cut_into_pieces(spark, sizes, max(1, task_bytes // _PIECES_PER_TASK))

@@ -7,8 +7,6 @@ that start with '_' or '.', which cameras do produce. It also has no counterpart
 import math
 import os
 import posixpath
-import re
-import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial, reduce
 from itertools import batched
@@ -24,6 +22,7 @@ from furrowcast.sources.object_listing import ObjectPages, list_objects, pages_o
 from furrowcast.sources.overlap import overlapped, with_loaded
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.tables import task_count
+from furrowcast.sources.task_files import open_location, write_whole
 
 FILE_THREADS_SETTING = "spark.furrowcast.fileThreads"
 READ_BYTES_PER_TASK = 2 << 30
@@ -35,15 +34,6 @@ _ENTRIES_PER_BATCH = 10_000
 _ENTRY_SCHEMA = "path string, size_bytes long, stamp string, is_folder boolean"
 
 
-def open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of an absolute URI, and the path within it."""
-    if local := re.fullmatch(r"(?s)file:/*(/.*)", uri):
-        return fs.LocalFileSystem(), local[1]
-    if os.path.isabs(uri):
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def list_tree(spark: SparkSession, folder: str, pages: ObjectPages | None = None) -> DataFrame:
     """The relative `path` and `size_bytes` of every file below `folder`, and its `stamp`.
 
@@ -155,11 +145,8 @@ def write_tree(files: DataFrame, folder: str) -> None:
             if posixpath.isabs(path) or ".." in path.split("/"):
                 raise ValueError(f"The path {path!r} leads out of the output folder")
             target = posixpath.join(root, path)
-            make_folder(parent := posixpath.dirname(target))
-            unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}.partial")
-            with file_system.open_output_stream(unfinished) as file:
-                file.write(content.as_py())
-            file_system.move(unfinished, target)
+            make_folder(posixpath.dirname(target))
+            write_whole(file_system, target, content.as_py())
             return path
 
         for batch in batches:

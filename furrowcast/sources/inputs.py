@@ -6,6 +6,7 @@ without an id are numbered in the order of their files.
 
 import re
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from furrowcast.columns import LOG_NUMBERS, MEASURES, TARGET
 from furrowcast.functions.dates import parse_date
 from furrowcast.functions.expressions import quoted
+from furrowcast.sources.csv_pieces import origins
 from furrowcast.sources.files import exists
 from furrowcast.sources.scratch import materialize
 from furrowcast.sources.site_files import MISSING_CELLS
@@ -101,8 +103,10 @@ def numbered(scan: DataFrame, name: str) -> DataFrame:
     drawn = materialize(scan.withColumns({**split, name: F.monotonically_increasing_id()}), "drawn")
     extents = drawn.groupBy(*split).agg(F.min(name), F.count("*"))
     splits = collect_bounded(extents, MAX_SPLITS, "splits of files")
+    found = origins(scan.sparkSession, {file for file, *_ in splits})
+    places = {file: (_name_order(origin), offset) for file, (origin, offset) in found.items()}
     shifts, n_before = [], 0
-    for file, start, first_id, n_rows in sorted(splits, key=lambda s: (_name_order(s[0]), *s)):
+    for file, start, first_id, n_rows in sorted(splits, key=lambda s: (places[s[0]], *s)):
         shifts.append((file, start, n_before - first_id))
         n_before += n_rows
     by_split = local_frame(scan.sparkSession, shifts, "_file string, _start long, _shift long")
@@ -110,5 +114,6 @@ def numbered(scan: DataFrame, name: str) -> DataFrame:
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(*split, "_shift")
 
 
-def _name_order(file: str) -> list[str | int]:
-    return [int(part) if at % 2 else part for at, part in enumerate(re.split("([0-9]+)", file))]
+def _name_order(file: str) -> tuple[list[str | int], str]:
+    parts = re.split("([0-9]+)", path := urlsplit(file).path)
+    return [int(part) if at % 2 else part for at, part in enumerate(parts)], path

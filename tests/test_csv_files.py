@@ -3,10 +3,12 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 
 from furrowcast.sources.csv_files import line_break_audit, read_csv
+from furrowcast.sources.csv_pieces import origins
 from furrowcast.sources.inputs import read_observations
 from tests.support import rows_of
 
@@ -29,20 +31,19 @@ def small_splits(spark):
 
 
 @pytest.mark.parametrize(
-    ("cells", "line_end", "is_split"),
+    ("cells", "line_end"),
     [
-        (ONE_LINE_CELLS, "\n", True),
-        (ONE_LINE_CELLS, "\r\n", True),
-        ([*ONE_LINE_CELLS, 'two\n7,"lines",u\n'], "\n", False),
+        (ONE_LINE_CELLS, "\n"),
+        (ONE_LINE_CELLS, "\r\n"),
+        ([*ONE_LINE_CELLS, 'two\n7,"lines",u\n'], "\n"),
     ],
 )
-def test_a_large_file_is_split_unless_a_cell_has_a_line_break(
-    spark, tmp_path, small_splits, cells, line_end, is_split
-):
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, small_splits, cells, line_end):
     path, ids = tmp_path / "list.csv", [n * 7919 % 5000 for n in range(5000)]
     path.write_text("﻿" + csv_text(ids, cells, line_end), newline="")
     table = read_csv(spark, str(path))
-    assert (table.rdd.getNumPartitions() > 8) == is_split and table.columns == HEADER
+    assert table.rdd.getNumPartitions() > 8 and table.columns == HEADER
+    assert (len(table.inputFiles()) == 1) == (cells == ONE_LINE_CELLS)
     assert rows_of(table) == sorted(map(tuple, [*csv.reader(path.open(newline=""))][1:]))
     numbered = rows_of(read_observations(spark, str(path)), "line_no", "id")
     assert numbered == [*enumerate(map(str, ids))]
@@ -61,6 +62,28 @@ def test_a_folder_is_numbered_by_file_name_and_only_some_files_are_read_whole(
     assert numbered == [(n, str(n)) for n in range(3001)]
 
 
+def test_cut_files_have_the_rows_and_the_order_of_whole_ones(spark, tmp_path, small_splits):
+    draw = random.Random(5)
+    cells = ["".join(draw.choices('""\n\n,é x', k=draw.randrange(60))) for _ in range(97)]
+    texts = {
+        "1 small": csv_text(range(10), cells),
+        "2 cut 100%": csv_text(range(10, 1000), cells, "\r\n").rstrip(),
+        "3 one line each": csv_text(range(1000, 2000), ONE_LINE_CELLS),
+        "4 stray quote": csv_text(range(2000, 3000), cells) + '3000,5" pipe,u\n',
+        "10 cut": csv_text(range(3001, 3004), ['7,"a",b\n' * 6000, "short", "short"]),
+        "11 late header": "\n" + csv_text(range(3004, 4000), cells),
+    }
+    (folder := tmp_path / "my list.csv").mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text, newline="")
+    table = read_csv(spark, str(folder))
+    assert rows_of(table) == rows_of(read_csv(spark, str(folder), multiLine=True))
+    cut = {file for file, offset in origins(spark, table.inputFiles()).values() if offset}
+    assert len(cut) == 2 and all("cut" in file.rsplit("/", 1)[1] for file in cut)
+    numbered = rows_of(read_observations(spark, str(folder)), "line_no", "id")
+    assert numbered == [(n, str(n)) for n in range(4000)]
+
+
 def test_the_audit_counts_the_lines_that_are_no_whole_record(spark, tmp_path):
     closed = ["", "a,b", '"a,b",""', '5" pipe,"x"']
     closed += ['"' + 'say ""hi"" ' * 50_000 + '"', '"",' * 50_000]
