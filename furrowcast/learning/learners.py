@@ -53,10 +53,16 @@ class ReluRegressor:
         return parameters
 
     def gradient(
-        self, parameters: np.ndarray, x: np.ndarray, y: np.ndarray, random: np.random.Generator
+        self,
+        parameters: np.ndarray,
+        x: np.ndarray,
+        y: np.ndarray,
+        random: np.random.Generator | None = None,
     ) -> np.ndarray:
         first, first_bias, second, second_bias = self._unpack(parameters)
-        hidden = np.maximum(x @ first + first_bias, 0.0)
+        hidden = x @ first
+        hidden += first_bias
+        np.maximum(hidden, 0.0, out=hidden)
         error = hidden @ second.mT + second_bias - y[..., None]
         pull = np.subtract(error > 0, error < 0, dtype=float) / y.shape[-1]
         active = (hidden > 0).astype(float)
@@ -113,6 +119,11 @@ def initial_state(learner: Learner, n_inputs: int) -> np.ndarray:
     return np.vstack([parameters, np.zeros((2, len(parameters)))])
 
 
+def epoch_draws(seed: int, stream: int, epoch: int) -> np.random.Generator:
+    """The source of one epoch's draws, the first of which is the order of the rows."""
+    return np.random.default_rng([seed, stream, epoch])
+
+
 def run_epochs(
     learner: Learner,
     state: np.ndarray,
@@ -125,17 +136,55 @@ def run_epochs(
 
     Draws depend only on the learner's seed, `stream` and the epoch's number.
     """
-    parameters, momentum, power = state.copy()
+    state = state.copy()
     n_rows, size = y.shape[-1], learner.batch_size
     starts = range(0, n_rows, size)
     for epoch in epochs:
-        random = np.random.default_rng([learner.seed, stream, epoch])
+        random = epoch_draws(learner.seed, stream, epoch)
         order = random.permutation(n_rows)
         for step, start in enumerate(starts, epoch * len(starts) + 1):
             batch = order[start : start + size]
-            gradient = learner.gradient(parameters, x.take(batch, -2), y.take(batch, -1), random)
-            momentum += (1 - _BETA_1) * (gradient - momentum)
-            power += (1 - _BETA_2) * (gradient * gradient - power)
-            rate = learner.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)
-            parameters -= rate * momentum / (np.sqrt(power) + _EPSILON)
-    return np.stack([parameters, momentum, power])
+            gradient = learner.gradient(state[0], x.take(batch, -2), y.take(batch, -1), random)
+            _adam_step(state, gradient, _rate(learner, step))
+    return state
+
+
+def run_stacked_epoch(
+    learner: ReluRegressor, state: np.ndarray, rows: np.ndarray, n_rows: np.ndarray, epoch: int
+) -> np.ndarray:
+    """One epoch from `state` on each of many shards; return their states along the second axis.
+
+    `rows` holds each shard's `n_rows` shuffled rows, with the target last, and the longest shard
+    first. Every shard takes the steps of `run_epochs`, but all share each NumPy call, whose fixed
+    cost far exceeds the arithmetic on one batch.
+    """
+    size, states = learner.batch_size, state[:, None].repeat(len(rows), axis=1)
+    n_full, n_left = np.divmod(n_rows, size)
+    lengths, length_of = np.unique(n_full + (n_left > 0), return_inverse=True)
+    steps = epoch * lengths[:, None] + np.arange(1, lengths[-1] + 1)
+    rates = np.array([[_rate(learner, step) for step in own] for own in steps.tolist()])[length_of]
+
+    def stepped(states: np.ndarray, batches: np.ndarray, rates: np.ndarray) -> np.ndarray:
+        x, y = batches[..., :-1].astype(float), batches[..., -1].astype(float)
+        _adam_step(states, learner.gradient(states[0], x, y), rates[:, None])
+        return states
+
+    for number in range(n_full[0]):
+        live, batch = np.count_nonzero(n_full > number), slice(number * size, (number + 1) * size)
+        stepped(states[:, :live], rows[:live, batch], rates[:live, number])
+    for left in np.unique(n_left[n_left > 0]):
+        alike = np.flatnonzero(n_left == left)
+        batches = rows[alike[:, None], n_full[alike, None] * size + np.arange(left)]
+        states[:, alike] = stepped(states[:, alike], batches, rates[alike, n_full[alike]])
+    return states
+
+
+def _rate(learner: Learner, step: int) -> float:
+    return learner.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)
+
+
+def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float | np.ndarray) -> None:
+    parameters, momentum, power = state
+    momentum += (1 - _BETA_1) * (gradient - momentum)
+    power += (1 - _BETA_2) * (gradient * gradient - power)
+    parameters -= rate * momentum / (np.sqrt(power) + _EPSILON)

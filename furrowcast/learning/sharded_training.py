@@ -7,13 +7,21 @@ size alone, not on partitioning, cluster size or task retries.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrowcast.learning.learners import Learner, initial_state, run_epochs
+from furrowcast.learning.learners import (
+    Learner,
+    ReluRegressor,
+    epoch_draws,
+    initial_state,
+    run_epochs,
+    run_stacked_epoch,
+)
 from furrowcast.learning.matrices import matrix_of
 from furrowcast.sources.tables import task_count
 from furrowcast.workers import freeze_imports
@@ -21,6 +29,8 @@ from furrowcast.workers import freeze_imports
 SHARD_ROWS = 1024
 
 _SUMS_PER_TASK = 64
+# Enough shards to share the cost of a NumPy call, and few enough to stay in the processor's cache.
+_STACK_BYTES = 3 << 20
 # Weights are added up as two integers each, so that the order of the sum cannot change it.
 _COARSE, _FINE = 2**10, 2**30
 
@@ -88,23 +98,62 @@ def _trained(
 ) -> DataFrame:
     """One row per task: the sum of its shards' states after the epoch, each times its rows."""
 
-    def weighted_state(shard: dict) -> np.ndarray:
-        matrix = np.frombuffer(shard["matrix"], np.float32).reshape(shard["n_rows"], -1)
-        x, y = matrix[:, :-1].astype(float), matrix[:, -1].astype(float)
+    def weighted_sum(stack: dict[int, np.ndarray]) -> np.ndarray:
+        n_rows = np.array([len(matrix) for matrix in stack.values()])
+        shuffled = cache(partial(_shuffled, stack, epoch))
         results = [
-            run_epochs(learner, state, x, y, range(epoch, epoch + 1), shard["shard"])
+            run_stacked_epoch(learner, state, shuffled(learner.seed), n_rows, epoch)
+            if isinstance(learner, ReluRegressor)
+            else _one_by_one(learner, state, stack, epoch)
             for learner, state in zip(learners, states)
         ]
-        coarse, rest = np.divmod(np.hstack(results).ravel() * len(y) * _COARSE, 1)
-        return np.concatenate([coarse, np.rint(rest * _FINE)]).astype(np.int64)
+        scaled = np.concatenate(results, axis=-1) * n_rows[:, None] * _COARSE
+        coarse = np.floor(scaled)
+        return np.array([coarse, np.rint((scaled - coarse) * _FINE)], np.int64).sum(axis=2).ravel()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         freeze_imports()
-        return _sum_row(weighted_state(shard) for batch in batches for shard in batch.to_pylist())
+        return _sum_row(map(weighted_sum, _stacks(batches)))
 
     return shards.mapInArrow(train, "total binary")
 
 
+def _stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
+    """The matrices of a task by shard, in groups of about _STACK_BYTES with the longest first."""
+    for batch in batches:
+        stack, n_bytes = {}, 0
+        shards = zip(batch["n_rows"].to_pylist(), batch["shard"].to_pylist(), batch["matrix"])
+        for n_rows, shard, matrix in sorted(shards, key=lambda shard: -shard[0]):
+            stack[shard] = np.frombuffer(matrix.as_buffer(), np.float32).reshape(n_rows, -1)
+            n_bytes += stack[shard].nbytes
+            if n_bytes >= _STACK_BYTES:
+                yield stack
+                stack, n_bytes = {}, 0
+        if stack:
+            yield stack
+
+
+def _shuffled(stack: dict[int, np.ndarray], epoch: int, seed: int) -> np.ndarray:
+    """Each shard's rows in the order of an epoch, padded to the length of the first."""
+    rows = np.zeros((len(stack), *next(iter(stack.values())).shape), np.float32)
+    for padded, (shard, matrix) in zip(rows, stack.items()):
+        order = epoch_draws(seed, shard, epoch).permutation(len(matrix))
+        padded[: len(matrix)] = matrix.take(order, axis=0)
+    return rows
+
+
+def _one_by_one(
+    learner: Learner, state: np.ndarray, stack: dict[int, np.ndarray], epoch: int
+) -> np.ndarray:
+    """The shards' states after an epoch, for a learner that makes draws of its own in each."""
+
+    def trained(shard: int, matrix: np.ndarray) -> np.ndarray:
+        x, y = matrix[:, :-1].astype(float), matrix[:, -1].astype(float)
+        return run_epochs(learner, state, x, y, range(epoch, epoch + 1), shard)
+
+    return np.stack([trained(*shard) for shard in stack.items()], axis=1)
+
+
 def _added_up(sums: DataFrame, n_sums: int) -> np.ndarray:
     """The sum of the tasks' sums, taken in a tree so that no one place adds up many of them."""
 

@@ -1,14 +1,16 @@
 """Both learning curves equal a plain loop over the same batches, at every epoch."""
 
 import math
+from unittest.mock import Mock, patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from furrowcast.functions.draws import random_bits
 from furrowcast.learning import classifier, neural, sharded_training
 from furrowcast.learning.dataset import ModelDataset
-from furrowcast.learning.learners import ReluRegressor, SigmoidUnit
+from furrowcast.learning.learners import ReluRegressor, SigmoidUnit, initial_state, run_epochs
 from furrowcast.sources.tables import local_frame
 from tests.support import to_pandas
 
@@ -95,3 +97,21 @@ def test_each_epoch_can_learn_from_copies_of_its_own(spark):
     )
     keys = shard_keys(table.where("copy_no = 1"), ["path"])
     np.testing.assert_allclose(history, [*plain_training(unit, keys, copies, y, 70)], rtol=1e-5)
+
+
+def test_the_shards_of_a_task_step_together_and_end_as_they_would_alone():
+    learner, random = ReluRegressor(), np.random.default_rng(2)
+    sizes, start = [5, 64, 70, 96, 101] * 20, initial_state(learner, 2)
+    matrices = [random.normal(size=(size, 3)).astype(np.float32) for size in sizes]
+    packed = {"shard": range(100), "n_rows": sizes, "matrix": [m.tobytes() for m in matrices]}
+    one_task = Mock(mapInArrow=lambda train, _: list(train(iter([pa.record_batch(packed)]))))
+    with patch.object(ReluRegressor, "gradient", wraps=learner.gradient) as gradient:
+        (sums,) = sharded_training._trained(one_task, [learner], [start], 3)
+    assert gradient.call_count == 5
+
+    expected = sum(
+        len(rows) * run_epochs(learner, start, rows[:, :-1], rows[:, -1], range(3, 4), shard)
+        for shard, rows in enumerate(map(np.float64, matrices))
+    )
+    coarse, fine = np.frombuffer(sums["total"][0].as_py(), np.int64).reshape(2, 3, -1)
+    np.testing.assert_allclose((coarse + fine / 2**30) / 2**10, expected, rtol=0, atol=1e-9)
