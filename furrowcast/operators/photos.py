@@ -28,6 +28,7 @@ from furrowcast.imaging.geometry import (
     warp,
 )
 from furrowcast.imaging.jpeg import encode_jpeg
+from furrowcast.imaging.packing import pack, unpack
 
 IMAGE_SIZE = 160
 JPEG_QUALITY = 95
@@ -118,11 +119,15 @@ def decode_photos(photos: DataFrame) -> DataFrame:
     return map_photos(photos, process, "orientation int, width int, height int, pixels binary")
 
 
-def crop_resize(photos: DataFrame, size: int = IMAGE_SIZE, blocks: int = 1) -> DataFrame:
+def crop_resize(
+    photos: DataFrame, size: int = IMAGE_SIZE, blocks: int = 1, packed: bool = False
+) -> DataFrame:
     """Each upright photo's centred square as `size` x `size` 8-bit RGB `pixels`.
 
     `block_means` summarises the result on a grid of `blocks` x `blocks`, which must divide `size`.
+    With `packed`, the same pixels come as the smaller `packed_pixels`; see `unpack_pixels`.
     """
+    column, to_bytes = ("packed_pixels", pack) if packed else ("pixels", np.ndarray.tobytes)
 
     def process(photo: Photo) -> Iterator[dict[str, Any]]:
         original = _upright_pixels(photo)
@@ -134,17 +139,28 @@ def crop_resize(photos: DataFrame, size: int = IMAGE_SIZE, blocks: int = 1) -> D
             original_height=height,
             width=size,
             height=size,
-            pixels=pixels.tobytes(),
             block_means=block_means(pixels, blocks),
+            **{column: to_bytes(pixels)},
         )
 
-    fields = """
+    fields = f"""
         original_width int, original_height int, crop_left int, crop_top int, crop_side int,
-        width int, height int, pixels binary, block_means array<double>
+        width int, height int, {column} binary, block_means array<double>
     """
     return map_photos(photos, process, fields)
 
 
+def unpack_pixels(images: DataFrame) -> DataFrame:
+    """Fill in `pixels` from `packed_pixels`. Spark skips this where no step uses the pixels."""
+
+    @F.udf("binary", useArrow=False)
+    def unpacked(packed: bytes | None, width: int) -> bytes | None:
+        return None if packed is None else unpack(packed, width).tobytes()
+
+    pixels = F.coalesce("pixels", unpacked("packed_pixels", "width"))
+    return images.withColumn("pixels", pixels).drop("packed_pixels")
+
+
 def model_inputs(photos: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
     """Each stored photo stretched to `size` x `size` float32 `pixels` from -1 to 1.
 

@@ -1,13 +1,17 @@
 """Builders of small inputs, and comparisons of results."""
 
 import datetime
+import io
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from furrowcast.columns import MEASURES
@@ -120,3 +124,25 @@ def responses_frame(spark: SparkSession, responses: Iterable[Mapping]) -> DataFr
     usual = {"site_id": 1, "fetched_at": moment("2024-09-01"), "http_status": 200}
     numbered = [{"response_id": n, **usual, **response} for n, response in enumerate(responses)]
     return records_frame(spark, numbered, RESPONSE_SCHEMA)
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the plan of every table that is written inside the block."""
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+
+    def explained_write(df: DataFrame) -> DataFrameWriter:
+        with redirect_stdout(io.StringIO()) as plan:
+            df.explain("formatted")
+        plans.append(plan.getvalue())
+        return write(df)
+
+    with patch.object(frame, "write", property(explained_write)):
+        yield plans
+
+
+def steps_on(plans: Iterable[str], column: str) -> list[str]:
+    """The kinds of those steps in some `written_plans` whose input has a matching column."""
+    step = rf"(?m)^\(\d+\) (\w+).*\nInput \[\d+\]: .*{column}#"
+    return [kind for plan in plans for kind in re.findall(step, plan)]
