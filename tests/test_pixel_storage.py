@@ -6,10 +6,11 @@ import pytest
 from furrowcast.imaging.packing import pack, unpack
 from furrowcast.jobs import image_dataset as jobs
 from furrowcast.operators.photos import crop_resize
+from furrowcast.session import session_setting
 from furrowcast.sources.photos import PhotoSource
 from furrowcast.sources.tables import write_parquet
 from tests.pictures import CROP_COLOURS, crop_photo, write_files
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, steps_on, written_plans
 
 SMALL = jobs.DatasetSettings(8)
 FILES = {f"{crop}/{n}.png": crop_photo(crop, n) for crop in CROP_COLOURS for n in range(8)}
@@ -20,6 +21,13 @@ def source(spark, tmp_path):
     return PhotoSource.open(spark, write_files(tmp_path / "raw", FILES))
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Let Spark plan joins as it does for large tables."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.mark.parametrize("shape", [(1, 1), (1, 9), (7, 1), (40, 31)])
 def test_packing_loses_nothing(shape):
     pixels = np.random.default_rng(0).integers(0, 256, (*shape, 3), np.uint8)
@@ -47,3 +55,18 @@ def test_a_dataset_of_plain_pixels_is_still_read_and_updated(spark, source, tmp_
     assert rows_of(jobs.PreparedDataset.read(spark, output).images) == rows_of(packed.images)
     jobs.update_image_dataset(source, output, SMALL)
     assert rows_of(jobs.PreparedDataset.read(spark, output).images) == rows_of(packed.images)
+
+
+@pytest.mark.parametrize(("limit", "moves"), [(1 << 20, set()), (0, {"Exchange"})])
+def test_an_update_never_sorts_the_kept_images(
+    spark, source, tmp_path, monkeypatch, no_small_tables, limit, moves
+):
+    monkeypatch.setattr(jobs, "_MAX_BROADCAST_BYTES", limit)
+    output = str(tmp_path / "out")
+    earlier = jobs.build_image_dataset(source, output, SMALL)
+    with written_plans(spark) as plans:
+        jobs.update_image_dataset(source, output, jobs.DatasetSettings(8, seed=1))
+    steps = set(steps_on(plans, "pixels"))
+    assert steps and steps & {"Sort", "Exchange"} == moves
+    later = jobs.PreparedDataset.read(spark, output)
+    assert rows_of(later.images, "path", "pixels") == rows_of(earlier.images, "path", "pixels")
