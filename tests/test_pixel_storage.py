@@ -70,3 +70,11 @@ def test_an_update_never_sorts_the_kept_images(
     assert steps and steps & {"Sort", "Exchange"} == moves
     later = jobs.PreparedDataset.read(spark, output)
     assert rows_of(later.images, "path", "pixels") == rows_of(earlier.images, "path", "pixels")
+
+
+def test_every_kept_version_is_packed(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    first = jobs.build_image_dataset(source, output, SMALL)
+    second = jobs.build_image_dataset(source, output, SMALL, overwrite=True, keep_old=True)
+    stored = first.files.union(second.files).selectExpr("count(pixels)", "count(packed_pixels)")
+    assert rows_of(stored) == [(0, 2 * len(FILES))]
