@@ -60,7 +60,7 @@ class LabelledPhotos:
     def of_dataset(cls, dataset: PreparedDataset) -> "LabelledPhotos":
         """The photos of a prepared dataset."""
         class_names = list(train_classes(dataset.manifest.selectExpr("output_path AS path")))
-        return cls(spread(dataset.images), class_names, load_prepared)
+        return cls(spread(dataset.stored_images), class_names, load_prepared)
 
 
 @dataclass(frozen=True)

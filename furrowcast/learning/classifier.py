@@ -82,7 +82,7 @@ def embed_photos(
     if train_copies:
         drawn = F.when(F.col("split") == "train", alterations(train_copies, seed))
         photos = photos.withColumn("alterations", drawn)
-    consumed = ["content", "pixels", "alterations"]
+    consumed = ["content", "pixels", "packed_pixels", "alterations"]
     return map_photos(photos, process, "copy_no int, embedding array<float>", consumed, embed)
 
 

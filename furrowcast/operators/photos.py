@@ -102,8 +102,11 @@ def load_stretched(photo: Photo, size: int) -> np.ndarray:
 
 
 def load_prepared(photo: Photo, size: int) -> np.ndarray:
-    """The `pixels` of a prepared dataset, stretched if they were prepared at another size."""
-    pixels = np.frombuffer(photo["pixels"], np.uint8).reshape(photo["height"], photo["width"], 3)
+    """A prepared image, packed or not, stretched if it was prepared at another size."""
+    if packed := photo.get("packed_pixels"):
+        pixels = unpack(packed, photo["width"])
+    else:
+        pixels = np.frombuffer(photo["pixels"], np.uint8).reshape(-1, photo["width"], 3)
     return pixels if pixels.shape[:2] == (size, size) else bilinear_stretch(pixels, size)
 
 

@@ -5,11 +5,14 @@ import pytest
 
 from furrowcast.imaging.packing import pack, unpack
 from furrowcast.jobs import image_dataset as jobs
-from furrowcast.operators.photos import crop_resize
+from furrowcast.jobs.crop_classifier import LabelledPhotos
+from furrowcast.learning.backbones import PatchBackbone
+from furrowcast.learning.classifier import embed_photos
+from furrowcast.operators.photos import crop_resize, load_cropped
 from furrowcast.session import session_setting
 from furrowcast.sources.photos import PhotoSource
 from furrowcast.sources.tables import write_parquet
-from tests.pictures import CROP_COLOURS, crop_photo, write_files
+from tests.pictures import CROP_COLOURS, crop_photo, random_backbone, write_files
 from tests.support import physical_plan, rows_of, steps_on, written_plans
 
 SMALL = jobs.DatasetSettings(8)
@@ -78,3 +81,14 @@ def test_every_kept_version_is_packed(spark, source, tmp_path):
     second = jobs.build_image_dataset(source, output, SMALL, overwrite=True, keep_old=True)
     stored = first.files.union(second.files).selectExpr("count(pixels)", "count(packed_pixels)")
     assert rows_of(stored) == [(0, 2 * len(FILES))]
+
+
+def test_images_stay_packed_until_the_task_that_embeds_them(source, tmp_path):
+    labelled = LabelledPhotos.of_dataset(jobs.build_image_dataset(source, str(tmp_path / "out")))
+    assert labelled.photos.where("pixels IS NOT NULL").isEmpty()
+    backbone = PatchBackbone(random_backbone())
+    embedded = embed_photos(labelled.photos, backbone, labelled.load)
+    expected = embed_photos(source.read(source.listing), backbone, load_cropped)
+    assert "packed_pixels" not in embedded.columns
+    got, wanted = (dict(rows_of(df, "path", "embedding")) for df in (embedded, expected))
+    assert got == {path: pytest.approx(wanted[path], abs=1e-6) for path in FILES}
