@@ -92,3 +92,18 @@ def test_images_stay_packed_until_the_task_that_embeds_them(source, tmp_path):
     assert "packed_pixels" not in embedded.columns
     got, wanted = (dict(rows_of(df, "path", "embedding")) for df in (embedded, expected))
     assert got == {path: pytest.approx(wanted[path], abs=1e-6) for path in FILES}
+
+
+def test_a_build_lets_spark_write_unsorted_and_leaves_the_session_as_it_was(
+    spark, source, tmp_path, monkeypatch
+):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def noting_write(*arguments, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        return write_parquet(*arguments, **options)
+
+    monkeypatch.setattr(jobs, "write_parquet", noting_write)
+    jobs.build_image_dataset(source, str(tmp_path / "out"), SMALL)
+    assert min(open_files) > len(list(tmp_path.glob("out/images.parquet/*/class_name=*"))) == 6
+    assert spark.conf.get(setting, None) is None
