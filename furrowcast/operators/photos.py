@@ -226,11 +226,11 @@ def augment_photos(
 
 
 def encode_prepared(images: DataFrame, quality: int = JPEG_QUALITY) -> DataFrame:
-    """The `pixels` of a prepared dataset as the `content` of JPEG files."""
+    """The images of a prepared dataset, packed or not, as the `content` of JPEG files."""
     if not 1 <= quality <= 100:
         raise ValueError(f"The JPEG quality must lie between 1 and 100, got {quality}")
 
     def process(photo: Photo) -> Iterator[dict[str, Any]]:
         yield dict(content=encode_jpeg(load_prepared(photo, photo["width"]), quality))
 
-    return map_photos(images, process, "content binary", ["pixels"])
+    return map_photos(images, process, "content binary", ["pixels", "packed_pixels"])

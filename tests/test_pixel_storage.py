@@ -107,3 +107,12 @@ def test_a_build_lets_spark_write_unsorted_and_leaves_the_session_as_it_was(
     jobs.build_image_dataset(source, str(tmp_path / "out"), SMALL)
     assert min(open_files) > len(list(tmp_path.glob("out/images.parquet/*/class_name=*"))) == 6
     assert spark.conf.get(setting, None) is None
+
+
+def test_an_export_names_its_files_without_moving_them(spark, source, tmp_path, no_small_tables):
+    dataset = jobs.build_image_dataset(source, str(tmp_path / "out"), SMALL)
+    with written_plans(spark) as plans:
+        jobs.export_jpeg_folders(dataset, str(tmp_path / "export"))
+    steps = set(steps_on(plans, "content"))
+    assert steps and not steps & {"Sort", "Exchange"}
+    assert len(list(tmp_path.glob("export/*/*/*.jpg"))) == len(FILES)
