@@ -116,3 +116,12 @@ def test_an_export_names_its_files_without_moving_them(spark, source, tmp_path,
     steps = set(steps_on(plans, "content"))
     assert steps and not steps & {"Sort", "Exchange"}
     assert len(list(tmp_path.glob("export/*/*/*.jpg"))) == len(FILES)
+
+
+def test_the_counts_are_those_of_the_packed_images_but_read_none(spark, tmp_path):
+    tree = write_files(tmp_path / "raw", FILES | {"alfalfa/empty.png": b""})
+    dataset = jobs.build_image_dataset(PhotoSource.open(spark, tree), str(tmp_path / "out"), SMALL)
+    packed = dataset.files.where("packed_pixels IS NOT NULL").groupBy("class_name").count()
+    counted = dataset.counts().selectExpr("class_name", "n_train + n_val + n_test")
+    assert rows_of(counted) == rows_of(packed) == [("alfalfa", 8), ("garbanzo", 8)]
+    assert "pixels" not in physical_plan(counted)
