@@ -1,6 +1,7 @@
 """Prepared pixels are stored compactly, and never sorted. All photos are made up for the tests."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from furrowcast.imaging.packing import pack, unpack
@@ -11,7 +12,7 @@ from furrowcast.learning.classifier import embed_photos
 from furrowcast.operators.photos import crop_resize, load_cropped
 from furrowcast.session import session_setting
 from furrowcast.sources.photos import PhotoSource
-from furrowcast.sources.tables import write_parquet
+from furrowcast.sources.tables import local_frame, write_parquet
 from tests.pictures import CROP_COLOURS, crop_photo, random_backbone, write_files
 from tests.support import physical_plan, rows_of, steps_on, written_plans
 
@@ -125,3 +126,17 @@ def test_the_counts_are_those_of_the_packed_images_but_read_none(spark, tmp_path
     counted = dataset.counts().selectExpr("class_name", "n_train + n_val + n_test")
     assert rows_of(counted) == rows_of(packed) == [("alfalfa", 8), ("garbanzo", 8)]
     assert "pixels" not in physical_plan(counted)
+
+
+def test_a_task_holds_few_images_at_a_time_however_many_it_writes(spark, tmp_path):
+    blank = local_frame(spark, [], jobs._IMAGES_SCHEMA)
+    digests = "transform(sequence(1, 512), n -> sha2(concat(id, ':', n), 512))"
+    images = spark.range(0, 800, 1, 1).selectExpr(
+        f"unhex(array_join({digests}, '')) AS packed_pixels",
+        "'train' AS split",
+        "'alfalfa' AS class_name",
+    )
+    jobs._write_files(images.unionByName(blank, allowMissingColumns=True), str(tmp_path))
+    (file,) = map(pq.read_metadata, tmp_path.rglob("part-*"))
+    held = [file.row_group(number).total_byte_size for number in range(file.num_row_groups)]
+    assert sum(held) > 25 << 20 and max(held) < 10 << 20
