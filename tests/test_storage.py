@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from furrowcast.session import session_setting
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.keyed_table import PERIOD_SETTING, KeyedTable
 from furrowcast.sources.scratch import materialize, scratch_scope, shared_folder
 from furrowcast.sources.tables import append_parquet, collect_bounded, local_frame, write_csv
-from tests.support import nth_day, rows_of
+from tests.support import nth_day, rows_of, steps_on, written_plans
 
 
 def amounts(spark, *rows):
@@ -135,3 +136,11 @@ def test_files_are_never_written_outside_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of the output folder"):
         write_tree(files, str(tmp_path / "inner"))
     assert not (tmp_path / "escaped").exists()
+
+
+def test_a_merge_shuffles_the_stored_rows_once(spark, table):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with written_plans(spark) as plans:
+            table.upsert(amounts(spark, (1, 6, 7.0), (2, 1, 4.0)))
+    assert steps_on(plans, "amount").count("Exchange") == 1
+    assert rows_of(table.read(), "amount") == [(1,), (3,), (4,), (7,)]
