@@ -11,7 +11,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowcast.learning.learners import (
@@ -29,6 +29,7 @@ from furrowcast.workers import freeze_imports
 SHARD_ROWS = 1024
 
 _SUMS_PER_TASK = 64
+_VALUES_PER_TASK = 8 << 20
 # Enough shards to share the cost of a NumPy call, and few enough to stay in the processor's cache.
 _STACK_BYTES = 3 << 20
 # Weights are added up as two integers each, so that the order of the sum cannot change it.
@@ -54,7 +55,7 @@ def train_sharded(
     if not n_rows:
         raise ValueError("There are no rows to train on")
     n_shards = math.ceil(n_rows / shard_rows)
-    n_tasks = min(n_shards, task_count(examples.sparkSession))
+    n_tasks = min(n_shards, _tasks_for(examples.sparkSession, n_rows * (n_inputs + 1)))
     states = [initial_state(learner, n_inputs) for learner in learners]
     widths = [state.shape[1] for state in states]
     history = []
@@ -69,6 +70,12 @@ def train_sharded(
     return [np.array(of_learner) for of_learner in zip(*history)]
 
 
+def _tasks_for(spark: SparkSession, n_values: int) -> int:
+    """One task per core, and more only as the data needs them: every epoch starts each anew."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(task_count(spark), cores * math.ceil(n_values / (cores * _VALUES_PER_TASK)))
+
+
 def _of_epoch(rows: DataFrame, epoch: int) -> DataFrame:
     return rows.where(F.col("epoch") == epoch) if "epoch" in rows.columns else rows
 

@@ -11,7 +11,8 @@ from furrowcast.functions.draws import random_bits
 from furrowcast.learning import classifier, neural, sharded_training
 from furrowcast.learning.dataset import ModelDataset
 from furrowcast.learning.learners import ReluRegressor, SigmoidUnit, initial_state, run_epochs
-from furrowcast.sources.tables import local_frame
+from furrowcast.session import session_setting
+from furrowcast.sources.tables import SHUFFLE_SETTING, local_frame
 from tests.support import to_pandas
 
 EPOCHS, N_ROWS = 4, 300
@@ -115,3 +116,19 @@ def test_the_shards_of_a_task_step_together_and_end_as_they_would_alone():
     )
     coarse, fine = np.frombuffer(sums["total"][0].as_py(), np.int64).reshape(2, 3, -1)
     np.testing.assert_allclose((coarse + fine / 2**30) / 2**10, expected, rtol=0, atol=1e-9)
+
+
+def test_an_epoch_starts_only_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    examples = spark.range(400).selectExpr("id AS key", "array(sin(id)) AS x", "cos(id) AS y")
+    cores, epoch = spark.sparkContext.defaultParallelism, Mock(wraps=sharded_training._trained)
+    monkeypatch.setattr(sharded_training, "_trained", epoch)
+
+    def trained():
+        with session_setting(spark, SHUFFLE_SETTING, "200"):
+            (history,) = sharded_training.train_sharded(examples, [ReluRegressor()], 1, 10)
+        return epoch.call_args.args[0].rdd.getNumPartitions(), history.tolist()
+
+    n_tasks, weights = trained()
+    assert n_tasks == cores
+    monkeypatch.setattr(sharded_training, "_VALUES_PER_TASK", 400 // cores)
+    assert trained() == (2 * cores, weights)
