@@ -2,7 +2,8 @@
 
 A run first asks for the first link of every name, and then for the other links of the names that
 failed. Both passes are sliced by a hash of the link. So all names that share a link meet its answer
-in one slice, and no slice reads the bytes of another.
+in one slice, and no slice reads the bytes of another. Where links are joined to bytes, a task holds
+only the links.
 """
 
 import uuid
@@ -20,7 +21,7 @@ from furrowcast.operators.skew import Cuts, salted_join, sample_cuts
 from furrowcast.sources.file_tree import write_tree
 from furrowcast.sources.files import exists, join_path, write_json
 from furrowcast.sources.scratch import materialize, scratch_scope, stored_slices
-from furrowcast.sources.tables import append_parquet, read_if_present
+from furrowcast.sources.tables import append_parquet, lookup_hint, read_if_present
 from furrowcast.sources.transport import HttpTransport, Transport, succeeded, url_host
 
 PHOTO_TIMEOUT_S = 30
@@ -144,14 +145,14 @@ class _Run:
         n_commits = self.transport.commits_needed(_requests(pending.where("is_first")))
         for links in stored_slices(pending, ["image_url"], n_commits):
             with scratch_scope(self.spark):
-                firsts = links.where("is_first")
+                firsts, hint = links.where("is_first"), lookup_hint(links)
                 # Stored before anything uses them, so that no step can cause a second request.
                 answers = materialize(self._ask(_requests(firsts)), "photo-answers")
                 successes = answers.where(succeeded())
                 later = links.where("NOT is_first").select("image_url").distinct()
-                spares = successes.join(later, "image_url", "left_semi")
+                spares = successes.join(later.hint(hint), "image_url", "left_semi")
                 self._keep(answers.where(~succeeded()).unionByName(spares))
-                self._save(firsts, successes)
+                self._save(firsts, successes, hint)
 
     def fetch_fallbacks(self, fallbacks: DataFrame) -> None:
         """Ask for the links that this run has not seen fail, and whose bytes are not kept."""
@@ -168,9 +169,10 @@ class _Run:
         answered = salted_join(fallbacks, holders, ["image_url"], self.cuts)
         winners = materialize(earliest_rows(answered, ["file_name"], ["line_no"]), "winning-links")
         if runs := [row.run_id for row in winners.select("run_id").distinct().collect()]:
-            wanted = winners.select("image_url", "run_id").distinct()
+            hint = lookup_hint(winners)
+            wanted = winners.select("image_url", "run_id").distinct().hint(hint)
             needed = kept.where(F.col("run_id").isin(runs)).join(wanted, wanted.columns)
-            self._save(winners, needed)
+            self._save(winners, needed, hint)
 
     def failures(self) -> DataFrame:
         """The links that failed in this run, with their status and error."""
@@ -188,7 +190,7 @@ class _Run:
         added = {"content": F.when(succeeded(), F.col("content")), "run_id": F.lit(self.id)}
         append_parquet(answers.withColumns(added), join_path(self.output, "answers"), ["run_id"])
 
-    def _save(self, links: DataFrame, successes: DataFrame) -> None:
+    def _save(self, links: DataFrame, successes: DataFrame, hint: str) -> None:
         content = F.coalesce("content", F.lit(b""))
         files = successes.select(
             "image_url",
@@ -199,7 +201,7 @@ class _Run:
             F.lit(self.id).alias("run_id"),
         )
         named = links.select("file_name", F.col("id").cast("string"), "line_no", "image_url")
-        saved = salted_join(named, files, ["image_url"], self.cuts)
+        saved = salted_join(named, files, ["image_url"], self.cuts, facts_hint=hint)
         append_parquet(saved, join_path(self.output, "files"))
 
 

@@ -170,6 +170,7 @@ class RecordedTransport:
     """Answers from a table with one `http_status` and `content` per value of the `on` columns.
 
     It is a join, so the recording may be of any size. A request that was not recorded times out.
+    A task holds only its requests, and the recorded bodies stream past them unsorted.
     """
 
     recording: DataFrame
@@ -182,4 +183,5 @@ class RecordedTransport:
     def __call__(self, requests: DataFrame, timeout_s: float) -> DataFrame:
         answers = self.recording.select(*self.on, "http_status", "content")
         silence = F.when(F.col("http_status").isNull(), f"no answer within {timeout_s} seconds")
-        return requests.join(answers, list(self.on), "left").withColumn("error", silence)
+        answered = requests.hint("shuffle_hash").join(answers, list(self.on), "left")
+        return answered.withColumn("error", silence)
